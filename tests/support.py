@@ -2,9 +2,12 @@
 
 import math
 import os
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -16,6 +19,19 @@ def sample_dir(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def read_pandas(data_dir: str, name: str) -> pd.DataFrame:
+    """A sample table, read without Spark."""
+    return pd.read_parquet(table_path(data_dir, name))
+
+
+def keyed_points(frame: Callable, points: Sequence) -> tuple[list[int], DataFrame]:
+    """Keys in no particular order, and a frame of them as ``id`` with the points as ``x0, x1, ...``."""
+    points = np.asarray(points, float)
+    keys = np.random.default_rng(0).permutation(len(points)).tolist()
+    schema = "id bigint, " + ", ".join(f"x{i} double" for i in range(points.shape[1]))
+    return keys, frame(schema, [(key, *point) for key, point in zip(keys, points.tolist())])
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of a DuckDB query over views of the tables in a folder."""
     with duckdb.connect() as connection:
