@@ -12,7 +12,8 @@ _DAY_PATTERN = r"\A(?!0000)[0-9]{4}([-/])[0-9]{2}\1[0-9]{2}\z"
 def parse_day(column: Column | str) -> Column:
     """A real day written exactly ``YYYY-MM-DD`` or ``YYYY/MM/DD`` as a date, otherwise null."""
     written = as_column(column)
-    return F.when(written.rlike(_DAY_PATTERN), F.translate(written, "/", "-").try_cast("date"))
+    dashed = F.replace(written, F.lit("/"), F.lit("-"))
+    return F.when(written.rlike(_DAY_PATTERN), dashed.try_cast("date"))
 
 
 def month_and_year(column: Column | str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsift.functions.missing import number_sql
-from tabsift.functions.sqltext import quote, quote_all
+from tabsift.functions.sqltext import array, quote, quote_all
 from tabsift.operators.columns import categorical_columns, numeric_columns, select_columns
 from tabsift.operators.encoding import OneHotEncoder
 from tabsift.operators.missing import drop_null_rows
@@ -29,11 +29,11 @@ class TreeInputs(Storable):
     def vector(self) -> Column:
         """Indicators for the categories; each number with 0 for a gap and a flag for the gap."""
         numbers = [
-            F.expr(sql)
+            sql
             for value in map(number_sql, self.numbers)
             for sql in (f"coalesce({value}, 0D)", f"double({value} IS NULL)")
         ]
-        return array_to_vector(F.array(*self.encoder.indicators(), *numbers))
+        return array_to_vector(F.expr(array([*self.encoder.indicators_sql(), *numbers])))
 
 
 @dataclass(frozen=True)

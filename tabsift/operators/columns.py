@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
-from tabsift.functions.missing import number_sql, present_sql
-from tabsift.functions.sqltext import quote, quote_all
+from tabsift.functions.missing import present_sql
+from tabsift.functions.sqltext import array, quote, quote_all, text
 
 
 def require_columns(df: DataFrame, names: Iterable[str], problem: str = "not in the table") -> None:
@@ -107,13 +107,18 @@ def present_values(df: DataFrame, by: Sequence[str], column: str) -> DataFrame:
     return values.dropna()
 
 
-def melt_numbers(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per present cell of the numeric columns: ``keep``, ``feature`` and ``value``.
+def melt(df: DataFrame, cells: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per row and named SQL expression: ``keep``, ``feature`` and ``value``.
 
-    In this long form one grouped aggregate serves all columns in a single scan.
+    In this long form one grouped aggregate serves all columns in a single scan. The generated
+    code also stays short enough for the JVM to compile, which with ``unpivot`` it does not.
     """
+    exploded = df.selectExpr(*quote_all(keep), f"posexplode({array(cells.values())}) AS (_at, value)")
+    return exploded.selectExpr(*quote_all(keep), f"{array(map(text, cells))}[_at] AS feature", "value")
+
+
+def melt_numbers(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """``melt`` the present cells of numeric columns, as doubles."""
     require_columns(df, columns)
-    if not columns:
-        return df.selectExpr(*quote_all(keep), "'' AS feature", "0D AS value").where("false")
-    numbers = df.selectExpr(*quote_all(keep), *[f"{number_sql(c)} AS {quote(c)}" for c in columns])
-    return numbers.unpivot(quote_all(keep), None, "feature", "value").where("value IS NOT NULL")
+    cells = {name: f"double({quote(name)})" for name in columns} or {"": "double(NULL)"}
+    return melt(df, cells, keep).where("value IS NOT NULL AND NOT isnan(value)")

@@ -20,7 +20,7 @@ from tabsift.operators.components import connected_components
 from tabsift.operators.joins import lookup_join
 from tabsift.operators.ordering import number_rows
 from tabsift.operators.proximity import GRID_AXES, CellJoin, Space, closest, first_per_group
-from tabsift.workspace import concurrently, materialize
+from tabsift.workspace import concurrently, materialize, reusable
 
 NOISE = -1
 
@@ -93,9 +93,8 @@ def _not_core(sites: DataFrame, space: Space, eps: float, min_samples: int) -> D
         .select(*p)
         .toDF(*q)
     )
-    thin = materialize(thin)
-    pairs = CellJoin.on_grid(thin, sites.select(*p, "weight"), space, eps).within(eps)
-    near = closest(thin, pairs, min_samples, [*p, "weight"])
+    pairs = CellJoin.on_grid(reusable(thin), sites.select(*p, "weight"), space, eps).within(eps)
+    near = closest(pairs, q, min_samples, [*p, "weight"])
     return near.where(f"aggregate(neighbors.weight, 0L, (so_far, weight) -> so_far + weight) < {min_samples}")
 
 

@@ -10,7 +10,7 @@ from tabsift.functions.sqltext import quote, quote_all
 from tabsift.operators.columns import melt_numbers, require_columns
 from tabsift.operators.frequencies import for_every_feature
 from tabsift.operators.missing import drop_null_rows
-from tabsift.operators.quantiles import QUARTILES, column_quantiles, sketched_quantiles_sql
+from tabsift.operators.quantiles import QUARTILES, column_quantiles, sketch_sql
 
 # The statistics that group_stats offers, and the Spark aggregate behind each.
 _AGGREGATES = {
@@ -46,8 +46,10 @@ def describe(df: DataFrame, columns: Sequence[str], exact: bool = True) -> DataF
         "IF(count(1) > 1 AND min(value) = max(value), 0, stddev_samp(value)) AS std",
         "min(value) AS min_value",
         "max(value) AS max_value",
-        *([] if exact else sketched_quantiles_sql(QUARTILES)),
     ]
+    if not exact:
+        sketch = sketch_sql(QUARTILES.values())
+        figures += [f"{sketch}[{i}] AS {name}" for i, name in enumerate(QUARTILES)]
     report = melt_numbers(df, columns).groupBy("feature").agg(*map(F.expr, figures))
     if exact:
         report = report.join(F.broadcast(column_quantiles(df, columns).drop("n_values")), "feature")

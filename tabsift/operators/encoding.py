@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tabsift.functions.codes import indicator
-from tabsift.functions.sqltext import quote
+from tabsift.functions.sqltext import array, quote, text
 from tabsift.operators.frequencies import value_counts
 from tabsift.sources.models import Storable
 
@@ -48,25 +47,27 @@ class OneHotEncoder(Storable):
         """``<column>_<category>`` for every indicator, in order."""
         return [f"{name}_{value}" for name, values in self.categories.items() for value in values]
 
-    def indicators(self) -> list[Column]:
-        """The 0/1 expression of every indicator, in the order of ``labels``."""
+    def indicators_sql(self) -> list[str]:
+        """SQL for every 0/1 indicator, in the order of ``labels``."""
         return [
-            indicator(_as_text(name), value)
+            f"int(string({quote(name)}) <=> {text(value)})"
             for name, values in self.categories.items()
             for value in values
         ]
 
     def indicator_array(self) -> Column:
         """All indicators of a row as one array."""
-        return F.array(*self.indicators()).cast("array<int>")
+        return F.expr(array(self.indicators_sql())).cast("array<int>")
 
     def hot_labels(self) -> Column:
         """The labels of a row's indicators that are 1."""
-        hot = [
-            F.when(_as_text(name).isin(values), F.concat(F.lit(f"{name}_"), _as_text(name)))
+        hot = array(
+            f"IF(array_contains({array(map(text, values))}, string({quote(name)})), "
+            f"{text(name + '_')} || string({quote(name)}), NULL)"
             for name, values in self.categories.items()
-        ]
-        return F.array_compact(F.array(*hot))
+            if values
+        )
+        return F.array_compact(F.expr(hot).cast("array<string>"))
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace the encoded columns by one column per indicator, after the other columns.
@@ -77,12 +78,8 @@ class OneHotEncoder(Storable):
         others = df.drop(*self.categories).columns
         taken = Counter(name.lower() for name in others)
         named = []
-        for label, flag in zip(self.labels(), self.indicators()):
+        for label, flag in zip(self.labels(), self.indicators_sql()):
             taken[label.lower()] += 1
             times = taken[label.lower()]
-            named.append(flag.alias(label if times == 1 else f"{label}#{times}"))
-        return df.select(*map(quote, others), *named)
-
-
-def _as_text(column: str) -> Column:
-    return F.expr(f"string({quote(column)})")
+            named.append(f"{flag} AS {quote(label if times == 1 else f'{label}#{times}')}")
+        return df.selectExpr(*map(quote, others), *named)

@@ -4,6 +4,7 @@ Cells are counted per column and value before they are shuffled, so a value that
 of a column costs one row per task, and a column of all different values spreads over all tasks.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tabsift.functions.missing import number_sql, present_sql
-from tabsift.functions.sqltext import quote, text
-from tabsift.operators.columns import select_columns
+from tabsift.functions.sqltext import array, quote, quote_all, text
+from tabsift.operators.columns import melt, select_columns, with_sql
 from tabsift.operators.ordering import running_total
 from tabsift.workspace import literal_frame
 
@@ -28,16 +29,15 @@ def for_every_feature(report: DataFrame, columns: Sequence[str], zero: Sequence[
 
 def distinct_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each numeric column's distinct values, with one null if it has missing cells."""
-    numbers = df.selectExpr(*[f"{number_sql(name)} AS {quote(name)}" for name in columns])
-    return numbers.unpivot([], None, "feature", "distinct_value").distinct()
+    cells = melt(df, {name: f"double({quote(name)})" for name in columns})
+    return cells.selectExpr("feature", f"{number_sql('value')} AS distinct_value").distinct()
 
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How often each present value, as ``value_text``, occurs in each column: ``n_values``."""
     fields = select_columns(df, columns).schema
-    texts = df.selectExpr(*[f"string({present_sql(f)}) AS {quote(f.name)}" for f in fields])
-    cells = texts.unpivot([], None, "feature", "value_text").where("value_text IS NOT NULL")
-    return cells.groupBy("feature", "value_text").agg(F.expr("count(1) AS n_values"))
+    cells = melt(df, {f.name: f"string({present_sql(f)})" for f in fields}).where("value IS NOT NULL")
+    return cells.groupBy("feature", F.expr("value AS value_text")).agg(F.expr("count(1) AS n_values"))
 
 
 def ranked_value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -56,14 +56,11 @@ def distinct_counts(df: DataFrame, columns: Sequence[str], exact: bool = True) -
             F.expr("sum(frequency) AS n_values"), F.expr("count(1) AS n_distinct")
         )
     else:
-        hashes = [
-            f"IF({present_sql(f)} IS NULL, NULL, xxhash64({quote(f.name)})) AS {quote(f.name)}"
-            for f in select_columns(df, columns).schema
-        ]
-        cells = df.selectExpr(*hashes).unpivot([], None, "feature", "hash").where("hash IS NOT NULL")
-        report = cells.groupBy("feature").agg(
+        fields = select_columns(df, columns).schema
+        hashes = {f.name: f"nvl2({present_sql(f)}, xxhash64({quote(f.name)}), NULL)" for f in fields}
+        report = melt(df, hashes).where("value IS NOT NULL").groupBy("feature").agg(
             F.expr("count(1) AS n_values"),
-            F.expr(f"hll_sketch_estimate(hll_sketch_agg(hash, {_SKETCH_BITS})) AS n_distinct"),
+            F.expr(f"hll_sketch_estimate(hll_sketch_agg(value, {_SKETCH_BITS})) AS n_distinct"),
         )
     return for_every_feature(report, columns, ["n_values", "n_distinct"])
 
@@ -104,13 +101,14 @@ def _typed_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     A value sits in the slot of its type, so that no cast merges or reorders values.
     """
-    fields = select_columns(df, columns).schema
-    types = list(dict.fromkeys(field.dataType for field in fields))
-    slots = [f"slot{i}" for i in range(len(types))]
-    lines = [
-        ", ".join([text(f.name), *[present_sql(f) if f.dataType == t else "NULL" for t in types]])
-        for f in fields
-    ]
-    cells = df.selectExpr(f"stack({len(lines)}, {', '.join(lines)}) AS (feature, {', '.join(slots)})")
-    present = cells.dropna(how="all", subset=slots)
+    by_type = defaultdict(list)
+    for field in select_columns(df, columns).schema:
+        by_type[field.dataType].append(field.name)
+    names, arrays, slots = [], [], {}
+    for i, same_type in enumerate(by_type.values()):
+        arrays.append(f"{array(quote_all(same_type))} AS cells{i}")
+        slots[f"slot{i}"] = f"get(cells{i}, _at - {len(names)})"
+        names += same_type
+    cells = df.selectExpr(*arrays).selectExpr("*", f"posexplode({array(map(text, names))}) AS (_at, feature)")
+    present = with_sql(cells, slots).dropna(how="all", subset=list(slots))
     return present.groupBy("feature", *slots).agg(F.expr("count(1) AS frequency"))

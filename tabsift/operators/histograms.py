@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tabsift.functions.intervals import bin_labels, cut
 from tabsift.operators.columns import melt_numbers, with_sql
 from tabsift.operators.describe import column_ranges
-from tabsift.operators.quantiles import column_quantiles
+from tabsift.operators.quantiles import fit_quantiles
 from tabsift.workspace import literal_frame
 
 # Right-closed bins are widened by this share so that the first one takes in the minimum.
@@ -46,13 +46,13 @@ def histogram(df: DataFrame, columns: Sequence[str], n_bins: int = 10) -> DataFr
 
 def auto_histogram(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``histogram`` with the narrower of the Sturges and Freedman-Diaconis bin widths."""
-    bins = []
-    for c in column_quantiles(df, columns, {"low": 0, "q1": 0.25, "q3": 0.75, "high": 1}).collect():
-        sturges = (c.high - c.low) / (math.log2(c.n_values) + 1)
-        freedman_diaconis = 2 * (c.q3 - c.q1) / c.n_values ** (1 / 3)
+    bins, probabilities = [], (0, 0.25, 0.75, 1)
+    for name, column in fit_quantiles(df, columns, probabilities).items():
+        low, q1, q3, high = map(column.quantile, probabilities)
+        sturges = (high - low) / (math.log2(column.n_values) + 1)
+        freedman_diaconis = 2 * (q3 - q1) / column.n_values ** (1 / 3)
         width = min(sturges, freedman_diaconis or sturges)
-        n_bins = math.ceil((c.high - c.low) / width) if width else 1
-        bins.append(_left_closed(c.feature, n_bins, c.low, c.high))
+        bins.append(_left_closed(name, math.ceil((high - low) / width) if width else 1, low, high))
     return _count(df, bins, ">=")
 
 

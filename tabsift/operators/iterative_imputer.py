@@ -18,13 +18,20 @@ from pyspark.sql import functions as F
 from tabsift.functions.geometry import axes
 from tabsift.functions.missing import missing_count, number_sql
 from tabsift.functions.sqltext import array, double
-from tabsift.operators.columns import keep_rows, with_sql
+from tabsift.operators.columns import keep_rows, melt, with_sql
 from tabsift.operators.linear import ESTIMATORS
 from tabsift.sources.models import Storable
 
 # The most sums that are collected. With more patterns than that allows, each regression scans.
 MAX_COLLECTED_SUMS = 1_000_000
 
+_FACTS = (
+    "count_if(value IS NULL) AS gaps",
+    "avg(value) AS mean",
+    "max(abs(value)) AS largest",
+    "IF(min(value) < max(value), stddev_pop(value), greatest(max(abs(value)), 1)) AS scale",
+)
+
 
 @dataclass(frozen=True)
 class IterativeImputer(Storable):
@@ -56,17 +63,12 @@ class IterativeImputer(Storable):
         """
         if estimator not in ESTIMATORS:
             raise ValueError(f"unknown estimator {estimator!r}; choose from {list(ESTIMATORS)}")
-        facts = df.selectExpr(
-            *[
-                f"struct(count_if({v} IS NULL) AS gaps, avg({v}) AS mean, max(abs({v})) AS largest, "
-                f"IF(min({v}) < max({v}), stddev_pop({v}), greatest(max(abs({v})), 1)) AS scale)"
-                for v in map(number_sql, features)
-            ]
-        ).first()
-        usable = {name: fact for name, fact in zip(features, facts) if fact.mean is not None}
-        facts = list(usable.values())
+        by_feature = melt(df, {name: number_sql(name) for name in features}).groupBy("feature")
+        found = {row.feature: row for row in by_feature.agg(*map(F.expr, _FACTS)).dropna().collect()}
+        usable = [name for name in features if name in found]
+        facts = [found[name] for name in usable]
         visits = [i for _, i in sorted((fact.gaps, i) for i, fact in enumerate(facts) if fact.gaps)]
-        imputer = cls(list(usable), [f.mean for f in facts], [f.scale for f in facts], steps=[])
+        imputer = cls(usable, [f.mean for f in facts], [f.scale for f in facts], steps=[])
         if not visits or len(usable) < 2 or max_iterations < 1:
             return imputer
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tabsift.functions.sqltext import quote, quote_all
 from tabsift.operators.columns import select_columns, with_sql
-from tabsift.workspace import is_small, shuffle_partitions
+from tabsift.workspace import is_small, shuffle_partitions, size_in_bytes
 
 # A key with more rows than this, and than an average task gets, is spread over several tasks.
 HOT_KEY_ROWS = 250_000
@@ -21,12 +21,14 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be very unevenly used, to a table with few rows per key.
 
-    The lookup is broadcast when its size allows. Otherwise both sides are shuffled: with few
+    A side is broadcast when its size allows. Otherwise both sides are shuffled: with few
     ``rows`` only the part of the lookup that they need, and with many, their hot keys salted.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
+    if how == "inner" and is_small(rows, copies=4) and size_in_bytes(rows) < size_in_bytes(lookup):
+        return F.broadcast(rows).join(lookup, list(keys))
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     if is_small(rows):

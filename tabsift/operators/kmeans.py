@@ -14,13 +14,14 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsift.functions.geometry import axes, coordinates, squared_distance
 from tabsift.functions.missing import number_sql
 from tabsift.functions.sqltext import array, double, quote
 from tabsift.operators.columns import with_sql
+from tabsift.operators.describe import column_ranges
 from tabsift.operators.scaling import MinMaxScaler
 from tabsift.sources.models import Storable
 from tabsift.workspace import literal_frame
@@ -84,7 +85,8 @@ class ScaledKMeans(Storable):
         """Fit both on the rows that have all the features, the keys of ``scaled_names``."""
         complete = df.dropna(subset=[quote(name) for name in scaled_names])
         scaler = MinMaxScaler.fit(complete, scaled_names)
-        return cls(scaler, KMeans.fit(scaler.transform(complete), list(scaled_names.values()), k, seed))
+        features = list(scaled_names.values())
+        return cls(scaler, fit_kmeans(scaler.transform(complete), features, [k], seed, scaled=True)[k])
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the scaled features, ``cluster_id`` and ``centre``; all null if a feature is missing."""
@@ -94,22 +96,30 @@ class ScaledKMeans(Storable):
 
 
 def fit_kmeans(
-    df: DataFrame, features: Sequence[str], ks: Iterable[int], seed: int = DEFAULT_SEED
+    df: DataFrame,
+    features: Sequence[str],
+    ks: Iterable[int],
+    seed: int = DEFAULT_SEED,
+    scaled: bool = False,
 ) -> dict[int, KMeans]:
-    """One model for each k, all from the same scans. A model does not depend on the other ks."""
-    ks, names = sorted(set(ks)), axes("p", len(features))
+    """One model for each k, all from the same scans. A model does not depend on the other ks.
+
+    Features that are known to be ``scaled`` to 0..1 spare the scan for their ranges.
+    """
+    ks = sorted(set(ks))
     if not ks or ks[0] < 1:
         raise ValueError(f"k must be at least 1, got {ks}")
     points = df.selectExpr(*coordinates(features, "p")).dropna()
-    n_points, *figures = points.selectExpr(
-        "count(1)", *[array(f"{figure}({p})" for p in names) for figure in ("min", "max", "stddev_pop")]
-    ).first()
+    ranges = [[0, 1]] * len(features) if scaled else column_ranges(points, points.columns).values()
+    low, high = np.nan_to_num(np.array(list(ranges), float)).T
+    cells, weights = _summarise(points, low, high - low)
+    n_points = int(weights.sum())
     if not n_points:
         raise ValueError(f"no row has a value in each of {', '.join(features)}")
-    low, high, spread = map(np.array, figures)
-    scale = _Scale(low, high - low, TOLERANCE * spread)
 
-    cells, weights = _summarise(points, scale)
+    spread = np.sqrt(weights @ (cells - weights @ cells / n_points) ** 2 / n_points)
+    scale = _Scale(low, high - low, TOLERANCE * spread)
+    cells = scale.steady(cells)
     centres = {k: _best_start(cells, weights, k, scale, np.random.default_rng([seed, k])) for k in ks}
     models = {}
     for _ in range(MAX_ITERATIONS):
@@ -125,10 +135,10 @@ def fit_kmeans(
     return models
 
 
-def elbow(df: DataFrame, models: Mapping[int, KMeans]) -> DataFrame:
-    """The inertia curve of models fitted on ``df``: ``k``, ``n_points``, ``inertia``, ``centres``."""
+def elbow(spark: SparkSession, models: Mapping[int, KMeans]) -> DataFrame:
+    """The models' inertia curve: ``k``, ``n_points``, ``inertia`` and ``centres``."""
     return literal_frame(
-        df.sparkSession,
+        spark,
         [(k, model.n_points, model.inertia, model.centres) for k, model in models.items()],
         "k int, n_points bigint, inertia double, centres array<array<double>>",
     )
@@ -166,22 +176,22 @@ class _Scale:
         return bool((np.abs(after - before) * strictness > self.tolerance).any())
 
 
-def _summarise(points: DataFrame, scale: _Scale) -> tuple[np.ndarray, np.ndarray]:
+def _summarise(points: DataFrame, lows: np.ndarray, extents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The means and counts of the occupied cells of a grid that is as fine as the limit allows.
 
     Halving the cells along one feature at most doubles the occupied ones, so the limit holds
     before each scan. Where far outliers leave most cells empty, the next scan is much finer.
     """
-    parts, cells = np.ones(len(scale.low)), []
+    parts, cells = np.ones(len(lows)), []
     for _ in range(_SUMMARY_SCANS):
         halvings = int(math.log2(SUMMARY_CELLS / max(len(cells), 1)))
         if cells and (halvings < 3 or all(cell.single for cell in cells)):
             break
         for _ in range(halvings):
-            parts[np.argmax(scale.extent / parts)] *= 2
+            parts[np.argmax(extents / parts)] *= 2
         corner = array(
             f"least(floor(({p} - {double(low)}) / {double(extent / n or 1)}), {int(n) - 1}L)"
-            for p, low, extent, n in zip(points.columns, scale.low, scale.extent, parts)
+            for p, low, extent, n in zip(points.columns, lows, extents, parts)
         )
         summary = points.groupBy(F.expr(f"{corner} AS corner")).agg(
             F.expr("count(1) AS weight"),
@@ -189,7 +199,7 @@ def _summarise(points: DataFrame, scale: _Scale) -> tuple[np.ndarray, np.ndarray
             F.expr(f"{' AND '.join(f'min({p}) = max({p})' for p in points.columns)} AS single"),
         )
         cells = sorted(summary.collect())
-    return scale.steady(np.array([c.mean for c in cells])), np.array([float(c.weight) for c in cells])
+    return np.array([c.mean for c in cells]), np.array([float(c.weight) for c in cells])
 
 
 def _best_start(

@@ -19,7 +19,7 @@ from tabsift.functions.sqltext import array, double, quote
 from tabsift.operators.joins import lookup_join
 from tabsift.operators.ordering import number_rows
 from tabsift.operators.proximity import CellJoin, Space, cell_sql, closest, first_per_group
-from tabsift.workspace import concurrently, is_small, materialize
+from tabsift.workspace import concurrently, materialize, reusable
 
 # The pairs sharing a cell that one attempt may form: so many per row and neighbour, at least.
 PAIRS_PER_NEIGHBOR = 3
@@ -108,13 +108,13 @@ def nearest_points(
         join = CellJoin.on_grid(pending, points, space, radius, by)
         if n_pairs > CROWDED * budget:
             join = join.narrowed(radius, k)
-        found = materialize(closest(pending, join.within(radius), k, carry))
+        pairs = join.within(radius).unionByName(pending, allowMissingColumns=True)
+        found = materialize(closest(pairs, pending.columns, k, carry))
         if radius == everywhere:
             settled.append(found)
             break
         settled.append(found.where(f"size(neighbors) = {k}"))
-        pending = found.where(f"size(neighbors) < {k}").drop("neighbors")
-        pending = pending if is_small(pending) else materialize(pending)
+        pending = reusable(found.where(f"size(neighbors) < {k}").drop("neighbors"))
         n_pending, radii = pending.count(), [wider for wider in radii if wider > radius]
         if not n_pending:
             break

@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 
 from tabsift.functions.missing import number_sql
 from tabsift.functions.sqltext import array, double, quote, text, total
-from tabsift.operators.columns import with_sql
+from tabsift.operators.columns import melt_numbers, with_sql
 from tabsift.operators.describe import describe
 from tabsift.operators.ordering import number_report
-from tabsift.operators.quantiles import column_quantiles
+from tabsift.operators.quantiles import fit_quantiles, sketch_sql
 from tabsift.sources.models import Storable
 from tabsift.workspace import literal_frame
 
 INNER_FENCE = 1.5
 OUTER_FENCE = 3.0
 
+_Q1_Q3 = (0.25, 0.75)
+
 
 @dataclass(frozen=True)
 class Fences(Storable):
@@ -34,10 +36,14 @@ class Fences(Storable):
     def fit(
         cls, df: DataFrame, columns: Sequence[str], k: float = INNER_FENCE, exact: bool = True
     ) -> Self:
-        """Learn the quartiles of all the columns together."""
-        found = column_quantiles(df, columns, {"q1": 0.25, "q3": 0.75}, exact).collect()
-        quartiles = {name: [None, None] for name in columns}
-        return cls(quartiles | {row.feature: [row.q1, row.q3] for row in found}, k)
+        """Learn the quartiles of all the columns together; with ``exact`` off, in a single scan."""
+        if exact:
+            fitted = fit_quantiles(df, columns, _Q1_Q3)
+            found = {name: list(map(c.quantile, _Q1_Q3)) for name, c in fitted.items()}
+        else:
+            sketch = F.expr(sketch_sql(_Q1_Q3))
+            found = dict(melt_numbers(df, columns).groupBy("feature").agg(sketch).collect())
+        return cls({name: found.get(name, [None, None]) for name in columns}, k)
 
     def lower(self, column: str) -> float | None:
         """The column's lower fence."""

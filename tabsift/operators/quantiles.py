@@ -1,139 +1,182 @@
-"""Exact quantiles for groups of any size.
+"""Exact quantiles for columns and groups of any size.
 
 Spark's ``percentile`` gathers every distinct value of a group in one task. Here the values are
 not even shuffled. One scan counts them in coarse buckets, which shows the bucket that holds each
 wanted position. Each further scan cuts just those buckets finer, until each holds a single value.
 Counts are combined before the shuffle and a group has a bounded number of buckets, so neither a
 huge group nor a much-repeated value loads one task. Whole numbers up to a few hundred take one
-scan, most other columns two, and a trillion distinct values about four.
+scan, most other columns two, and a trillion distinct values three or four.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tabsift.functions.sqltext import double, quote, quote_all, total
+from tabsift.functions.sqltext import array, double, quote, quote_all
 from tabsift.operators.columns import melt_numbers, present_values
 from tabsift.operators.joins import lookup_join
-from tabsift.workspace import materialize
+from tabsift.workspace import literal_frame, materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 # An approximate quantile is off by at most one in this many of the sorted positions.
-SKETCH_ACCURACY = 10_000
+SKETCH_ACCURACY = 5_000
 
-# A later scan cuts a bucket into this many parts, or into its values if it has no more.
+# A later scan cuts a bucket into its single values if it has no more than this many, and
+# otherwise into so many parts.
+SORTED_VALUES = 250_000
 FINE_BUCKETS = 16_384
 
 # The first scan needs to know nothing of the data: 256 buckets for each doubling in size.
-_COARSE_BUCKET = ["signum(value) * (rint(256 * log2(abs(value))) + 1000000)"]
+_COARSE = "IF(value = 0, 0, int(signum(value) * (256 * log2(abs(value)) + 1000000)))"
 
 
-def group_quantiles(
-    df: DataFrame,
-    by: Sequence[str],
-    column: str,
-    probabilities: Mapping[str, float] = QUARTILES,
-    exact: bool = True,
-) -> DataFrame:
-    """One row per group with ``n_values`` and a column for each named probability.
+@dataclass(frozen=True)
+class SortedColumn:
+    """What has been looked up in the ascending order of a column's present values."""
+
+    n_values: int
+    buckets: list[Row]
+
+    def at(self, position: int) -> float:
+        """The value at one of the positions that were asked for, counted from 0."""
+        return next(b._low for b in self.buckets if b._before <= position < b._before + b._n)
+
+    def quantile(self, probability: float) -> float:
+        """The value at position ``probability * (n_values - 1)``, interpolated linearly."""
+        position = probability * (self.n_values - 1)
+        below, above = self.at(math.floor(position)), self.at(math.ceil(position))
+        return below if below == above else below + (above - below) * (position % 1)
+
 
-    The quantile at ``p`` is the value at position ``p * (n_values - 1)`` of the sorted present
-    values, interpolated linearly. Rows with a missing group are left out. With ``exact`` off, a
-    sketch gives a nearby value in a single scan.
+def fit_quantiles(
+    df: DataFrame, columns: Sequence[str], probabilities: Iterable[float]
+) -> dict[str, SortedColumn]:
+    """Look up the given quantiles of each column. A column without values has no entry."""
+    return fit_positions(df, columns, _neighbours(probabilities))
+
+
+def fit_positions(
+    df: DataFrame, columns: Sequence[str], positions: Sequence[str], coarse: str = _COARSE
+) -> dict[str, SortedColumn]:
+    """Look up positions, SQL expressions that may refer to ``n_values``, in each sorted column.
+
+    Each scan collects one bucket per column and position, and reads only the unsettled columns.
+    A caller who knows the distribution can save scans with better ``coarse`` buckets: any whole
+    number that never falls as ``value`` rises.
     """
-    if not all(0 <= p <= 1 for p in probabilities.values()):
-        raise ValueError(f"probabilities must lie between 0 and 1, got {dict(probabilities)}")
-    values = present_values(df, by, column)
-    if not exact:
-        return _sketched_quantiles(values, by, probabilities)
-
-    positions = [f"({double(p)} * (n_values - 1))" for p in probabilities.values()]
-    neighbours = [f"{side}({position})" for position in positions for side in ("floor", "ceil")]
-    interpolated = []
-    for i, (name, position) in enumerate(zip(probabilities, positions)):
-        below, above = f"picked[{2 * i}]", f"picked[{2 * i + 1}]"
-        between = f"{below} + ({above} - {below}) * ({position} - floor({position}))"
-        interpolated.append(f"IF({below} = {above}, {below}, {between}) AS {quote(name)}")
-    picked = order_statistics(values, by, neighbours)
-    return picked.selectExpr(*quote_all(by), "n_values", *interpolated)
+    settled: dict[str, SortedColumn] = {}
+    buckets = _first_scan(melt_numbers(df, columns), ["feature"], positions, coarse)
+    while True:
+        unsettled = []
+        for bucket in buckets.collect():
+            column = settled.setdefault(bucket.feature, SortedColumn(bucket.n_values, []))
+            (unsettled if bucket._low < bucket._high else column.buckets).append(bucket)
+        if not unsettled:
+            return settled
+        values = melt_numbers(df, sorted({bucket.feature for bucket in unsettled}))
+        wanted = literal_frame(df.sparkSession, unsettled, buckets.schema)
+        buckets = _next_scan(values, wanted, ["feature"], positions, coarse)
 
 
 def column_quantiles(
-    df: DataFrame,
-    columns: Sequence[str],
-    probabilities: Mapping[str, float] = QUARTILES,
-    exact: bool = True,
+    df: DataFrame, columns: Sequence[str], probabilities: Mapping[str, float] = QUARTILES
 ) -> DataFrame:
-    """``group_quantiles`` per ``feature``, for each of the columns that has a value."""
-    return group_quantiles(melt_numbers(df, columns), ["feature"], "value", probabilities, exact)
+    """One row per ``feature`` that has values, with ``n_values`` and each named quantile."""
+    rows = [
+        (name, column.n_values, *map(column.quantile, probabilities.values()))
+        for name, column in fit_quantiles(df, columns, probabilities.values()).items()
+    ]
+    quantiles = ", ".join(f"{quote(name)} double" for name in probabilities)
+    return literal_frame(df.sparkSession, rows, f"feature string, n_values bigint, {quantiles}")
 
 
-def order_statistics(values: DataFrame, by: Sequence[str], positions: Sequence[str]) -> DataFrame:
-    """One row per group with ``n_values`` and, in ``picked``, its values at the given positions.
+def group_quantiles(
+    df: DataFrame, by: Sequence[str], column: str, probabilities: Mapping[str, float] = QUARTILES
+) -> DataFrame:
+    """One row per group with ``n_values`` and each named quantile, for any number of groups.
 
-    ``values`` has the group columns and a double ``value``, none of them missing. Positions
-    count from 0 in ascending order, and are SQL expressions that may refer to ``n_values``.
+    Rows with a missing group or value are left out. Nothing is collected.
     """
-    brackets = [f"_bracket{i}" for i in range(len(positions))]
-    found = _locate(values, by, _COARSE_BUCKET, dict(zip(brackets, positions)))
-    largest = FINE_BUCKETS + 1
-    while largest > FINE_BUCKETS:
-        found = materialize(found)
-        unsettled = ", ".join(f"IF({b}.low < {b}.high, {b}.n, 0)" for b in brackets)
-        largest = found.selectExpr(f"max(greatest(0, {unsettled}))").first()[0] or 0
+    values, positions = present_values(df, by, column), _neighbours(probabilities.values())
+    buckets, largest = _first_scan(values, by, positions), math.inf
+    while largest > SORTED_VALUES:
+        buckets = materialize(buckets)
+        unsettled = buckets.where("_low < _high")
+        largest = unsettled.selectExpr("coalesce(max(_n), 0)").first()[0]
         if largest:
-            guided = lookup_join(values, found.drop("n_values"), by)
-            found = _locate(guided, by, _fine_bucket(brackets), dict(zip(brackets, positions)))
-    picked = ", ".join(f"{bracket}.low" for bracket in brackets)
-    return found.selectExpr(*quote_all(by), "n_values", f"array({picked}) AS picked")
+            finer = _next_scan(values, unsettled, by, positions)
+            buckets = buckets.where("_low = _high").unionByName(finer)
+
+    quantiles = []
+    for name, probability in probabilities.items():
+        below, above = (f"max(IF({_holds(p)}, _low, NULL))" for p in _neighbours([probability]))
+        between = f"{below} + ({above} - {below}) * ({_position(probability)} % 1)"
+        quantiles.append(F.expr(f"IF({below} = {above}, {below}, {between}) AS {quote(name)}"))
+    return buckets.groupBy(*quote_all(by), "n_values").agg(*quantiles)
+
 
+def sketch_sql(probabilities: Iterable[float]) -> str:
+    """An aggregate for an array of approximate quantiles of ``value``, from a fixed-size sketch."""
+    return f"percentile_approx(value, {array(map(double, probabilities))}, {SKETCH_ACCURACY})"
 
-def _locate(
-    values: DataFrame, by: Sequence[str], bucket: Sequence[str], positions: Mapping[str, str]
+
+def _position(probability: float) -> str:
+    if not 0 <= probability <= 1:
+        raise ValueError(f"a probability must lie between 0 and 1, got {probability}")
+    return f"({double(probability)} * (n_values - 1))"
+
+
+def _neighbours(probabilities: Iterable[float]) -> list[str]:
+    return [f"{side}({_position(p)})" for p in probabilities for side in ("floor", "ceil")]
+
+
+def _holds(position: str) -> str:
+    return f"({position} >= _before AND {position} < _before + _n)"
+
+
+def _first_scan(
+    values: DataFrame, by: Sequence[str], positions: Sequence[str], coarse: str = _COARSE
 ) -> DataFrame:
-    """Count per bucket, and give the range and size of the bucket that holds each position."""
+    """The coarse buckets that hold a position: their range, size, and values ``_before`` them."""
     groups = quote_all(by)
-    counts = values.groupBy(*groups, *[F.expr(f"{sql} AS _part{i}") for i, sql in enumerate(bucket)]).agg(
-        F.expr("struct(min(value) AS low, max(value) AS high, count(1) AS n) AS _bucket")
-    )
-    window = f"PARTITION BY {', '.join(groups)} ORDER BY _bucket.low ROWS BETWEEN UNBOUNDED PRECEDING"
-    cumulated = counts.selectExpr(
-        *groups,
-        "_bucket",
-        f"sum(_bucket.n) OVER ({window} AND CURRENT ROW) AS _through",
-        f"sum(_bucket.n) OVER ({window} AND UNBOUNDED FOLLOWING) AS n_values",
-    )
-    return cumulated.groupBy(*groups, "n_values").agg(
-        *[
-            F.expr(f"min(IF(_through > {position}, _bucket, NULL)) AS {bracket}")
-            for bracket, position in positions.items()
-        ]
+    counts = _count(values.selectExpr("*", f"{coarse} AS _coarse"), [*groups, "_coarse"])
+    placed = counts.selectExpr(
+        "*",
+        f"{_sum_up_to('CURRENT ROW', groups)} - _n AS _before",
+        f"{_sum_up_to('UNBOUNDED FOLLOWING', groups)} AS n_values",
     )
+    return placed.where(" OR ".join(map(_holds, positions)))
 
 
-def _fine_bucket(brackets: Sequence[str]) -> list[str]:
-    """Buckets that cut each bracket finely and lump the values between two brackets together."""
-    stretch = total(f"int(value >= {b}.low) + int(value > {b}.high)" for b in brackets)
-    parts = " ".join(
-        f"WHEN value BETWEEN {b}.low AND {b}.high THEN IF({b}.n <= {FINE_BUCKETS} OR "
-        f"{b}.low = {b}.high, value, rint((value - {b}.low) / ({b}.high - {b}.low) * {FINE_BUCKETS}))"
-        for b in brackets
+def _next_scan(
+    values: DataFrame,
+    buckets: DataFrame,
+    by: Sequence[str],
+    positions: Sequence[str],
+    coarse: str = _COARSE,
+) -> DataFrame:
+    """The parts of the given buckets that hold a position, in the same form."""
+    bucket = [*quote_all(by), "_coarse", "n_values", "_start"]
+    inside = lookup_join(values.selectExpr("*", f"{coarse} AS _coarse"), buckets, [*by, "_coarse"])
+    part = f"rint((value - _low) / (_high - _low) * {FINE_BUCKETS})"
+    parted = inside.where("value >= _low AND value <= _high").selectExpr(
+        "*", "_before AS _start", f"IF(_n <= {SORTED_VALUES}, value, {part}) AS _part"
     )
-    return [stretch, f"CASE {parts} END"]
+    placed = _count(parted, [*bucket, "_part"]).selectExpr(
+        "* EXCEPT (_start, _part)", f"_start + {_sum_up_to('CURRENT ROW', bucket)} - _n AS _before"
+    )
+    return placed.where(" OR ".join(map(_holds, positions)))
 
 
-def _sketched_quantiles(
-    values: DataFrame, by: Sequence[str], probabilities: Mapping[str, float]
-) -> DataFrame:
-    return values.groupBy(*quote_all(by)).agg(
-        F.expr("count(1) AS n_values"), *map(F.expr, sketched_quantiles_sql(probabilities))
-    )
+def _count(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    figures = ("min(value) AS _low", "max(value) AS _high", "count(1) AS _n")
+    return values.groupBy(*keys).agg(*map(F.expr, figures))
 
 
-def sketched_quantiles_sql(probabilities: Mapping[str, float]) -> list[str]:
-    """Aggregates for approximate quantiles of ``value``. Spark builds one sketch for them all."""
-    wanted = ", ".join(map(double, probabilities.values()))
-    sketch = f"percentile_approx(value, array({wanted}), {SKETCH_ACCURACY})"
-    return [f"{sketch}[{i}] AS {quote(name)}" for i, name in enumerate(probabilities)]
+def _sum_up_to(end: str, within: Sequence[str]) -> str:
+    order = f"ORDER BY _low ROWS BETWEEN UNBOUNDED PRECEDING AND {end}"
+    return f"sum(_n) OVER (PARTITION BY {', '.join(within)} {order})"

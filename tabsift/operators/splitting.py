@@ -12,9 +12,9 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabsift.functions.sqltext import double, quote, quote_all, text
+from tabsift.functions.sqltext import double, quote, quote_all, text, total
 from tabsift.operators.columns import with_sql
-from tabsift.operators.quantiles import order_statistics
+from tabsift.operators.quantiles import fit_positions
 from tabsift.workspace import materialize, shuffle_partitions
 
 SPLIT = "split_name"
@@ -27,6 +27,7 @@ COPIES_PER_BLOCK = 100_000
 
 _DRAW_BITS = 53
 _DRAW_ATTEMPTS = 3
+_CUT_BUCKETS = 500_000
 
 
 def holding_out(test: float, validate: float = 0.0) -> Sizes:
@@ -61,14 +62,15 @@ def split_exactly(df: DataFrame, sizes: Sizes, seed: int, key: Sequence[str] | N
         numbered = materialize(number_copies(df, "_copy"))
         return split_exactly(numbered, sizes, seed, numbered.columns).drop("_copy")
 
-    sets = {name: size for name, size in sizes(df.count()).items() if size} or {SETS[0]: 0}
+    n_rows = df.count()
+    sets = {name: size for name, size in sizes(n_rows).items() if size} or {SETS[0]: 0}
     cuts = list(accumulate(sets.values()))[:-1]
     for attempt in range(_DRAW_ATTEMPTS):
         draw = _draw(key, seed, attempt)
-        around = _draws_at(df, draw, [position for cut in cuts for position in (cut - 1, cut)])
+        around = _draws_around(df, draw, cuts, n_rows) if cuts else []
         # Equal draws on both sides of a cut would put one row too many behind it: draw again.
-        if all(before < after for before, after in zip(around[::2], around[1::2])):
-            return _assign(df, draw, list(sets), around[1::2])
+        if all(before < after for before, after in around):
+            return _assign(df, draw, list(sets), [after for _, after in around])
     raise ValueError(f"cannot split exactly: the key {list(key)} is not unique")
 
 
@@ -117,11 +119,23 @@ def _draw(key: Sequence[str], seed: int, attempt: int = 0) -> str:
     return f"double(shiftrightunsigned(xxhash64({int(seed)}L, {attempt}, {cells}), {64 - _DRAW_BITS}))"
 
 
-def _draws_at(df: DataFrame, draw: str, positions: Sequence[int]) -> list[float]:
-    if not positions:
-        return []
-    draws = df.selectExpr("'draw' AS feature", f"{draw} AS value")
-    return order_statistics(draws, ["feature"], [f"{p}L" for p in positions]).collect()[0].picked
+def _draws_around(
+    df: DataFrame, draw: str, cuts: Sequence[int], n_rows: int
+) -> list[tuple[float, float]]:
+    """For each cut, the draws just before and after it in ascending order.
+
+    Draws are uniform, so a cut lies within a few standard errors of its share. Fine buckets there
+    usually settle it in one scan; if not, further scans do.
+    """
+    width = 6 / math.sqrt(n_rows)
+    buckets = total(
+        f"greatest(0, least({_CUT_BUCKETS}, floor({_CUT_BUCKETS} * "
+        f"((value / {2**_DRAW_BITS} - {double(cut / n_rows)}) / {double(width)} + 0.5D))))"
+        for cut in cuts
+    )
+    positions = [f"{position}L" for cut in cuts for position in (cut - 1, cut)]
+    found = fit_positions(df.selectExpr(f"{draw} AS draw"), ["draw"], positions, buckets)["draw"]
+    return [(found.at(cut - 1), found.at(cut)) for cut in cuts]
 
 
 def _assign(df: DataFrame, draw: str, names: Sequence[str], limits: Sequence[float]) -> DataFrame:

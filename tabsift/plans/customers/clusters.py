@@ -30,7 +30,7 @@ def kmeans_elbow(
     """The inertia of the scaled customers against the number of clusters, to choose k by."""
     customers = drop_null_rows(read_table(spark, data_dir, CUSTOMERS), FEATURES)
     scaled = MinMaxScaler.fit(customers, FEATURES).transform(customers)
-    return elbow(scaled, fit_kmeans(scaled, FEATURES, ks, seed))
+    return elbow(spark, fit_kmeans(scaled, FEATURES, ks, seed, scaled=True))
 
 
 def kmeans_sweep(
@@ -79,7 +79,7 @@ def customers_cluster_study(
         spark,
         lambda: dbscan_sweep(points, KEY, SCORE_AND_INCOME, RADII),
         lambda: fit_kmeans(points, SCORE_AND_INCOME, [*ELBOW_KS, k], seed),
-        lambda: fit_kmeans(points, scaled_features, [*ELBOW_KS, k], seed),
+        lambda: fit_kmeans(points, scaled_features, [*ELBOW_KS, k], seed, scaled=True),
         lambda: k_distance_curve(points, KEY, SCORE_AND_INCOME),
     )
     labels = by_density.groupBy(points.columns).agg(
@@ -91,7 +91,7 @@ def customers_cluster_study(
 
     tables = {f"{name}_scaled": rows.drop(*FEATURES) for name, rows in sets.items()}
     for name, models in (("unscaled", unscaled), ("scaled", scaled)):
-        tables[f"{name}_inertia"] = elbow(points, models)
+        tables[f"{name}_inertia"] = elbow(spark, models)
         tables[f"{name}_labels"] = sweep(points, {n: models[n] for n in SWEEP_KS}).select(KEY, "k", "cluster_id")
     output.tables(
         **tables,

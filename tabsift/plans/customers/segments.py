@@ -22,6 +22,7 @@ from tabsift.sources.csv_files import infer_csv
 from tabsift.sources.models import Storable
 from tabsift.sources.outputs import JobOutput
 from tabsift.sources.tables import CUSTOMERS, read_table
+from tabsift.workspace import materialize
 
 SCALED = tuple(SCALED_NAMES.values())
 LABEL_COLUMNS = (KEY, *SCALED, "cluster_id", "segment", "centre")
@@ -197,7 +198,8 @@ def best_model_per_segment(
     """
     output = JobOutput.open(spark, "best_model_per_segment", out_dir)
     segmenter, members = segment_customers(read_table(spark, data_dir, CUSTOMERS), seed)
-    members = split_customers(members.select(KEY, "segment", "annual_income", "spending_score"), split_seed)
+    members = members.select(KEY, "segment", "annual_income", "spending_score")
+    members = materialize(split_customers(members, split_seed))
     regressors = GroupRegressors.fit(
         the_set(members, "train"), the_set(members, "validate"), "segment", "annual_income", "spending_score"
     )

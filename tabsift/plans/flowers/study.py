@@ -59,7 +59,7 @@ def flowers_cluster_study(
     labelled = on_three.transform(labelled, "three_feature_cluster", "three_feature_centre")
     output.tables(
         species_means=species_means(spark, data_dir),
-        inertia=elbow(flowers, on_petals),
+        inertia=elbow(spark, on_petals),
         labels=sweep(flowers, {k: on_petals[k] for k in SWEEP_KS}).select(KEY, "k", "cluster_id"),
         species_by_cluster=compare_labelings(labelled, "species", "cluster_id"),
         species_by_three_feature_cluster=compare_labelings(labelled, "species", "three_feature_cluster"),

@@ -11,7 +11,7 @@ from tabsift.operators.columns import nan_to_null, remove_columns
 from tabsift.operators.joins import describe_codes, latest_per_key, lookup_join
 from tabsift.sources.cache import cached_table
 from tabsift.sources.tables import CODE_TABLES, LAND_USES, PARCELS, SALES, read_table, table_path
-from tabsift.workspace import scratch_folder
+from tabsift.workspace import reusable, scratch_folder
 
 STUDY_YEAR = 2017
 LAST_SALE_DAY = datetime.date(STUDY_YEAR, 12, 31)
@@ -44,7 +44,7 @@ def extract_home_sales(
 ) -> DataFrame:
     """``home_sales_extract`` for tables from any source, such as a database."""
     latest = latest_per_key(dated_sales(sales), ["parcelid"], "transactiondate")
-    latest = latest.where(F.col("transactiondate") <= LAST_SALE_DAY)
+    latest = reusable(latest.where(F.col("transactiondate") <= LAST_SALE_DAY))
     homes = located_single_family_homes(parcels, code_tables[LAND_USES])
     sold = lookup_join(latest, homes, ["parcelid"])
     return describe_codes(

@@ -16,7 +16,7 @@ DEFAULT_PIECES = 8
 _FETCH_ROWS = 10_000
 
 # A key range with too many rows is cut into this many, and that is repeated at most so often.
-_FAN_OUT = 32
+_FAN_OUT = 64
 _REFINEMENTS = 6
 
 

@@ -17,7 +17,7 @@ from tabsift.sources import filesystem
 
 T = TypeVar("T")
 
-BROADCAST_BYTES = 16 * 2**20
+BROADCAST_BYTES = 10 * 2**20
 _CONCURRENT_JOBS = 8
 
 _scratch_folders: dict[str, str] = {}
@@ -57,20 +57,25 @@ def materialize(df: DataFrame) -> DataFrame:
     return write_table(df, f"{scratch_folder(df.sparkSession)}/{uuid.uuid4().hex}")
 
 
+def reusable(df: DataFrame) -> DataFrame:
+    """A frame that will be read several times: materialised, unless it is small enough to redo."""
+    return df if is_small(df) else materialize(df)
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as stored. An existing path is an error."""
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def is_small(df: DataFrame, copies: int = 1) -> bool:
-    """Whether that many copies of the frame fit in a broadcast.
+def size_in_bytes(df: DataFrame) -> int:
+    """The size that ``explain("cost")`` shows: a table's file size, or a generous guess for a join."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    The size is the one that ``explain("cost")`` shows: the file size for a stored table, and a
-    generous estimate for the result of a join.
-    """
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size * copies <= BROADCAST_BYTES
+
+def is_small(df: DataFrame, copies: int = 1) -> bool:
+    """Whether that many copies of the frame fit in a broadcast."""
+    return size_in_bytes(df) * copies <= BROADCAST_BYTES
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -78,9 +83,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A frame of a few rows, such as fitted values per column, that needs no task to be read."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 

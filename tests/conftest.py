@@ -35,6 +35,7 @@ def as_if_large(spark, monkeypatch):
     """Shrinks every size limit, so that a few rows take the routes meant for huge tables."""
     monkeypatch.setattr(workspace, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
+    monkeypatch.setattr(quantiles, "SORTED_VALUES", 8)
     monkeypatch.setattr(quantiles, "FINE_BUCKETS", 8)
     monkeypatch.setattr(splitting, "COPIES_PER_BLOCK", 7)
     monkeypatch.setattr(components, "EDGES_PER_TASK", 40)

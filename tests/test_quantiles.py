@@ -1,8 +1,10 @@
 import math
+from itertools import zip_longest
 
 import numpy as np
 import pytest
 
+from tabsift.operators.describe import describe
 from tabsift.operators.quantiles import column_quantiles, group_quantiles
 from tests.support import assert_rows
 
@@ -14,9 +16,10 @@ def test_quartiles_are_interpolated_over_present_values(frame):
     assert_rows(column_quantiles(df, ["x", "empty"]), [("x", 4, 1.75, 2.5, 3.25)])
 
 
-def test_quantiles_are_exact_for_awkward_distributions(frame, any_size):
+@pytest.fixture(scope="module")
+def samples():
     rng = np.random.default_rng(1)
-    samples = {
+    return {
         "both signs": rng.normal(size=301),
         "all magnitudes": rng.choice([-1, 1], 200) * 10 ** rng.uniform(-300, 300, 200),
         "narrow and far": 3.4e7 + rng.uniform(size=400),
@@ -25,17 +28,30 @@ def test_quantiles_are_exact_for_awkward_distributions(frame, any_size):
         "zeros": np.array([0.0, -0.0, 0.0, 5e-324, -5e-324]),
         "single": np.array([7.0]),
     }
-    rows = [(name, float(x)) for name, sample in samples.items() for x in sample] + [(None, 1.0)]
-    found = group_quantiles(frame("name string, x double", rows).repartition(3), ["name"], "x", PROBABILITIES)
-    found = {name: figures for name, *figures in found.collect()}
+
+
+def assert_exact(quantiles, samples):
+    found = {name: figures for name, *figures in quantiles.collect()}
     assert found.keys() == samples.keys()
     for name, sample in samples.items():
         expected = [len(sample), *np.quantile(sample, list(PROBABILITIES.values()))]
         assert found[name] == pytest.approx(expected, rel=1e-15, abs=0), name
 
 
+def test_group_quantiles_are_exact_for_awkward_distributions(frame, samples, any_size):
+    rows = [(name, float(x)) for name, sample in samples.items() for x in sample] + [(None, 1.0)]
+    df = frame("name string, x double", rows).repartition(3)
+    assert_exact(group_quantiles(df, ["name"], "x", PROBABILITIES), samples)
+
+
+def test_column_quantiles_are_exact_for_awkward_distributions(frame, samples, any_size):
+    schema = ", ".join(f"`{name}` double" for name in samples)
+    df = frame(schema, list(zip_longest(*samples.values()))).repartition(3)
+    assert_exact(column_quantiles(df, df.columns, PROBABILITIES), samples)
+
+
 def test_sketched_quantiles_are_near(spark):
-    row = column_quantiles(spark.range(0, 200_000, 1, 9), ["id"], exact=False).first()
+    row = describe(spark.range(0, 200_000, 1, 9), ["id"], exact=False).first()
     assert [row.q1, row.median, row.q3] == pytest.approx([50_000, 100_000, 150_000], abs=200)
 
 
