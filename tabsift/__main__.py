@@ -22,11 +22,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("tabsift", description="Prepare, explore and segment tables on Spark.")
+    parser = argparse.ArgumentParser(
+        "tabsift", description="Prepare, explore and segment tables on Spark."
+    )
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in jobs().items():
         story = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=story.splitlines()[0].replace("%", "%%"), description=story)
+        command = commands.add_parser(
+            name, help=story.splitlines()[0].replace("%", "%%"), description=story
+        )
         command.set_defaults(job=job)
         command.add_argument("--data-dir", required=True, help="the folder of the Parquet tables")
         command.add_argument("--result", help="a new path to write the returned table to")

@@ -26,7 +26,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def sql_files() -> dict[str, Path]:
-    """The SQL files beside the jobs, by name. Most state a job's result; the rest are shared parts."""
+    """The SQL files beside the jobs, by name. Each states a job's result or a shared part."""
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 

@@ -21,6 +21,11 @@ def number_sql(name: str) -> str:
     return f"nanvl(CAST({quote(name)} AS DOUBLE), NULL)"
 
 
+def complete_sql(names: Iterable[str]) -> str:
+    """SQL for whether a row has a value in each of the numeric columns."""
+    return " AND ".join(f"{number_sql(name)} IS NOT NULL" for name in names)
+
+
 def missing_count(fields: Iterable[StructField]) -> Column:
     """The number of a row's cells that are missing among the given columns."""
     return F.expr(total(f"int({present_sql(field)} IS NULL)" for field in fields))

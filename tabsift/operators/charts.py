@@ -68,7 +68,9 @@ def density_curve(
     return with_sql(curve, {"density": f"IF(density < {SMALLEST_DENSITY}, 0D, density)"})
 
 
-def mean_interval(df: DataFrame, by: Sequence[str], column: str, confidence: float = 0.95) -> DataFrame:
+def mean_interval(
+    df: DataFrame, by: Sequence[str], column: str, confidence: float = 0.95
+) -> DataFrame:
     """Per group, the mean with a normal confidence interval; null bounds for a single value."""
     z = NormalDist().inv_cdf((1 + confidence) / 2)
     margin = f"{double(z)} * sqrt({variance_sql('sample')} / sample.n)"
@@ -90,7 +92,8 @@ def scatter_grid(
     ``means`` stand for a continuous colour and are averaged into ``<column>_mean``.
     """
     cells = [
-        F.expr(f"{round_down_sql(axis, step)} AS {quote(axis + '_cell')}") for axis, step in steps.items()
+        F.expr(f"{round_down_sql(axis, step)} AS {quote(axis + '_cell')}")
+        for axis, step in steps.items()
     ]
     averages = [F.expr(f"avg({number_sql(name)}) AS {quote(name + '_mean')}") for name in means]
     points = drop_null_rows(df, [*by, *steps])

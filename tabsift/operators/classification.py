@@ -49,15 +49,17 @@ class TreeClassifier:
         df: DataFrame,
         features: Sequence[str],
         label: str,
-        max_depth: int = 6,
-        min_leaf_rows: int = 15,
+        max_depth: int = 8,
+        min_leaf_rows: int = 40,
         seed: int = 42,
     ) -> Self:
-        """Learn from the labelled rows. Equal rows are counted first and learned as one weighted row."""
+        """Learn from the labelled rows. Equal rows are first merged into one weighted row."""
         labelled = drop_null_rows(df, [label]).groupBy(*quote_all([*features, label]))
         examples = materialize(labelled.agg(F.expr("count(1) AS _weight")))
         predictors = select_columns(df, features)
-        categories = dict(OneHotEncoder.fit(examples, [*categorical_columns(predictors), label]).categories)
+        categories = dict(
+            OneHotEncoder.fit(examples, [*categorical_columns(predictors), label]).categories
+        )
         classes = categories.pop(label)
         if not classes:
             raise ValueError(f"no row has a {label} to learn from")
@@ -67,7 +69,9 @@ class TreeClassifier:
         index = F.array_position(F.lit(classes), F.expr(f"string({quote(label)})")) - 1
         nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
         training = examples.select(
-            inputs.vector().alias("_vector"), index.cast("double").alias("_class", metadata=nominal), "_weight"
+            inputs.vector().alias("_vector"),
+            index.cast("double").alias("_class", metadata=nominal),
+            "_weight",
         )
         learner = DecisionTreeClassifier(
             featuresCol="_vector",
@@ -96,4 +100,7 @@ class TreeClassifier:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a classifier that ``save`` wrote."""
-        return cls(TreeInputs.load(spark, f"{path}/inputs.json"), DecisionTreeClassificationModel.load(f"{path}/tree"))
+        return cls(
+            TreeInputs.load(spark, f"{path}/inputs.json"),
+            DecisionTreeClassificationModel.load(f"{path}/tree"),
+        )

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType
+from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType
 
 from tabsift.functions.missing import present_sql
 from tabsift.functions.sqltext import array, quote, quote_all, text
@@ -69,7 +69,9 @@ def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
     return df.withColumn("_keep", F.explode(F.when(condition, F.expr("array(true)")))).drop("_keep")
 
 
-def columns_of_type(df: DataFrame, *types: type[DataType], exclude: Sequence[str] = ()) -> list[str]:
+def columns_of_type(
+    df: DataFrame, *types: type[DataType], exclude: Sequence[str] = ()
+) -> list[str]:
     """The names of the columns that have one of the types, in table order."""
     return [f.name for f in df.schema if isinstance(f.dataType, types) and f.name not in exclude]
 
@@ -101,6 +103,12 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     return df.selectExpr(*[f"{present_sql(field)} AS {quote(field.name)}" for field in df.schema])
 
 
+def round_numbers(df: DataFrame, decimals: int) -> DataFrame:
+    """Round every floating-point column, halves to even."""
+    floats = columns_of_type(df, DoubleType, FloatType)
+    return with_sql(df, {name: f"bround({quote(name)}, {decimals})" for name in floats})
+
+
 def present_values(df: DataFrame, by: Sequence[str], column: str) -> DataFrame:
     """The group columns and a numeric column as the double ``value``, where none is missing."""
     values = df.selectExpr(*quote_all(by), f"CAST({quote(column)} AS DOUBLE) AS value")
@@ -113,8 +121,12 @@ def melt(df: DataFrame, cells: Mapping[str, str], keep: Sequence[str] = ()) -> D
     In this long form one grouped aggregate serves all columns in a single scan. The generated
     code also stays short enough for the JVM to compile, which with ``unpivot`` it does not.
     """
-    exploded = df.selectExpr(*quote_all(keep), f"posexplode({array(cells.values())}) AS (_at, value)")
-    return exploded.selectExpr(*quote_all(keep), f"{array(map(text, cells))}[_at] AS feature", "value")
+    exploded = df.selectExpr(
+        *quote_all(keep), f"posexplode({array(cells.values())}) AS (_at, value)"
+    )
+    return exploded.selectExpr(
+        *quote_all(keep), f"{array(map(text, cells))}[_at] AS feature", "value"
+    )
 
 
 def melt_numbers(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

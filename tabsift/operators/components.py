@@ -19,7 +19,7 @@ EDGES_PER_TASK = 250_000
 
 
 def connected_components(edges: DataFrame, step: int = 0) -> DataFrame:
-    """Each ``node`` of the undirected edges ``(a, b)`` with ``component``, one node of its component."""
+    """Each ``node`` of the edges ``(a, b)`` with its ``component``, named by one of its nodes."""
     edges = materialize(edges)
     n_edges = edges.count()
     if not n_edges:
@@ -31,10 +31,14 @@ def connected_components(edges: DataFrame, step: int = 0) -> DataFrame:
     blocks = both_ways.repartitionByRange(math.ceil(2 * n_edges / EDGES_PER_TASK), "a", "b")
     merged = materialize(_merge_within_blocks(blocks, step))
     parents = materialize(
-        merged.groupBy("node").agg(F.expr(f"min_by(component, {_priority('component', step)}) AS parent"))
+        merged.groupBy("node").agg(
+            F.expr(f"min_by(component, {_priority('component', step)}) AS parent")
+        )
     )
     links = lookup_join(merged, parents, ["node"]).where("component != parent")
-    above = connected_components(links.selectExpr("component AS a", "parent AS b").distinct(), step + 1)
+    above = connected_components(
+        links.selectExpr("component AS a", "parent AS b").distinct(), step + 1
+    )
     labelled = lookup_join(parents, above.withColumnRenamed("node", "parent"), ["parent"], "left")
     return materialize(labelled.selectExpr("node", "coalesce(component, parent) AS component"))
 
@@ -44,7 +48,7 @@ def _priority(node: str, step: int) -> str:
 
 
 def _merge_within_blocks(blocks: DataFrame, step: int) -> DataFrame:
-    """For each partition, its nodes with the lowest-priority node that its edges connect them to."""
+    """Per partition, each node with the lowest-priority node that it is connected to there."""
 
     def merge(batches):
         import numpy as np
@@ -68,5 +72,7 @@ def _merge_within_blocks(blocks: DataFrame, step: int) -> DataFrame:
         yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
 
     kind = blocks.schema["a"].dataType.simpleString()
-    ranked = blocks.selectExpr("a", "b", *[f"{_priority(end, step)} AS {end}_priority" for end in "ab"])
+    ranked = blocks.selectExpr(
+        "a", "b", *[f"{_priority(end, step)} AS {end}_priority" for end in "ab"]
+    )
     return ranked.mapInArrow(merge, f"node {kind}, component {kind}")

@@ -44,8 +44,9 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         [(i, *pair) for i, pair in enumerate(pairs)],
         "pair int, feature_a string, feature_b string",
     )
+    r_squared = "pow(spearman, 2)"
     t_squared = (
-        "IF(abs(spearman) = 1, double('inf'), (n_rows - 2) * pow(spearman, 2) / (1 - pow(spearman, 2)))"
+        f"IF({r_squared} = 1, double('inf'), (n_rows - 2) * {r_squared} / (1 - {r_squared}))"
     )
     report = names.join(F.broadcast(measured), "pair", "left").drop("pair").fillna(0, ["n_rows"])
     return report.withColumn("p_value", f_upper_tail(t_squared, "1", "n_rows - 2"))

@@ -8,16 +8,22 @@ their neighbours, and clusters are the connected components of cells instead of
 
 import math
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabsift.functions.geometry import axes, bounding_box, coordinates, squared_distance, squared_gap
+from tabsift.functions.geometry import (
+    axes,
+    bounding_box,
+    coordinates,
+    squared_distance,
+    squared_gap,
+)
 from tabsift.functions.sqltext import double, quote, quote_all
 from tabsift.operators.columns import with_sql
 from tabsift.operators.components import connected_components
-from tabsift.operators.joins import lookup_join
+from tabsift.operators.joins import lookup_join, union_all
 from tabsift.operators.ordering import number_rows
 from tabsift.operators.proximity import GRID_AXES, CellJoin, Space, closest, first_per_group
 from tabsift.workspace import concurrently, materialize, reusable
@@ -46,19 +52,22 @@ def dbscan_sweep(
 ) -> DataFrame:
     """``dbscan`` for several radii, reading the table just twice: one row per row and ``eps``."""
     if min(radii) <= 0 or min_samples < 1:
-        raise ValueError(f"eps and min_samples must be positive, got {list(radii)} and {min_samples}")
+        raise ValueError(
+            f"eps and min_samples must be positive, got {list(radii)} and {min_samples}"
+        )
     space = Space(len(features), tuple(range(len(features)))[:GRID_AXES])
     p, place = space.names("p"), axes("_place", len(features))
     rows = df.selectExpr("*", *coordinates(features, "_place")).dropna(subset=place)
     sites = rows.groupBy(*place).agg(F.expr("count(1)"), F.expr(f"min({quote(key)})"))
     sites = materialize(sites.toDF(*p, "weight", "first_key"))
     steps = [partial(_label_sites, sites, space, eps, min_samples) for eps in radii]
-    labels = reduce(lambda a, b: a.union(b), concurrently(df.sparkSession, *steps))
-    labelled = lookup_join(rows, labels.toDF(*place, "eps", "cluster_id", "point_kind"), place)
+    labels = union_all(concurrently(df.sparkSession, *steps))
+    labelled = lookup_join(rows, labels.toDF(*place, "cluster_id", "point_kind", "eps"), place)
     return labelled.selectExpr(*quote_all(df.columns), "eps", "cluster_id", "point_kind")
 
 
 def _label_sites(sites: DataFrame, space: Space, eps: float, min_samples: int) -> DataFrame:
+    """Each site's coordinates with ``cluster_id``, ``point_kind`` and ``eps``."""
     p, q = space.names("p"), space.names("q")
     side = 0.999 * eps / math.sqrt(space.dimensions)
     # Named by its place in the grid, a cell sorts next to its neighbours.
@@ -68,18 +77,17 @@ def _label_sites(sites: DataFrame, space: Space, eps: float, min_samples: int) -
     fringe = materialize(_not_core(sites, space, eps, min_samples))
     core = materialize(sites.join(fringe.select(*q).toDF(*p), p, "left_anti"))
     cells = materialize(_describe_cells(core, space, side))
-    clusters = _number_clusters(cells, connected_components(_links(cells, core, space, eps, side)))
+    close_cells = materialize(_close_cells(cells, space, eps, side))
+    clusters = _number_clusters(cells, connected_components(_links(close_cells, core, space, eps)))
 
     core_labels = lookup_join(core, clusters, ["cell"]).select(*p, "cluster_id")
     nearby = fringe.selectExpr(*q, "inline(neighbors)").join(core_labels, p, "left")
-    fringe_labels = nearby.groupBy(*q).agg(F.expr("min(cluster_id) AS lowest"))
-    return materialize(
-        core_labels.select(*p, F.lit(eps).alias("eps"), "cluster_id", F.expr("'core' AS point_kind")).union(
-            fringe_labels.select(
-                *q, F.lit(eps), F.expr(f"coalesce(lowest, {NOISE})"), F.expr("nvl2(lowest, 'border', 'noise')")
-            )
-        )
+    fringe_labels = nearby.groupBy(*q).agg(
+        F.expr(f"coalesce(min(cluster_id), {NOISE})"),
+        F.expr("nvl2(min(cluster_id), 'border', 'noise')"),
     )
+    labels = with_sql(core_labels, {"point_kind": "'core'"}).union(fringe_labels)
+    return materialize(labels.withColumn("eps", F.lit(eps)))
 
 
 def _not_core(sites: DataFrame, space: Space, eps: float, min_samples: int) -> DataFrame:
@@ -95,7 +103,9 @@ def _not_core(sites: DataFrame, space: Space, eps: float, min_samples: int) -> D
     )
     pairs = CellJoin.on_grid(reusable(thin), sites.select(*p, "weight"), space, eps).within(eps)
     near = closest(pairs, q, min_samples, [*p, "weight"])
-    return near.where(f"aggregate(neighbors.weight, 0L, (so_far, weight) -> so_far + weight) < {min_samples}")
+    return near.where(
+        f"aggregate(neighbors.weight, 0L, (so_far, weight) -> so_far + weight) < {min_samples}"
+    )
 
 
 def _describe_cells(core: DataFrame, space: Space, side: float) -> DataFrame:
@@ -111,42 +121,48 @@ def _describe_cells(core: DataFrame, space: Space, side: float) -> DataFrame:
     return cells.selectExpr("* EXCEPT (central)", *[f"central.{x}" for x in p])
 
 
-def _links(cells: DataFrame, core: DataFrame, space: Space, eps: float, side: float) -> DataFrame:
-    """Edges ``(a, b)`` that connect all cells with core sites within ``eps`` of each other.
+def _close_cells(cells: DataFrame, space: Space, eps: float, side: float) -> DataFrame:
+    """The cells ``a`` and ``b`` whose boxes are within ``eps``; a cell has a few dozen at most.
 
-    Bounding boxes rule most pairs of cells out, and central sites prove most others linked. In
-    dense data the doubtful rest is nearly always connected by way of other cells already.
+    A link is ``proven`` when the two central sites are within ``eps`` as well.
     """
-    limit, corner = double(eps * eps), space.names("low")
-    these, those = (
-        cells.select("*", *corner).toDF(*[f"{end}_{name}" for name in cells.columns], *space.names(role))
-        for end, role in (("a", "q"), ("b", "p"))
-    )
-    gap = squared_gap(*(space.names(prefix) for prefix in ("a_low", "a_high", "b_low", "b_high")))
-    pairs = materialize(
-        CellJoin.on_grid(these, those, space, reach=eps + side)
-        .candidates()
-        .where(f"{gap} <= {limit} AND a_cell < b_cell")
-        .selectExpr(
-            "a_cell AS a",
-            "b_cell AS b",
-            f"{squared_distance(space.names('a_p'), space.names('b_p'))} <= {limit} AS proven",
-            "double(a_n_sites) * b_n_sites AS site_pairs",
-        )
+
+    def as_end(end: str, role: str) -> DataFrame:
+        corner = [f"{low} AS {x}" for low, x in zip(space.names("low"), space.names(role))]
+        return cells.selectExpr(*[f"{name} AS {end}_{name}" for name in cells.columns], *corner)
+
+    join = CellJoin.on_grid(as_end("a", "q"), as_end("b", "p"), space, reach=eps + side)
+    gap = squared_gap(*map(space.names, ("a_low", "a_high", "b_low", "b_high")))
+    close = join.candidates().where(f"{gap} <= {double(eps * eps)} AND a_cell < b_cell")
+    central_distance = squared_distance(space.names("a_p"), space.names("b_p"))
+    return close.selectExpr(
+        "a_cell AS a",
+        "b_cell AS b",
+        f"{central_distance} <= {double(eps * eps)} AS proven",
+        "double(a_n_sites) * b_n_sites AS site_pairs",
     )
-    proven, doubtful = pairs.where("proven").select("a", "b"), pairs.where("NOT proven").select("a", "b")
-    cost = pairs.selectExpr("coalesce(avg(IF(proven, 0, site_pairs)), 0)").first()[0]
+
+
+def _links(close_cells: DataFrame, core: DataFrame, space: Space, eps: float) -> DataFrame:
+    """Edges ``(a, b)`` that connect all cells with core sites within ``eps`` of each other.
+
+    The doubtful pairs of cells are decided by their sites. In dense data that would cost much,
+    but there nearly all of them turn out to be connected by way of other cells already.
+    """
+    proven = close_cells.where("proven").select("a", "b")
+    doubtful = close_cells.where("NOT proven").select("a", "b")
+    cost = close_cells.selectExpr("coalesce(avg(IF(proven, 0, site_pairs)), 0)").first()[0]
     dense = cost > SITE_PAIRS_PER_CELL_PAIR
     if dense:
         groups = connected_components(proven)
         for end in "ab":
             doubtful = lookup_join(doubtful, groups.toDF(end, f"{end}_group"), [end], "left")
-        doubtful = materialize(doubtful.where("coalesce(a_group, a) != coalesce(b_group, b)").select("a", "b"))
-        proven = groups.toDF("a", "b")
+        apart = doubtful.where("coalesce(a_group, a) != coalesce(b_group, b)")
+        proven, doubtful = groups.toDF("a", "b"), materialize(apart.select("a", "b"))
 
-    placed = core.select("cell", *space.names("p"))
-    probes = lookup_join(placed.toDF("a", *space.names("q")), doubtful, ["a"])
-    join = CellJoin(probes, placed.withColumnRenamed("cell", "b"), ["b"], list(probes.columns), space)
+    sites = core.selectExpr("cell AS b", *space.names("p"))
+    probes = lookup_join(sites.toDF("a", *space.names("q")), doubtful, ["a"])
+    join = CellJoin(probes, sites, cell=["b"], query=list(probes.columns), space=space)
     touching = (join.narrowed(eps, k=1) if dense else join).within(eps)
     return proven.union(touching.select("a", "b").distinct())
 
@@ -157,5 +173,6 @@ def _number_clusters(cells: DataFrame, components: DataFrame) -> DataFrame:
         "cell", "first_key", "coalesce(component, cell) AS component"
     )
     firsts = members.groupBy("component").agg(F.expr("min(first_key) AS first_key"))
-    numbered = number_rows(firsts, ["first_key", "component"], "cluster_id", start=0).drop("first_key")
-    return materialize(lookup_join(members, numbered, ["component"]).select("cell", "cluster_id"))
+    numbered = number_rows(firsts, ["first_key", "component"], "cluster_id", start=0)
+    labelled = lookup_join(members, numbered.drop("first_key"), ["component"])
+    return materialize(labelled.select("cell", "cluster_id"))

@@ -80,9 +80,9 @@ def group_stats(
     if unknown:
         raise ValueError(f"unknown statistics {unknown}; choose from {list(_AGGREGATES)}")
     figures = [
-        f"{_AGGREGATES[statistic]}({present_sql(df.schema[name])}) AS {quote(f'{name}_{statistic}')}"
+        f"{_AGGREGATES[kind]}({present_sql(df.schema[name])}) AS {quote(f'{name}_{kind}')}"
         for name in columns
-        for statistic in statistics
+        for kind in statistics
     ]
     groups = drop_null_rows(df, by).groupBy(*quote_all(by))
     return groups.agg(F.expr(f"count(1) AS {quote(size)}"), *map(F.expr, figures))

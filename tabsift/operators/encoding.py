@@ -27,7 +27,9 @@ class OneHotEncoder(Storable):
     categories: dict[str, list[str]]
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str], max_categories: int = MAX_CATEGORIES) -> Self:
+    def fit(
+        cls, df: DataFrame, columns: Sequence[str], max_categories: int = MAX_CATEGORIES
+    ) -> Self:
         """Learn all columns' categories in one scan. More than ``max_categories`` is an error."""
         found = value_counts(df, columns).drop("n_values").take(max_categories + 1)
         if len(found) > max_categories:
@@ -36,7 +38,9 @@ class OneHotEncoder(Storable):
         for name, category in found:
             categories[name].append(category)
         for name in columns:
-            categories[name].sort(key=float if isinstance(df.schema[name].dataType, NumericType) else str)
+            categories[name].sort(
+                key=float if isinstance(df.schema[name].dataType, NumericType) else str
+            )
         return cls(categories)
 
     def drop_first(self) -> Self:

@@ -13,7 +13,7 @@ from pyspark.sql.types import NumericType
 
 from tabsift.functions.missing import number_sql, present_sql
 from tabsift.functions.sqltext import array, quote, quote_all, text
-from tabsift.operators.columns import melt, select_columns, with_sql
+from tabsift.operators.columns import melt, melt_numbers, select_columns, with_sql
 from tabsift.operators.ordering import running_total
 from tabsift.workspace import literal_frame
 
@@ -33,11 +33,20 @@ def distinct_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return cells.selectExpr("feature", f"{number_sql('value')} AS distinct_value").distinct()
 
 
+def number_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How often each present ``value`` occurs in each numeric column: ``n_values``."""
+    return melt_numbers(df, columns).groupBy("feature", "value").agg(F.expr("count(1) AS n_values"))
+
+
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How often each present value, as ``value_text``, occurs in each column: ``n_values``."""
     fields = select_columns(df, columns).schema
-    cells = melt(df, {f.name: f"string({present_sql(f)})" for f in fields}).where("value IS NOT NULL")
-    return cells.groupBy("feature", F.expr("value AS value_text")).agg(F.expr("count(1) AS n_values"))
+    cells = melt(
+        df, {f.name: f"string({present_sql(f)})" for f in fields}
+    ).where("value IS NOT NULL")
+    return cells.groupBy("feature", F.expr("value AS value_text")).agg(
+        F.expr("count(1) AS n_values")
+    )
 
 
 def ranked_value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -57,7 +66,9 @@ def distinct_counts(df: DataFrame, columns: Sequence[str], exact: bool = True) -
         )
     else:
         fields = select_columns(df, columns).schema
-        hashes = {f.name: f"nvl2({present_sql(f)}, xxhash64({quote(f.name)}), NULL)" for f in fields}
+        hashes = {
+            f.name: f"nvl2({present_sql(f)}, xxhash64({quote(f.name)}), NULL)" for f in fields
+        }
         report = melt(df, hashes).where("value IS NOT NULL").groupBy("feature").agg(
             F.expr("count(1) AS n_values"),
             F.expr(f"hll_sketch_estimate(hll_sketch_agg(value, {_SKETCH_BITS})) AS n_distinct"),
@@ -92,7 +103,9 @@ def fit_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, object]:
 def _typed_modes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     counts = _typed_counts(df, columns)
     slots = ", ".join(counts.drop("feature", "frequency").columns)
-    best = counts.groupBy("feature").agg(F.expr(f"min(struct(-frequency AS rank, {slots}, frequency)) AS best"))
+    best = counts.groupBy("feature").agg(
+        F.expr(f"min(struct(-frequency AS rank, {slots}, frequency)) AS best")
+    )
     return best.select("feature", "best.*").drop("rank")
 
 
@@ -109,6 +122,8 @@ def _typed_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         arrays.append(f"{array(quote_all(same_type))} AS cells{i}")
         slots[f"slot{i}"] = f"get(cells{i}, _at - {len(names)})"
         names += same_type
-    cells = df.selectExpr(*arrays).selectExpr("*", f"posexplode({array(map(text, names))}) AS (_at, feature)")
+    cells = df.selectExpr(*arrays).selectExpr(
+        "*", f"posexplode({array(map(text, names))}) AS (_at, feature)"
+    )
     present = with_sql(cells, slots).dropna(how="all", subset=list(slots))
     return present.groupBy("feature", *slots).agg(F.expr("count(1) AS frequency"))

@@ -32,7 +32,9 @@ class _Bins(NamedTuple):
     only_bin: int | None = None
 
 
-_BINS_SCHEMA = "feature string, n_bins int, low double, high double, first_edge double, only_bin int"
+_BINS_SCHEMA = (
+    "feature string, n_bins int, low double, high double, first_edge double, only_bin int"
+)
 
 
 def histogram(df: DataFrame, columns: Sequence[str], n_bins: int = 10) -> DataFrame:
@@ -70,7 +72,10 @@ def cut_counts(df: DataFrame, column: str, edges: Sequence[float]) -> DataFrame:
     """Counts in the right-closed bins between given edges; values outside them do not count."""
     bins = literal_frame(
         df.sparkSession,
-        [(i, label, *ends) for i, (label, ends) in enumerate(zip(bin_labels(edges), pairwise(edges)))],
+        [
+            (i, label, *ends)
+            for i, (label, ends) in enumerate(zip(bin_labels(edges), pairwise(edges)))
+        ],
         "bin_index int, bin_label string, lower_edge double, upper_edge double",
     )
     counts = df.groupBy(cut(column, edges).alias("bin_label")).agg(F.expr("count(1) AS n_values"))
@@ -107,7 +112,9 @@ def _count(df: DataFrame, bins: Sequence[_Bins], passes: str) -> DataFrame:
     values = with_sql(values, {"nearest": "int(rint((value - low) / (high - low) * n_bins))"})
     index = f"IF(value {passes} {_edge('nearest')}, nearest, nearest - 1)"
     filled = values.selectExpr(
-        "feature", f"coalesce(only_bin, greatest(0, least({index}, n_bins - 1))) AS bin_index", "1 AS n"
+        "feature",
+        f"coalesce(only_bin, greatest(0, least({index}, n_bins - 1))) AS bin_index",
+        "1 AS n",
     )
     empty = layout.selectExpr(
         "feature", "n_bins", f"explode(sequence(0, n_bins - 1, {_BINS_PER_BLOCK})) AS first"

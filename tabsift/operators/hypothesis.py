@@ -19,18 +19,7 @@ from tabsift.operators.quantiles import group_quantiles
 from tabsift.workspace import literal_frame, materialize
 
 ALPHA = 0.05
-
-_ERROR_A, _ERROR_B = f"({variance_sql('a')} / a.n)", f"({variance_sql('b')} / b.n)"
-
-# For samples a and b: the squared standard error of the difference, and the degrees of freedom.
-_T_TESTS = {
-    "student": ("(a.squares + b.squares) / (a.n + b.n - 2) * (1 / a.n + 1 / b.n)", "a.n + b.n - 2"),
-    "welch": (
-        f"{_ERROR_A} + {_ERROR_B}",
-        f"try_divide(pow({_ERROR_A} + {_ERROR_B}, 2), "
-        f"pow({_ERROR_A}, 2) / (a.n - 1) + pow({_ERROR_B}, 2) / (b.n - 1))",
-    ),
-}
+T_TESTS = ("student", "welch")
 
 
 def group_moments(df: DataFrame, by: Sequence[str], column: str) -> DataFrame:
@@ -44,7 +33,7 @@ def pair_t_tests(
     group: str,
     column: str,
     pairs: Sequence[tuple],
-    tests: Sequence[str] = ("student", "welch"),
+    tests: Sequence[str] = T_TESTS,
     by: Sequence[str] = (),
     alpha: float = ALPHA,
 ) -> DataFrame:
@@ -63,37 +52,54 @@ def pair_t_tests(
         "samples[pair[0]] AS a",
         "samples[pair[1]] AS b",
     )
-    return _t_tests(paired.where("a IS NOT NULL AND b IS NOT NULL"), tests, alpha)
+    occurring = paired.where("a IS NOT NULL AND b IS NOT NULL")
+    return _run_tests(occurring, {name: _t_test(name) for name in tests}, alpha)
 
 
 def t_tests_against_rest(
-    df: DataFrame, group: str, column: str, groups: Sequence, test: str = "welch", alpha: float = ALPHA
+    df: DataFrame,
+    group: str,
+    column: str,
+    groups: Sequence,
+    test: str = "welch",
+    alpha: float = ALPHA,
 ) -> DataFrame:
-    """A two-sided t-test of each listed group (a) minus all the other listed groups together (b)."""
+    """A two-sided t-test of each listed group (a) minus the other listed groups together (b)."""
     kind = df.schema[group].dataType
     wanted = F.lit(list(groups)).cast(f"array<{kind.simpleString()}>")
     others = f"map_values(map_filter(samples, (other, sample) -> other != {quote(group)}))"
-    paired = _listed_samples(df, group, column, groups).withColumn(group, F.explode(wanted)).selectExpr(
-        quote(group), f"coalesce(samples[{quote(group)}], {NO_SAMPLE}) AS a", f"{pooled_sql(others)} AS b"
+    paired = (
+        _listed_samples(df, group, column, groups)
+        .withColumn(group, F.explode(wanted))
+        .selectExpr(
+            quote(group),
+            f"coalesce(samples[{quote(group)}], {NO_SAMPLE}) AS a",
+            f"{pooled_sql(others)} AS b",
+        )
     )
-    return _t_tests(paired, [test], alpha)
+    return _run_tests(paired, {test: _t_test(test)}, alpha)
 
 
-def t_tests_against_overall_mean(df: DataFrame, group: str, column: str, alpha: float = ALPHA) -> DataFrame:
+def t_tests_against_overall_mean(
+    df: DataFrame, group: str, column: str, alpha: float = ALPHA
+) -> DataFrame:
     """A one-sample t-test of every group against the mean of all groups' values.
 
     ``verdict`` is ``higher``, ``lower`` or ``not significant``.
     """
     samples = materialize(group_moments(df, [group], column))
     overall = double(_overall_mean(samples))
+    error = f"sqrt({variance_sql('sample')} / sample.n)"
     tested = samples.selectExpr(
         quote(group),
         "sample.n AS n_values",
         "sample.mean",
         f"{overall} AS overall_mean",
-        f"try_divide(sample.mean - {overall}, sqrt({variance_sql('sample')} / sample.n)) AS statistic",
+        f"try_divide(sample.mean - {overall}, {error}) AS statistic",
     ).withColumn("p_value", t_two_sided("statistic", "n_values - 1"))
-    verdict = f"IF(p_value < {double(alpha)}, IF(statistic > 0, 'higher', 'lower'), 'not significant')"
+    verdict = (
+        f"IF(p_value < {double(alpha)}, IF(statistic > 0, 'higher', 'lower'), 'not significant')"
+    )
     return with_sql(tested, {"verdict": verdict})
 
 
@@ -107,8 +113,12 @@ def anova(df: DataFrame, group: str, column: str, alpha: float = ALPHA) -> DataF
         f"sum(sample.n * pow(sample.mean - {overall}, 2)) AS between",
         "sum(sample.squares) AS within",
     ).selectExpr("*", "n_groups - 1 AS dof_between", "n_values - n_groups AS dof_within")
-    statistic = "IF(n_groups > 1 AND within > 0, (between / dof_between) / (within / dof_within), NULL)"
-    tested = sums.selectExpr("n_values", "n_groups", f"{statistic} AS statistic", "dof_between", "dof_within")
+    statistic = (
+        "IF(n_groups > 1 AND within > 0, (between / dof_between) / (within / dof_within), NULL)"
+    )
+    tested = sums.selectExpr(
+        "n_values", "n_groups", f"{statistic} AS statistic", "dof_between", "dof_within"
+    )
     return _judge(tested, f_upper_tail("statistic", "dof_between", "dof_within"), alpha)
 
 
@@ -126,37 +136,29 @@ def compare_two_samples(
     (null). Welch's test is chosen when Levene's rejects equal variances, otherwise Student's.
     """
     sides = df.select(
-        F.expr(f"{quote(column)} AS _value"), *[side.alias(name) for name, side in questions.items()]
+        F.expr(f"{quote(column)} AS _value"),
+        *[side.alias(name) for name, side in questions.items()],
     ).unpivot("_value", None, "question", "in_a")
     values = _with_deviation(sides, ["question", "in_a"], "_value")
     asked = literal_frame(df.sparkSession, [[name] for name in questions], "question string")
-    samples = values.unionByName(asked, allowMissingColumns=True).groupBy("question").agg(
-        *[
-            F.expr(f"{moments_sql(f'IF({side}, {measure}, NULL)')} AS {measure}_{sample}")
-            for measure in ("value", "deviation")
-            for sample, side in (("a", "in_a"), ("b", "NOT in_a"))
-        ]
-    )
-    samples = materialize(samples)
-    means = _t_tests(samples.selectExpr("question", "value_a AS a", "value_b AS b"), _T_TESTS, alpha)
+    parts = {
+        "a": "IF(in_a, value, NULL)",
+        "b": "IF(NOT in_a, value, NULL)",
+        "deviations_a": "IF(in_a, deviation, NULL)",
+        "deviations_b": "IF(NOT in_a, deviation, NULL)",
+    }
+    by_question = values.unionByName(asked, allowMissingColumns=True).groupBy("question")
+    samples = by_question.agg(*[F.expr(f"{moments_sql(x)} AS {name}") for name, x in parts.items()])
+
     # With two samples Levene's F is the square of Student's t on the deviations.
-    spreads = _t_tests(
-        samples.selectExpr("question", "value_a", "value_b", "deviation_a AS a", "deviation_b AS b"),
-        ["student"],
-        alpha,
-    )
-    spreads = with_sql(
-        spreads,
-        {
-            "test_name": "'levene'",
-            "statistic": "pow(statistic, 2)",
-            "mean_a": "value_a.mean",
-            "mean_b": "value_b.mean",
-        },
-    )
+    tests = {"levene": _t_test("student", "deviations_a", "deviations_b")}
+    tested = _run_tests(samples, tests | {name: _t_test(name) for name in T_TESTS}, alpha)
     unequal = "any(test_name = 'levene' AND reject) OVER (PARTITION BY question)"
-    tests = spreads.select(means.columns).union(means)
-    return with_sql(tests, {"chosen": f"test_name = IF({unequal}, 'welch', 'student')"})
+    verdicts = {
+        "statistic": "IF(test_name = 'levene', pow(statistic, 2), statistic)",
+        "chosen": f"test_name = IF({unequal}, 'welch', 'student')",
+    }
+    return with_sql(tested.drop("deviations_a", "deviations_b"), verdicts)
 
 
 def _listed_samples(
@@ -168,19 +170,31 @@ def _listed_samples(
     return moments.groupBy(*quote_all(by)).agg(F.expr(f"map_from_entries({entries}) AS samples"))
 
 
-def _t_tests(paired: DataFrame, tests: Sequence[str], alpha: float) -> DataFrame:
-    """Replace the samples ``a`` and ``b`` by one row per test."""
-    defined = "a.n > 1 AND b.n > 1 AND a.squares + b.squares > 0"
-    lines = []
-    for name in tests:
-        squared_error, dof = _T_TESTS[name]
-        lines.append(
-            f"struct({text(name)} AS test_name, a.n AS n_a, b.n AS n_b, "
-            "a.mean AS mean_a, b.mean AS mean_b, "
-            f"IF({defined}, try_divide(a.mean - b.mean, sqrt({squared_error})), NULL) AS statistic, "
-            f"IF({defined}, double({dof}), NULL) AS dof)"
-        )
-    tested = paired.selectExpr("* EXCEPT (a, b)", f"inline({array(lines)})")
+def _t_test(kind: str, a: str = "a", b: str = "b") -> tuple[str, str]:
+    """SQL for the t statistic of two samples' moments, and for its degrees of freedom."""
+    if kind == "student":
+        dof = f"({a}.n + {b}.n - 2)"
+        squared_error = f"({a}.squares + {b}.squares) / {dof} * (1 / {a}.n + 1 / {b}.n)"
+    elif kind == "welch":
+        of_a, of_b = (f"{variance_sql(sample)} / {sample}.n" for sample in (a, b))
+        squared_error = f"{of_a} + {of_b}"
+        uncertainty = f"pow({of_a}, 2) / ({a}.n - 1) + pow({of_b}, 2) / ({b}.n - 1)"
+        dof = f"try_divide(pow({squared_error}, 2), {uncertainty})"
+    else:
+        raise ValueError(f"unknown test {kind!r}; choose from {T_TESTS}")
+    defined = f"{a}.n > 1 AND {b}.n > 1 AND {a}.squares + {b}.squares > 0"
+    statistic = f"try_divide({a}.mean - {b}.mean, sqrt({squared_error}))"
+    return f"IF({defined}, {statistic}, NULL)", f"IF({defined}, double({dof}), NULL)"
+
+
+def _run_tests(paired: DataFrame, tests: Mapping[str, tuple[str, str]], alpha: float) -> DataFrame:
+    """Replace the samples ``a`` and ``b`` by one row for each named ``_t_test``."""
+    lines = array(
+        f"struct({text(name)} AS test_name, a.n AS n_a, b.n AS n_b, a.mean AS mean_a, "
+        f"b.mean AS mean_b, {statistic} AS statistic, {dof} AS dof)"
+        for name, (statistic, dof) in tests.items()
+    )
+    tested = paired.selectExpr("* EXCEPT (a, b)", f"inline({lines})")
     return _judge(tested, t_two_sided("statistic", "dof"), alpha)
 
 

@@ -6,8 +6,8 @@ linear function of their observed values, so the sums of products for each such
 one scan, determine all the regressions.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
@@ -16,15 +16,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsift.functions.geometry import axes
-from tabsift.functions.missing import missing_count, number_sql
+from tabsift.functions.missing import complete_sql, missing_count, number_sql
 from tabsift.functions.sqltext import array, double
 from tabsift.operators.columns import keep_rows, melt, with_sql
-from tabsift.operators.linear import ESTIMATORS
+from tabsift.operators.linear import ESTIMATORS, Estimator
 from tabsift.sources.models import Storable
 
 # The most sums that are collected. With more patterns than that allows, each regression scans.
 MAX_COLLECTED_SUMS = 1_000_000
 
+# The index of the feature that a regression fills, and its weights with the intercept last.
+Step = tuple[int, list[float]]
+
 _FACTS = (
     "count_if(value IS NULL) AS gaps",
     "avg(value) AS mean",
@@ -37,7 +40,6 @@ _FACTS = (
 class IterativeImputer(Storable):
     """A chain of linear regressions on standardised features.
 
-    A step is the index of the feature that it fills, and its weights with the intercept last.
     Gaps start at the mean, and stay there in a feature that was complete when fitted. A column
     without any value is not among the features and is left as it is.
     """
@@ -45,7 +47,7 @@ class IterativeImputer(Storable):
     features: list[str]
     means: list[float]
     scales: list[float]
-    steps: list[tuple[int, list[float]]]
+    steps: list[Step]
 
     @classmethod
     def fit(
@@ -63,25 +65,19 @@ class IterativeImputer(Storable):
         """
         if estimator not in ESTIMATORS:
             raise ValueError(f"unknown estimator {estimator!r}; choose from {list(ESTIMATORS)}")
-        by_feature = melt(df, {name: number_sql(name) for name in features}).groupBy("feature")
-        found = {row.feature: row for row in by_feature.agg(*map(F.expr, _FACTS)).dropna().collect()}
-        usable = [name for name in features if name in found]
-        facts = [found[name] for name in usable]
+        cells = melt(df, {name: number_sql(name) for name in features})
+        facts = cells.groupBy("feature").agg(*map(F.expr, _FACTS)).dropna().collect()
+        facts.sort(key=lambda fact: features.index(fact.feature))
+        start = cls(*([fact[part] for fact in facts] for part in ("feature", "mean", "scale")), [])
         visits = [i for _, i in sorted((fact.gaps, i) for i, fact in enumerate(facts) if fact.gaps)]
-        imputer = cls(usable, [f.mean for f in facts], [f.scale for f in facts], steps=[])
-        if not visits or len(usable) < 2 or max_iterations < 1:
-            return imputer
-
-        targets = visits * max_iterations
-        for target, products in zip(targets, imputer._products_when_due(df, targets)):
-            weights = ESTIMATORS[estimator](products, target, np.array(imputer.scales))
-            imputer.steps.append((target, weights.tolist()))
+        if not visits or len(facts) < 2 or max_iterations < 1:
+            return start
 
+        steps = start._learn(df, visits * max_iterations, ESTIMATORS[estimator])
+        changes = replace(start, steps=steps)._largest_changes(df, len(visits))
         limit = tolerance * max(fact.largest for fact in facts)
-        changes = imputer._largest_changes(df, len(visits))
         needed = next((i + 1 for i, change in enumerate(changes) if change < limit), max_iterations)
-        del imputer.steps[needed * len(visits) :]
-        return imputer
+        return replace(start, steps=steps[: needed * len(visits)])
 
     def transform(self, df: DataFrame) -> DataFrame:
         """All rows, with the features as doubles and their gaps filled. Works on streams too."""
@@ -100,7 +96,10 @@ class IterativeImputer(Storable):
         ]
 
     def _replay(self, steps_per_iteration: int = 0) -> Column:
-        """The filled standardised features, or each iteration's summed change if its length is given."""
+        """Run the steps on each row, for a struct of its filled standardised features.
+
+        Given ``steps_per_iteration``, the struct instead holds each iteration's summed change.
+        """
         steps, scales = list(self.steps), self.scales
         width = len(steps) // steps_per_iteration if steps_per_iteration else len(scales)
         names = axes("z", width)
@@ -114,7 +113,8 @@ class IterativeImputer(Storable):
                 rows = gaps[target]
                 fills = z[rows] @ weights
                 if steps_per_iteration:
-                    changes[rows, step // steps_per_iteration] += abs(fills - z[rows, target]) * scales[target]
+                    change = abs(fills - z[rows, target]) * scales[target]
+                    changes[rows, step // steps_per_iteration] += change
                 z[rows, target] = fills
             return pd.DataFrame(changes if steps_per_iteration else z[:, :-1], columns=names)
 
@@ -122,32 +122,44 @@ class IterativeImputer(Storable):
 
     def _largest_changes(self, df: DataFrame, steps_per_iteration: int) -> Sequence[float]:
         incomplete = keep_rows(df, missing_count(df.schema[name] for name in self.features) > 0)
-        changes = incomplete.select(self._replay(steps_per_iteration).alias("change")).select("change.*")
-        return changes.groupBy().max().first()
-
-    def _products_when_due(self, df: DataFrame, targets: Sequence[int]) -> Iterator[np.ndarray]:
-        """For each target in turn, the sums of products over the rows where it was observed,
-        with all gaps filled by the steps learned by then."""
-        z = self._standardised()
-        patterns = df.groupBy(F.expr(array(f"{value} IS NULL" for value in z))).agg(
-            _sums_of_products([f"coalesce({value}, 0D)" for value in z])
+        changes = incomplete.select(self._replay(steps_per_iteration).alias("change"))
+        return changes.select("change.*").groupBy().max().first()
+
+    def _learn(self, df: DataFrame, targets: Sequence[int], regress: Estimator) -> list[Step]:
+        """One step for each target in turn, all from the sums of products per pattern of gaps."""
+        values, z = self._standardised(), axes("z", len(self.features))
+        rows = df.selectExpr(
+            f"{array(f'{value} IS NULL' for value in values)} AS lacks",
+            *[f"coalesce({value}, 0D) AS {name}" for value, name in zip(values, z)],
         )
         most = MAX_COLLECTED_SUMS // (len(z) + 1) ** 2
-        found = sorted(patterns.take(most + 1))
-        if len(found) > most:
-            for target in targets:
-                filled = df.where(f"{z[target]} IS NOT NULL").select(self._replay().alias("filled"))
-                yield _square(filled.select(_sums_of_products(axes("filled.z", len(z)))).first()[0])
-            return
-
-        lacks = np.array([pattern for pattern, _ in found])
-        products = np.array([_square(sums) for _, sums in found])
+        patterns = sorted(rows.groupBy("lacks").agg(_sums_of_products(z)).take(most + 1))
+        if len(patterns) > most:
+            return self._learn_by_scanning(df, targets, regress)
+
+        lacks = np.array([pattern for pattern, _ in patterns])
+        products = np.array([_square(sums) for _, sums in patterns])
         # Per pattern, the matrix that turns a row with zeros for gaps into the filled row.
-        fillers = np.tile(np.eye(len(z) + 1), (len(found), 1, 1))
+        fillers, steps = np.tile(np.eye(len(z) + 1), (len(patterns), 1, 1)), []
         for target in targets:
             seen = ~lacks[:, target]
-            yield (fillers[seen] @ products[seen] @ fillers[seen].transpose(0, 2, 1)).sum(axis=0)
-            fillers[~seen, target] = np.array(self.steps[-1][1]) @ fillers[~seen]
+            filled = fillers[seen] @ products[seen] @ fillers[seen].transpose(0, 2, 1)
+            weights = regress(filled.sum(axis=0), target, np.array(self.scales))
+            fillers[~seen, target] = weights @ fillers[~seen]
+            steps.append((target, weights.tolist()))
+        return steps
+
+    def _learn_by_scanning(
+        self, df: DataFrame, targets: Sequence[int], regress: Estimator
+    ) -> list[Step]:
+        """The same steps, each from a scan of the rows where its target was observed."""
+        steps = []
+        for target in targets:
+            seen = df.where(complete_sql([self.features[target]]))
+            filled = seen.select(replace(self, steps=steps)._replay().alias("filled"))
+            sums = filled.select(_sums_of_products(axes("filled.z", len(self.features)))).first()[0]
+            steps.append((target, regress(_square(sums), target, np.array(self.scales)).tolist()))
+        return steps
 
 
 def _sums_of_products(values: Sequence[str]) -> Column:

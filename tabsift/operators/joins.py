@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,6 +77,11 @@ def _pieces_of_hot_keys(df: DataFrame, key_hash: str) -> dict[int, int]:
     return {hashed: math.ceil(count / per_task) for hashed, count in heaviest if count > per_task}
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of several frames that have the same columns, by position."""
+    return reduce(lambda so_far, more: so_far.union(more), frames)
+
+
 def describe_codes(df: DataFrame, code_tables: Iterable[DataFrame]) -> DataFrame:
     """Append the descriptions from code tables, each keyed by its first column.
 

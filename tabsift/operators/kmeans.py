@@ -17,8 +17,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsift.functions.geometry import axes, coordinates, squared_distance
-from tabsift.functions.missing import number_sql
+from tabsift.functions.geometry import coordinates, squared_distance
+from tabsift.functions.missing import complete_sql, number_sql
 from tabsift.functions.sqltext import array, double, quote
 from tabsift.operators.columns import with_sql
 from tabsift.operators.describe import column_ranges
@@ -57,18 +57,18 @@ class KMeans(Storable):
     def cluster_sql(self) -> str:
         """SQL for the number of the nearest centre; null when a feature is missing."""
         row = [number_sql(name) for name in self.features]
-        offers = array(
-            f"struct({squared_distance(row, list(map(double, centre)))} AS distance, {i} AS cluster)"
-            for i, centre in enumerate(self.centres)
-        )
-        return f"IF({' AND '.join(f'{x} IS NOT NULL' for x in row)}, array_min({offers}).cluster, NULL)"
+        distances = [squared_distance(row, list(map(double, centre))) for centre in self.centres]
+        offers = array(f"struct({d} AS distance, {i} AS cluster)" for i, d in enumerate(distances))
+        return f"IF({complete_sql(self.features)}, array_min({offers}).cluster, NULL)"
 
     def centre_sql(self, cluster: str) -> str:
         """SQL for the centre of the cluster whose number is in the given column."""
         return f"get({array(array(map(double, c)) for c in self.centres)}, {quote(cluster)})"
 
-    def transform(self, df: DataFrame, cluster: str = "cluster_id", centre: str | None = None) -> DataFrame:
-        """Add each row's cluster and, if ``centre`` names a column for it, that cluster's centre."""
+    def transform(
+        self, df: DataFrame, cluster: str = "cluster_id", centre: str | None = None
+    ) -> DataFrame:
+        """Add each row's cluster and, if ``centre`` names a column for it, its centre."""
         labelled = with_sql(df, {cluster: self.cluster_sql()})
         return with_sql(labelled, {centre: self.centre_sql(cluster)}) if centre else labelled
 
@@ -81,18 +81,24 @@ class ScaledKMeans(Storable):
     kmeans: KMeans
 
     @classmethod
-    def fit(cls, df: DataFrame, scaled_names: Mapping[str, str], k: int, seed: int = DEFAULT_SEED) -> Self:
+    def fit(
+        cls, df: DataFrame, scaled_names: Mapping[str, str], k: int, seed: int = DEFAULT_SEED
+    ) -> Self:
         """Fit both on the rows that have all the features, the keys of ``scaled_names``."""
         complete = df.dropna(subset=[quote(name) for name in scaled_names])
         scaler = MinMaxScaler.fit(complete, scaled_names)
         features = list(scaled_names.values())
-        return cls(scaler, fit_kmeans(scaler.transform(complete), features, [k], seed, scaled=True)[k])
+        return cls(
+            scaler, fit_kmeans(scaler.transform(complete), features, [k], seed, scaled=True)[k]
+        )
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Add the scaled features, ``cluster_id`` and ``centre``; all null if a feature is missing."""
+        """Add the scaled features, ``cluster_id`` and ``centre``; null for incomplete rows."""
         labelled = self.kmeans.transform(self.scaler.transform(df), centre="centre")
-        complete = " AND ".join(f"{number_sql(name)} IS NOT NULL" for name in self.scaler.outputs)
-        return with_sql(labelled, {c: f"IF({complete}, {quote(c)}, NULL)" for c in self.kmeans.features})
+        complete = complete_sql(self.scaler.outputs)
+        return with_sql(
+            labelled, {c: f"IF({complete}, {quote(c)}, NULL)" for c in self.kmeans.features}
+        )
 
 
 def fit_kmeans(
@@ -120,7 +126,9 @@ def fit_kmeans(
     spread = np.sqrt(weights @ (cells - weights @ cells / n_points) ** 2 / n_points)
     scale = _Scale(low, high - low, TOLERANCE * spread)
     cells = scale.steady(cells)
-    centres = {k: _best_start(cells, weights, k, scale, np.random.default_rng([seed, k])) for k in ks}
+    centres = {
+        k: _best_start(cells, weights, k, scale, np.random.default_rng([seed, k])) for k in ks
+    }
     models = {}
     for _ in range(MAX_ITERATIONS):
         for k, (means, inertia) in _assign_and_average(points, centres).items():
@@ -176,7 +184,9 @@ class _Scale:
         return bool((np.abs(after - before) * strictness > self.tolerance).any())
 
 
-def _summarise(points: DataFrame, lows: np.ndarray, extents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _summarise(
+    points: DataFrame, lows: np.ndarray, extents: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The means and counts of the occupied cells of a grid that is as fine as the limit allows.
 
     Halving the cells along one feature at most doubles the occupied ones, so the limit holds
@@ -240,7 +250,9 @@ def _assign_and_average(
     its generated code in every iteration. A cluster without members keeps its centre.
     """
     names, width = points.columns, len(points.columns)
-    models = array(f"struct({k} AS k, {array(map(double, c.flat))} AS flat)" for k, c in centres.items())
+    models = array(
+        f"struct({k} AS k, {array(map(double, c.flat))} AS flat)" for k, c in centres.items()
+    )
     distances = array(
         squared_distance(names, [f"get(flat, {cluster * width + i})" for i in range(width)])
         for cluster in range(max(centres))

@@ -5,8 +5,12 @@ An estimator regresses feature ``target`` on the other features, and returns one
 row of the matrix: 0 for the target itself, and the intercept last.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 
+Estimator = Callable[[np.ndarray, int, np.ndarray], np.ndarray]
+
 # Directions with less than this share of the largest variance count as exact collinearity.
 _COLLINEAR = 1e-11
 
@@ -32,9 +36,9 @@ def bayesian_ridge(products: np.ndarray, target: int, scales: np.ndarray) -> np.
     xy, yy = xy * unit, yy * unit**2
 
     def inverse() -> np.ndarray:
-        penalty = np.diag(weight_precision / noise_precision / units**2)
-        size = np.sqrt(np.diag(xx + penalty))
-        return np.linalg.pinv((xx + penalty) / np.outer(size, size), _COLLINEAR, hermitian=True) / np.outer(size, size)
+        penalised = xx + np.diag(weight_precision / noise_precision / units**2)
+        balance = np.sqrt(np.outer(np.diag(penalised), np.diag(penalised)))
+        return np.linalg.pinv(penalised / balance, _COLLINEAR, hermitian=True) / balance
 
     noise_precision, weight_precision, previous = 1 / (yy / n + np.finfo(float).eps), 1.0, None
     for _ in range(_MAX_UPDATES):

@@ -33,9 +33,9 @@ def column_info(df: DataFrame) -> DataFrame:
     Works on a stream as well.
     """
     lines = array(
-        f"struct({text(field.name)} AS feature, {text(field.dataType.simpleString())} AS data_type, "
-        f"count({present_sql(field)}) AS n_values)"
-        for field in df.schema
+        f"struct({text(f.name)} AS feature, {text(f.dataType.simpleString())} AS data_type, "
+        f"count({present_sql(f)}) AS n_values)"
+        for f in df.schema
     )
     counted = df.selectExpr("count(1) AS n_rows", f"{lines} AS lines")
     return counted.selectExpr("inline(lines)", "n_rows").selectExpr(
@@ -64,14 +64,22 @@ def nulls_by_row(df: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def rows_by_null_count(df: DataFrame) -> DataFrame:
     """How many rows lack how many cells."""
-    return nulls_by_row(df, []).groupBy("n_missing", "missing_percent").agg(F.expr("count(1) AS n_rows"))
+    return (
+        nulls_by_row(df, [])
+        .groupBy("n_missing", "missing_percent")
+        .agg(F.expr("count(1) AS n_rows"))
+    )
 
 
 def require_complete(df: DataFrame, columns: Sequence[str]) -> None:
     """Fail, with the counts, if any of the columns has a missing cell."""
-    gaps = column_info(select_columns(df, columns)).where("n_missing > 0").collect() if columns else []
+    gaps = (
+        column_info(select_columns(df, columns)).where("n_missing > 0").collect() if columns else []
+    )
     if gaps:
-        raise ValueError("missing values in " + ", ".join(f"{c.feature} ({c.n_missing})" for c in gaps))
+        raise ValueError(
+            "missing values in " + ", ".join(f"{c.feature} ({c.n_missing})" for c in gaps)
+        )
 
 
 def drop_null_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -79,7 +87,9 @@ def drop_null_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.dropna(subset=quote_all(columns))
 
 
-def placeholder_to_null(df: DataFrame, mark: str, columns: Sequence[str] | None = None) -> DataFrame:
+def placeholder_to_null(
+    df: DataFrame, mark: str, columns: Sequence[str] | None = None
+) -> DataFrame:
     """Turn cells that are exactly ``mark`` into null, by default in every text column."""
     names = columns_of_type(df, StringType) if columns is None else columns
     return df.withColumns({name: F.nullif(as_column(name), F.lit(mark)) for name in names})

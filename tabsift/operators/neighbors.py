@@ -8,7 +8,6 @@ radius is the widest that keeps the number of pairs proportional to the number o
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -16,17 +15,18 @@ from pyspark.sql import functions as F
 
 from tabsift.functions.geometry import axes, coordinates
 from tabsift.functions.sqltext import array, double, quote
-from tabsift.operators.joins import lookup_join
+from tabsift.operators.joins import lookup_join, union_all
 from tabsift.operators.ordering import number_rows
-from tabsift.operators.proximity import CellJoin, Space, cell_sql, closest, first_per_group
+from tabsift.operators.proximity import CellJoin, Space, closest, first_per_group
 from tabsift.workspace import concurrently, materialize, reusable
 
-# The pairs sharing a cell that one attempt may form: so many per row and neighbour, at least.
+# One attempt may compare about this many pairs per row, wanted neighbour and probed cell, and
+# in any case MIN_PAIRS. This chooses the radius; no pair within the radius is ever left out.
 PAIRS_PER_NEIGHBOR = 3
-MIN_PAIRS = 200_000
+MIN_PAIRS = 500_000
 
 # Cells are narrowed when the smallest useful radius exceeds that budget by this factor.
-CROWDED = 16
+CROWDED = 4
 
 _HALVINGS = 160
 _RADII_PER_SCAN = 20
@@ -44,7 +44,8 @@ def nearest_neighbors(df: DataFrame, key: str, features: Sequence[str], k: int)
     found = nearest_points(rows.drop("_key"), points, len(features), k, ["neighbor_id"])
     itself = "array(struct(0D AS squared_distance, _key AS neighbor_id))"
     others = f"slice(filter(neighbors, n -> n.neighbor_id != _key), 1, {k - 1})"
-    ranked = lookup_join(rows, found, q).selectExpr("_key", f"posexplode(concat({itself}, {others}))")
+    ranks = f"posexplode(concat({itself}, {others}))"
+    ranked = lookup_join(rows, found, q).selectExpr("_key", ranks)
     return ranked.selectExpr(
         f"_key AS {quote(key)}",
         "pos + 1 AS neighbor_rank",
@@ -85,66 +86,65 @@ def nearest_points(
         lambda: materialize(queries.distinct()),
         lambda: materialize(first_per_group(points, [*by, *p], carry, k)),
     )
-    n_pending, n_points, extents = (
-        _both(pending, points, by, dimensions)
-        .selectExpr(
-            "count_if(is_query)",
-            "count_if(NOT is_query)",
-            array(f"coalesce(max({x}) - min({x}), 0)" for x in q),
-        )
-        .first()
-    )
+    both = pending.selectExpr(*q, "true AS asks").union(points.selectExpr(*p, "false"))
+    spans = array(f"coalesce(max({x}) - min({x}), 0)" for x in q)
+    n_pending, n_points, extents = both.selectExpr(
+        "count_if(asks)", "count_if(NOT asks)", spans
+    ).first()
     space = Space.spanning(extents)
     everywhere = 1.001 * math.hypot(*extents) or 1.0
     radii = [everywhere / 2**halvings for halvings in range(_HALVINGS)]
+    pairs_per_row = PAIRS_PER_NEIGHBOR * (k + 1) * 2 ** len(space.grid_axes)
 
     settled = []
     while True:
-        budget = max(MIN_PAIRS, PAIRS_PER_NEIGHBOR * (k + 1) * (n_pending + n_points))
+        budget = max(MIN_PAIRS, pairs_per_row * (n_pending + n_points))
         radius, n_pairs = everywhere, n_pending * n_points
         if n_pairs > budget:
-            sample = _both(_sample(pending, n_pending), _sample(points, n_points), [*by, "_weight"], dimensions)
-            radius, n_pairs = _widest_radius(sample, by, space, radii, budget)
+            samples = _sample(pending, n_pending, seed=1), _sample(points, n_points, seed=2)
+            radius, n_pairs = _widest_radius(*samples, by, space, radii, budget)
         join = CellJoin.on_grid(pending, points, space, radius, by)
         if n_pairs > CROWDED * budget:
             join = join.narrowed(radius, k)
         pairs = join.within(radius).unionByName(pending, allowMissingColumns=True)
         found = materialize(closest(pairs, pending.columns, k, carry))
         if radius == everywhere:
-            settled.append(found)
-            break
+            return union_all([*settled, found])
         settled.append(found.where(f"size(neighbors) = {k}"))
         pending = reusable(found.where(f"size(neighbors) < {k}").drop("neighbors"))
         n_pending, radii = pending.count(), [wider for wider in radii if wider > radius]
         if not n_pending:
-            break
-    return reduce(lambda a, b: a.union(b), settled)
-
+            return union_all(settled)
 
-def _both(queries: DataFrame, points: DataFrame, keep: Sequence[str], dimensions: int) -> DataFrame:
-    asking = queries.selectExpr(*keep, *axes("q", dimensions), "true AS is_query")
-    return asking.union(points.selectExpr(*keep, *axes("p", dimensions), "false"))
 
-
-def _sample(df: DataFrame, n_rows: int) -> DataFrame:
+def _sample(df: DataFrame, n_rows: int, seed: int) -> DataFrame:
     """A few times the square root of the rows: enough to show any clump that would cost much."""
     rate = min(1.0, 4 / math.sqrt(n_rows))
-    return df.sample(rate, seed=len(df.columns)).withColumn("_weight", F.lit(1 / rate))
+    return df.sample(rate, seed=seed).withColumn("_weight", F.lit(1 / rate))
 
 
 def _widest_radius(
-    sample: DataFrame, by: Sequence[str], space: Space, radii: Sequence[float], budget: int
+    queries: DataFrame,
+    points: DataFrame,
+    by: Sequence[str],
+    space: Space,
+    radii: Sequence[float],
+    budget: int,
 ) -> tuple[float, float]:
     """The widest radius within the budget, or else the narrowest, with its estimated pairs.
 
-    The sample only steers the cost of the search; what is found does not depend on it.
+    The samples only steer the cost of the search; what is found does not depend on them.
     """
-    cells = [F.expr(cell_sql(f"q{i}", "radius")) for i in space.grid_axes]
+    cell = ["radius", *by, *space.cell]
     for tried in batched(radii, _RADII_PER_SCAN):
+        each_radius = f"explode({array(map(double, tried))}) AS radius"
+        probes = space.probe(queries.selectExpr("*", each_radius), "q", "radius")
+        placed = space.place(points.selectExpr("*", each_radius), "p", "radius")
         per_cell = (
-            sample.selectExpr("*", f"explode({array(map(double, tried))}) AS radius")
-            .groupBy("radius", *by, *cells)
-            .agg(F.expr("sum(IF(is_query, _weight, 0)) * sum(IF(is_query, 0, _weight)) AS pairs"))
+            probes.selectExpr(*cell, "_weight AS n_probes", "0D AS n_points")
+            .union(placed.selectExpr(*cell, "0D", "_weight"))
+            .groupBy(*cell)
+            .agg(F.expr("sum(n_probes) * sum(n_points) AS pairs"))
         )
         pairs = dict(per_cell.groupBy("radius").sum("pairs").collect())
         for radius in tried:

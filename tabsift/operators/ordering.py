@@ -15,7 +15,9 @@ from tabsift.workspace import materialize
 _ROW_BITS = 33
 
 
-def sort_order(df: DataFrame, by: str, key: Sequence[str], descending: bool = False) -> list[Column]:
+def sort_order(
+    df: DataFrame, by: str, key: Sequence[str], descending: bool = False
+) -> list[Column]:
     """Order by a column with missing values last in either direction, and ties by key."""
     value = F.expr(present_sql(df.schema[by]))
     return [value.desc_nulls_last() if descending else value.asc_nulls_last(), *map(as_column, key)]
@@ -42,11 +44,17 @@ def number_report(report: DataFrame, order: Sequence[str], name: str) -> DataFra
     ``order`` lists SQL expressions to sort by, ascending.
     """
     sort_keys = ", ".join(f"{sql} AS key{i}" for i, sql in enumerate(order))
-    ranked = report.selectExpr(f"sort_array(collect_list(struct({sort_keys}, struct(*) AS line))) AS lines")
-    return ranked.selectExpr("posexplode(lines)").selectExpr("col.line.*", f"pos + 1 AS {quote(name)}")
+    ranked = report.selectExpr(
+        f"sort_array(collect_list(struct({sort_keys}, struct(*) AS line))) AS lines"
+    )
+    return ranked.selectExpr("posexplode(lines)").selectExpr(
+        "col.line.*", f"pos + 1 AS {quote(name)}"
+    )
 
 
-def number_rows(df: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
+def number_rows(
+    df: DataFrame, order: Sequence[Column | str], name: str, start: int = 1
+) -> DataFrame:
     """Number all rows in the given order, without gaps.
 
     One range-partitioned sort numbers the rows within each partition; the sizes of the earlier

@@ -67,7 +67,8 @@ class Fences(Storable):
         return with_sql(
             df,
             {
-                name + suffix: f"IF({self._above(name)}, {double(self.upper(name))}, {number_sql(name)})"
+                name
+                + suffix: f"IF({self._above(name)}, {double(self.upper(name))}, {number_sql(name)})"
                 for name in self.quartiles
             },
         )
@@ -88,23 +89,31 @@ class Fences(Storable):
         return with_sql(df.where(f"{number_sql(column)} >= {fence}"), {"upper_fence": fence})
 
     def count_outliers(self, df: DataFrame, ks: Sequence[float] | None = None) -> DataFrame:
-        """Per column and ``k``: quartiles, fences and the numbers of values strictly beyond them."""
+        """Per column and ``k``: quartiles, fences, and how many values lie strictly beyond."""
         lines = [
-            Fences(self.quartiles, k)._counts(name) for name in self.quartiles for k in ks or [self.k]
+            Fences(self.quartiles, k)._counts(name)
+            for name in self.quartiles
+            for k in ks or [self.k]
         ]
         return df.selectExpr(f"{array(lines)} AS lines").selectExpr("inline(lines)")
 
     def rank_upper_outliers(self, df: DataFrame) -> DataFrame:
         """The columns that have upper outliers, ranked by how many."""
-        counts = self.count_outliers(df).selectExpr("feature", "upper_fence", "n_above AS n_outliers")
-        return number_report(counts.where("n_outliers > 0"), ["-n_outliers", "feature"], "outlier_rank")
+        counts = self.count_outliers(df).selectExpr(
+            "feature", "upper_fence", "n_above AS n_outliers"
+        )
+        return number_report(
+            counts.where("n_outliers > 0"), ["-n_outliers", "feature"], "outlier_rank"
+        )
 
     def describe_excess(self, df: DataFrame) -> DataFrame:
         """Per column, its upper fence and summary statistics of the positive excesses."""
         columns = list(self.quartiles)
         excesses = df.selectExpr(*[f"{self._excess(name)} AS {quote(name)}" for name in columns])
         fences = literal_frame(
-            df.sparkSession, [(c, self.upper(c)) for c in columns], "feature string, upper_fence double"
+            df.sparkSession,
+            [(c, self.upper(c)) for c in columns],
+            "feature string, upper_fence double",
         )
         return describe(excesses, columns).join(F.broadcast(fences), "feature").selectExpr(
             "feature",
@@ -123,14 +132,17 @@ class Fences(Storable):
         return f"{number_sql(column)} > {double(self.upper(column))}"
 
     def _excess(self, column: str) -> str:
-        return f"IF({self._above(column)}, {number_sql(column)} - {double(self.upper(column))}, NULL)"
+        return (
+            f"IF({self._above(column)}, {number_sql(column)} - {double(self.upper(column))}, NULL)"
+        )
 
     def _counts(self, column: str) -> str:
         q1, q3 = map(double, self.quartiles[column])
         value, lower = number_sql(column), double(self.lower(column))
         return (
             f"struct({text(column)} AS feature, {double(self.k)} AS k, count({value}) AS n_values, "
-            f"{q1} AS q1, {q3} AS q3, {lower} AS lower_fence, {double(self.upper(column))} AS upper_fence, "
+            f"{q1} AS q1, {q3} AS q3, {lower} AS lower_fence, "
+            f"{double(self.upper(column))} AS upper_fence, "
             f"count_if({value} < {lower}) AS n_below, count_if({self._above(column)}) AS n_above)"
         )
 

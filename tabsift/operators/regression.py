@@ -23,7 +23,9 @@ MIN_LEAF_ROWS = 5
 
 _Z = "((_x - _centre) / _half_range)"
 _BIN = f"int(greatest(0, least(floor(({_Z} + 1) / 2 * {TREE_BINS}), {TREE_BINS - 1})))"
-_PREDICTION = f"_terms[0] + _terms[1] * {_Z} + _terms[2] * {_Z} * {_Z} + coalesce(get(_levels, {_BIN}), 0)"
+_PREDICTION = (
+    f"_terms[0] + _terms[1] * {_Z} + _terms[2] * {_Z} * {_Z} + coalesce(get(_levels, {_BIN}), 0)"
+)
 
 
 def line_fits(df: DataFrame, group: str, x: str, y: str, overall: str = "all") -> DataFrame:
@@ -89,7 +91,9 @@ class GroupRegressors(Storable):
 
 
 def _points(df: DataFrame, group: str, x: str, y: str) -> DataFrame:
-    return df.selectExpr(f"{quote(group)} AS _group", f"{number_sql(x)} AS _x", f"{number_sql(y)} AS _y").dropna()
+    return df.selectExpr(
+        f"{quote(group)} AS _group", f"{number_sql(x)} AS _x", f"{number_sql(y)} AS _y"
+    ).dropna()
 
 
 def _with_models(points: DataFrame, models: list[list], how: str = "inner") -> DataFrame:
@@ -97,7 +101,9 @@ def _with_models(points: DataFrame, models: list[list], how: str = "inner") -> D
         f"_group {points.schema['_group'].dataType.simpleString()}, _kind string, "
         "_centre double, _half_range double, _terms array<double>, _levels array<double>"
     )
-    return points.join(F.broadcast(literal_frame(points.sparkSession, models, schema)), "_group", how)
+    return points.join(
+        F.broadcast(literal_frame(points.sparkSession, models, schema)), "_group", how
+    )
 
 
 def _fit_candidates(points: DataFrame) -> tuple[list[list], float]:
@@ -106,10 +112,16 @@ def _fit_candidates(points: DataFrame) -> tuple[list[list], float]:
     if not 0 < len(ranges) <= MAX_GROUPS:
         raise ValueError(f"the training rows must form between 1 and {MAX_GROUPS} groups")
     scales = {name: [(low + high) / 2, (high - low) / 2 or 1.0] for name, low, high in ranges}
-    scaled = _with_models(points, [[name, None, *scale, None, None] for name, scale in scales.items()])
-    powers = [f"sum(pow({_Z}, {p}))" for p in range(5)] + [f"sum(_y * pow({_Z}, {p}))" for p in range(3)]
+    scaled = _with_models(
+        points, [[name, None, *scale, None, None] for name, scale in scales.items()]
+    )
+    powers = [f"sum(pow({_Z}, {p}))" for p in range(5)] + [
+        f"sum(_y * pow({_Z}, {p}))" for p in range(3)
+    ]
     sums = defaultdict(lambda: np.zeros((TREE_BINS, len(powers))))
-    for name, index, values in scaled.groupBy("_group", F.expr(_BIN)).agg(F.expr(array(powers))).collect():
+    for name, index, values in (
+        scaled.groupBy("_group", F.expr(_BIN)).agg(F.expr(array(powers))).collect()
+    ):
         sums[name][index] = values
 
     candidates = []
@@ -119,7 +131,9 @@ def _fit_candidates(points: DataFrame) -> tuple[list[list], float]:
             normal = [of_z.sum(axis=0)[row : row + size] for row in range(size)]
             terms = np.linalg.lstsq(normal, of_y.sum(axis=0)[:size], rcond=1e-13)[0]
             candidates.append([name, kind, *scale, np.pad(terms, (0, 3 - size)).tolist(), []])
-        candidates.append([name, "tree", *scale, [0.0] * 3, _tree_levels(of_z[:, 0], of_y[:, 0], TREE_DEPTH)])
+        candidates.append(
+            [name, "tree", *scale, [0.0] * 3, _tree_levels(of_z[:, 0], of_y[:, 0], TREE_DEPTH)]
+        )
     everything = sum(sums.values()).sum(axis=0)
     return candidates, float(everything[5] / everything[0])
 
@@ -131,6 +145,10 @@ def _tree_levels(counts: np.ndarray, totals: np.ndarray, depth: int) -> list[flo
     allowed = np.flatnonzero((n_left >= MIN_LEAF_ROWS) & (n - n_left >= MIN_LEAF_ROWS))
     if not depth or not allowed.size:
         return [float(total / n)] * len(counts)
-    gain = left[allowed] ** 2 / n_left[allowed] + (total - left[allowed]) ** 2 / (n - n_left[allowed])
+    gain = (
+        left[allowed] ** 2 / n_left[allowed] + (total - left[allowed]) ** 2 / (n - n_left[allowed])
+    )
     cut = allowed[gain.argmax()] + 1
-    return _tree_levels(counts[:cut], totals[:cut], depth - 1) + _tree_levels(counts[cut:], totals[cut:], depth - 1)
+    return _tree_levels(counts[:cut], totals[:cut], depth - 1) + _tree_levels(
+        counts[cut:], totals[cut:], depth - 1
+    )

@@ -52,7 +52,9 @@ def keeping(before_test: float, train: float) -> Sizes:
     return sizes
 
 
-def split_exactly(df: DataFrame, sizes: Sizes, seed: int, key: Sequence[str] | None = None) -> DataFrame:
+def split_exactly(
+    df: DataFrame, sizes: Sizes, seed: int, key: Sequence[str] | None = None
+) -> DataFrame:
     """Add ``split_name`` so that each set has exactly the size that ``sizes`` gives it.
 
     ``key`` must be unique. Without one the whole row is the key, and identical rows each draw
@@ -74,7 +76,9 @@ def split_exactly(df: DataFrame, sizes: Sizes, seed: int, key: Sequence[str] | N
     raise ValueError(f"cannot split exactly: the key {list(key)} is not unique")
 
 
-def split_stably(df: DataFrame, shares: Mapping[str, float], seed: int, key: Sequence[str]) -> DataFrame:
+def split_stably(
+    df: DataFrame, shares: Mapping[str, float], seed: int, key: Sequence[str]
+) -> DataFrame:
     """Add ``split_name`` with about the given shares, from nothing but the row's key and the seed.
 
     No row changes its set when the table grows. Needs no pass over the data and works on streams.
@@ -90,9 +94,9 @@ def the_set(df: DataFrame, name: str) -> DataFrame:
     return df.where(f"{SPLIT} = {text(name)}").drop(SPLIT)
 
 
-def the_sets(df: DataFrame) -> dict[str, DataFrame]:
-    """Train, validate and test by name."""
-    return {name: the_set(df, name) for name in SETS}
+def set_sizes(df: DataFrame) -> dict[str, int]:
+    """The number of rows in train, validate and test."""
+    return dict.fromkeys(SETS, 0) | dict(df.groupBy(SPLIT).count().collect())
 
 
 def number_copies(df: DataFrame, name: str) -> DataFrame:
@@ -116,7 +120,9 @@ def _draw(key: Sequence[str], seed: int, attempt: int = 0) -> str:
     """SQL for a row's draw: a whole number that a double holds exactly."""
     # The hash skips nulls, so the flags are what tells (null, 1) from (1, null).
     cells = ", ".join(f"{name} IS NULL, {name}" for name in quote_all(key))
-    return f"double(shiftrightunsigned(xxhash64({int(seed)}L, {attempt}, {cells}), {64 - _DRAW_BITS}))"
+    return (
+        f"double(shiftrightunsigned(xxhash64({int(seed)}L, {attempt}, {cells}), {64 - _DRAW_BITS}))"
+    )
 
 
 def _draws_around(

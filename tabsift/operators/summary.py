@@ -1,7 +1,6 @@
 """A first look at any table: its types, statistics, value counts and missing cells."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +8,7 @@ from tabsift.operators.columns import categorical_columns, numeric_columns
 from tabsift.operators.describe import describe
 from tabsift.operators.frequencies import value_counts
 from tabsift.operators.histograms import binned_counts
+from tabsift.operators.joins import union_all
 from tabsift.operators.missing import column_info, nulls_by_row, rows_by_null_count
 from tabsift.operators.ordering import head_rows
 from tabsift.workspace import concurrently
@@ -52,11 +52,15 @@ def summary_report(df: DataFrame, key: Sequence[str] = ()) -> DataFrame:
             "'column_nulls', feature, 'count', double(n_missing), "
             "'column_nulls', feature, 'percent', 100 * missing_fraction)"
         ),
-        described.selectExpr("'describe'", "feature", f"stack({len(_DESCRIBE_ITEMS)}, {statistics})"),
+        described.selectExpr(
+            "'describe'", "feature", f"stack({len(_DESCRIBE_ITEMS)}, {statistics})"
+        ),
         binned.selectExpr("'bins'", "feature", "string(bin_index)", "double(n_values)"),
-        rows_by_null_count(df).selectExpr("'row_nulls'", "'*'", "string(n_missing)", "double(n_rows)"),
+        rows_by_null_count(df).selectExpr(
+            "'row_nulls'", "'*'", "string(n_missing)", "double(n_rows)"
+        ),
     ]
     if categories:
         counts = value_counts(df, categories)
         sections.append(counts.selectExpr("'values'", "feature", "value_text", "double(n_values)"))
-    return reduce(lambda a, b: a.union(b), sections).toDF("section", "feature", "item", "figure")
+    return union_all(sections).toDF("section", "feature", "item", "figure")

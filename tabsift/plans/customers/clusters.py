@@ -1,17 +1,25 @@
 """Choosing how to cluster the customers: k, scaling, and k-means against density clustering."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsift.operators.charts import compare_labelings
 from tabsift.operators.dbscan import dbscan_sweep
 from tabsift.operators.joins import attach_by_key
-from tabsift.operators.kmeans import DEFAULT_SEED, elbow, fit_kmeans, sweep
+from tabsift.operators.kmeans import DEFAULT_SEED, KMeans, elbow, fit_kmeans, sweep
 from tabsift.operators.missing import drop_null_rows
 from tabsift.operators.neighbors import k_distance_curve, nearest_neighbors
 from tabsift.operators.scaling import MinMaxScaler
-from tabsift.operators.splitting import the_set, the_sets
-from tabsift.plans.customers.prepare import FEATURES, KEY, SCALED_NAMES, SPLIT_SEED, prepare_customers
+from tabsift.operators.splitting import SPLIT, the_set
+from tabsift.plans.customers.prepare import (
+    FEATURES,
+    KEY,
+    SCALED_NAMES,
+    SPLIT_SEED,
+    prepare_customers,
+)
 from tabsift.sources.outputs import JobOutput
 from tabsift.sources.tables import CUSTOMERS, read_table
 from tabsift.workspace import concurrently, materialize
@@ -65,41 +73,39 @@ def customers_cluster_study(
 ) -> DataFrame:
     """Cluster the prepared training customers by k-means, unscaled and scaled, and by density.
 
-    Writes ``<set>_scaled``; ``unscaled_`` and ``scaled_`` ``inertia`` and ``labels`` for several
-    k; ``unscaled_versus_scaled``; and ``neighbor_distances``, which suggests the density radius.
+    Writes ``scaled_sets``; for several k, ``unscaled_inertia``, ``unscaled_labels`` and their
+    ``scaled_`` twins; ``unscaled_versus_scaled``; and ``neighbor_distances``, the curve that
+    suggests a radius for density clustering.
     """
     output = JobOutput.open(spark, "customers_cluster_study", out_dir)
     prepared = materialize(prepare_customers(read_table(spark, data_dir, CUSTOMERS), split_seed))
-    scaler = MinMaxScaler.fit(the_set(prepared, "train"), SCALED_NAMES)
-    sets = the_sets(scaler.transform(prepared))
-    train, scaled_features = sets["train"], [SCALED_NAMES[name] for name in SCORE_AND_INCOME]
-    points = train.select(KEY, *SCORE_AND_INCOME, *scaled_features)
+    scaled_sets = MinMaxScaler.fit(the_set(prepared, "train"), SCALED_NAMES).transform(prepared)
+    train = the_set(scaled_sets, "train")
+
+    def study_kmeans(name: str, features: Sequence[str]) -> KMeans:
+        models = fit_kmeans(train, features, [*ELBOW_KS, k], seed)
+        labels = sweep(train, {n: models[n] for n in SWEEP_KS}).select(KEY, "k", "cluster_id")
+        output.tables(**{f"{name}_inertia": elbow(spark, models), f"{name}_labels": labels})
+        return models[k]
 
-    by_density, unscaled, scaled, distances = concurrently(
+    by_density, unscaled, scaled, *_ = concurrently(
         spark,
-        lambda: dbscan_sweep(points, KEY, SCORE_AND_INCOME, RADII),
-        lambda: fit_kmeans(points, SCORE_AND_INCOME, [*ELBOW_KS, k], seed),
-        lambda: fit_kmeans(points, scaled_features, [*ELBOW_KS, k], seed, scaled=True),
-        lambda: k_distance_curve(points, KEY, SCORE_AND_INCOME),
+        lambda: dbscan_sweep(train, KEY, SCORE_AND_INCOME, RADII),
+        lambda: study_kmeans("unscaled", SCORE_AND_INCOME),
+        lambda: study_kmeans("scaled", [SCALED_NAMES[name] for name in SCORE_AND_INCOME]),
+        lambda: output.table("neighbor_distances", k_distance_curve(train, KEY, SCORE_AND_INCOME)),
+        lambda: output.table("scaled_sets", scaled_sets.drop(*FEATURES), partition_by=SPLIT),
     )
-    labels = by_density.groupBy(points.columns).agg(
-        *[F.expr(f"max(IF(eps = {eps}, cluster_id, NULL)) AS dbscan_{eps}") for eps in RADII]
+    by_kmeans = scaled.transform(unscaled.transform(train), "scaled_cluster")
+    by_kmeans = by_kmeans.select(KEY, "cluster_id", "scaled_cluster")
+    output.table(
+        "unscaled_versus_scaled", compare_labelings(by_kmeans, "cluster_id", "scaled_cluster")
     )
-
-    def with_kmeans(rows: DataFrame) -> DataFrame:
-        return scaled[k].transform(unscaled[k].transform(rows), "scaled_cluster")
-
-    tables = {f"{name}_scaled": rows.drop(*FEATURES) for name, rows in sets.items()}
-    for name, models in (("unscaled", unscaled), ("scaled", scaled)):
-        tables[f"{name}_inertia"] = elbow(spark, models)
-        tables[f"{name}_labels"] = sweep(points, {n: models[n] for n in SWEEP_KS}).select(KEY, "k", "cluster_id")
-    output.tables(
-        **tables,
-        unscaled_versus_scaled=compare_labelings(with_kmeans(points), "cluster_id", "scaled_cluster"),
-        neighbor_distances=distances,
+    by_density = by_density.groupBy(KEY).agg(
+        *[F.expr(f"max(IF(eps = {eps}, cluster_id, NULL)) AS dbscan_{eps}") for eps in RADII]
     )
-    labels = with_kmeans(labels).select(KEY, "cluster_id", "scaled_cluster", *[f"dbscan_{eps}" for eps in RADII])
-    return attach_by_key(prepared.select(KEY, *SCORE_AND_INCOME, "split_name"), labels, [KEY])
+    customers = prepared.select(KEY, *SCORE_AND_INCOME, SPLIT)
+    return attach_by_key(customers, by_kmeans.join(by_density, KEY), [KEY])
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,9 @@ def customers_explore(spark: SparkSession, data_dir: str, out_dir: str | None =
         lambda: compare_two_samples(customers, "spending_score", questions),
         lambda: output.tables(
             feature_statistics=describe(customers, FEATURES),
-            gender_means=group_stats(customers, ["is_male"], FEATURES, ["mean"], size="n_customers"),
+            gender_means=group_stats(
+                customers, ["is_male"], FEATURES, ["mean"], size="n_customers"
+            ),
             age_bin_counts=cut_counts(customers, "age", AGE_BINS),
         ),
     )
@@ -41,7 +43,9 @@ def customers_explore(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear and the rank correlation of every two features, and a test of the latter."""
-    return correlations(_customers(spark, data_dir), FEATURES).withColumnRenamed("n_rows", "n_customers")
+    return correlations(
+        _customers(spark, data_dir), FEATURES
+    ).withColumnRenamed("n_rows", "n_customers")
 
 
 def histograms(spark: SparkSession, data_dir: str, n_bins: int = 10) -> DataFrame:
@@ -52,7 +56,9 @@ def histograms(spark: SparkSession, data_dir: str, n_bins: int = 10) -> DataFram
 def spending_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box plots of spending score by gender and by age bin."""
     labelled = _customers(spark, data_dir).select(
-        "spending_score", F.expr("string(is_male) AS is_male"), cut("age", AGE_BINS).alias("age_bin")
+        "spending_score",
+        F.expr("string(is_male) AS is_male"),
+        cut("age", AGE_BINS).alias("age_bin"),
     )
     grouped = labelled.unpivot("spending_score", None, "grouped_by", "group_label")
     return charts.box_stats(grouped, ["grouped_by", "group_label"], "spending_score")
@@ -78,17 +84,24 @@ def scatter_grid(spark: SparkSession, data_dir: str, step: int = GRID_STEP) -> D
 
 
 def pair_grid(
-    spark: SparkSession, data_dir: str, step: int = GRID_STEP, income_bins: tuple[float, ...] = INCOME_BINS
+    spark: SparkSession,
+    data_dir: str,
+    step: int = GRID_STEP,
+    income_bins: tuple[float, ...] = INCOME_BINS,
 ) -> DataFrame:
     """The pair plot of all features, coloured by income bin, as customers per grid cell."""
-    customers = _customers(spark, data_dir).withColumn("income_bin", cut("annual_income", income_bins))
+    customers = _customers(spark, data_dir).withColumn(
+        "income_bin", cut("annual_income", income_bins)
+    )
     grid = charts.pair_grid(customers, dict.fromkeys(FEATURES, step), by=["income_bin"])
     return grid.withColumnRenamed("n_rows", "n_customers")
 
 
 def pair_grid_by_gender(spark: SparkSession, data_dir: str, step: int = GRID_STEP) -> DataFrame:
     """The pair plot of all features, coloured by gender, as customers per grid cell."""
-    grid = charts.pair_grid(_customers(spark, data_dir), dict.fromkeys(FEATURES, step), by=["is_male"])
+    grid = charts.pair_grid(
+        _customers(spark, data_dir), dict.fromkeys(FEATURES, step), by=["is_male"]
+    )
     return grid.withColumnRenamed("n_rows", "n_customers")
 
 

@@ -10,13 +10,15 @@ from tabsift.operators.histograms import cut_counts
 from tabsift.operators.knn_imputer import KnnImputer
 from tabsift.operators.outliers import remove_outliers
 from tabsift.operators.scaling import MinMaxScaler
-from tabsift.operators.splitting import keeping, split_exactly, the_set, the_sets
+from tabsift.operators.splitting import SPLIT, keeping, split_exactly, the_set
 from tabsift.sources.outputs import JobOutput
 from tabsift.sources.tables import CUSTOMERS, read_table
 
 KEY = "customer_id"
 FEATURES = ("age", "annual_income", "spending_score")
-SCALED_NAMES = {"age": "age_scaled", "annual_income": "income_scaled", "spending_score": "score_scaled"}
+SCALED_NAMES = {
+    "age": "age_scaled", "annual_income": "income_scaled", "spending_score": "score_scaled"
+}
 SPLIT_SEED = 123
 
 # Bin edges: age in years, in two and in three groups, and income in thousands.
@@ -39,7 +41,9 @@ def prepare_customers(
     customers: DataFrame, seed: int = SPLIT_SEED, fence_column: str | None = "annual_income"
 ) -> DataFrame:
     """The customers without outliers, with gender encoded, and split. Values stay unscaled."""
-    kept = remove_outliers(customers, ["age", "spending_score", "annual_income"], fence_column=fence_column)
+    kept = remove_outliers(
+        customers, ["age", "spending_score", "annual_income"], fence_column=fence_column
+    )
     return split_customers(with_is_male(kept).select(KEY, *FEATURES, "is_male"), seed)
 
 
@@ -54,24 +58,24 @@ def customers_prepare(
     """Prepare the customers for exploration: remove outliers, encode gender and split 60/20/20.
 
     Age, score and income are all held to the fences of income, unless ``own_fences`` gives each
-    its own. Writes ``train``, ``validate`` and ``test`` unscaled and saves a ``scaler`` fitted on
-    train; with ``scale`` it also writes ``<set>_scaled``.
+    its own. Writes ``sets``, unscaled and with a folder per set, and saves a ``scaler`` fitted on
+    train. With ``scale`` it also writes ``scaled_sets``.
     """
     output = JobOutput.open(spark, "customers_prepare", out_dir)
     customers = read_table(spark, data_dir, CUSTOMERS)
     prepared = prepare_customers(customers, seed, None if own_fences else "annual_income")
-    sets = output.tables(**the_sets(prepared))
-    scaler = MinMaxScaler.fit(sets["train"], [*FEATURES, "is_male"])
+    sets = output.table("sets", prepared, partition_by=SPLIT)
+    scaler = MinMaxScaler.fit(the_set(sets, "train"), [*FEATURES, "is_male"])
     output.model("scaler", scaler)
     if scale:
-        output.tables(**{f"{name}_scaled": scaler.transform(rows) for name, rows in sets.items()})
-    return prepared
+        output.table("scaled_sets", scaler.transform(sets), partition_by=SPLIT)
+    return sets
 
 
 def min_max_scale_splits(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SPLIT_SEED
 ) -> DataFrame:
-    """Split all customers, and scale the three sets with the ranges of train. Saves the ``scaler``."""
+    """Split the customers and scale all sets with the ranges of train. Saves the ``scaler``."""
     split = split_customers(read_table(spark, data_dir, CUSTOMERS).select(KEY, *FEATURES), seed)
     scaler = MinMaxScaler.fit(the_set(split, "train"), SCALED_NAMES)
     JobOutput.open(spark, "min_max_scale_splits", out_dir).model("scaler", scaler)
@@ -111,7 +115,7 @@ def filter_by_predicate_and_bin(
     condition: str = "is_male == 1",
     age_bin: tuple[float, float] = AGE_BINS[:2],
 ) -> DataFrame:
-    """The customers who meet a condition in Spark SQL and whose age lies in one right-closed bin."""
+    """The customers who meet a Spark SQL condition and whose age lies in a right-closed bin."""
     customers = with_is_male(read_table(spark, data_dir, CUSTOMERS))
     chosen = customers.where(condition).where(in_bin("age", *age_bin))
     return chosen.select(KEY, *FEATURES, cut("age", age_bin).alias("age_bin"))

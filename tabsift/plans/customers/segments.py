@@ -56,7 +56,7 @@ class Segmenter(Storable):
 
     @classmethod
     def fit(cls, customers: DataFrame, seed: int = DEFAULT_SEED) -> Self:
-        """Cluster, then name the clusters by their centres, so a name keeps its meaning on refits."""
+        """Cluster, and name the clusters by their centres so that names keep their meaning."""
         found = ScaledKMeans.fit(customers, SCALED_NAMES, len(SEGMENTS), seed)
         left, centre_of = list(found.kmeans.centres), {}
         for name, trait in _TRAITS.items():
@@ -76,7 +76,9 @@ class Segmenter(Storable):
         return self.clusters.kmeans.centre_sql(cluster)
 
 
-def segment_customers(customers: DataFrame, seed: int = DEFAULT_SEED) -> tuple[Segmenter, DataFrame]:
+def segment_customers(
+    customers: DataFrame, seed: int = DEFAULT_SEED
+) -> tuple[Segmenter, DataFrame]:
     """The fitted segmenter, and the customers who have all three features with their segments."""
     segmenter = Segmenter.fit(customers, seed)
     return segmenter, segmenter.transform(drop_null_rows(customers, FEATURES))
@@ -95,7 +97,9 @@ def customers_segment(
     segment's ``profile`` and ``general_segment_tests``: how the two general segments differ.
     """
     output = JobOutput.open(spark, "customers_segment", out_dir)
-    customers = infer_csv(spark, csv_path, KEY) if csv_path else read_table(spark, data_dir, CUSTOMERS)
+    customers = (
+        infer_csv(spark, csv_path, KEY) if csv_path else read_table(spark, data_dir, CUSTOMERS)
+    )
     segmenter, members = segment_customers(customers, seed)
     output.model("segmenter", segmenter)
     output.tables(
@@ -139,19 +143,25 @@ def segment_scatter_grid(
 ) -> DataFrame:
     """Income against score within each segment, as customers and their mean age per grid cell."""
     _, members = segment_customers(read_table(spark, data_dir, CUSTOMERS), seed)
-    grid = scatter_grid(members, {"annual_income": step, "spending_score": step}, ["segment"], ["age"])
+    grid = scatter_grid(
+        members, {"annual_income": step, "spending_score": step}, ["segment"], ["age"]
+    )
     return grid.toDF("segment", "income_cell", "score_cell", "n_customers", "mean_age")
 
 
 def segments_as_features(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The customers with their segment and its indicators in place of the three clustered features."""
+    """The customers with their segment and its indicators in place of age, income and score."""
     customers = read_table(spark, data_dir, CUSTOMERS)
     segmenter = Segmenter.fit(customers, seed)
-    flags = [indicator("segment", name).alias(f"is_{name.replace('-', '_')}") for name in segmenter.names]
+    flags = [
+        indicator("segment", name).alias(f"is_{name.replace('-', '_')}") for name in segmenter.names
+    ]
     return segmenter.transform(customers).select(KEY, "gender", "transportation", "segment", *flags)
 
 
-def regression_per_segment(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def regression_per_segment(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """The trend of spending with income in each segment and in all, which may differ or reverse."""
     segmenter, members = segment_customers(read_table(spark, data_dir, CUSTOMERS), seed)
     lines = line_fits(members, "segment", "annual_income", "spending_score")
@@ -175,7 +185,9 @@ def segment_decision_tree(
     output = JobOutput.open(spark, "segment_decision_tree", out_dir)
     _, members = segment_customers(read_table(spark, data_dir, CUSTOMERS), seed)
     members = split_exactly(members, holding_out(test=0.2), split_seed, key=[KEY])
-    classifier = TreeClassifier.fit(the_set(members, "train"), SEEN_AT_THE_DOOR, "segment", seed=seed)
+    classifier = TreeClassifier.fit(
+        the_set(members, "train"), SEEN_AT_THE_DOOR, "segment", seed=seed
+    )
     classifier.save(spark, output.path("classifier"))
     predicted = classifier.transform(members, "predicted_segment")
     scores = the_set(predicted, "test").selectExpr(
@@ -201,7 +213,11 @@ def best_model_per_segment(
     members = members.select(KEY, "segment", "annual_income", "spending_score")
     members = materialize(split_customers(members, split_seed))
     regressors = GroupRegressors.fit(
-        the_set(members, "train"), the_set(members, "validate"), "segment", "annual_income", "spending_score"
+        the_set(members, "train"),
+        the_set(members, "validate"),
+        "segment",
+        "annual_income",
+        "spending_score",
     )
     predicted = regressors.transform(members, "predicted_score")
     errors = predicted.groupBy("segment", "model_kind", SPLIT).agg(

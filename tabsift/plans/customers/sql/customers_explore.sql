@@ -10,7 +10,8 @@ samples AS (
     GROUP BY ALL
 ),
 tests AS (
-    SELECT question, test_name, a.n AS n_a, b.n AS n_b, a.mean AS mean_a, b.mean AS mean_b,
+    SELECT question, test_name, coalesce(a.n, 0) AS n_a, coalesce(b.n, 0) AS n_b,
+           a.mean AS mean_a, b.mean AS mean_b,
            (1 / a.n + 1 / b.n) / (a.n + b.n - 2) AS pooling,
            CASE test_name
                WHEN 'levene' THEN (a.off_mean - b.off_mean) ** 2
@@ -24,9 +25,10 @@ tests AS (
                 ELSE (a.v / a.n + b.v / b.n) ** 2
                      / ((a.v / a.n) ** 2 / (a.n - 1) + (b.v / b.n) ** 2 / (b.n - 1)) END AS dof,
            if(test_name = 'levene', statistic, statistic ** 2) AS f, 1 AS d1, dof AS d2
-    FROM samples AS a JOIN samples AS b USING (question),
+    FROM unnest(['gender', 'age']) AS asked(question)
+         LEFT JOIN (FROM samples WHERE in_a) AS a USING (question)
+         LEFT JOIN (FROM samples WHERE NOT in_a) AS b USING (question),
          unnest(['levene', 'student', 'welch']) AS kinds(test_name)
-    WHERE a.in_a AND NOT b.in_a
 )
 SELECT * EXCLUDE (pooling, f, d1, d2), p_value < 0.05 AS reject,
        test_name = if(

@@ -8,7 +8,8 @@ shapes AS (
 ),
 curves AS (
     SELECT is_male, i::INT AS grid_index, low + i * (high - low) / 99 AS grid_value, h AS bandwidth,
-           avg(exp(-0.5 * ((low + i * (high - low) / 99 - x) / h) ** 2) / (h * sqrt(2 * pi()))) AS height
+           avg(exp(-0.5 * ((low + i * (high - low) / 99 - x) / h) ** 2) / (h * sqrt(2 * pi())))
+               AS height
     FROM shapes JOIN scores USING (is_male) GROUP BY ALL
 )
 SELECT * EXCLUDE (height), if(height < 1e-12, 0, height) AS density FROM curves

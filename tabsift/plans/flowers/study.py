@@ -24,11 +24,15 @@ SWEEP_KS = (2, 3, 4, 5)
 def species_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of every measurement per known species."""
     flowers = _flowers(spark, data_dir)
-    return group_stats(flowers, ["species"], numeric_columns(flowers, [KEY]), ["mean"], size="n_specimens")
+    return group_stats(
+        flowers, ["species"], numeric_columns(flowers, [KEY]), ["mean"], size="n_specimens"
+    )
 
 
-def clusters_versus_species(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Cross-tabulate three clusters of petal size against the species, to see how well they agree."""
+def clusters_versus_species(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Cross-tabulate three clusters of petal size against the species, to see if they agree."""
     flowers = drop_null_rows(_flowers(spark, data_dir), PETALS)
     model = KMeans.fit(flowers, PETALS, N_SPECIES, seed)
     return compare_labelings(model.transform(flowers), "species", "cluster_id").selectExpr(
@@ -62,7 +66,9 @@ def flowers_cluster_study(
         inertia=elbow(spark, on_petals),
         labels=sweep(flowers, {k: on_petals[k] for k in SWEEP_KS}).select(KEY, "k", "cluster_id"),
         species_by_cluster=compare_labelings(labelled, "species", "cluster_id"),
-        species_by_three_feature_cluster=compare_labelings(labelled, "species", "three_feature_cluster"),
+        species_by_three_feature_cluster=compare_labelings(
+            labelled, "species", "three_feature_cluster"
+        ),
     )
     return labelled.select(
         KEY, "species", "cluster_id", "centre", "three_feature_cluster", "three_feature_centre"

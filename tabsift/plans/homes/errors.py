@@ -45,7 +45,9 @@ def county_error_anova(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, lambda: anova(errors, "fips", "logerror"), lambda: levene(errors, "fips", "logerror")
     )
     tests = means.selectExpr("'anova' AS test_name", "*").union(spreads.selectExpr("'levene'", "*"))
-    return tests.withColumnRenamed("n_values", "n_sales").withColumn("n_groups", F.expr("int(n_groups)"))
+    return tests.withColumnRenamed("n_values", "n_sales").withColumn(
+        "n_groups", F.expr("int(n_groups)")
+    )
 
 
 def county_pair_t_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,23 +65,28 @@ def zip_error_t_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return rename_columns(tests, {"n_values": "n_sales", "mean": "mean_error"})
 
 
-def home_cluster_error_tests(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Cluster the parcels by place and age, and test each cluster's error against all the others'."""
+def home_cluster_error_tests(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Cluster the parcels by place and age, and test each cluster's error against the rest."""
     parcels = read_table(spark, data_dir, PARCELS)
     model = fit_parcel_clusters(parcels, seed=seed)
     clustered = model.transform(parcels)
     errors = _errors_by(spark, data_dir, clustered, "cluster_id")
     tests = t_tests_against_rest(errors, "cluster_id", "logerror", range(len(model.kmeans.centres)))
-    return tests.join(F.broadcast(clustered.groupBy("cluster_id").count()), "cluster_id", "left").selectExpr(
-        "cluster_id",
-        f"{model.kmeans.centre_sql('cluster_id')} AS centre",
-        "coalesce(count, 0) AS n_parcels",
-        "n_a AS n_sales",
-        "mean_a AS mean_error",
-        "mean_b AS rest_mean",
-        "statistic",
-        "p_value",
-        "reject",
+    return (
+        tests.join(F.broadcast(clustered.groupBy("cluster_id").count()), "cluster_id", "left")
+        .selectExpr(
+            "cluster_id",
+            f"{model.kmeans.centre_sql('cluster_id')} AS centre",
+            "coalesce(count, 0) AS n_parcels",
+            "n_a AS n_sales",
+            "mean_a AS mean_error",
+            "mean_b AS rest_mean",
+            "statistic",
+            "p_value",
+            "reject",
+        )
     )
 
 
@@ -90,5 +97,7 @@ def _county_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _errors_by(spark: SparkSession, data_dir: str, parcels: DataFrame, group: str) -> DataFrame:
     """The error of every sale of the given parcels, with its parcel's group."""
-    errors = drop_null_rows(read_table(spark, data_dir, SALES).select("parcelid", "logerror"), ["logerror"])
+    errors = drop_null_rows(
+        read_table(spark, data_dir, SALES).select("parcelid", "logerror"), ["logerror"]
+    )
     return lookup_join(errors, parcels.select("parcelid", group), ["parcelid"]).drop("parcelid")

@@ -10,6 +10,8 @@ from tabsift.functions.dates import age_in, month_and_year, month_name, parse_da
 from tabsift.operators.columns import nan_to_null, remove_columns
 from tabsift.operators.joins import describe_codes, latest_per_key, lookup_join
 from tabsift.sources.cache import cached_table
+from tabsift.sources.csv_files import read_csv, write_csv
+from tabsift.sources.outputs import JobOutput
 from tabsift.sources.tables import CODE_TABLES, LAND_USES, PARCELS, SALES, read_table, table_path
 from tabsift.workspace import reusable, scratch_folder
 
@@ -63,7 +65,9 @@ def home_sales_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_home_sales(parcels, sales, code_tables)
 
 
-def home_sales_cached(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
+def home_sales_cached(
+    spark: SparkSession, data_dir: str, cache_dir: str | None = None
+) -> DataFrame:
     """The home sales extract, computed only if no cached copy of the same source files exists.
 
     By default the jobs of one application share the cache; ``cache_dir`` lets it outlive them.
@@ -73,6 +77,19 @@ def home_sales_cached(spark: SparkSession, data_dir: str, cache_dir: str | None
     return cached_table(spark, folder, lambda: home_sales_extract(spark, data_dir), sources)
 
 
+def home_sales_csv_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cache_dir: str | None = None
+) -> DataFrame:
+    """Export the home sales extract as ``home_sales_csv`` for tools that read no Parquet.
+
+    Returns the rows as they read back from the files, in which empty text and null look alike.
+    """
+    path = JobOutput.open(spark, "home_sales_csv_export", out_dir).path("home_sales_csv")
+    extract = home_sales_cached(spark, data_dir, cache_dir)
+    write_csv(extract, path)
+    return read_csv(spark, path, extract.schema)
+
+
 def home_transactions_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale of a single-family home up to the end of 2017, with all the home's attributes."""
     parcels = remove_columns(read_table(spark, data_dir, PARCELS), ["id"])
@@ -83,7 +100,7 @@ def home_transactions_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_sale_per_parcel(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
-    """Exactly one sale per parcel: its last of the year, and of several that day the highest error."""
+    """Exactly one sale per parcel: its last of the year, with that day's highest error."""
     sales = dated_sales(read_table(spark, data_dir, SALES)).where(F.year("transactiondate") == year)
     days = sales.groupBy("parcelid", "transactiondate").agg(
         F.expr("max(logerror) AS logerror"), F.expr("count(1) AS n_sales")
@@ -99,7 +116,9 @@ def latest_sale_per_parcel(spark: SparkSession, data_dir: str, year: int = STUDY
 def sale_month_and_home_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale with its parsed date, its month as number and name, and the age of the home."""
     built = nan_to_null(read_table(spark, data_dir, PARCELS).select("parcelid", "yearbuilt"))
-    sales = read_table(spark, data_dir, SALES).withColumn("transaction_date", parse_day("transactiondate"))
+    sales = read_table(spark, data_dir, SALES).withColumn(
+        "transaction_date", parse_day("transactiondate")
+    )
     return lookup_join(sales, built, ["parcelid"], "left").select(
         "parcelid",
         "transactiondate",

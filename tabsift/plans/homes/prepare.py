@@ -26,9 +26,14 @@ from tabsift.operators.missing import (
     require_complete,
 )
 from tabsift.operators.outliers import Fences
-from tabsift.operators.splitting import SPLIT, holding_out, split_exactly, the_sets
+from tabsift.operators.splitting import SPLIT, holding_out, split_exactly, the_set
 from tabsift.operators.summary import summarize
-from tabsift.plans.homes.extract import COUNTIES, STUDY_YEAR, home_sales_cached, home_transactions_extract
+from tabsift.plans.homes.extract import (
+    COUNTIES,
+    STUDY_YEAR,
+    home_sales_cached,
+    home_transactions_extract,
+)
 from tabsift.sources.outputs import JobOutput
 from tabsift.workspace import concurrently, materialize
 
@@ -76,7 +81,9 @@ def home_sales_profile(
         pruner = Pruner.fit_missing_limit(extract, MAX_MISSING, REQUIRED_SHARE, inclusive=False)
         return output.table("pruned_extract", pruner.transform(extract))
 
-    pruned, statistics = concurrently(spark, write_pruned, lambda: describe(extract, numeric_columns(extract)))
+    pruned, statistics = concurrently(
+        spark, write_pruned, lambda: describe(extract, numeric_columns(extract))
+    )
     return (
         column_info(extract)
         .join(F.broadcast(distinct_counts(extract, extract.columns)), "feature")
@@ -110,7 +117,9 @@ def home_sales_clean(
     return clean
 
 
-def upper_outlier_counts(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
+def upper_outlier_counts(
+    spark: SparkSession, data_dir: str, cache_dir: str | None = None
+) -> DataFrame:
     """Rank the cleaned home features by their number of upper outliers."""
     clean = clean_home_sales(home_sales_cached(spark, data_dir, cache_dir))
     features = materialize(clean.select(columns_of_type(clean, DoubleType, exclude=[TARGET])))
@@ -128,12 +137,15 @@ def home_sales_features(
     """Model-ready home features: month and age added, split 56/24/20, train capped and imputed.
 
     Validate and test stay as they are; the saved ``caps`` and ``imputer`` can repair them or any
-    other data alike. Writes ``<set>_predictors`` and ``<set>_target``, which ``row_id`` lines up,
-    and ``train_nulls`` and ``train_outliers`` as found before the repair.
+    other data alike. Writes ``predictors`` and ``target``, each with a folder per set and lined
+    up by ``row_id``, and ``train_nulls`` and ``train_outliers`` as found before the repair.
     """
     output = JobOutput.open(spark, "home_sales_features", out_dir)
     homes = clean_home_sales(home_sales_cached(spark, data_dir, cache_dir)).withColumns(
-        {"transaction_month": month_name("transaction_date"), "home_age": age_in(STUDY_YEAR, "year_built")}
+        {
+            "transaction_month": month_name("transaction_date"),
+            "home_age": age_in(STUDY_YEAR, "year_built"),
+        }
     )
     homes = split_exactly(homes.drop("transaction_date"), holding_out(test=0.2, validate=0.3), seed)
     features = columns_of_type(homes, DoubleType, exclude=[TARGET])
@@ -145,22 +157,23 @@ def home_sales_features(
     ready = imputer.transform(capped).union(held_out)
     ready = materialize(ready.withColumn("row_id", F.monotonically_increasing_id()))
 
-    sets = the_sets(ready)
-    require_complete(sets["train"], features)
-    tables = {
-        "train_nulls": nulls_by_column(train.drop(SPLIT, TARGET)),
-        "train_outliers": caps.rank_upper_outliers(train),
-    }
-    for name, rows in sets.items():
-        parts = split_features_target(rows, TARGET, key=["row_id", "parcelid"])
-        tables[f"{name}_predictors"], tables[f"{name}_target"] = parts[0].drop("parcelid"), parts[1]
-    output.tables(**tables)
+    require_complete(the_set(ready, "train"), features)
+    predictors, target = split_features_target(ready, TARGET, key=["row_id", "parcelid", SPLIT])
+    concurrently(
+        spark,
+        lambda: output.table("predictors", predictors.drop("parcelid"), partition_by=SPLIT),
+        lambda: output.table("target", target, partition_by=SPLIT),
+        lambda: output.table("train_nulls", nulls_by_column(train.drop(SPLIT, TARGET))),
+        lambda: output.table("train_outliers", caps.rank_upper_outliers(train)),
+    )
     output.model("caps", caps)
     output.model("imputer", imputer)
     return ready.drop("row_id")
 
 
-def home_transactions_wrangle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def home_transactions_wrangle(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Summarise and prune all single-family sales, and describe each column's upper outliers.
 
     Writes the extract's ``head``, ``summary`` and ``row_nulls``, and ``scored_sales``: the pruned
@@ -175,5 +188,7 @@ def home_transactions_wrangle(spark: SparkSession, data_dir: str, out_dir: str |
         output.table("scored_sales", fences.add_excess(pruned))
         return fences.describe_excess(pruned)
 
-    report, _ = concurrently(spark, score_outliers, lambda: output.tables(**summarize(extract, ["parcelid"])))
+    report, _ = concurrently(
+        spark, score_outliers, lambda: output.tables(**summarize(extract, ["parcelid"]))
+    )
     return report

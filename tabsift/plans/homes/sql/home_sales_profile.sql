@@ -12,7 +12,8 @@ cells AS (
 ),
 profile AS (
     SELECT feature, data_type, count(*) AS n_rows, count(*) - count(cell) AS n_missing,
-           n_missing / n_rows AS missing_fraction, count(DISTINCT cell) AS n_distinct,
+           n_missing / n_rows AS missing_fraction,
+           count(DISTINCT if(number = 0, '0', cell)) AS n_distinct,
            avg(number) AS mean, stddev_samp(number) AS std, min(number) AS min_value,
            quantile_cont(number, 0.25) AS q1, quantile_cont(number, 0.5) AS median,
            quantile_cont(number, 0.75) AS q3, max(number) AS max_value,

@@ -1,4 +1,4 @@
-"""Outliers in the tax roll: where the fences lie, and scoring, capping or removing what is beyond."""
+"""Outliers in the tax roll: counting, scoring, capping and removing them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType
@@ -9,11 +9,13 @@ from tabsift.operators.outliers import INNER_FENCE, OUTER_FENCE, Fences
 from tabsift.sources.tables import PARCELS, read_table
 
 # The attributes with long upper tails.
-LONG_TAILED = ("bathroomcnt", "calculatedfinishedsquarefeet", "lotsizesquarefeet", "taxvaluedollarcnt")
+LONG_TAILED = (
+    "bathroomcnt", "calculatedfinishedsquarefeet", "lotsizesquarefeet", "taxvaluedollarcnt"
+)
 
 
 def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inner and outer Tukey fences of every measurement, and how many values lie beyond each."""
+    """The inner and outer Tukey fences of every measurement, and the values beyond each."""
     parcels = read_table(spark, data_dir, PARCELS)
     fences = Fences.fit(parcels, columns_of_type(parcels, DoubleType))
     return fences.count_outliers(parcels, [INNER_FENCE, OUTER_FENCE]).drop("n_values")
@@ -24,11 +26,16 @@ def approx_outlier_counts(spark: SparkSession, data_dir: str, k: float = INNER_F
     parcels = read_table(spark, data_dir, PARCELS)
     fences = Fences.fit(parcels, columns_of_type(parcels, DoubleType), k, exact=False)
     counts = fences.count_outliers(parcels)
-    return counts.selectExpr("feature", "n_values", "q1", "q3", "upper_fence", "n_above AS n_outliers")
+    return counts.selectExpr(
+        "feature", "n_values", "q1", "q3", "upper_fence", "n_above AS n_outliers"
+    )
 
 
 def upper_outlier_excess(
-    spark: SparkSession, data_dir: str, columns: tuple[str, ...] = LONG_TAILED, k: float = INNER_FENCE
+    spark: SparkSession,
+    data_dir: str,
+    columns: tuple[str, ...] = LONG_TAILED,
+    k: float = INNER_FENCE,
 ) -> DataFrame:
     """How far each parcel's attributes lie above their upper fences."""
     parcels = read_table(spark, data_dir, PARCELS)
@@ -37,17 +44,25 @@ def upper_outlier_excess(
 
 
 def cap_outliers(
-    spark: SparkSession, data_dir: str, columns: tuple[str, ...] = LONG_TAILED, k: float = INNER_FENCE
+    spark: SparkSession,
+    data_dir: str,
+    columns: tuple[str, ...] = LONG_TAILED,
+    k: float = INNER_FENCE,
 ) -> DataFrame:
     """Every parcel with its attributes capped at their upper fences."""
     parcels = read_table(spark, data_dir, PARCELS)
     fences = Fences.fit(parcels, columns, k)
     capped = fences.cap(parcels, "_capped")
-    return capped.select("parcelid", *columns_ending_with(capped, "_capped"), fences.n_above().alias("n_capped"))
+    return capped.select(
+        "parcelid", *columns_ending_with(capped, "_capped"), fences.n_above().alias("n_capped")
+    )
 
 
 def remove_outliers(
-    spark: SparkSession, data_dir: str, columns: tuple[str, ...] = LONG_TAILED, k: float = INNER_FENCE
+    spark: SparkSession,
+    data_dir: str,
+    columns: tuple[str, ...] = LONG_TAILED,
+    k: float = INNER_FENCE,
 ) -> DataFrame:
     """The parcels inside the Tukey fences of one attribute after another."""
     parcels = read_table(spark, data_dir, PARCELS).select("parcelid", *columns)

@@ -9,7 +9,9 @@ from tabsift.sources.outputs import JobOutput
 from tabsift.sources.tables import PARCELS, read_table
 
 COORDINATES = ("latitude", "longitude")
-SCALED_NAMES = {"latitude": "latitude_scaled", "longitude": "longitude_scaled", "yearbuilt": "year_scaled"}
+SCALED_NAMES = {
+    "latitude": "latitude_scaled", "longitude": "longitude_scaled", "yearbuilt": "year_scaled"
+}
 
 
 def fit_parcel_clusters(parcels: DataFrame, k: int = 5, seed: int = DEFAULT_SEED) -> ScaledKMeans:
@@ -18,7 +20,11 @@ def fit_parcel_clusters(parcels: DataFrame, k: int = 5, seed: int = DEFAULT_SEED
 
 
 def kmeans_parcels(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 5, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    k: int = 5,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Cluster the tax roll by place and building year, and label every parcel.
 
@@ -27,10 +33,14 @@ def kmeans_parcels(
     parcels = read_table(spark, data_dir, PARCELS)
     model = fit_parcel_clusters(parcels, k, seed)
     JobOutput.open(spark, "kmeans_parcels", out_dir).model("parcel_clusters", model)
-    return model.transform(parcels).select("parcelid", *SCALED_NAMES.values(), "cluster_id", "centre")
+    return model.transform(parcels).select(
+        "parcelid", *SCALED_NAMES.values(), "cluster_id", "centre"
+    )
 
 
-def dbscan_parcels(spark: SparkSession, data_dir: str, eps: float = 500.0, min_samples: int = 4) -> DataFrame:
+def dbscan_parcels(
+    spark: SparkSession, data_dir: str, eps: float = 500.0, min_samples: int = 4
+) -> DataFrame:
     """Find built-up areas as dense groups of parcels, and mark scattered parcels as noise."""
     parcels = read_table(spark, data_dir, PARCELS).select("parcelid", *COORDINATES)
     return dbscan(parcels, "parcelid", COORDINATES, eps, min_samples).drop(*COORDINATES)
@@ -38,9 +48,13 @@ def dbscan_parcels(spark: SparkSession, data_dir: str, eps: float = 500.0, min_s
 
 def nearest_parcels(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """Each parcel's nearest parcels, itself first, however far away they are."""
-    return neighbors.nearest_neighbors(read_table(spark, data_dir, PARCELS), "parcelid", COORDINATES, k)
+    return neighbors.nearest_neighbors(
+        read_table(spark, data_dir, PARCELS), "parcelid", COORDINATES, k
+    )
 
 
 def k_distance_curve(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
-    """Every parcel's distance to its nearest neighbour, sorted, to choose a clustering radius by."""
-    return neighbors.k_distance_curve(read_table(spark, data_dir, PARCELS), "parcelid", COORDINATES, k)
+    """Every parcel's distance to its nearest neighbour, sorted, to choose a radius by."""
+    return neighbors.k_distance_curve(
+        read_table(spark, data_dir, PARCELS), "parcelid", COORDINATES, k
+    )

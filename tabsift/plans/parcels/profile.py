@@ -1,17 +1,14 @@
 """Getting to know the tax roll: its columns, values, extremes and areas."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
 from tabsift.operators import frequencies
 from tabsift.operators.charts import box_stats
-from tabsift.operators.columns import columns_of_type, nan_to_null, numeric_columns
+from tabsift.operators.columns import columns_of_type, nan_to_null, numeric_columns, round_numbers
 from tabsift.operators.describe import describe, group_stats, table_shape
 from tabsift.operators.histograms import binned_counts
-from tabsift.operators.joins import lookup_join
+from tabsift.operators.joins import lookup_join, union_all
 from tabsift.operators.missing import column_info
 from tabsift.operators.ordering import head_rows, number_report, number_rows, sort_order, top_rows
 from tabsift.operators.quantiles import column_quantiles
@@ -26,18 +23,21 @@ def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
         table_shape(read_table(spark, data_dir, name)).selectExpr(f"'{name}' AS table_name", "*")
         for name in SCHEMAS
     ]
-    return reduce(lambda a, b: a.union(b), shapes)
+    return union_all(shapes)
 
 
 def parcel_column_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's type and number of values."""
-    return column_info(read_table(spark, data_dir, PARCELS)).select("feature", "data_type", "n_values")
+    return column_info(read_table(spark, data_dir, PARCELS)).select(
+        "feature", "data_type", "n_values"
+    )
 
 
-def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe_numeric(spark: SparkSession, data_dir: str, decimals: int | None = None) -> DataFrame:
     """Count, mean, deviation, extremes, exact quartiles and range of every numeric attribute."""
     parcels = read_table(spark, data_dir, PARCELS)
-    return describe(parcels, numeric_columns(parcels, exclude=ID_COLUMNS))
+    report = describe(parcels, numeric_columns(parcels, exclude=ID_COLUMNS))
+    return report if decimals is None else round_numbers(report, decimals)
 
 
 def approx_describe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,9 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each value occurs in every text and code column, ranked by frequency."""
     parcels = read_table(spark, data_dir, PARCELS)
     columns = columns_of_type(parcels, StringType, LongType, exclude=ID_COLUMNS)
-    return frequencies.ranked_value_counts(parcels, columns).withColumnRenamed("n_values", "n_parcels")
+    return (
+        frequencies.ranked_value_counts(parcels, columns).withColumnRenamed("n_values", "n_parcels")
+    )
 
 
 def binned_value_counts(spark: SparkSession, data_dir: str, n_bins: int = 10) -> DataFrame:
@@ -99,16 +101,23 @@ def column_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parcels_by_code_description(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parcels per code of each code table, with the null and unlisted codes that an inner join loses."""
-    codes = read_table(spark, data_dir, PARCELS).selectExpr(*[f"{name}id AS {name}" for name in CODE_TABLES])
+    """Parcels per code, with the null and unlisted codes that an inner join would lose."""
+    codes = read_table(spark, data_dir, PARCELS).selectExpr(
+        *[f"{name}id AS {name}" for name in CODE_TABLES]
+    )
     counts = codes.unpivot([], None, "code_table", "code").groupBy("code_table", "code").count()
     listed = [
         read_table(spark, data_dir, name).selectExpr(
-            f"'{name}' AS code_table", f"{name}id AS code", f"{description} AS description", "true AS listed"
+            f"'{name}' AS code_table",
+            f"{name}id AS code",
+            f"{description} AS description",
+            "true AS listed",
         )
         for name, description in CODE_TABLES.items()
     ]
-    described = lookup_join(counts, reduce(lambda a, b: a.union(b), listed), ["code_table", "code"], "left")
+    described = lookup_join(
+        counts, union_all(listed), ["code_table", "code"], "left"
+    )
     return described.selectExpr(
         "code_table", "code", "description", "listed IS NOT NULL AS listed", "count AS n_parcels"
     )
@@ -116,12 +125,16 @@ def parcels_by_code_description(spark: SparkSession, data_dir: str) -> DataFrame
 
 def sort_parcels_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all parcels by assessed value, highest first and those without one last."""
-    values = nan_to_null(read_table(spark, data_dir, PARCELS).select("parcelid", "taxvaluedollarcnt"))
+    values = nan_to_null(
+        read_table(spark, data_dir, PARCELS).select("parcelid", "taxvaluedollarcnt")
+    )
     order = sort_order(values, "taxvaluedollarcnt", ["parcelid"], descending=True)
     return number_rows(values, order, "sort_position")
 
 
-def first_and_top_parcels(spark: SparkSession, data_dir: str, n_first: int = 5, n_top: int = 10) -> DataFrame:
+def first_and_top_parcels(
+    spark: SparkSession, data_dir: str, n_first: int = 5, n_top: int = 10
+) -> DataFrame:
     """A preview: the first parcels by number (head), and those that pay the most tax (top)."""
     taxes = nan_to_null(read_table(spark, data_dir, PARCELS).select("parcelid", "taxamount"))
     head = number_report(head_rows(taxes, ["parcelid"], n_first), ["parcelid"], "list_position")
@@ -137,7 +150,9 @@ def first_and_top_parcels(spark: SparkSession, data_dir: str, n_first: int = 5,
 def zip_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, minimum and maximum of living area, assessed value and building year per zip area."""
     columns = ["calculatedfinishedsquarefeet", "taxvaluedollarcnt", "yearbuilt"]
-    return group_stats(read_table(spark, data_dir, PARCELS), ["regionidzip"], columns, size="n_parcels")
+    return group_stats(
+        read_table(spark, data_dir, PARCELS), ["regionidzip"], columns, size="n_parcels"
+    )
 
 
 def zip_value_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabsift.operators.splitting import SPLIT, holding_out, split_exactly, split_stably, the_sets
+from tabsift.operators.splitting import SPLIT, holding_out, set_sizes, split_exactly, split_stably
 from tabsift.sources.outputs import JobOutput
 from tabsift.sources.tables import PARCELS, read_table
 
@@ -12,17 +12,19 @@ def train_validate_test_split(
 ) -> DataFrame:
     """Split the parcels at random into sets of exact sizes.
 
-    Writes ``train``, ``validate`` and ``test`` with all columns, and reports their ``sizes``.
+    Writes ``sets`` with all columns and a folder per set, and reports their ``sizes``.
     """
     output = JobOutput.open(spark, "train_validate_test_split", out_dir)
     parcels = read_table(spark, data_dir, PARCELS)
     split = split_exactly(parcels, holding_out(test=0.2, validate=0.3), seed, key=["parcelid"])
-    written = output.tables(**the_sets(split))
-    output.report("sizes", **{name: rows.count() for name, rows in written.items()})
-    return split.select("parcelid", SPLIT)
+    sets = output.table("sets", split, partition_by=SPLIT)
+    output.report("sizes", **set_sizes(sets))
+    return sets.select("parcelid", SPLIT)
 
 
 def approx_stable_split(spark: SparkSession, data_dir: str, seed: int = 123) -> DataFrame:
     """Split the parcels into sets of about those sizes, so that none ever changes its set."""
     parcels = read_table(spark, data_dir, PARCELS).select("parcelid")
-    return split_stably(parcels, {"train": 0.56, "validate": 0.24, "test": 0.2}, seed, key=["parcelid"])
+    return split_stably(
+        parcels, {"train": 0.56, "validate": 0.24, "test": 0.2}, seed, key=["parcelid"]
+    )

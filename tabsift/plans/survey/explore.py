@@ -5,7 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tabsift.operators import missing
+from tabsift.operators.frequencies import number_counts
 from tabsift.operators.histograms import histogram
+from tabsift.operators.ordering import sort_rows
 from tabsift.operators.outliers import Fences
 from tabsift.operators.summary import summarize
 from tabsift.sources.outputs import JobOutput
@@ -48,6 +50,15 @@ def upper_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capped_age_histogram(spark: SparkSession, data_dir: str, n_bins: int = 20) -> DataFrame:
     """The distribution of ages before and after capping them at the upper fence."""
+    return histogram(_with_capped_age(spark, data_dir), ["age", "age_capped"], n_bins)
+
+
+def capped_age_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each age occurs before and after capping, in order of age, to spot absurd ones."""
+    counts = number_counts(_with_capped_age(spark, data_dir), ["age", "age_capped"])
+    return sort_rows(counts, "value", key=["feature"])
+
+
+def _with_capped_age(spark: SparkSession, data_dir: str) -> DataFrame:
     answers = read_table(spark, data_dir, SURVEY)
-    capped = Fences.fit(answers, ["age"]).cap(answers, "_capped")
-    return histogram(capped, ["age", "age_capped"], n_bins)
+    return Fences.fit(answers, ["age"]).cap(answers, "_capped")

@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are grouped by column name; keep them hashed for tables of many columns.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # The JVM compiles very long generated methods late or never; do without them instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType, StructType
 
 from tabsift.functions.sqltext import quote
-from tabsift.operators.columns import columns_of_type, nan_to_null, normalize_name, with_names, with_sql
+from tabsift.operators.columns import (
+    columns_of_type,
+    nan_to_null,
+    normalize_name,
+    with_names,
+    with_sql,
+)
 from tabsift.operators.missing import placeholder_to_null
 
 ROWS_PER_FILE = 1_000_000
@@ -52,7 +58,9 @@ def infer_csv(spark: SparkSession, path: str, key: str | None = None) -> DataFra
     unnamed = [key if key and i == 0 else f"unnamed_{i}" for i in range(len(header))]
     names = [normalize_name(name) if name else blank for name, blank in zip(header, unnamed)]
     df = with_names(spark.read.csv(str(path), header=True, inferSchema=True, **reading), names)
-    return _tidy(with_sql(df, {c: f"bigint({quote(c)})" for c in columns_of_type(df, IntegralType)}))
+    return _tidy(
+        with_sql(df, {c: f"bigint({quote(c)})" for c in columns_of_type(df, IntegralType)})
+    )
 
 
 def _tidy(df: DataFrame) -> DataFrame:

@@ -55,7 +55,9 @@ class Database:
         """Store a frame as a new table."""
         df.write.jdbc(self.url, table, properties=dict(self.properties))
 
-    def _read(self, spark: SparkSession, source: str, columns: Sequence[str], pieces: int) -> DataFrame:
+    def _read(
+        self, spark: SparkSession, source: str, columns: Sequence[str], pieces: int
+    ) -> DataFrame:
         if pieces < 1:
             raise ValueError(f"at least one piece is needed, got {pieces}")
         conditions = self._cut(spark, source, "1 = 1", columns, pieces)
@@ -88,7 +90,11 @@ class Database:
             piece
             for condition, n_rows in ranges
             for piece in self._cut(
-                spark, source, f"{within} AND {condition}", columns[1:], round(n_rows / (share or 1))
+                spark,
+                source,
+                f"{within} AND {condition}",
+                columns[1:],
+                round(n_rows / (share or 1)),
             )
         ]
 
@@ -121,7 +127,9 @@ def _bisect(key: str, edges: Sequence[float], first: int = 0) -> str:
     if not edges:
         return str(first)
     middle = len(edges) // 2
-    below, above = _bisect(key, edges[:middle], first), _bisect(key, edges[middle + 1 :], first + middle + 1)
+    below, above = _bisect(key, edges[:middle], first), _bisect(
+        key, edges[middle + 1 :], first + middle + 1
+    )
     return f"CASE WHEN {key} < {edges[middle]} THEN {below} ELSE {above} END"
 
 

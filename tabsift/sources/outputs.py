@@ -34,9 +34,9 @@ class JobOutput:
         """Where the result of that name is kept."""
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, df: DataFrame) -> DataFrame:
+    def table(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a Parquet table and return it as stored, so that it is not computed again."""
-        return write_table(df, self.path(name))
+        return write_table(df, self.path(name), partition_by)
 
     def tables(self, **frames: DataFrame) -> dict[str, DataFrame]:
         """Write several tables at the same time and return them as stored."""

@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from tabsift.operators.missing import column_info
 from tabsift.plans.homes.prepare import MAX_MISSING
-from tabsift.plans.survey.prepare import YEAR_COLUMNS, accepted_answers, with_row_status, years_as_numbers
+from tabsift.plans.survey.prepare import (
+    YEAR_COLUMNS,
+    accepted_answers,
+    with_row_status,
+    years_as_numbers,
+)
 from tabsift.sources.outputs import JobOutput
 from tabsift.sources.tables import PARCELS, SURVEY, read_stream
 from tabsift.streaming.sinks import FILES_PER_BATCH, CurrentTable, append_to, run_streams
@@ -24,7 +29,11 @@ def stream_null_profile(
     """
     output = JobOutput.open(spark, "stream_null_profile", out_dir)
     report = column_info(read_stream(spark, data_dir, PARCELS, files_per_batch)).selectExpr(
-        "feature", "n_rows", "n_missing", "missing_fraction", f"missing_fraction > {MAX_MISSING}D AS too_sparse"
+        "feature",
+        "n_rows",
+        "n_missing",
+        "missing_fraction",
+        f"missing_fraction > {MAX_MISSING}D AS too_sparse",
     )
     table = CurrentTable(spark, output.path("null_profile"), report.schema.toDDL())
     writer = report.writeStream.outputMode("complete").foreachBatch(table.replace)
@@ -46,9 +55,17 @@ def stream_survey_validate(
     """
     output = JobOutput.open(spark, "stream_survey_validate", out_dir)
     judged = with_row_status(read_stream(spark, data_dir, SURVEY, files_per_batch))
-    routes = {"clean": accepted_answers(judged), "quarantine": judged.where("row_status != 'accepted'")}
-    run_streams(output, interval, **{name: append_to(df, output.path(name)) for name, df in routes.items()})
+    routes = {
+        "clean": accepted_answers(judged), "quarantine": judged.where("row_status != 'accepted'")
+    }
+    run_streams(
+        output, interval, **{name: append_to(df, output.path(name)) for name, df in routes.items()}
+    )
 
-    clean, quarantine = (spark.read.schema(df.schema).parquet(output.path(name)) for name, df in routes.items())
-    answers = clean.withColumn("row_status", F.lit("accepted")).union(quarantine.withColumns(years_as_numbers()))
+    clean, quarantine = (
+        spark.read.schema(df.schema).parquet(output.path(name)) for name, df in routes.items()
+    )
+    answers = clean.withColumn("row_status", F.lit("accepted")).union(
+        quarantine.withColumns(years_as_numbers())
+    )
     return answers.select("respondent", *YEAR_COLUMNS, "row_status")

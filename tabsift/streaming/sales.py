@@ -6,14 +6,22 @@ from pyspark.sql import functions as F
 from tabsift.functions.codes import look_up
 from tabsift.functions.moments import moments_sql, pooled_sql, variance_sql
 from tabsift.operators.joins import lookup_join
-from tabsift.plans.homes.extract import COUNTIES, LAST_SALE_DAY, dated_sales, located_single_family_homes
+from tabsift.plans.homes.extract import (
+    COUNTIES,
+    LAST_SALE_DAY,
+    dated_sales,
+    located_single_family_homes,
+)
 from tabsift.sources.outputs import JobOutput
 from tabsift.sources.tables import LAND_USES, PARCELS, SALES, read_stream, read_table
 from tabsift.streaming.sinks import FILES_PER_BATCH, CurrentTable, run_streams
 
-_LATEST_SALES = "parcelid bigint, transaction_date date, logerror double, fips double, taxvaluedollarcnt double"
+_LATEST_SALES = (
+    "parcelid bigint, transaction_date date, logerror double, fips double, taxvaluedollarcnt double"
+)
 _MONTHLY_ERRORS = (
-    "county string, sale_month date, n_sales bigint, errors struct<n: bigint, mean: double, squares: double>"
+    "county string, sale_month date, n_sales bigint, "
+    "errors struct<n: bigint, mean: double, squares: double>"
 )
 
 
@@ -32,7 +40,9 @@ def stream_home_sales_upsert(
     """
     output = JobOutput.open(spark, "stream_home_sales_upsert", out_dir)
     parcels, land_uses = (read_table(spark, data_dir, name) for name in (PARCELS, LAND_USES))
-    homes = located_single_family_homes(parcels, land_uses).select("parcelid", "fips", "taxvaluedollarcnt")
+    homes = located_single_family_homes(parcels, land_uses).select(
+        "parcelid", "fips", "taxvaluedollarcnt"
+    )
     table = _latest_sales_table(spark, output.folder)
 
     def take_in(sales: DataFrame, batch_id: int) -> None:
@@ -46,7 +56,9 @@ def stream_home_sales_upsert(
 
 def read_latest_sales(spark: SparkSession, out_dir: str) -> DataFrame:
     """What ``stream_home_sales_upsert`` has stored so far. Safe to call while it runs."""
-    return _latest_sales_table(spark, out_dir).read().where(F.col("transaction_date") <= LAST_SALE_DAY)
+    return (
+        _latest_sales_table(spark, out_dir).read().where(F.col("transaction_date") <= LAST_SALE_DAY)
+    )
 
 
 def stream_monthly_county_error(
@@ -95,7 +107,11 @@ def _monthly_errors_table(spark: SparkSession, out_dir: str) -> CurrentTable:
 def _last_per_parcel(sales: DataFrame) -> DataFrame:
     """Each parcel's greatest row: the latest day, and on that day the highest error."""
     facts = ", ".join(sales.drop("parcelid").columns)
-    return sales.groupBy("parcelid").agg(F.expr(f"max(struct({facts})) AS last")).select("parcelid", "last.*")
+    return (
+        sales.groupBy("parcelid")
+        .agg(F.expr(f"max(struct({facts})) AS last"))
+        .select("parcelid", "last.*")
+    )
 
 
 def _pool_months(months: DataFrame) -> DataFrame:

@@ -62,14 +62,17 @@ def reusable(df: DataFrame) -> DataFrame:
     return df if is_small(df) else materialize(df)
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet table and return it as stored. An existing path is an error."""
-    df.write.parquet(path)
+def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write a new Parquet table and return it as stored. An existing path is an error.
+
+    With ``partition_by`` each value of that column gets a folder, and the column comes last.
+    """
+    df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def size_in_bytes(df: DataFrame) -> int:
-    """The size that ``explain("cost")`` shows: a table's file size, or a generous guess for a join."""
+    """The size that ``explain("cost")`` shows: of a table's files, or a high guess for a join."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
@@ -83,7 +86,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def literal_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A frame of a few rows, such as fitted values per column, that needs no task to be read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row)) for row in rows]

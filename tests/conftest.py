@@ -25,7 +25,9 @@ def frame(spark):
     """Builds a frame from a schema and rows; bare values are rows of a single column."""
 
     def build(schema, rows):
-        return literal_frame(spark, [row if isinstance(row, tuple) else (row,) for row in rows], schema)
+        return literal_frame(
+            spark, [row if isinstance(row, tuple) else (row,) for row in rows], schema
+        )
 
     return build
 

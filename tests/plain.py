@@ -12,7 +12,9 @@ def nearest_neighbors(keys, points, k):
     rows = []
     for i, key in enumerate(keys):
         order = sorted(range(len(keys)), key=lambda j: (j != i, distances[i, j], keys[j]))
-        rows += [(key, r + 1, keys[j], float(distances[i, j]) ** 0.5) for r, j in enumerate(order[:k])]
+        rows += [
+            (key, r + 1, keys[j], float(distances[i, j]) ** 0.5) for r, j in enumerate(order[:k])
+        ]
     return rows
 
 
@@ -43,19 +45,27 @@ def best_inertia(points, k, restarts=10):
             cost = squared_distances(points, centres).min(axis=1)
             centres = np.vstack([centres, points[rng.choice(len(points), p=cost / cost.sum())]])
         previous = None
-        while not np.array_equal(previous, nearest := squared_distances(points, centres).argmin(axis=1)):
-            centres, previous = np.array([points[nearest == c].mean(axis=0) for c in set(nearest)]), nearest
+        while not np.array_equal(
+            previous, nearest := squared_distances(points, centres).argmin(axis=1)
+        ):
+            centres, previous = np.array(
+                [points[nearest == c].mean(axis=0) for c in set(nearest)]
+            ), nearest
         best = min(best, squared_distances(points, centres).min(axis=1).sum())
     return best
 
 
 def assert_good_kmeans(points, labels, centres):
-    """Rows are with their nearest centre, centres are their members' means, and the fit is near the best."""
-    points, labels, centres = np.asarray(points, float), np.asarray(labels), np.asarray(centres, float)
+    """Rows have their nearest centre, centres are means, and the inertia is near the best."""
+    points, labels, centres = (
+        np.asarray(points, float), np.asarray(labels), np.asarray(centres, float)
+    )
     distances = squared_distances(points, centres)
     assert np.allclose(distances[np.arange(len(points)), labels], distances.min(axis=1))
     for cluster, centre in enumerate(centres):
-        assert (abs(points[labels == cluster].mean(axis=0) - centre) <= 0.01 * np.ptp(points, axis=0)).all()
+        assert (
+            abs(points[labels == cluster].mean(axis=0) - centre) <= 0.01 * np.ptp(points, axis=0)
+        ).all()
     assert distances.min(axis=1).sum() <= 1.1 * best_inertia(points, len(centres))
 
 
@@ -67,7 +77,9 @@ def knn_impute(rows, donors, k):
         gaps = (donors - rows[i]) ** 2
         usable = ~np.isnan(donors[:, j]) & ~np.isnan(gaps).all(axis=1)
         order = np.argsort(np.nanmean(gaps[usable], axis=1), kind="stable")
-        filled[i, j] = donors[usable][order[:k], j].mean() if usable.any() else np.nanmean(donors[:, j])
+        filled[i, j] = (
+            donors[usable][order[:k], j].mean() if usable.any() else np.nanmean(donors[:, j])
+        )
     return filled
 
 
@@ -100,7 +112,9 @@ def iterative_impute(rows, estimator):
             if gaps[:, j].any():
                 others, seen = np.delete(filled, j, axis=1), ~gaps[:, j]
                 centred, mean = others - others[seen].mean(axis=0), filled[seen, j].mean()
-                filled[~seen, j] = mean + centred[~seen] @ estimator(centred[seen], filled[seen, j] - mean)
+                filled[~seen, j] = mean + centred[~seen] @ estimator(
+                    centred[seen], filled[seen, j] - mean
+                )
         if abs(filled - before).sum(axis=1).max() < 1e-3 * np.nanmax(abs(rows)):
             break
     return filled

@@ -25,7 +25,7 @@ def read_pandas(data_dir: str, name: str) -> pd.DataFrame:
 
 
 def keyed_points(frame: Callable, points: Sequence) -> tuple[list[int], DataFrame]:
-    """Keys in no particular order, and a frame of them as ``id`` with the points as ``x0, x1, ...``."""
+    """Shuffled keys, and a frame of them as ``id`` with the points as ``x0, x1, ...``."""
     points = np.asarray(points, float)
     keys = np.random.default_rng(0).permutation(len(points)).tolist()
     schema = "id bigint, " + ", ".join(f"x{i} double" for i in range(points.shape[1]))
@@ -66,7 +66,10 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(f.name, str(f.type.value_type if pa.types.is_list(f.type) else f.type)) for f in table.schema]
+    return [
+        (f.name, str(f.type.value_type if pa.types.is_list(f.type) else f.type))
+        for f in table.schema
+    ]
 
 
 def _sort_key(row: tuple) -> tuple:
@@ -80,5 +83,7 @@ def _close(got: object, wanted: object) -> bool:
     if isinstance(got, (tuple, list)) and isinstance(wanted, (tuple, list)):
         return len(got) == len(wanted) and all(map(_close, got, wanted))
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-7, abs_tol=1e-11) or (got != got and wanted != wanted)
+        return math.isclose(got, wanted, rel_tol=1e-7, abs_tol=1e-11) or (
+            got != got and wanted != wanted
+        )
     return got == wanted

@@ -32,7 +32,11 @@ def assert_clustered(rows, features, cluster="cluster_id", centre="centre"):
 @pytest.fixture(scope="module")
 def members(spark, data_dir):
     """The segmented customers with all of their columns."""
-    return segments.customers_segment(spark, data_dir).toPandas().merge(read_pandas(data_dir, CUSTOMERS))
+    return (
+        segments.customers_segment(spark, data_dir)
+        .toPandas()
+        .merge(read_pandas(data_dir, CUSTOMERS))
+    )
 
 
 def test_segments_are_good_clusters_named_by_their_centres(data_dir, members):
@@ -52,10 +56,16 @@ def test_segments_are_good_clusters_named_by_their_centres(data_dir, members):
 
 def test_customers_from_csv_get_the_same_segments(spark, data_dir, members, tmp_path):
     write_csv(read_table(spark, data_dir, CUSTOMERS).repartition(3), tmp_path / "csv")
-    result = segments.customers_segment(spark, "unused", str(tmp_path / "out"), csv_path=str(tmp_path / "csv"))
-    assert dict(result.select("customer_id", "segment").collect()) == dict(zip(members.customer_id, members.segment))
+    result = segments.customers_segment(
+        spark, "unused", str(tmp_path / "out"), csv_path=str(tmp_path / "csv")
+    )
+    assert dict(result.select("customer_id", "segment").collect()) == dict(
+        zip(members.customer_id, members.segment)
+    )
     assert pd.read_parquet(tmp_path / "out/profile").n_customers.sum() == len(members)
-    assert set(pd.read_parquet(tmp_path / "out/general_segment_tests").feature) == {"age_scaled", "score_scaled"}
+    assert set(pd.read_parquet(tmp_path / "out/general_segment_tests").feature) == {
+        "age_scaled", "score_scaled"
+    }
 
 
 def test_segment_reports_follow_from_the_members(spark, data_dir, members):
@@ -69,13 +79,21 @@ def test_segment_reports_follow_from_the_members(spark, data_dir, members):
     tests = segments.segment_t_tests(spark, data_dir).collect()
     assert len(tests) == 30
     for row in tests:
-        a, b = (members[members.cluster_id == c][row.feature] for c in (row.cluster_a, row.cluster_b))
+        a, b = (
+            members[members.cluster_id == c][row.feature] for c in (row.cluster_a, row.cluster_b)
+        )
         pooled = (a.var(ddof=0) * len(a) + b.var(ddof=0) * len(b)) / (len(a) + len(b) - 2)
-        assert row.statistic == pytest.approx((a.mean() - b.mean()) / (pooled / len(a) + pooled / len(b)) ** 0.5)
+        assert row.statistic == pytest.approx(
+            (a.mean() - b.mean()) / (pooled / len(a) + pooled / len(b)) ** 0.5
+        )
 
     grid = segments.segment_scatter_grid(spark, data_dir)
-    cells = members.groupby(["segment", *[members[c].astype(int) // 5 * 5 for c in PLACE[::-1]]]).age
-    assert_rows(grid, [(name, int(x), int(y), len(ages), ages.mean()) for (name, x, y), ages in cells])
+    cells = members.groupby(
+        ["segment", *[members[c].astype(int) // 5 * 5 for c in PLACE[::-1]]]
+    ).age
+    assert_rows(
+        grid, [(name, int(x), int(y), len(ages), ages.mean()) for (name, x, y), ages in cells]
+    )
 
 
 def test_segments_as_features_keep_every_customer(spark, data_dir, members):
@@ -91,13 +109,17 @@ def test_lines_per_segment(spark, data_dir, members):
     for name, rows in [*members.groupby("segment"), ("all", members)]:
         line = np.polyfit(rows.annual_income, rows.spending_score, 1)
         error = ((np.polyval(line, rows.annual_income) - rows.spending_score) ** 2).mean()
-        expected.append((name, len(rows), *line, 1 - error / rows.spending_score.var(ddof=0), error**0.5))
+        expected.append(
+            (name, len(rows), *line, 1 - error / rows.spending_score.var(ddof=0), error**0.5)
+        )
     assert_rows(segments.regression_per_segment(spark, data_dir).drop("centre"), expected)
 
 
 def test_the_chosen_model_beats_the_line_and_the_parabola(spark, data_dir, tmp_path):
     result = segments.best_model_per_segment(spark, data_dir, str(tmp_path)).toPandas()
-    reported = pd.read_parquet(tmp_path / "errors").set_index(["segment", "split_name"]).mean_squared_error
+    reported = (
+        pd.read_parquet(tmp_path / "errors").set_index(["segment", "split_name"]).mean_squared_error
+    )
     assert result.predicted_score.notna().all()
     for name, rows in result.groupby("segment"):
         train, validate = (rows[rows.split_name == part] for part in ("train", "validate"))
@@ -105,18 +127,24 @@ def test_the_chosen_model_beats_the_line_and_the_parabola(spark, data_dir, tmp_p
         assert rows.model_kind.nunique() == 1 and reported[name, "validate"] == pytest.approx(error)
         for degree in (1, 2):
             curve = np.polyfit(train.annual_income, train.spending_score, degree)
-            assert error <= ((np.polyval(curve, validate.annual_income) - validate.spending_score) ** 2).mean() + 1e-6
+            assert error <= (
+                (np.polyval(curve, validate.annual_income) - validate.spending_score) ** 2
+            ).mean() + 1e-6
 
 
 def test_the_tree_holds_up_on_held_out_customers(spark, data_dir, members, tmp_path):
     result = segments.segment_decision_tree(spark, data_dir, str(tmp_path)).toPandas()
-    result = result.merge(members, on=["customer_id", "segment"]).fillna({"transportation": "unknown"})
+    result = result.merge(members, on=["customer_id", "segment"]).fillna(
+        {"transportation": "unknown"}
+    )
     assert len(result) == len(members)
     train, test = (result[result.split_name == part] for part in ("train", "test"))
     guesses = train.groupby("transportation").segment.agg(lambda names: names.mode()[0])
     accuracy = (test.predicted_segment == test.segment).mean()
     assert accuracy >= (test.transportation.map(guesses) == test.segment).mean() - 0.1
-    assert json.loads((tmp_path / "accuracy.json").read_text())["test_accuracy"] == pytest.approx(accuracy)
+    assert json.loads(
+        (tmp_path / "accuracy.json").read_text()
+    )["test_accuracy"] == pytest.approx(accuracy)
 
 
 def test_elbow_and_sweep(spark, data_dir, members):
@@ -136,7 +164,9 @@ def test_customer_study_labels_train_four_ways(spark, data_dir, tmp_path):
     result = clusters.customers_cluster_study(spark, data_dir, str(tmp_path)).toPandas()
     train = result[result.split_name == "train"]
     assert result.drop(train.index).iloc[:, 4:].isna().all(axis=None)
-    for points, labels in ((train[PLACE], train.cluster_id), (scaled(train[PLACE]), train.scaled_cluster)):
+    for points, labels in (
+        (train[PLACE], train.cluster_id), (scaled(train[PLACE]), train.scaled_cluster)
+    ):
         distances = plain.squared_distances(points, points.groupby(labels).mean())
         assert (distances.argmin(axis=1) == labels).mean() >= 0.98
         assert distances.min(axis=1).sum() <= 1.1 * plain.best_inertia(points, 5)
@@ -146,14 +176,20 @@ def test_customer_study_labels_train_four_ways(spark, data_dir, tmp_path):
     sizes = {path.name: len(pd.read_parquet(path)) for path in tmp_path.iterdir() if path.is_dir()}
     assert sizes["scaled_inertia"] == sizes["unscaled_inertia"] == 10
     assert sizes["scaled_labels"] == sizes["unscaled_labels"] == 4 * len(train)
-    assert sizes["neighbor_distances"] == sizes["train_scaled"] == len(train)
+    assert (sizes["neighbor_distances"], sizes["scaled_sets"]) == (len(train), len(result))
     assert pd.read_parquet(tmp_path / "unscaled_versus_scaled").n_rows.sum() == len(train)
 
 
 def test_flower_clusters(spark, data_dir, tmp_path):
     flowers = read_pandas(data_dir, FLOWERS)
-    flowers.rename(columns=lambda name: name.title().replace("_", ".")).to_parquet(tmp_path / f"{FLOWERS}.parquet")
-    result = study.flowers_cluster_study(spark, str(tmp_path), str(tmp_path / "out")).toPandas().merge(flowers)
+    flowers.rename(columns=lambda name: name.title().replace("_", ".")).to_parquet(
+        tmp_path / f"{FLOWERS}.parquet"
+    )
+    result = (
+        study.flowers_cluster_study(spark, str(tmp_path), str(tmp_path / "out"))
+        .toPandas()
+        .merge(flowers)
+    )
     assert len(result) == len(flowers.dropna(subset=study.THREE_FEATURES))
     assert_clustered(result, study.PETALS)
     assert_clustered(result, study.THREE_FEATURES, "three_feature_cluster", "three_feature_centre")
@@ -169,7 +205,11 @@ def test_flower_clusters(spark, data_dir, tmp_path):
 
 
 def test_parcel_clusters_and_their_errors(spark, data_dir):
-    parcels = kmeans_parcels(spark, data_dir).toPandas().merge(read_pandas(data_dir, PARCELS), how="right")
+    parcels = (
+        kmeans_parcels(spark, data_dir)
+        .toPandas()
+        .merge(read_pandas(data_dir, PARCELS), how="right")
+    )
     complete = parcels.dropna(subset=list(SCALED_NAMES))
     assert parcels.drop(complete.index).iloc[:, 1:6].isna().all(axis=None)
     assert np.allclose(complete[list(SCALED_NAMES.values())], scaled(complete[list(SCALED_NAMES)]))
@@ -178,7 +218,11 @@ def test_parcel_clusters_and_their_errors(spark, data_dir):
     sales = read_pandas(data_dir, SALES).dropna(subset="logerror").merge(complete)
     expected = []
     for cluster, n_parcels in complete.cluster_id.value_counts().items():
-        a, b = sales.logerror[sales.cluster_id == cluster], sales.logerror[sales.cluster_id != cluster]
+        a, b = sales.logerror[sales.cluster_id == cluster], sales.logerror[
+            sales.cluster_id != cluster
+        ]
         statistic = (a.mean() - b.mean()) / np.hypot(a.sem(), b.sem())
         expected.append((int(cluster), n_parcels, len(a), a.mean(), b.mean(), statistic))
-    assert_rows(home_cluster_error_tests(spark, data_dir).drop("centre", "p_value", "reject"), expected)
+    assert_rows(
+        home_cluster_error_tests(spark, data_dir).drop("centre", "p_value", "reject"), expected
+    )

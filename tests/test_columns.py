@@ -29,10 +29,14 @@ def test_columns_are_chosen_by_type_and_name(frame):
     assert columns.categorical_columns(df) == ["kind", "ok"]
     assert columns.columns_ending_with(df, "_capped") == ["x_capped"]
     predictors, target = columns.split_features_target(df, "size.m", key=["id"])
-    assert (predictors.columns, target.columns) == (["id", "kind", "ok", "x_capped"], ["id", "size.m"])
+    assert (predictors.columns, target.columns) == (
+        ["id", "kind", "ok", "x_capped"], ["id", "size.m"]
+    )
 
 
 def test_melting_skips_missing_cells_and_takes_any_name(frame):
     df = frame("`a.b` int, `null %` float, value double", [(1, math.nan, None), (None, 2.0, 3.0)])
-    assert_rows(columns.melt_numbers(df, df.columns), [("a.b", 1.0), ("null %", 2.0), ("value", 3.0)])
+    assert_rows(
+        columns.melt_numbers(df, df.columns), [("a.b", 1.0), ("null %", 2.0), ("value", 3.0)]
+    )
     assert columns.nan_to_null(df).dtypes == df.dtypes

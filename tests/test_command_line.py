@@ -12,7 +12,9 @@ def test_help_lists_every_job(capsys):
 
 
 def test_a_job_runs_with_its_parameters(spark, data_dir, tmp_path):
-    paths = ["--data-dir", data_dir, "--out-dir", f"{tmp_path}/out", "--result", f"{tmp_path}/result"]
+    paths = [
+        "--data-dir", data_dir, "--out-dir", f"{tmp_path}/out", "--result", f"{tmp_path}/result"
+    ]
     main(["cut_bins", *paths, "--age-bins", "0", "5", "50.5"])
     assert set(pd.read_parquet(tmp_path / "result").age_bin) == {"(5, 50.5]", None}
     counts = pd.read_parquet(tmp_path / "out/age_bin_counts").set_index("bin_label").n_values

@@ -8,7 +8,9 @@ from tests.support import assert_rows, keyed_points
 
 
 def labels(df, eps, min_samples):
-    return dbscan(df, "id", df.columns[1:], eps, min_samples).select("id", "cluster_id", "point_kind")
+    return dbscan(df, "id", df.columns[1:], eps, min_samples).select(
+        "id", "cluster_id", "point_kind"
+    )
 
 
 def test_points_on_a_line(frame):
@@ -38,4 +40,6 @@ def test_components_of_a_long_path_and_a_hub(frame, any_size):
     groups = {}
     for node, component in connected_components(frame("a bigint, b bigint", edges)).collect():
         groups.setdefault(component, []).append(node)
-    assert sorted(map(sorted, groups.values())) == [list(range(200)), list(range(1000, 1100)), [5000]]
+    assert sorted(map(sorted, groups.values())) == [
+        list(range(200)), list(range(1000, 1100)), [5000]
+    ]

@@ -19,9 +19,13 @@ def test_scaling_uses_the_fitted_range_without_clipping(frame):
 
 def test_indicators_are_sorted_and_zero_for_null_or_unseen(frame):
     schema = "id int, sex string, size int"
-    encoder = OneHotEncoder.fit(frame(schema, [(1, "male", 10), (2, "Male", 9), (3, "F.", None)]), ["sex", "size"])
+    encoder = OneHotEncoder.fit(
+        frame(schema, [(1, "male", 10), (2, "Male", 9), (3, "F.", None)]), ["sex", "size"]
+    )
     other = frame(schema, [(1, "male", 9), (2, None, 3)])
-    assert encoder.transform(other).columns == ["id", "sex_F.", "sex_Male", "sex_male#2", "size_9", "size_10"]
+    assert encoder.transform(other).columns == [
+        "id", "sex_F.", "sex_Male", "sex_male#2", "size_9", "size_10"
+    ]
     assert_rows(encoder.transform(other), [(1, 0, 0, 1, 1, 0), (2, 0, 0, 0, 0, 0)])
     assert_rows(encoder.drop_first().transform(other), [(1, 0, 1, 0), (2, 0, 0, 0)])
     assert_rows(other.select(encoder.hot_labels()), [(["sex_male", "size_9"],), ([],)])
@@ -48,9 +52,13 @@ def test_exact_split_depends_on_the_seed_alone(spark, any_size):
     assert sizes(first.where("id < 1000"))["test"] == pytest.approx(200, abs=50)
 
 
-@pytest.mark.parametrize("n_rows, expected", [(0, {}), (1, {"test": 1}), (2, {"validate": 1, "test": 1})])
+@pytest.mark.parametrize(
+    "n_rows, expected", [(0, {}), (1, {"test": 1}), (2, {"validate": 1, "test": 1})]
+)
 def test_tiny_tables_split(spark, n_rows, expected):
-    assert sizes(split_exactly(spark.range(n_rows), holding_out(0.2, 0.3), 1, key=["id"])) == expected
+    assert sizes(
+        split_exactly(spark.range(n_rows), holding_out(0.2, 0.3), 1, key=["id"])
+    ) == expected
 
 
 def test_identical_rows_split_like_any_others(frame, any_size):

@@ -14,7 +14,16 @@ def values(df, column):
 def test_only_real_days_in_the_two_layouts_are_parsed(frame):
     good = ["2017-02-28", "2016/02/29"]
     # Made up for the test: near misses of a valid day.
-    bad = ["2017-02-30", "2017-02/28", "06/15/2017", " 2017-02-28", "2017-02-28\n", "2017-2-8", "", None]
+    bad = [
+        "2017-02-30",
+        "2017-02/28",
+        "06/15/2017",
+        " 2017-02-28",
+        "2017-02-28\n",
+        "2017-2-8",
+        "",
+        None,
+    ]
     parsed = values(frame("day string", good + bad), dates.parse_day("day"))
     assert parsed == [datetime.date(2017, 2, 28), datetime.date(2016, 2, 29)] + [None] * len(bad)
 
@@ -65,5 +74,7 @@ def test_p_values_match_closed_forms(frame):
 
 def test_literals_survive_parsing(spark):
     awkward, number = "it's a \\n ${env:HOME} %_ `x`\n", 0.1 + 0.2
-    row = spark.range(1).selectExpr(sqltext.text(awkward), sqltext.double(number), sqltext.total(["1"] * 3000))
+    row = spark.range(1).selectExpr(
+        sqltext.text(awkward), sqltext.double(number), sqltext.total(["1"] * 3000)
+    )
     assert tuple(row.first()) == (awkward, number, 3000)

@@ -32,7 +32,9 @@ def test_knn_fills_equal_brute_force_for_every_pattern_of_gaps(frame, any_size):
     donors, others = (with_gaps(rng.integers(12, size=(n, 3)), 0.3, rng) for n in (300, 100))
     train = numbered(frame, donors)
     imputer = KnnImputer.fit(train, train.columns[1:], tie_break=["id"])
-    assert np.allclose(as_matrix(imputer.transform(numbered(frame, others))), plain.knn_impute(others, donors, 3))
+    assert np.allclose(
+        as_matrix(imputer.transform(numbered(frame, others))), plain.knn_impute(others, donors, 3)
+    )
 
 
 def test_knn_with_no_gaps_or_no_donors(frame):

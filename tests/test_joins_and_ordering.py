@@ -13,14 +13,17 @@ from tests.support import assert_rows, rows_of
 def skewed(spark):
     """A third of the rows are copies of one row, and some have no key."""
     return spark.range(0, 600, 1, 6).selectExpr(
-        "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 50 != 1 THEN id END AS key", "IF(id % 3 = 0, 0, id) AS fact"
+        "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 50 != 1 THEN id END AS key",
+        "IF(id % 3 = 0, 0, id) AS fact",
     )
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_join_equals_a_plain_join(frame, skewed, any_size, how):
     lookup = frame("key int, name string", [(7, "hot"), (7, "twice"), (8, "cold"), (None, "none")])
-    assert_rows(joins.lookup_join(skewed, lookup, ["key"], how), rows_of(skewed.join(lookup, "key", how)))
+    assert_rows(
+        joins.lookup_join(skewed, lookup, ["key"], how), rows_of(skewed.join(lookup, "key", how))
+    )
 
 
 def test_only_hot_keys_are_spread_and_copied(frame, skewed, as_if_large):
@@ -32,11 +35,16 @@ def test_only_hot_keys_are_spread_and_copied(frame, skewed, as_if_large):
 def test_latest_rows_keep_their_ties(frame, any_size):
     january, june = datetime.date(2017, 1, 1), datetime.date(2017, 6, 1)
     rows = [("a", 1, january), ("b", 1, june), ("b", 1, june), ("c", 2, january), ("d", 3, None)]
-    assert_rows(joins.latest_per_key(frame("note string, key int, day date", rows), ["key"], "day"), rows[1:4])
+    assert_rows(
+        joins.latest_per_key(frame("note string, key int, day date", rows), ["key"], "day"),
+        rows[1:4],
+    )
 
 
 def test_rows_without_a_match_stay(frame):
-    rows, codes = frame("id int, code int", [(1, 5), (2, 999), (3, None)]), frame("code int, text string", [(5, "five")])
+    rows, codes = frame("id int, code int", [(1, 5), (2, 999), (3, None)]), frame(
+        "code int, text string", [(5, "five")]
+    )
     expected = [(1, 5, "five"), (2, 999, None), (3, None, None)]
     assert_rows(joins.describe_codes(rows, [codes]), expected)
     assert_rows(joins.attach_by_key(rows, codes, ["code"]), expected)
@@ -57,6 +65,8 @@ def test_rows_are_numbered_across_partitions(spark, as_if_large):
 
 def test_running_totals_carry_over_between_slices(frame, as_if_large):
     groups = {"big": range(400), "small": range(3), None: range(100)}
-    df = frame("name string, n int", [(name, n) for name, ns in groups.items() for n in ns]).repartition(5)
+    df = frame(
+        "name string, n int", [(name, n) for name, ns in groups.items() for n in ns]
+    ).repartition(5)
     expected = [(name, *pair) for name, ns in groups.items() for pair in zip(ns, accumulate(ns))]
     assert_rows(ordering.running_total(df, ["name"], ["n"], F.col("n"), "total"), expected)

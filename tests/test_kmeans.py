@@ -18,7 +18,9 @@ def test_two_obvious_clusters(frame):
     df = frame("x double, y double", [(10, 0), (10, 2), (0, 0), (0, 2), (None, 1), (math.nan, 1)])
     model = KMeans.fit(df, ["x", "y"], 2)
     assert (model.centres, model.inertia, model.n_points) == ([[0, 1], [10, 1]], 4, 4)
-    labels = [(row.cluster_id, row.centre) for row in model.transform(df, centre="centre").collect()]
+    labels = [
+        (row.cluster_id, row.centre) for row in model.transform(df, centre="centre").collect()
+    ]
     assert labels == [(1, [10, 1])] * 2 + [(0, [0, 1])] * 2 + [(None, None)] * 2
 
 
@@ -28,7 +30,9 @@ def test_fits_are_converged_and_near_the_best(frame, monkeypatch, shape):
     monkeypatch.setattr(kmeans, "SUMMARY_CELLS", 256)
     rng = np.random.default_rng(4)
     width = 14 if shape == "many features" else 2
-    blobs = rng.normal(size=(900, width)) + rng.uniform(0, 20, size=(6, width))[rng.integers(6, size=900)]
+    blobs = rng.normal(size=(900, width)) + rng.uniform(0, 20, size=(6, width))[
+        rng.integers(6, size=900)
+    ]
     points = {
         "uniform": rng.uniform(size=(900, 3)),
         "far outlier": np.vstack([blobs, np.full((1, width), 1e4)]),
@@ -39,7 +43,9 @@ def test_fits_are_converged_and_near_the_best(frame, monkeypatch, shape):
     for model in fit_kmeans(df.repartition(3), df.columns, [2, 5, 9]).values():
         labels = [row.cluster_id for row in model.transform(df).collect()]
         plain.assert_good_kmeans(points, labels, model.centres)
-        assert model.inertia == pytest.approx(plain.squared_distances(points, model.centres).min(axis=1).sum())
+        assert model.inertia == pytest.approx(
+            plain.squared_distances(points, model.centres).min(axis=1).sum()
+        )
 
 
 def test_a_fit_ignores_partitioning_and_the_other_ks(frame):
@@ -59,6 +65,8 @@ def test_a_saved_model_scales_and_labels_new_rows(spark, frame, tmp_path):
     ScaledKMeans.fit(train, {"x": "sx", "y": "sy"}, 2).save(spark, f"{tmp_path}/model.json")
     model = ScaledKMeans.load(spark, f"{tmp_path}/model.json")
     expected = [(9, 2000, 0.9, 2.0, 1, [1.0, 1.0]), (1, None, None, None, None, None)]
-    assert_rows(model.transform(frame("x int, y int", [(9, 2000), (1, None)]).repartition(2)), expected)
+    assert_rows(
+        model.transform(frame("x int, y int", [(9, 2000), (1, None)]).repartition(2)), expected
+    )
     with pytest.raises(ValueError, match="holds a ScaledKMeans"):
         KMeans.load(spark, f"{tmp_path}/model.json")

@@ -11,11 +11,17 @@ from tests.support import assert_rows
 
 
 def test_nan_is_missing_but_blank_text_is_not(frame):
-    df = frame("id int, `x.y` double, note string", [(1, math.nan, ""), (2, None, None), (3, 0.0, "?")])
-    assert_rows(missing.null_mask(df, ["id"]), [(1, True, False), (2, True, True), (3, False, False)])
+    df = frame(
+        "id int, `x.y` double, note string", [(1, math.nan, ""), (2, None, None), (3, 0.0, "?")]
+    )
+    assert_rows(
+        missing.null_mask(df, ["id"]), [(1, True, False), (2, True, True), (3, False, False)]
+    )
     assert_rows(missing.nulls_by_row(df, ["id"]), [(1, 1, 100 / 3), (2, 2, 200 / 3), (3, 0, 0.0)])
     assert [row.feature for row in missing.nulls_by_column(df).collect()] == ["x.y", "note", "id"]
-    assert_rows(missing.placeholder_to_null(missing.drop_null_rows(df, ["x.y"]), "?"), [(3, 0.0, None)])
+    assert_rows(
+        missing.placeholder_to_null(missing.drop_null_rows(df, ["x.y"]), "?"), [(3, 0.0, None)]
+    )
     with pytest.raises(ValueError, match=r"x\.y \(2\)"):
         missing.require_complete(df, ["id", "x.y"])
 
@@ -41,16 +47,25 @@ def test_columns_are_pruned_before_rows(frame):
 
 def test_a_wide_pruned_table_can_be_renamed_and_joined(spark, tmp_path):
     names = [f"c{i}" for i in range(40)]
-    spark.range(3).selectExpr(*[f"nullif(id, 1) AS {name}" for name in names]).write.parquet(str(tmp_path / "wide"))
+    spark.range(3).selectExpr(
+        *[f"nullif(id, 1) AS {name}" for name in names]
+    ).write.parquet(str(tmp_path / "wide"))
     pruned = missing.prune(spark.read.parquet(str(tmp_path / "wide")))
     renamed = rename_columns(pruned, {name: name.upper() + "_new" for name in names})
     assert len(renamed.join(spark.range(3).toDF("C0_new"), "C0_new").collect()) == 2
 
 
 def test_each_column_is_filled_by_its_rule(spark, frame, tmp_path):
-    rows = [(1.0, 1.0, 1, "b", None), (None, 2.0, 2, "a", None), (1.0, 9.0, None, None, None), (1.0, math.nan, 9, None, None)]
+    rows = [
+        (1.0, 1.0, 1, "b", None),
+        (None, 2.0, 2, "a", None),
+        (1.0, 9.0, None, None, None),
+        (1.0, math.nan, 9, None, None),
+    ]
     df = frame("c double, mean double, median int, mode string, none double", rows)
-    Filler.fit(df, {"c": 0.0}, ["mean", "none"], ["median"], ["mode"]).save(spark, f"{tmp_path}/filler.json")
+    Filler.fit(df, {"c": 0.0}, ["mean", "none"], ["median"], ["mode"]).save(
+        spark, f"{tmp_path}/filler.json"
+    )
     filler = Filler.load(spark, f"{tmp_path}/filler.json")
     expected = [
         (1.0, 1.0, 1.0, "b", None, 0),

@@ -7,7 +7,11 @@ from tests.support import assert_rows
 
 def test_lines_per_group_can_reverse_the_overall_trend(frame):
     rows = [("low", 0, 1), ("low", 1, 0), ("high", 10, 11), ("high", 11, 10)]
-    slopes = dict(line_fits(frame("g string, x int, y int", rows), "g", "x", "y").select("g", "slope").collect())
+    slopes = dict(
+        line_fits(frame("g string, x int, y int", rows), "g", "x", "y")
+        .select("g", "slope")
+        .collect()
+    )
     assert slopes == pytest.approx({"low": -1, "high": -1, "all": 99 / 101})
 
 
@@ -18,7 +22,11 @@ def test_lines_through_constant_values(frame):
 
 
 def test_each_group_gets_the_model_that_suits_it(spark, frame, tmp_path):
-    shapes = {"line": lambda x: 3.0 * x, "bowl": lambda x: (x - 60.0) ** 2, "step": lambda x: 9.0 * (x >= 64)}
+    shapes = {
+        "line": lambda x: 3.0 * x,
+        "bowl": lambda x: (x - 60.0) ** 2,
+        "step": lambda x: 9.0 * (x >= 64),
+    }
     schema = "g string, x int, y double"
     df = frame(schema, [(name, x, shape(x)) for name, shape in shapes.items() for x in range(129)])
     fitted = GroupRegressors.fit(df.where("x % 2 = 0"), df.where("x % 2 = 1"), "g", "x", "y")
@@ -33,9 +41,19 @@ def test_each_group_gets_the_model_that_suits_it(spark, frame, tmp_path):
 
 def test_a_saved_tree_answers_for_null_and_unseen_values(spark, frame, tmp_path):
     schema = "ride string, party int, ring boolean, kind string"
-    rows = [("car", 1, True, "rich"), ("bus", 1, None, "thrifty"), ("bus", 5, None, "family"), (None, None, False, "shy")]
-    TreeClassifier.fit(frame(schema, rows * 20), ["ride", "party", "ring"], "kind").save(spark, f"{tmp_path}/tree")
+    rows = [
+        ("car", 1, True, "rich"),
+        ("bus", 1, None, "thrifty"),
+        ("bus", 5, None, "family"),
+        (None, None, False, "shy"),
+    ]
+    TreeClassifier.fit(frame(schema, rows * 20), ["ride", "party", "ring"], "kind").save(
+        spark, f"{tmp_path}/tree"
+    )
     classifier = TreeClassifier.load(spark, f"{tmp_path}/tree")
-    answers = [row.prediction for row in classifier.transform(frame(schema, [*rows, ("boat", 99, None, None)])).collect()]
+    answers = [
+        row.prediction
+        for row in classifier.transform(frame(schema, [*rows, ("boat", 99, None, None)])).collect()
+    ]
     assert answers[:4] == [row[-1] for row in rows]
     assert answers[4] in answers[:4]

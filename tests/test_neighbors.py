@@ -1,4 +1,5 @@
 import math
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -22,7 +23,9 @@ def test_neighbors_equal_brute_force_where_density_varies(frame, any_size, width
         ]
     )
     keys, df = keyed_points(frame, points)
-    assert_rows(nearest_neighbors(df, "id", df.columns[1:], 4), plain.nearest_neighbors(keys, points, 4))
+    assert_rows(
+        nearest_neighbors(df, "id", df.columns[1:], 4), plain.nearest_neighbors(keys, points, 4)
+    )
 
 
 def test_fewer_points_than_neighbors(frame):
@@ -46,14 +49,24 @@ def two_clouds(frame):
     return (
         frame("q0 double, q1 double", list(map(tuple, queries.tolist()))),
         frame("id int, p0 double, p1 double", [(i, *p) for i, p in enumerate(points.tolist())]),
-        [(*q, order[:3].tolist()) for q, order in zip(queries.tolist(), plain.squared_distances(queries, points).argsort())],
+        [
+            (*q, order[:3].tolist())
+            for q, order in zip(
+                queries.tolist(), plain.squared_distances(queries, points).argsort()
+            )
+        ],
     )
 
 
 def test_distant_clouds_are_searched_exactly(two_clouds, monkeypatch):
     monkeypatch.setattr(neighbors, "MIN_PAIRS", 1)
     queries, points, expected = two_clouds
-    assert_rows(nearest_points(queries, points, 2, 3, ["id"]).select("q0", "q1", "neighbors.id"), expected)
+    with mock.patch.object(
+        CellJoin, "narrowed", autospec=True, side_effect=CellJoin.narrowed
+    ) as spy:
+        found = nearest_points(queries, points, 2, 3, ["id"])
+    assert spy.called
+    assert_rows(found.select("q0", "q1", "neighbors.id"), expected)
 
 
 def test_narrowing_spares_most_pairs_of_a_crowded_cell(two_clouds):

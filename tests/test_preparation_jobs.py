@@ -18,7 +18,7 @@ from tabsift.plans.survey import prepare as survey
 from tabsift.sources.csv_files import write_csv
 from tabsift.sources.tables import CUSTOMERS, PARCELS, SCHEMAS, SURVEY, read_table
 from tests import plain
-from tests.support import assert_rows, read_pandas, rows_of, run_sql
+from tests.support import assert_rows, read_pandas, run_sql
 
 
 def upper_fence(values):
@@ -40,7 +40,11 @@ def test_home_features_are_repaired_in_train_only(spark, data_dir, tmp_path):
     assert_held_out(result, 0.2, 0.3)
 
     features = [name for name in result.select_dtypes(float) if name != "logerror"]
-    source = clean.assign(home_age=2017 - clean.year_built).drop_duplicates("parcelid").set_index("parcelid")
+    source = (
+        clean.assign(home_age=2017 - clean.year_built)
+        .drop_duplicates("parcelid")
+        .set_index("parcelid")
+    )
     before, in_train = source.loc[result.parcelid].reset_index(), result.split_name == "train"
     assert list(result.transaction_month) == [day.strftime("%B") for day in before.transaction_date]
     assert result[~in_train][features].equals(before[~in_train][features])
@@ -50,11 +54,17 @@ def test_home_features_are_repaired_in_train_only(spark, data_dir, tmp_path):
     assert len(features) == 13 and (errors.abs().max(skipna=False) < 1e-3 * capped.std()).all()
     assert "?" not in set(result[in_train].county_zoning_code)
 
-    predictors, target = (pd.read_parquet(tmp_path / f"test_{part}") for part in ("predictors", "target"))
+    predictors, target = (
+        pd.read_parquet(tmp_path / part / "split_name=test") for part in ("predictors", "target")
+    )
     assert not {"logerror", "parcelid"} & set(predictors)
     assert len(predictors.merge(target, on="row_id")) == (result.split_name == "test").sum()
-    caps, imputer = Fences.load(spark, f"{tmp_path}/caps.json"), IterativeImputer.load(spark, f"{tmp_path}/imputer.json")
-    repaired = imputer.transform(caps.cap(spark.read.parquet(f"{tmp_path}/test_predictors")))
+    caps, imputer = Fences.load(spark, f"{tmp_path}/caps.json"), IterativeImputer.load(
+        spark, f"{tmp_path}/imputer.json"
+    )
+    repaired = imputer.transform(
+        caps.cap(spark.read.parquet(f"{tmp_path}/predictors/split_name=test"))
+    )
     assert repaired.toPandas()[features].notna().all(axis=None)
 
 
@@ -63,14 +73,18 @@ def test_cleaning_names_the_column_that_it_lacks(spark, data_dir):
     with pytest.raises(ValueError, match="not in the table: taxamount"):
         homes.clean_home_sales(sales.drop("taxamount"))
     with pytest.raises(ValueError, match="too sparse: yearbuilt"):
-        homes.clean_home_sales(sales.withColumn("yearbuilt", F.expr("IF(id % 2 = 0, yearbuilt, NULL)")))
+        homes.clean_home_sales(
+            sales.withColumn("yearbuilt", F.expr("IF(id % 2 = 0, yearbuilt, NULL)"))
+        )
 
 
 def test_imputed_parcels_follow_the_row_by_row_procedure(spark, data_dir):
     features = list(gaps.IMPUTED_FEATURES)
     result = gaps.impute_iterative(spark, data_dir).toPandas().set_index("parcelid")
     source = read_pandas(data_dir, PARCELS).set_index("parcelid")[features]
-    errors = result.loc[source.index, features] - plain.iterative_impute(source, plain.bayesian_ridge)
+    errors = result.loc[source.index, features] - plain.iterative_impute(
+        source, plain.bayesian_ridge
+    )
     assert (errors.abs().max(skipna=False) < 1e-6 * source.std()).all()
     assert (result.n_missing[source.index] == source.isna().sum(axis=1)).all()
 
@@ -83,7 +97,7 @@ def test_prepared_survey(spark, data_dir, tmp_path):
     n_rows = len(dense.dropna(thresh=round(0.75 * dense.shape[1])))
     counts = json.loads((tmp_path / "out/set_aside_counts.json").read_text())
     assert counts["unreadable"] > 0 and len(prepared) + sum(counts.values()) == n_rows
-    assert set(pd.read_parquet(tmp_path / "out/train")) > set(dense)
+    assert set(pd.read_parquet(tmp_path / "out/sets/split_name=train")) > set(dense)
     assert_held_out(prepared, 0.2, 0.25)
     assert prepared.gender.notna().all()
 
@@ -94,21 +108,25 @@ def test_prepared_survey(spark, data_dir, tmp_path):
 
 
 def test_survey_from_csv_fails_when_a_needed_column_is_sparse(spark, data_dir, tmp_path):
-    write_csv(read_table(spark, data_dir, SURVEY).withColumn("age", F.lit(math.nan)), tmp_path / "sheet")
+    write_csv(
+        read_table(spark, data_dir, SURVEY).withColumn("age", F.lit(math.nan)), tmp_path / "sheet"
+    )
     with pytest.raises(ValueError, match="too sparse: age"):
         survey.survey_prepare(spark, data_dir, csv_path=str(tmp_path / "sheet"))
 
 
 @pytest.mark.parametrize("own_fences", [False, True])
 def test_prepared_customers(spark, data_dir, tmp_path, own_fences):
-    result = customers.customers_prepare(spark, data_dir, str(tmp_path), scale=True, own_fences=own_fences)
+    result = customers.customers_prepare(
+        spark, data_dir, str(tmp_path), scale=True, own_fences=own_fences
+    )
     left = read_pandas(data_dir, CUSTOMERS)
     for name in ("age", "spending_score", "annual_income"):
         measure = left[name if own_fences else "annual_income"]
         left = left[left[name].between(-upper_fence(-measure), upper_fence(measure), "neither")]
     expected = left[["customer_id", *customers.FEATURES]].assign(is_male=left.gender == "Male")
     assert_rows(result.drop("split_name"), expected.astype(int).to_numpy().tolist())
-    train = pd.read_parquet(tmp_path / "train_scaled").drop(columns="customer_id")
+    train = pd.read_parquet(tmp_path / "scaled_sets/split_name=train").drop(columns="customer_id")
     assert len(train) == math.floor(0.75 * math.floor(0.8 * len(left)))
     assert (train.min() == 0).all() and (train.max() == 1).all()
 
@@ -125,9 +143,13 @@ def test_parcel_splits(spark, data_dir, tmp_path):
     parcels = read_pandas(data_dir, PARCELS)
     exact = splits.train_validate_test_split(spark, data_dir, str(tmp_path)).toPandas()
     assert_held_out(exact, 0.2, 0.3)
-    assert json.loads((tmp_path / "sizes.json").read_text()) == exact.split_name.value_counts().to_dict()
-    test = pd.read_parquet(tmp_path / "test")
-    assert list(test) == list(parcels) and set(test.parcelid) == set(exact.parcelid[exact.split_name == "test"])
+    assert json.loads(
+        (tmp_path / "sizes.json").read_text()
+    ) == exact.split_name.value_counts().to_dict()
+    test = pd.read_parquet(tmp_path / "sets/split_name=test")
+    assert list(test) == list(parcels) and set(test.parcelid) == set(
+        exact.parcelid[exact.split_name == "test"]
+    )
     stable = splits.approx_stable_split(spark, data_dir).toPandas()
     assert sorted(stable.parcelid) == sorted(exact.parcelid) == sorted(parcels.parcelid)
     shares = stable.split_name.value_counts(normalize=True).to_dict()
@@ -139,11 +161,17 @@ def test_estimates_are_within_their_bounds(spark, data_dir):
 
     def assert_near(values, p, estimate):
         slack = 0.001 * len(values) + 1
-        assert (values < estimate).sum() - slack <= p * len(values) <= (values <= estimate).sum() + slack
+        assert (
+            (values < estimate).sum() - slack
+            <= p * len(values)
+            <= (values <= estimate).sum() + slack
+        )
 
     for row in profile.approx_describe(spark, data_dir).where("n_values > 0").collect():
         values = parcels[row.feature].dropna()
-        assert (row.n_values, row.mean, row.max_value) == pytest.approx((len(values), values.mean(), values.max()))
+        assert (row.n_values, row.mean, row.max_value) == pytest.approx(
+            (len(values), values.mean(), values.max())
+        )
         for p, estimate in ((0.25, row.q1), (0.5, row.median), (0.75, row.q3)):
             assert_near(values, p, estimate)
     for row in outliers.approx_outlier_counts(spark, data_dir).where("n_values > 0").collect():
@@ -154,4 +182,7 @@ def test_estimates_are_within_their_bounds(spark, data_dir):
 
 
 def test_table_shapes(spark, data_dir):
-    assert_rows(profile.table_shapes(spark, data_dir), [(n, *read_pandas(data_dir, n).shape) for n in SCHEMAS])
+    assert_rows(
+        profile.table_shapes(spark, data_dir),
+        [(n, *read_pandas(data_dir, n).shape) for n in SCHEMAS],
+    )

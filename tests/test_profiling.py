@@ -15,7 +15,10 @@ def counts(report):
 
 
 def test_describe_covers_empty_single_and_constant_columns(frame):
-    df = frame("none double, one int, flat double", [(None, 3, 0.1), (math.nan, None, 0.1), (None, None, 0.1)])
+    df = frame(
+        "none double, one int, flat double",
+        [(None, 3, 0.1), (math.nan, None, 0.1), (None, None, 0.1)],
+    )
     expected = [
         ("none", 0, *[None] * 8),
         ("one", 1, 3.0, None, *[3.0] * 5, 0.0),
@@ -27,12 +30,22 @@ def test_describe_covers_empty_single_and_constant_columns(frame):
 
 
 def test_group_stats_skip_missing_groups_and_values(frame):
-    df = frame("g string, x double", [("a", 1.0), ("a", math.nan), ("a", 3.0), ("b", None), (None, 9.0)])
-    assert_rows(group_stats(df, ["g"], ["x"]), [("a", 3, 2.0, 1.0, 3.0), ("b", 1, None, None, None)])
+    df = frame(
+        "g string, x double", [("a", 1.0), ("a", math.nan), ("a", 3.0), ("b", None), (None, 9.0)]
+    )
+    assert_rows(
+        group_stats(df, ["g"], ["x"]), [("a", 3, 2.0, 1.0, 3.0), ("b", 1, None, None, None)]
+    )
 
 
 def test_the_smallest_value_wins_a_tie_for_the_mode(frame):
-    rows = [("b", 10, None), ("a", 9, None), ("b", 10, math.nan), ("a", 9, None), *[(None, None, None)] * 3]
+    rows = [
+        ("b", 10, None),
+        ("a", 9, None),
+        ("b", 10, math.nan),
+        ("a", 9, None),
+        *[(None, None, None)] * 3,
+    ]
     df = frame("word string, n bigint, none double", rows)
     expected = [("word", None, "a", 2), ("n", 9.0, None, 2), ("none", None, None, 0)]
     assert_rows(frequencies.column_modes(df, df.columns), expected)
@@ -40,15 +53,22 @@ def test_the_smallest_value_wins_a_tie_for_the_mode(frame):
 
 @pytest.mark.parametrize("exact", [True, False])
 def test_distinct_counts_tell_large_integers_apart_but_not_zeros(frame, exact):
-    df = frame("big bigint, zero double, none string", [(2**60, 0.0, None), (2**60 + 1, -0.0, None)])
-    assert_rows(frequencies.distinct_counts(df, df.columns, exact), [("big", 2, 2), ("zero", 2, 1), ("none", 0, 0)])
+    df = frame(
+        "big bigint, zero double, none string", [(2**60, 0.0, None), (2**60 + 1, -0.0, None)]
+    )
+    assert_rows(
+        frequencies.distinct_counts(df, df.columns, exact),
+        [("big", 2, 2), ("zero", 2, 1), ("none", 0, 0)],
+    )
 
 
 def test_equal_width_bins_differ_in_their_closed_side(frame):
     df = frame("x int", [0, 1, 2, 10, None])
     assert counts(histograms.binned_counts(df, ["x"])) == [2, 1, 0, 0, 0, 0, 0, 0, 0, 1]
     assert counts(histograms.histogram(df, ["x"])) == [1, 1, 1, 0, 0, 0, 0, 0, 0, 1]
-    assert counts(histograms.cut_counts(frame("x int", range(13)), "x", [0, 7, 9, 11, 11.5])) == [7, 2, 2, 0]
+    assert counts(
+        histograms.cut_counts(frame("x int", range(13)), "x", [0, 7, 9, 11, 11.5])
+    ) == [7, 2, 2, 0]
 
 
 def test_values_on_inexact_edges_fall_as_in_numpy_and_pandas(frame):
@@ -56,7 +76,9 @@ def test_values_on_inexact_edges_fall_as_in_numpy_and_pandas(frame):
     df = frame("x double", sample)
     assert counts(histograms.histogram(df, ["x"], 35)) == list(np.histogram(sample, 35)[0])
     assert counts(histograms.auto_histogram(df, ["x"])) == list(np.histogram(sample, "sturges")[0])
-    assert counts(histograms.binned_counts(df, ["x"], 35)) == list(pd.Series(sample).value_counts(bins=35, sort=False))
+    assert counts(histograms.binned_counts(df, ["x"], 35)) == list(
+        pd.Series(sample).value_counts(bins=35, sort=False)
+    )
 
 
 def test_constant_and_empty_columns_in_bins(frame):
@@ -76,13 +98,17 @@ def test_constant_and_empty_columns_in_bins(frame):
 )
 def test_any_table_can_be_summarised(frame, schema, row, sections):
     parts = summarize(frame(schema, [row]), ["the key"])
-    assert {r.section for r in parts["summary"].collect()} == {"info", "column_nulls", "row_nulls"} | sections
+    assert {r.section for r in parts["summary"].collect()} == {
+        "info", "column_nulls", "row_nulls"
+    } | sections
     assert_rows(parts["head"], [row])
     assert_rows(parts["row_nulls"], [("k", 0, 0.0)])
 
 
 def test_whiskers_stay_outside_the_box(frame, any_size):
-    rows = [("a", x) for x in (1, 2, 3, 4, 100)] + [("b", x) for x in (0, 100, 100, 100)] + [("c", 5)]
+    rows = (
+        [("a", x) for x in (1, 2, 3, 4, 100)] + [("b", x) for x in (0, 100, 100, 100)] + [("c", 5)]
+    )
     expected = [
         ("a", 5, 2.0, 3.0, 4.0, 1.0, 4.0, 0, 1),
         ("b", 4, 75.0, 100.0, 100.0, 75.0, 100.0, 1, 0),
@@ -93,8 +119,14 @@ def test_whiskers_stay_outside_the_box(frame, any_size):
 
 def test_groups_without_spread_have_no_curve_or_interval(frame):
     df = frame("g string, x int", [("wide", 1), ("wide", 3), ("flat", 2), ("flat", 2), ("one", 5)])
-    assert dict(charts.density_curve(df, ["g"], "x").groupBy("g").count().collect()) == {"wide": 100}
-    expected = [("wide", 2, 2.0, 0.0400360155, 3.9599639845), ("flat", 2, 2.0, 2.0, 2.0), ("one", 1, 5.0, None, None)]
+    assert dict(
+        charts.density_curve(df, ["g"], "x").groupBy("g").count().collect()
+    ) == {"wide": 100}
+    expected = [
+        ("wide", 2, 2.0, 0.0400360155, 3.9599639845),
+        ("flat", 2, 2.0, 2.0, 2.0),
+        ("one", 1, 5.0, None, None),
+    ]
     assert_rows(charts.mean_interval(df, ["g"], "x"), expected)
 
 

@@ -41,14 +41,18 @@ AWKWARD_TEXTS = [
 
 def test_csv_round_trip_keeps_any_text(spark, frame, tmp_path):
     rows = [(text, i, i / 3, text) for i, text in enumerate(AWKWARD_TEXTS)]
-    df = frame("note string, id bigint, x double, last string", [*rows, ("", 2**62, math.nan, None)])
+    df = frame(
+        "note string, id bigint, x double, last string", [*rows, ("", 2**62, math.nan, None)]
+    )
     write_csv(df, tmp_path / "out", rows_per_file=2)
     assert_rows(read_csv(spark, tmp_path / "out", df.schema), [*rows, (None, 2**62, None, None)])
 
 
 def test_csv_with_windows_line_ends_and_a_byte_order_mark(spark, tmp_path):
     (tmp_path / "sheet.csv").write_bytes("﻿id,note\r\n1,a\r\n2,\r\n".encode())
-    assert_rows(read_csv(spark, tmp_path / "sheet.csv", "id int, note string"), [(1, "a"), (2, None)])
+    assert_rows(
+        read_csv(spark, tmp_path / "sheet.csv", "id int, note string"), [(1, "a"), (2, None)]
+    )
 
 
 @pytest.mark.parametrize("content", ["b,a\n1,2\n", "a\n1\n", "a,b\n1,many\n"])
@@ -77,7 +81,9 @@ def test_csv_names_that_collide_fail(spark, tmp_path, header):
 @pytest.fixture
 def database(spark):
     """An in-memory database inside the Spark process, which needs no server."""
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    spark._jvm.System.setProperty(
+        "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
+    )
     return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 
 
@@ -87,7 +93,9 @@ def largest_piece(df):
 
 def test_bunched_keys_are_read_in_even_pieces(spark, frame, database):
     keys = [-(2**63), *range(3_000_000_000, 3_000_000_400), 2**63 - 1, None]
-    df = frame("id bigint, note string", [(key, [" a ", "", None][i % 3]) for i, key in enumerate(keys)])
+    df = frame(
+        "id bigint, note string", [(key, [" a ", "", None][i % 3]) for i, key in enumerate(keys)]
+    )
     database.write_table(df.coalesce(1), "notes")
     for pieces in (1, 4, 13):
         read = database.read_table(spark, "notes", "id", pieces)
@@ -106,7 +114,9 @@ def test_a_hot_key_is_cut_by_the_next_column(spark, frame, database):
 
 def test_connection_settings_stay_out_of_logs():
     # Made up for the test.
-    assert "not-a-secret" not in repr(Database("jdbc:x?password=not-a-secret", {"password": "not-a-secret"}))
+    assert "not-a-secret" not in repr(
+        Database("jdbc:x?password=not-a-secret", {"password": "not-a-secret"})
+    )
 
 
 def test_the_cache_is_used_until_its_source_changes(spark, tmp_path):
@@ -127,7 +137,11 @@ def test_the_cache_is_used_until_its_source_changes(spark, tmp_path):
 
 def test_a_failed_attempt_is_not_taken_for_the_cache(spark, tmp_path):
     with pytest.raises(Exception, match="lost"):
-        cached_table(spark, str(tmp_path), lambda: spark.range(1).selectExpr("int(raise_error('lost')) AS id"))
+        cached_table(
+            spark,
+            str(tmp_path),
+            lambda: spark.range(1).selectExpr("int(raise_error('lost')) AS id"),
+        )
     assert cached_table(spark, str(tmp_path), lambda: spark.range(3)).count() == 3
 
 

@@ -9,7 +9,9 @@ from tabsift.operators import hypothesis
 from tabsift.operators.correlation import correlations
 from tests.support import assert_rows
 
-SAMPLES = [("a", float(x)) for x in (1, 2, 3, 4, 5, "nan")] + [("b", float(x)) for x in range(2, 13, 2)]
+SAMPLES = [("a", float(x)) for x in (1, 2, 3, 4, 5, "nan")] + [
+    ("b", float(x)) for x in range(2, 13, 2)
+]
 
 
 def figures(tests, *names):
@@ -35,7 +37,9 @@ def test_a_question_without_two_samples_still_gets_its_rows(frame):
         for question, n_a in (("all", 11), ("none", 0))
         for test in ("levene", "student", "welch")
     ]
-    assert_rows(tests.select("question", "test_name", "n_a", "n_b", "dof", "reject", "chosen"), expected)
+    assert_rows(
+        tests.select("question", "test_name", "n_a", "n_b", "dof", "reject", "chosen"), expected
+    )
 
 
 def test_undefined_tests_are_null(frame):
@@ -45,7 +49,9 @@ def test_undefined_tests_are_null(frame):
     tests = hypothesis.pair_t_tests(df, "g", "x", pairs)
     assert_rows(tests.select("statistic", "dof", "p_value", "reject"), [(None,) * 4] * 4)
     for rows in (df, df.where("g = 'flat'"), df.limit(0)):
-        assert_rows(hypothesis.anova(rows, "g", "x").select("statistic", "p_value", "reject"), [(None,) * 3])
+        assert_rows(
+            hypothesis.anova(rows, "g", "x").select("statistic", "p_value", "reject"), [(None,) * 3]
+        )
     overall = hypothesis.t_tests_against_overall_mean(df, "g", "x")
     assert_rows(overall.select("statistic", "verdict"), [(None, "not significant")] * 3)
 

@@ -23,7 +23,9 @@ class Landing:
         self._files = Path(table_path(self.data_dir, table))
         self._files.mkdir(parents=True)
         for other in {PARCELS, LAND_USES} - {table}:
-            pq.write_table(pq.read_table(table_path(source_dir, other)), table_path(self.data_dir, other))
+            pq.write_table(
+                pq.read_table(table_path(source_dir, other)), table_path(self.data_dir, other)
+            )
 
     def deliver(self, rows):
         pq.write_table(rows, self._files / f"part-{len(list(self._files.iterdir()))}.parquet")
@@ -61,13 +63,19 @@ def test_a_home_is_inserted_updated_and_removed_for_good(spark, data_dir, tmp_pa
     home = jobs()["home_sales_extract"](spark, data_dir).first().parcelid
 
     def after(*sales):
-        records = [{"parcelid": home, "transactiondate": day, "logerror": error} for day, error in sales]
+        records = [
+            {"parcelid": home, "transactiondate": day, "logerror": error} for day, error in sales
+        ]
         landing.deliver(pa.Table.from_pylist(records, landing.rows.schema))
         table = stream_home_sales_upsert(spark, landing.data_dir, landing.out_dir)
         return rows_of(table.select("transaction_date", "logerror"))
 
-    assert after(("2017-03-01", float("nan")), ("2018-02-30", 9.0)) == [(datetime.date(2017, 3, 1), None)]
-    assert after(("2017/06/01", -0.5), ("2017-06-01", None), ("2017-01-01", 7.0)) == [(datetime.date(2017, 6, 1), -0.5)]
+    assert after(("2017-03-01", float("nan")), ("2018-02-30", 9.0)) == [
+        (datetime.date(2017, 3, 1), None)
+    ]
+    assert after(("2017/06/01", -0.5), ("2017-06-01", None), ("2017-01-01", 7.0)) == [
+        (datetime.date(2017, 6, 1), -0.5)
+    ]
     assert after(("2018-01-01", 0.1)) == []
     assert after(("2017-12-31", 0.2)) == []
 
@@ -88,7 +96,9 @@ def test_arriving_customers_get_the_segments_of_the_first_fit(spark, data_dir, t
 
 def test_the_stored_table_folds_its_parts_and_ignores_broken_ones(spark, frame, tmp_path):
     def table():
-        return CurrentTable(spark, str(tmp_path), schema, lambda df: df.groupBy("key").sum("n").toDF("key", "n"), 2)
+        return CurrentTable(
+            spark, str(tmp_path), schema, lambda df: df.groupBy("key").sum("n").toDF("key", "n"), 2
+        )
 
     schema = "key string, n bigint"
     unfinished = tmp_path / "batch-000000000003-whole-unfinished"
