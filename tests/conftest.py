@@ -55,6 +55,15 @@ def as_if_large(spark, monkeypatch):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def many_tasks(spark, as_if_large):
+    """So many tasks that the sample's busiest parcel, with a tenth of the sales, is a hot key."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "24")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 @pytest.fixture(params=["small", "as_if_large"])
 def any_size(request):
     """Runs a test both ways."""

@@ -23,5 +23,5 @@ def test_job_matches_its_sql(spark, data_dir, name):
         "stream_monthly_county_error",
     ],
 )
-def test_job_matches_its_sql_without_broadcasts(spark, data_dir, as_if_large, name):
+def test_job_matches_its_sql_without_broadcasts(spark, data_dir, many_tasks, name):
     assert_matches_sql(jobs()[name](spark, data_dir), data_dir, duckdb_sql(name))

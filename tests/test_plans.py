@@ -59,6 +59,6 @@ def test_fitted_values_are_applied_without_a_shuffle(spark, data_dir, name):
     assert "Exchange" not in plan_of(jobs()[name](spark, data_dir))
 
 
-def test_nothing_is_broadcast_once_the_tables_are_large(spark, data_dir, as_if_large):
+def test_nothing_is_broadcast_once_the_tables_are_large(spark, data_dir, many_tasks):
     plan = plan_of(jobs()["home_transactions_extract"](spark, data_dir))
     assert "Broadcast" not in plan and "_salt" in plan
