@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabsift.functions.missing import number_sql, present_sql
+from tabsift.functions.missing import present_sql
 from tabsift.functions.sqltext import quote, quote_all
-from tabsift.operators.columns import melt_numbers, require_columns
+from tabsift.operators.columns import melt_numbers
 from tabsift.operators.frequencies import for_every_feature
 from tabsift.operators.missing import drop_null_rows
 from tabsift.operators.quantiles import QUARTILES, column_quantiles, sketch_sql
@@ -30,9 +30,11 @@ def table_shape(df: DataFrame) -> DataFrame:
 
 def column_ranges(df: DataFrame, columns: Sequence[str]) -> dict[str, list[float | None]]:
     """Each numeric column's ``[minimum, maximum]``; both are None without values."""
-    require_columns(df, columns)
-    extremes = [f"array(min({number_sql(name)}), max({number_sql(name)}))" for name in columns]
-    return dict(zip(columns, df.selectExpr(*extremes).first())) if columns else {}
+    extremes = (
+        melt_numbers(df, columns).groupBy("feature").agg(F.expr("array(min(value), max(value))"))
+    )
+    found = dict(extremes.collect())
+    return {name: found.get(name, [None, None]) for name in columns}
 
 
 def describe(df: DataFrame, columns: Sequence[str], exact: bool = True) -> DataFrame:

@@ -60,19 +60,10 @@ def distinct_counts(df: DataFrame, columns: Sequence[str], exact: bool = True) -
 
     With ``exact`` off, a fixed-size sketch per column replaces the shuffle of distinct values.
     """
-    if exact:
-        report = _typed_counts(df, columns).groupBy("feature").agg(
-            F.expr("sum(frequency) AS n_values"), F.expr("count(1) AS n_distinct")
-        )
-    else:
-        fields = select_columns(df, columns).schema
-        hashes = {
-            f.name: f"nvl2({present_sql(f)}, xxhash64({quote(f.name)}), NULL)" for f in fields
-        }
-        report = melt(df, hashes).where("value IS NOT NULL").groupBy("feature").agg(
-            F.expr("count(1) AS n_values"),
-            F.expr(f"hll_sketch_estimate(hll_sketch_agg(value, {_SKETCH_BITS})) AS n_distinct"),
-        )
+    if not exact:
+        return _sketched_distinct_counts(select_columns(df, columns))
+    figures = F.expr("sum(frequency) AS n_values"), F.expr("count(1) AS n_distinct")
+    report = _typed_counts(df, columns).groupBy("feature").agg(*figures)
     return for_every_feature(report, columns, ["n_values", "n_distinct"])
 
 
@@ -100,6 +91,17 @@ def fit_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, object]:
     return {feature: next(v for v in slots if v is not None) for feature, *slots in modes}
 
 
+def _sketched_distinct_counts(df: DataFrame) -> DataFrame:
+    """Values are hashed first, since the sketch takes few types and would skip empty text."""
+    hashes = {f.name: f"nvl2({present_sql(f)}, xxhash64({quote(f.name)}), NULL)" for f in df.schema}
+    lines = array(
+        f"struct({text(name)} AS feature, count({quote(name)}) AS n_values, "
+        f"hll_sketch_estimate(hll_sketch_agg({quote(name)}, {_SKETCH_BITS})) AS n_distinct)"
+        for name in hashes
+    )
+    return with_sql(df, hashes).selectExpr(f"{lines} AS lines").selectExpr("inline(lines)")
+
+
 def _typed_modes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     counts = _typed_counts(df, columns)
     slots = ", ".join(counts.drop("feature", "frequency").columns)

@@ -1,14 +1,15 @@
 """Finding, scoring, capping and removing outliers by Tukey fences or by z-score."""
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsift.functions.missing import number_sql
-from tabsift.functions.sqltext import array, double, quote, text, total
+from tabsift.functions.sqltext import double, quote, total
 from tabsift.operators.columns import melt_numbers, with_sql
 from tabsift.operators.describe import describe
 from tabsift.operators.ordering import number_report
@@ -20,6 +21,7 @@ INNER_FENCE = 1.5
 OUTER_FENCE = 3.0
 
 _Q1_Q3 = (0.25, 0.75)
+_LIMITS = "feature string, k double, q1 double, q3 double, lower_fence double, upper_fence double"
 
 
 @dataclass(frozen=True)
@@ -64,24 +66,11 @@ class Fences(Storable):
 
         A missing value gives null, never the fence.
         """
-        return with_sql(
-            df,
-            {
-                name
-                + suffix: f"IF({self._above(name)}, {double(self.upper(name))}, {number_sql(name)})"
-                for name in self.quartiles
-            },
-        )
+        return with_sql(df, {name + suffix: self._capped(name) for name in self.quartiles})
 
     def add_excess(self, df: DataFrame, suffix: str = "_outliers_upper") -> DataFrame:
         """Add how far each value lies above its upper fence: 0 if it does not, null if missing."""
-        return with_sql(
-            df,
-            {
-                name + suffix: f"nvl2({number_sql(name)}, coalesce({self._excess(name)}, 0D), NULL)"
-                for name in self.quartiles
-            },
-        )
+        return with_sql(df, {name + suffix: self._excess(name, "0D") for name in self.quartiles})
 
     def rows_reaching_upper(self, df: DataFrame, column: str) -> DataFrame:
         """The rows whose value lies on or above the upper fence, with that ``upper_fence``."""
@@ -90,12 +79,27 @@ class Fences(Storable):
 
     def count_outliers(self, df: DataFrame, ks: Sequence[float] | None = None) -> DataFrame:
         """Per column and ``k``: quartiles, fences, and how many values lie strictly beyond."""
-        lines = [
-            Fences(self.quartiles, k)._counts(name)
-            for name in self.quartiles
-            for k in ks or [self.k]
-        ]
-        return df.selectExpr(f"{array(lines)} AS lines").selectExpr("inline(lines)")
+        variants = [replace(self, k=k) for k in ks or [self.k]]
+        limits = literal_frame(
+            df.sparkSession,
+            [
+                (c, f.k, *q, f.lower(c), f.upper(c))
+                for c, q in self.quartiles.items()
+                for f in variants
+            ],
+            _LIMITS,
+        )
+        values = melt_numbers(df, list(self.quartiles)).join(F.broadcast(limits), "feature")
+        figures = {
+            "n_values": "count(1)",
+            "n_below": "count_if(value < lower_fence)",
+            "n_above": "count_if(value > upper_fence)",
+        }
+        counts = values.groupBy("feature", "k").agg(
+            *[F.expr(f"{sql} AS {name}") for name, sql in figures.items()]
+        )
+        report = limits.join(F.broadcast(counts), ["feature", "k"], "left").fillna(0, list(figures))
+        return report.select("feature", "k", "n_values", *limits.columns[2:], "n_below", "n_above")
 
     def rank_upper_outliers(self, df: DataFrame) -> DataFrame:
         """The columns that have upper outliers, ranked by how many."""
@@ -131,20 +135,13 @@ class Fences(Storable):
     def _above(self, column: str) -> str:
         return f"{number_sql(column)} > {double(self.upper(column))}"
 
-    def _excess(self, column: str) -> str:
-        return (
-            f"IF({self._above(column)}, {number_sql(column)} - {double(self.upper(column))}, NULL)"
-        )
+    def _capped(self, column: str) -> str:
+        return f"IF({self._above(column)}, {double(self.upper(column))}, {number_sql(column)})"
 
-    def _counts(self, column: str) -> str:
-        q1, q3 = map(double, self.quartiles[column])
-        value, lower = number_sql(column), double(self.lower(column))
-        return (
-            f"struct({text(column)} AS feature, {double(self.k)} AS k, count({value}) AS n_values, "
-            f"{q1} AS q1, {q3} AS q3, {lower} AS lower_fence, "
-            f"{double(self.upper(column))} AS upper_fence, "
-            f"count_if({value} < {lower}) AS n_below, count_if({self._above(column)}) AS n_above)"
-        )
+    def _excess(self, column: str, otherwise: str = "NULL") -> str:
+        upper = self.upper(column)
+        value, fence = quote(column), double(math.inf if upper is None else upper)
+        return f"nanvl(IF({value} <= {fence}, {otherwise}, {value} - {fence}), NULL)"
 
 
 def remove_outliers(

@@ -1,8 +1,9 @@
 """One regression per group: trends that differ between groups, and a best model for each."""
 
-from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import Self
+from itertools import groupby
+from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -51,18 +52,30 @@ def line_fits(df: DataFrame, group: str, x: str, y: str, overall: str = "all") -
     )
 
 
+class Curve(NamedTuple):
+    """One group's model: a polynomial in the predictor scaled to -1..1, plus a level per bin.
+
+    Lines, parabolas and trees all take this form, so one join and one expression score all rows.
+    """
+
+    group: object
+    centre: float
+    half_range: float
+    kind: str = ""
+    terms: Sequence[float] = (0.0, 0.0, 0.0)
+    levels: Sequence[float] = ()
+
+
 @dataclass(frozen=True)
 class GroupRegressors(Storable):
     """For each group, the model of ``y`` from ``x`` that did best on its validation rows.
 
-    Every kind of model has the same form: a polynomial in the predictor scaled to -1..1, plus a
-    level for the predictor's bin. One join and one expression therefore route and score all rows.
     A group that had no training rows gets a level line at the training mean.
     """
 
     group: str
     x: str
-    models: list[list]
+    curves: list[Curve]
     mean: float
 
     @classmethod
@@ -71,19 +84,29 @@ class GroupRegressors(Storable):
 
         The lowest mean squared error on ``validate`` wins; the simpler model on a tie.
         """
-        candidates, mean = _fit_candidates(_points(train, group, x, y))
-        scored = _with_models(_points(validate, group, x, y), candidates)
+        points = _points(train, group, x, y)
+        figures = ("min(_x) AS low", "max(_x) AS high", "sum(_y) AS total", "count(1) AS n")
+        groups = points.groupBy("_group").agg(*map(F.expr, figures)).take(MAX_GROUPS + 1)
+        if not 0 < len(groups) <= MAX_GROUPS:
+            raise ValueError(f"the training rows must form between 1 and {MAX_GROUPS} groups")
+        blanks = [
+            Curve(g._group, (g.low + g.high) / 2, (g.high - g.low) / 2 or 1.0) for g in groups
+        ]
+        candidates = list(_fit_candidates(points, sorted(blanks)))
+
+        scored = _with_curves(_points(validate, group, x, y), candidates)
         errors = scored.groupBy("_group", "_kind").agg(F.expr(f"avg(pow(_y - ({_PREDICTION}), 2))"))
         error = {(name, kind): value for name, kind, value in errors.collect()}
-        best = {}
-        for model in sorted(candidates, key=lambda model: error.get((model[0], model[1]), 0.0)):
-            best.setdefault(model[0], model)
-        return cls(group, x, sorted(best.values()), mean)
+        best = [
+            min(curves, key=lambda curve: error.get((curve.group, curve.kind), 0.0))
+            for _, curves in groupby(candidates, key=lambda curve: curve.group)
+        ]
+        return cls(group, x, best, sum(g.total for g in groups) / sum(g.n for g in groups))
 
     def transform(self, df: DataFrame, prediction: str = "prediction") -> DataFrame:
         """Add ``model_kind`` and the prediction of the row's group; null without the predictor."""
         keyed = with_sql(df, {"_group": quote(self.group), "_x": number_sql(self.x)})
-        return _with_models(keyed, self.models, "left").selectExpr(
+        return _with_curves(keyed, self.curves, "left").selectExpr(
             *map(quote, df.columns),
             "coalesce(_kind, 'linear') AS model_kind",
             f"nvl2(_x, coalesce({_PREDICTION}, {double(self.mean)}), NULL) AS {quote(prediction)}",
@@ -91,64 +114,54 @@ class GroupRegressors(Storable):
 
 
 def _points(df: DataFrame, group: str, x: str, y: str) -> DataFrame:
-    return df.selectExpr(
-        f"{quote(group)} AS _group", f"{number_sql(x)} AS _x", f"{number_sql(y)} AS _y"
-    ).dropna()
+    named = f"{quote(group)} AS _group", f"{number_sql(x)} AS _x", f"{number_sql(y)} AS _y"
+    return df.selectExpr(*named).dropna()
 
 
-def _with_models(points: DataFrame, models: list[list], how: str = "inner") -> DataFrame:
+def _with_curves(points: DataFrame, curves: Sequence[Curve], how: str = "inner") -> DataFrame:
     schema = (
-        f"_group {points.schema['_group'].dataType.simpleString()}, _kind string, "
-        "_centre double, _half_range double, _terms array<double>, _levels array<double>"
-    )
-    return points.join(
-        F.broadcast(literal_frame(points.sparkSession, models, schema)), "_group", how
+        f"_group {points.schema['_group'].dataType.simpleString()}, _centre double, "
+        "_half_range double, _kind string, _terms array<double>, _levels array<double>"
     )
+    table = literal_frame(points.sparkSession, curves, schema)
+    return points.join(F.broadcast(table), "_group", how)
 
 
-def _fit_candidates(points: DataFrame) -> tuple[list[list], float]:
-    """Three models per group, simplest first, and the mean of all targets."""
-    ranges = points.groupBy("_group").agg(F.min("_x"), F.max("_x")).take(MAX_GROUPS + 1)
-    if not 0 < len(ranges) <= MAX_GROUPS:
-        raise ValueError(f"the training rows must form between 1 and {MAX_GROUPS} groups")
-    scales = {name: [(low + high) / 2, (high - low) / 2 or 1.0] for name, low, high in ranges}
-    scaled = _with_models(
-        points, [[name, None, *scale, None, None] for name, scale in scales.items()]
+def _fit_candidates(points: DataFrame, blanks: Sequence[Curve]) -> Iterator[Curve]:
+    """Each group's three models, simplest first, from sums of powers per bin of the predictor."""
+    bins = _with_curves(points, blanks).groupBy("_group", F.expr(_BIN))
+    sums = bins.agg(
+        F.expr(array(f"sum(pow({_Z}, {power}))" for power in range(5))),
+        F.expr(array(f"sum(_y * pow({_Z}, {power}))" for power in range(3))),
     )
-    powers = [f"sum(pow({_Z}, {p}))" for p in range(5)] + [
-        f"sum(_y * pow({_Z}, {p}))" for p in range(3)
-    ]
-    sums = defaultdict(lambda: np.zeros((TREE_BINS, len(powers))))
-    for name, index, values in (
-        scaled.groupBy("_group", F.expr(_BIN)).agg(F.expr(array(powers))).collect()
-    ):
-        sums[name][index] = values
-
-    candidates = []
-    for name, scale in scales.items():
-        of_z, of_y = np.split(sums[name], [5], axis=1)
-        for kind, size in (("linear", 2), ("quadratic", 3)):
-            normal = [of_z.sum(axis=0)[row : row + size] for row in range(size)]
-            terms = np.linalg.lstsq(normal, of_y.sum(axis=0)[:size], rcond=1e-13)[0]
-            candidates.append([name, kind, *scale, np.pad(terms, (0, 3 - size)).tolist(), []])
-        candidates.append(
-            [name, "tree", *scale, [0.0] * 3, _tree_levels(of_z[:, 0], of_y[:, 0], TREE_DEPTH)]
-        )
-    everything = sum(sums.values()).sum(axis=0)
-    return candidates, float(everything[5] / everything[0])
+    of_z = {blank.group: np.zeros((TREE_BINS, 5)) for blank in blanks}
+    of_y = {blank.group: np.zeros((TREE_BINS, 3)) for blank in blanks}
+    for name, index, z_sums, y_sums in sums.collect():
+        of_z[name][index], of_y[name][index] = z_sums, y_sums
+
+    for blank in blanks:
+        z, y = of_z[blank.group], of_y[blank.group]
+        yield blank._replace(kind="linear", terms=_polynomial(z.sum(axis=0), y.sum(axis=0)[:2]))
+        yield blank._replace(kind="quadratic", terms=_polynomial(z.sum(axis=0), y.sum(axis=0)))
+        yield blank._replace(kind="tree", levels=_tree_levels(z[:, 0], y[:, 0], TREE_DEPTH))
+
+
+def _polynomial(z_sums: np.ndarray, y_sums: np.ndarray) -> list[float]:
+    """Solve the normal equations for as many terms as ``y_sums`` has; the other terms are 0."""
+    size = len(y_sums)
+    normal = [z_sums[row : row + size] for row in range(size)]
+    return np.linalg.lstsq(normal, y_sums, rcond=1e-13)[0].tolist() + [0.0] * (3 - size)
 
 
 def _tree_levels(counts: np.ndarray, totals: np.ndarray, depth: int) -> list[float]:
     """Each bin's leaf mean, after splitting the bins where that lowers the squared error most."""
-    n, total = counts.sum(), totals.sum()
     n_left, left = counts.cumsum(), totals.cumsum()
-    allowed = np.flatnonzero((n_left >= MIN_LEAF_ROWS) & (n - n_left >= MIN_LEAF_ROWS))
-    if not depth or not allowed.size:
-        return [float(total / n)] * len(counts)
-    gain = (
-        left[allowed] ** 2 / n_left[allowed] + (total - left[allowed]) ** 2 / (n - n_left[allowed])
-    )
-    cut = allowed[gain.argmax()] + 1
-    return _tree_levels(counts[:cut], totals[:cut], depth - 1) + _tree_levels(
-        counts[cut:], totals[cut:], depth - 1
-    )
+    n_right, right = n_left[-1] - n_left, left[-1] - left
+    cuts = np.flatnonzero((n_left >= MIN_LEAF_ROWS) & (n_right >= MIN_LEAF_ROWS))
+    if not depth or not cuts.size:
+        return [float(left[-1] / n_left[-1])] * len(counts)
+    best = cuts[np.argmax(left[cuts] ** 2 / n_left[cuts] + right[cuts] ** 2 / n_right[cuts])] + 1
+    sides = slice(best), slice(best, None)
+    return [
+        level for side in sides for level in _tree_levels(counts[side], totals[side], depth - 1)
+    ]

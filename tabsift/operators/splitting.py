@@ -61,8 +61,11 @@ def split_exactly(
     for themselves, at the price of one shuffle.
     """
     if key is None:
-        numbered = materialize(number_copies(df, "_copy"))
-        return split_exactly(numbered, sizes, seed, numbered.columns).drop("_copy")
+        # A stored 128-bit digest stands in for the row, so later scans need not read all of it.
+        numbered = number_copies(df, "_copy")
+        digest = {f"_digest{half}": _hash(numbered.columns, half) for half in range(2)}
+        keyed = materialize(with_sql(numbered, digest).drop("_copy"))
+        return split_exactly(keyed, sizes, seed, list(digest)).drop(*digest)
 
     n_rows = df.count()
     sets = {name: size for name, size in sizes(n_rows).items() if size} or {SETS[0]: 0}
@@ -116,13 +119,15 @@ def number_copies(df: DataFrame, name: str) -> DataFrame:
     return few.union(many).selectExpr(*quote_all(df.columns), f"{numbers} AS {quote(name)}")
 
 
+def _hash(columns: Sequence[str], *seeds: int) -> str:
+    # The hash skips nulls, so the flags are what tells (null, 1) from (1, null).
+    cells = [f"{name} IS NULL, {name}" for name in quote_all(columns)]
+    return f"xxhash64({', '.join([*(f'{int(seed)}L' for seed in seeds), *cells])})"
+
+
 def _draw(key: Sequence[str], seed: int, attempt: int = 0) -> str:
     """SQL for a row's draw: a whole number that a double holds exactly."""
-    # The hash skips nulls, so the flags are what tells (null, 1) from (1, null).
-    cells = ", ".join(f"{name} IS NULL, {name}" for name in quote_all(key))
-    return (
-        f"double(shiftrightunsigned(xxhash64({int(seed)}L, {attempt}, {cells}), {64 - _DRAW_BITS}))"
-    )
+    return f"double(shiftrightunsigned({_hash(key, seed, attempt)}, {64 - _DRAW_BITS}))"
 
 
 def _draws_around(

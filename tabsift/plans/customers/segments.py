@@ -68,8 +68,11 @@ class Segmenter(Storable):
 
     def transform(self, customers: DataFrame) -> DataFrame:
         """Add the scaled features, ``cluster_id``, ``centre`` and ``segment``. Works on streams."""
-        labelled = self.clusters.transform(customers)
-        return labelled.withColumn("segment", F.get(F.lit(self.names), "cluster_id"))
+        return self.with_names(self.clusters.transform(customers))
+
+    def with_names(self, df: DataFrame) -> DataFrame:
+        """Add the ``segment`` that each ``cluster_id`` stands for."""
+        return df.withColumn("segment", F.get(F.lit(self.names), "cluster_id"))
 
     def centre_sql(self, cluster: str) -> str:
         """SQL for the centre of the cluster whose number is in the given column."""
@@ -102,8 +105,9 @@ def customers_segment(
     )
     segmenter, members = segment_customers(customers, seed)
     output.model("segmenter", segmenter)
+    profile = group_stats(members, ["cluster_id"], SCALED, size="n_customers")
     output.tables(
-        profile=group_stats(members, ["cluster_id", "segment"], SCALED, size="n_customers"),
+        profile=segmenter.with_names(profile),
         general_segment_tests=_tests(members, ["score_scaled", "age_scaled"], [(0, 2)]),
     )
     return select_columns(members, LABEL_COLUMNS)
@@ -112,8 +116,9 @@ def customers_segment(
 def segment_profile(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each segment's size and the mean, minimum and maximum of every scaled feature."""
     segmenter, members = segment_customers(read_table(spark, data_dir, CUSTOMERS), seed)
-    values = melt_numbers(members, SCALED, keep=["segment", "cluster_id"])
-    return group_stats(values, ["segment", "feature", "cluster_id"], ["value"]).selectExpr(
+    values = melt_numbers(members, SCALED, keep=["cluster_id"])
+    profile = group_stats(values, ["feature", "cluster_id"], ["value"])
+    return segmenter.with_names(profile).selectExpr(
         "segment",
         "feature",
         "cluster_id",

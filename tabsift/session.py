@@ -1,20 +1,20 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+# These apply unless the cluster, spark-submit or the caller has set them.
 RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even when a later step would have reused its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are grouped by column name; keep them hashed for tables of many columns.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
-    # The JVM compiles very long generated methods late or never; do without them instead.
+    # The JVM never compiles a longer generated method, so Spark had better not generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+_START_SETTINGS = {
     # Recording the Python call site of every expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -24,8 +24,9 @@ def build_session(
     app_name: str = "tabsift", master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. The library also works with a session made in any other way."""
-    conf = SparkConf().setAppName(app_name)
-    conf.setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map=_START_SETTINGS | (settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

@@ -1,6 +1,7 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -24,12 +25,17 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files of a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def stamp(spark: SparkSession, path: str) -> str:
     """A text that changes when the file or folder is rewritten, extended or moved."""
     system, location = _locate(spark, path)
-    status, content = system.getFileStatus(location), system.getContentSummary(location)
-    facts = (status.getPath().toString(), status.getModificationTime(), content.getLength())
-    return ":".join(map(str, facts))
+    status = system.getFileStatus(location)
+    return f"{status.getPath().toString()}:{status.getModificationTime()}:{size(spark, path)}"
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -71,18 +77,20 @@ class OwnFolders:
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
-        self._made: list[str] = []
+        self._made: set[str] = set()
 
     def new(self, prefix: str) -> str:
         """A new path that starts with ``prefix``."""
-        self._made.append(f"{prefix}-{uuid.uuid4().hex}")
-        return self._made[-1]
-
-    def keep_newest(self, count: int) -> None:
-        """Remove all but the last ``count`` of the folders handed out."""
-        while len(self._made) > count:
-            system, location = _locate(self._spark, self._made.pop(0))
+        path = f"{prefix}-{uuid.uuid4().hex}"
+        self._made.add(path)
+        return path
+
+    def remove_all_but(self, needed: Iterable[str]) -> None:
+        """Remove the folders handed out so far that are not among the ``needed``."""
+        for path in self._made.difference(needed):
+            system, location = _locate(self._spark, path)
             system.delete(location, True)
+            self._made.remove(path)
 
 
 def _locate(spark: SparkSession, path: str):

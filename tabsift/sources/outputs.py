@@ -24,8 +24,13 @@ class JobOutput:
     folder: str
 
     @classmethod
-    def open(cls, spark: SparkSession, job: str, out_dir: str | None) -> Self:
-        """Use ``out_dir``, or without one a new folder in the application's shared folder."""
+    def open(cls, spark: SparkSession, job: str, out_dir: str | None, resume: bool = False) -> Self:
+        """Use ``out_dir``, or without one a new folder in the application's shared folder.
+
+        Unless the job is to ``resume``, a folder with content is refused before any work is done.
+        """
+        if out_dir and not resume and filesystem.list_names(spark, out_dir):
+            raise FileExistsError(f"{out_dir} is not empty; give each run a folder of its own")
         folder = out_dir or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
         log.info("%s writes to %s", job, folder)
         return cls(spark, str(folder))

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabsift.sources import filesystem
+
 PARCELS = "properties_2017"
 SALES = "predictions_2017"
 CUSTOMERS = "mall_customers"
@@ -74,6 +76,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Read a table as a stream with its declared schema: its files now, and those that follow."""
+    if not filesystem.exists(spark, table_path(data_dir, name)):
+        raise FileNotFoundError(table_path(data_dir, name))
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A stream must be given a folder or a pattern. This pattern fits a single file as well.
     return reader.parquet(table_path(data_dir, "{" + name + "}"))

@@ -27,7 +27,7 @@ def stream_null_profile(
 
     The stream's state is one row of counts. The report is stored as ``null_profile``.
     """
-    output = JobOutput.open(spark, "stream_null_profile", out_dir)
+    output = JobOutput.open(spark, "stream_null_profile", out_dir, resume=True)
     report = column_info(read_stream(spark, data_dir, PARCELS, files_per_batch)).selectExpr(
         "feature",
         "n_rows",
@@ -53,7 +53,7 @@ def stream_survey_validate(
     Accepted answers go to ``clean`` with their years as numbers. The others go to ``quarantine``
     with their raw text and the reason.
     """
-    output = JobOutput.open(spark, "stream_survey_validate", out_dir)
+    output = JobOutput.open(spark, "stream_survey_validate", out_dir, resume=True)
     judged = with_row_status(read_stream(spark, data_dir, SURVEY, files_per_batch))
     routes = {
         "clean": accepted_answers(judged), "quarantine": judged.where("row_status != 'accepted'")

@@ -38,7 +38,7 @@ def stream_home_sales_upsert(
     stored as the marker that keeps older sales from bringing it back. The stored table
     ``latest_sales`` is the only state, so nothing in executor memory grows with the homes.
     """
-    output = JobOutput.open(spark, "stream_home_sales_upsert", out_dir)
+    output = JobOutput.open(spark, "stream_home_sales_upsert", out_dir, resume=True)
     parcels, land_uses = (read_table(spark, data_dir, name) for name in (PARCELS, LAND_USES))
     homes = located_single_family_homes(parcels, land_uses).select(
         "parcelid", "fips", "taxvaluedollarcnt"
@@ -72,7 +72,7 @@ def stream_monthly_county_error(
 
     Each batch is reduced to its moments, which are pooled with those in ``monthly_errors``.
     """
-    output = JobOutput.open(spark, "stream_monthly_county_error", out_dir)
+    output = JobOutput.open(spark, "stream_monthly_county_error", out_dir, resume=True)
     counties = read_table(spark, data_dir, PARCELS).select("parcelid", "fips")
     county = F.coalesce(look_up("fips", COUNTIES), F.lit("other")).alias("county")
     table = _monthly_errors_table(spark, output.folder)

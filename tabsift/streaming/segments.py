@@ -22,7 +22,7 @@ def stream_segment_customers(
     ``model_path`` names a segmenter that ``customers_segment`` saved. Without it, the first run
     fits one on the customers present and saves it, and every restart loads that same one.
     """
-    output = JobOutput.open(spark, "stream_segment_customers", out_dir)
+    output = JobOutput.open(spark, "stream_segment_customers", out_dir, resume=True)
     if model_path is None:
         model_path = output.path("segmenter.json")
         if not filesystem.exists(spark, model_path):

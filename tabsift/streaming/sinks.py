@@ -1,7 +1,8 @@
 """Running streams, and the table in which they keep a result that changes."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,7 +15,7 @@ FILES_PER_BATCH = 10_000
 
 MAX_PARTS = 16
 
-_PART_NAME = re.compile(r"batch-(\d{12})-(whole|change)-\w+")
+_PART_NAME = re.compile(r"to-(?P<last>\d{12})-from-(?P<first>\d+)-\w+")
 
 
 def run_streams(output: JobOutput, interval: str | None, **writers: DataStreamWriter) -> None:
@@ -38,12 +39,21 @@ def append_to(df: DataFrame, path: str) -> DataStreamWriter:
     return df.writeStream.format("parquet").option("path", path)
 
 
+class _Part(NamedTuple):
+    """A folder that holds the merged changes of the batches from ``first`` to ``last``."""
+
+    first: int
+    last: int
+    path: str
+
+
 class CurrentTable:
     """A table on plain Parquet whose rows a stream inserts, updates and removes.
 
     Each batch adds a folder with just its changes, and ``merge`` folds the folders into one row
-    per key on reading. Every ``max_parts`` batches they are folded into a new whole, so a batch
-    does not pay for rewriting the table. A folder counts only once it is complete, and a batch
+    per key on reading. When there are ``max_parts`` of them the newest are folded into one, which
+    takes in a large old folder only once the changes since are as large. A batch therefore does
+    not pay for the size of the table. A folder counts only once it is complete, and a batch
     counts once however often it is replayed.
     """
 
@@ -67,32 +77,38 @@ class CurrentTable:
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Merge in a batch's changes, which have one row per key."""
         parts = self._parts()
-        if batch_id <= max(parts, default=-1):
+        if parts and batch_id <= parts[0].last:
             return
         if len(parts) < self._max_parts:
-            self._write(changes, batch_id, "change")
-        else:
-            self.replace(self._merge(self._scan(parts).unionByName(changes)), batch_id)
-
-    def replace(self, rows: DataFrame, batch_id: int) -> None:
-        """Make these rows the whole table."""
-        self._write(rows, batch_id, "whole")
-        # The parts just superseded stay for those who are still reading them.
-        self._written.keep_newest(self._max_parts + 1)
-
-    def _write(self, rows: DataFrame, batch_id: int, kind: str) -> None:
-        rows.write.parquet(self._written.new(f"{self._folder}/batch-{batch_id:012d}-{kind}"))
-
-    def _parts(self) -> dict[int, str]:
-        """By batch, the last complete whole and the complete changes after it."""
-        parts = {}
+            self._write(changes, batch_id, batch_id)
+            return
+        sizes = [filesystem.size(self._spark, part.path) for part in parts]
+        count = (len(parts) + 1) // 2
+        while count < len(parts) and sizes[count] <= sum(sizes[:count]):
+            count += 1
+        folded = self._merge(self._scan(parts[:count]).unionByName(changes))
+        self.replace(folded, batch_id, since=parts[count - 1].first)
+
+    def replace(self, rows: DataFrame, batch_id: int, since: int = 0) -> None:
+        """Put these rows in place of all that the batches from ``since`` on have written."""
+        before = [part.path for part in self._parts()]
+        # What is superseded now stays until the next time, for those who are still reading it.
+        self._written.remove_all_but([*before, self._write(rows, since, batch_id)])
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> str:
+        path = self._written.new(f"{self._folder}/to-{last:012d}-from-{first}")
+        rows.write.parquet(path)
+        return path
+
+    def _parts(self) -> list[_Part]:
+        """The complete folders that hold every batch exactly once, newest first."""
+        parts = []
         for name in reversed(filesystem.list_names(self._spark, self._folder)):
-            part, path = _PART_NAME.fullmatch(name), f"{self._folder}/{name}"
-            if part and filesystem.is_complete(self._spark, path):
-                parts.setdefault(int(part[1]), path)
-                if part[2] == "whole":
-                    break
+            batches, path = _PART_NAME.fullmatch(name), f"{self._folder}/{name}"
+            needed = batches and (not parts or int(batches["last"]) < parts[-1].first)
+            if needed and filesystem.is_complete(self._spark, path):
+                parts.append(_Part(int(batches["first"]), int(batches["last"]), path))
         return parts
 
-    def _scan(self, parts: dict[int, str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*parts.values())
+    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*[part.path for part in parts])

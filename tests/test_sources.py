@@ -1,5 +1,7 @@
+import contextlib
 import math
 import uuid
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from tabsift.sources.cache import cached_table
 from tabsift.sources.csv_files import infer_csv, read_csv, write_csv
 from tabsift.sources.database import Database
 from tabsift.sources.outputs import JobOutput
-from tabsift.workspace import materialize
+from tabsift.workspace import materialize, shared_folder
 from tests.support import assert_rows, rows_of
 
 # Made up for the test: text that tends to break CSV readers.
@@ -153,9 +155,26 @@ def test_outputs_are_never_replaced(spark, tmp_path):
         output.table("rows", spark.range(1))
     with pytest.raises(FileExistsError):
         output.report("figures", n=1)
-
-
-def test_intermediate_tables_lie_in_the_shared_folder(spark):
-    files = materialize(spark.range(3)).inputFiles()
-    shared = spark.sparkContext.getCheckpointDir().removeprefix("file:")
-    assert files and all(shared in path for path in files)
+    with pytest.raises(FileExistsError, match="not empty"):
+        JobOutput.open(spark, "job", str(tmp_path))
+
+
+def test_intermediate_tables_lie_in_the_folder_that_the_session_names(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    files = materialize(session.range(3)).inputFiles()
+    assert files and all(str(tmp_path) in path for path in files)
+
+
+@pytest.mark.parametrize(
+    "master, allowed", [("local[8]", True), ("yarn", False), ("local-cluster[2,1,1024]", False)]
+)
+def test_only_a_local_session_gets_a_temporary_folder(master, allowed):
+    session = mock.Mock(**{"conf.get.return_value": None, "sparkContext.master": master})
+    session.sparkContext.getCheckpointDir.side_effect = [None, "temporary"]
+    with contextlib.nullcontext() if allowed else pytest.raises(
+        RuntimeError, match="spark.checkpoint.dir"
+    ):
+        shared_folder(session)
+    assert session.sparkContext.setCheckpointDir.called == allowed

@@ -58,6 +58,11 @@ def test_results_do_not_depend_on_order_batches_or_crashes(spark, data_dir, tmp_
     assert_matches_sql(job(spark, landing.data_dir, landing.out_dir), data_dir, duckdb_sql(name))
 
 
+def test_a_table_that_does_not_exist_is_not_taken_for_an_idle_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match=SURVEY):
+        jobs()["stream_survey_validate"](spark, str(tmp_path))
+
+
 def test_a_home_is_inserted_updated_and_removed_for_good(spark, data_dir, tmp_path):
     landing = Landing(data_dir, tmp_path, SALES)
     home = jobs()["home_sales_extract"](spark, data_dir).first().parcelid
@@ -94,17 +99,21 @@ def test_arriving_customers_get_the_segments_of_the_first_fit(spark, data_dir, t
     assert rows_of(known) == rows_of(customers_segment(spark, data_dir))
 
 
-def test_the_stored_table_folds_its_parts_and_ignores_broken_ones(spark, frame, tmp_path):
+def test_the_stored_table_folds_small_parts_and_ignores_broken_ones(spark, frame, tmp_path):
+    schema = "key bigint, n bigint"
+
     def table():
-        return CurrentTable(
-            spark, str(tmp_path), schema, lambda df: df.groupBy("key").sum("n").toDF("key", "n"), 2
-        )
+        return CurrentTable(spark, str(tmp_path), schema, add_up, max_parts=3)
+
+    def add_up(parts):
+        return parts.groupBy("key").sum("n").toDF("key", "n")
 
-    schema = "key string, n bigint"
-    unfinished = tmp_path / "batch-000000000003-whole-unfinished"
+    unfinished = tmp_path / "to-000000000003-from-0-unfinished"
     unfinished.mkdir()
     writer = table()
-    for batch_id in (0, 1, 1, 2, 3, 4, 4, 5, 6):
-        writer.upsert(frame(schema, [("all", 1), (f"batch {batch_id}", 1)]), batch_id)
-    assert_rows(table().read(), [("all", 7), *[(f"batch {i}", 1) for i in range(7)]])
-    assert unfinished.exists() and len(list(tmp_path.iterdir())) == 4
+    writer.upsert(spark.range(20_000).selectExpr("id AS key", "1L AS n"), 0)
+    for batch_id in (1, 1, 2, 3, 3, 4, 5, 6, 7, 8):
+        writer.upsert(frame(schema, [(0, 1), (batch_id, 1)]), batch_id)
+    assert_rows(table().read().where("n > 1"), [(0, 9), *[(key, 2) for key in range(1, 9)]])
+    assert any("to-000000000000-from-0" in path for path in table().read().inputFiles())
+    assert unfinished.exists() and len(list(tmp_path.iterdir())) <= 6
