@@ -8,7 +8,10 @@ similar names, two or three steps are usual.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,15 +33,10 @@ def connected_components(edges: DataFrame, step: int = 0) -> DataFrame:
     both_ways = edges.select("a", "b").union(edges.select("b", "a"))
     blocks = both_ways.repartitionByRange(math.ceil(2 * n_edges / EDGES_PER_TASK), "a", "b")
     merged = materialize(_merge_within_blocks(blocks, step))
-    parents = materialize(
-        merged.groupBy("node").agg(
-            F.expr(f"min_by(component, {_priority('component', step)}) AS parent")
-        )
-    )
-    links = lookup_join(merged, parents, ["node"]).where("component != parent")
-    above = connected_components(
-        links.selectExpr("component AS a", "parent AS b").distinct(), step + 1
-    )
+    lowest = f"min_by(component, {_priority('component', step)}) AS parent"
+    parents = materialize(merged.groupBy("node").agg(F.expr(lowest)))
+    links = lookup_join(merged, parents, ["node"]).selectExpr("component AS a", "parent AS b")
+    above = connected_components(links.where("a != b").distinct(), step + 1)
     labelled = lookup_join(parents, above.withColumnRenamed("node", "parent"), ["parent"], "left")
     return materialize(labelled.selectExpr("node", "coalesce(component, parent) AS component"))
 
@@ -50,10 +48,8 @@ def _priority(node: str, step: int) -> str:
 def _merge_within_blocks(blocks: DataFrame, step: int) -> DataFrame:
     """Per partition, each node with the lowest-priority node that it is connected to there."""
 
-    def merge(batches):
-        import numpy as np
-        import pyarrow as pa
-
+    # A nested function is sent to the executors whole, so they need not have this package.
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = [batch for batch in batches if batch.num_rows]
         if not batches:
             return
@@ -64,6 +60,7 @@ def _merge_within_blocks(blocks: DataFrame, step: int) -> DataFrame:
         order = np.argsort(priority)
         a, b = np.split(np.argsort(order)[ends.indices], 2)
         root = np.arange(len(order))
+        # Hook the higher root of every edge under the lower one, then flatten the trees.
         while (root[a] != root[b]).any():
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
             while (root[root] != root).any():

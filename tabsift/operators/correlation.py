@@ -21,14 +21,11 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     under three rows or a constant column the figures are null.
     """
     pairs = list(combinations(columns, 2))
-    points = df.selectExpr(
-        "inline({})".format(
-            array(
-                f"struct({i} AS pair, {number_sql(a)} AS x, {number_sql(b)} AS y)"
-                for i, (a, b) in enumerate(pairs)
-            )
-        )
-    ).dropna()
+    per_pair = array(
+        f"struct({i} AS pair, {number_sql(a)} AS x, {number_sql(b)} AS y)"
+        for i, (a, b) in enumerate(pairs)
+    )
+    points = df.selectExpr(f"inline({per_pair})").dropna()
     ranks = materialize(_average_ranks(points.unpivot("pair", ["x", "y"], "axis", "value")))
     for axis in "xy":
         of_axis = ranks.where(f"axis = {text(axis)}")

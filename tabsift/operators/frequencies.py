@@ -33,6 +33,11 @@ def distinct_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return cells.selectExpr("feature", f"{number_sql('value')} AS distinct_value").distinct()
 
 
+def distinct_texts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``distinct_numbers`` for columns of any type, with the values as text."""
+    return _melt_as_text(df, columns).toDF("feature", "distinct_value").distinct()
+
+
 def number_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How often each present ``value`` occurs in each numeric column: ``n_values``."""
     return melt_numbers(df, columns).groupBy("feature", "value").agg(F.expr("count(1) AS n_values"))
@@ -40,13 +45,8 @@ def number_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How often each present value, as ``value_text``, occurs in each column: ``n_values``."""
-    fields = select_columns(df, columns).schema
-    cells = melt(
-        df, {f.name: f"string({present_sql(f)})" for f in fields}
-    ).where("value IS NOT NULL")
-    return cells.groupBy("feature", F.expr("value AS value_text")).agg(
-        F.expr("count(1) AS n_values")
-    )
+    cells = _melt_as_text(df, columns).where("value IS NOT NULL")
+    return cells.groupBy("feature", "value").count().toDF("feature", "value_text", "n_values")
 
 
 def ranked_value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -91,6 +91,11 @@ def fit_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, object]:
     return {feature: next(v for v in slots if v is not None) for feature, *slots in modes}
 
 
+def _melt_as_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    fields = select_columns(df, columns).schema
+    return melt(df, {field.name: f"string({present_sql(field)})" for field in fields})
+
+
 def _sketched_distinct_counts(df: DataFrame) -> DataFrame:
     """Values are hashed first, since the sketch takes few types and would skip empty text."""
     hashes = {f.name: f"nvl2({present_sql(f)}, xxhash64({quote(f.name)}), NULL)" for f in df.schema}
@@ -124,8 +129,7 @@ def _typed_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         arrays.append(f"{array(quote_all(same_type))} AS cells{i}")
         slots[f"slot{i}"] = f"get(cells{i}, _at - {len(names)})"
         names += same_type
-    cells = df.selectExpr(*arrays).selectExpr(
-        "*", f"posexplode({array(map(text, names))}) AS (_at, feature)"
-    )
+    each_column = f"posexplode({array(map(text, names))}) AS (_at, feature)"
+    cells = df.selectExpr(*arrays).selectExpr("*", each_column)
     present = with_sql(cells, slots).dropna(how="all", subset=list(slots))
     return present.groupBy("feature", *slots).agg(F.expr("count(1) AS frequency"))

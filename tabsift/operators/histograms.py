@@ -116,13 +116,9 @@ def _count(df: DataFrame, bins: Sequence[_Bins], passes: str) -> DataFrame:
         f"coalesce(only_bin, greatest(0, least({index}, n_bins - 1))) AS bin_index",
         "1 AS n",
     )
-    empty = layout.selectExpr(
-        "feature", "n_bins", f"explode(sequence(0, n_bins - 1, {_BINS_PER_BLOCK})) AS first"
-    ).selectExpr(
-        "feature",
-        f"explode(sequence(first, least(first + {_BINS_PER_BLOCK}, n_bins) - 1)) AS bin_index",
-        "0 AS n",
-    )
+    blocks = layout.selectExpr("*", f"explode(sequence(0, n_bins - 1, {_BINS_PER_BLOCK})) AS first")
+    in_block = f"explode(sequence(first, least(first + {_BINS_PER_BLOCK}, n_bins) - 1))"
+    empty = blocks.selectExpr("feature", f"{in_block} AS bin_index", "0 AS n")
     counts = filled.union(empty).groupBy("feature", "bin_index").agg(F.expr("sum(n) AS n_values"))
     return counts.join(F.broadcast(layout), "feature").selectExpr(
         "feature",

@@ -69,10 +69,12 @@ def spread_hot_keys(
 
 
 def _pieces_of_hot_keys(df: DataFrame, key_hash: str) -> dict[int, int]:
-    """Find the heaviest keys with a fixed-size sketch: one pass over the keys and no shuffle."""
-    n_rows, heaviest = df.selectExpr(
-        "count(1)", f"approx_top_k({key_hash}, {_HOT_KEYS_SOUGHT}, {_KEYS_TRACKED})"
-    ).first()
+    """Find the heaviest keys with a fixed-size sketch, in one pass that shuffles no rows.
+
+    Any lesser skew is left to adaptive execution.
+    """
+    sketch = f"approx_top_k({key_hash}, {_HOT_KEYS_SOUGHT}, {_KEYS_TRACKED})"
+    n_rows, heaviest = df.selectExpr("count(1)", sketch).first()
     per_task = max(HOT_KEY_ROWS, n_rows / shuffle_partitions(df.sparkSession))
     return {hashed: math.ceil(count / per_task) for hashed, count in heaviest if count > per_task}
 
@@ -109,3 +111,14 @@ def latest_per_key(df: DataFrame, key: Sequence[str], time: str) -> DataFrame:
     """
     latest = df.groupBy(*quote_all(key)).agg(F.max(quote(time)).alias(time))
     return select_columns(lookup_join(df, latest, [*key, time], "left_semi"), df.columns)
+
+
+def last_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Exactly one row per key: the greatest by ``order``, then by its other columns; nulls lose.
+
+    Taking the greatest can be repeated on partial results, in any order, with the same outcome.
+    """
+    ranking = [*order, *df.drop(*key, *order).columns]
+    last = F.max(F.struct(*quote_all(ranking))).alias("_last")
+    rows = df.groupBy(*quote_all(key)).agg(last).select(*quote_all(key), "_last.*")
+    return select_columns(rows, df.columns)

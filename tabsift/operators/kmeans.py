@@ -87,10 +87,8 @@ class ScaledKMeans(Storable):
         """Fit both on the rows that have all the features, the keys of ``scaled_names``."""
         complete = df.dropna(subset=[quote(name) for name in scaled_names])
         scaler = MinMaxScaler.fit(complete, scaled_names)
-        features = list(scaled_names.values())
-        return cls(
-            scaler, fit_kmeans(scaler.transform(complete), features, [k], seed, scaled=True)[k]
-        )
+        points, features = scaler.transform(complete), list(scaled_names.values())
+        return cls(scaler, fit_kmeans(points, features, [k], seed, scaled=True)[k])
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the scaled features, ``cluster_id`` and ``centre``; null for incomplete rows."""

@@ -44,12 +44,9 @@ def number_report(report: DataFrame, order: Sequence[str], name: str) -> DataFra
     ``order`` lists SQL expressions to sort by, ascending.
     """
     sort_keys = ", ".join(f"{sql} AS key{i}" for i, sql in enumerate(order))
-    ranked = report.selectExpr(
-        f"sort_array(collect_list(struct({sort_keys}, struct(*) AS line))) AS lines"
-    )
-    return ranked.selectExpr("posexplode(lines)").selectExpr(
-        "col.line.*", f"pos + 1 AS {quote(name)}"
-    )
+    lines = f"sort_array(collect_list(struct({sort_keys}, struct(*) AS line))) AS lines"
+    ranked = report.selectExpr(lines).selectExpr("posexplode(lines)")
+    return ranked.selectExpr("col.line.*", f"pos + 1 AS {quote(name)}")
 
 
 def number_rows(
@@ -77,9 +74,10 @@ def running_total(
     slice, and a group that began in earlier slices carries their totals over. ``order`` must
     tell the rows of a group apart.
     """
-    sliced = materialize(
-        with_sql(df.repartitionByRange(*quote_all(by), *order), {"_slice": "spark_partition_id()"})
-    ).withColumn("_group", F.struct(*quote_all(by)))
+    ranged = df.repartitionByRange(*quote_all(by), *order)
+    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+    # Wrapped in a struct, a null group is a join key like any other.
+    sliced = sliced.withColumn("_group", F.struct(*quote_all(by)))
     earlier_slices = (
         Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     )

@@ -43,9 +43,8 @@ def customers_explore(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear and the rank correlation of every two features, and a test of the latter."""
-    return correlations(
-        _customers(spark, data_dir), FEATURES
-    ).withColumnRenamed("n_rows", "n_customers")
+    report = correlations(_customers(spark, data_dir), FEATURES)
+    return report.withColumnRenamed("n_rows", "n_customers")
 
 
 def histograms(spark: SparkSession, data_dir: str, n_bins: int = 10) -> DataFrame:

@@ -49,7 +49,8 @@ class Database:
         The pieces are ranges of the first numeric column in ``split_by``. The rows of a value
         that is too common for one piece are cut by the next column.
         """
-        return self._read(spark, f"({query}) source_rows", split_by, pieces)
+        subquery = query.strip().removesuffix(";")
+        return self._read(spark, f"({subquery}) source_rows", split_by, pieces)
 
     def write_table(self, df: DataFrame, table: str) -> None:
         """Store a frame as a new table."""
@@ -127,9 +128,8 @@ def _bisect(key: str, edges: Sequence[float], first: int = 0) -> str:
     if not edges:
         return str(first)
     middle = len(edges) // 2
-    below, above = _bisect(key, edges[:middle], first), _bisect(
-        key, edges[middle + 1 :], first + middle + 1
-    )
+    below = _bisect(key, edges[:middle], first)
+    above = _bisect(key, edges[middle + 1 :], first + middle + 1)
     return f"CASE WHEN {key} < {edges[middle]} THEN {below} ELSE {above} END"
 
 

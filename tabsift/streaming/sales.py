@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tabsift.functions.codes import look_up
 from tabsift.functions.moments import moments_sql, pooled_sql, variance_sql
-from tabsift.operators.joins import lookup_join
+from tabsift.operators.joins import last_per_key, lookup_join
 from tabsift.plans.homes.extract import (
     COUNTIES,
     LAST_SALE_DAY,
@@ -105,13 +105,7 @@ def _monthly_errors_table(spark: SparkSession, out_dir: str) -> CurrentTable:
 
 
 def _last_per_parcel(sales: DataFrame) -> DataFrame:
-    """Each parcel's greatest row: the latest day, and on that day the highest error."""
-    facts = ", ".join(sales.drop("parcelid").columns)
-    return (
-        sales.groupBy("parcelid")
-        .agg(F.expr(f"max(struct({facts})) AS last"))
-        .select("parcelid", "last.*")
-    )
+    return last_per_key(sales, ["parcelid"], order=["transaction_date", "logerror"])
 
 
 def _pool_months(months: DataFrame) -> DataFrame:

@@ -45,12 +45,9 @@ def best_inertia(points, k, restarts=10):
             cost = squared_distances(points, centres).min(axis=1)
             centres = np.vstack([centres, points[rng.choice(len(points), p=cost / cost.sum())]])
         previous = None
-        while not np.array_equal(
-            previous, nearest := squared_distances(points, centres).argmin(axis=1)
-        ):
-            centres, previous = np.array(
-                [points[nearest == c].mean(axis=0) for c in set(nearest)]
-            ), nearest
+        while not np.array_equal(previous, centres):
+            previous, nearest = centres, squared_distances(points, centres).argmin(axis=1)
+            centres = np.array([points[nearest == c].mean(axis=0) for c in np.unique(nearest)])
         best = min(best, squared_distances(points, centres).min(axis=1).sum())
     return best
 

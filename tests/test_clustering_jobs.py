@@ -88,9 +88,8 @@ def test_segment_reports_follow_from_the_members(spark, data_dir, members):
         )
 
     grid = segments.segment_scatter_grid(spark, data_dir)
-    cells = members.groupby(
-        ["segment", *[members[c].astype(int) // 5 * 5 for c in PLACE[::-1]]]
-    ).age
+    corners = [members[name].astype(int) // 5 * 5 for name in ("annual_income", "spending_score")]
+    cells = members.groupby(["segment", *corners]).age
     assert_rows(
         grid, [(name, int(x), int(y), len(ages), ages.mean()) for (name, x, y), ages in cells]
     )
@@ -127,9 +126,8 @@ def test_the_chosen_model_beats_the_line_and_the_parabola(spark, data_dir, tmp_p
         assert rows.model_kind.nunique() == 1 and reported[name, "validate"] == pytest.approx(error)
         for degree in (1, 2):
             curve = np.polyfit(train.annual_income, train.spending_score, degree)
-            assert error <= (
-                (np.polyval(curve, validate.annual_income) - validate.spending_score) ** 2
-            ).mean() + 1e-6
+            residuals = np.polyval(curve, validate.annual_income) - validate.spending_score
+            assert error <= (residuals**2).mean() + 1e-6
 
 
 def test_the_tree_holds_up_on_held_out_customers(spark, data_dir, members, tmp_path):

@@ -40,3 +40,8 @@ def test_melting_skips_missing_cells_and_takes_any_name(frame):
         columns.melt_numbers(df, df.columns), [("a.b", 1.0), ("null %", 2.0), ("value", 3.0)]
     )
     assert columns.nan_to_null(df).dtypes == df.dtypes
+
+
+def test_halves_round_to_even(frame):
+    df = frame("x double, n int", [(0.125, 15), (0.375, None), (None, 25)])
+    assert_rows(columns.round_numbers(df, 2), [(0.12, 15), (0.38, None), (None, 25)])

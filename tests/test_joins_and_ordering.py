@@ -41,6 +41,12 @@ def test_latest_rows_keep_their_ties(frame, any_size):
     )
 
 
+def test_a_tie_break_leaves_one_row_per_key(frame):
+    rows = [(9.0, 1, 5), (None, 1, 6), (-1.0, 1, 6), (-1.0, 1, 6), (None, 2, 1)]
+    df = frame("error double, key int, day int", rows)
+    assert_rows(joins.last_per_key(df, ["key"], ["day", "error"]), rows[-2:])
+
+
 def test_rows_without_a_match_stay(frame):
     rows, codes = frame("id int, code int", [(1, 5), (2, 999), (3, None)]), frame(
         "code int, text string", [(5, "five")]
@@ -65,8 +71,7 @@ def test_rows_are_numbered_across_partitions(spark, as_if_large):
 
 def test_running_totals_carry_over_between_slices(frame, as_if_large):
     groups = {"big": range(400), "small": range(3), None: range(100)}
-    df = frame(
-        "name string, n int", [(name, n) for name, ns in groups.items() for n in ns]
-    ).repartition(5)
+    rows = [(name, n) for name, ns in groups.items() for n in ns]
+    df = frame("name string, n int", rows).repartition(5)
     expected = [(name, *pair) for name, ns in groups.items() for pair in zip(ns, accumulate(ns))]
     assert_rows(ordering.running_total(df, ["name"], ["n"], F.col("n"), "total"), expected)

@@ -47,9 +47,8 @@ def test_columns_are_pruned_before_rows(frame):
 
 def test_a_wide_pruned_table_can_be_renamed_and_joined(spark, tmp_path):
     names = [f"c{i}" for i in range(40)]
-    spark.range(3).selectExpr(
-        *[f"nullif(id, 1) AS {name}" for name in names]
-    ).write.parquet(str(tmp_path / "wide"))
+    wide = spark.range(3).selectExpr(*[f"nullif(id, 1) AS {name}" for name in names])
+    wide.write.parquet(str(tmp_path / "wide"))
     pruned = missing.prune(spark.read.parquet(str(tmp_path / "wide")))
     renamed = rename_columns(pruned, {name: name.upper() + "_new" for name in names})
     assert len(renamed.join(spark.range(3).toDF("C0_new"), "C0_new").collect()) == 2

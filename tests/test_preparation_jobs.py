@@ -143,9 +143,8 @@ def test_parcel_splits(spark, data_dir, tmp_path):
     parcels = read_pandas(data_dir, PARCELS)
     exact = splits.train_validate_test_split(spark, data_dir, str(tmp_path)).toPandas()
     assert_held_out(exact, 0.2, 0.3)
-    assert json.loads(
-        (tmp_path / "sizes.json").read_text()
-    ) == exact.split_name.value_counts().to_dict()
+    sizes = json.loads((tmp_path / "sizes.json").read_text())
+    assert sizes == exact.split_name.value_counts().to_dict()
     test = pd.read_parquet(tmp_path / "sets/split_name=test")
     assert list(test) == list(parcels) and set(test.parcelid) == set(
         exact.parcelid[exact.split_name == "test"]

@@ -62,13 +62,20 @@ def test_distinct_counts_tell_large_integers_apart_but_not_zeros(frame, exact):
     )
 
 
+def test_distinct_values_list_missing_cells_once(frame):
+    df = frame("x double, word string", [(0.0, ""), (-0.0, "a"), (math.nan, "a"), (None, None)])
+    assert_rows(frequencies.distinct_numbers(df, ["x"]), [("x", 0.0), ("x", None)])
+    assert_rows(
+        frequencies.distinct_texts(df, ["word"]), [("word", word) for word in ("", "a", None)]
+    )
+
+
 def test_equal_width_bins_differ_in_their_closed_side(frame):
     df = frame("x int", [0, 1, 2, 10, None])
     assert counts(histograms.binned_counts(df, ["x"])) == [2, 1, 0, 0, 0, 0, 0, 0, 0, 1]
     assert counts(histograms.histogram(df, ["x"])) == [1, 1, 1, 0, 0, 0, 0, 0, 0, 1]
-    assert counts(
-        histograms.cut_counts(frame("x int", range(13)), "x", [0, 7, 9, 11, 11.5])
-    ) == [7, 2, 2, 0]
+    between_edges = histograms.cut_counts(frame("x int", range(13)), "x", [0, 7, 9, 11, 11.5])
+    assert counts(between_edges) == [7, 2, 2, 0]
 
 
 def test_values_on_inexact_edges_fall_as_in_numpy_and_pandas(frame):
@@ -98,9 +105,8 @@ def test_constant_and_empty_columns_in_bins(frame):
 )
 def test_any_table_can_be_summarised(frame, schema, row, sections):
     parts = summarize(frame(schema, [row]), ["the key"])
-    assert {r.section for r in parts["summary"].collect()} == {
-        "info", "column_nulls", "row_nulls"
-    } | sections
+    found = {line.section for line in parts["summary"].collect()}
+    assert found == {"info", "column_nulls", "row_nulls"} | sections
     assert_rows(parts["head"], [row])
     assert_rows(parts["row_nulls"], [("k", 0, 0.0)])
 
@@ -119,9 +125,8 @@ def test_whiskers_stay_outside_the_box(frame, any_size):
 
 def test_groups_without_spread_have_no_curve_or_interval(frame):
     df = frame("g string, x int", [("wide", 1), ("wide", 3), ("flat", 2), ("flat", 2), ("one", 5)])
-    assert dict(
-        charts.density_curve(df, ["g"], "x").groupBy("g").count().collect()
-    ) == {"wide": 100}
+    curves = charts.density_curve(df, ["g"], "x")
+    assert dict(curves.groupBy("g").count().collect()) == {"wide": 100}
     expected = [
         ("wide", 2, 2.0, 0.0400360155, 3.9599639845),
         ("flat", 2, 2.0, 2.0, 2.0),

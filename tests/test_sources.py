@@ -108,7 +108,7 @@ def test_bunched_keys_are_read_in_even_pieces(spark, frame, database):
 def test_a_hot_key_is_cut_by_the_next_column(spark, frame, database):
     rows = [(7 if i % 2 else i, i / 7 if i % 9 else None) for i in range(400)]
     database.write_table(frame("id bigint, x double", rows).coalesce(1), "facts")
-    read = database.read_query(spark, 'SELECT * FROM facts WHERE "id" > 0', ["id", "x"], pieces=8)
+    read = database.read_query(spark, 'SELECT * FROM facts WHERE "id" > 0;', ["id", "x"], pieces=8)
     assert_rows(read, rows[1:])
     assert largest_piece(read) <= 1.5 * 400 / 8
     assert database.read_query(spark, 'SELECT * FROM facts WHERE "id" < 0', ["id"]).isEmpty()
