@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 DEFAULT_PIECES = 8
 _FETCH_ROWS = 10_000
 
-# A key range with too many rows is cut into this many, and that is repeated at most so often.
+# A key range with over this many pieces' worth of rows is cut into so many, at most so often.
+_HEAVY = 1.25
 _FAN_OUT = 64
 _REFINEMENTS = 6
 
@@ -75,7 +76,9 @@ class Database:
         for _ in range(_REFINEMENTS):
             spans = self._spans(spark, source, within, key, edges)
             share = sum(span.n_rows for span in spans) / pieces
-            heavy = [span for span in spans if span.n_rows > share and span.low != span.high]
+            heavy = [
+                span for span in spans if span.n_rows > _HEAVY * share and span.low != span.high
+            ]
             if not heavy:
                 break
             edges = sorted({*edges, *(edge for span in heavy for edge in _inner_edges(span))})

@@ -4,6 +4,7 @@ from tabsift import workspace
 from tabsift.operators import components, dbscan, joins, neighbors, proximity, quantiles, splitting
 from tabsift.session import build_session
 from tabsift.workspace import literal_frame
+from tests.odd_tables import write_odd_tables
 from tests.support import sample_dir
 
 
@@ -20,6 +21,13 @@ def data_dir():
     return sample_dir("sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("odd_tables"))
+    write_odd_tables(folder)
+    return folder
+
+
 @pytest.fixture(scope="session")
 def frame(spark):
     """Builds a frame from a schema and rows; bare values are rows of a single column."""

@@ -30,17 +30,17 @@ def assert_clustered(rows, features, cluster="cluster_id", centre="centre"):
 
 
 @pytest.fixture(scope="module")
-def members(spark, data_dir):
+def members(spark, odd_dir):
     """The segmented customers with all of their columns."""
     return (
-        segments.customers_segment(spark, data_dir)
+        segments.customers_segment(spark, odd_dir)
         .toPandas()
-        .merge(read_pandas(data_dir, CUSTOMERS))
+        .merge(read_pandas(odd_dir, CUSTOMERS))
     )
 
 
-def test_segments_are_good_clusters_named_by_their_centres(data_dir, members):
-    assert len(members) == len(read_pandas(data_dir, CUSTOMERS).dropna(subset=FEATURES))
+def test_segments_are_good_clusters_named_by_their_centres(odd_dir, members):
+    assert len(members) == len(read_pandas(odd_dir, CUSTOMERS).dropna(subset=FEATURES))
     assert np.allclose(members[SCALED], scaled(members[list(FEATURES)]))
     assert_clustered(members, SCALED)
     assert dict(zip(members.cluster_id, members.segment)) == segments.SEGMENTS
@@ -54,8 +54,8 @@ def test_segments_are_good_clusters_named_by_their_centres(data_dir, members):
         assert left.pop(name) @ weights >= max(centre @ weights for centre in left.values())
 
 
-def test_customers_from_csv_get_the_same_segments(spark, data_dir, members, tmp_path):
-    write_csv(read_table(spark, data_dir, CUSTOMERS).repartition(3), tmp_path / "csv")
+def test_customers_from_csv_get_the_same_segments(spark, odd_dir, members, tmp_path):
+    write_csv(read_table(spark, odd_dir, CUSTOMERS).repartition(3), tmp_path / "csv")
     result = segments.customers_segment(
         spark, "unused", str(tmp_path / "out"), csv_path=str(tmp_path / "csv")
     )
@@ -68,15 +68,15 @@ def test_customers_from_csv_get_the_same_segments(spark, data_dir, members, tmp_
     }
 
 
-def test_segment_reports_follow_from_the_members(spark, data_dir, members):
+def test_segment_reports_follow_from_the_members(spark, odd_dir, members):
     expected = [
         (name, feature, len(rows), *rows[feature].agg(["mean", "min", "max"]))
         for name, rows in members.groupby("segment")
         for feature in SCALED
     ]
-    assert_rows(segments.segment_profile(spark, data_dir).drop("cluster_id", "centre"), expected)
+    assert_rows(segments.segment_profile(spark, odd_dir).drop("cluster_id", "centre"), expected)
 
-    tests = segments.segment_t_tests(spark, data_dir).collect()
+    tests = segments.segment_t_tests(spark, odd_dir).collect()
     assert len(tests) == 30
     for row in tests:
         a, b = (
@@ -87,7 +87,7 @@ def test_segment_reports_follow_from_the_members(spark, data_dir, members):
             (a.mean() - b.mean()) / (pooled / len(a) + pooled / len(b)) ** 0.5
         )
 
-    grid = segments.segment_scatter_grid(spark, data_dir)
+    grid = segments.segment_scatter_grid(spark, odd_dir)
     corners = [members[name].astype(int) // 5 * 5 for name in ("annual_income", "spending_score")]
     cells = members.groupby(["segment", *corners]).age
     assert_rows(
@@ -95,15 +95,15 @@ def test_segment_reports_follow_from_the_members(spark, data_dir, members):
     )
 
 
-def test_segments_as_features_keep_every_customer(spark, data_dir, members):
-    table = segments.segments_as_features(spark, data_dir).toPandas().set_index("customer_id")
-    assert len(table) == len(read_pandas(data_dir, CUSTOMERS))
+def test_segments_as_features_keep_every_customer(spark, odd_dir, members):
+    table = segments.segments_as_features(spark, odd_dir).toPandas().set_index("customer_id")
+    assert len(table) == len(read_pandas(odd_dir, CUSTOMERS))
     assert table.segment.dropna().to_dict() == dict(zip(members.customer_id, members.segment))
     for name in segments.SEGMENTS.values():
         assert (table["is_" + name.replace("-", "_")] == (table.segment == name)).all()
 
 
-def test_lines_per_segment(spark, data_dir, members):
+def test_lines_per_segment(spark, odd_dir, members):
     expected = []
     for name, rows in [*members.groupby("segment"), ("all", members)]:
         line = np.polyfit(rows.annual_income, rows.spending_score, 1)
@@ -111,11 +111,11 @@ def test_lines_per_segment(spark, data_dir, members):
         expected.append(
             (name, len(rows), *line, 1 - error / rows.spending_score.var(ddof=0), error**0.5)
         )
-    assert_rows(segments.regression_per_segment(spark, data_dir).drop("centre"), expected)
+    assert_rows(segments.regression_per_segment(spark, odd_dir).drop("centre"), expected)
 
 
-def test_the_chosen_model_beats_the_line_and_the_parabola(spark, data_dir, tmp_path):
-    result = segments.best_model_per_segment(spark, data_dir, str(tmp_path)).toPandas()
+def test_the_chosen_model_beats_the_line_and_the_parabola(spark, odd_dir, tmp_path):
+    result = segments.best_model_per_segment(spark, odd_dir, str(tmp_path)).toPandas()
     reported = (
         pd.read_parquet(tmp_path / "errors").set_index(["segment", "split_name"]).mean_squared_error
     )
@@ -125,13 +125,14 @@ def test_the_chosen_model_beats_the_line_and_the_parabola(spark, data_dir, tmp_p
         error = ((validate.predicted_score - validate.spending_score) ** 2).mean()
         assert rows.model_kind.nunique() == 1 and reported[name, "validate"] == pytest.approx(error)
         for degree in (1, 2):
-            curve = np.polyfit(train.annual_income, train.spending_score, degree)
+            determined = min(degree, train.annual_income.nunique() - 1)
+            curve = np.polyfit(train.annual_income, train.spending_score, determined)
             residuals = np.polyval(curve, validate.annual_income) - validate.spending_score
             assert error <= (residuals**2).mean() + 1e-6
 
 
-def test_the_tree_holds_up_on_held_out_customers(spark, data_dir, members, tmp_path):
-    result = segments.segment_decision_tree(spark, data_dir, str(tmp_path)).toPandas()
+def test_the_tree_holds_up_on_held_out_customers(spark, odd_dir, members, tmp_path):
+    result = segments.segment_decision_tree(spark, odd_dir, str(tmp_path)).toPandas()
     result = result.merge(members, on=["customer_id", "segment"]).fillna(
         {"transportation": "unknown"}
     )
@@ -145,21 +146,21 @@ def test_the_tree_holds_up_on_held_out_customers(spark, data_dir, members, tmp_p
     )["test_accuracy"] == pytest.approx(accuracy)
 
 
-def test_elbow_and_sweep(spark, data_dir, members):
-    curve = clusters.kmeans_elbow(spark, data_dir).orderBy("k").collect()
+def test_elbow_and_sweep(spark, odd_dir, members):
+    curve = clusters.kmeans_elbow(spark, odd_dir).orderBy("k").collect()
     assert [(row.k, row.n_points) for row in curve] == [(k, len(members)) for k in range(2, 12)]
     for row in curve:
         distances = plain.squared_distances(members[SCALED], row.centres)
         plain.assert_good_kmeans(members[SCALED], distances.argmin(axis=1), row.centres)
         assert row.inertia == pytest.approx(distances.min(axis=1).sum())
-    labels = clusters.kmeans_sweep(spark, data_dir).toPandas()
+    labels = clusters.kmeans_sweep(spark, odd_dir).toPandas()
     assert labels.groupby("k").cluster_id.nunique().to_dict() == {3: 3, 4: 4, 5: 5, 6: 6}
     for _, rows in labels.groupby("k"):
         assert_clustered(rows, PLACE)
 
 
-def test_customer_study_labels_train_four_ways(spark, data_dir, tmp_path):
-    result = clusters.customers_cluster_study(spark, data_dir, str(tmp_path)).toPandas()
+def test_customer_study_labels_train_four_ways(spark, odd_dir, tmp_path):
+    result = clusters.customers_cluster_study(spark, odd_dir, str(tmp_path)).toPandas()
     train = result[result.split_name == "train"]
     assert result.drop(train.index).iloc[:, 4:].isna().all(axis=None)
     for points, labels in (
@@ -178,8 +179,8 @@ def test_customer_study_labels_train_four_ways(spark, data_dir, tmp_path):
     assert pd.read_parquet(tmp_path / "unscaled_versus_scaled").n_rows.sum() == len(train)
 
 
-def test_flower_clusters(spark, data_dir, tmp_path):
-    flowers = read_pandas(data_dir, FLOWERS)
+def test_flower_clusters(spark, odd_dir, tmp_path):
+    flowers = read_pandas(odd_dir, FLOWERS)
     flowers.rename(columns=lambda name: name.title().replace("_", ".")).to_parquet(
         tmp_path / f"{FLOWERS}.parquet"
     )
@@ -193,7 +194,7 @@ def test_flower_clusters(spark, data_dir, tmp_path):
     assert_clustered(result, study.THREE_FEATURES, "three_feature_cluster", "three_feature_centre")
     assert pd.read_parquet(tmp_path / "out/species_by_cluster").n_rows.sum() == len(result)
 
-    crossed = study.clusters_versus_species(spark, data_dir).toPandas().fillna({"species": ""})
+    crossed = study.clusters_versus_species(spark, odd_dir).toPandas().fillna({"species": ""})
     measured = flowers.dropna(subset=study.PETALS).fillna({"species": ""})
     centres = np.stack(crossed.groupby("cluster_id").centre.first())
     nearest = plain.squared_distances(measured[list(study.PETALS)], centres).argmin(axis=1)
@@ -202,18 +203,18 @@ def test_flower_clusters(spark, data_dir, tmp_path):
     assert np.allclose(crossed.groupby("species").species_share.sum(), 1)
 
 
-def test_parcel_clusters_and_their_errors(spark, data_dir):
+def test_parcel_clusters_and_their_errors(spark, odd_dir):
     parcels = (
-        kmeans_parcels(spark, data_dir)
+        kmeans_parcels(spark, odd_dir)
         .toPandas()
-        .merge(read_pandas(data_dir, PARCELS), how="right")
+        .merge(read_pandas(odd_dir, PARCELS), how="right")
     )
     complete = parcels.dropna(subset=list(SCALED_NAMES))
     assert parcels.drop(complete.index).iloc[:, 1:6].isna().all(axis=None)
     assert np.allclose(complete[list(SCALED_NAMES.values())], scaled(complete[list(SCALED_NAMES)]))
     assert_clustered(complete, SCALED_NAMES.values())
 
-    sales = read_pandas(data_dir, SALES).dropna(subset="logerror").merge(complete)
+    sales = read_pandas(odd_dir, SALES).dropna(subset="logerror").merge(complete)
     expected = []
     for cluster, n_parcels in complete.cluster_id.value_counts().items():
         a, b = sales.logerror[sales.cluster_id == cluster], sales.logerror[
@@ -222,5 +223,5 @@ def test_parcel_clusters_and_their_errors(spark, data_dir):
         statistic = (a.mean() - b.mean()) / np.hypot(a.sem(), b.sem())
         expected.append((int(cluster), n_parcels, len(a), a.mean(), b.mean(), statistic))
     assert_rows(
-        home_cluster_error_tests(spark, data_dir).drop("centre", "p_value", "reject"), expected
+        home_cluster_error_tests(spark, odd_dir).drop("centre", "p_value", "reject"), expected
     )

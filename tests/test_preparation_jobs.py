@@ -32,9 +32,9 @@ def assert_held_out(result, test, validate):
     assert sizes["validate"] == math.ceil(validate * (len(result) - sizes["test"]))
 
 
-def test_home_features_are_repaired_in_train_only(spark, data_dir, tmp_path):
-    result = homes.home_sales_features(spark, data_dir, str(tmp_path)).toPandas()
-    clean = run_sql(data_dir, duckdb_sql("home_sales_clean")).to_pandas()
+def test_home_features_are_repaired_in_train_only(spark, odd_dir, tmp_path):
+    result = homes.home_sales_features(spark, odd_dir, str(tmp_path)).toPandas()
+    clean = run_sql(odd_dir, duckdb_sql("home_sales_clean")).to_pandas()
     assert sorted(result.parcelid) == sorted(clean.parcelid)
     assert np.array_equal(np.sort(result.logerror), np.sort(clean.logerror), equal_nan=True)
     assert_held_out(result, 0.2, 0.3)
@@ -68,8 +68,8 @@ def test_home_features_are_repaired_in_train_only(spark, data_dir, tmp_path):
     assert repaired.toPandas()[features].notna().all(axis=None)
 
 
-def test_cleaning_names_the_column_that_it_lacks(spark, data_dir):
-    sales = extract.home_sales_cached(spark, data_dir)
+def test_cleaning_names_the_column_that_it_lacks(spark, odd_dir):
+    sales = extract.home_sales_cached(spark, odd_dir)
     with pytest.raises(ValueError, match="not in the table: taxamount"):
         homes.clean_home_sales(sales.drop("taxamount"))
     with pytest.raises(ValueError, match="too sparse: yearbuilt"):
@@ -78,10 +78,10 @@ def test_cleaning_names_the_column_that_it_lacks(spark, data_dir):
         )
 
 
-def test_imputed_parcels_follow_the_row_by_row_procedure(spark, data_dir):
+def test_imputed_parcels_follow_the_row_by_row_procedure(spark, odd_dir):
     features = list(gaps.IMPUTED_FEATURES)
-    result = gaps.impute_iterative(spark, data_dir).toPandas().set_index("parcelid")
-    source = read_pandas(data_dir, PARCELS).set_index("parcelid")[features]
+    result = gaps.impute_iterative(spark, odd_dir).toPandas().set_index("parcelid")
+    source = read_pandas(odd_dir, PARCELS).set_index("parcelid")[features]
     errors = result.loc[source.index, features] - plain.iterative_impute(
         source, plain.bayesian_ridge
     )
@@ -89,10 +89,10 @@ def test_imputed_parcels_follow_the_row_by_row_procedure(spark, data_dir):
     assert (result.n_missing[source.index] == source.isna().sum(axis=1)).all()
 
 
-def test_prepared_survey(spark, data_dir, tmp_path):
-    result = survey.survey_prepare(spark, data_dir, str(tmp_path / "out"))
+def test_prepared_survey(spark, odd_dir, tmp_path):
+    result = survey.survey_prepare(spark, odd_dir, str(tmp_path / "out"))
     prepared = result.toPandas().sort_values(["respondent", "age"])
-    raw = read_pandas(data_dir, SURVEY)
+    raw = read_pandas(odd_dir, SURVEY)
     dense = raw.dropna(axis=1, thresh=round(len(raw) / 2))
     n_rows = len(dense.dropna(thresh=round(0.75 * dense.shape[1])))
     counts = json.loads((tmp_path / "out/set_aside_counts.json").read_text())
@@ -107,20 +107,20 @@ def test_prepared_survey(spark, data_dir, tmp_path):
     assert np.allclose(prepared.age_capped, ages.clip(upper=upper_fence(ages)), equal_nan=True)
 
 
-def test_survey_from_csv_fails_when_a_needed_column_is_sparse(spark, data_dir, tmp_path):
+def test_survey_from_csv_fails_when_a_needed_column_is_sparse(spark, odd_dir, tmp_path):
     write_csv(
-        read_table(spark, data_dir, SURVEY).withColumn("age", F.lit(math.nan)), tmp_path / "sheet"
+        read_table(spark, odd_dir, SURVEY).withColumn("age", F.lit(math.nan)), tmp_path / "sheet"
     )
     with pytest.raises(ValueError, match="too sparse: age"):
-        survey.survey_prepare(spark, data_dir, csv_path=str(tmp_path / "sheet"))
+        survey.survey_prepare(spark, odd_dir, csv_path=str(tmp_path / "sheet"))
 
 
 @pytest.mark.parametrize("own_fences", [False, True])
-def test_prepared_customers(spark, data_dir, tmp_path, own_fences):
+def test_prepared_customers(spark, odd_dir, tmp_path, own_fences):
     result = customers.customers_prepare(
-        spark, data_dir, str(tmp_path), scale=True, own_fences=own_fences
+        spark, odd_dir, str(tmp_path), scale=True, own_fences=own_fences
     )
-    left = read_pandas(data_dir, CUSTOMERS)
+    left = read_pandas(odd_dir, CUSTOMERS)
     for name in ("age", "spending_score", "annual_income"):
         measure = left[name if own_fences else "annual_income"]
         left = left[left[name].between(-upper_fence(-measure), upper_fence(measure), "neither")]
@@ -131,17 +131,17 @@ def test_prepared_customers(spark, data_dir, tmp_path, own_fences):
     assert (train.min() == 0).all() and (train.max() == 1).all()
 
 
-def test_all_sets_are_scaled_by_the_range_of_train(spark, data_dir):
-    result = customers.min_max_scale_splits(spark, data_dir).toPandas()
-    assert len(result) == len(read_pandas(data_dir, CUSTOMERS))
+def test_all_sets_are_scaled_by_the_range_of_train(spark, odd_dir):
+    result = customers.min_max_scale_splits(spark, odd_dir).toPandas()
+    assert len(result) == len(read_pandas(odd_dir, CUSTOMERS))
     for name, scaled in customers.SCALED_NAMES.items():
         low, high = result[name][result.split_name == "train"].agg(["min", "max"])
         assert np.allclose(result[scaled], (result[name] - low) / (high - low), equal_nan=True)
 
 
-def test_parcel_splits(spark, data_dir, tmp_path):
-    parcels = read_pandas(data_dir, PARCELS)
-    exact = splits.train_validate_test_split(spark, data_dir, str(tmp_path)).toPandas()
+def test_parcel_splits(spark, odd_dir, tmp_path):
+    parcels = read_pandas(odd_dir, PARCELS)
+    exact = splits.train_validate_test_split(spark, odd_dir, str(tmp_path)).toPandas()
     assert_held_out(exact, 0.2, 0.3)
     sizes = json.loads((tmp_path / "sizes.json").read_text())
     assert sizes == exact.split_name.value_counts().to_dict()
@@ -149,14 +149,14 @@ def test_parcel_splits(spark, data_dir, tmp_path):
     assert list(test) == list(parcels) and set(test.parcelid) == set(
         exact.parcelid[exact.split_name == "test"]
     )
-    stable = splits.approx_stable_split(spark, data_dir).toPandas()
+    stable = splits.approx_stable_split(spark, odd_dir).toPandas()
     assert sorted(stable.parcelid) == sorted(exact.parcelid) == sorted(parcels.parcelid)
     shares = stable.split_name.value_counts(normalize=True).to_dict()
     assert shares == pytest.approx({"train": 0.56, "validate": 0.24, "test": 0.2}, abs=0.05)
 
 
-def test_estimates_are_within_their_bounds(spark, data_dir):
-    parcels = read_pandas(data_dir, PARCELS)
+def test_estimates_are_within_their_bounds(spark, odd_dir):
+    parcels = read_pandas(odd_dir, PARCELS)
 
     def assert_near(values, p, estimate):
         slack = 0.001 * len(values) + 1
@@ -166,22 +166,22 @@ def test_estimates_are_within_their_bounds(spark, data_dir):
             <= (values <= estimate).sum() + slack
         )
 
-    for row in profile.approx_describe(spark, data_dir).where("n_values > 0").collect():
+    for row in profile.approx_describe(spark, odd_dir).where("n_values > 0").collect():
         values = parcels[row.feature].dropna()
         assert (row.n_values, row.mean, row.max_value) == pytest.approx(
             (len(values), values.mean(), values.max())
         )
         for p, estimate in ((0.25, row.q1), (0.5, row.median), (0.75, row.q3)):
             assert_near(values, p, estimate)
-    for row in outliers.approx_outlier_counts(spark, data_dir).where("n_values > 0").collect():
+    for row in outliers.approx_outlier_counts(spark, odd_dir).where("n_values > 0").collect():
         assert_near(parcels[row.feature].dropna(), 0.75, row.q3)
         assert row.n_outliers == (parcels[row.feature] > row.q3 + 1.5 * (row.q3 - row.q1)).sum()
-    estimates = profile.approx_distinct_counts(spark, data_dir).select("feature", "approx_distinct")
+    estimates = profile.approx_distinct_counts(spark, odd_dir).select("feature", "approx_distinct")
     assert dict(estimates.collect()) == pytest.approx(parcels.nunique().to_dict(), rel=0.05)
 
 
-def test_table_shapes(spark, data_dir):
+def test_table_shapes(spark, odd_dir):
     assert_rows(
-        profile.table_shapes(spark, data_dir),
-        [(n, *read_pandas(data_dir, n).shape) for n in SCHEMAS],
+        profile.table_shapes(spark, odd_dir),
+        [(n, *read_pandas(odd_dir, n).shape) for n in SCHEMAS],
     )
