@@ -25,7 +25,7 @@ from tabsift.operators.columns import with_sql
 from tabsift.operators.components import connected_components
 from tabsift.operators.joins import lookup_join, union_all
 from tabsift.operators.ordering import number_rows
-from tabsift.operators.proximity import GRID_AXES, CellJoin, Space, closest, first_per_group
+from tabsift.operators.proximity import GRID_AXES, CellJoin, Space, first_per_group
 from tabsift.workspace import concurrently, materialize, reusable
 
 NOISE = -1
@@ -72,40 +72,42 @@ def _label_sites(sites: DataFrame, space: Space, eps: float, min_samples: int) -
     side = 0.999 * eps / math.sqrt(space.dimensions)
     # Named by its place in the grid, a cell sorts next to its neighbours.
     place = ", ".join(f"string(rint({x} / {double(side)}) + 0D)" for x in p)
-    sites = with_sql(sites, {"cell": f"concat_ws(' ', {place})"})
+    cell = {"cell": f"concat_ws(' ', {place})"}
+    sites = with_sql(sites, cell)
 
     fringe = materialize(_not_core(sites, space, eps, min_samples))
-    core = materialize(sites.join(fringe.select(*q).toDF(*p), p, "left_anti"))
+    not_core = fringe.where("squared_distance = 0").select(*q)
+    core = materialize(sites.join(not_core.toDF(*p), p, "left_anti"))
     cells = materialize(_describe_cells(core, space, side))
     close_cells = materialize(_close_cells(cells, space, eps, side))
     clusters = _number_clusters(cells, connected_components(_links(close_cells, core, space, eps)))
 
     core_labels = lookup_join(core, clusters, ["cell"]).select(*p, "cluster_id")
-    nearby = fringe.selectExpr(*q, "inline(neighbors)").join(core_labels, p, "left")
-    fringe_labels = nearby.groupBy(*q).agg(
-        F.expr(f"coalesce(min(cluster_id), {NOISE})"),
-        F.expr("nvl2(min(cluster_id), 'border', 'noise')"),
+    core_nearby = with_sql(fringe.join(not_core.toDF(*p), p, "left_anti"), cell)
+    offered = lookup_join(core_nearby, clusters, ["cell"]).select(*q, "cluster_id")
+    fringe_labels = (
+        offered.unionByName(not_core, allowMissingColumns=True)
+        .groupBy(*q)
+        .agg(F.expr("min(cluster_id) AS lowest"))
+        .selectExpr(*q, f"coalesce(lowest, {NOISE})", "nvl2(lowest, 'border', 'noise')")
     )
     labels = with_sql(core_labels, {"point_kind": "'core'"}).union(fringe_labels)
     return materialize(labels.withColumn("eps", F.lit(eps)))
 
 
 def _not_core(sites: DataFrame, space: Space, eps: float, min_samples: int) -> DataFrame:
-    """The sites that are not core, each with all of its few ``neighbors``, itself included."""
+    """Each site ``q`` that is not core, with the few sites ``p`` near it, itself included."""
     p, q = space.names("p"), space.names("q")
-    # A thin cell has fewer than min_samples sites, so its first min_samples are all of them.
-    thin = (
-        first_per_group(sites, ["cell"], p, min_samples)
-        .selectExpr(*p, "sum(weight) OVER (PARTITION BY cell) AS cell_weight")
-        .where(f"cell_weight < {min_samples}")
-        .select(*p)
-        .toDF(*q)
-    )
-    pairs = CellJoin.on_grid(reusable(thin), sites.select(*p, "weight"), space, eps).within(eps)
-    near = closest(pairs, q, min_samples, [*p, "weight"])
-    return near.where(
-        f"aggregate(neighbors.weight, 0L, (so_far, weight) -> so_far + weight) < {min_samples}"
-    )
+
+    def too_light(df: DataFrame, by: Sequence[str]) -> DataFrame:
+        """The groups of fewer than ``min_samples`` rows, as their first few sites show."""
+        group_weight = f"sum(weight) OVER (PARTITION BY {', '.join(by)}) AS group_weight"
+        firsts = first_per_group(df, by, p, min_samples).selectExpr("*", group_weight)
+        return firsts.where(f"group_weight < {min_samples}")
+
+    thin = reusable(too_light(sites, ["cell"]).select(*p).toDF(*q))
+    pairs = CellJoin.on_grid(thin, sites.select(*p, "weight"), space, eps).within(eps)
+    return too_light(pairs, q).select(*q, *p, "squared_distance")
 
 
 def _describe_cells(core: DataFrame, space: Space, side: float) -> DataFrame:
