@@ -81,12 +81,15 @@ def home_sales_profile(
         pruner = Pruner.fit_missing_limit(extract, MAX_MISSING, REQUIRED_SHARE, inclusive=False)
         return output.table("pruned_extract", pruner.transform(extract))
 
-    pruned, statistics = concurrently(
-        spark, write_pruned, lambda: describe(extract, numeric_columns(extract))
+    pruned, statistics, distinct = concurrently(
+        spark,
+        write_pruned,
+        lambda: describe(extract, numeric_columns(extract)),
+        lambda: materialize(distinct_counts(extract, extract.columns)),
     )
     return (
         column_info(extract)
-        .join(F.broadcast(distinct_counts(extract, extract.columns)), "feature")
+        .join(F.broadcast(distinct), "feature")
         .join(F.broadcast(statistics), "feature", "left")
         .drop("n_values")
         .withColumn("kept", F.col("feature").isin(pruned.columns))

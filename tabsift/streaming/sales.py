@@ -56,9 +56,8 @@ def stream_home_sales_upsert(
 
 def read_latest_sales(spark: SparkSession, out_dir: str) -> DataFrame:
     """What ``stream_home_sales_upsert`` has stored so far. Safe to call while it runs."""
-    return (
-        _latest_sales_table(spark, out_dir).read().where(F.col("transaction_date") <= LAST_SALE_DAY)
-    )
+    stored = _latest_sales_table(spark, out_dir).read()
+    return stored.where(F.col("transaction_date") <= LAST_SALE_DAY)
 
 
 def stream_monthly_county_error(
