@@ -12,6 +12,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, as programs other than Spark need it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether Spark finished writing a table at the path."""
     return exists(spark, f"{path}/_SUCCESS")
@@ -49,14 +55,19 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, content: str) -> None:
-    """Create a small UTF-8 file. It appears whole or not at all, and replaces nothing."""
+    """Create a small UTF-8 file, as ``write_bytes`` does."""
+    write_bytes(spark, path, content.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. It appears whole or not at all, and replaces nothing."""
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
-        stream.write(content.encode())
+        stream.write(content)
     finally:
         stream.close()
     if not system.rename(draft, location):
