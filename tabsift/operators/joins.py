@@ -1,6 +1,7 @@
 """Joins that hold up when one key has a large share of all rows."""
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 
 from tabsift.functions.sqltext import quote, quote_all
 from tabsift.operators.columns import select_columns, with_sql
-from tabsift.workspace import is_small, shuffle_partitions, size_in_bytes
+from tabsift.workspace import fits_broadcast, is_small, shuffle_partitions, size_in_bytes
 
 # A key with more rows than this, and than an average task gets, is spread over several tasks.
 HOT_KEY_ROWS = 250_000
 _HOT_KEYS_SOUGHT = 256
 _KEYS_TRACKED = 16_384
+_UNHASHABLE = re.compile(r"\b(map<|variant\b)")
 
 
 def lookup_join(
@@ -28,14 +30,17 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    if how == "inner" and is_small(rows, copies=4) and size_in_bytes(rows) < size_in_bytes(lookup):
+    if how == "inner" and size_in_bytes(rows) < size_in_bytes(lookup) and fits_broadcast(rows, 4):
         return F.broadcast(rows).join(lookup, list(keys))
-    if is_small(lookup):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    if is_small(rows):
-        lookup = lookup.join(F.broadcast(select_columns(rows, keys)), list(keys), "left_semi")
+    needed = select_columns(rows, keys)
+    if is_small(rows) and fits_broadcast(needed):
+        lookup = lookup.join(F.broadcast(needed.distinct()), list(keys), "left_semi")
     rows, lookup, salt = spread_hot_keys(rows, lookup, keys)
-    return rows.join(lookup, [*keys, *salt], how).drop(*salt)
+    # Spark would trust the same estimate of bytes that was just found too low.
+    shuffled = lookup.hint("merge") if is_small(lookup) or is_small(rows) else lookup
+    return rows.join(shuffled, [*keys, *salt], how).drop(*salt)
 
 
 def spread_hot_keys(
@@ -45,13 +50,14 @@ def spread_hot_keys(
 
     A hot key is cut into as many pieces as its share of the rows calls for, and only the
     partner's rows of those keys are copied. Returns both sides and the columns, if any, to add
-    to the join keys. A row's piece follows from its input partition, so identical rows spread
-    as well, and a retried task deals its rows out the same way in whatever order it gets them.
+    to the join keys. A row's piece follows from its content and its input partition. So the rows
+    of one partition spread, identical rows of different ones do too, and a retried task deals its
+    rows out the same way in whatever order it gets them.
     """
     key_hash = "xxhash64({})".format(
         ", ".join(f"CAST({quote(k)} AS {crowded.schema[k].dataType.simpleString()})" for k in keys)
     )
-    hot = {} if is_small(crowded) else _pieces_of_hot_keys(crowded, key_hash)
+    hot = _pieces_of_hot_keys(crowded, key_hash)
     if not hot:
         return crowded, partner, []
     cases = " ".join(f"WHEN {hashed}L THEN {count}" for hashed, count in hot.items())
@@ -61,8 +67,9 @@ def spread_hot_keys(
     def salted(side: DataFrame, piece: str) -> DataFrame:
         return with_sql(with_sql(side, {"_key_hash": key_hash}), {salt: piece}).drop("_key_hash")
 
+    content = [quote(name) for name, kind in crowded.dtypes if not _UNHASHABLE.search(kind)]
     return (
-        salted(crowded, f"pmod(spark_partition_id(), {pieces})"),
+        salted(crowded, f"pmod(xxhash64(spark_partition_id(), {', '.join(content)}), {pieces})"),
         salted(partner, f"explode(sequence(0, {pieces} - 1))"),
         [salt],
     )

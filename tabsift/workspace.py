@@ -18,6 +18,7 @@ from tabsift.sources import filesystem
 T = TypeVar("T")
 
 BROADCAST_BYTES = 10 * 2**20
+BROADCAST_CELLS = 4_000_000
 _CONCURRENT_JOBS = 8
 
 _scratch_folders: dict[str, str] = {}
@@ -78,10 +79,23 @@ def size_in_bytes(df: DataFrame) -> int:
 
 
 def is_small(df: DataFrame, copies: int = 1) -> bool:
-    """Whether that many copies of the frame fit in a broadcast."""
+    """Whether that many copies of the frame are small by Spark's estimate, which needs no job."""
     return size_in_bytes(df) * copies <= BROADCAST_BYTES
 
 
+def fits_broadcast(df: DataFrame, copies: int = 1) -> bool:
+    """Whether that many copies of the frame are small both in bytes and in rows.
+
+    A well compressed file can hold millions of rows in a few megabytes, so they are counted unless
+    the plan itself bounds them.
+    """
+    if not is_small(df, copies):
+        return False
+    max_rows = BROADCAST_CELLS // (copies * len(df.columns))
+    bound = df._jdf.queryExecution().optimizedPlan().maxRows()
+    return (bound.isDefined() and bound.get() <= max_rows) or df.count() <= max_rows
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
