@@ -1,46 +1,84 @@
-"""Folding disguised spellings such as ``1d10t``, ``ｉｄｉｏｔ`` or Cyrillic ``іdіоt`` to plain words."""
+"""Folding disguised spellings such as ``1d10t``, ``ｉｄｉｏｔ`` or Cyrillic ``іdіоt`` to plain words.
+
+Two disguises are ambiguous: a stroke may be an i or an l, and an accent may be a decoration or make
+another word. Folding keeps both. They are levelled in a text's skeleton, which is what is searched,
+and a hit there is checked against the folded text.
+"""
 
 import re
 import unicodedata
-
-# Stands for both "i" and "l", so it is left for the matcher to resolve.
-STROKE = "1"
+from collections.abc import Callable
 
 # Each Latin letter with the digits, signs and Cyrillic, Greek or phonetic letters that pass for it.
 LOOK_ALIKES = {
-    "a": "4аАαΑɑ", "b": "8вВβΒ", "c": "сСϲ", "d": "ԁđ", "e": "3€еЕεΕ", "g": "9ɡ", "h": "нНһΗ",
-    "i": "іІιΙı", "j": "јЈ", "k": "кКκΚ", "l": "łӏ", "m": "мМΜ", "n": "Ν", "o": "0оОοΟø",
-    "p": "рРρΡ", "q": "ԛ", "s": "5$ѕЅ", "t": "7тТτΤ", "u": "υ", "v": "ν", "w": "ԝ", "x": "хХχΧ",
-    "y": "уУΥ", "z": "Ζ",
+    "a": "4аАαΑɑ",
+    "b": "8вВβΒ",
+    "c": "сС",
+    "d": "ԁđ",
+    "e": "3€еЕεΕ",
+    "g": "9ɡ",
+    "h": "нНһΗ",
+    "i": "іІιΙı",
+    "j": "јЈ",
+    "k": "кКκΚ",
+    "l": "łӏ",
+    "m": "мМΜ",
+    "n": "Ν",
+    "o": "0оОοΟø",
+    "p": "рРρΡ",
+    "q": "ԛ",
+    "s": "5$ѕЅ",
+    "t": "7тТτΤ",
+    "u": "υ",
+    "v": "ν",
+    "w": "ԝ",
+    "x": "хХχΧ",
+    "y": "уУΥ",
+    "z": "Ζ",
 }
 
+_STROKE = "1"
 _LETTER_OF = {twin: letter for letter, twins in LOOK_ALIKES.items() for twin in twins}
 # These signs are letters inside a word and punctuation anywhere else.
-_INNER_SIGNS = {"@": "a", "!": STROKE, "|": STROKE}
+_INNER_SIGNS = {"@": "a", "!": _STROKE, "|": _STROKE}
 _INNER_SIGN = re.compile(r"[@!|](?<=\w.)(?=\w)")
-_ACCENTS, _VARIATION_SELECTORS = range(0x300, 0x370), range(0xFE00, 0xFE10)
+_LOOSE_ACCENTS, _VARIATION_SELECTORS = range(0x300, 0x370), range(0xFE00, 0xFE10)
 
 
 def folded_words(text: str) -> list[str]:
-    """The words in lower case, without accents, invisible characters and look-alike letters."""
+    """The words in lower case, without invisible characters and look-alike letters."""
     if any(sign in text for sign in _INNER_SIGNS):
         text = _INNER_SIGN.sub(lambda sign: _INNER_SIGNS[sign[0]], text)
-    return text.translate(_FOLDED).split()
+    return unicodedata.normalize("NFKC", text).translate(_FOLDED).split()
+
+
+def skeleton(folded: str) -> str:
+    """The folded text, letter for letter, without accents and with a stroke for each i and l."""
+    return folded.translate(_SKELETON)
+
 
+def spells(folded: str, term: str) -> bool:
+    """Whether folded text with a term's skeleton is that term: it may add accents, but lack none."""
+    return all(
+        seen == _STROKE or wanted in (seen, _unaccented(seen)) for seen, wanted in zip(folded, term)
+    )
 
-class _FoldedCharacters(dict):
+
+class _Translation(dict):
     """A table for ``str.translate`` that works out each character when it is first met."""
 
+    def __init__(self, rule: Callable[[str], str]) -> None:
+        self._rule = rule
+
     def __missing__(self, code: int) -> str:
-        self[code] = "".join(map(_fold, unicodedata.normalize("NFKD", chr(code))))
-        return self[code]
+        return self.setdefault(code, self._rule(chr(code)))
 
 
 def _fold(character: str) -> str:
-    category = unicodedata.category(character)
+    category, code = unicodedata.category(character), ord(character)
     if character in _LETTER_OF:
         return _LETTER_OF[character]
-    if category == "Cf" or ord(character) in _ACCENTS or ord(character) in _VARIATION_SELECTORS:
+    if category == "Cf" or code in _LOOSE_ACCENTS or code in _VARIATION_SELECTORS:
         return ""
     if category[0] not in "LMN":
         return " "
@@ -50,4 +88,9 @@ def _fold(character: str) -> str:
     return character.casefold()
 
 
-_FOLDED = _FoldedCharacters()
+def _unaccented(character: str) -> str:
+    return unicodedata.normalize("NFD", character)[0]
+
+
+_FOLDED = _Translation(_fold)
+_SKELETON = _Translation(lambda character: re.sub("[il]", _STROKE, _unaccented(character)))

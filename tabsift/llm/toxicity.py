@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsift.functions.sqltext import as_column
-from tabsift.llm.folding import STROKE, folded_words
+from tabsift.llm.folding import folded_words, skeleton, spells
 from tabsift.llm.rows import text_of
 from tabsift.llm.tasks import map_values
 from tabsift.sources.models import Storable
@@ -100,10 +100,10 @@ class _Matcher:
         for phrase, weight in [*lexicon.terms.items(), *dict.fromkeys(lexicon.exceptions).items()]:
             if words := folded_words(phrase):
                 spelled = " " + " ".join(words) + ("" if phrase.endswith("*") else " ")
-                entries[_skeleton(spelled)].append((spelled, weight))
+                entries[skeleton(spelled)].append((spelled, weight))
         self._automaton, self._midpoint = ahocorasick.Automaton(), lexicon.midpoint
-        for skeleton, spellings in entries.items():
-            self._automaton.add_word(skeleton, spellings)
+        for pattern, spellings in entries.items():
+            self._automaton.add_word(pattern, spellings)
         self._automaton.make_automaton()
 
     def assess(self, text: str) -> tuple[float, float, int]:
@@ -114,10 +114,10 @@ class _Matcher:
 
     def _weights(self, folded: str) -> list[float]:
         matches, excused = [], bytearray(len(folded))
-        for last, spellings in self._automaton.iter(_skeleton(folded)):
+        for last, spellings in self._automaton.iter(skeleton(folded)):
             for spelled, weight in spellings:
                 span = slice(last + 1 - len(spelled), last + 1)
-                if any(seen not in (wanted, STROKE) for seen, wanted in zip(folded[span], spelled)):
+                if not spells(folded[span], spelled):
                     continue
                 if weight is None:
                     excused[span] = b"\1" * len(spelled)
@@ -130,10 +130,6 @@ class _Matcher:
         return list(heaviest.values())
 
 
-def _skeleton(folded: str) -> str:
-    return folded.replace("i", STROKE).replace("l", STROKE)
-
-
 def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     """The sample's folded texts. Near copies, which share their longest words, count once."""
 
