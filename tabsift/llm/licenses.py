@@ -1,9 +1,9 @@
 """Licence scanning by conditional compression.
 
 The passages around words such as "license" or "rights" are the candidate blocks. A block is
-compressed once with each template as a raw zstandard dictionary: the more a template saves, the
-more of it the block contains. The best few are then aligned with the block word by word, and one
-is confirmed if its wording is nearly complete and no difference changes the meaning.
+compressed once with each template as a raw zstandard dictionary, and the templates are ranked by
+what they save, as a share of what they save on their own text. The best few are aligned with the
+block word by word. One is confirmed if it is nearly complete and no difference changes its meaning.
 """
 
 import re
@@ -84,6 +84,7 @@ class _Scanner:
         spelled = [" ".join(words) for words in self._wordings]
         # Each size is compared with that under a blank dictionary, so that the settings are equal.
         self._blank, *self._compressors = map(_compressor, ["\0" * 8, *spelled])
+        self._most_saved = [max(self._savings(text)) for text in spelled]
         self._reach = 2 * max(map(len, spelled))
         uncued = (text for text in spelled if not any(cue in text for cue in CUES))
         self._cues = {*CUES, *(max(text.split(), key=len) for text in uncued)}
@@ -124,13 +125,11 @@ class _Scanner:
                 spans += [(start, start + match.start), (start + match.end, end)]
 
     def _best_notice(self, words: list[str]) -> _Match | None:
-        block = f" {' '.join(words)} "
+        block = " ".join(words)
         if not any(cue in block for cue in self._cues):
             return None
-        content = block.encode() + b"\1" * 16
-        alone = len(self._blank.compress(content))
-        saved = [alone - len(compressor.compress(content)) for compressor in self._compressors]
-        ranked = sorted(range(len(saved)), key=lambda template: -saved[template])
+        saved = self._savings(block)
+        ranked = sorted(range(len(saved)), key=lambda t: -saved[t] / max(self._most_saved[t], 1))
         confirmed = (self._confirm(t, words, saved[t]) for t in ranked[: self._finalists])
         return max(
             filter(None, confirmed),
@@ -138,6 +137,12 @@ class _Scanner:
             default=None,
         )
 
+    def _savings(self, block: str) -> list[int]:
+        """How many bytes smaller each template makes the compressed block."""
+        content = f" {block} ".encode() + b"\1" * 16
+        alone = len(self._blank.compress(content))
+        return [alone - len(compressor.compress(content)) for compressor in self._compressors]
+
     def _confirm(self, template: int, words: list[str], bytes_saved: int) -> _Match | None:
         wording = self._wordings[template]
         anchor = SequenceMatcher(None, wording, words, autojunk=False).find_longest_match()
