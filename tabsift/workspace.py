@@ -1,10 +1,14 @@
 """Intermediate results: where they are kept, how large they are, and computing several at once."""
 
+import io
 import tempfile
 import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
@@ -22,7 +26,8 @@ BROADCAST_CELLS = 4_000_000
 _CONCURRENT_JOBS = 8
 
 _scratch_folders: dict[str, str] = {}
-_scratch_lock = threading.Lock()
+_shipped_to: set[str] = set()
+_scratch_lock = threading.RLock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,11 +40,15 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tabsift-"))
-        folder = context.getCheckpointDir()
+        folder = _local_folder()
     return f"{folder.rstrip('/')}/tabsift-{context.applicationId}"
 
 
+@cache
+def _local_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='tabsift-')}"
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A folder within the shared one for what is needed only while the application runs."""
     with _scratch_lock:
@@ -49,6 +58,22 @@ def scratch_folder(spark: SparkSession) -> str:
         return _scratch_folders[parent]
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send tabsift to the executors, unless ``--py-files`` has done so or this call has before."""
+    package, context = Path(__file__).resolve().parent, spark.sparkContext
+    with _scratch_lock:
+        if context.applicationId in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
+        path = f"{scratch_folder(spark)}/tabsift-sources.zip"
+        filesystem.write_bytes(spark, path, content.getvalue())
+        context.addPyFile(filesystem.full_uri(spark, path))
+        _shipped_to.add(context.applicationId)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a frame once, into a Parquet table in the shared folder, and read it back.
 
