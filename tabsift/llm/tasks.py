@@ -1,10 +1,6 @@
 """Running this package's Python code inside Spark tasks, on Arrow batches of bounded size."""
 
-import io
-import threading
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,32 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-from tabsift.sources import filesystem
-from tabsift.workspace import scratch_folder
+from tabsift.workspace import ship_package
 
 Batches = Iterator[pa.RecordBatch]
 
 SLICE_BYTES = 2**20
 
-_shipped_to: set[str] = set()
-_shipping = threading.Lock()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Send tabsift to the executors, unless ``--py-files`` has done so or this call has before."""
-    package, context = Path(__file__).resolve().parents[1], spark.sparkContext
-    with _shipping:
-        if context.applicationId in _shipped_to or not package.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for source in package.rglob("*.py"):
-                archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-        path = f"{scratch_folder(spark)}/tabsift-sources.zip"
-        filesystem.write_bytes(spark, path, content.getvalue())
-        context.addPyFile(filesystem.full_uri(spark, path))
-        _shipped_to.add(context.applicationId)
-
 
 def map_batches(
     df: DataFrame, work: Callable[[Batches], Iterable[dict | list[dict]]], schema: str
