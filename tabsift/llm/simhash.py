@@ -111,7 +111,7 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, shared_blocks: int
     bucket, settled, pending = ["mask", "bits"], [], fingerprints
     while True:
         placed = pending.select("node", F.explode(masks).alias("mask"))
-        placed = placed.withColumn("bits", F.expr("node & mask"))
+        placed = placed.selectExpr("mask", "node & mask AS bits", "node")
         sizes = placed.groupBy(*bucket).count()
         crowded = materialize(sizes.where(F.col("count") > BUCKET_SIZE).drop("count"))
         if crowded.isEmpty():
