@@ -201,7 +201,7 @@ class LanguageModel(Storable):
 
     def _likeliest(self, shares: Column) -> Column:
         best = F.array_position(shares, F.array_max(shares)).cast("int")
-        return F.coalesce(F.element_at(F.lit(self.languages), best), F.lit(UNDETERMINED))
+        return F.coalesce(F.get(F.lit(self.languages), best - 1), F.lit(UNDETERMINED))
 
 
 def declared_language(html: Column | str) -> Column:
