@@ -44,7 +44,8 @@ def near_duplicate_vectors(
     nodes = materialize(
         usable.groupBy("vector")
         .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
-        .withColumns({"key": row_key("vector"), "node": F.monotonically_increasing_id()})
+        .withColumn("key", row_key("vector", F.size("vector")))
+        .withColumn("node", F.monotonically_increasing_id())
     )
     hashing = LatticeHash.tuned(n_rows, min_cosine, recall, seed)
     found = materialize(_links_within_cells(nodes, hashing, dimension, min_cosine))
@@ -61,7 +62,7 @@ def near_duplicate_vectors(
             "coalesce(component_id, first_id) AS component_id",
         )
     )
-    joined, it = look_up(rows, [vector], materialize(per_vector))
+    joined, it = look_up(rows, [vector, F.size(as_column(vector))], materialize(per_vector))
     own, component = as_column(key), F.coalesce(it["component_id"], as_column(key))
     return joined.select(
         own,

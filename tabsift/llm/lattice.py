@@ -12,6 +12,8 @@ from typing import Self
 
 import numpy as np
 
+from tabsift.llm.vectors import directions
+
 _PAIRS_TRIED = 1_500
 _ROWS_AT_ONCE = 2_048
 # Sending a vector to a cell costs about as much as this many comparisons there.
@@ -50,7 +52,7 @@ class LatticeHash:
     def tuned(cls, n_rows: int, min_cosine: float, recall: float, seed: int = 0) -> Self:
         """The cheapest setting at which a pair just at the threshold meets with that probability.
 
-        Gaussian projections treat all pairs of one angle alike, so the probability is measured on
+        Random projections treat all pairs of one angle alike, so the probability is measured on
         random ones and holds for any data. More rows call for finer cells and thus more tables.
         """
         rng, options = np.random.default_rng(seed), []
@@ -60,7 +62,8 @@ class LatticeHash:
             first = rng.uniform(0, 2, (_PAIRS_TRIED, blocks, 8))
             distance = single.scale * math.sqrt(2 - 2 * min_cosine)
             a, b = (single._cells(it, 0) for it in (first, rng.normal(first, distance)))
-            meeting = np.clip((a[:, :, None] == b[:, None, :]).any(axis=(1, 2)).mean(), 1e-6, 0.99)
+            met = (a[:, :, None] == b[:, None, :]).any(axis=(1, 2))
+            meeting = np.clip(met.mean() - 2 * met.std() / math.sqrt(len(met)), 1e-9, 0.99)
             tables = math.ceil(math.log(1 - recall) / math.log(1 - meeting))
             by_chance = min(1, (4 * math.pi * single.scale**2) ** (-4 * blocks))
             cost = tables * (_COMPARISONS_PER_PLACEMENT + n_rows * by_chance * (single.probes + 1))
@@ -70,7 +73,9 @@ class LatticeHash:
     def projection(self, dimension: int) -> np.ndarray:
         """The random matrix for ``cells``, with a last row of random shifts."""
         rng, width = np.random.default_rng(self.seed), self.tables * self.blocks * 8
-        return np.vstack([rng.normal(0, self.scale, (dimension, width)), rng.uniform(0, 2, width)])
+        # All axes are equally long, so that no table happens to get finer cells than intended.
+        axes = directions(rng.normal(size=(width, dimension))) * self.scale * math.sqrt(dimension)
+        return np.vstack([axes.T, rng.uniform(0, 2, width)])
 
     def cells(self, units: np.ndarray, projection: np.ndarray) -> np.ndarray:
         """Per unit vector, the 64-bit names of its own and its probed cells, table by table."""

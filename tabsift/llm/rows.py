@@ -17,7 +17,8 @@ def text_of(column: Column | str) -> Column:
 
 def row_key(*columns: Column | str) -> Column:
     """A 128-bit digest of the columns, which stands in for them in joins."""
-    values = [as_column(column) for column in columns]
+    # The hash skips nulls, so the flags are what tells (null, "a") from ("a", null).
+    values = [part for column in map(as_column, columns) for part in (column.isNull(), column)]
     return F.struct(
         F.xxhash64(F.lit(0), *values).alias("high"), F.xxhash64(F.lit(1), *values).alias("low")
     )

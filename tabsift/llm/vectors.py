@@ -19,7 +19,7 @@ def comparable_vectors(rows: DataFrame, key: str, vector: str) -> tuple[DataFram
     """
     usable = rows.select(as_column(key).alias("id"), as_column(vector).alias("vector")).where(_USABLE)
     lengths = usable.groupBy(F.size("vector").alias("dimension")).count()
-    dimension, n_rows = lengths.orderBy(F.desc("count"), F.desc("dimension")).first() or (0, 0)
+    dimension, n_rows = lengths.orderBy(F.desc("count"), F.desc("dimension")).first() or (1, 0)
     return usable.where(F.size("vector") == dimension), n_rows, dimension
 
 
