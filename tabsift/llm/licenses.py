@@ -22,9 +22,8 @@ from tabsift.llm.tasks import map_values
 
 CUES = ("licen", "rights", "permission", "redistribut", "public domain")
 # Adding, dropping or changing one of these words makes it another licence, or none.
-DECISIVE_WORDS = frozenset(
-    "affero lesser library nc nd neither never no noderivatives noncommercial nor not sa sharealike".split()
-)
+NEGATIONS = frozenset("neither never no nor not".split())
+QUALIFIERS = frozenset("affero lesser library nc nd noderivatives noncommercial sa sharealike".split())
 
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 _FINDING = """license: string, start: int, end: int, bytes_saved: int, similarity: double,
@@ -150,7 +149,7 @@ class _Scanner:
         first = max(anchor.b - anchor.a - slack, 0)
         nearby = words[first : anchor.b - anchor.a + len(wording) + slack]
         runs = SequenceMatcher(None, wording, nearby, autojunk=False).get_matching_blocks()[:-1]
-        if not runs:
+        if not runs or NEGATIONS.intersection(nearby[: runs[0].b][-1:]):
             return None
         start, end = runs[0].b, runs[-1].b + runs[-1].size
         gaps, (a, b) = [], (0, start)
@@ -168,7 +167,7 @@ class _Scanner:
 
 def _changes_meaning(expected: list[str], found: list[str]) -> bool:
     version_lost = any(word[0].isdigit() for word in expected)
-    return version_lost or not DECISIVE_WORDS.isdisjoint(expected + found)
+    return version_lost or not (NEGATIONS | QUALIFIERS).isdisjoint(expected + found)
 
 
 def _plain(word: str) -> str:
