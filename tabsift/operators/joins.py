@@ -68,8 +68,9 @@ def spread_hot_keys(
         return with_sql(with_sql(side, {"_key_hash": key_hash}), {salt: piece}).drop("_key_hash")
 
     content = [quote(name) for name, kind in crowded.dtypes if not _UNHASHABLE.search(kind)]
+    draw = f"spark_partition_id() + bigint(hash({', '.join(content)}))"
     return (
-        salted(crowded, f"pmod(xxhash64(spark_partition_id(), {', '.join(content)}), {pieces})"),
+        salted(crowded, f"pmod({draw}, {pieces})"),
         salted(partner, f"explode(sequence(0, {pieces} - 1))"),
         [salt],
     )

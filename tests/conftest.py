@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tabsift import workspace
 from tabsift.operators import components, dbscan, joins, neighbors, proximity, quantiles, splitting
@@ -40,6 +41,19 @@ def frame(spark):
     return build
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """Collects every frame that is written as Parquet, intermediate ones too, by its path."""
+    frames, write = {}, DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        frames[path] = writer._df
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return frames
+
+
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Shrinks every size limit, so that a few rows take the routes meant for huge tables."""
@@ -51,7 +65,8 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(components, "EDGES_PER_TASK", 40)
     monkeypatch.setattr(neighbors, "MIN_PAIRS", 1)
     monkeypatch.setattr(proximity, "LIGHT_CELL", 4)
-    monkeypatch.setattr(dbscan, "SITE_PAIRS_PER_CELL_PAIR", -1)
+    monkeypatch.setattr(proximity, "PAIRS_PER_KEY", 400)
+    monkeypatch.setattr(dbscan, "SITE_PAIRS_PER_CELL_PAIR", 4)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

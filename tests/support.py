@@ -1,5 +1,7 @@
 """Helpers shared by the tests: the sample tables, DuckDB over them, and comparing results."""
 
+import contextlib
+import io
 import math
 import os
 from collections.abc import Callable, Sequence
@@ -9,6 +11,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from tabsift.sources.tables import SCHEMAS, table_path
@@ -16,9 +19,18 @@ from tabsift.sources.tables import SCHEMAS, table_path
 
 def sample_dir(name: str) -> str:
     """One of the folders of sample tables, such as ``sf0.001``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def read_pandas(data_dir: str, name: str) -> pd.DataFrame:
     """A sample table, read without Spark."""
     return pd.read_parquet(table_path(data_dir, name))

@@ -5,8 +5,9 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from tabsift import workspace
 from tabsift.operators import joins, ordering
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, plan_of, rows_of
 
 
 @pytest.fixture
@@ -75,3 +76,21 @@ def test_running_totals_carry_over_between_slices(frame, as_if_large):
     df = frame("name string, n int", rows).repartition(5)
     expected = [(name, *pair) for name, ns in groups.items() for pair in zip(ns, accumulate(ns))]
     assert_rows(ordering.running_total(df, ["name"], ["n"], F.col("n"), "total"), expected)
+
+
+def test_a_table_of_few_bytes_but_many_rows_is_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "BROADCAST_CELLS", 100)
+    rows, lookup = spark.range(1_000), workspace.materialize(spark.range(500))
+    joined = joins.lookup_join(rows, lookup, ["id"])
+    assert workspace.is_small(lookup) and "Broadcast" not in plan_of(joined)
+    assert joined.count() == 500
+
+
+def test_a_key_in_one_partition_is_spread_alike_in_any_order(spark, as_if_large):
+    rows = spark.range(800, numPartitions=1).selectExpr("0 AS key", "id")
+    partner = spark.range(1).selectExpr("0 AS key")
+    forwards, backwards = (
+        rows_of(joins.spread_hot_keys(side, partner, ["key"])[0])
+        for side in (rows, rows.sortWithinPartitions(rows.id.desc()))
+    )
+    assert forwards == backwards and len({salt for *_, salt in forwards}) == 8
