@@ -4,16 +4,16 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from tabsift.catalog import jobs
 from tabsift.session import build_session
 from tabsift.workspace import write_table
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None) -> None:
     """Run the chosen job, show its first rows, and write all of them to ``--result`` if given."""
-    options = vars(_parser().parse_args(argv))
+    options = vars(_parser(offered or jobs()).parse_args(argv))
     job, master, result_path = (options.pop(name) for name in ("job", "master", "result"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tabsift").setLevel(logging.INFO)
@@ -21,18 +21,18 @@ def main(argv: Sequence[str] | None = None) -> None:
     (write_table(result, result_path) if result_path else result).show()
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         "tabsift", description="Prepare, explore and segment tables on Spark."
     )
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in offered.items():
         story = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name, help=story.splitlines()[0].replace("%", "%%"), description=story
         )
         command.set_defaults(job=job)
-        command.add_argument("--data-dir", required=True, help="the folder of the Parquet tables")
+        command.add_argument("--data-dir", required=True, help="the tables' folder or JDBC address")
         command.add_argument("--result", help="a new path to write the returned table to")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:

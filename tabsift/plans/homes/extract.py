@@ -1,6 +1,7 @@
 """Joining sales to the homes that were sold."""
 
 import datetime
+import hashlib
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,15 @@ from tabsift.operators.joins import describe_codes, latest_per_key, lookup_join
 from tabsift.sources.cache import cached_table
 from tabsift.sources.csv_files import read_csv, write_csv
 from tabsift.sources.outputs import JobOutput
-from tabsift.sources.tables import CODE_TABLES, LAND_USES, PARCELS, SALES, read_table, table_path
+from tabsift.sources.tables import (
+    CODE_TABLES,
+    LAND_USES,
+    PARCELS,
+    SALES,
+    is_database,
+    read_table,
+    table_path,
+)
 from tabsift.workspace import reusable, scratch_folder
 
 STUDY_YEAR = 2017
@@ -71,9 +80,13 @@ def home_sales_cached(
     """The home sales extract, computed only if no cached copy of the same source files exists.
 
     By default the jobs of one application share the cache; ``cache_dir`` lets it outlive them.
+    A database gives no sign of change, so its extract is kept until another ``cache_dir`` is named.
     """
-    sources = [table_path(data_dir, name) for name in (PARCELS, SALES, *CODE_TABLES)]
-    folder = f"{cache_dir or scratch_folder(spark)}/home_sales_extract"
+    folder, sources = f"{cache_dir or scratch_folder(spark)}/home_sales_extract", []
+    if is_database(data_dir):
+        folder += f"-{hashlib.sha256(data_dir.encode()).hexdigest()[:12]}"
+    else:
+        sources = [table_path(data_dir, name) for name in (PARCELS, SALES, *CODE_TABLES)]
     return cached_table(spark, folder, lambda: home_sales_extract(spark, data_dir), sources)
 
 

@@ -5,6 +5,7 @@ keeps files short; large exports from elsewhere should also come as many files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from tabsift.functions.sqltext import quote
@@ -48,13 +49,21 @@ def infer_csv(spark: SparkSession, path: str, key: str | None = None) -> DataFra
     """Read CSV files of unknown types, inferring each type from the whole column.
 
     Whole numbers become bigint. Names are normalised, and must still differ afterwards. A first
-    column without a name, as left by exporting a row index, is named ``key``.
+    column without a name, as left by exporting a row index, is named ``key``. Files whose headers
+    differ are an error.
     """
     reading = {**_READING, "enforceSchema": True}
-    # Spark renames blank and repeated names on its own, so the header is read as a plain row.
-    header = spark.read.csv(str(path), header=False, **reading).first()
-    if header is None:
+    # Spark renames blank and repeated names on its own, so the headers are read as plain rows.
+    lines = spark.read.csv(str(path), header=False, **reading).selectExpr(
+        "input_file_name() AS file", "struct(*) AS line", "monotonically_increasing_id() AS at"
+    )
+    firsts = lines.groupBy("file").agg(F.min_by("line", "at").alias("header"))
+    headers = firsts.select("header.*").distinct().take(2)
+    if not headers:
         raise ValueError(f"{path} has no header")
+    header, *others = map(list, headers)
+    if others:
+        raise ValueError(f"the headers in {path} differ: {header} and {others[0]}")
     unnamed = [key if key and i == 0 else f"unnamed_{i}" for i in range(len(header))]
     names = [normalize_name(name) if name else blank for name, blank in zip(header, unnamed)]
     df = with_names(spark.read.csv(str(path), header=True, inferSchema=True, **reading), names)

@@ -8,12 +8,13 @@ pieces are cut to hold about the same number of rows.
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_PIECES = 8
 _FETCH_ROWS = 10_000
+_SETTINGS = "spark.tabsift.jdbc."
 
 # A key range with over this many pieces' worth of rows is cut into so many, at most so often.
 _HEAVY = 1.25
@@ -36,6 +37,12 @@ class Database:
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    @classmethod
+    def from_settings(cls, spark: SparkSession, url: str) -> Self:
+        """Take each property from the session's setting ``spark.tabsift.jdbc.<property>``."""
+        settings = spark.conf.getAll.items()
+        return cls(url, {k.removeprefix(_SETTINGS): v for k, v in settings if k.startswith(_SETTINGS)})
+
     def read_table(
         self, spark: SparkSession, table: str, key: str, pieces: int = DEFAULT_PIECES
     ) -> DataFrame:

@@ -1,7 +1,7 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -37,11 +37,13 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def stamp(spark: SparkSession, path: str) -> str:
-    """A text that changes when the file or folder is rewritten, extended or moved."""
-    system, location = _locate(spark, path)
-    status = system.getFileStatus(location)
-    return f"{status.getPath().toString()}:{status.getModificationTime()}:{size(spark, path)}"
+def stamp(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A text that changes when any file at or under the paths is added, removed or rewritten."""
+    if not paths:
+        return ""
+    files = spark.read.load(list(map(str, paths)), "binaryFile", recursiveFileLookup=True)
+    digest = "bit_xor(xxhash64(path, length, modificationTime))"
+    return "{}:{}".format(*files.selectExpr("count(1)", digest).first())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -74,6 +76,13 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise OSError(f"could not create {path}")
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that nothing has yet."""
+    system, location = _locate(spark, path)
+    if exists(spark, new_path) or not system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"could not create {new_path}")
+
+
 def make_scratch_folder(spark: SparkSession, parent: str) -> str:
     """Make a new folder under ``parent`` that is removed again when the application ends."""
     path = f"{parent}/scratch-{uuid.uuid4().hex}"

@@ -1,8 +1,14 @@
-"""The tables that the jobs read, each a Parquet file or folder ``<data_dir>/<name>.parquet``."""
+"""The tables that the jobs read, each a Parquet file or folder ``<data_dir>/<name>.parquet``.
+
+For batch jobs ``data_dir`` may also be a JDBC address, of a database with tables of those names.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabsift.sources import filesystem
+from tabsift.sources.database import DEFAULT_PIECES, Database
 
 PARCELS = "properties_2017"
 SALES = "predictions_2017"
@@ -63,6 +69,14 @@ SCHEMAS = {
     **{name: f"{name}id bigint, {description} string" for name, description in CODE_TABLES.items()},
 }
 
+# Spark passes over files that are older than the newest by this much, by default a week.
+_OLDEST_FILE = "10000000d"
+
+
+def is_database(data_dir: str) -> bool:
+    """Whether the tables are in a database instead of a folder."""
+    return str(data_dir).startswith("jdbc:")
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table lies."""
@@ -71,13 +85,22 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which spares a job to find the schema out."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    if not is_database(data_dir):
+        return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    schema = StructType.fromDDL(SCHEMAS[name])
+    pieces = int(spark.conf.get("spark.tabsift.jdbcPieces", str(DEFAULT_PIECES)))
+    rows = Database.from_settings(spark, data_dir).read_table(
+        spark, name, key=schema.names[0], pieces=1 if name in CODE_TABLES else pieces
+    )
+    return rows.select(*[F.col(field.name).cast(field.dataType) for field in schema])
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Read a table as a stream with its declared schema: its files now, and those that follow."""
     if not filesystem.exists(spark, table_path(data_dir, name)):
         raise FileNotFoundError(table_path(data_dir, name))
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(
+        maxFilesPerTrigger=files_per_batch, maxFileAge=_OLDEST_FILE
+    )
     # A stream must be given a folder or a pattern. This pattern fits a single file as well.
     return reader.parquet(table_path(data_dir, "{" + name + "}"))

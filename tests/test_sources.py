@@ -1,15 +1,20 @@
 import contextlib
 import math
+import os
+import tempfile
 import uuid
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from tabsift.operators.columns import nan_to_null
+from tabsift.plans.homes.extract import home_sales_cached, home_sales_extract
 from tabsift.sources.cache import cached_table
 from tabsift.sources.csv_files import infer_csv, read_csv, write_csv
 from tabsift.sources.database import Database
 from tabsift.sources.outputs import JobOutput
+from tabsift.sources.tables import CODE_TABLES, PARCELS, SALES, read_table
 from tabsift.workspace import materialize, shared_folder
 from tests.support import assert_rows, rows_of
 
@@ -176,5 +181,36 @@ def test_only_a_local_session_gets_a_temporary_folder(master, allowed):
     with contextlib.nullcontext() if allowed else pytest.raises(
         RuntimeError, match="spark.checkpoint.dir"
     ):
-        shared_folder(session)
-    assert session.sparkContext.setCheckpointDir.called == allowed
+        assert shared_folder(session).startswith(f"file:{tempfile.gettempdir()}")
+    assert not session.sparkContext.setCheckpointDir.called
+
+
+def test_files_with_reordered_headers_are_refused(spark, tmp_path):
+    (tmp_path / "first.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "second.csv").write_text("b,a\n20,10\n")
+    with pytest.raises(ValueError, match="headers .* differ"):
+        infer_csv(spark, tmp_path)
+
+
+def test_a_rewrite_of_equal_size_refreshes_the_cache(spark, tmp_path):
+    source, seen = tmp_path / "source", []
+    source.mkdir()
+    for value in ("1", "2"):
+        (source / "part.csv").write_text(value)
+        os.utime(source, (0, 0))
+        cached = cached_table(spark, f"{tmp_path}/cache", lambda: spark.read.csv(str(source)), [source])
+        seen += rows_of(cached)
+    assert seen == [("1",), ("2",)]
+
+
+def test_a_job_starts_from_a_database_and_keeps_its_extract(spark, data_dir, database, tmp_path):
+    for name in (PARCELS, SALES, *CODE_TABLES):
+        database.write_table(nan_to_null(read_table(spark, data_dir, name)), name)
+    # Derby stores Spark's texts as CLOBs, which it cannot compare.
+    spark.conf.set("spark.tabsift.jdbc.pushDownPredicate", "false")
+    extract = home_sales_cached(spark, database.url, str(tmp_path))
+    spark.conf.unset("spark.tabsift.jdbc.pushDownPredicate")
+    expected = rows_of(home_sales_extract(spark, data_dir))
+    assert_rows(extract, expected)
+    with mock.patch.object(Database, "read_table", side_effect=ConnectionError):
+        assert_rows(home_sales_cached(spark, database.url, str(tmp_path)), expected)
