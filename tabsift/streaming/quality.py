@@ -13,7 +13,13 @@ from tabsift.plans.survey.prepare import (
 )
 from tabsift.sources.outputs import JobOutput
 from tabsift.sources.tables import PARCELS, SURVEY, read_stream
-from tabsift.streaming.sinks import FILES_PER_BATCH, CurrentTable, append_to, run_streams
+from tabsift.streaming.sinks import (
+    FILES_PER_BATCH,
+    CurrentTable,
+    append_batch,
+    read_appended,
+    run_streams,
+)
 
 
 def stream_null_profile(
@@ -51,21 +57,27 @@ def stream_survey_validate(
     """Check the years in survey answers as they arrive, and give every answer's status.
 
     Accepted answers go to ``clean`` with their years as numbers. The others go to ``quarantine``
-    with their raw text and the reason.
+    with their raw text and the reason. Each file is read once for both.
     """
     output = JobOutput.open(spark, "stream_survey_validate", out_dir, resume=True)
     judged = with_row_status(read_stream(spark, data_dir, SURVEY, files_per_batch))
-    routes = {
-        "clean": accepted_answers(judged), "quarantine": judged.where("row_status != 'accepted'")
-    }
-    run_streams(
-        output, interval, **{name: append_to(df, output.path(name)) for name, df in routes.items()}
-    )
 
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        try:
+            for name, rows in _routes(batch.persist()).items():
+                append_batch(rows, output.path(name), batch_id)
+        finally:
+            batch.unpersist()
+
+    run_streams(output, interval, answers=judged.writeStream.foreachBatch(take_in))
     clean, quarantine = (
-        spark.read.schema(df.schema).parquet(output.path(name)) for name, df in routes.items()
+        read_appended(spark, output.path(name), rows.schema) for name, rows in _routes(judged).items()
     )
     answers = clean.withColumn("row_status", F.lit("accepted")).union(
         quarantine.withColumns(years_as_numbers())
     )
     return answers.select("respondent", *YEAR_COLUMNS, "row_status")
+
+
+def _routes(judged: DataFrame) -> dict[str, DataFrame]:
+    return {"clean": accepted_answers(judged), "quarantine": judged.where("row_status != 'accepted'")}

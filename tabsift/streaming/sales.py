@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tabsift.functions.codes import look_up
 from tabsift.functions.moments import moments_sql, pooled_sql, variance_sql
-from tabsift.operators.joins import last_per_key, lookup_join
+from tabsift.operators.joins import last_per_key
 from tabsift.plans.homes.extract import (
     COUNTIES,
     LAST_SALE_DAY,
@@ -13,7 +13,8 @@ from tabsift.plans.homes.extract import (
     located_single_family_homes,
 )
 from tabsift.sources.outputs import JobOutput
-from tabsift.sources.tables import LAND_USES, PARCELS, SALES, read_stream, read_table
+from tabsift.sources.tables import LAND_USES, PARCELS, SALES, read_stream, read_table, table_path
+from tabsift.streaming.lookups import BucketedLookup
 from tabsift.streaming.sinks import FILES_PER_BATCH, CurrentTable, run_streams
 
 _LATEST_SALES = (
@@ -43,10 +44,12 @@ def stream_home_sales_upsert(
     homes = located_single_family_homes(parcels, land_uses).select(
         "parcelid", "fips", "taxvaluedollarcnt"
     )
+    sources = [table_path(data_dir, name) for name in (PARCELS, LAND_USES)]
+    lookup = BucketedLookup(homes, "parcelid", output.path("homes"), sources)
     table = _latest_sales_table(spark, output.folder)
 
     def take_in(sales: DataFrame, batch_id: int) -> None:
-        table.upsert(lookup_join(_last_per_parcel(sales), homes, ["parcelid"]), batch_id)
+        table.upsert(lookup.join(_last_per_parcel(sales)), batch_id)
 
     sales = dated_sales(read_stream(spark, data_dir, SALES, files_per_batch))
     sales = sales.selectExpr("parcelid", "transactiondate AS transaction_date", "logerror")
@@ -73,11 +76,13 @@ def stream_monthly_county_error(
     """
     output = JobOutput.open(spark, "stream_monthly_county_error", out_dir, resume=True)
     counties = read_table(spark, data_dir, PARCELS).select("parcelid", "fips")
+    sources = [table_path(data_dir, PARCELS)]
+    lookup = BucketedLookup(counties, "parcelid", output.path("counties"), sources)
     county = F.coalesce(look_up("fips", COUNTIES), F.lit("other")).alias("county")
     table = _monthly_errors_table(spark, output.folder)
 
     def take_in(sales: DataFrame, batch_id: int) -> None:
-        months = lookup_join(sales, counties, ["parcelid"], "left").groupBy(
+        months = lookup.join(sales, "left").groupBy(
             county, F.expr("trunc(transactiondate, 'month') AS sale_month")
         )
         figures = F.expr("count(1) AS n_sales"), F.expr(f"{moments_sql('logerror')} AS errors")

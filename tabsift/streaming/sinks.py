@@ -1,11 +1,13 @@
 """Running streams, and the table in which they keep a result that changes."""
 
 import re
+import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from tabsift.sources import filesystem
 from tabsift.sources.outputs import JobOutput
@@ -39,6 +41,21 @@ def append_to(df: DataFrame, path: str) -> DataStreamWriter:
     return df.writeStream.format("parquet").option("path", path)
 
 
+def append_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Add a batch to a Parquet table as ``batch=<id>``: whole, and once however often it is replayed."""
+    spark, path = rows.sparkSession, f"{folder}/batch={batch_id}"
+    if not filesystem.exists(spark, path):
+        draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+        rows.write.parquet(draft)
+        filesystem.rename(spark, draft, path)
+
+
+def read_appended(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """All that ``append_batch`` has added to a table, which may be nothing yet."""
+    paths = [folder] if filesystem.exists(spark, folder) else []
+    return spark.read.schema(schema).parquet(*paths).select(*schema.names)
+
+
 class _Part(NamedTuple):
     """A folder that holds the merged changes of the batches from ``first`` to ``last``."""
 
@@ -95,6 +112,16 @@ class CurrentTable:
         # What is superseded now stays until the next time, for those who are still reading it.
         self._written.remove_all_but([*before, self._write(rows, since, batch_id)])
 
+    def superseded(self) -> list[str]:
+        """The folders whose batches a later one has taken in, and which the table no longer reads.
+
+        A run removes only what it wrote itself. Those of earlier runs are for their owner to remove.
+        """
+        parts = self._parts()
+        named = map(_PART_NAME.fullmatch, filesystem.list_names(self._spark, self._folder))
+        older = (it[0] for it in named if it and parts and int(it["last"]) < parts[0].last)
+        return sorted({f"{self._folder}/{name}" for name in older} - {part.path for part in parts})
+
     def _write(self, rows: DataFrame, first: int, last: int) -> str:
         path = self._written.new(f"{self._folder}/to-{last:012d}-from-{first}")
         rows.write.parquet(path)

@@ -1,4 +1,6 @@
 import datetime
+import os
+import time
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,10 +10,11 @@ import pytest
 from tabsift.catalog import duckdb_sql, jobs
 from tabsift.plans.customers.segments import customers_segment
 from tabsift.sources.tables import CUSTOMERS, LAND_USES, PARCELS, SALES, SURVEY, table_path
+from tabsift.streaming import lookups
 from tabsift.streaming.sales import stream_home_sales_upsert
 from tabsift.streaming.segments import stream_segment_customers
 from tabsift.streaming.sinks import CurrentTable
-from tests.support import assert_matches_sql, assert_rows, rows_of
+from tests.support import assert_matches_sql, assert_rows, plan_of, rows_of
 
 
 class Landing:
@@ -27,8 +30,10 @@ class Landing:
                 pq.read_table(table_path(source_dir, other)), table_path(self.data_dir, other)
             )
 
-    def deliver(self, rows):
-        pq.write_table(rows, self._files / f"part-{len(list(self._files.iterdir()))}.parquet")
+    def deliver(self, rows, days_old=0):
+        path = self._files / f"part-{len(list(self._files.iterdir()))}.parquet"
+        pq.write_table(rows, path)
+        os.utime(path, (time.time() - days_old * 86_400,) * 2)
 
     def forget_last_batch(self):
         """Leave things as after a crash between writing a batch and recording that it is done."""
@@ -47,14 +52,14 @@ class Landing:
         ("stream_survey_validate", SURVEY),
     ],
 )
-def test_results_do_not_depend_on_order_batches_or_crashes(spark, data_dir, tmp_path, name, table):
+def test_results_do_not_depend_on_order_age_or_crashes(spark, data_dir, tmp_path, name, table):
     landing, job = Landing(data_dir, tmp_path, table), jobs()[name]
     assert job(spark, landing.data_dir, landing.out_dir).isEmpty()
     landing.deliver(landing.rows[300:])
     landing.deliver(landing.rows[100:300])
     job(spark, landing.data_dir, landing.out_dir, files_per_batch=1)
     landing.forget_last_batch()
-    landing.deliver(landing.rows[:100])
+    landing.deliver(landing.rows[:100], days_old=365)
     assert_matches_sql(job(spark, landing.data_dir, landing.out_dir), data_dir, duckdb_sql(name))
 
 
@@ -91,7 +96,7 @@ def test_arriving_customers_get_the_segments_of_the_first_fit(spark, data_dir, t
     stream_segment_customers(spark, landing.data_dir, landing.out_dir)
     landing.forget_last_batch()
     newcomer = {"customer_id": -1, "age": 30, "annual_income": 9000, "spending_score": 99}
-    landing.deliver(pa.Table.from_pylist([newcomer], landing.rows.schema))
+    landing.deliver(pa.Table.from_pylist([newcomer], landing.rows.schema), days_old=365)
     labelled = stream_segment_customers(spark, landing.data_dir, landing.out_dir)
     assert labelled.count() == landing.rows.num_rows + 1
     assert labelled.where("customer_id = -1").first().income_scaled > 1
@@ -117,3 +122,49 @@ def test_the_stored_table_folds_small_parts_and_ignores_broken_ones(spark, frame
     assert_rows(table().read().where("n > 1"), [(0, 9), *[(key, 2) for key in range(1, 9)]])
     assert any("to-000000000000-from-0" in path for path in table().read().inputFiles())
     assert unfinished.exists() and len(list(tmp_path.iterdir())) <= 6
+
+
+def test_many_short_runs_leave_few_parts_to_read(spark, frame, tmp_path):
+    def table():
+        return CurrentTable(spark, str(tmp_path), "n bigint", add_up, max_parts=3)
+
+    def add_up(parts):
+        return parts.selectExpr("sum(n) AS n")
+
+    for batch_id in range(12):
+        table().upsert(frame("n bigint", [1]), batch_id)
+    assert_rows(table().read(), [(12,)])
+    read = {Path(file).parent.name for file in table().read().inputFiles()}
+    superseded = {Path(path).name for path in table().superseded()}
+    assert len(read) <= 3 and not read & superseded
+    assert read | superseded == {path.name for path in tmp_path.iterdir()}
+
+
+def test_a_batch_reads_only_its_buckets_of_a_lookup_stored_once(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookups, "BUCKET_BYTES", 2_000)
+    source = str(tmp_path / "source")
+    spark.range(1_000).selectExpr("id", "-id AS value").write.parquet(source)
+    for _ in range(2):
+        lookup = lookups.BucketedLookup(spark.read.parquet(source), "id", tmp_path / "copy", [source])
+    joined = lookup.join(frame("id bigint", [7, 7, 5_000, None]), "left")
+    assert_rows(joined, [(7, -7), (7, -7), (5_000, None), (None, None)])
+    assert "PartitionFilters: [bucket" in plan_of(joined)
+    assert len(list(tmp_path.glob("copy/*/*"))) == 1 < len(list(tmp_path.glob("copy/*/*/bucket=*")))
+
+
+def test_one_stream_fills_the_clean_and_the_quarantine_table(spark, data_dir, tmp_path):
+    landing = Landing(data_dir, tmp_path, SURVEY)
+    typed = ["07", "Less than 1 year", "about 10", None]
+    answers = [
+        {"respondent": i, "age1stcode": "9", "yearscode": years, "yearscodepro": "2"}
+        for i, years in enumerate(typed)
+    ]
+    landing.deliver(pa.Table.from_pylist(answers, landing.rows.schema))
+    jobs()["stream_survey_validate"](spark, landing.data_dir, landing.out_dir)
+    clean, quarantine = (spark.read.parquet(f"{landing.out_dir}/{t}") for t in ("clean", "quarantine"))
+    assert_rows(clean.select("respondent", "yearscode"), [(0, 7), (1, 0)])
+    assert_rows(
+        quarantine.select("age1stcode", "yearscode", "row_status"),
+        [("9", "about 10", "unreadable"), ("9", None, "missing")],
+    )
+    assert len(list(Path(landing.out_dir).glob("progress/*"))) == 1
