@@ -11,8 +11,14 @@ from pyspark.sql import functions as F
 
 
 def quote(name: str) -> str:
-    """A column name as an identifier, whatever dots, spaces or backticks it holds."""
-    return "`" + name.replace("`", "``") + "`"
+    """A column name as an identifier, whatever dots, spaces or backticks it holds.
+
+    Spark replaces ``${variable}`` even between backticks, which could copy the environment into a
+    plan. There is no way to escape that, so such a name is refused; ``as_column`` takes any.
+    """
+    if "${" in name:
+        raise ValueError(f"rename the column {name!r}: Spark would read ${{ as a variable")
+    return _in_backticks(name)
 
 
 def quote_all(names: Iterable[str]) -> list[str]:
@@ -22,7 +28,7 @@ def quote_all(names: Iterable[str]) -> list[str]:
 
 def as_column(column: Column | str) -> Column:
     """The column itself, or the column with exactly this name."""
-    return F.expr(quote(column)) if isinstance(column, str) else column
+    return F.col(_in_backticks(column)) if isinstance(column, str) else column
 
 
 def double(value: float | None) -> str:
@@ -47,3 +53,7 @@ def total(terms: Iterable[str]) -> str:
         return f"({' + '.join(terms) or '0'})"
     middle = len(terms) // 2
     return f"({total(terms[:middle])} + {total(terms[middle:])})"
+
+
+def _in_backticks(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

@@ -33,7 +33,8 @@ class TreeInputs(Storable):
             for value in map(number_sql, self.numbers)
             for sql in (f"coalesce({value}, 0D)", f"double({value} IS NULL)")
         ]
-        return array_to_vector(F.expr(array([*self.encoder.indicators_sql(), *numbers])))
+        parts = self.encoder.indicator_array(), F.expr(array(numbers))
+        return array_to_vector(F.concat(*[part.cast("array<double>") for part in parts]))
 
 
 @dataclass(frozen=True)

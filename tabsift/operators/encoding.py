@@ -1,5 +1,6 @@
 """One-hot encoding of categorical columns."""
 
+import json
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,13 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tabsift.functions.sqltext import array, quote, text
+from tabsift.functions.sqltext import as_column
 from tabsift.operators.frequencies import value_counts
 from tabsift.sources.models import Storable
 
-# Every category becomes a column, so there can be only so many.
-MAX_CATEGORIES = 2_000
-
 
 @dataclass(frozen=True)
 class OneHotEncoder(Storable):
@@ -27,12 +25,15 @@ class OneHotEncoder(Storable):
     categories: dict[str, list[str]]
 
     @classmethod
-    def fit(
-        cls, df: DataFrame, columns: Sequence[str], max_categories: int = MAX_CATEGORIES
-    ) -> Self:
-        """Learn all columns' categories in one scan. More than ``max_categories`` is an error."""
-        found = value_counts(df, columns).drop("n_values").take(max_categories + 1)
-        if len(found) > max_categories:
+    def fit(cls, df: DataFrame, columns: Sequence[str], max_categories: int | None = None) -> Self:
+        """Learn all columns' categories in one scan.
+
+        They become column names, and so are collected. To guard against encoding an id by
+        mistake, ``max_categories`` makes more than that many an error.
+        """
+        distinct = value_counts(df, columns).drop("n_values")
+        found = distinct.collect() if max_categories is None else distinct.take(max_categories + 1)
+        if max_categories is not None and len(found) > max_categories:
             raise ValueError(f"{', '.join(columns)} have more than {max_categories} categories")
         categories = {name: [] for name in columns}
         for name, category in found:
@@ -51,27 +52,22 @@ class OneHotEncoder(Storable):
         """``<column>_<category>`` for every indicator, in order."""
         return [f"{name}_{value}" for name, values in self.categories.items() for value in values]
 
-    def indicators_sql(self) -> list[str]:
-        """SQL for every 0/1 indicator, in the order of ``labels``."""
-        return [
-            f"int(string({quote(name)}) <=> {text(value)})"
-            for name, values in self.categories.items()
-            for value in values
-        ]
-
     def indicator_array(self) -> Column:
-        """All indicators of a row as one array."""
-        return F.expr(array(self.indicators_sql())).cast("array<int>")
+        """All indicators of a row as one array, in the order of ``labels``."""
+        parts = [F.array().cast("array<int>")]
+        for name, values in self.categories.items():
+            at, zeros = self._position(name), F.array_repeat(F.lit(0), len(values))
+            hot = F.slice(F.array_insert(zeros, at, F.lit(1)), 1, len(values))
+            parts.append(F.when(at > 0, hot).otherwise(zeros))
+        return F.concat(*parts)
 
     def hot_labels(self) -> Column:
         """The labels of a row's indicators that are 1."""
-        hot = array(
-            f"IF(array_contains({array(map(text, values))}, string({quote(name)})), "
-            f"{text(name + '_')} || string({quote(name)}), NULL)"
-            for name, values in self.categories.items()
-            if values
-        )
-        return F.array_compact(F.expr(hot).cast("array<string>"))
+        labels = [
+            F.when(self._position(name) > 0, F.concat(F.lit(f"{name}_"), _as_text(name)))
+            for name in self.categories
+        ]
+        return F.array_compact(F.array(*labels).cast("array<string>"))
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace the encoded columns by one column per indicator, after the other columns.
@@ -80,10 +76,25 @@ class OneHotEncoder(Storable):
         earlier column only in case therefore gets ``#2``, ``#3`` and so on appended.
         """
         others = df.drop(*self.categories).columns
-        taken = Counter(name.lower() for name in others)
-        named = []
-        for label, flag in zip(self.labels(), self.indicators_sql()):
+        taken, names = Counter(name.lower() for name in others), list(others)
+        for label in self.labels():
             taken[label.lower()] += 1
-            times = taken[label.lower()]
-            named.append(f"{flag} AS {quote(label if times == 1 else f'{label}#{times}')}")
-        return df.selectExpr(*map(quote, others), *named)
+            names.append(label if taken[label.lower()] == 1 else f"{label}#{taken[label.lower()]}")
+
+        placed = df.select(*map(as_column, others), *map(self._position, self.categories))
+        slots = [f"c{i}" for i in range(len(others) + len(self.categories))]
+        flags = [
+            f"int({slot} = {number})"
+            for slot, values in zip(slots[len(others) :], self.categories.values())
+            for number in range(1, len(values) + 1)
+        ]
+        return placed.toDF(*slots).selectExpr(*slots[: len(others)], *flags).toDF(*names)
+
+    def _position(self, name: str) -> Column:
+        """The number of the row's category from 1, or 0. No category becomes part of SQL text."""
+        values = F.from_json(F.lit(json.dumps(self.categories[name])), "array<string>")
+        return F.coalesce(F.array_position(values, _as_text(name)), F.lit(0)).cast("int")
+
+
+def _as_text(name: str) -> Column:
+    return as_column(name).cast("string")

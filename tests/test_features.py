@@ -80,3 +80,13 @@ def test_stable_split_moves_no_row_when_the_table_grows(spark):
 
     assert set(rows_of(split(500))) < set(rows_of(split(10_000)))
     assert sizes(split(10_000))["test"] == pytest.approx(3000, abs=200)
+
+
+def test_thousands_of_categories_are_encoded(spark):
+    df = spark.range(5_000).selectExpr("id", "id AS code")
+    encoder, few = OneHotEncoder.fit(df, ["code"]), df.where("id IN (0, 4321, 4999)").coalesce(1)
+    for number, flags in few.select("id", encoder.indicator_array()).collect():
+        assert (len(flags), sum(flags), flags[number]) == (5_000, 1, 1)
+    wide = encoder.transform(few)
+    assert len(wide.columns) == 5_001
+    assert_rows(wide.select("id", "code_4321"), [(0, 0), (4321, 1), (4999, 0)])
