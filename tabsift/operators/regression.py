@@ -1,31 +1,37 @@
 """One regression per group: trends that differ between groups, and a best model for each."""
 
-from collections.abc import Iterator, Sequence
+import json
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
-from typing import NamedTuple, Self
+from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsift.functions.missing import number_sql
 from tabsift.functions.sqltext import array, double, quote, text
 from tabsift.operators.columns import with_sql
-from tabsift.sources.models import Storable
-from tabsift.workspace import literal_frame
+from tabsift.operators.joins import lookup_join
+from tabsift.sources import filesystem
+from tabsift.workspace import materialize, ship_package
 
-MAX_GROUPS = 1_000
-
-# A regression tree splits between equal-width bins of the predictor.
+# A regression tree splits between this many bins, each with a like share of a group's rows.
 TREE_BINS = 64
 TREE_DEPTH = 4
 MIN_LEAF_ROWS = 5
 
+# A curve is a polynomial in the predictor scaled to -1..1, plus a level per bin. Lines, parabolas
+# and trees all take this form, so one join and one expression score all rows.
+_CURVE = "_rank: int, _kind: string, _terms: array<double>, _levels: array<double>"
 _Z = "((_x - _centre) / _half_range)"
-_BIN = f"int(greatest(0, least(floor(({_Z} + 1) / 2 * {TREE_BINS}), {TREE_BINS - 1})))"
+_BIN = "aggregate({}, 0, (below, step) -> IF({} <= _x, below + step, below))".format(
+    array(str(TREE_BINS >> halvings) for halvings in range(1, TREE_BINS.bit_length())),
+    "_edges[below + step - 1]",
+)
 _PREDICTION = (
-    f"_terms[0] + _terms[1] * {_Z} + _terms[2] * {_Z} * {_Z} + coalesce(get(_levels, {_BIN}), 0)"
+    f"_terms[0] + _terms[1] * {_Z} + _terms[2] * {_Z} * {_Z} + IF(_kind = 'tree', _levels[{_BIN}], 0)"
 )
 
 
@@ -52,31 +58,18 @@ def line_fits(df: DataFrame, group: str, x: str, y: str, overall: str = "all") -
     )
 
 
-class Curve(NamedTuple):
-    """One group's model: a polynomial in the predictor scaled to -1..1, plus a level per bin.
-
-    Lines, parabolas and trees all take this form, so one join and one expression score all rows.
-    """
-
-    group: object
-    centre: float
-    half_range: float
-    kind: str = ""
-    terms: Sequence[float] = (0.0, 0.0, 0.0)
-    levels: Sequence[float] = ()
-
-
 @dataclass(frozen=True)
-class GroupRegressors(Storable):
+class GroupRegressors:
     """For each group, the model of ``y`` from ``x`` that did best on its validation rows.
 
-    A group that had no training rows gets a level line at the training mean.
+    The ``curves`` are a table, so there may be any number of groups. A group that had no training
+    rows gets a level line at the training mean.
     """
 
     group: str
     x: str
-    curves: list[Curve]
     mean: float
+    curves: DataFrame
 
     @classmethod
     def fit(cls, train: DataFrame, validate: DataFrame, group: str, x: str, y: str) -> Self:
@@ -85,65 +78,87 @@ class GroupRegressors(Storable):
         The lowest mean squared error on ``validate`` wins; the simpler model on a tie.
         """
         points = _points(train, group, x, y)
-        figures = ("min(_x) AS low", "max(_x) AS high", "sum(_y) AS total", "count(1) AS n")
-        groups = points.groupBy("_group").agg(*map(F.expr, figures)).take(MAX_GROUPS + 1)
-        if not 0 < len(groups) <= MAX_GROUPS:
-            raise ValueError(f"the training rows must form between 1 and {MAX_GROUPS} groups")
-        blanks = [
-            Curve(g._group, (g.low + g.high) / 2, (g.high - g.low) / 2 or 1.0) for g in groups
-        ]
-        candidates = list(_fit_candidates(points, sorted(blanks)))
-
-        scored = _with_curves(_points(validate, group, x, y), candidates)
-        errors = scored.groupBy("_group", "_kind").agg(F.expr(f"avg(pow(_y - ({_PREDICTION}), 2))"))
-        error = {(name, kind): value for name, kind, value in errors.collect()}
-        best = [
-            min(curves, key=lambda curve: error.get((curve.group, curve.kind), 0.0))
-            for _, curves in groupby(candidates, key=lambda curve: curve.group)
-        ]
-        return cls(group, x, best, sum(g.total for g in groups) / sum(g.n for g in groups))
+        shares = array(double(edge / TREE_BINS) for edge in range(1, TREE_BINS))
+        figures = (
+            "(min(_x) + max(_x)) / 2 AS _centre",
+            "IF(min(_x) < max(_x), (max(_x) - min(_x)) / 2, 1) AS _half_range",
+            f"percentile_approx(_x, {shares}) AS _edges",
+            "sum(_y) AS total",
+            "count(1) AS n",
+        )
+        groups = materialize(points.groupBy("_group").agg(*map(F.expr, figures)))
+        mean = groups.selectExpr("sum(total) / sum(n)").first()[0]
+        if mean is None:
+            raise ValueError("there are no training rows")
+        candidates = materialize(_fit_candidates(points, groups.drop("total", "n")))
+
+        scored = lookup_join(_points(validate, group, x, y), candidates, ["_group"])
+        errors = scored.groupBy("_group", "_rank").agg(
+            F.expr(f"avg(pow(_y - ({_PREDICTION}), 2)) AS error")
+        )
+        best = F.min_by(F.struct(*candidates.columns), F.struct("error", "_rank")).alias("best")
+        chosen = candidates.join(errors, ["_group", "_rank"], "left").groupBy("_group").agg(best)
+        return cls(group, x, mean, materialize(chosen.select("best.*")))
 
     def transform(self, df: DataFrame, prediction: str = "prediction") -> DataFrame:
         """Add ``model_kind`` and the prediction of the row's group; null without the predictor."""
         keyed = with_sql(df, {"_group": quote(self.group), "_x": number_sql(self.x)})
-        return _with_curves(keyed, self.curves, "left").selectExpr(
+        return lookup_join(keyed, self.curves, ["_group"], "left").selectExpr(
             *map(quote, df.columns),
             "coalesce(_kind, 'linear') AS model_kind",
             f"nvl2(_x, coalesce({_PREDICTION}, {double(self.mean)}), NULL) AS {quote(prediction)}",
         )
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the models to a new folder."""
+        self.curves.write.parquet(f"{path}/curves")
+        settings = {"group": self.group, "x": self.x, "mean": self.mean}
+        filesystem.write_text(spark, f"{path}/settings.json", json.dumps(settings))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read models that ``save`` wrote."""
+        settings = json.loads(filesystem.read_text(spark, f"{path}/settings.json"))
+        return cls(curves=spark.read.parquet(f"{path}/curves"), **settings)
+
 
 def _points(df: DataFrame, group: str, x: str, y: str) -> DataFrame:
     named = f"{quote(group)} AS _group", f"{number_sql(x)} AS _x", f"{number_sql(y)} AS _y"
     return df.selectExpr(*named).dropna()
 
 
-def _with_curves(points: DataFrame, curves: Sequence[Curve], how: str = "inner") -> DataFrame:
-    schema = (
-        f"_group {points.schema['_group'].dataType.simpleString()}, _centre double, "
-        "_half_range double, _kind string, _terms array<double>, _levels array<double>"
-    )
-    table = literal_frame(points.sparkSession, curves, schema)
-    return points.join(F.broadcast(table), "_group", how)
+def _fit_candidates(points: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each group's three curves, simplest first, from sums of powers per bin of the predictor."""
 
+    @F.pandas_udf(f"array<struct<{_CURVE}>>")
+    def solve(groups: pd.Series) -> pd.Series:
+        return groups.map(lambda bins: list(_curves(np.stack(bins))))
 
-def _fit_candidates(points: DataFrame, blanks: Sequence[Curve]) -> Iterator[Curve]:
-    """Each group's three models, simplest first, from sums of powers per bin of the predictor."""
-    bins = _with_curves(points, blanks).groupBy("_group", F.expr(_BIN))
-    sums = bins.agg(
-        F.expr(array(f"sum(pow({_Z}, {power}))" for power in range(5))),
-        F.expr(array(f"sum(_y * pow({_Z}, {power}))" for power in range(3))),
+    ship_package(points.sparkSession)
+    powers = [f"sum(pow({_Z}, {power}))" for power in range(5)]
+    powers += [f"sum(_y * pow({_Z}, {power}))" for power in range(3)]
+    sums = (
+        lookup_join(points, groups, ["_group"])
+        .selectExpr("*", f"{_BIN} AS bin")
+        .groupBy("_group", "bin")
+        .agg(F.expr(f"{array(['bin', *powers])} AS sums"))
+        .groupBy("_group")
+        .agg(F.collect_list("sums").alias("bins"))
     )
-    of_z = {blank.group: np.zeros((TREE_BINS, 5)) for blank in blanks}
-    of_y = {blank.group: np.zeros((TREE_BINS, 3)) for blank in blanks}
-    for name, index, z_sums, y_sums in sums.collect():
-        of_z[name][index], of_y[name][index] = z_sums, y_sums
-
-    for blank in blanks:
-        z, y = of_z[blank.group], of_y[blank.group]
-        yield blank._replace(kind="linear", terms=_polynomial(z.sum(axis=0), y.sum(axis=0)[:2]))
-        yield blank._replace(kind="quadratic", terms=_polynomial(z.sum(axis=0), y.sum(axis=0)))
-        yield blank._replace(kind="tree", levels=_tree_levels(z[:, 0], y[:, 0], TREE_DEPTH))
+    return groups.join(sums, "_group").select(*groups.columns, F.inline(solve("bins")))
+
+
+def _curves(bins: np.ndarray) -> Iterator[dict]:
+    sums = np.zeros((TREE_BINS, 8))
+    sums[bins[:, 0].astype(int)] = bins[:, 1:]
+    z, y = sums[:, :5], sums[:, 5:]
+    curves = [
+        ("linear", _polynomial(z.sum(axis=0), y.sum(axis=0)[:2]), []),
+        ("quadratic", _polynomial(z.sum(axis=0), y.sum(axis=0)), []),
+        ("tree", [0.0] * 3, _tree_levels(z[:, 0], y[:, 0], TREE_DEPTH)),
+    ]
+    for rank, (kind, terms, levels) in enumerate(curves):
+        yield {"_rank": rank, "_kind": kind, "_terms": terms, "_levels": levels}
 
 
 def _polynomial(z_sums: np.ndarray, y_sums: np.ndarray) -> list[float]:

@@ -231,7 +231,7 @@ def best_model_per_segment(
     )
     output.table("errors", errors)
     output.model("segmenter", segmenter)
-    output.model("regressors", regressors)
+    regressors.save(spark, output.path("regressors"))
     return predicted
 
 

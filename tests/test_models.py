@@ -30,8 +30,8 @@ def test_each_group_gets_the_model_that_suits_it(spark, frame, tmp_path):
     schema = "g string, x int, y double"
     df = frame(schema, [(name, x, shape(x)) for name, shape in shapes.items() for x in range(129)])
     fitted = GroupRegressors.fit(df.where("x % 2 = 0"), df.where("x % 2 = 1"), "g", "x", "y")
-    fitted.save(spark, f"{tmp_path}/regressors.json")
-    regressors = GroupRegressors.load(spark, f"{tmp_path}/regressors.json")
+    fitted.save(spark, f"{tmp_path}/regressors")
+    regressors = GroupRegressors.load(spark, f"{tmp_path}/regressors")
     rows = regressors.transform(df).collect()
     assert {("bowl", "quadratic"), ("step", "tree")} < {(row.g, row.model_kind) for row in rows}
     assert [row.prediction for row in rows] == pytest.approx([row.y for row in rows], abs=1e-6)
@@ -57,3 +57,18 @@ def test_a_saved_tree_answers_for_null_and_unseen_values(spark, frame, tmp_path)
     ]
     assert answers[:4] == [row[-1] for row in rows]
     assert answers[4] in answers[:4]
+
+
+def test_thousands_of_groups_get_their_own_model(spark):
+    df = spark.range(30_000).selectExpr("id % 5000 AS g", "id div 5000 AS x")
+    df = df.selectExpr("*", "double(g * x) AS y")
+    fitted = GroupRegressors.fit(df.where("x < 4"), df.where("x >= 4"), "g", "x", "y")
+    assert fitted.curves.count() == 5_000
+    assert fitted.transform(df).selectExpr("max(abs(prediction - y))").first()[0] < 1e-6
+
+
+def test_a_far_outlier_does_not_flatten_the_tree(frame):
+    rows = [("g", x, 9.0 * (x >= 32)) for x in range(64)] + [("g", 10**9, 9.0)]
+    df = frame("g string, x int, y double", rows)
+    predicted = GroupRegressors.fit(df, df, "g", "x", "y").transform(df)
+    assert predicted.where("model_kind != 'tree' OR prediction != y").isEmpty()
