@@ -3,28 +3,34 @@
 Each incomplete feature is regressed on the others in turn, again and again. Done literally, that
 is a scan per feature and iteration. But rows that lack the same features are filled by the same
 linear function of their observed values, so the sums of products for each such pattern, taken in
-one scan, determine all the regressions.
+one scan, determine all the regressions. The same linear functions fill the rows, inside the JVM.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+import json
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, field, replace
+from itertools import batched
 from typing import Self
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsift.functions.geometry import axes
-from tabsift.functions.missing import complete_sql, missing_count, number_sql
-from tabsift.functions.sqltext import array, double
-from tabsift.operators.columns import keep_rows, melt, with_sql
+from tabsift.functions.missing import complete_sql, number_sql
+from tabsift.functions.sqltext import array, double, quote_all, text
+from tabsift.operators.columns import melt, with_sql
 from tabsift.operators.linear import ESTIMATORS, Estimator
 from tabsift.sources.models import Storable
+from tabsift.workspace import materialize, ship_package
 
-# The most sums that are collected. With more patterns than that allows, each regression scans.
+# The most sums that are held in one place. Beyond that, tasks share the table of patterns.
 MAX_COLLECTED_SUMS = 1_000_000
 
+# The most weights that go into a plan. Rarer patterns are filled by running through the steps.
+MAX_LISTED_WEIGHTS = 20_000
+
 # The index of the feature that a regression fills, and its weights with the intercept last.
 Step = tuple[int, list[float]]
 
@@ -48,6 +54,7 @@ class IterativeImputer(Storable):
     means: list[float]
     scales: list[float]
     steps: list[Step]
+    common_gaps: list[list[int]] = field(default_factory=list)
 
     @classmethod
     def fit(
@@ -73,21 +80,34 @@ class IterativeImputer(Storable):
         if not visits or len(facts) < 2 or max_iterations < 1:
             return start
 
-        steps = start._learn(df, visits * max_iterations, ESTIMATORS[estimator])
-        changes = replace(start, steps=steps)._largest_changes(df, len(visits))
+        learned = start._learn(df, visits * max_iterations, ESTIMATORS[estimator])
+        changes = learned._largest_changes(df)
         limit = tolerance * max(fact.largest for fact in facts)
         needed = next((i + 1 for i, change in enumerate(changes) if change < limit), max_iterations)
-        return replace(start, steps=steps[: needed * len(visits)])
+        return replace(learned, steps=learned.steps[: needed * len(visits)])
 
     def transform(self, df: DataFrame) -> DataFrame:
         """All rows, with the features as doubles and their gaps filled. Works on streams too."""
         if not self.features:
             return df
+        size = len(self.features) + 1
+        lacks = np.array([np.isin(range(size), gaps) for gaps in self.common_gaps], bool)
+        fillers = _fillers(lacks.reshape(-1, size), self.steps)
+        listed = [
+            [weights if lacking else None for weights, lacking in zip(filler.tolist(), pattern)]
+            for filler, pattern in zip(fillers, lacks)
+        ]
+        at = f"int(array_position({_constant(self.common_gaps, 'array<array<int>>')}, _gaps)) - 1"
+        filler = f"get({_constant(listed, 'array<array<array<double>>>')}, {at})"
+        at_once = f"transform({filler}, weights -> {_dot('weights', '_z')})"
+        by_steps = f"aggregate({self._iterations()}, _z, (z, steps) -> {_iterate('z', 'steps')})"
+        filled = f"IF({complete_sql(self.features)}, NULL, coalesce({at_once}, {by_steps}))"
         fills = {
-            name: f"coalesce({number_sql(name)}, {double(mean)} + {double(scale)} * _filled.z{i})"
+            name: f"nvl({number_sql(name)}, {double(mean)} + {double(scale)} * nvl(_filled[{i}], 0))"
             for i, (name, mean, scale) in enumerate(zip(self.features, self.means, self.scales))
         }
-        return with_sql(df.withColumn("_filled", self._replay()), fills).drop("_filled")
+        rows = with_sql(with_sql(self._with_gaps(df), {"_filled": filled}), fills)
+        return rows.selectExpr(*quote_all(df.columns))
 
     def _standardised(self) -> list[str]:
         return [
@@ -95,71 +115,114 @@ class IterativeImputer(Storable):
             for name, mean, scale in zip(self.features, self.means, self.scales)
         ]
 
-    def _replay(self, steps_per_iteration: int = 0) -> Column:
-        """Run the steps on each row, for a struct of its filled standardised features.
+    def _visits(self) -> list[int]:
+        return list(dict.fromkeys(target for target, _ in self.steps))
+
+    def _with_gaps(self, df: DataFrame) -> DataFrame:
+        """Add ``_z``, the row with zeros for gaps and a final 1, and its ``_gaps`` as visited."""
+        values = self._standardised()
+        gaps = array(["int(NULL)", *(f"IF({values[i]} IS NULL, {i}, NULL)" for i in self._visits())])
+        z = array([*(f"coalesce({value}, 0D)" for value in values), "1D"])
+        return with_sql(df, {"_z": z, "_gaps": f"array_except({gaps}, array(int(NULL)))"})
+
+    def _iterations(self) -> str:
+        """SQL for the weights of all steps, by iteration and then by the feature that they fill."""
+        iterations = map(dict, batched(self.steps, len(self._visits()) or 1))
+        weights = [list(map(steps.get, range(len(self.features)))) for steps in iterations]
+        return _constant(weights, "array<array<array<double>>>")
+
+    def _largest_changes(self, df: DataFrame) -> Sequence[float]:
+        """For each iteration, the most by which it changes the fills of any row, in sum."""
+        incomplete = self._with_gaps(df.where(f"NOT ({complete_sql(self.features)})"))
+        extended = f"array_append(states, {_iterate('element_at(states, -1)', 'steps')})"
+        states = f"aggregate({self._iterations()}, array(_z), (states, steps) -> {extended})"
+        moved = f"abs(states[i + 1][gap] - states[i][gap]) * {array(map(double, self.scales))}[gap]"
+        change = f"aggregate(_gaps, 0D, (so_far, gap) -> so_far + {moved})"
+        n_iterations = len(self.steps) // len(self._visits())
+        return (
+            incomplete.selectExpr("_gaps", f"{states} AS states")
+            .selectExpr(f"transform(sequence(0, {n_iterations - 1}), i -> {change}) AS changes")
+            .selectExpr(*[f"max(changes[{i}])" for i in range(n_iterations)])
+            .first()
+        )
 
-        Given ``steps_per_iteration``, the struct instead holds each iteration's summed change.
-        """
-        steps, scales = list(self.steps), self.scales
-        width = len(steps) // steps_per_iteration if steps_per_iteration else len(scales)
-        names = axes("z", width)
-
-        @F.pandas_udf(", ".join(f"{name} double" for name in names))
-        def replay(observed: pd.DataFrame) -> pd.DataFrame:
-            gaps = [np.flatnonzero(column) for column in observed.isna().to_numpy().T]
-            z = np.column_stack([observed.fillna(0.0).to_numpy(float), np.ones(len(observed))])
-            changes = np.zeros((len(z), width))
-            for step, (target, weights) in enumerate(steps):
-                rows = gaps[target]
-                fills = z[rows] @ weights
-                if steps_per_iteration:
-                    change = abs(fills - z[rows, target]) * scales[target]
-                    changes[rows, step // steps_per_iteration] += change
-                z[rows, target] = fills
-            return pd.DataFrame(changes if steps_per_iteration else z[:, :-1], columns=names)
-
-        return replay(F.expr(f"struct({', '.join(self._standardised())})"))
-
-    def _largest_changes(self, df: DataFrame, steps_per_iteration: int) -> Sequence[float]:
-        incomplete = keep_rows(df, missing_count(df.schema[name] for name in self.features) > 0)
-        changes = incomplete.select(self._replay(steps_per_iteration).alias("change"))
-        return changes.select("change.*").groupBy().max().first()
-
-    def _learn(self, df: DataFrame, targets: Sequence[int], regress: Estimator) -> list[Step]:
-        """One step for each target in turn, all from the sums of products per pattern of gaps."""
+    def _learn(self, df: DataFrame, targets: Sequence[int], regress: Estimator) -> Self:
+        """One step for each target in turn, all from a single scan of the rows."""
         values, z = self._standardised(), axes("z", len(self.features))
         rows = df.selectExpr(
-            f"{array(f'{value} IS NULL' for value in values)} AS lacks",
+            f"{array([*(f'{value} IS NULL' for value in values), 'false'])} AS lacks",
             *[f"coalesce({value}, 0D) AS {name}" for value, name in zip(values, z)],
         )
+        patterns = materialize(rows.groupBy("lacks").agg(_sums_of_products(z).alias("sums")))
         most = MAX_COLLECTED_SUMS // (len(z) + 1) ** 2
-        patterns = sorted(rows.groupBy("lacks").agg(_sums_of_products(z)).take(most + 1))
-        if len(patterns) > most:
-            return self._learn_by_scanning(df, targets, regress)
-
-        lacks = np.array([pattern for pattern, _ in patterns])
-        products = np.array([_square(sums) for _, sums in patterns])
-        # Per pattern, the matrix that turns a row with zeros for gaps into the filled row.
-        fillers, steps = np.tile(np.eye(len(z) + 1), (len(patterns), 1, 1)), []
-        for target in targets:
-            seen = ~lacks[:, target]
-            filled = fillers[seen] @ products[seen] @ fillers[seen].transpose(0, 2, 1)
-            weights = regress(filled.sum(axis=0), target, np.array(self.scales))
-            fillers[~seen, target] = weights @ fillers[~seen]
-            steps.append((target, weights.tolist()))
-        return steps
+        commonest_first = patterns.orderBy(F.element_at("sums", -1).desc(), "lacks")
+        common = _Patterns(commonest_first.limit(most + 1).toArrow())
+        products = common.products if len(common.lacks) <= most else _spread_products(patterns, most)
 
-    def _learn_by_scanning(
-        self, df: DataFrame, targets: Sequence[int], regress: Estimator
-    ) -> list[Step]:
-        """The same steps, each from a scan of the rows where its target was observed."""
         steps = []
         for target in targets:
-            seen = df.where(complete_sql([self.features[target]]))
-            filled = seen.select(replace(self, steps=steps)._replay().alias("filled"))
-            sums = filled.select(_sums_of_products(axes("filled.z", len(self.features)))).first()[0]
-            steps.append((target, regress(_square(sums), target, np.array(self.scales)).tolist()))
-        return steps
+            weights = regress(products(steps, target), target, np.array(self.scales))
+            steps.append((target, weights.tolist()))
+        listed = common.lacks[common.lacks.sum(axis=1).cumsum() * len(z) <= MAX_LISTED_WEIGHTS]
+        gaps = [[target for target in dict.fromkeys(targets) if lacks[target]] for lacks in listed]
+        return replace(self, steps=steps, common_gaps=gaps)
+
+
+class _Patterns:
+    """Some patterns of gaps, each with the sums of products of its rows with zeros for gaps."""
+
+    def __init__(self, table: pa.Table | pa.RecordBatch) -> None:
+        self.lacks = np.array(table["lacks"].to_pylist())
+        self._sums = np.array([_square(sums) for sums in table["sums"].to_pylist()])
+        self._fillers, self._steps_taken = None, 0
+
+    def products(self, steps: Sequence[Step], target: int) -> np.ndarray:
+        """The sums of products, as filled by the steps so far, of the rows that have the target."""
+        self._fillers = _fillers(self.lacks, steps[self._steps_taken :], self._fillers)
+        self._steps_taken, seen = len(steps), ~self.lacks[:, target]
+        fillers = self._fillers[seen]
+        return (fillers @ self._sums[seen] @ fillers.transpose(0, 2, 1)).sum(axis=0)
+
+
+def _spread_products(patterns: DataFrame, at_once: int) -> Callable[[list[Step], int], np.ndarray]:
+    """``_Patterns.products`` as a job over the table of patterns. The rows are not read again."""
+    ship_package(patterns.sparkSession)
+
+    def products(steps: list[Step], target: int) -> np.ndarray:
+        def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in pa.table(batch).to_batches(at_once + 1):
+                    sums = _Patterns(part).products(steps, target).ravel()
+                    yield pa.record_batch({"at": np.arange(len(sums)), "sum": sums})
+
+        totals = patterns.mapInArrow(add_up, "at long, sum double").groupBy("at").sum("sum")
+        flat = [total for _, total in sorted(totals.collect())]
+        return np.reshape(flat, (int(len(flat) ** 0.5), -1))
+
+    return products
+
+
+def _fillers(lacks: np.ndarray, steps: Sequence[Step], so_far: np.ndarray | None = None) -> np.ndarray:
+    """Per pattern, the matrix that turns a row with zeros for gaps into the filled row."""
+    fillers = np.tile(np.eye(lacks.shape[1]), (len(lacks), 1, 1)) if so_far is None else so_far
+    for target, weights in steps:
+        fillers[lacks[:, target], target] = np.array(weights) @ fillers[lacks[:, target]]
+    return fillers
+
+
+def _iterate(z: str, steps: str) -> str:
+    """SQL for a row after one iteration, in which each of its gaps is filled anew."""
+    refilled = f"transform(now, (value, at) -> IF(at = gap, {_dot(f'{steps}[gap]', 'now')}, value))"
+    return f"aggregate(_gaps, {z}, (now, gap) -> {refilled})"
+
+
+def _dot(a: str, b: str) -> str:
+    return f"aggregate(zip_with({a}, {b}, (x, y) -> x * y), 0D, (so_far, term) -> so_far + term)"
+
+
+def _constant(value: list, kind: str) -> str:
+    """SQL for a large nested array. As JSON it is one literal, and is parsed just once."""
+    return f"from_json({text(json.dumps(value))}, '{kind}')"
 
 
 def _sums_of_products(values: Sequence[str]) -> Column:

@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -37,6 +39,14 @@ def test_knn_fills_equal_brute_force_for_every_pattern_of_gaps(frame, any_size):
     )
 
 
+def test_knn_takes_many_features(frame):
+    rng = np.random.default_rng(12)
+    rows = with_gaps(rng.integers(1_000, size=(80, 12)), 0.03, rng)
+    df = numbered(frame, rows)
+    filled = KnnImputer.fit(df, df.columns[1:], tie_break=["id"]).transform(df)
+    assert np.allclose(as_matrix(filled), plain.knn_impute(rows, rows, 3))
+
+
 def test_knn_with_no_gaps_or_no_donors(frame):
     df = frame("x int, none double", [(1, None), (2, None)])
     assert_rows(KnnImputer.fit(df, ["x", "none"]).transform(df), [(1.0, None), (2.0, None)])
@@ -60,15 +70,33 @@ def test_chained_regressions_equal_the_row_by_row_procedure(frame, related, esti
     assert (filled == related)[~np.isnan(related)].all()
 
 
-def test_too_many_patterns_are_handled_by_scanning(frame, related, monkeypatch):
-    df = numbered(frame, related[:, :3])
+def test_many_patterns_give_the_same_fills_from_as_few_scans(spark, frame, related, monkeypatch):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    source = numbered(frame, related[:, :3]).toDF("id", "a", "b", "c")
+    df = source.mapInArrow(counting, source.schema)
 
     def fills():
-        return as_matrix(IterativeImputer.fit(df, df.columns[1:], max_iterations=2).transform(df))
+        rows_read.value = 0
+        imputer = IterativeImputer.fit(df, df.columns[1:], max_iterations=2)
+        assert rows_read.value == 3 * len(related)
+        return as_matrix(imputer.transform(source))
 
-    from_patterns = fills()
+    from_collected_patterns = fills()
     monkeypatch.setattr(iterative_imputer, "MAX_COLLECTED_SUMS", 50)
-    assert np.allclose(fills(), from_patterns)
+    assert np.allclose(fills(), from_collected_patterns)
+
+
+def test_a_pattern_not_seen_when_fitting_is_filled_alike(frame, related):
+    df = numbered(frame, related)
+    imputer = IterativeImputer.fit(df, df.columns[1:], max_iterations=3)
+    unseen = replace(imputer, common_gaps=[])
+    assert np.allclose(as_matrix(unseen.transform(df)), as_matrix(imputer.transform(df)))
 
 
 @pytest.mark.parametrize("estimator", ["least_squares", "bayesian_ridge"])
