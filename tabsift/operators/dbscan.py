@@ -30,8 +30,8 @@ from tabsift.workspace import concurrently, materialize, reusable
 
 NOISE = -1
 
-# Doubtful pairs of cells are compared site by site while that costs no more than this on average.
-SITE_PAIRS_PER_CELL_PAIR = 256
+# A doubtful pair of cells is compared site by site if that makes no more pairs than this.
+SITE_PAIRS_PER_CELL_PAIR = 2_048
 
 
 def dbscan(
@@ -148,25 +148,29 @@ def _close_cells(cells: DataFrame, space: Space, eps: float, side: float) -> Dat
 def _links(close_cells: DataFrame, core: DataFrame, space: Space, eps: float) -> DataFrame:
     """Edges ``(a, b)`` that connect all cells with core sites within ``eps`` of each other.
 
-    The doubtful pairs of cells are decided by their sites. In dense data that would cost much,
-    but there nearly all of them turn out to be connected by way of other cells already.
+    A doubtful pair of cells is decided by its sites, all against all if they are few. Dense cells
+    mostly turn out to be connected by way of others already, and the rest get a narrowed search.
     """
-    proven = close_cells.where("proven").select("a", "b")
-    doubtful = close_cells.where("NOT proven").select("a", "b")
-    cost = close_cells.selectExpr("coalesce(avg(IF(proven, 0, site_pairs)), 0)").first()[0]
-    dense = cost > SITE_PAIRS_PER_CELL_PAIR
-    if dense:
-        groups = connected_components(proven)
-        for end in "ab":
-            doubtful = lookup_join(doubtful, groups.toDF(end, f"{end}_group"), [end], "left")
-        apart = doubtful.where("coalesce(a_group, a) != coalesce(b_group, b)")
-        proven, doubtful = groups.toDF("a", "b"), materialize(apart.select("a", "b"))
-
     sites = core.selectExpr("cell AS b", *space.names("p"))
-    probes = lookup_join(sites.toDF("a", *space.names("q")), doubtful, ["a"])
-    join = CellJoin(probes, sites, cell=["b"], query=list(probes.columns), space=space)
-    touching = (join.narrowed(eps, k=1) if dense else join).within(eps)
-    return proven.union(touching.select("a", "b").distinct())
+
+    def meeting(pairs: DataFrame) -> CellJoin:
+        probes = lookup_join(sites.toDF("a", *space.names("q")), pairs.select("a", "b"), ["a"])
+        return CellJoin(probes, sites, cell=["b"], query=list(probes.columns), space=space)
+
+    doubtful = close_cells.where("NOT proven")
+    light = meeting(doubtful.where(f"site_pairs <= {SITE_PAIRS_PER_CELL_PAIR}"))
+    links = close_cells.where("proven").select("a", "b")
+    links = links.union(light.within(eps).select("a", "b").distinct())
+    dense = doubtful.where(f"site_pairs > {SITE_PAIRS_PER_CELL_PAIR}")
+    if dense.isEmpty():
+        return links
+
+    groups = connected_components(links)
+    for end in "ab":
+        dense = lookup_join(dense, groups.toDF(end, f"{end}_group"), [end], "left")
+    apart = materialize(dense.where("coalesce(a_group, a) != coalesce(b_group, b)"))
+    touching = meeting(apart).narrowed(eps, k=1).within(eps)
+    return groups.toDF("a", "b").union(touching.select("a", "b").distinct())
 
 
 def _number_clusters(cells: DataFrame, components: DataFrame) -> DataFrame:
