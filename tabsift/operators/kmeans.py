@@ -42,12 +42,16 @@ _SIGNIFICANT_DIGITS = 9
 
 @dataclass(frozen=True)
 class KMeans(Storable):
-    """Cluster centres, with the number of rows they were fitted on and those rows' inertia."""
+    """Cluster centres, with the number of rows they were fitted on and those rows' inertia.
+
+    ``converged`` is false if the centres were still moving after ``MAX_ITERATIONS`` rounds.
+    """
 
     features: list[str]
     centres: list[list[float]]
     n_points: int
     inertia: float
+    converged: bool = True
 
     @classmethod
     def fit(cls, df: DataFrame, features: Sequence[str], k: int, seed: int = DEFAULT_SEED) -> Self:
@@ -130,9 +134,10 @@ def fit_kmeans(
     models = {}
     for _ in range(MAX_ITERATIONS):
         for k, (means, inertia) in _assign_and_average(points, centres).items():
-            models[k] = KMeans(list(features), sorted(centres[k].tolist()), n_points, inertia)
             previous = centres.pop(k)
-            if scale.moved(previous, scale.steady(means)):
+            done = not scale.moved(previous, scale.steady(means))
+            models[k] = KMeans(list(features), sorted(previous.tolist()), n_points, inertia, done)
+            if not done:
                 centres[k] = scale.steady(means)
         if not centres:
             break

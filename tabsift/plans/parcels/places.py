@@ -28,9 +28,15 @@ def kmeans_parcels(
 ) -> DataFrame:
     """Cluster the tax roll by place and building year, and label every parcel.
 
-    Saves the ranges and centres as ``parcel_clusters``, to label other parcels with.
+    Saves the ranges and centres as ``parcel_clusters``, to label other parcels with. A parcel that
+    lacks a feature gets nulls, and if all do there is no model to save.
     """
     parcels = read_table(spark, data_dir, PARCELS)
+    if parcels.dropna(subset=list(SCALED_NAMES)).isEmpty():
+        unscaled = [f"double(NULL) AS {name}" for name in SCALED_NAMES.values()]
+        return parcels.selectExpr(
+            "parcelid", *unscaled, "int(NULL) AS cluster_id", "CAST(NULL AS array<double>) AS centre"
+        )
     model = fit_parcel_clusters(parcels, k, seed)
     JobOutput.open(spark, "kmeans_parcels", out_dir).model("parcel_clusters", model)
     return model.transform(parcels).select(

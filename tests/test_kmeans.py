@@ -70,3 +70,10 @@ def test_a_saved_model_scales_and_labels_new_rows(spark, frame, tmp_path):
     )
     with pytest.raises(ValueError, match="holds a ScaledKMeans"):
         KMeans.load(spark, f"{tmp_path}/model.json")
+
+
+def test_a_fit_that_runs_out_of_rounds_says_so(spark, monkeypatch):
+    df = spark.range(500).selectExpr("sin(id) * id AS x", "cos(id) AS y")
+    assert KMeans.fit(df, ["x", "y"], 6).converged
+    monkeypatch.setattr(kmeans, "MAX_ITERATIONS", 1)
+    assert not KMeans.fit(df, ["x", "y"], 6).converged
