@@ -61,11 +61,7 @@ def split_exactly(
     for themselves, at the price of one shuffle.
     """
     if key is None:
-        # A stored 128-bit digest stands in for the row, so later scans need not read all of it.
-        numbered = number_copies(df, "_copy")
-        digest = {f"_digest{half}": _hash(numbered.columns, half) for half in range(2)}
-        keyed = materialize(with_sql(numbered, digest).drop("_copy"))
-        return split_exactly(keyed, sizes, seed, list(digest)).drop(*digest)
+        return split_exactly(with_row_ids(df, "_row_id"), sizes, seed, ["_row_id"]).drop("_row_id")
 
     n_rows = df.count()
     sets = {name: size for name, size in sizes(n_rows).items() if size} or {SETS[0]: 0}
@@ -102,6 +98,13 @@ def set_sizes(df: DataFrame) -> dict[str, int]:
     return dict.fromkeys(SETS, 0) | dict(df.groupBy(SPLIT).count().collect())
 
 
+def with_row_ids(df: DataFrame, name: str) -> DataFrame:
+    """The rows, stored once with a repeatable 128-bit id that tells even identical ones apart."""
+    numbered = number_copies(df, "_copy")
+    halves = (f"lpad(hex({_hash(numbered.columns, half)}), 16, '0')" for half in range(2))
+    return materialize(with_sql(numbered, {name: f"unhex({' || '.join(halves)})"}).drop("_copy"))
+
+
 def number_copies(df: DataFrame, name: str) -> DataFrame:
     """Number identical rows from 0, which makes every row unique.
 

@@ -26,7 +26,7 @@ from tabsift.operators.missing import (
     require_complete,
 )
 from tabsift.operators.outliers import Fences
-from tabsift.operators.splitting import SPLIT, holding_out, split_exactly, the_set
+from tabsift.operators.splitting import SPLIT, holding_out, split_exactly, the_set, with_row_ids
 from tabsift.operators.summary import summarize
 from tabsift.plans.homes.extract import (
     COUNTIES,
@@ -150,25 +150,27 @@ def home_sales_features(
             "home_age": age_in(STUDY_YEAR, "year_built"),
         }
     )
-    homes = split_exactly(homes.drop("transaction_date"), holding_out(test=0.2, validate=0.3), seed)
+    homes = with_row_ids(homes.drop("transaction_date"), "row_id")
+    homes = split_exactly(homes, holding_out(test=0.2, validate=0.3), seed, key=["row_id"])
     features = columns_of_type(homes, DoubleType, exclude=[TARGET])
     train, held_out = homes.where(f"{SPLIT} = 'train'"), homes.where(f"{SPLIT} != 'train'")
+    _, target = split_features_target(homes, TARGET, key=["row_id", "parcelid", SPLIT])
 
-    caps = Fences.fit(train, features)
-    capped = placeholder_to_null(caps.cap(train), "?")
-    imputer = IterativeImputer.fit(capped, features, estimator)
-    ready = imputer.transform(capped).union(held_out)
-    ready = materialize(ready.withColumn("row_id", F.monotonically_increasing_id()))
-
-    require_complete(the_set(ready, "train"), features)
-    predictors, target = split_features_target(ready, TARGET, key=["row_id", "parcelid", SPLIT])
-    concurrently(
+    caps, *_ = concurrently(
         spark,
-        lambda: output.table("predictors", predictors.drop("parcelid"), partition_by=SPLIT),
+        lambda: Fences.fit(train, features),
         lambda: output.table("target", target, partition_by=SPLIT),
-        lambda: output.table("train_nulls", nulls_by_column(train.drop(SPLIT, TARGET))),
+        lambda: output.table("train_nulls", nulls_by_column(train.drop("row_id", SPLIT, TARGET))),
+    )
+    capped = placeholder_to_null(caps.cap(train), "?")
+    imputer, _ = concurrently(
+        spark,
+        lambda: IterativeImputer.fit(capped, features, estimator),
         lambda: output.table("train_outliers", caps.rank_upper_outliers(train)),
     )
+    ready = imputer.transform(capped).union(held_out)
+    predictors = output.table("predictors", ready.drop("parcelid", TARGET), partition_by=SPLIT)
+    require_complete(the_set(predictors, "train"), features)
     output.model("caps", caps)
     output.model("imputer", imputer)
     return ready.drop("row_id")

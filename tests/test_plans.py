@@ -1,25 +1,17 @@
 """What the physical plans must look like for the jobs to hold up on huge tables."""
 
-import contextlib
-import io
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from tabsift.catalog import jobs
+from tests.support import plan_of
 
-# Joins of all pairs, row-at-a-time Python, and aggregates that hold a whole group in memory.
-FORBIDDEN = r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|\b(percentile|median|mode)\("
+# Joins of all pairs, Python on every row, and aggregates that hold a whole group in memory.
+FORBIDDEN = r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|\b(percentile|median|mode)\("
 UNPARTITIONED_WINDOW = r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) )"
 
 
-def plan_of(df):
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        df.explain("formatted")
-    return printed.getvalue()
-
-
 @pytest.mark.parametrize(
     "name",
     [
@@ -30,19 +22,26 @@ def plan_of(df):
         "zip_error_t_tests",
         "nulls_by_column",
         "dbscan_parcels",
+        "nearest_parcels",
+        "k_distance_curve",
+        "impute_knn_any_column",
+        "impute_iterative",
     ],
 )
-def test_no_step_gathers_a_table_in_one_task(spark, data_dir, monkeypatch, name):
-    steps, write = [], DataFrameWriter.parquet
+def test_no_step_gathers_a_table_in_one_task(spark, data_dir, written, name):
+    result = jobs()[name](spark, data_dir)
+    for plan in map(plan_of, [*written.values(), result]):
+        assert not re.search(FORBIDDEN, plan) and not re.search(UNPARTITIONED_WINDOW, plan)
 
-    def recording(writer, *args, **options):
-        steps.append(writer._df)
-        write(writer, *args, **options)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+@pytest.mark.parametrize(
+    "name, column", [("survey_prepare", "employment"), ("home_sales_features", "county_by_fips")]
+)
+def test_preparation_stores_one_full_intermediate_copy(spark, data_dir, written, name, column):
     result = jobs()[name](spark, data_dir)
-    for plan in map(plan_of, [*steps, result]):
-        assert not re.search(FORBIDDEN, plan) and not re.search(UNPARTITIONED_WINDOW, plan)
+    copies = [path for path, df in written.items() if "/scratch-" in path and column in df.columns]
+    assert len(copies) == 1
+    assert not any(re.search(FORBIDDEN, plan_of(df)) for df in [*written.values(), result])
 
 
 def test_filters_and_columns_reach_the_scan(spark, data_dir):
