@@ -12,7 +12,7 @@ from tabsift.functions.intervals import bin_labels, cut
 from tabsift.operators.columns import melt_numbers, with_sql
 from tabsift.operators.describe import column_ranges
 from tabsift.operators.quantiles import fit_quantiles
-from tabsift.workspace import literal_frame
+from tabsift.workspace import literal_frame, shuffle_partitions
 
 # Right-closed bins are widened by this share so that the first one takes in the minimum.
 _MARGIN = 0.001
@@ -117,6 +117,8 @@ def _count(df: DataFrame, bins: Sequence[_Bins], passes: str) -> DataFrame:
         "1 AS n",
     )
     blocks = layout.selectExpr("*", f"explode(sequence(0, n_bins - 1, {_BINS_PER_BLOCK})) AS first")
+    if max((b.n_bins for b in bins), default=0) > _BINS_PER_BLOCK:
+        blocks = blocks.repartition(shuffle_partitions(df.sparkSession), "feature", "first")
     in_block = f"explode(sequence(first, least(first + {_BINS_PER_BLOCK}, n_bins) - 1))"
     empty = blocks.selectExpr("feature", f"{in_block} AS bin_index", "0 AS n")
     counts = filled.union(empty).groupBy("feature", "bin_index").agg(F.expr("sum(n) AS n_values"))

@@ -38,10 +38,10 @@ def summary_report(df: DataFrame, key: Sequence[str] = ()) -> DataFrame:
     """One ``figure`` per ``section``, ``feature`` and ``item``.
 
     ``info`` has each column's type and number of values, and ``column_nulls`` its missing cells.
-    Numeric columns get ``describe`` and ten ``bins``, the others their ``values``; the key gets
-    neither. ``row_nulls`` counts the rows by their number of missing cells.
+    Numeric columns but the key get ``describe`` and ten ``bins``, and columns of other types their
+    ``values``. ``row_nulls`` counts the rows by their number of missing cells.
     """
-    numbers, categories = numeric_columns(df, key), categorical_columns(df, key)
+    numbers, categories = numeric_columns(df, key), categorical_columns(df)
     described, binned = concurrently(
         df.sparkSession, lambda: describe(df, numbers), lambda: binned_counts(df, numbers)
     )

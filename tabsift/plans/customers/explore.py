@@ -1,4 +1,8 @@
-"""How spending varies with gender, age and income: tests, and the numbers behind the charts."""
+"""How spending varies with gender, age and income: tests, and the numbers behind the charts.
+
+The jobs look at all customers. Given ``sets_path``, the ``sets`` that ``customers_prepare`` wrote,
+they look at its train set alone, so that the held-out rows stay unseen.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +14,7 @@ from tabsift.operators.correlation import correlations
 from tabsift.operators.describe import describe, group_stats
 from tabsift.operators.histograms import cut_counts, histogram
 from tabsift.operators.hypothesis import compare_two_samples
+from tabsift.operators.splitting import the_set
 from tabsift.plans.customers.prepare import AGE_BANDS, AGE_BINS, FEATURES, INCOME_BINS, with_is_male
 from tabsift.sources.outputs import JobOutput
 from tabsift.sources.tables import CUSTOMERS, read_table
@@ -18,14 +23,16 @@ from tabsift.workspace import concurrently
 GRID_STEP = 5
 
 
-def customers_explore(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def customers_explore(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sets_path: str | None = None
+) -> DataFrame:
     """Does spending differ between men and others, or between those up to 40 and those over?
 
     Levene's test of the variances chooses the t-test for each question. Writes
     ``feature_statistics``, ``gender_means`` and ``age_bin_counts``.
     """
     output = JobOutput.open(spark, "customers_explore", out_dir)
-    customers = _customers(spark, data_dir)
+    customers = _customers(spark, data_dir, sets_path)
     questions = {"gender": F.expr("is_male = 1"), "age": F.expr("age <= 40")}
     tests, _ = concurrently(
         spark,
@@ -41,20 +48,26 @@ def customers_explore(spark: SparkSession, data_dir: str, out_dir: str | None =
     return tests
 
 
-def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_correlations(
+    spark: SparkSession, data_dir: str, sets_path: str | None = None
+) -> DataFrame:
     """The linear and the rank correlation of every two features, and a test of the latter."""
-    report = correlations(_customers(spark, data_dir), FEATURES)
+    report = correlations(_customers(spark, data_dir, sets_path), FEATURES)
     return report.withColumnRenamed("n_rows", "n_customers")
 
 
-def histograms(spark: SparkSession, data_dir: str, n_bins: int = 10) -> DataFrame:
+def histograms(
+    spark: SparkSession, data_dir: str, n_bins: int = 10, sets_path: str | None = None
+) -> DataFrame:
     """The histograms of age, income and spending score."""
-    return histogram(_customers(spark, data_dir), FEATURES, n_bins)
+    return histogram(_customers(spark, data_dir, sets_path), FEATURES, n_bins)
 
 
-def spending_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def spending_box_stats(
+    spark: SparkSession, data_dir: str, sets_path: str | None = None
+) -> DataFrame:
     """The box plots of spending score by gender and by age bin."""
-    labelled = _customers(spark, data_dir).select(
+    labelled = _customers(spark, data_dir, sets_path).select(
         "spending_score",
         F.expr("string(is_male) AS is_male"),
         cut("age", AGE_BINS).alias("age_bin"),
@@ -63,20 +76,26 @@ def spending_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.box_stats(grouped, ["grouped_by", "group_label"], "spending_score")
 
 
-def density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def density_curve(spark: SparkSession, data_dir: str, sets_path: str | None = None) -> DataFrame:
     """The smooth density of spending score per gender, as a violin plot shows it."""
-    return charts.density_curve(_customers(spark, data_dir), ["is_male"], "spending_score")
+    customers = _customers(spark, data_dir, sets_path)
+    return charts.density_curve(customers, ["is_male"], "spending_score")
 
 
-def group_mean_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_mean_interval(
+    spark: SparkSession, data_dir: str, sets_path: str | None = None
+) -> DataFrame:
     """Mean spending score per gender with a 95% confidence interval, as a bar chart shows it."""
-    means = charts.mean_interval(_customers(spark, data_dir), ["is_male"], "spending_score")
+    customers = _customers(spark, data_dir, sets_path)
+    means = charts.mean_interval(customers, ["is_male"], "spending_score")
     return rename_columns(means, {"n_values": "n_customers", "mean": "mean_score"})
 
 
-def scatter_grid(spark: SparkSession, data_dir: str, step: int = GRID_STEP) -> DataFrame:
+def scatter_grid(
+    spark: SparkSession, data_dir: str, step: int = GRID_STEP, sets_path: str | None = None
+) -> DataFrame:
     """Income against spending score, by age band and gender, as customers per grid cell."""
-    customers = _customers(spark, data_dir).withColumn("age_band", cut("age", AGE_BANDS))
+    customers = _customers(spark, data_dir, sets_path).withColumn("age_band", cut("age", AGE_BANDS))
     steps = {"annual_income": step, "spending_score": step}
     grid = charts.scatter_grid(customers, steps, by=["age_band", "is_male"], means=["age"])
     return grid.toDF("age_band", "is_male", "income_cell", "score_cell", "n_customers", "mean_age")
@@ -87,22 +106,27 @@ def pair_grid(
     data_dir: str,
     step: int = GRID_STEP,
     income_bins: tuple[float, ...] = INCOME_BINS,
+    sets_path: str | None = None,
 ) -> DataFrame:
     """The pair plot of all features, coloured by income bin, as customers per grid cell."""
-    customers = _customers(spark, data_dir).withColumn(
+    customers = _customers(spark, data_dir, sets_path).withColumn(
         "income_bin", cut("annual_income", income_bins)
     )
     grid = charts.pair_grid(customers, dict.fromkeys(FEATURES, step), by=["income_bin"])
     return grid.withColumnRenamed("n_rows", "n_customers")
 
 
-def pair_grid_by_gender(spark: SparkSession, data_dir: str, step: int = GRID_STEP) -> DataFrame:
+def pair_grid_by_gender(
+    spark: SparkSession, data_dir: str, step: int = GRID_STEP, sets_path: str | None = None
+) -> DataFrame:
     """The pair plot of all features, coloured by gender, as customers per grid cell."""
     grid = charts.pair_grid(
-        _customers(spark, data_dir), dict.fromkeys(FEATURES, step), by=["is_male"]
+        _customers(spark, data_dir, sets_path), dict.fromkeys(FEATURES, step), by=["is_male"]
     )
     return grid.withColumnRenamed("n_rows", "n_customers")
 
 
-def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def _customers(spark: SparkSession, data_dir: str, sets_path: str | None) -> DataFrame:
+    if sets_path:
+        return the_set(spark.read.parquet(sets_path), "train")
     return with_is_male(read_table(spark, data_dir, CUSTOMERS))

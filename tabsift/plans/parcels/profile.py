@@ -79,6 +79,13 @@ def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequencies.distinct_numbers(parcels, columns_of_type(parcels, DoubleType))
 
 
+def distinct_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All distinct values of every text and code column, with one null for its missing cells."""
+    parcels = read_table(spark, data_dir, PARCELS)
+    columns = columns_of_type(parcels, StringType, LongType, exclude=ID_COLUMNS)
+    return frequencies.distinct_texts(parcels, columns)
+
+
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each value occurs in every text and code column, ranked by frequency."""
     parcels = read_table(spark, data_dir, PARCELS)
