@@ -4,13 +4,18 @@ Equal vectors are first merged into one weighted node. Each node then goes to it
 crowded cell is cut into tiles of bounded size, so that no task holds a whole group of near copies.
 A tile hands on a count and one link per node, never pairs. A pair that shares several cells is
 counted in the one with the least name.
+
+The largest groups are not even compared. Vectors within half the threshold's angle of a crowded
+cell's centre are a clique by the triangle inequality, so their links are simply counted.
 """
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsift.functions.sqltext import as_column
@@ -20,9 +25,15 @@ from tabsift.llm.rows import look_up, row_key
 from tabsift.llm.tasks import Batches, as_lists, map_arrays, map_batches, sorted_groups
 from tabsift.llm.vectors import as_matrix, comparable_vectors, directions, paired_products
 from tabsift.operators.joins import lookup_join
-from tabsift.workspace import materialize
+from tabsift.workspace import materialize, shuffle_partitions
 
 SLICE_ROWS = 512
+
+# Cliques are sought around so many of the most crowded cells. Tiles compare all other pairs.
+_CLIQUE_CENTRES = 512
+_NO_CLIQUE = -1
+_ROUNDING = 1e-9
+_FOUND = ("node", "root", "n_links")
 _ROWS_PER_BATCH = 2**14
 
 
@@ -40,6 +51,8 @@ def near_duplicate_vectors(
     and closer ones almost surely. Vectors that cannot be compared link with nothing. Repeated rows
     link with each other. A null key names no component, and its row is not ``kept``.
     """
+    if not (0 < min_cosine < 1 and 0 < recall < 1):
+        raise ValueError("min_cosine and recall must lie between 0 and 1")
     usable, n_rows, dimension = comparable_vectors(rows, key, vector)
     nodes = materialize(
         usable.groupBy("vector")
@@ -48,7 +61,7 @@ def near_duplicate_vectors(
         .withColumn("node", F.monotonically_increasing_id())
     )
     hashing = LatticeHash.tuned(n_rows, min_cosine, recall, seed)
-    found = materialize(_links_within_cells(nodes, hashing, dimension, min_cosine))
+    found = materialize(_Linker(hashing, hashing.projection(dimension), min_cosine).links(nodes))
 
     links = found.selectExpr("node AS a", "root AS b").where("a != b")
     counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -72,80 +85,140 @@ def near_duplicate_vectors(
     )
 
 
-def _links_within_cells(
-    nodes: DataFrame, hashing: LatticeHash, dimension: int, min_cosine: float
-) -> DataFrame:
-    """``node``, a ``root`` that it is connected to, and a share of its number of links."""
-    projection = hashing.projection(dimension)
+@dataclass(frozen=True)
+class _Linker:
+    hashing: LatticeHash
+    projection: np.ndarray
+    min_cosine: float
 
-    def place(vectors: pa.Array) -> pa.Array:
-        return as_lists(hashing.cells(directions(as_matrix(vectors)), projection))
+    def links(self, nodes: DataFrame) -> DataFrame:
+        """``node``, a ``root`` that it is connected to, and a share of its number of links."""
+        nodes = nodes.select("node", "copies", "vector", self._clique(nodes).alias("clique"))
+        tiles = _in_tiles(self._in_cells(nodes))
+        compared = map_batches(tiles, self._compare, "node long, root long, n_links long")
+
+        members = materialize(nodes.drop("vector")).where(F.col("clique") != _NO_CLIQUE)
+        cliques = members.groupBy("clique").agg(
+            F.min("node").alias("root"), F.sum("copies").alias("size")
+        )
+        counted = members.join(F.broadcast(cliques), "clique")
+        found = compared.union(counted.selectExpr("node", "root", "size - copies"))
+        return found.groupBy("node", "root").agg(F.sum("n_links").alias("n_links"))
+
+    def _in_cells(self, nodes: DataFrame) -> DataFrame:
+        def place(vectors: pa.Array) -> pa.Array:
+            return as_lists(self.hashing.cells(directions(as_matrix(vectors)), self.projection))
+
+        cells = map_arrays(F.col("vector"), lambda: place, "array<long>")
+        return nodes.withColumn("cell", F.explode(cells))
+
+    def _clique(self, nodes: DataFrame) -> Column:
+        """The number of the first centre that a node is within half the threshold's angle of."""
+        centres = self._centres(self._in_cells(nodes))
+        least = math.cos(math.acos(self.min_cosine) / 2) + _ROUNDING
+        if not len(centres):
+            return F.lit(_NO_CLIQUE)
+
+        def choose(vectors: pa.Array) -> pa.Array:
+            near = directions(as_matrix(vectors)) @ centres.T >= least
+            return pa.array(np.where(near.any(axis=1), near.argmax(axis=1), _NO_CLIQUE), pa.int32())
+
+        return map_arrays(F.col("vector"), lambda: choose, "int")
+
+    def _centres(self, placed: DataFrame) -> np.ndarray:
+        """The mean directions of the most crowded cells, the most crowded first."""
+        sizes = placed.groupBy("cell").count().where(F.col("count") > SLICE_ROWS)
+        crowded = materialize(sizes.orderBy(F.desc("count"), "cell").limit(_CLIQUE_CENTRES))
+        if crowded.isEmpty():
+            return np.empty(0)
+        means = (
+            placed.join(F.broadcast(crowded), "cell")
+            .select("count", "cell", F.posexplode("vector"))
+            .groupBy("count", "cell", "pos")
+            .agg(F.avg("col").alias("mean"))
+            .toArrow()
+            .sort_by([("count", "descending"), ("cell", "ascending"), ("pos", "ascending")])
+        )
+        return directions(means["mean"].to_numpy().reshape(-1, len(self.projection) - 1))
 
-    def compare(batches: Batches) -> Iterator[dict]:
+    def _compare(self, batches: Batches) -> Iterator[dict]:
         results, held = [np.empty((3, 0), np.int64)], 0
         for tile in sorted_groups(batches, ["cell", "low", "high"], min_rows=2):
-            results.append(_compare_tile(tile, hashing, projection, min_cosine))
+            results.append(self._compare_tile(tile))
             if (held := held + 1 + results[-1].shape[1]) >= _ROWS_PER_BATCH:
-                yield dict(zip(("node", "root", "n_links"), np.hstack(results)))
+                yield dict(zip(_FOUND, np.hstack(results)))
                 results, held = results[:1], 0
-        yield dict(zip(("node", "root", "n_links"), np.hstack(results)))
-
-    cells = map_arrays(F.col("vector"), lambda: place, "array<long>")
-    placed = nodes.select("node", "copies", "vector", F.explode(cells).alias("cell"))
-    crowded = placed.groupBy("cell").agg(F.ceil(F.count("*") / SLICE_ROWS).alias("slices"))
-    tiles = (
-        lookup_join(placed, materialize(crowded.where("slices > 1")), ["cell"], "left")
-        .withColumn("slice", F.expr("pmod(xxhash64(node), coalesce(slices, 1))"))
-        .withColumn("other", F.expr("explode(sequence(0, coalesce(slices, 1) - 1))"))
-        .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
-        .drop("slices", "other")
-        .repartition("cell", "low", "high")
+        yield dict(zip(_FOUND, np.hstack(results)))
+
+    def _compare_tile(self, tile: dict[str, np.ndarray]) -> np.ndarray:
+        """Compare one slice of a cell with another or itself, for rows of nodes, roots and counts."""
+        a, b = self._linked_pairs(tile)
+        if not len(a):
+            return np.empty((3, 0), np.int64)
+        nodes, copies = tile["node"], tile["copies"]
+        counts = np.bincount(np.r_[a, b], np.r_[copies[b], copies[a]], len(nodes)).astype(np.int64)
+        return np.stack([nodes, nodes[local_roots(len(nodes), a, b)], counts])[:, counts > 0]
+
+    def _linked_pairs(self, tile: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The tile's close pairs of rows, but for those that a clique or another cell counts."""
+        cell, low, high = (tile[name][0] for name in ("cell", "low", "high"))
+        units, cliques = directions(tile["vector"].astype(np.float64)), tile["clique"]
+        left, right = np.flatnonzero(tile["slice"] == low), np.flatnonzero(tile["slice"] == high)
+        cosines = units[left] @ units[right].T
+        a, b = np.nonzero(cosines >= self.min_cosine - _ROUNDING)
+        cosines, a, b = cosines[a, b], left[a], right[b]
+        new = ((a < b) | (low != high)) & ((cliques[a] != cliques[b]) | (cliques[a] == _NO_CLIQUE))
+        if not new.any():
+            return a[new], b[new]
+
+        doubtful = np.flatnonzero(cosines < self.min_cosine + _ROUNDING)
+        if len(doubtful):
+            cosines[doubtful] = paired_products(units, a[doubtful], units, b[doubtful])
+        a, b = (end[new & (cosines >= self.min_cosine)] for end in (a, b))
+        involved = np.bincount(np.r_[a, b], minlength=len(units)) > 0
+        cells, row = self.hashing.cells(units[involved], self.projection), involved.cumsum() - 1
+        first = ~_share_earlier_cell(cells, row[a], row[b], cell)
+        return a[first], b[first]
+
+
+def _in_tiles(placed: DataFrame) -> DataFrame:
+    """Copy each row to the tiles ``(low, high)`` in which its ``slice`` of its cell takes part.
+
+    A cell's largest clique fills the last slices, and these have no tiles among themselves.
+    """
+    largest = F.expr(f"max(struct(IF(clique = {_NO_CLIQUE}, 0, count) AS size, clique)) AS largest")
+    crowded = (
+        placed.groupBy("cell", "clique")
+        .count()
+        .groupBy("cell")
+        .agg(F.sum("count").alias("size"), largest)
+        .where(F.col("size") > SLICE_ROWS)
+        .selectExpr(
+            "cell",
+            f"nullif(largest.clique, {_NO_CLIQUE}) AS largest",
+            f"ceil((size - largest.size) / {SLICE_ROWS}) AS loose",
+            f"ceil(largest.size / {SLICE_ROWS}) AS tight",
+        )
+    )
+    own = "IF(clique = largest, loose + pmod(hash(node), tight), pmod(hash(node), loose))"
+    return (
+        lookup_join(placed, materialize(crowded), ["cell"], "left")
+        .fillna({"loose": 1, "tight": 0})
+        .selectExpr("*", f"{own} AS slice", "IF(clique = largest, loose, loose + tight) AS met")
+        .where("met > 0")
+        .withColumn("other", F.expr("explode(sequence(0, met - 1))"))
+        .selectExpr(*placed.columns, "slice", "least(slice, other) low", "greatest(slice, other) high")
+        .repartition(shuffle_partitions(placed.sparkSession), "cell", "low", "high")
         .sortWithinPartitions("cell", "low", "high")
     )
-    found = map_batches(tiles, compare, "node long, root long, n_links long")
-    return found.groupBy("node", "root").agg(F.sum("n_links").alias("n_links"))
-
-
-def _compare_tile(
-    tile: pa.RecordBatch, hashing: LatticeHash, projection: np.ndarray, min_cosine: float
-) -> np.ndarray:
-    """Compare one slice of a cell with another or itself. Returns rows of nodes, roots and counts."""
-    cell, low, high = (tile[name][0].as_py() for name in ("cell", "low", "high"))
-    units, slices = directions(as_matrix(tile["vector"])), tile["slice"].to_numpy()
-    left, right = np.flatnonzero(slices == low), np.flatnonzero(slices == high)
-    cosines = units[left] @ units[right].T
-    if low == high:
-        np.fill_diagonal(cosines, -np.inf)
-    close = cosines >= min_cosine - 1e-9
-    rows, columns = close.any(axis=1), close.any(axis=0)
-    if not rows.any():
-        return np.empty((3, 0), np.int64)
-
-    left, right, cosines = left[rows], right[columns], cosines[np.ix_(rows, columns)]
-    left_cells = hashing.cells(units[left], projection)
-    right_cells = left_cells if low == high else hashing.cells(units[right], projection)
-    cosines[_share_earlier_cell(left_cells, right_cells, cell)] = -np.inf
-    a, b = np.nonzero(np.abs(cosines - min_cosine) <= 1e-9)
-    cosines[a, b] = paired_products(units, left[a], units, right[b])
-    linked = cosines >= min_cosine
-    a, b = np.nonzero(np.triu(linked) if low == high else linked)
-    a, b = left[a], right[b]
-
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    counts = np.bincount(np.r_[a, b], np.r_[copies[b], copies[a]], len(nodes)).astype(np.int64)
-    return np.stack([nodes, nodes[local_roots(len(nodes), a, b)], counts])[:, counts > 0]
-
-
-def _share_earlier_cell(left: np.ndarray, right: np.ndarray, cell: int) -> np.ndarray:
-    """For each left and right row, whether both have some cell whose name is less than ``cell``."""
-    shared = np.zeros((len(left), len(right)), bool)
-    common = np.intersect1d(left[left < cell], right[right < cell])
-    for names in np.split(common, range(64, len(common), 64)):
-        shared |= (_as_bits(left, names)[:, None] & _as_bits(right, names)) != 0
-    return shared
 
 
-def _as_bits(cells: np.ndarray, names: np.ndarray) -> np.ndarray:
-    """Per row, one bit for each of at most 64 sorted ``names`` that is among its cells."""
-    bits = np.isin(cells, names).astype(np.uint64) << np.searchsorted(names, cells).astype(np.uint64)
-    return np.bitwise_or.reduce(bits, axis=1)
+def _share_earlier_cell(cells: np.ndarray, a: np.ndarray, b: np.ndarray, cell: int) -> np.ndarray:
+    """For each pair of rows of ``cells``, whether both have one whose name is less than ``cell``."""
+    names, counts = np.unique(cells[cells < cell], return_counts=True)
+    shared, names = np.zeros(len(a), bool), names[counts > 1]
+    for some in np.split(names, range(64, len(names), 64)):
+        flags = np.isin(cells, some) << np.searchsorted(some, cells).astype(np.uint64)
+        bits = np.bitwise_or.reduce(flags, axis=1)
+        shared |= bits[a] & bits[b] != 0
+    return shared

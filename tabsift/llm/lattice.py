@@ -92,7 +92,7 @@ class LatticeHash:
         steps = (factors @ (2 * _NEIGHBOURS.T).astype(np.int64)).ravel()
         centres = nearest_e8_points(points)
         own = ((2 * centres).astype(np.int64) * factors).sum(axis=(1, 2)) + rng.integers(2**63)
-        leaning = ((points - centres).reshape(-1, 8) @ _NEIGHBOURS.T).reshape(len(points), -1)
+        leaning = ((points - centres).reshape(-1, 8) @ _NEIGHBOURS.T).reshape(-1, len(steps))
         names = [own]
         for _ in range(self.probes):
             wall = leaning.argmax(axis=1)

@@ -1,6 +1,7 @@
 """Running this package's Python code inside Spark tasks, on Arrow batches of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -72,18 +73,25 @@ def slices[T: (pa.Array, pa.RecordBatch)](rows: T, limit: int = SLICE_BYTES) ->
         yield from slices(rows.slice(start, step), limit)
 
 
-def sorted_groups(batches: Batches, keys: Sequence[str], min_rows: int = 1) -> Batches:
-    """The runs of rows with equal integer ``keys``. Only one batch and one run are held at once."""
+def sorted_groups(
+    batches: Batches, keys: Sequence[str], min_rows: int = 1
+) -> Iterator[dict[str, np.ndarray]]:
+    """The runs of rows with equal ``keys``. Only one batch and one run are held at a time.
+
+    All columns must be numbers, or lists of numbers of one length, which come as matrices.
+    """
     last = None
     for batch in batches:
-        batch = batch if last is None else pa.concat_batches([last, batch])
-        values = np.stack([batch[key].to_numpy() for key in keys])
-        starts = np.flatnonzero(np.r_[True, (values[:, 1:] != values[:, :-1]).any(axis=0)])
-        for start, length in zip(starts.tolist(), np.diff(starts).tolist()):
-            if length >= min_rows:
-                yield batch.slice(start, length)
-        last = batch.slice(starts[-1])
-    if last is not None and last.num_rows >= min_rows:
+        rows = {name: _as_numpy(batch[name]) for name in batch.column_names}
+        if last:
+            rows = {name: np.concatenate([last[name], values]) for name, values in rows.items()}
+        changes = np.any([rows[key][1:] != rows[key][:-1] for key in keys], axis=0)
+        starts = [0, *(np.flatnonzero(changes) + 1).tolist()]
+        for start, end in pairwise(starts):
+            if end - start >= min_rows:
+                yield {name: values[start:end] for name, values in rows.items()}
+        last = {name: values[starts[-1] :] for name, values in rows.items()}
+    if last and len(last[keys[0]]) >= min_rows:
         yield last
 
 
@@ -91,3 +99,9 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as an Arrow array of lists."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def _as_numpy(column: pa.Array) -> np.ndarray:
+    if pa.types.is_list(column.type):
+        return column.flatten().to_numpy().reshape(len(column), -1)
+    return column.to_numpy()

@@ -1,4 +1,5 @@
 import math
+from unittest import mock
 
 import numpy as np
 
@@ -50,17 +51,27 @@ def test_pairs_just_above_the_threshold_are_linked_and_none_below(frame):
     assert found.n_links[found.vec_id < 600].mean() > 0.92
 
 
-def test_a_hot_group_is_counted_exactly_across_tiles(frame, any_size, monkeypatch):
+def test_hot_groups_are_counted_exactly_across_tiles_and_cliques(frame, any_size, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "SLICE_ROWS", 40)
     rng = np.random.default_rng(3)
     spread, angles = rng.normal(size=(200, 32)), np.arange(12) * 0.24
     chain = np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), ((0, 0), (0, 30)))
-    crowd = spread[0] + rng.normal(0, 0.05, (150, 32))
+    crowd = spread[0] + rng.normal(size=(200, 32)) * np.linspace(0.01, 0.4, 200)[:, None]
     vectors = rng.permutation(np.vstack([spread, chain, crowd, np.tile(crowd[0], (50, 1)), 3 * spread[:5]]))
-    found = near_duplicate_vectors(frame(VECTORS, list(enumerate(vectors.tolist()))), recall=0.99)
+    found = near_duplicate_vectors(frame(VECTORS, list(enumerate(vectors.tolist()))), recall=0.999_999)
     assert_rows(found, by_brute_force(vectors))
 
 
+def test_a_huge_tight_group_is_counted_without_being_compared(spark):
+    noise = "transform(sequence(1, 16), i -> hash(id, i) / 2e9 + IF(id % 3 = 0, 20, 0))"
+    rows = spark.range(30_000).selectExpr("id AS vec_id", f"{noise} AS embedding")
+    with mock.patch.object(embedding_dedup, "map_batches", wraps=embedding_dedup.map_batches) as spy:
+        found = near_duplicate_vectors(rows).where("vec_id % 3 = 0")
+    assert found.where("n_links < 9999 OR component_id != 0").isEmpty()
+    hashing, tiles = LatticeHash.tuned(30_000, 0.9, 0.95), spy.call_args.args[0]
+    assert tiles.count() < 1.5 * 30_000 * hashing.tables * (hashing.probes + 1)
+
+
 def test_odd_rows(frame):
     unusable = [None, None, [0.0, 0.0], [0.0, 0.0], [1.0, None, 2.0], [math.nan, 1.0], [math.inf, 1.0], []]
     rows = [(21, [1.0, 2.0]), (21, [1.0, 2.0]), (None, [1e300, 2e300]), (None, [-1.0, 0.0])]

@@ -42,7 +42,8 @@ def test_odd_rows_and_ties(frame, model):
     texts = [None, "", "123 !?", "совсем другой язык", SHARED, f"{FRENCH} " * 300_000]
     rows = frame("id int, text string", list(enumerate(texts))).selectExpr("*", "0 AS language")
     found = model.identify(rows, ["id", "language"]).select("id", "language", "probability")
-    assert_rows(found, [*[(i, "und", 0.0) for i in range(4)], (4, "de", 0.5), (5, "fr", 1.0)])
+    assert_rows(found, [*[(i, "und", 0.0) for i in range(4)], (4, "fr", 5 / 8), (5, "fr", 1.0)])
+    assert_rows(model.identify(rows.where("id = 4"), ["id"]), [(4, "de", 0.5, "de")])
     assert model.identify(rows.limit(0), ["id"]).isEmpty()
     untrained = LanguageModel.fit(frame("lang string, text string", []))
     assert {row.language for row in untrained.identify(rows, ["id"]).collect()} == {"und"}
