@@ -146,6 +146,7 @@ def _roles(person: Column, given_names: Mapping[str, Sequence[str]]) -> Column:
 def _as_entities(mentions: DataFrame) -> DataFrame:
     match, kind, written = F.col("match"), F.col("kind"), F.col("written")
     patterns = {name: f"^({lead})(?:{value})$" for name, (lead, value) in FORMATS.items()}
+    # A secret's lead may look past the end of the match, so that is what fits no pattern here.
     kinds = [F.when(match.rlike(pattern), name) for name, pattern in patterns.items()]
     leads = [F.when(kind == name, F.regexp_extract(match, it, 1)) for name, it in patterns.items()]
     value = (
@@ -156,7 +157,7 @@ def _as_entities(mentions: DataFrame) -> DataFrame:
     # Latin surnames do not show a gender, and a family's members must share their surrogate.
     genderless = F.expr(f"kind = 'surname' AND {script_of('written')} = 'Latin'")
     return (
-        mentions.withColumn("kind", F.coalesce("role.kind", *kinds))
+        mentions.withColumn("kind", F.coalesce("role.kind", *kinds, F.lit("secret")))
         .withColumn("lead", F.coalesce(*leads, F.lit("")))
         .withColumn("written", F.expr("substr(match, length(lead) + 1)"))
         .withColumn("value", value)
