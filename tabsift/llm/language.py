@@ -53,7 +53,7 @@ class LanguageModel(Storable):
     def fit(
         cls, docs: DataFrame, text: str = "text", label: str = "lang", sample_size: int = 50_000
     ) -> Self:
-        """Count trigrams in a sample of about ``sample_size`` of the rows that have a label."""
+        """Count trigrams in about ``sample_size`` of the rows with a label; copies count once."""
 
         def count(batches: Batches) -> Iterator[dict]:
             counts = {}
@@ -67,7 +67,7 @@ class LanguageModel(Storable):
 
         labelled = docs.select(as_column(label).alias("language"), text_of(text).alias("text"))
         sample = sample_rows(labelled.where("language IS NOT NULL"), F.col("text"), sample_size)
-        counted = map_batches(sample, count, "language string, bucket int, n long")
+        counted = map_batches(sample.distinct(), count, "language string, bucket int, n long")
         totals = counted.groupBy("language", "bucket").agg(F.sum("n").alias("n")).toArrow()
         languages, row = np.unique(totals["language"].to_pylist(), return_inverse=True)
         counts = np.zeros((len(languages), 2**_BUCKET_BITS))

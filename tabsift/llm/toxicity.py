@@ -88,8 +88,7 @@ class Lexicon(Storable):
             return self
         lexicon = replace(self, terms=self.terms | learned)
         scored = examples.select("toxic", lexicon.assess("text")["density"].alias("density"))
-        midpoint = _best_cut(*(column.to_numpy() for column in scored.toArrow().columns))
-        return replace(lexicon, midpoint=midpoint or self.midpoint)
+        return replace(lexicon, midpoint=_best_cut(scored) or self.midpoint)
 
 
 class _Matcher:
@@ -181,11 +180,12 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float] | No
     return dict(telling.select("term", F.least(F.log(_FULL_RATIO, ratio), F.lit(1))).collect())
 
 
-def _best_cut(toxic: np.ndarray, density: np.ndarray) -> float | None:
+def _best_cut(scored: DataFrame) -> float | None:
     """The density, midway between two seen ones, that misjudges the fewest examples."""
-    levels, level_of = np.unique(density, return_inverse=True)
-    if len(levels) < 2:
+    level = F.round(F.least("density", F.lit(1)), 5)
+    balances = sorted(scored.groupBy(level).agg(F.expr("sum(IF(toxic, 1, -1))")).collect())
+    if len(balances) < 2:
         return None
-    errors = np.cumsum(np.bincount(level_of, np.where(toxic, 1, -1)))[:-1]
-    best = np.lexsort((-np.diff(levels), errors))[0]
+    levels, balance = np.array(balances).T
+    best = np.lexsort((-np.diff(levels), balance.cumsum()[:-1]))[0]
     return float(levels[best : best + 2].mean())
