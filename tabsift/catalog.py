@@ -6,6 +6,7 @@ import pkgutil
 import re
 from collections.abc import Callable
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,14 +18,21 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     found = {}
     for package in (plans, streaming):
         for listed in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, member in vars(importlib.import_module(listed.name)).items():
-                own = inspect.isfunction(member) and member.__module__ == listed.name
-                if own and not name.startswith("_"):
-                    if list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]:
-                        found[name] = member
+            found |= jobs_in(importlib.import_module(listed.name))
     return found
 
 
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that one module defines."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__
+        if not name.startswith("_")
+        if list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
 def sql_files() -> dict[str, Path]:
     """The SQL files beside the jobs, by name. Each states a job's result or a shared part."""
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}

@@ -103,8 +103,8 @@ class IterativeImputer(Storable):
         by_steps = f"aggregate({self._iterations()}, _z, (z, steps) -> {_iterate('z', 'steps')})"
         filled = f"IF({complete_sql(self.features)}, NULL, coalesce({at_once}, {by_steps}))"
         fills = {
-            name: f"nvl({number_sql(name)}, {double(mean)} + {double(scale)} * nvl(_filled[{i}], 0))"
-            for i, (name, mean, scale) in enumerate(zip(self.features, self.means, self.scales))
+            name: f"nvl({number_sql(name)}, {double(mean)} + {double(unit)} * nvl(_filled[{i}], 0))"
+            for i, (name, mean, unit) in enumerate(zip(self.features, self.means, self.scales))
         }
         rows = with_sql(with_sql(self._with_gaps(df), {"_filled": filled}), fills)
         return rows.selectExpr(*quote_all(df.columns))
@@ -121,7 +121,7 @@ class IterativeImputer(Storable):
     def _with_gaps(self, df: DataFrame) -> DataFrame:
         """Add ``_z``, the row with zeros for gaps and a final 1, and its ``_gaps`` as visited."""
         values = self._standardised()
-        gaps = array(["int(NULL)", *(f"IF({values[i]} IS NULL, {i}, NULL)" for i in self._visits())])
+        gaps = array(f"IF({values[i]} IS NULL, {i}, NULL)" for i in self._visits())
         z = array([*(f"coalesce({value}, 0D)" for value in values), "1D"])
         return with_sql(df, {"_z": z, "_gaps": f"array_except({gaps}, array(int(NULL)))"})
 
@@ -157,7 +157,8 @@ class IterativeImputer(Storable):
         most = MAX_COLLECTED_SUMS // (len(z) + 1) ** 2
         commonest_first = patterns.orderBy(F.element_at("sums", -1).desc(), "lacks")
         common = _Patterns(commonest_first.limit(most + 1).toArrow())
-        products = common.products if len(common.lacks) <= most else _spread_products(patterns, most)
+        has_all = len(common.lacks) <= most
+        products = common.products if has_all else _spread_products(patterns, most)
 
         steps = []
         for target in targets:
@@ -202,7 +203,9 @@ def _spread_products(patterns: DataFrame, at_once: int) -> Callable[[list[Step],
     return products
 
 
-def _fillers(lacks: np.ndarray, steps: Sequence[Step], so_far: np.ndarray | None = None) -> np.ndarray:
+def _fillers(
+    lacks: np.ndarray, steps: Sequence[Step], so_far: np.ndarray | None = None
+) -> np.ndarray:
     """Per pattern, the matrix that turns a row with zeros for gaps into the filled row."""
     fillers = np.tile(np.eye(lacks.shape[1]), (len(lacks), 1, 1)) if so_far is None else so_far
     for target, weights in steps:

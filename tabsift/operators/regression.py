@@ -22,17 +22,16 @@ TREE_BINS = 64
 TREE_DEPTH = 4
 MIN_LEAF_ROWS = 5
 
-# A curve is a polynomial in the predictor scaled to -1..1, plus a level per bin. Lines, parabolas
-# and trees all take this form, so one join and one expression score all rows.
+# A curve is a polynomial in the predictor scaled to -1..1, or a level per bin, which is found by
+# bisecting the edges. So one join and one expression score all rows, whatever their model.
 _CURVE = "_rank: int, _kind: string, _terms: array<double>, _levels: array<double>"
 _Z = "((_x - _centre) / _half_range)"
 _BIN = "aggregate({}, 0, (below, step) -> IF({} <= _x, below + step, below))".format(
     array(str(TREE_BINS >> halvings) for halvings in range(1, TREE_BINS.bit_length())),
     "_edges[below + step - 1]",
 )
-_PREDICTION = (
-    f"_terms[0] + _terms[1] * {_Z} + _terms[2] * {_Z} * {_Z} + IF(_kind = 'tree', _levels[{_BIN}], 0)"
-)
+_POLYNOMIAL = f"_terms[0] + _terms[1] * {_Z} + _terms[2] * {_Z} * {_Z}"
+_PREDICTION = f"IF(_kind = 'tree', _levels[{_BIN}], {_POLYNOMIAL})"
 
 
 def line_fits(df: DataFrame, group: str, x: str, y: str, overall: str = "all") -> DataFrame:

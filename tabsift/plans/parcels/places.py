@@ -34,9 +34,8 @@ def kmeans_parcels(
     parcels = read_table(spark, data_dir, PARCELS)
     if parcels.dropna(subset=list(SCALED_NAMES)).isEmpty():
         unscaled = [f"double(NULL) AS {name}" for name in SCALED_NAMES.values()]
-        return parcels.selectExpr(
-            "parcelid", *unscaled, "int(NULL) AS cluster_id", "CAST(NULL AS array<double>) AS centre"
-        )
+        unlabelled = "int(NULL) AS cluster_id", "CAST(NULL AS array<double>) AS centre"
+        return parcels.selectExpr("parcelid", *unscaled, *unlabelled)
     model = fit_parcel_clusters(parcels, k, seed)
     JobOutput.open(spark, "kmeans_parcels", out_dir).model("parcel_clusters", model)
     return model.transform(parcels).select(

@@ -40,8 +40,8 @@ class Database:
     @classmethod
     def from_settings(cls, spark: SparkSession, url: str) -> Self:
         """Take each property from the session's setting ``spark.tabsift.jdbc.<property>``."""
-        settings = spark.conf.getAll.items()
-        return cls(url, {k.removeprefix(_SETTINGS): v for k, v in settings if k.startswith(_SETTINGS)})
+        names = [name for name in spark.conf.getAll if name.startswith(_SETTINGS)]
+        return cls(url, {name.removeprefix(_SETTINGS): spark.conf.get(name) for name in names})
 
     def read_table(
         self, spark: SparkSession, table: str, key: str, pieces: int = DEFAULT_PIECES

@@ -71,7 +71,7 @@ def stream_survey_validate(
 
     run_streams(output, interval, answers=judged.writeStream.foreachBatch(take_in))
     clean, quarantine = (
-        read_appended(spark, output.path(name), rows.schema) for name, rows in _routes(judged).items()
+        read_appended(spark, output.path(name), df.schema) for name, df in _routes(judged).items()
     )
     answers = clean.withColumn("row_status", F.lit("accepted")).union(
         quarantine.withColumns(years_as_numbers())
@@ -80,4 +80,5 @@ def stream_survey_validate(
 
 
 def _routes(judged: DataFrame) -> dict[str, DataFrame]:
-    return {"clean": accepted_answers(judged), "quarantine": judged.where("row_status != 'accepted'")}
+    rejected = judged.where("row_status != 'accepted'")
+    return {"clean": accepted_answers(judged), "quarantine": rejected}

@@ -42,7 +42,7 @@ def append_to(df: DataFrame, path: str) -> DataStreamWriter:
 
 
 def append_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
-    """Add a batch to a Parquet table as ``batch=<id>``: whole, and once however often it is replayed."""
+    """Add a batch to a Parquet table as ``batch=<id>``: whole, and only once if replayed."""
     spark, path = rows.sparkSession, f"{folder}/batch={batch_id}"
     if not filesystem.exists(spark, path):
         draft = f"{folder}/_draft-{uuid.uuid4().hex}"
@@ -115,7 +115,7 @@ class CurrentTable:
     def superseded(self) -> list[str]:
         """The folders whose batches a later one has taken in, and which the table no longer reads.
 
-        A run removes only what it wrote itself. Those of earlier runs are for their owner to remove.
+        A run removes only what it wrote itself. Those of earlier runs are left to their owner.
         """
         parts = self._parts()
         named = map(_PART_NAME.fullmatch, filesystem.list_names(self._spark, self._folder))

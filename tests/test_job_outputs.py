@@ -54,15 +54,14 @@ def pruned(table, column_share=0.5, row_share=0.75):
 def assert_same_numbers(actual, expected):
     assert list(actual) == list(expected)
     numbers = list(expected.select_dtypes("number"))
-    got, wanted = (table[numbers].astype(float).sort_values(numbers) for table in (actual, expected))
+    got, wanted = (it[numbers].astype(float).sort_values(numbers) for it in (actual, expected))
     np.testing.assert_allclose(got, wanted, atol=1e-6)
 
 
 def test_encoded_customers(run, data_dir, tmp_path):
     run("one_hot_table")
-    expected = pd.get_dummies(
-        read_pandas(data_dir, CUSTOMERS), columns=["gender", "transportation", "hair_color"], dtype=int
-    )
+    texts = ["gender", "transportation", "hair_color"]
+    expected = pd.get_dummies(read_pandas(data_dir, CUSTOMERS), columns=texts, dtype=int)
     encoded = pd.read_parquet(tmp_path / "encoded_customers")
     assert_same_numbers(encoded.rename(columns=lambda name: name.removesuffix("#2")), expected)
 

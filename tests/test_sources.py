@@ -193,13 +193,12 @@ def test_files_with_reordered_headers_are_refused(spark, tmp_path):
 
 
 def test_a_rewrite_of_equal_size_refreshes_the_cache(spark, tmp_path):
-    source, seen = tmp_path / "source", []
+    source, cache, seen = tmp_path / "source", f"{tmp_path}/cache", []
     source.mkdir()
     for value in ("1", "2"):
         (source / "part.csv").write_text(value)
         os.utime(source, (0, 0))
-        cached = cached_table(spark, f"{tmp_path}/cache", lambda: spark.read.csv(str(source)), [source])
-        seen += rows_of(cached)
+        seen += rows_of(cached_table(spark, cache, lambda: spark.read.csv(str(source)), [source]))
     assert seen == [("1",), ("2",)]
 
 

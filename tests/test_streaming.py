@@ -140,12 +140,13 @@ def test_many_short_runs_leave_few_parts_to_read(spark, frame, tmp_path):
     assert read | superseded == {path.name for path in tmp_path.iterdir()}
 
 
-def test_a_batch_reads_only_its_buckets_of_a_lookup_stored_once(spark, frame, tmp_path, monkeypatch):
+def test_a_batch_reads_its_buckets_of_a_lookup_stored_once(spark, frame, tmp_path, monkeypatch):
     monkeypatch.setattr(lookups, "BUCKET_BYTES", 2_000)
     source = str(tmp_path / "source")
     spark.range(1_000).selectExpr("id", "-id AS value").write.parquet(source)
     for _ in range(2):
-        lookup = lookups.BucketedLookup(spark.read.parquet(source), "id", tmp_path / "copy", [source])
+        table = spark.read.parquet(source)
+        lookup = lookups.BucketedLookup(table, "id", f"{tmp_path}/copy", [source])
     joined = lookup.join(frame("id bigint", [7, 7, 5_000, None]), "left")
     assert_rows(joined, [(7, -7), (7, -7), (5_000, None), (None, None)])
     assert "PartitionFilters: [bucket" in plan_of(joined)
@@ -161,7 +162,9 @@ def test_one_stream_fills_the_clean_and_the_quarantine_table(spark, data_dir, tm
     ]
     landing.deliver(pa.Table.from_pylist(answers, landing.rows.schema))
     jobs()["stream_survey_validate"](spark, landing.data_dir, landing.out_dir)
-    clean, quarantine = (spark.read.parquet(f"{landing.out_dir}/{t}") for t in ("clean", "quarantine"))
+    clean, quarantine = (
+        spark.read.parquet(f"{landing.out_dir}/{name}") for name in ("clean", "quarantine")
+    )
     assert_rows(clean.select("respondent", "yearscode"), [(0, 7), (1, 0)])
     assert_rows(
         quarantine.select("age1stcode", "yearscode", "row_status"),
