@@ -112,8 +112,9 @@ class PartitionIndex:
             return pa.ListArray.from_arrays(offsets, ranking[visited].astype(np.int32))
 
         distinct = queries.groupBy(F.col("id").cast("long")).agg(F.min("vector").alias("vector"))
-        routed = distinct.withColumn("parts", map_arrays(F.col("vector"), lambda: route, "array<int>"))
-        visits = materialize(routed).select("id", "vector", F.explode("parts").alias("part"))
+        parts = map_arrays(F.col("vector"), lambda: route, "array<int>")
+        routed = materialize(distinct.withColumn("parts", parts))
+        visits = routed.select("id", "vector", F.explode("parts").alias("part"))
         blocks = {
             "row_block": _blocks_of_part(sizes),
             "query_block": _blocks_of_part(_count_by_part(visits, len(sizes))),

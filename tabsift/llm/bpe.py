@@ -63,7 +63,8 @@ class Tokenizer:
 
         Special tokens are recognised where the text spells them out, and never added.
         """
-        return map_arrays(text_of(text), lambda: self.vocabulary().encode, "array<int>", BATCH_BYTES)
+        returns = "array<int>"
+        return map_arrays(text_of(text), lambda: self.vocabulary().encode, returns, BATCH_BYTES)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids. Null and unknown ids are skipped; a null array is empty."""
@@ -248,7 +249,7 @@ def _word_pattern(step: dict | None) -> str:
 
 def _require_supported(definition: dict) -> None:
     model, decoder = definition["model"], definition["decoder"] or {"type": "ByteLevel"}
-    options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+    options = list(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
     for token in definition["added_tokens"]:
         options += [token["single_word"], token["lstrip"], token["rstrip"]]
         options += [token["normalized"] and definition["normalizer"]]

@@ -3,7 +3,7 @@
 The lower level is CDXJ lines, sorted by reversed-host key and stored as compressed blocks in one
 shard per task. The upper level is a sparse directory at the end of each shard, with the first key
 and byte range of each block. A lookup bisects the shards, then a shard's directory, and reads only
-the blocks that can hold its keys. Lookups are rows of a DataFrame, and run where their shard is read.
+the blocks that can hold its keys. Lookups are rows of a DataFrame, sent to one task per shard.
 """
 
 import json
@@ -86,20 +86,18 @@ class CaptureIndex(Storable):
             ranges = (row for batch in batches for row in batch.to_pylist())
             with MemberReader(folder) as reader:
                 for number, wanted in groupby(ranges, itemgetter("shard")):
-                    for lines in batched(_search_shard(reader, shards.value[number], wanted), 4_096):
-                        yield {"line": lines}
+                    found = _search_shard(reader, shards.value[number], wanted)
+                    yield from ({"line": lines} for lines in batched(found, 4_096))
 
+        reached = map_values(F.col("wanted"), lambda: shards_of, "array<int>")
         routed = (
             queries.select(F.explode(_key_ranges(url_key(url), match)).alias("wanted"))
             .distinct()
-            .select(
-                "wanted.*",
-                F.explode(map_values(F.col("wanted"), lambda: shards_of, "array<int>")).alias("shard"),
-            )
+            .select("wanted.*", F.explode(reached).alias("shard"))
             .repartitionById(max(len(self.shards), 1), "shard")
             .sortWithinPartitions("shard", "low")
         )
-        parts = map_batches(routed, search, "line string").select(F.split("line", " ", 3).alias("it"))
+        parts = map_batches(routed, search, "line string").selectExpr("split(line, ' ', 3) AS it")
         return parts.select(
             F.col("it")[0].alias("url_key"),
             F.col("it")[1].alias("timestamp"),

@@ -151,7 +151,7 @@ class _Linker:
         yield dict(zip(_FOUND, np.hstack(results)))
 
     def _compare_tile(self, tile: dict[str, np.ndarray]) -> np.ndarray:
-        """Compare one slice of a cell with another or itself, for rows of nodes, roots and counts."""
+        """Compare a slice of a cell with another or itself: rows of nodes, roots and counts."""
         a, b = self._linked_pairs(tile)
         if not len(a):
             return np.empty((3, 0), np.int64)
@@ -207,14 +207,15 @@ def _in_tiles(placed: DataFrame) -> DataFrame:
         .selectExpr("*", f"{own} AS slice", "IF(clique = largest, loose, loose + tight) AS met")
         .where("met > 0")
         .withColumn("other", F.expr("explode(sequence(0, met - 1))"))
-        .selectExpr(*placed.columns, "slice", "least(slice, other) low", "greatest(slice, other) high")
+        .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
+        .select(*placed.columns, "slice", "low", "high")
         .repartition(shuffle_partitions(placed.sparkSession), "cell", "low", "high")
         .sortWithinPartitions("cell", "low", "high")
     )
 
 
 def _share_earlier_cell(cells: np.ndarray, a: np.ndarray, b: np.ndarray, cell: int) -> np.ndarray:
-    """For each pair of rows of ``cells``, whether both have one whose name is less than ``cell``."""
+    """For each pair of rows of ``cells``, whether they share a name less than ``cell``."""
     names, counts = np.unique(cells[cells < cell], return_counts=True)
     shared, names = np.zeros(len(a), bool), names[counts > 1]
     for some in np.split(names, range(64, len(names), 64)):

@@ -58,7 +58,7 @@ def skeleton(folded: str) -> str:
 
 
 def spells(folded: str, term: str) -> bool:
-    """Whether folded text with a term's skeleton is that term: it may add accents, but lack none."""
+    """Whether text with a term's skeleton is the term; it may add accents, not lack them."""
     return all(
         seen == _STROKE or wanted in (seen, _unaccented(seen)) for seen, wanted in zip(folded, term)
     )

@@ -21,6 +21,18 @@ from tabsift.sources.tables import table_path
 # A fifth of the documents, whose labels no model learns from.
 HELD_OUT = "coalesce(crc32(string(doc_id)) % 5 = 0, false)"
 
+# What ``archive_pages`` must read back, in DuckDB's SQL.
+ARCHIVED_PAGES_SQL = """
+SELECT page_id, payload_bytes, payload_digest,
+       if(repeats, 'revisit', 'response') AS record_type, if(repeats, last_id, NULL) AS refers_to
+FROM (
+    SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+           max(page_id) OVER (PARTITION BY payload) AS last_id,
+           payload_bytes >= 1000 AND page_id IS DISTINCT FROM last_id AS repeats
+    FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages)
+)
+"""
+
 
 def read_corpus(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     """One of the corpus tables."""
@@ -96,7 +108,7 @@ def token_digests(
 ) -> DataFrame:
     """Encode and decode every document, and return its token count and a digest of each result."""
     tokenizer = load_tokenizer(spark, vocabulary, tokenizer_dir)
-    encoded = read_corpus(spark, data_dir).select("doc_id", tokenizer.round_trip("text").alias("it"))
+    encoded = read_corpus(spark, data_dir).withColumn("it", tokenizer.round_trip("text"))
     return encoded.selectExpr(
         "doc_id",
         "bigint(size(it.ids)) AS n_tokens",
@@ -114,7 +126,7 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymize(docs: DataFrame, count_as: str | None = None) -> DataFrame:
-    """The documents with surrogates under the session's secret, and ``n_chars`` brought up to date."""
+    """The documents with surrogates under the session's secret, and ``n_chars`` up to date."""
     secret = docs.sparkSession.conf.get("spark.tabsift.pii.secret", None)
     replaced = replace_personal_data(docs, secret, count_as=count_as)
     return replaced.withColumn("n_chars", F.length("text").cast("long"))

@@ -205,7 +205,7 @@ class LanguageModel(Storable):
 
 
 def declared_language(html: Column | str) -> Column:
-    """The ``lang`` of the html element or a Content-Language meta tag; empty if there is neither."""
+    """The ``lang`` of the html element or a Content-Language meta tag, or else empty."""
     attribute = r"<html\b[^<>]*?[\s:]lang"
     meta = r"<meta\b(?=[^<>]*content-language)[^<>]*?\scontent"
     return F.regexp_extract(text_of(html), rf"""(?i)(?:{attribute}|{meta})\s*=["'\s]*([\w-]+)""", 1)

@@ -21,7 +21,7 @@ _COMPARISONS_PER_PLACEMENT = 500
 
 
 def nearest_e8_points(points: np.ndarray) -> np.ndarray:
-    """Decode along the last axis. E8 is D8 together with D8 shifted by halves (Conway and Sloane)."""
+    """Decode along the last axis. E8 is D8 and D8 shifted by halves (Conway and Sloane)."""
     whole, halves = _nearest_d8_points(points), _nearest_d8_points(points - 0.5) + 0.5
     off_whole, off_halves = (((points - it) ** 2).sum(-1, keepdims=True) for it in (whole, halves))
     return np.where(off_whole <= off_halves, whole, halves)
@@ -81,7 +81,8 @@ class LatticeHash:
         """Per unit vector, the 64-bit names of its own and its probed cells, table by table."""
         parts = []
         for some in np.split(units, range(_ROWS_AT_ONCE, len(units), _ROWS_AT_ONCE)):
-            points = (some @ projection[:-1] + projection[-1]).reshape(-1, self.tables, self.blocks, 8)
+            points = some @ projection[:-1] + projection[-1]
+            points = points.reshape(-1, self.tables, self.blocks, 8)
             parts.append(np.hstack([self._cells(points[:, t], t) for t in range(self.tables)]))
         return np.vstack(parts)
 

@@ -26,7 +26,12 @@ _TITLES = {
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
 }
 _CREATIVE_COMMONS = ["BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"]
-_CONDITIONS = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives"}
+_CONDITIONS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "ND": "NoDerivatives",
+    "SA": "ShareAlike",
+}
 
 # The granting paragraphs and standard file headers, as their publishers word them.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -43,13 +48,13 @@ permitted provided that the following conditions are met: Redistributions of sou
 the above copyright notice, this list of conditions and the following disclaimer. Redistributions in
 binary form must reproduce the above copyright notice, this list of conditions and the following
 disclaimer in the documentation and/or other materials provided with the distribution."""
-_BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors may
-be used to endorse or promote products derived from this software without specific prior written
+_BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors
+may be used to endorse or promote products derived from this software without specific prior written
 permission."""
 _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
 file except in compliance with the License. You may obtain a copy of the License at"""
-_MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If
-a copy of the MPL was not distributed with this file, You can obtain one at"""
+_MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
+If a copy of the MPL was not distributed with this file, You can obtain one at"""
 _GNU = """is free software: you can redistribute it and/or modify it under the terms of {name} as
 published by the Free Software Foundation, either {version} of the License, or (at your option) any
 later version."""

@@ -22,8 +22,8 @@ from tabsift.llm.tasks import map_values
 
 CUES = ("licen", "rights", "permission", "redistribut", "public domain")
 # Adding, dropping or changing one of these words makes it another licence, or none.
-NEGATIONS = frozenset("neither never no nor not".split())
-QUALIFIERS = frozenset("affero lesser library nc nd noderivatives noncommercial sa sharealike".split())
+NEGATIONS = set("neither never no nor not".split())
+QUALIFIERS = set("affero lesser library nc nd noderivatives noncommercial sa sharealike".split())
 
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 _FINDING = """license: string, start: int, end: int, bytes_saved: int, similarity: double,

@@ -51,7 +51,7 @@ class Packer:
         ``start``, ``length`` and ``doc_tokens`` place a piece in its document, and ``sequence_id``
         and ``offset`` in its sequence. Sequence ids rise with the keys, with gaps between tasks.
         Every row is packed, repeated ones too; null keys come first, and a null or empty text is
-        just the end id. Spark samples to find the ranges, so store the result before using it twice.
+        just the end id. Spark samples to find the ranges, so store a result that is used twice.
         """
 
         def pack_range(batches: Batches) -> Iterator[dict]:
@@ -59,7 +59,8 @@ class Packer:
             sentences = _Sentences(vocabulary)
             next_id = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
             for run in (run for batch in batches for run in slices(batch, BATCH_BYTES)):
-                pieces = self._pieces(run["key"], vocabulary.encode(run["text"]), sentences, next_id)
+                encoded = vocabulary.encode(run["text"])
+                pieces = self._pieces(run["key"], encoded, sentences, next_id)
                 next_id = pieces["sequence_id"][-1] + 1
                 yield pieces
 
@@ -120,7 +121,8 @@ class Packer:
         for at in np.flatnonzero(np.diff(natural) > self.length // 8):
             kind[natural[at] + stride : natural[at + 1] : stride] = truncation
         places = np.flatnonzero(kind)
-        return places, np.array([0, self.truncation_penalty, self.sentence_penalty, 0])[kind[places]]
+        penalty_of = np.array([0, self.truncation_penalty, self.sentence_penalty, 0])
+        return places, penalty_of[kind[places]]
 
 
 def cheapest_cuts(places: Sequence[int], penalties: Sequence[int], length: int) -> list[int]:

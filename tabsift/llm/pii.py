@@ -79,7 +79,9 @@ def replace_personal_data(
 
     replaced = lookup_join(mentions, surrogates, ["kind", "value"], "left")
     in_order = F.sort_array(F.collect_set(F.struct("position", _in_layout().alias("text"))))
-    edits = replaced.groupBy("key").agg(in_order["text"].alias("texts"), F.max("names").alias("names"))
+    edits = replaced.groupBy("key").agg(
+        in_order["text"].alias("texts"), F.max("names").alias("names")
+    )
     joined, edit = look_up(docs, [key, text], materialize(edits))
 
     gaps = F.split(as_column(text), _mention_pattern(edit["names"]))
@@ -93,7 +95,7 @@ def replace_personal_data(
 def _mentions(
     docs: DataFrame, key: str, text: str, given_names: Mapping[str, Sequence[str]]
 ) -> DataFrame:
-    """One row per mention: its row's ``key``, its ``position`` among the mentions, and its entity."""
+    """One row per mention: its row's ``key``, its ``position`` among the others, and its entity."""
     listed = "|".join(re.escape(name) for names in given_names.values() for name in names)
     person = rf"(?=\p{{Lu}})(?:(?:{_TITLE}){{1,3}}|({listed}) (?!\1\b)){_NAME}(?: {_NAME})?"
     anything = f"{_START}(?:{_FORMATTED}|{person}){_END}"

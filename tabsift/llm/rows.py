@@ -44,6 +44,6 @@ def look_up(
 
 
 def sample_rows(rows: DataFrame, by: Column, size: int) -> DataFrame:
-    """A repeatable sample of about ``size`` rows, chosen by a hash; all rows if there are no more."""
+    """A repeatable sample of about ``size`` rows, chosen by a hash; all if there are fewer."""
     n_rows = rows.count()
     return rows if n_rows <= size else rows.where(F.pmod(F.xxhash64(by), F.lit(n_rows)) < size)

@@ -83,7 +83,7 @@ def drop_near_duplicates(
             fingerprint(text, shingle_words).alias("node"),
         )
     )
-    # A row that stays and occurs once needs no entry, which keeps the side joined to the texts small.
+    # A row that stays and occurs once needs no entry, so that little is joined to the texts.
     entries = materialize(
         _with_component_ids(prints, max_distance)
         .groupBy("id.key")

@@ -41,8 +41,16 @@ def assign_surrogates(
 
 def script_of(value: str) -> str:
     """SQL for the script of a text: Cyrillic or Greek if it has such a letter, and else Latin."""
-    cases = [f"WHEN {value} RLIKE {text(rf'\p{{Is{s}}}')} THEN '{s}'" for s in ("Cyrillic", "Greek")]
-    return f"CASE {' '.join(cases)} ELSE 'Latin' END"
+    return _by_script(value, {script: script for script in LETTERS})
+
+
+def _by_script(value: str, choices: Mapping[str, str]) -> str:
+    cases = [
+        f"WHEN {value} RLIKE {text(rf'\p{{Is{script}}}')} THEN {text(choice)}"
+        for script, choice in choices.items()
+        if script != "Latin"
+    ]
+    return f"CASE {' '.join(cases)} ELSE {text(choices['Latin'])} END"
 
 
 def _propose(
@@ -50,22 +58,22 @@ def _propose(
 ) -> DataFrame:
     extra = max(0, attempt + 1 - _ATTEMPTS_IN_FORMAT)
     digits, letters = f"repeat('0', {extra})", f"repeat('a', {extra})"
-    given = _coined_name(0, extra)
+    widened, given = f"value || {digits}", _coined_name(0, extra)
     if attempt < _ATTEMPTS_AT_LISTED_NAMES:
         given = f"coalesce({_listed_name(given_names)}, {given})"
     top_level = r"regexp_extract(value, '\\.[^.]+$', 0)"
     mailbox = f"{letters} || left(value, length(value) - length({top_level}))"
     by_kind = {
         "email": f"{_scrambled(mailbox)} || {top_level}",
-        "phone": f"(2 + {_draw(-1, 8)}) || {_scrambled(f'substr(value, 2) || {digits}')}",
-        "card": _with_luhn_digit(f"left(value, 1) || {_scrambled(f'substr(value, 3) || {digits}')}"),
-        "iban": _iban("left(value, 2)", _scrambled(f"substr(value, 5) || {digits}")),
+        "phone": f"(2 + {_draw(-1, 8)}) || {_scrambled(f'substr({widened}, 2)')}",
+        "card": _with_luhn_digit("left(value, 1) || " + _scrambled(f"substr({widened}, 3)")),
+        "iban": _iban("left(value, 2)", _scrambled(f"substr({widened}, 5)")),
         "ipv4": f"{_ipv4(same_widths=not extra)} || {_scrambled(f'substr({digits}, 9)')}",
         "given_name": given,
         "surname": _coined_name(1, extra),
     }
     cases = " ".join(f"WHEN '{kind}' THEN {sql}" for kind, sql in by_kind.items())
-    surrogate = f"CASE kind {cases} ELSE {_scrambled(f'value || {digits}')} END AS surrogate"
+    surrogate = f"CASE kind {cases} ELSE {_scrambled(widened)} END AS surrogate"
     seeded = entities.withColumns(
         {
             "seed": _keyed_hash(secret, F.concat_ws(":", "kind", F.lit(attempt), "value")),
@@ -106,13 +114,10 @@ def _let(name: str, value: str, body: str) -> str:
 
 def _scrambled(value: str) -> str:
     """Each digit and letter replaced by one of its own class, case and script."""
-    alphabets = " ".join(
-        f"WHEN c RLIKE {text(rf'\p{{Is{script}}}')} THEN '{LETTERS[script][2]}'"
-        for script in ("Cyrillic", "Greek")
-    )
-    alphabet = f"""CASE WHEN c RLIKE {text(r"\p{N}")} THEN '0123456789'
-        WHEN c NOT RLIKE {text(r"\p{L}")} THEN c WHEN is_hex THEN 'abcdef' {alphabets}
-        ELSE '{LETTERS["Latin"][2]}' END"""
+    letters = _by_script("c", {script: whole for script, (*_, whole) in LETTERS.items()})
+    digit, letter = text(r"\p{N}"), text(r"\p{L}")
+    alphabet = f"""CASE WHEN c RLIKE {digit} THEN '0123456789' WHEN c NOT RLIKE {letter} THEN c
+        WHEN is_hex THEN 'abcdef' ELSE {letters} END"""
     drawn = _letter_from("IF(c = lower(c), alphabet, upper(alphabet))", "i")
     characters = f"regexp_extract_all({value}, '(?s).', 0)"
     return f"concat_ws('', transform({characters}, (c, i) -> {_let('alphabet', alphabet, drawn)}))"
@@ -157,5 +162,5 @@ def _coined_name(which: int, extra: int) -> str:
     )
     ending = _item_from(f"CASE script || ' ' || gender {cases} END", -1)
     last = f"{3 + 2 * extra} + int(NOT contains({_script_letters(0)}, left(ending, 1)))"
-    stem = f"concat_ws('', transform(sequence(0, {last}), i -> IF(i % 2 = 0, {consonant}, {vowel})))"
-    return _let("ending", ending, f"{stem} || ending")
+    stem = f"transform(sequence(0, {last}), i -> IF(i % 2 = 0, {consonant}, {vowel}))"
+    return _let("ending", ending, f"concat_ws('', {stem}, ending)")

@@ -153,7 +153,8 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float] | No
         .groupBy("term")
         .agg(F.expr("count_if(toxic) AS in_toxic"), F.expr("count_if(NOT toxic) AS in_clean"))
     )
-    n_words, n_toxic, n_clean = words.selectExpr("count(1)", "sum(in_toxic)", "sum(in_clean)").first()
+    totals = words.selectExpr("count(1)", "sum(in_toxic)", "sum(in_clean)")
+    n_words, n_toxic, n_clean = totals.first()
     if not n_toxic or not n_clean:
         return None
     stems = (

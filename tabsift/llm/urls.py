@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from tabsift.llm.rows import text_of
 
 # Groups: host, port, path and query. The scheme, user and fragment are passed over.
-_URL = r"^(?:[a-z][a-z0-9+.-]*+://)?(?:[^/?#@]*+@)?(\[[^\]/]*+\]|[^/?#:]*+)(:\d*+)?([^?#]*+)\??([^#]*+)"
+_URL = (
+    r"^(?:[a-z][a-z0-9+.-]*+://)?(?:[^/?#@]*+@)?"
+    r"(\[[^\]/]*+\]|[^/?#:]*+)(:\d*+)?([^?#]*+)\??([^#]*+)"
+)
 
 
 def host_of(url: Column | str) -> Column:

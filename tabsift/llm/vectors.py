@@ -17,7 +17,7 @@ def comparable_vectors(rows: DataFrame, key: str, vector: str) -> tuple[DataFram
     Left out are vectors that are null or zero, that hold a null or non-finite component, or whose
     length is not the most common one.
     """
-    usable = rows.select(as_column(key).alias("id"), as_column(vector).alias("vector")).where(_USABLE)
+    usable = rows.select(as_column(key), as_column(vector)).toDF("id", "vector").where(_USABLE)
     lengths = usable.groupBy(F.size("vector").alias("dimension")).count()
     dimension, n_rows = lengths.orderBy(F.desc("count"), F.desc("dimension")).first() or (1, 0)
     return usable.where(F.size("vector") == dimension), n_rows, dimension
@@ -35,7 +35,9 @@ def directions(matrix: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def paired_products(a: np.ndarray, rows_a: np.ndarray, b: np.ndarray, rows_b: np.ndarray) -> np.ndarray:
+def paired_products(
+    a: np.ndarray, rows_a: np.ndarray, b: np.ndarray, rows_b: np.ndarray
+) -> np.ndarray:
     """The inner product of each listed pair of rows, summed in the order of the components.
 
     A matrix product rounds differently from block to block. This does not, so equal vectors tie.

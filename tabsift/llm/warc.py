@@ -7,7 +7,7 @@ several pages share is stored once, in a response record, and the others are rev
 import re
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from typing import Self
 from urllib.parse import quote
@@ -85,9 +85,10 @@ class Archive:
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Self:
-        """An archive that ``write`` completed."""
+        """An archive that ``write`` completed, here or before it was moved here."""
+        folder = filesystem.full_uri(spark, folder)
         index = CaptureIndex.load(spark, f"{folder}/index.json")
-        return cls(filesystem.full_uri(spark, folder), index)
+        return cls(folder, replace(index, folder=f"{folder}/index"))
 
     def fetch(self, queries: DataFrame, url: str = "url", match: str = "exact") -> DataFrame:
         """The records that ``CaptureIndex.find`` locates, each by one range read.
@@ -131,8 +132,10 @@ def _with_originals(payloads: DataFrame, min_shared_bytes: int) -> DataFrame:
         .drop("copies")
     )
     revisit = F.expr("original IS NOT NULL AND NOT original.page_id <=> page_id")
-    return lookup_join(pages, materialize(shared), ["digest"], "left").withColumns(
-        {"original": F.when(revisit, F.col("original")), "payload": F.when(~revisit, F.col("payload"))}
+    return (
+        lookup_join(pages, materialize(shared), ["digest"], "left")
+        .withColumn("payload", F.when(~revisit, F.col("payload")))
+        .withColumn("original", F.when(revisit, F.col("original")))
     )
 
 

@@ -17,7 +17,7 @@ VECTORS = "vec_id bigint, embedding array<double>"
 @pytest.fixture(scope="module")
 def clustered():
     rng = np.random.default_rng(4)
-    points = rng.normal(size=(30, 16))[rng.integers(30, size=3_000)] + rng.normal(0, 0.3, (3_000, 16))
+    points = rng.normal(rng.normal(size=(30, 16))[rng.integers(30, size=3_000)], 0.3)
     return directions(points) * rng.uniform(0.9, 1.1, (3_000, 1))
 
 
@@ -42,7 +42,8 @@ def test_parts_are_balanced_and_cut_few_edges(clustered):
 
 
 def test_clustered_vectors_need_few_probes_in_any_blocks(frame, clustered, monkeypatch):
-    index = PartitionIndex.build(frame(VECTORS, list(enumerate(clustered.tolist()))), sample_size=1_500)
+    rows = frame(VECTORS, list(enumerate(clustered.tolist())))
+    index = PartitionIndex.build(rows, sample_size=1_500)
     queries = index.rows.where("id % 10 = 0")
     probing = index.tune(queries, 10, sample_size=100)
     assert index.sizes.sum() == len(clustered) and probing.probes <= len(index.sizes) / 5
@@ -53,7 +54,8 @@ def test_clustered_vectors_need_few_probes_in_any_blocks(frame, clustered, monke
 
 def test_recall_on_the_sample(spark, tmp_path):
     folder = sample_dir("sf0.1")
-    vectors = np.stack(read_pandas(folder, "embeddings").sort_values("vec_id").embedding).astype(float)
+    table = read_pandas(folder, "embeddings").sort_values("vec_id")
+    vectors = np.stack(table.embedding).astype(float)
     found = nearest_embeddings(spark, folder, str(tmp_path)).toPandas()
     assert set(found.query_id) == set(range(0, len(vectors), 20))
     reported = json.loads((tmp_path / "probing.json").read_text())

@@ -19,6 +19,7 @@ AWKWARD = [
     *["ΟΔΟΣ", "İ", "ẞ", "e\u0301", "é", "'s", "'LL", "12", "½", "!?", "😀", "漢字", "a", "aa", "the"],
     *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>"],
 ]
+TEXTS = st.lists(st.sampled_from(AWKWARD) | st.characters(max_codepoint=0x52F)).map("".join)
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -37,7 +38,10 @@ def test_merges_take_the_leftmost_pair_of_lowest_rank(n_words):
 
     def plainly(word):
         while found := [
-            (rank, at) for at, two in enumerate(pairwise(word)) for rank, m in enumerate(merges) if m[:2] == two
+            (rank, at)
+            for at, two in enumerate(pairwise(word))
+            for rank, merge in enumerate(merges)
+            if merge[:2] == two
         ]:
             rank, at = min(found)
             word[at : at + 2] = [merges[rank][2]]
@@ -50,11 +54,12 @@ def test_merges_take_the_leftmost_pair_of_lowest_rank(n_words):
 
 
 @settings(deadline=None, max_examples=300, derandomize=True, database=None)
-@given(st.lists(st.lists(st.sampled_from(AWKWARD) | st.characters(max_codepoint=0x52F)).map("".join)))
+@given(st.lists(TEXTS))
 def test_any_texts_match_the_library(pair, texts):
     tokenizer, library = pair
     found = tokenizer.vocabulary().round_trip(pa.array(["before", *texts], pa.string())[1:])
-    assert [tuple(it.values()) for it in found.to_pylist()] == [by_library(library, t) for t in texts]
+    expected = [by_library(library, text) for text in texts]
+    assert [tuple(it.values()) for it in found.to_pylist()] == expected
 
 
 def test_odd_rows_match_the_library(pair, numbered):

@@ -7,6 +7,7 @@ from tabsift.llm import embedding_dedup
 from tabsift.llm.embedding_dedup import near_duplicate_vectors
 from tabsift.llm.jobs import embedding_groups
 from tabsift.llm.lattice import LatticeHash, e8_neighbours, nearest_e8_points
+from tabsift.llm.tasks import map_batches
 from tabsift.llm.vectors import directions
 from tests.llm.brute_force import smallest_reachable
 from tests.support import assert_rows, read_pandas
@@ -57,15 +58,16 @@ def test_hot_groups_are_counted_exactly_across_tiles_and_cliques(frame, any_size
     spread, angles = rng.normal(size=(200, 32)), np.arange(12) * 0.24
     chain = np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), ((0, 0), (0, 30)))
     crowd = spread[0] + rng.normal(size=(200, 32)) * np.linspace(0.01, 0.4, 200)[:, None]
-    vectors = rng.permutation(np.vstack([spread, chain, crowd, np.tile(crowd[0], (50, 1)), 3 * spread[:5]]))
-    found = near_duplicate_vectors(frame(VECTORS, list(enumerate(vectors.tolist()))), recall=0.999_999)
-    assert_rows(found, by_brute_force(vectors))
+    copies = [np.tile(crowd[0], (50, 1)), 3 * spread[:5]]
+    vectors = rng.permutation(np.vstack([spread, chain, crowd, *copies]))
+    rows = frame(VECTORS, list(enumerate(vectors.tolist())))
+    assert_rows(near_duplicate_vectors(rows, recall=0.999_999), by_brute_force(vectors))
 
 
 def test_a_huge_tight_group_is_counted_without_being_compared(spark):
     noise = "transform(sequence(1, 16), i -> hash(id, i) / 2e9 + IF(id % 3 = 0, 20, 0))"
     rows = spark.range(30_000).selectExpr("id AS vec_id", f"{noise} AS embedding")
-    with mock.patch.object(embedding_dedup, "map_batches", wraps=embedding_dedup.map_batches) as spy:
+    with mock.patch.object(embedding_dedup, "map_batches", wraps=map_batches) as spy:
         found = near_duplicate_vectors(rows).where("vec_id % 3 = 0")
     assert found.where("n_links < 9999 OR component_id != 0").isEmpty()
     hashing, tiles = LatticeHash.tuned(30_000, 0.9, 0.95), spy.call_args.args[0]
@@ -73,7 +75,7 @@ def test_a_huge_tight_group_is_counted_without_being_compared(spark):
 
 
 def test_odd_rows(frame):
-    unusable = [None, None, [0.0, 0.0], [0.0, 0.0], [1.0, None, 2.0], [math.nan, 1.0], [math.inf, 1.0], []]
+    unusable = [None, [0.0, 0.0]] * 2 + [[1.0, None, 2.0], [math.nan, 1.0], [math.inf, 1.0], []]
     rows = [(21, [1.0, 2.0]), (21, [1.0, 2.0]), (None, [1e300, 2e300]), (None, [-1.0, 0.0])]
     df = frame(VECTORS, [*enumerate(unusable), *rows]).selectExpr("*", "0 AS n_links", "0 AS key")
     expected = [(21, 2, 21, True)] * 2 + [(None, 2, 21, False), (None, 0, None, False)]

@@ -11,7 +11,8 @@ GERMAN, FRENCH, SHARED = "aaaa", "bbbb", "cccc"
 
 @pytest.fixture(scope="module")
 def model(frame):
-    rows = [("de", f"{GERMAN} {SHARED}"), ("fr", f"{FRENCH} {SHARED}"), (None, "zzzz"), ("de", None)]
+    rows = [("de", f"{GERMAN} {SHARED}"), ("fr", f"{FRENCH} {SHARED}")]
+    rows += [(None, "zzzz"), ("de", None)]
     return LanguageModel.fit(frame("lang string, text string", rows))
 
 
@@ -58,12 +59,14 @@ def test_the_filter_drops_the_undetermined_and_corrects_labels(frame, model):
 
 def test_markup(frame):
     pages = {
-        "<HTML dir=ltr LANG='de-AT'><script>a='</p>'</script><p>Wort&nbsp;<!-- <b>x --></p>": "de-AT",
+        "<HTML dir=ltr LANG='de-AT'><script>a='</p>'</script>Wort&nbsp;<!-- <b>x -->": "de-AT",
         '<meta content="fr" http-equiv="Content-Language"><style>p{}</style>Wort<script>x': "fr",
         '<p lang="es">Wort': "",
     }
-    found = frame("html string", list(pages)).select(declared_language("html"), visible_text("html"))
-    assert [(tag, text.strip()) for tag, text in found.collect()] == [(t, "Wort") for t in pages.values()]
+    df = frame("html string", list(pages))
+    found = df.select("html", declared_language("html"), visible_text("html"))
+    for html, tag, text in found.collect():
+        assert (tag, text.strip()) == (pages[html], "Wort")
 
 
 def test_held_out_accuracy(documents):

@@ -24,7 +24,8 @@ def test_every_template_is_found_alone_and_within_prose(notices, texts):
     prose = [text for text in prose if "rights" not in text]
     alone = [template.text for template in templates]
     embedded = [
-        f"{prose[i]}\n{textwrap.indent(text.upper(), ' * ')}\n{prose[-i]}" for i, text in enumerate(alone)
+        f"{prose[i]}\n{textwrap.indent(text.upper(), ' * ')}\n{prose[-i]}"
+        for i, text in enumerate(alone)
     ]
     found = [[notice.license for notice in result] for result in notices(alone + embedded)]
     assert found == [[template.license] for template in templates] * 2
@@ -42,12 +43,17 @@ def test_changed_wording_is_reported_and_changed_meaning_refused(notices):
         ]
     )
     assert reworded.differences == [("any person", "every reader")]
-    assert reworded.license == "MIT" and 0.9 < reworded.similarity < 1 and reworded.bytes_saved > 100
+    assert reworded.license == "MIT" and 0.9 < reworded.similarity < 1
+    assert reworded.bytes_saved > 100
     assert refused == [[]] * 4
 
 
 def test_all_notices_of_a_long_text_are_located(notices):
-    lines = ["All rights reserved", "Released under the MIT Licence", "licensed under CC BY-NC-SA 4.0"]
+    lines = [
+        "All rights reserved",
+        "Released under the MIT Licence",
+        "licensed under CC BY-NC-SA 4.0",
+    ]
     text = "İ " + ". ".join(lines) + " filler" * 300_000 + f" {lines[0]}." * 200
     (found,) = notices([text])
     assert [text[notice.start : notice.end] for notice in found] == lines + lines[:1] * 200

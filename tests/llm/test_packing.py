@@ -63,8 +63,8 @@ def test_cuts_fall_between_sentences(numbered, tokenizer, library):
 
 
 def test_odd_rows(frame, tokenizer, library, any_size):
-    rows = [(None, "no id"), (1, None), (2, ""), (3, "twice"), (3, "twice"), (4, "on and " * 20_000)]
-    docs = frame("doc_id bigint, text string", rows[::-1]).selectExpr("*", "0 AS key", "0 AS length")
+    rows = [(None, "no id"), (1, None), (2, ""), *[(3, "twice")] * 2, (4, "on and " * 20_000)]
+    docs = frame("doc_id bigint, text string", rows[::-1]).selectExpr("*", "0 AS key", "0 AS ids")
     pieces = in_order(Packer().pack(docs, tokenizer), 1024)
     expected = [token for _, text in rows for token in [*library.encode(text or "").ids, 0]]
     assert np.frombuffer(b"".join(pieces.ids), "<u4").tolist() == expected

@@ -21,7 +21,8 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, corpus_dir, tmp_path,
     assert len(identified) > 0.99 * len(polite)
     assert unique.text.is_unique and len(unique) > 0.95 * identified.text.nunique()
     assert len(private) == len(unique)
-    assert unique.text.str.contains("example.com").any() > private.text.str.contains("example.com").any()
+    assert unique.text.str.contains("example.com").any()
+    assert not private.text.str.contains("example.com").any()
 
     library, texts = library_tokenizer("byte_bpe_50k.json"), {}
     for key, own in pieces.sort_values("start").groupby("doc_id"):

@@ -48,11 +48,12 @@ def test_no_link_is_lost_in_crowded_buckets(frame, monkeypatch, distance, bucket
     keys = prints.view(np.int64).tolist()
     nodes = frame("node bigint", keys).selectExpr("node", "node AS first_id")
     found = dict(smallest_reachable_ids(nodes, simhash.hamming_links(nodes, distance)).collect())
-    assert [found.get(key, key) for key in keys] == smallest_reachable(keys, close_pairs(prints, distance))
+    expected = smallest_reachable(keys, close_pairs(prints, distance))
+    assert [found.get(key, key) for key in keys] == expected
 
 
 def test_exactly_one_row_of_each_group_stays(frame, any_size):
-    stay = [(1, "a b c d", "x"), (1, "e f g", "x"), (None, "no id", "x"), (3, None, "x"), (9, "h", "x")]
+    stay = [(1, "a b c d", "x"), (1, "e f g", "x"), (None, "g", "x"), (3, None, "x"), (9, "h", "x")]
     go = [*stay[:3], (None, "A  b c d", "y"), (4, "", "y"), *[(k, "h", "y") for k in range(10, 70)]]
     docs = frame("doc_id bigint, text string, key string", go + stay)
     assert_rows(simhash.drop_near_duplicates(docs), stay)

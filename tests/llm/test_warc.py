@@ -2,10 +2,11 @@ import gzip
 import hashlib
 from unittest import mock
 
+import duckdb
 import pytest
 
 from tabsift.llm.capture_index import _search_shard
-from tabsift.llm.jobs import archive_pages
+from tabsift.llm.jobs import ARCHIVED_PAGES_SQL, archive_pages
 from tabsift.llm.storage import MemberReader
 from tabsift.llm.urls import url_key
 from tabsift.llm.warc import Archive
@@ -64,7 +65,8 @@ def test_lookups_find_just_their_captures_and_read_few_blocks(frame, tmp_path):
     archive = Archive.write(frame(PAGES, pages), str(tmp_path), block_lines=8)
 
     def found(match, *urls):
-        return {row.page_id for row in archive.fetch(frame("url string", urls), "url", match).collect()}
+        records = archive.fetch(frame("url string", urls), "url", match)
+        return {row.page_id for row in records.collect()}
 
     assert found("exact", "https://www.example.org/page/004#x", "example.org/page/005", None) == {4}
     assert found("prefix", "example.net/page/01") == {11, 15, 19}
@@ -84,7 +86,8 @@ def test_an_empty_table_makes_an_empty_archive(frame, tmp_path):
 
 
 def test_the_sample_pages_are_archived(spark, corpus_dir):
-    pages = list(read_pandas(corpus_dir, "pages").itertuples(index=False))
-    records = archive_pages(spark, corpus_dir)
-    assert dict(records.dtypes)["payload_bytes"] == "bigint"
-    assert_rows(records, list(expected_records(pages)))
+    pages = read_pandas(corpus_dir, "pages")
+    expected = duckdb.from_df(pages).query("pages", ARCHIVED_PAGES_SQL).to_arrow_table()
+    records = archive_pages(spark, corpus_dir).toArrow()
+    assert records.schema.types == expected.schema.types
+    assert_rows(records, rows_of(expected))
