@@ -10,7 +10,7 @@ from typing import Self
 
 import numpy as np
 
-_GRAPH_DEGREE = 12
+_GRAPH_DEGREE = 32
 _ROWS_AT_ONCE = 256
 
 
