@@ -70,9 +70,7 @@ def _label_sites(sites: DataFrame, space: Space, eps: float, min_samples: int) -
     """Each site's coordinates with ``cluster_id``, ``point_kind`` and ``eps``."""
     p, q = space.names("p"), space.names("q")
     side = 0.999 * eps / math.sqrt(space.dimensions)
-    # Named by its place in the grid, a cell sorts next to its neighbours.
-    place = ", ".join(f"string(rint({x} / {double(side)}) + 0D)" for x in p)
-    cell = {"cell": f"concat_ws(' ', {place})"}
+    cell = {"cell": _cell_name(sites, p, side)}
     sites = with_sql(sites, cell)
 
     fringe = materialize(_not_core(sites, space, eps, min_samples))
@@ -95,6 +93,21 @@ def _label_sites(sites: DataFrame, space: Space, eps: float, min_samples: int) -
     return materialize(labels.withColumn("eps", F.lit(eps)))
 
 
+def _cell_name(sites: DataFrame, p: Sequence[str], side: float) -> str:
+    """SQL for a cell's place in the grid, by which it sorts next to its neighbours.
+
+    That is one whole number, or a text if the grid has more cells than a double can count.
+    """
+    steps = [f"rint({x} / {double(side)})" for x in p]
+    spans = sites.selectExpr(*[f"array(nvl(min({s}), 0), nvl(max({s}), 0))" for s in steps]).first()
+    if not math.prod(high - low + 1 for low, high in spans) < 2**52:
+        return f"concat_ws(' ', {', '.join(f'string({step} + 0D)' for step in steps)})"
+    number = "0L"
+    for step, (low, high) in zip(steps, spans):
+        number = f"({number} * {int(high - low) + 1}L + bigint({step} - {double(low)}))"
+    return number
+
+
 def _not_core(sites: DataFrame, space: Space, eps: float, min_samples: int) -> DataFrame:
     """Each site ``q`` that is not core, with the few sites ``p`` near it, itself included."""
     p, q = space.names("p"), space.names("q")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tabsift.functions.geometry import axes
 from tabsift.functions.missing import complete_sql, number_sql
 from tabsift.functions.sqltext import array, double, quote_all, text
-from tabsift.operators.columns import melt, with_sql
+from tabsift.operators.columns import keep_rows, melt, with_sql
 from tabsift.operators.linear import ESTIMATORS, Estimator
 from tabsift.sources.models import Storable
 from tabsift.workspace import materialize, ship_package
@@ -133,7 +133,7 @@ class IterativeImputer(Storable):
 
     def _largest_changes(self, df: DataFrame) -> Sequence[float]:
         """For each iteration, the most by which it changes the fills of any row, in sum."""
-        incomplete = self._with_gaps(df.where(f"NOT ({complete_sql(self.features)})"))
+        incomplete = self._with_gaps(keep_rows(df, ~F.expr(complete_sql(self.features))))
         extended = f"array_append(states, {_iterate('element_at(states, -1)', 'steps')})"
         states = f"aggregate({self._iterations()}, array(_z), (states, steps) -> {extended})"
         moved = f"abs(states[i + 1][gap] - states[i][gap]) * {array(map(double, self.scales))}[gap]"

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabsift.functions.sqltext import array, double, quote, quote_all
-from tabsift.operators.columns import melt_numbers, present_values
+from tabsift.operators.columns import present_values, require_columns
 from tabsift.operators.joins import lookup_join
 from tabsift.workspace import literal_frame, materialize
 
@@ -68,18 +68,19 @@ def fit_positions(
     A caller who knows the distribution can save scans with better ``coarse`` buckets: any whole
     number that never falls as ``value`` rises.
     """
+    require_columns(df, columns)
     settled: dict[str, SortedColumn] = {}
-    buckets = _first_scan(melt_numbers(df, columns), ["feature"], positions, coarse)
+    buckets = _first_scan(_cells(df, dict(enumerate(columns))), ["_column"], positions, coarse)
     while True:
         unsettled = []
         for bucket in buckets.collect():
-            column = settled.setdefault(bucket.feature, SortedColumn(bucket.n_values, []))
+            column = settled.setdefault(columns[bucket._column], SortedColumn(bucket.n_values, []))
             (unsettled if bucket._low < bucket._high else column.buckets).append(bucket)
         if not unsettled:
             return settled
-        values = melt_numbers(df, sorted({bucket.feature for bucket in unsettled}))
+        values = _cells(df, {b._column: columns[b._column] for b in sorted(unsettled)})
         wanted = literal_frame(df.sparkSession, unsettled, buckets.schema)
-        buckets = _next_scan(values, wanted, ["feature"], positions, coarse)
+        buckets = _next_scan(values, wanted, ["_column"], positions, coarse)
 
 
 def column_quantiles(
@@ -124,6 +125,14 @@ def sketch_sql(probabilities: Iterable[float]) -> str:
     return f"percentile_approx(value, {array(map(double, probabilities))}, {SKETCH_ACCURACY})"
 
 
+def _cells(df: DataFrame, columns: Mapping[int, str]) -> DataFrame:
+    """The present values by ``_column`` number, which is quicker to group on than a name."""
+    values = array([f"double({quote(name)})" for name in columns.values()] or ["double(NULL)"])
+    cells = df.selectExpr(f"posexplode({values}) AS (at, value)")
+    present = cells.where("value IS NOT NULL AND NOT isnan(value)")
+    return present.selectExpr(f"{array(map(str, columns or [0]))}[at] AS _column", "value")
+
+
 def _position(probability: float) -> str:
     if not 0 <= probability <= 1:
         raise ValueError(f"a probability must lie between 0 and 1, got {probability}")

@@ -43,3 +43,8 @@ def test_components_of_a_long_path_and_a_hub(frame, any_size):
     assert sorted(map(sorted, groups.values())) == [
         list(range(200)), list(range(1000, 1100)), [5000]
     ]
+
+
+def test_a_grid_too_vast_to_number(frame):
+    df = frame("id int, x double, y double", [(0, 0.0, 0.0), (1, 0.9, 0.0), (2, 1e12, -1e12)])
+    assert_rows(labels(df, 1, 2), [(0, 0, "core"), (1, 0, "core"), (2, -1, "noise")])
