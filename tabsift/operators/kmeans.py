@@ -24,7 +24,7 @@ from tabsift.operators.columns import with_sql
 from tabsift.operators.describe import column_ranges
 from tabsift.operators.scaling import MinMaxScaler
 from tabsift.sources.models import Storable
-from tabsift.workspace import literal_frame
+from tabsift.workspace import is_small, literal_frame, materialize
 
 log = logging.getLogger(__name__)
 
@@ -131,9 +131,12 @@ def fit_kmeans(
     centres = {
         k: _best_start(cells, weights, k, scale, np.random.default_rng([seed, k])) for k in ks
     }
-    models = {}
+    models, weighted = {}, points.withColumn("count", F.lit(1))
+    if len(ks) > 1 and not is_small(points):
+        # Every round copies each point for each k, so merging the equal ones first soon pays.
+        weighted = materialize(points.groupBy(*points.columns).count())
     for _ in range(MAX_ITERATIONS):
-        for k, (means, inertia) in _assign_and_average(points, centres).items():
+        for k, (means, inertia) in _assign_and_average(weighted, centres).items():
             previous = centres.pop(k)
             done = not scale.moved(previous, scale.steady(means))
             models[k] = KMeans(list(features), sorted(previous.tolist()), n_points, inertia, done)
@@ -249,10 +252,11 @@ def _assign_and_average(
 ) -> dict[int, tuple[np.ndarray, float]]:
     """One Lloyd iteration for every k: the members' means, and the inertia of the given centres.
 
-    The centres travel as an array value and not as constants in the expression, so Spark reuses
-    its generated code in every iteration. A cluster without members keeps its centre.
+    Each point stands for ``count`` rows. The centres travel as an array value and not as constants,
+    so Spark reuses its generated code in every iteration. An empty cluster keeps its centre.
     """
-    names, width = points.columns, len(points.columns)
+    names = points.drop("count").columns
+    width = len(names)
     models = array(
         f"struct({k} AS k, {array(map(double, c.flat))} AS flat)" for k, c in centres.items()
     )
@@ -262,11 +266,12 @@ def _assign_and_average(
     )
     assigned = (
         points.selectExpr("*", f"inline({models})")
-        .selectExpr(*names, "k", f"{distances} AS distances")
+        .selectExpr(*points.columns, "k", f"{distances} AS distances")
         .selectExpr("*", "array_min(distances) AS cost")
     )
     clusters = assigned.groupBy("k", F.expr("array_position(distances, cost) - 1 AS cluster")).agg(
-        F.expr(f"{array(f'avg({p})' for p in names)} AS mean"), F.expr("sum(cost) AS cost")
+        F.expr(f"{array(f'sum(count * {p}) / sum(count)' for p in names)} AS mean"),
+        F.expr("sum(count * cost) AS cost"),
     )
     means, inertia = {k: c.copy() for k, c in centres.items()}, dict.fromkeys(centres, 0.0)
     for k, cluster, mean, cost in sorted(clusters.collect()):

@@ -1,4 +1,7 @@
-"""Five named customer segments, and what can be done with them."""
+"""Five named customer segments, and what can be done with them.
+
+Given ``model_path``, a job uses the segmenter that ``customers_segment`` saved and fits none.
+"""
 
 from dataclasses import dataclass, replace
 from itertools import combinations
@@ -80,10 +83,11 @@ class Segmenter(Storable):
 
 
 def segment_customers(
-    customers: DataFrame, seed: int = DEFAULT_SEED
+    customers: DataFrame, seed: int = DEFAULT_SEED, model_path: str | None = None
 ) -> tuple[Segmenter, DataFrame]:
-    """The fitted segmenter, and the customers who have all three features with their segments."""
-    segmenter = Segmenter.fit(customers, seed)
+    """The segmenter, and the customers who have all three features with their segments."""
+    spark = customers.sparkSession
+    segmenter = Segmenter.load(spark, model_path) if model_path else Segmenter.fit(customers, seed)
     return segmenter, segmenter.transform(drop_null_rows(customers, FEATURES))
 
 
@@ -113,9 +117,11 @@ def customers_segment(
     return select_columns(members, LABEL_COLUMNS)
 
 
-def segment_profile(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def segment_profile(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, model_path: str | None = None
+) -> DataFrame:
     """Each segment's size and the mean, minimum and maximum of every scaled feature."""
-    segmenter, members = segment_customers(read_table(spark, data_dir, CUSTOMERS), seed)
+    segmenter, members = segment_customers(read_table(spark, data_dir, CUSTOMERS), seed, model_path)
     values = melt_numbers(members, SCALED, keep=["cluster_id"])
     profile = group_stats(values, ["feature", "cluster_id"], ["value"])
     return segmenter.with_names(profile).selectExpr(
@@ -130,9 +136,11 @@ def segment_profile(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
     )
 
 
-def segment_t_tests(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def segment_t_tests(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, model_path: str | None = None
+) -> DataFrame:
     """Test, for every two segments, which features tell them apart."""
-    segmenter, members = segment_customers(read_table(spark, data_dir, CUSTOMERS), seed)
+    segmenter, members = segment_customers(read_table(spark, data_dir, CUSTOMERS), seed, model_path)
     return _tests(members, SCALED, list(combinations(SEGMENTS, 2))).selectExpr(
         "cluster_a",
         "cluster_b",
@@ -144,20 +152,26 @@ def segment_t_tests(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
 
 
 def segment_scatter_grid(
-    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, step: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = DEFAULT_SEED,
+    step: int = 5,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Income against score within each segment, as customers and their mean age per grid cell."""
-    _, members = segment_customers(read_table(spark, data_dir, CUSTOMERS), seed)
+    _, members = segment_customers(read_table(spark, data_dir, CUSTOMERS), seed, model_path)
     grid = scatter_grid(
         members, {"annual_income": step, "spending_score": step}, ["segment"], ["age"]
     )
     return grid.toDF("segment", "income_cell", "score_cell", "n_customers", "mean_age")
 
 
-def segments_as_features(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def segments_as_features(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, model_path: str | None = None
+) -> DataFrame:
     """The customers with their segment and its indicators in place of age, income and score."""
     customers = read_table(spark, data_dir, CUSTOMERS)
-    segmenter = Segmenter.fit(customers, seed)
+    segmenter, _ = segment_customers(customers, seed, model_path)
     flags = [
         indicator("segment", name).alias(f"is_{name.replace('-', '_')}") for name in segmenter.names
     ]
@@ -165,10 +179,10 @@ def segments_as_features(spark: SparkSession, data_dir: str, seed: int = DEFAULT
 
 
 def regression_per_segment(
-    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, model_path: str | None = None
 ) -> DataFrame:
     """The trend of spending with income in each segment and in all, which may differ or reverse."""
-    segmenter, members = segment_customers(read_table(spark, data_dir, CUSTOMERS), seed)
+    segmenter, members = segment_customers(read_table(spark, data_dir, CUSTOMERS), seed, model_path)
     lines = line_fits(members, "segment", "annual_income", "spending_score")
     centres = dict(zip(segmenter.names, segmenter.clusters.kmeans.centres))
     return lines.withColumn("centre", look_up("segment", centres)).selectExpr(
@@ -182,13 +196,14 @@ def segment_decision_tree(
     out_dir: str | None = None,
     seed: int = DEFAULT_SEED,
     split_seed: int = SPLIT_SEED,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Predict a customer's segment from what can be seen at the door, without asking anything.
 
     Saves the ``classifier`` and reports its ``accuracy`` on the fifth that was held out.
     """
     output = JobOutput.open(spark, "segment_decision_tree", out_dir)
-    _, members = segment_customers(read_table(spark, data_dir, CUSTOMERS), seed)
+    _, members = segment_customers(read_table(spark, data_dir, CUSTOMERS), seed, model_path)
     members = split_exactly(members, holding_out(test=0.2), split_seed, key=[KEY])
     classifier = TreeClassifier.fit(
         the_set(members, "train"), SEEN_AT_THE_DOOR, "segment", seed=seed
@@ -208,13 +223,14 @@ def best_model_per_segment(
     out_dir: str | None = None,
     seed: int = DEFAULT_SEED,
     split_seed: int = SPLIT_SEED,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Predict each customer's score from income with the kind of model that suits the segment.
 
     Saves the ``segmenter`` and the chosen ``regressors``, and writes their ``errors`` per set.
     """
     output = JobOutput.open(spark, "best_model_per_segment", out_dir)
-    segmenter, members = segment_customers(read_table(spark, data_dir, CUSTOMERS), seed)
+    segmenter, members = segment_customers(read_table(spark, data_dir, CUSTOMERS), seed, model_path)
     members = members.select(KEY, "segment", "annual_income", "spending_score")
     members = materialize(split_customers(members, split_seed))
     regressors = GroupRegressors.fit(

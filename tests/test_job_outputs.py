@@ -11,6 +11,7 @@ from tabsift.catalog import duckdb_sql, jobs
 from tabsift.functions.sqltext import quote
 from tabsift.operators.summary import summary_report
 from tabsift.plans.customers.prepare import FEATURES
+from tabsift.plans.customers.segments import Segmenter
 from tabsift.sources.tables import CUSTOMERS, LAND_USES, PARCELS, SCHEMAS, table_path
 from tests.support import assert_rows, read_pandas, run_sql
 
@@ -183,3 +184,10 @@ def test_single_unit_homes_as_judged_by_hand(spark, tables):
     )
     homes = jobs()["single_unit_homes"](spark, folder).select("parcelid", "evidence")
     assert_rows(homes, [(i, row[-1]) for i, row in enumerate(judged) if row[-1]])
+
+
+def test_segment_jobs_can_reuse_the_saved_segmenter(spark, run, data_dir, tmp_path, monkeypatch):
+    sizes = run("customers_segment").groupBy("segment").count().collect()
+    monkeypatch.delattr(Segmenter, "fit")
+    profile = jobs()["segment_profile"](spark, data_dir, model_path=f"{tmp_path}/segmenter.json")
+    assert_rows(profile.select("segment", "n_customers").distinct(), sizes)

@@ -77,3 +77,9 @@ def test_a_fit_that_runs_out_of_rounds_says_so(spark, monkeypatch):
     assert KMeans.fit(df, ["x", "y"], 6).converged
     monkeypatch.setattr(kmeans, "MAX_ITERATIONS", 1)
     assert not KMeans.fit(df, ["x", "y"], 6).converged
+
+
+def test_merging_equal_points_changes_no_model(spark, as_if_large):
+    df = spark.range(2_000).selectExpr("id % 7 AS x", "id * id % 31 AS y")
+    merged, plain_fit = fit_kmeans(df, ["x", "y"], [2, 3])[3], KMeans.fit(df, ["x", "y"], 3)
+    assert (merged.centres, merged.inertia) == (plain_fit.centres, pytest.approx(plain_fit.inertia))
