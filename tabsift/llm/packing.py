@@ -34,8 +34,8 @@ _SEQUENCES_PER_TASK = 2**32
 class Packer:
     """The sequence length, the id that ends a document, and what a cut costs in padding tokens.
 
-    A cut between documents is free. A sentence longer than an eighth of a sequence may also be
-    cut within, at ``truncation_penalty``, so that any text fits.
+    A cut between documents is free. A sentence may also be cut within, if it is so long that this
+    can save more padding than the ``truncation_penalty``, or if it would not fit otherwise.
     """
 
     length: int = 1024
@@ -117,8 +117,8 @@ class Packer:
         truncation, sentence, document = 1, 2, 3
         kind = np.zeros(bounds[-1] + 1, np.int8)
         kind[sentence_ends], kind[bounds] = sentence, document
-        natural, stride = np.flatnonzero(kind), max(1, self.length // 64)
-        for at in np.flatnonzero(np.diff(natural) > self.length // 8):
+        natural, stride = np.flatnonzero(kind), max(1, self.length // 128)
+        for at in np.flatnonzero(np.diff(natural) > min(self.truncation_penalty, self.length)):
             kind[natural[at] + stride : natural[at + 1] : stride] = truncation
         places = np.flatnonzero(kind)
         penalty_of = np.array([0, self.truncation_penalty, self.sentence_penalty, 0])
