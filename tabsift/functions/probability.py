@@ -1,6 +1,6 @@
-"""P-values of the F and t distributions.
+"""P-values of the F, t and chi-square distributions.
 
-Spark SQL has neither, so they come from the incomplete beta function of Apache Commons Math,
+Spark SQL has none, so they come from the beta and gamma functions of Apache Commons Math,
 which is part of every Spark distribution. They are meant for rows of aggregated statistics.
 """
 
@@ -28,3 +28,13 @@ def f_upper_tail(statistic: str, dof_between: str, dof_within: str) -> Column:
 def t_two_sided(statistic: str, dof: str) -> Column:
     """P(|t| >= |statistic|) of two SQL expressions; 0 below 1e-12 and null without a statistic."""
     return f_upper_tail(f"pow({statistic}, 2)", "1", dof)
+
+
+def chi_square_upper_tail(statistic: str, dof: str) -> Column:
+    """P(chi-square >= statistic) of two SQL expressions; 0 below 1e-12, null without either."""
+    tail = (
+        "double(java_method('org.apache.commons.math3.special.Gamma', 'regularizedGammaQ', "
+        f"double({dof}) / 2, double({statistic}) / 2))"
+    )
+    defined = f"({statistic}) >= 0 AND ({dof}) > 0"
+    return F.expr(f"CASE WHEN {defined} THEN IF({tail} < {SMALLEST_P_VALUE}, 0D, {tail}) END")

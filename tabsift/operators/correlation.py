@@ -15,12 +15,18 @@ from tabsift.workspace import literal_frame, materialize
 
 
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's and Spearman's correlation of every two columns, with the latter's p-value.
+    """``pair_correlations`` of every two of the columns."""
+    return pair_correlations(df, list(combinations(columns, 2)))
+
+
+def pair_correlations(
+    df: DataFrame, pairs: Sequence[tuple[str, str]], min_rows: int = 3
+) -> DataFrame:
+    """Pearson's and Spearman's correlation of each pair of columns, with the latter's p-value.
 
     Each pair uses the rows where both are present; equal values share their average rank. With
-    under three rows or a constant column the figures are null.
+    under ``min_rows`` rows or a constant column the figures are null.
     """
-    pairs = list(combinations(columns, 2))
     per_pair = array(
         f"struct({i} AS pair, {number_sql(a)} AS x, {number_sql(b)} AS y)"
         for i, (a, b) in enumerate(pairs)
@@ -33,8 +39,8 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         points = lookup_join(points, lookup, ["pair", axis])
     measured = points.groupBy("pair").agg(
         F.expr("count(1) AS n_rows"),
-        F.expr(f"{_pearson('x', 'y')} AS pearson"),
-        F.expr(f"{_pearson('rank_x', 'rank_y')} AS spearman"),
+        F.expr(f"{_pearson('x', 'y', min_rows)} AS pearson"),
+        F.expr(f"{_pearson('rank_x', 'rank_y', min_rows)} AS spearman"),
     )
     names = literal_frame(
         df.sparkSession,
@@ -56,8 +62,8 @@ def _average_ranks(values: DataFrame) -> DataFrame:
     return totals.selectExpr("pair", "axis", "value", "through - (n - 1) / 2 AS rank")
 
 
-def _pearson(x: str, y: str) -> str:
+def _pearson(x: str, y: str, min_rows: int) -> str:
     """Spark's ``corr`` fails on a constant column in ANSI mode, so build it from its parts."""
-    defined = f"count(1) > 2 AND min({x}) < max({x}) AND min({y}) < max({y})"
+    defined = f"count(1) >= {min_rows} AND min({x}) < max({x}) AND min({y}) < max({y})"
     ratio = f"covar_pop({x}, {y}) / (stddev_pop({x}) * stddev_pop({y}))"
     return f"IF({defined}, greatest(-1D, least(1D, {ratio})), NULL)"

@@ -1,4 +1,4 @@
-"""Hypothesis tests: t-tests, Levene's test and the one-way analysis of variance.
+"""Hypothesis tests: t-tests, Levene's test, the one-way analysis of variance and chi-square.
 
 The data is reduced to each sample's moments by one aggregate, and the tests are column
 arithmetic on those. Missing values are skipped. Where a test is undefined, because a sample has
@@ -10,10 +10,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabsift.functions.missing import present_sql
 from tabsift.functions.moments import NO_SAMPLE, moments_sql, pooled_sql, variance_sql
-from tabsift.functions.probability import f_upper_tail, t_two_sided
+from tabsift.functions.probability import chi_square_upper_tail, f_upper_tail, t_two_sided
 from tabsift.functions.sqltext import array, double, quote, quote_all, text
-from tabsift.operators.columns import present_values, with_sql
+from tabsift.operators.columns import melt, present_values, with_sql
+from tabsift.operators.frequencies import for_every_feature
 from tabsift.operators.joins import lookup_join
 from tabsift.operators.quantiles import group_quantiles
 from tabsift.workspace import literal_frame, materialize
@@ -105,6 +107,11 @@ def t_tests_against_overall_mean(
 
 def anova(df: DataFrame, group: str, column: str, alpha: float = ALPHA) -> DataFrame:
     """One row with the one-way analysis of variance: do the groups differ in their means?"""
+    return anova_with_effect(df, group, column, alpha).drop("effect")
+
+
+def anova_with_effect(df: DataFrame, group: str, column: str, alpha: float = ALPHA) -> DataFrame:
+    """``anova`` with its ``effect``: the share of all variation that lies between the groups."""
     samples = materialize(group_moments(df, [group], column))
     overall = double(_overall_mean(samples))
     sums = samples.selectExpr(
@@ -116,8 +123,9 @@ def anova(df: DataFrame, group: str, column: str, alpha: float = ALPHA) -> DataF
     statistic = (
         "IF(n_groups > 1 AND within > 0, (between / dof_between) / (within / dof_within), NULL)"
     )
+    effect = f"nvl2({statistic}, between / (between + within), NULL) AS effect"
     tested = sums.selectExpr(
-        "n_values", "n_groups", f"{statistic} AS statistic", "dof_between", "dof_within"
+        "n_values", "n_groups", f"{statistic} AS statistic", "dof_between", "dof_within", effect
     )
     return _judge(tested, f_upper_tail("statistic", "dof_between", "dof_within"), alpha)
 
@@ -127,6 +135,41 @@ def levene(df: DataFrame, group: str, column: str, alpha: float = ALPHA) -> Data
     return anova(_with_deviation(df, [group], column), group, "deviation", alpha)
 
 
+def chi_square_tests(
+    df: DataFrame, group: str, columns: Sequence[str], alpha: float = ALPHA
+) -> DataFrame:
+    """Pearson's test of independence, and Cramér's V, between a few groups and each ``feature``.
+
+    Rows with a missing group or value are left out. The features may have any number of values.
+    """
+    texts = {name: f"string({present_sql(df.schema[name])})" for name in columns}
+    cells = melt(with_sql(df, {"_group": quote(group)}), texts, ["_group"]).dropna()
+    cells = materialize(cells.groupBy("feature", "_group", "value").agg(F.expr("count(1) AS seen")))
+    groups = cells.groupBy("feature", "_group").agg(F.expr("sum(seen) AS in_group"))
+    groups = groups.selectExpr("*", "sum(in_group) OVER (PARTITION BY feature) AS in_all")
+    expected = "in_group / in_all * sum(seen) OVER (PARTITION BY feature, value) AS expected"
+    # An empty cell adds just its expected count, and the expected counts add up to all rows.
+    figures = (
+        "sum(seen) AS n_values",
+        "count(DISTINCT value) AS n_distinct",
+        "count(DISTINCT _group) AS n_groups",
+        "greatest(sum(pow(seen - expected, 2) / expected + (seen - expected)), 0) AS squares",
+    )
+    table = lookup_join(cells, groups, ["feature", "_group"]).selectExpr("*", expected)
+    sums = table.groupBy("feature").agg(*map(F.expr, figures))
+    sides = "nullif(least(n_groups, n_distinct) - 1, 0)"
+    tested = sums.selectExpr(
+        "feature",
+        "n_values",
+        "n_distinct",
+        f"nvl2({sides}, squares, NULL) AS statistic",
+        "nullif((n_groups - 1) * (n_distinct - 1), 0) AS dof",
+        f"sqrt(squares / n_values / {sides}) AS cramers_v",
+    )
+    judged = _judge(tested, chi_square_upper_tail("statistic", "dof"), alpha)
+    return for_every_feature(judged, columns, zero=["n_values", "n_distinct"])
+
+
 def compare_two_samples(
     df: DataFrame, column: str, questions: Mapping[str, Column], alpha: float = ALPHA
 ) -> DataFrame:

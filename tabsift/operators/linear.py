@@ -5,9 +5,17 @@ An estimator regresses feature ``target`` on the other features, and returns one
 row of the matrix: 0 for the target itself, and the intercept last.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabsift.functions.missing import number_sql
+from tabsift.functions.sqltext import array, as_column, double, quote, quote_all, total
+from tabsift.sources.models import Storable
 
 Estimator = Callable[[np.ndarray, int, np.ndarray], np.ndarray]
 
@@ -20,6 +28,49 @@ _WEIGHT_TOLERANCE = 1e-3
 _MAX_UPDATES = 300
 
 
+@dataclass(frozen=True)
+class LinearModel(Storable):
+    """Least squares with one slope per feature, and one intercept or one for each cluster."""
+
+    features: list[str]
+    slopes: list[float]
+    intercepts: list[float]
+    cluster: str | None = None
+
+    @classmethod
+    def fit(
+        cls, df: DataFrame, features: Sequence[str], target: str, cluster: str | None = None
+    ) -> Self:
+        """Fit on the complete rows in one scan. ``cluster`` holds a few numbers counted from 0."""
+        values = [number_sql(name) for name in (*features, target)]
+        covariances = array(array(f"covar_pop({a}, {b})" for b in values) for a in values)
+        figures = ["count(1)", array(f"avg({value})" for value in values), covariances]
+        complete = df.dropna(subset=quote_all([*features, target, cluster or target]))
+        grouped = complete.groupBy(as_column(cluster) if cluster else F.expr("int(0)"))
+        found = sorted(grouped.agg(*map(F.expr, figures)).collect())
+        if not found:
+            raise ValueError("there are no complete rows")
+        numbers, sizes, means, spreads = map(np.array, zip(*found))
+
+        within = np.tensordot(sizes, spreads, 1)
+        units = np.sqrt(np.where(np.diag(within) > 0, np.diag(within), 1))
+        scaled = within / np.outer(units, units)
+        weights = np.linalg.pinv(scaled[:-1, :-1], _COLLINEAR, hermitian=True) @ scaled[:-1, -1]
+        slopes = weights * units[-1] / units[:-1]
+        own = means[:, -1] - means[:, :-1] @ slopes
+        # The last intercept, that of all rows together, serves clusters that had no rows.
+        intercepts = np.full(numbers.max() + 2, np.average(own, weights=sizes))
+        intercepts[numbers] = own
+        return cls(list(features), slopes.tolist(), intercepts.tolist(), cluster)
+
+    def prediction_sql(self) -> str:
+        """SQL for a row's prediction; null if it lacks a feature."""
+        number = quote(self.cluster) if self.cluster else "0"
+        own = f"get({array(map(double, self.intercepts))}, {number})"
+        terms = [f"{double(w)} * {number_sql(name)}" for name, w in zip(self.features, self.slopes)]
+        return total([f"coalesce({own}, {double(self.intercepts[-1])})", *terms])
+
+
 def least_squares(products: np.ndarray, target: int, scales: np.ndarray) -> np.ndarray:
     """Ordinary least squares; the shortest solution where features are collinear."""
     xx, xy, _ = _centred(products, target)
