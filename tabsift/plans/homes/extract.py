@@ -6,12 +6,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
 from tabsift.functions.dates import age_in, month_and_year, month_name, parse_day
-from tabsift.operators.columns import nan_to_null, remove_columns
+from tabsift.functions.missing import missing_count
+from tabsift.operators.columns import columns_of_type, nan_to_null, remove_columns
+from tabsift.operators.frequencies import distinct_texts
 from tabsift.operators.joins import describe_codes, latest_per_key, lookup_join
 from tabsift.sources.cache import cached_table
 from tabsift.sources.csv_files import read_csv, write_csv
+from tabsift.sources.database import Database
 from tabsift.sources.outputs import JobOutput
 from tabsift.sources.tables import (
     CODE_TABLES,
@@ -19,10 +23,11 @@ from tabsift.sources.tables import (
     PARCELS,
     SALES,
     is_database,
+    read_from_database,
     read_table,
     table_path,
 )
-from tabsift.workspace import reusable, scratch_folder
+from tabsift.workspace import materialize, reusable, scratch_folder
 
 STUDY_YEAR = 2017
 LAST_SALE_DAY = datetime.date(STUDY_YEAR, 12, 31)
@@ -80,16 +85,56 @@ def home_sales_cached(
     """The home sales extract, computed only if no cached copy of the same source files exists.
 
     By default the jobs of one application share the cache; ``cache_dir`` lets it outlive them.
-    A database gives no sign of change, so its extract is kept until another ``cache_dir`` is named.
+    If ``data_dir`` is a JDBC address, this is ``extract_from_database``.
     """
-    folder, sources = f"{cache_dir or scratch_folder(spark)}/home_sales_extract", []
     if is_database(data_dir):
-        folder += f"-{hashlib.sha256(data_dir.encode()).hexdigest()[:12]}"
-    else:
-        sources = [table_path(data_dir, name) for name in (PARCELS, SALES, *CODE_TABLES)]
+        own = f"{scratch_folder(spark)}/{hashlib.sha256(data_dir.encode()).hexdigest()}"
+        database = Database.from_settings(spark, data_dir)
+        return extract_from_database(spark, database, cache_dir or own)
+    sources = [table_path(data_dir, name) for name in (PARCELS, SALES, *CODE_TABLES)]
+    folder = f"{cache_dir or scratch_folder(spark)}/home_sales_extract"
     return cached_table(spark, folder, lambda: home_sales_extract(spark, data_dir), sources)
 
 
+def extract_from_database(spark: SparkSession, database: Database, folder: str) -> DataFrame:
+    """The home sales extract saved in the folder, or else taken from the database and saved there.
+
+    A database gives no sign of change, so a saved extract is used until its owner discards it.
+    """
+
+    def extract() -> DataFrame:
+        code_tables = {name: read_from_database(spark, database, name) for name in CODE_TABLES}
+        # The sales are needed twice, and should cross the network once.
+        sales = materialize(read_from_database(spark, database, SALES))
+        return extract_home_sales(read_from_database(spark, database, PARCELS), sales, code_tables)
+
+    return cached_table(spark, f"{folder}/home_sales_extract", extract)
+
+
+def extract_overview(extract: DataFrame) -> DataFrame:
+    """Each sale's key facts and texts, and how many of all its cells are missing."""
+    facts = ["parcelid", "logerror", "transactiondate", "latitude", "longitude"]
+    texts, n_missing = columns_of_type(extract, StringType), missing_count(extract.schema)
+    return extract.select(*facts, "taxvaluedollarcnt", *texts, n_missing.alias("n_missing"))
+
+
+def distinct_text_values(
+    spark: SparkSession, data_dir: str, cache_dir: str | None = None
+) -> DataFrame:
+    """Every value, null included, in each text or code column of the home sales extract."""
+    extract = home_sales_cached(spark, data_dir, cache_dir)
+    texts = columns_of_type(extract, StringType)
+    codes = columns_of_type(extract, LongType, exclude=["parcelid", "id"])
+    values = materialize(distinct_texts(extract, texts + codes))
+    counts = values.groupBy("feature").agg(F.count("distinct_value").alias("n_distinct"))
+    return values.join(F.broadcast(counts), "feature").select(
+        "feature",
+        F.when(F.col("feature").isin(texts), "string").otherwise("bigint").alias("data_type"),
+        F.col("distinct_value").alias("value_text"),
+        "n_distinct",
+    )
+
+
 def home_sales_csv_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cache_dir: str | None = None
 ) -> DataFrame:

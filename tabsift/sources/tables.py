@@ -3,6 +3,8 @@
 For batch jobs ``data_dir`` may also be a JDBC address, of a database with tables of those names.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -85,13 +87,20 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which spares a job to find the schema out."""
-    if not is_database(data_dir):
-        return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    if is_database(data_dir):
+        return read_from_database(spark, Database.from_settings(spark, data_dir), name)
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_from_database(spark: SparkSession, database: Database, name: str) -> DataFrame:
+    """Read a table in parallel pieces of its first column, and give it its declared schema."""
     schema = StructType.fromDDL(SCHEMAS[name])
     pieces = int(spark.conf.get("spark.tabsift.jdbcPieces", str(DEFAULT_PIECES)))
-    rows = Database.from_settings(spark, data_dir).read_table(
-        spark, name, key=schema.names[0], pieces=1 if name in CODE_TABLES else pieces
-    )
+    if name in CODE_TABLES:
+        # Spark compares the descriptions itself, as a database may ignore their case.
+        properties = {**database.properties, "pushDownPredicate": "false"}
+        database, pieces = replace(database, properties=properties), 1
+    rows = database.read_table(spark, name, schema.names[0], pieces)
     return rows.select(*[F.col(field.name).cast(field.dataType) for field in schema])
 
 

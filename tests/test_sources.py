@@ -205,11 +205,12 @@ def test_a_rewrite_of_equal_size_refreshes_the_cache(spark, tmp_path):
 def test_a_job_starts_from_a_database_and_keeps_its_extract(spark, data_dir, database, tmp_path):
     for name in (PARCELS, SALES, *CODE_TABLES):
         database.write_table(nan_to_null(read_table(spark, data_dir, name)), name)
-    # Derby stores Spark's texts as CLOBs, which it cannot compare.
-    spark.conf.set("spark.tabsift.jdbc.pushDownPredicate", "false")
-    extract = home_sales_cached(spark, database.url, str(tmp_path))
-    spark.conf.unset("spark.tabsift.jdbc.pushDownPredicate")
     expected = rows_of(home_sales_extract(spark, data_dir))
-    assert_rows(extract, expected)
-    with mock.patch.object(Database, "read_table", side_effect=ConnectionError):
-        assert_rows(home_sales_cached(spark, database.url, str(tmp_path)), expected)
+    assert_rows(home_sales_cached(spark, database.url, str(tmp_path)), expected)
+    assert_rows(home_sales_cached(spark, "jdbc:unreachable:", str(tmp_path)), expected)
+
+
+def test_connection_properties_come_from_the_session(spark):
+    session = spark.newSession()
+    session.conf.set("spark.tabsift.jdbc.user", "analyst")
+    assert Database.from_settings(session, "jdbc:any:").properties == {"user": "analyst"}
