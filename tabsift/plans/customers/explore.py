@@ -4,18 +4,28 @@ The jobs look at all customers. Given ``sets_path``, the ``sets`` that ``custome
 they look at its train set alone, so that the held-out rows stay unseen.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsift.functions.intervals import cut
+from tabsift.functions.intervals import bin_labels, cut
 from tabsift.operators import charts
-from tabsift.operators.columns import rename_columns
-from tabsift.operators.correlation import correlations
+from tabsift.operators.columns import melt_numbers, rename_columns
+from tabsift.operators.correlation import correlations, pair_correlations
 from tabsift.operators.describe import describe, group_stats
 from tabsift.operators.histograms import cut_counts, histogram
 from tabsift.operators.hypothesis import compare_two_samples
 from tabsift.operators.splitting import the_set
-from tabsift.plans.customers.prepare import AGE_BANDS, AGE_BINS, FEATURES, INCOME_BINS, with_is_male
+from tabsift.plans.customers.prepare import (
+    AGE_BANDS,
+    AGE_BINS,
+    FEATURES,
+    INCOME_BINS,
+    prepare_customers,
+    with_is_male,
+)
 from tabsift.sources.outputs import JobOutput
 from tabsift.sources.tables import CUSTOMERS, read_table
 from tabsift.workspace import concurrently
@@ -48,6 +58,33 @@ def customers_explore(
     return tests
 
 
+def customers_train_explore(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sets_path: str | None = None
+) -> DataFrame:
+    """Describe each gender, age and income group of train, and test its spending against the rest.
+
+    Without ``sets_path`` the customers are first prepared, into ``sets``. Writes train's
+    ``feature_statistics``, and the table behind each chart under the name of that chart's job.
+    """
+    output = JobOutput.open(spark, "customers_train_explore", out_dir)
+    if sets_path is None:
+        sets_path = output.path("sets")
+        output.table("sets", prepare_customers(read_table(spark, data_dir, CUSTOMERS)))
+    train = _customers(spark, data_dir, sets_path)
+
+    def write_chart(job: Callable[..., DataFrame]) -> None:
+        output.table(job.__name__, job(spark, data_dir, sets_path=sets_path))
+
+    drawn = [histograms, spending_box_stats, density_curve, group_mean_interval, scatter_grid]
+    report, *_ = concurrently(
+        spark,
+        lambda: _groups_against_rest(train),
+        lambda: output.table("feature_statistics", describe(train, FEATURES)),
+        *[partial(write_chart, job) for job in (*drawn, pair_grid, pair_grid_by_gender)],
+    )
+    return report
+
+
 def feature_correlations(
     spark: SparkSession, data_dir: str, sets_path: str | None = None
 ) -> DataFrame:
@@ -126,6 +163,52 @@ def pair_grid_by_gender(
     return grid.withColumnRenamed("n_rows", "n_customers")
 
 
+def _groups_against_rest(customers: DataFrame) -> DataFrame:
+    """Each gender, age bin and income bin, with its figures and the t-test that suits it."""
+    groupings = {
+        "is_male": (F.expr("string(is_male)"), ["0", "1"]),
+        "age_bin": (cut("age", AGE_BINS), bin_labels(AGE_BINS)),
+        "income_bin": (cut("annual_income", INCOME_BINS), bin_labels(INCOME_BINS)),
+    }
+    groups = {
+        f"{name}:{label}": column.eqNullSafe(label)
+        for name, (column, labels) in groupings.items()
+        for label in labels
+    }
+    incomes = customers.withColumns({g: F.when(groups[g], F.col("annual_income")) for g in groups})
+    tests, ranks = concurrently(
+        customers.sparkSession,
+        lambda: compare_two_samples(customers, "spending_score", groups),
+        lambda: pair_correlations(incomes, [(g, "spending_score") for g in groups], min_rows=2),
+    )
+    tests = tests.groupBy(F.expr("question AS feature")).agg(
+        F.expr("max(IF(test_name = 'levene', p_value, NULL)) AS levene_p"),
+        F.expr("max(IF(chosen, struct(test_name, statistic, p_value), NULL)) AS test"),
+    )
+    members = melt_numbers(incomes, list(groups), keep=FEATURES)
+    means = group_stats(members, ["feature"], FEATURES, ["mean"], size="n_customers")
+    counts = members.groupBy("feature", "spending_score").count().groupBy("feature")
+    scores = counts.agg(F.expr("sort_array(collect_list(struct(spending_score, count))) AS listed"))
+    return (
+        means.join(scores, "feature")
+        .join(ranks.selectExpr("feature_a AS feature", "spearman"), "feature")
+        .join(tests, "feature")
+        .selectExpr(
+            "split_part(feature, ':', 1) AS grouped_by",
+            "split_part(feature, ':', 2) AS group_label",
+            "n_customers",
+            "age_mean AS mean_age",
+            "annual_income_mean AS mean_income",
+            "spending_score_mean AS mean_score",
+            "listed.spending_score AS scores",
+            "listed.count AS score_counts",
+            "spearman",
+            "levene_p",
+            "test.*",
+        )
+    )
+
+
 def _customers(spark: SparkSession, data_dir: str, sets_path: str | None) -> DataFrame:
     if sets_path:
         return the_set(spark.read.parquet(sets_path), "train")

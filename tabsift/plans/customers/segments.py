@@ -15,7 +15,7 @@ from tabsift.operators.charts import scatter_grid
 from tabsift.operators.classification import TreeClassifier
 from tabsift.operators.columns import melt_numbers, rename_columns, select_columns
 from tabsift.operators.describe import group_stats
-from tabsift.operators.hypothesis import pair_t_tests
+from tabsift.operators.hypothesis import chi_square_tests, pair_t_tests
 from tabsift.operators.kmeans import DEFAULT_SEED, ScaledKMeans
 from tabsift.operators.missing import drop_null_rows
 from tabsift.operators.regression import GroupRegressors, line_fits
@@ -151,6 +151,20 @@ def segment_t_tests(
     )
 
 
+def segment_trait_tests(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, model_path: str | None = None
+) -> DataFrame:
+    """Test which traits that played no part in the clustering go with the segment, and how much."""
+    segmenter, members = segment_customers(read_table(spark, data_dir, CUSTOMERS), seed, model_path)
+    traits = ["gender", "transportation", "hair_color", "wedding_band"]
+    return chi_square_tests(members, "cluster_id", traits).select(
+        F.col("feature").alias("trait"),
+        F.lit(segmenter.clusters.kmeans.centres).alias("centres"),
+        F.col("n_values").alias("n_customers"),
+        *["n_distinct", "statistic", "dof", "p_value", "reject", "cramers_v"],
+    )
+
+
 def segment_scatter_grid(
     spark: SparkSession,
     data_dir: str,

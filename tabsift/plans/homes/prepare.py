@@ -6,6 +6,7 @@ from pyspark.sql.types import DoubleType
 
 from tabsift.functions.codes import recode
 from tabsift.functions.dates import age_in, month_name
+from tabsift.functions.missing import missing_count
 from tabsift.operators.columns import (
     columns_of_type,
     numeric_columns,
@@ -129,6 +130,15 @@ def upper_outlier_counts(
     return Fences.fit(features, features.columns).rank_upper_outliers(features)
 
 
+def with_month_and_age(clean: DataFrame) -> DataFrame:
+    """Cleaned sales with the month's name in place of the date, and the age of the home."""
+    derived = {
+        "transaction_month": month_name("transaction_date"),
+        "home_age": age_in(STUDY_YEAR, "year_built"),
+    }
+    return clean.withColumns(derived).drop("transaction_date")
+
+
 def home_sales_features(
     spark: SparkSession,
     data_dir: str,
@@ -144,13 +154,8 @@ def home_sales_features(
     up by ``row_id``, and ``train_nulls`` and ``train_outliers`` as found before the repair.
     """
     output = JobOutput.open(spark, "home_sales_features", out_dir)
-    homes = clean_home_sales(home_sales_cached(spark, data_dir, cache_dir)).withColumns(
-        {
-            "transaction_month": month_name("transaction_date"),
-            "home_age": age_in(STUDY_YEAR, "year_built"),
-        }
-    )
-    homes = with_row_ids(homes.drop("transaction_date"), "row_id")
+    clean = clean_home_sales(home_sales_cached(spark, data_dir, cache_dir))
+    homes = with_row_ids(with_month_and_age(clean), "row_id")
     homes = split_exactly(homes, holding_out(test=0.2, validate=0.3), seed, key=["row_id"])
     features = columns_of_type(homes, DoubleType, exclude=[TARGET])
     train, held_out = homes.where(f"{SPLIT} = 'train'"), homes.where(f"{SPLIT} != 'train'")
@@ -176,6 +181,53 @@ def home_sales_features(
     return ready.drop("row_id")
 
 
+def repair_home_sales(homes: DataFrame, features_dir: str) -> DataFrame:
+    """Cap and fill any cleaned sales with the models that ``home_sales_features`` saved.
+
+    Nothing is learned from these rows. ``n_capped`` and ``n_filled`` count what changed in each.
+    """
+    caps = Fences.load(homes.sparkSession, f"{features_dir}/caps.json")
+    imputer = IterativeImputer.load(homes.sparkSession, f"{features_dir}/imputer.json")
+    if "transaction_date" in homes.columns:
+        homes = with_month_and_age(homes)
+    gaps = missing_count(homes.schema[name] for name in caps.quartiles)
+    counted = homes.withColumns({"n_capped": caps.n_above(), "n_filled": gaps})
+    return imputer.transform(placeholder_to_null(caps.cap(counted), "?"))
+
+
+def home_holdout_prepare(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cache_dir: str | None = None,
+    features_dir: str | None = None,
+) -> DataFrame:
+    """Make the validate and test homes model-ready with the caps and imputer saved from train.
+
+    ``features_dir`` is the output of ``home_sales_features``; without it that job is run first,
+    into ``features``. Writes ``predictors`` and ``target``, with a folder per set.
+    """
+    output = JobOutput.open(spark, "home_holdout_prepare", out_dir)
+    if features_dir is None:
+        features_dir = output.path("features")
+        home_sales_features(spark, data_dir, features_dir, cache_dir)
+    unrepaired, target = (
+        spark.read.parquet(f"{features_dir}/{name}").where(f"{SPLIT} != 'train'")
+        for name in ("predictors", "target")
+    )
+    repaired = repair_home_sales(unrepaired, features_dir)
+    predictors, target = concurrently(
+        spark,
+        lambda: output.table("predictors", repaired.drop("n_capped", "n_filled"), SPLIT),
+        lambda: output.table("target", target, SPLIT),
+    )
+    require_complete(predictors, columns_of_type(predictors, DoubleType))
+    names = [name for name in CLEAN_NAMES.values() if name != "transaction_date"]
+    return repaired.join(target, ["row_id", SPLIT]).select(
+        *names, "transaction_month", "home_age", SPLIT, "n_capped", "n_filled"
+    )
+
+
 def home_transactions_wrangle(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
