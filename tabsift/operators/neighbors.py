@@ -25,7 +25,8 @@ from tabsift.workspace import concurrently, materialize, reusable
 PAIRS_PER_NEIGHBOR = 3
 MIN_PAIRS = 500_000
 
-# Cells are narrowed when the smallest useful radius exceeds that budget by this factor.
+# An attempt that ends the search may exceed that budget by this factor. Cells are narrowed when
+# even the smallest useful radius exceeds it by more.
 CROWDED = 4
 
 _HALVINGS = 160
@@ -100,7 +101,7 @@ def nearest_points(
     while True:
         budget = max(MIN_PAIRS, pairs_per_row * (n_pending + n_points))
         radius, n_pairs = everywhere, n_pending * n_points
-        if n_pairs > budget:
+        if n_pairs > CROWDED * budget:
             samples = _sample(pending, n_pending, seed=1), _sample(points, n_points, seed=2)
             radius, n_pairs = _widest_radius(*samples, by, space, radii, budget)
         join = CellJoin.on_grid(pending, points, space, radius, by)

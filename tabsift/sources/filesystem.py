@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -37,13 +38,31 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def parquet_rows(spark: SparkSession, uri: str) -> int:
+    """The number of rows that the footer of one of a frame's ``inputFiles`` states."""
+    opener = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    reader = opener.open(spark._jsc.hadoopConfiguration(), _locate(spark, unquote(uri))[1])
+    try:
+        return reader.getRecordCount()
+    finally:
+        reader.close()
+
+
 def stamp(spark: SparkSession, paths: Sequence[str]) -> str:
     """A text that changes when any file at or under the paths is added, removed or rewritten."""
-    if not paths:
-        return ""
-    files = spark.read.load(list(map(str, paths)), "binaryFile", recursiveFileLookup=True)
-    digest = "bit_xor(xxhash64(path, length, modificationTime))"
-    return "{}:{}".format(*files.selectExpr("count(1)", digest).first())
+    stamps, folders = [], []
+    for path in map(str, paths):
+        system, location = _locate(spark, path)
+        status = system.getFileStatus(location)
+        if status.isDirectory():
+            folders.append(path)
+        else:
+            stamps += [status.getPath().toString(), status.getLen(), status.getModificationTime()]
+    if folders:
+        files = spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+        digest = "bit_xor(xxhash64(path, length, modificationTime))"
+        stamps += files.selectExpr("count(1)", digest).first()
+    return repr(stamps)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

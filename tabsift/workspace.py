@@ -1,6 +1,8 @@
 """Intermediate results: where they are kept, how large they are, and computing several at once."""
 
 import io
+import math
+import re
 import tempfile
 import threading
 import uuid
@@ -24,6 +26,10 @@ T = TypeVar("T")
 BROADCAST_BYTES = 10 * 2**20
 BROADCAST_CELLS = 4_000_000
 _CONCURRENT_JOBS = 8
+_FOOTERS_READ = 16
+_ADDS_NO_ROWS = re.compile(
+    r"[ :+-]*(Aggregate|Filter|Join Left(Anti|Semi)|Project|Relation .* parquet$|Union|Window)"
+)
 
 _scratch_folders: dict[str, str] = {}
 _shipped_to: set[str] = set()
@@ -112,13 +118,24 @@ def fits_broadcast(df: DataFrame, copies: int = 1) -> bool:
     """Whether that many copies of the frame are small both in bytes and in rows.
 
     A well compressed file can hold millions of rows in a few megabytes, so they are counted unless
-    the plan itself bounds them.
+    they are known to be few.
     """
     if not is_small(df, copies):
         return False
     max_rows = BROADCAST_CELLS // (copies * len(df.columns))
-    bound = df._jdf.queryExecution().optimizedPlan().maxRows()
-    return (bound.isDefined() and bound.get() <= max_rows) or df.count() <= max_rows
+    return _most_rows(df) <= max_rows or df.count() <= max_rows
+
+
+def _most_rows(df: DataFrame) -> float:
+    """A bound that needs no job: the plan's own, or that of a few files if no step adds rows."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    if plan.maxRows().isDefined():
+        return plan.maxRows().get()
+    steps, files = plan.toString().splitlines(), df.inputFiles()
+    if len(files) > _FOOTERS_READ or not all(map(_ADDS_NO_ROWS.match, steps)):
+        return math.inf
+    stored = sum(filesystem.parquet_rows(df.sparkSession, file) for file in files)
+    return plan.collectLeaves().size() * max(stored, 1)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -94,3 +94,11 @@ def test_a_key_in_one_partition_is_spread_alike_in_any_order(spark, as_if_large)
         for side in (rows, rows.sortWithinPartitions(rows.id.desc()))
     )
     assert forwards == backwards and len({salt for *_, salt in forwards}) == 8
+
+
+def test_rows_that_a_plan_multiplies_are_counted_before_a_broadcast(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(workspace, "BROADCAST_CELLS", 100)
+    stored = workspace.write_table(spark.range(60), f"{tmp_path}/odd name%20")
+    assert workspace.fits_broadcast(stored.distinct())
+    assert not workspace.fits_broadcast(stored.union(stored))
+    assert not workspace.fits_broadcast(stored.selectExpr("explode(array(id, id))"))

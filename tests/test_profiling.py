@@ -99,14 +99,14 @@ def test_constant_and_empty_columns_in_bins(frame):
 @pytest.mark.parametrize(
     "schema, row, sections",
     [
-        ("`the key` string, `a.b` boolean", ("k", True), {"values"}),
+        ("`the key` string, `a.b` boolean", ("k", True), set()),
         ("`the key` string, feature int, value float", ("k", 1, 2.0), {"describe", "bins"}),
     ],
 )
 def test_any_table_can_be_summarised(frame, schema, row, sections):
     parts = summarize(frame(schema, [row]), ["the key"])
     found = {line.section for line in parts["summary"].collect()}
-    assert found == {"info", "column_nulls", "row_nulls"} | sections
+    assert found == {"info", "column_nulls", "row_nulls", "values"} | sections
     assert_rows(parts["head"], [row])
     assert_rows(parts["row_nulls"], [("k", 0, 0.0)])
 
