@@ -26,6 +26,7 @@ NEGATIONS = set("neither never no nor not".split())
 QUALIFIERS = set("affero lesser library nc nd noderivatives noncommercial sa sharealike".split())
 
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
+_DENIAL = re.compile(r"\b(?:never|no longer|nor|not)\s+\Z", re.IGNORECASE)
 _FINDING = """license: string, start: int, end: int, bytes_saved: int, similarity: double,
     differences: array<struct<expected: string, found: string>>"""
 
@@ -94,7 +95,8 @@ class _Scanner:
             words = list(_WORD.finditer(text, first, last))
             for match in self._notices([_plain(word[0]) for word in words]):
                 start, end = words[match.start].start(), words[match.end - 1].end()
-                found.append(match._replace(start=start, end=end))
+                if not _DENIAL.search(text, max(start - 16, 0), start):
+                    found.append(match._replace(start=start, end=end))
         # Blocks overlap, so a notice may be found twice, or once whole and once in part.
         notices = []
         for match in sorted(found, key=lambda match: (match.start, -match.end)):
@@ -149,7 +151,7 @@ class _Scanner:
         first = max(anchor.b - anchor.a - slack, 0)
         nearby = words[first : anchor.b - anchor.a + len(wording) + slack]
         runs = SequenceMatcher(None, wording, nearby, autojunk=False).get_matching_blocks()[:-1]
-        if not runs or NEGATIONS.intersection(nearby[: runs[0].b][-1:]):
+        if not runs:
             return None
         start, end = runs[0].b, runs[-1].b + runs[-1].size
         gaps, (a, b) = [], (0, start)

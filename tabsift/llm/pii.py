@@ -148,7 +148,8 @@ def _roles(person: Column, given_names: Mapping[str, Sequence[str]]) -> Column:
 def _as_entities(mentions: DataFrame) -> DataFrame:
     match, kind, written = F.col("match"), F.col("kind"), F.col("written")
     patterns = {name: f"^({lead})(?:{value})$" for name, (lead, value) in FORMATS.items()}
-    # A secret's lead may look past the end of the match, so that is what fits no pattern here.
+    # A secret's lead may have looked past the end of the match, which it cannot do here.
+    patterns["secret"] = re.sub(r"\(\?=[^)]*\)", "", patterns["secret"])
     kinds = [F.when(match.rlike(pattern), name) for name, pattern in patterns.items()]
     leads = [F.when(kind == name, F.regexp_extract(match, it, 1)) for name, it in patterns.items()]
     value = (
