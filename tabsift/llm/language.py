@@ -168,7 +168,8 @@ class LanguageModel(Storable):
         joint = F.coalesce(prior, F.lit(overall.tolist()))
         for likelihood in (F.lit(claim_likelihoods)[F.col("claim")], F.col("vote")):
             joint = F.zip_with(joint, likelihood, lambda a, b: a * b)
-        return rows.withColumn("joint", joint).withColumn("posterior", _normalized(F.col("joint")))
+        # Behind a generator the posterior is computed once. A filter would repeat it for each use.
+        return rows.withColumn("posterior", F.explode_outer(F.array(_normalized(joint))))
 
     def _votes_by_level(self, evidence: DataFrame) -> DataFrame:
         """Each named host with the summed votes of itself, of its domain and of its suffix."""
