@@ -137,12 +137,17 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, shared_blocks: int
 
 
 def _with_component_ids(prints: DataFrame, max_distance: int) -> DataFrame:
-    nodes = materialize(prints.groupBy("node").agg(F.min("id").alias("first_id")))
+    nodes = materialize(
+        prints.groupBy("node").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
+    )
     linked = smallest_reachable_ids(nodes, hamming_links(nodes, max_distance))
-    named = nodes.join(linked, "node", "left").select(
-        "node", F.coalesce("component_id", "first_id").alias("component_id")
+    shared = (
+        nodes.join(linked, "node", "left")
+        .where("copies > 1 OR component_id IS NOT NULL")
+        .select("node", F.coalesce("component_id", "first_id").alias("component_id"))
     )
-    return lookup_join(prints, materialize(named), ["node"], "left")
+    grouped = lookup_join(prints, materialize(shared), ["node"], "left")
+    return grouped.withColumn("component_id", F.coalesce("component_id", "id"))
 
 
 def _block_masks(fixed: int, max_distance: int, shared_blocks: int) -> list[int]:
