@@ -27,8 +27,8 @@ from tabsift.llm.rows import text_of
 from tabsift.llm.tasks import map_arrays, slices
 from tabsift.sources import filesystem
 
-# Words repeat more within a larger batch, but it takes about twelve times its size to encode.
-BATCH_BYTES = 12 * 2**20
+# Words repeat more within a larger batch, but it takes about fifteen times its size to encode.
+BATCH_BYTES = 6 * 2**20
 
 # How the two supported families of vocabularies split a text into words. Neither lets a word run
 # on into white space, which is why a text may be cut there beforehand.

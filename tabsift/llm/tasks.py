@@ -30,6 +30,7 @@ def map_batches(
                 yield pa.RecordBatch.from_pydict(part, arrow_schema)
             else:
                 yield pa.RecordBatch.from_pylist(part, arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 
@@ -48,6 +49,7 @@ def map_arrays(
         compute = prepare()
         for array in arrays:
             yield from map(compute, slices(array, slice_bytes))
+        pa.default_memory_pool().release_unused()
 
     return run(column)
 
