@@ -29,6 +29,7 @@ from tabsift.sources import filesystem
 
 # Words repeat more within a larger batch, but it takes about fifteen times its size to encode.
 BATCH_BYTES = 6 * 2**20
+_REMEMBERED_BYTES = 8 * 2**20
 
 # How the two supported families of vocabularies split a text into words. Neither lets a word run
 # on into white space, which is why a text may be cut there beforehand.
@@ -103,6 +104,8 @@ class Vocabulary:
         spell = self.bytes_of if self._decodes_bytes else str.encode
         self._spelled = pa.array([token and spell(token) for token in self.tokens], pa.binary())
         self.word_suffix = suffix
+        self._known = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.list_(pa.int32()))
 
     def bytes_of(self, token: str) -> bytes:
         """The bytes that a token stands for."""
@@ -114,9 +117,7 @@ class Vocabulary:
         """The ids of each text; none may be null."""
         stretches, first_stretch = _cut_before_spaces(texts)
         stretches = stretches.dictionary_encode()
-        words, first_word = self._split(stretches.dictionary)
-        words = words.dictionary_encode()
-        per_stretch = _regroup(self._merge(words.dictionary).take(words.indices), first_word)
+        per_stretch = self._recall_or_encode(stretches.dictionary)
         return _regroup(per_stretch.take(stretches.indices), first_stretch)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -138,6 +139,21 @@ class Vocabulary:
         decoded = pa.concat_arrays([self.decode(some) for some in slices(ids)])
         return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
+    def _recall_or_encode(self, stretches: pa.Array) -> pa.ListArray:
+        """The ids of distinct stretches. The first ones met, mostly common ones, are remembered."""
+        at = np.full(len(stretches), -1)
+        met = pc.index_in(self._known, stretches)
+        at[met.drop_null()] = pc.indices_nonzero(met.is_valid())
+        new = stretches.filter(at < 0)
+        at[at < 0] = len(self._known) + np.arange(len(new))
+        words, first_word = self._split(new)
+        words = words.dictionary_encode()
+        new_ids = _regroup(self._merge(words.dictionary).take(words.indices), first_word)
+        ids = pa.concat_arrays([self._known_ids, new_ids])
+        if self._known.nbytes + new.nbytes <= _REMEMBERED_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
+        return ids.take(at)
+
     def _split(self, stretches: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words of all stretches, and where those of each begin."""
         parts = []
