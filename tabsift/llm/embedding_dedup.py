@@ -15,6 +15,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -131,15 +133,10 @@ class _Linker:
         crowded = materialize(sizes.orderBy(F.desc("count"), "cell").limit(_CLIQUE_CENTRES))
         if crowded.isEmpty():
             return np.empty(0)
-        means = (
-            placed.join(F.broadcast(crowded), "cell")
-            .select("count", "cell", F.posexplode("vector"))
-            .groupBy("count", "cell", "pos")
-            .agg(F.avg("col").alias("mean"))
-            .toArrow()
-            .sort_by([("count", "descending"), ("cell", "ascending"), ("pos", "ascending")])
-        )
-        return directions(means["mean"].to_numpy().reshape(-1, len(self.projection) - 1))
+        mean = Summarizer.mean(array_to_vector("vector")).alias("mean")
+        cells = placed.join(F.broadcast(crowded), "cell").groupBy("count", "cell").agg(mean)
+        in_order = sorted(cells.collect(), key=lambda row: (-row["count"], row.cell))
+        return directions(np.stack([row.mean.toArray() for row in in_order]))
 
     def _compare(self, batches: Batches) -> Iterator[dict]:
         results, held = [np.empty((3, 0), np.int64)], 0
