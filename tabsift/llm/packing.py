@@ -5,8 +5,8 @@ least padding plus penalties. Each sequence costs its full length whatever it ho
 way to reach a cut is the cheapest cut at most one length back: a sliding minimum, which a
 monotone queue yields in constant time.
 
-Spark deals the documents out in ranges of keys, and each task tokenises and packs its range in
-runs of bounded size.
+Spark deals the documents out in ranges of keys that hold equally much text, and each task tokenises
+and packs its range in runs of bounded size.
 """
 
 from collections import deque
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tabsift.functions.sqltext import as_column
 from tabsift.llm.bpe import BATCH_BYTES, Tokenizer, Vocabulary
+from tabsift.llm.ranges import sort_into_ranges
 from tabsift.llm.rows import text_of
 from tabsift.llm.tasks import Batches, map_batches, slices
 
@@ -35,13 +36,15 @@ class Packer:
     """The sequence length, the id that ends a document, and what a cut costs in padding tokens.
 
     A cut between documents is free. A sentence may also be cut within, if it is so long that this
-    can save more padding than the ``truncation_penalty``, or if it would not fit otherwise.
+    can save more padding than the ``truncation_penalty``, or if it would not fit otherwise. A task
+    packs about ``range_bytes`` of text.
     """
 
     length: int = 1024
     end_id: int = 0
     sentence_penalty: int = 8
     truncation_penalty: int = 64
+    range_bytes: int = 16 * 2**20
 
     def pack(
         self, docs: DataFrame, tokenizer: Tokenizer, key: str = "doc_id", text: str = "text"
@@ -51,7 +54,8 @@ class Packer:
         ``start``, ``length`` and ``doc_tokens`` place a piece in its document, and ``sequence_id``
         and ``offset`` in its sequence. Sequence ids rise with the keys, with gaps between tasks.
         Every row is packed, repeated ones too; null keys come first, and a null or empty text is
-        just the end id. Spark samples to find the ranges, so store a result that is used twice.
+        just the end id. Every run gives the same pieces, and unless whole rows repeat, it does so
+        however the documents are ordered and partitioned.
         """
 
         def pack_range(batches: Batches) -> Iterator[dict]:
@@ -71,7 +75,8 @@ class Packer:
             F.spark_partition_id().alias("origin"),
         )
         # The digest and origin let the rows of one much-repeated key fall into several ranges.
-        ordered = rows.orderBy("key", "digest", "origin").select("key", "text")
+        order, size = ["key", "digest", "origin"], F.octet_length("text") + 1
+        ordered = sort_into_ranges(rows, order, size, self.range_bytes).select("key", "text")
         schema = f"""key {rows.schema["key"].dataType.simpleString()}, start long, length long,
             ids binary, doc_tokens long, sequence_id long, offset long"""
         return map_batches(ordered, pack_range, schema).withColumnRenamed("key", key)

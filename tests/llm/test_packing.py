@@ -55,6 +55,18 @@ def test_the_sample_is_packed_whole_in_order_and_tightly(spark, corpus_dir, text
     assert pieces.length.sum() > 0.97 * 1024 * pieces.sequence_id.nunique()
 
 
+def test_the_pieces_do_not_depend_on_the_partitioning(numbered, tokenizer):
+    texts = [f"Sentence number {n} ends here. " * (n % 23) for n in range(300)]
+    docs, packer = numbered(texts), Packer(length=128, range_bytes=20_000)
+    first, second = (
+        in_order(packer.pack(dealt, tokenizer), 128)
+        for dealt in (docs.coalesce(1), docs.repartition(5, "text"))
+    )
+    assert first.values.tolist() == second.values.tolist()
+    assert first.doc_id.is_monotonic_increasing
+    assert (first.sequence_id.diff() > 1).sum() == len(" ".join(texts)) // packer.range_bytes
+
+
 def test_cuts_fall_between_sentences(numbered, tokenizer, library):
     texts = [f"It costs 3.5 of {n} coins. Is it so? " * n + "Yes." for n in range(30)]
     pieces = in_order(Packer(length=128).pack(numbered(texts), tokenizer), 128)
