@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabsift.llm.partition_router import Router
+from tabsift.llm.rows import first_by_hash
 from tabsift.llm.tasks import Batches, map_arrays, map_batches, slices
 from tabsift.llm.vectors import as_matrix, comparable_vectors, directions, paired_products
 from tabsift.workspace import materialize, shuffle_partitions
@@ -57,7 +58,7 @@ class PartitionIndex:
         """
         usable, n_rows, _ = comparable_vectors(rows, key, vector)
         usable = usable.where("id IS NOT NULL").withColumn("id", F.col("id").cast("long"))
-        sample = _first_by_hash(usable, sample_size, seed)["vector"]
+        sample = _sample(usable, sample_size, seed)["vector"]
         units = directions(as_matrix(sample)) if len(sample) else np.ones((1, 1))
         router = Router.fit(units, max(min(math.isqrt(n_rows) // 2, len(units) // 32), 1), seed)
 
@@ -72,7 +73,7 @@ class PartitionIndex:
         self, queries: DataFrame, k: int, recall: float = 0.95, sample_size: int = 512
     ) -> Probing:
         """The fewest probes that reach the recall for a sample of the queries, against all rows."""
-        sample = _first_by_hash(queries.select("id", "vector"), sample_size)
+        sample = _sample(queries.select("id", "vector"), sample_size)
         if not sample.num_rows:
             return Probing(1, 1.0)
 
@@ -135,8 +136,8 @@ class PartitionIndex:
         return _ranked(found, k).select("query_id", "rank", "id", "score")
 
 
-def _first_by_hash(rows: DataFrame, size: int, seed: int = 0) -> pa.Table:
-    return rows.orderBy(F.xxhash64(F.lit(seed), "id", "vector")).limit(size).toArrow()
+def _sample(rows: DataFrame, size: int, seed: int = 0) -> pa.Table:
+    return first_by_hash(rows, F.xxhash64(F.lit(seed), "id", "vector"), size).toArrow()
 
 
 def _count_by_part(rows: DataFrame, n_parts: int) -> np.ndarray:

@@ -47,3 +47,15 @@ def sample_rows(rows: DataFrame, by: Column, size: int) -> DataFrame:
     """A repeatable sample of about ``size`` rows, chosen by a hash; all if there are fewer."""
     n_rows = rows.count()
     return rows if n_rows <= size else rows.where(F.pmod(F.xxhash64(by), F.lit(n_rows)) < size)
+
+
+def first_by_hash(rows: DataFrame, digest: Column, size: int) -> DataFrame:
+    """A repeatable sample of at most ``size`` rows: those with the least 64-bit ``digest``.
+
+    A bare top-k would send ``size`` rows of every partition to one task. Only the digests low
+    enough to have a real chance are sent, about four times ``size`` in all.
+    """
+    n_rows, n_sent = rows.count(), 4 * size + 64
+    if n_rows > n_sent:
+        rows = rows.where(digest < 2**64 * n_sent // n_rows - 2**63)
+    return rows.orderBy(digest).limit(size)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tabsift.functions.sqltext import as_column
 from tabsift.llm.folding import folded_words, skeleton, spells
-from tabsift.llm.rows import text_of
+from tabsift.llm.rows import first_by_hash, text_of
 from tabsift.llm.tasks import map_values
 from tabsift.sources.models import Storable
 from tabsift.workspace import materialize
@@ -136,9 +136,9 @@ def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
         words = folded_words(text)
         return " ".join(heapq.nlargest(3, dict.fromkeys(words), key=len)), " ".join(words)
 
-    known = labels.dropna().groupBy("key").agg(F.expr("max(int(label)) = 1 AS toxic"))
+    known = materialize(labels.dropna().groupBy("key").agg(F.expr("max(int(label)) = 1 AS toxic")))
     toxic, clean = (
-        known.where(wanted).orderBy(F.xxhash64("key"), "key").limit(per_class)
+        first_by_hash(known.where(wanted), F.xxhash64("key"), per_class)
         for wanted in ("toxic", "NOT toxic")
     )
     folded = map_values(F.col("text"), lambda: fold, "struct<family: string, text: string>")
