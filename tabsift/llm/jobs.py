@@ -183,8 +183,9 @@ def embedding_groups(
 def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identify the language of every document and every page; a row has one of the two ids.
 
-    The text model is learned from the documents' labels. A page is also judged by its markup and
-    address, and a document by its source.
+    The text model is learned from the labels of the documents that are not ``held_out``, so the
+    others show its accuracy. A page is also judged by its markup and address, and a document by
+    its source.
     """
     docs, no_id = read_corpus(spark, data_dir), F.lit(None).cast("long")
     texts = docs.select(
@@ -194,5 +195,6 @@ def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
             no_id, "page_id", visible_text("html"), declared_language("html"), "url"
         )
     )
-    model = LanguageModel.fit(docs)
-    return model.identify(texts, ["doc_id", "page_id"], declared="declared", address="source")
+    model = LanguageModel.fit(docs.where(f"NOT {HELD_OUT}"))
+    found = model.identify(texts, ["doc_id", "page_id"], declared="declared", address="source")
+    return found.withColumn("held_out", F.expr(HELD_OUT))

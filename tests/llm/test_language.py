@@ -81,3 +81,5 @@ def test_all_documents_and_pages_get_a_language(spark, data_dir):
     assert len(found) == len(docs) + len(pages)
     pages = pages.merge(found)
     assert (pages.language == pages.url.str.split("/").str[3]).mean() > 0.9
+    held_out = docs.merge(found[found.held_out])
+    assert (held_out.language == held_out.lang).mean() > 0.95
