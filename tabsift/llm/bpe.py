@@ -1,6 +1,6 @@
 """Byte-pair encoding and decoding with the vocabulary of a ``tokenizer.json`` file.
 
-Encoding needs no shuffle. Within a batch, texts are cut where white space begins, each distinct
+Encoding needs no shuffle. Within a batch, texts are cut where a word surely ends, each distinct
 stretch is normalised and split into words once, and each distinct word is merged once, by the
 segment trees of ``pair_merging``.
 """
@@ -32,7 +32,7 @@ BATCH_BYTES = 6 * 2**20
 _REMEMBERED_BYTES = 8 * 2**20
 
 # How the two supported families of vocabularies split a text into words. Neither lets a word run
-# on into white space, which is why a text may be cut there beforehand.
+# on into white space or from letters into punctuation, so a text may be cut there beforehand.
 _SPACE_LED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _BARE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
@@ -40,6 +40,7 @@ _BARE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # The last byte but one of every white-space character outside ASCII.
 _WITHIN_WIDE_SPACE = [0x80, 0x81, 0x9A, 0xC2]
+_PUNCTUATION = ".,!?"
 
 
 class Tokenizer:
@@ -96,6 +97,7 @@ class Vocabulary:
         longest_first = sorted(special, key=len, reverse=True)
         self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._special_ids = {_marked(token): number for token, number in special.items()}
+        self._marks = [ord(mark) for mark in _PUNCTUATION if mark not in "".join(special)]
 
         self._decodes_bytes = definition["decoder"] is not None
         self._byte_of = {letter: byte for byte, letter in enumerate(alphabet)}
@@ -115,7 +117,7 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; none may be null."""
-        stretches, first_stretch = _cut_before_spaces(texts)
+        stretches, first_stretch = _cut_between_words(texts, self._marks)
         stretches = stretches.dictionary_encode()
         per_stretch = self._recall_or_encode(stretches.dictionary)
         return _regroup(per_stretch.take(stretches.indices), first_stretch)
@@ -207,13 +209,21 @@ def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each space or line feed that surely follows something other than white space."""
+def _cut_between_words(texts: pa.Array, marks: list[int]) -> tuple[pa.Array, np.ndarray]:
+    """Cut before each space or line feed that surely follows something other than white space.
+
+    ASCII letters are also parted from such a line feed before them and from the marks after them,
+    so that a word is the same stretch wherever it stands in a sentence.
+    """
     content, offsets = _buffers(texts)
     cut = np.zeros(len(content) + 1, bool)
     cut[1:-1] = ((content[1:] == 0x20) | (content[1:] == 0x0A)) & (content[:-1] > 0x20)
     places = np.flatnonzero(cut)
     cut[places[np.isin(content[places - 2], _WITHIN_WIDE_SPACE)]] = False
+    letter = (content | 0x20) - np.uint8(ord("a")) < 26
+    cut[1:-1] |= cut[:-2] & (content[:-1] == 0x0A) & letter[1:]
+    for mark in marks:
+        cut[1:-1] |= letter[:-1] & (content[1:] == mark)
     cut[offsets] = True
     places = np.flatnonzero(cut)
     buffers = [None, pa.py_buffer(places), pa.py_buffer(content)]

@@ -12,6 +12,7 @@ and packs its range in runs of bounded size.
 from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -60,7 +61,7 @@ class Packer:
 
         def pack_range(batches: Batches) -> Iterator[dict]:
             vocabulary = tokenizer.vocabulary()
-            sentences = _Sentences(vocabulary)
+            sentences = _sentences(vocabulary)
             next_id = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
             for run in (run for batch in batches for run in slices(batch, BATCH_BYTES)):
                 encoded = vocabulary.encode(run["text"])
@@ -164,3 +165,8 @@ class _Sentences:
         """For each sentence but the last, the number of ids up to its end."""
         last = np.flatnonzero((self._closes | self._stops)[ids[:-1]])
         return last[self._closes[ids[last]] | self._spaced[ids[last + 1]]] + 1
+
+
+@lru_cache(maxsize=2)
+def _sentences(vocabulary: Vocabulary) -> _Sentences:
+    return _Sentences(vocabulary)

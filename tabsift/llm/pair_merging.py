@@ -80,8 +80,8 @@ class MergeTable:
             found = self._pairs.get_indexer(_pair(slots[at], slots[following[at]]))
             return np.where(found < 0, _NO_PAIR, self._pair_ranks[found] * size + (at & size - 1))
 
-        forest = np.empty((n_words, 2 * size), np.int64)
-        forest[:, size:] = leaves(numbers.ravel()).reshape(words.shape)
+        forest, paired = np.full((n_words, 2 * size), _NO_PAIR), words[:, 1:] != BLANK
+        forest[:, size:-1][paired] = leaves(numbers[:, :-1][paired])
         for width in 2 ** np.arange(levels)[::-1]:
             children = forest[:, 2 * width : 4 * width]
             forest[:, width : 2 * width] = np.minimum(children[:, ::2], children[:, 1::2])
@@ -95,7 +95,8 @@ class MergeTable:
             preceding[following[at]] = at
             changed = np.concatenate([preceding[at], at, gone])
             tree, node = np.tile(live * 2 * size, 3), size + (changed & size - 1)
-            nodes[tree + node] = least = leaves(changed)
+            least = np.concatenate([leaves(changed[: -len(gone)]), np.full(len(gone), _NO_PAIR)])
+            nodes[tree + node] = least
             for _ in range(levels):
                 least = np.minimum(least, nodes[tree + (node ^ 1)])
                 node >>= 1

@@ -18,6 +18,7 @@ AWKWARD = [
     *" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u200b\u205f\u3000\0",
     *["ΟΔΟΣ", "İ", "ẞ", "e\u0301", "é", "'s", "'LL", "12", "½", "!?", "😀", "漢字", "a", "aa", "the"],
     *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>"],
+    *[".", ",", "...", "z.\nZ", "\n\nA", "@.", "{,", ".\u0301"],
 ]
 TEXTS = st.lists(st.sampled_from(AWKWARD) | st.characters(max_codepoint=0x52F)).map("".join)
 
