@@ -54,6 +54,14 @@ def with_names(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.toDF(*names)
 
 
+def free_name(wanted: str, *frames: DataFrame) -> str:
+    """A name for a helper column: the wanted one, lengthened until none of the frames has it."""
+    taken = {name.lower() for df in frames for name in df.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
+
+
 def with_sql(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """Add or replace columns given as SQL text, in one projection."""
     return df.withColumns({name: F.expr(sql) for name, sql in expressions.items()})

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabsift.functions.sqltext import quote, quote_all
-from tabsift.operators.columns import select_columns, with_sql
+from tabsift.operators.columns import free_name, select_columns, with_sql
 from tabsift.workspace import fits_broadcast, is_small, shuffle_partitions, size_in_bytes
 
 # A key with more rows than this, and than an average task gets, is spread over several tasks.
@@ -44,7 +44,7 @@ def lookup_join(
 
 
 def spread_hot_keys(
-    crowded: DataFrame, partner: DataFrame, keys: Sequence[str], salt: str = "_salt"
+    crowded: DataFrame, partner: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Prepare two sides for a shuffle join by dealing out the hot keys of ``crowded``.
 
@@ -62,10 +62,11 @@ def spread_hot_keys(
         return crowded, partner, []
     cases = " ".join(f"WHEN {hashed}L THEN {count}" for hashed, count in hot.items())
     listed = ", ".join(f"{hashed}L" for hashed in hot)
-    pieces = f"IF(_key_hash IN ({listed}), CASE _key_hash {cases} END, 1)"
+    salt, digest = (free_name(name, crowded, partner) for name in ("_salt", "_key_hash"))
+    pieces = f"IF({digest} IN ({listed}), CASE {digest} {cases} END, 1)"
 
     def salted(side: DataFrame, piece: str) -> DataFrame:
-        return with_sql(with_sql(side, {"_key_hash": key_hash}), {salt: piece}).drop("_key_hash")
+        return with_sql(with_sql(side, {digest: key_hash}), {salt: piece}).drop(digest)
 
     content = [quote(name) for name, kind in crowded.dtypes if not _UNHASHABLE.search(kind)]
     draw = f"spark_partition_id() + bigint(hash({', '.join(content)}))"

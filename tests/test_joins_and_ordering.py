@@ -102,3 +102,11 @@ def test_rows_that_a_plan_multiplies_are_counted_before_a_broadcast(spark, monke
     assert workspace.fits_broadcast(stored.distinct())
     assert not workspace.fits_broadcast(stored.union(stored))
     assert not workspace.fits_broadcast(stored.selectExpr("explode(array(id, id))"))
+
+
+def test_salting_leaves_columns_named_like_its_helpers_alone(frame, as_if_large):
+    rows = [(7, i, -i) for i in range(100)]
+    skewed = frame("key bigint, _SALT int, _key_hash int", rows)
+    joined = joins.lookup_join(skewed, frame("key bigint, _salt_ string", [(7, "mine")]), ["key"])
+    assert joined.columns == ["key", "_SALT", "_key_hash", "_salt_"]
+    assert_rows(joined, [(*row, "mine") for row in rows])
