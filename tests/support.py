@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from tabsift.sources.tables import SCHEMAS, table_path
+from tabsift.sources.tables import table_path
 
 
 def sample_dir(name: str) -> str:
@@ -47,11 +47,9 @@ def keyed_points(frame: Callable, points: Sequence) -> tuple[list[int], DataFram
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of a DuckDB query over views of the tables in a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(table_path(data_dir, name))
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 
