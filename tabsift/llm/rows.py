@@ -1,5 +1,6 @@
 """Texts and row identities for tables whose ids may be null or repeated."""
 
+import string
 import uuid
 from collections.abc import Sequence
 
@@ -15,6 +16,11 @@ def text_of(column: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(as_column(column)), F.lit(""))
 
 
+def lower_ascii(text: Column) -> Column:
+    """The text with A-Z in lower case and all else as it is, whatever the version of Unicode."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def row_key(*columns: Column | str) -> Column:
     """A 128-bit digest of the columns, which stands in for them in joins."""
     # The hash skips nulls, so the flags are what tells (null, "a") from ("a", null).
