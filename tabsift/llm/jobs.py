@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from tabsift.llm.ann import PartitionIndex
 from tabsift.llm.bpe import Tokenizer
+from tabsift.llm.divergence import source_divergence
 from tabsift.llm.embedding_dedup import near_duplicate_vectors
 from tabsift.llm.language import LanguageModel, declared_language, visible_text
 from tabsift.llm.licenses import scan_licenses
+from tabsift.llm.line_dedup import LineDeduplicator
 from tabsift.llm.packing import Packer
 from tabsift.llm.pii import replace_personal_data
+from tabsift.llm.rows import text_of
 from tabsift.llm.simhash import near_duplicate_groups
+from tabsift.llm.spelling import group_variants, words_of
 from tabsift.llm.toxicity import Lexicon
 from tabsift.llm.warc import Archive
 from tabsift.sources.outputs import JobOutput
@@ -198,3 +202,30 @@ def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = LanguageModel.fit(docs.where(f"NOT {HELD_OUT}"))
     found = model.identify(texts, ["doc_id", "page_id"], declared="declared", address="source")
     return found.withColumn("held_out", F.expr(HELD_OUT))
+
+
+def recurring_line_report(spark: SparkSession, data_dir: str, min_documents: int = 10) -> DataFrame:
+    """Drop the lines that many documents share, and report each one's loss and what is left."""
+    docs = read_corpus(spark, data_dir).select("doc_id", text_of("text").alias("text"))
+    cleaned = LineDeduplicator(min_documents, keep_first=False).deduplicate(
+        docs.withColumn("n_lines", F.size(F.split("text", "\n"))), count_as="n_dropped"
+    )
+    return cleaned.selectExpr(
+        "doc_id", "bigint(n_lines) AS n_lines", "n_dropped", "sha2(text, 256) AS kept_sha256"
+    )
+
+
+def spelling_variants(
+    spark: SparkSession, data_dir: str, min_length: int = 5, min_count: int = 3
+) -> DataFrame:
+    """List the documents' words, each with the much more frequent spelling that it may stand for."""
+    words = read_corpus(spark, data_dir).select(F.explode(words_of("text")).alias("word"))
+    return group_variants(words, min_length=min_length, min_count=min_count)
+
+
+def source_divergence_audit(
+    spark: SparkSession, data_dir: str, min_documents: int = 10, top_terms: int = 10
+) -> DataFrame:
+    """Rank, per language and source, the sources least like it and the terms that it overuses."""
+    docs = read_corpus(spark, data_dir)
+    return source_divergence(docs, min_documents=min_documents, top_terms=top_terms)

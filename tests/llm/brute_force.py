@@ -1,7 +1,13 @@
 """Slow, plain versions to compare the operators with."""
 
+import re
+import string
+from collections import Counter, defaultdict
+
 import numpy as np
 
+_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+
 
 def smallest_reachable(keys, linked: np.ndarray) -> list:
     """For each row, the least key that the matrix of links connects it to."""
@@ -11,3 +17,69 @@ def smallest_reachable(keys, linked: np.ndarray) -> list:
         if (lowered >= least).all():
             return least.tolist()
         least = np.minimum(least, lowered)
+
+
+def without_recurring_lines(texts, min_documents, keep_first) -> list[str]:
+    """The texts, in their order, with only the lines that stay."""
+    split = [(text or "").split("\n") for text in texts]
+    keys = [[line.strip(" \t\n\v\f\r").translate(_LOWER) for line in lines] for lines in split]
+    n_documents, seen, results = Counter(key for own in keys for key in set(own)), set(), []
+    for lines, own in zip(split, keys):
+        kept = []
+        for line, key in zip(lines, own):
+            if not key or n_documents[key] < min_documents or keep_first and key not in seen:
+                kept.append(line)
+            seen.add(key)
+        results.append("\n".join(kept))
+    return results
+
+
+def variant_groups(words, min_length=5, min_count=3) -> list[tuple]:
+    """Word, form, root, count, number of near words and the form's count, by trying every edit."""
+    counts = Counter(word for word in words if word and len(word) >= min_length)
+    counts = {word: n for word, n in counts.items() if n >= min_count}
+    alphabet, near, forms = ["", *set("".join(counts))], {}, {}
+    for word, n in counts.items():
+        cuts = [(word[:at], word[at + gone :]) for at in range(len(word) + 1) for gone in (0, 1)]
+        edited = {head + letter + tail for head, tail in cuts for letter in alphabet}
+        near[word] = [other for other in edited if other in counts and other != word]
+        best = min(near[word], key=lambda other: (-counts[other], other), default=None)
+        forms[word] = best if best and counts[best] >= 2 * n else None
+
+    def root(word):
+        return root(forms[word]) if forms[word] else word
+
+    return [(w, forms[w], root(w), n, len(near[w]), counts.get(forms[w])) for w, n in counts.items()]
+
+
+def source_divergence(rows, min_documents, top_terms=10) -> list[tuple]:
+    """The audit of rows of text, language and source, from complete distributions."""
+    languages, results = defaultdict(list), []
+    for text, lang, source in rows:
+        terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", (text or "").translate(_LOWER))
+        languages[lang or ""].append((source or "", terms))
+    for lang, docs in languages.items():
+        n_documents = Counter(term for _, terms in docs for term in set(terms))
+        kept = [term for term, n in n_documents.items() if n >= min_documents]
+        counts = {source: Counter() for source, _ in docs}
+        for source, terms in docs:
+            counts[source].update(terms)
+        shares = {source: _parts_per_billion(own, kept) for source, own in counts.items()}
+        overall = _parts_per_billion(sum(counts.values(), Counter()), kept)
+        for source, p in shares.items():
+            pairs = {it: sum(_gaps(p, q).values()) for it, q in shares.items() if it != source}
+            gaps = _gaps(p, overall)
+            overused = {t: gaps[t] for t in kept if counts[source][t] and p[t] > overall[t]}
+            for part, values, most in (("pair", pairs, None), ("term", overused, top_terms)):
+                ranking = sorted(values.items(), key=lambda it: (-it[1], it[0].encode()))[:most]
+                results += [(lang, source, part, *it, at + 1) for at, it in enumerate(ranking)]
+    return results
+
+
+def _parts_per_billion(counts, terms) -> dict:
+    total = sum(counts[term] + 2 for term in terms)
+    return {term: 1 + 10**9 * (counts[term] + 2) // total for term in terms}
+
+
+def _gaps(p, q) -> dict:
+    return {term: (p[term] - q[term]) ** 2 // (p[term] + q[term]) for term in p}
