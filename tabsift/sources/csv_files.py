@@ -1,9 +1,12 @@
 """CSV files with a header and standard quoting, whatever their text holds.
 
-Values may span lines, so a file cannot be cut and is read by one task. The writer therefore
-keeps files short; large exports from elsewhere should also come as many files.
+Values may span lines, so Spark by itself gives each file to one task. A file that is too large for
+that is cut into byte ranges (see ``csv_ranges``), and its records go through the same parser. Only
+what cannot be cut, such as a compressed file, is still read whole.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
@@ -11,12 +14,19 @@ from pyspark.sql.types import IntegralType, StructType
 from tabsift.functions.sqltext import quote
 from tabsift.operators.columns import (
     columns_of_type,
+    free_name,
     nan_to_null,
     normalize_name,
+    select_columns,
     with_names,
     with_sql,
 )
 from tabsift.operators.missing import placeholder_to_null
+from tabsift.operators.ordering import number_rows
+from tabsift.sources.csv_ranges import CsvFiles
+from tabsift.workspace import size_in_bytes, task_bytes
+
+log = logging.getLogger(__name__)
 
 ROWS_PER_FILE = 1_000_000
 
@@ -28,49 +38,124 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_READING = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
+_READING = {**_DIALECT, "multiLine": True, "mode": "FAILFAST"}
 
 
-def write_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+def write_csv(
+    df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE, header: bool = True
+) -> None:
     """Write a new folder of CSV files, each with a header. Null and NaN become empty fields."""
     writer = nan_to_null(df).write.option("maxRecordsPerFile", rows_per_file)
-    writer.csv(str(path), header=True, **_DIALECT)
+    writer.csv(str(path), header=header, **_DIALECT)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read CSV files with a declared schema. Empty fields and NaN become null.
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    row_index: str | None = None,
+    range_bytes: int | None = None,
+) -> DataFrame:
+    """Read a CSV file or a folder of them with a declared schema. Empty fields and NaN become null.
 
     Reading fails on a file whose header differs from the schema, or on a value of a wrong type.
+    ``row_index`` names a first column that numbers the records from 0, by file name and place in
+    the file. Neither rows nor numbers depend on ``range_bytes``, the distance between cuts.
     """
-    return _tidy(spark.read.csv(str(path), schema, header=True, **_READING))
+    rows = spark.read.csv(str(path), schema, header=True, enforceSchema=False, **_READING)
+    wants_cuts = bool(row_index or range_bytes)
+    may_be_large = size_in_bytes(rows) > task_bytes(spark)
+    files = CsvFiles.at(spark, path) if wants_cuts or may_be_large else None
+    records = _cut(files, wants_cuts, range_bytes)
+    if records is not None:
+        _require_header(files, rows.columns)
+        return _tidy(_parse(records, rows.schema, row_index))
+    return _tidy(_number_whole_files(rows, row_index) if row_index else rows)
 
 
-def infer_csv(spark: SparkSession, path: str, key: str | None = None) -> DataFrame:
+def infer_csv(
+    spark: SparkSession, path: str, key: str | None = None, range_bytes: int | None = None
+) -> DataFrame:
     """Read CSV files of unknown types, inferring each type from the whole column.
 
     Whole numbers become bigint. Names are normalised, and must still differ afterwards. A first
     column without a name, as left by exporting a row index, is named ``key``. Files whose headers
     differ are an error.
     """
-    reading = {**_READING, "enforceSchema": True}
-    # Spark renames blank and repeated names on its own, so the headers are read as plain rows.
-    lines = spark.read.csv(str(path), header=False, **reading).selectExpr(
-        "input_file_name() AS file", "struct(*) AS line", "monotonically_increasing_id() AS at"
-    )
-    firsts = lines.groupBy("file").agg(F.min_by("line", "at").alias("header"))
-    headers = firsts.select("header.*").distinct().take(2)
-    if not headers:
-        raise ValueError(f"{path} has no header")
-    header, *others = map(list, headers)
-    if others:
-        raise ValueError(f"the headers in {path} differ: {header} and {others[0]}")
+    files = CsvFiles.at(spark, path)
+    header = _only_header(files.headers() if files else _scan_for_headers(spark, path), path)
     unnamed = [key if key and i == 0 else f"unnamed_{i}" for i in range(len(header))]
     names = [normalize_name(name) if name else blank for name, blank in zip(header, unnamed)]
-    df = with_names(spark.read.csv(str(path), header=True, inferSchema=True, **reading), names)
+    records = _cut(files, bool(range_bytes), range_bytes)
+    if records is None:
+        df = spark.read.csv(str(path), header=True, inferSchema=True, **_READING)
+    else:
+        df = _parse(records, _infer_schema(records, len(names)))
+    df = with_names(df, names)
     return _tidy(
         with_sql(df, {c: f"bigint({quote(c)})" for c in columns_of_type(df, IntegralType)})
     )
 
 
+def _cut(files: CsvFiles | None, even_if_small: bool, range_bytes: int | None) -> DataFrame | None:
+    """The records of the files, or None if they are to be read whole."""
+    if not files or not (even_if_small or files.largest_bytes > task_bytes(files.files.sparkSession)):
+        return None
+    records = files.records(range_bytes)
+    if records is None:
+        log.warning("a CSV file departs from RFC 4180, so each file is read by a single task")
+    return records
+
+
+def _parse(records: DataFrame, schema: StructType, row_index: str | None = None) -> DataFrame:
+    types = ", ".join(f"c{i} {field.dataType.simpleString()}" for i, field in enumerate(schema))
+    # Behind a generator a record is parsed once. A filter would parse it again for each use.
+    values = F.inline(F.array(F.from_csv("record", types, _READING)))
+    if row_index:
+        return with_names(records.select("position", values), [row_index, *schema.names])
+    return with_names(records.select(values), schema.names)
+
+
+def _infer_schema(records: DataFrame, n_columns: int) -> StructType:
+    """Spark's own inference, which takes a column of records only through its JVM interface."""
+    spark = records.sparkSession
+    # The first record sets the number of columns, and empty fields fit every type.
+    blank = spark.range(1, numPartitions=1).select(F.lit(",".join(['""'] * n_columns)))
+    texts = blank.union(records.select("record")).toDF("value")
+    reader = spark.read.options(inferSchema=True, **_READING)._jreader
+    as_strings = getattr(texts._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(reader.csv(as_strings), spark).schema
+
+
+def _number_whole_files(rows: DataFrame, row_index: str) -> DataFrame:
+    place = free_name("_place", rows)
+    placed = with_sql(rows, {place: "struct(input_file_name(), monotonically_increasing_id())"})
+    return select_columns(number_rows(placed, [place], row_index, 0), [row_index, *rows.columns])
+
+
+def _require_header(files: CsvFiles, names: list[str]) -> None:
+    """Like Spark's own check, this ignores case."""
+    found, wanted = F.transform("header", F.lower), F.lit([name.lower() for name in names])
+    for file, header in files.headers().where(found != wanted).take(1):
+        raise ValueError(f"the header of {file} is {header}, but the schema has {names}")
+
+
+def _only_header(headers: DataFrame, path: str) -> list[str | None]:
+    found = [row.header for row in headers.select("header").distinct().take(2)]
+    if not found:
+        raise ValueError(f"{path} has no header")
+    if len(found) > 1:
+        raise ValueError(f"the headers in {path} differ: {found[0]} and {found[1]}")
+    return found[0]
+
+
+def _scan_for_headers(spark: SparkSession, path: str) -> DataFrame:
+    """For files that only Spark can open. It would rename blank and repeated names on its own."""
+    lines = spark.read.csv(str(path), header=False, **_READING).selectExpr(
+        "input_file_name() AS file", "array(*) AS line", "monotonically_increasing_id() AS at"
+    )
+    return lines.groupBy("file").agg(F.min_by("line", "at").alias("header"))
+
+
 def _tidy(df: DataFrame) -> DataFrame:
     return placeholder_to_null(nan_to_null(df), "")
