@@ -2,7 +2,16 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tabsift import workspace
-from tabsift.operators import components, dbscan, joins, neighbors, proximity, quantiles, splitting
+from tabsift.operators import (
+    box_index,
+    components,
+    dbscan,
+    joins,
+    neighbors,
+    proximity,
+    quantiles,
+    splitting,
+)
 from tabsift.session import build_session
 from tabsift.workspace import literal_frame
 from tests.odd_tables import write_odd_tables
@@ -67,6 +76,8 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(proximity, "LIGHT_CELL", 4)
     monkeypatch.setattr(proximity, "PAIRS_PER_KEY", 400)
     monkeypatch.setattr(dbscan, "SITE_PAIRS_PER_CELL_PAIR", 4)
+    monkeypatch.setattr(box_index, "BLOCK_ROWS", 64)
+    monkeypatch.setattr(box_index, "BOX_ROWS", 16)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
