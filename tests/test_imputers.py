@@ -3,7 +3,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from tabsift.operators import iterative_imputer
+from tabsift.operators import box_index, iterative_imputer
 from tabsift.operators.iterative_imputer import IterativeImputer
 from tabsift.operators.knn_imputer import KnnImputer
 from tests import plain
@@ -47,6 +47,16 @@ def test_knn_takes_many_features(frame):
     assert np.allclose(as_matrix(filled), plain.knn_impute(rows, rows, 3))
 
 
+def test_knn_where_nearly_every_row_has_gaps_of_its_own(frame, monkeypatch):
+    monkeypatch.setattr(box_index, "BLOCK_ROWS", 64)
+    rng = np.random.default_rng(13)
+    rows = with_gaps(rng.integers(9, size=(120, 14)), 0.3, rng)
+    df = numbered(frame, rows)
+    imputer = KnnImputer.fit(df, df.columns[1:], tie_break=["id"])
+    filled = imputer.transform(df.where("id < 20"))
+    assert np.allclose(as_matrix(filled), plain.knn_impute(rows[:20], rows, 3))
+
+
 def test_knn_with_no_gaps_or_no_donors(frame):
     df = frame("x int, none double", [(1, None), (2, None)])
     assert_rows(KnnImputer.fit(df, ["x", "none"]).transform(df), [(1.0, None), (2.0, None)])
