@@ -4,6 +4,8 @@ Equal rows become one weighted site, and sites are placed in grid cells so small
 a cell are within ``eps`` (Gan and Tao 2015). A cell that holds enough rows is therefore all core
 and all one cluster, without a single distance being measured. Only the sites of thin cells count
 their neighbours, and clusters are the connected components of cells instead of points.
+
+The cells around a site multiply with each feature, so beyond three ``box_dbscan`` takes over.
 """
 
 import math
@@ -20,7 +22,9 @@ from tabsift.functions.geometry import (
     squared_distance,
     squared_gap,
 )
-from tabsift.functions.sqltext import double, quote, quote_all
+from tabsift.functions.sqltext import array, double, quote, quote_all
+from tabsift.operators import box_dbscan
+from tabsift.operators.box_index import BoxIndex
 from tabsift.operators.columns import with_sql
 from tabsift.operators.components import connected_components
 from tabsift.operators.joins import lookup_join, union_all
@@ -60,12 +64,26 @@ def dbscan_sweep(
     rows = df.selectExpr("*", *coordinates(features, "_place")).dropna(subset=place)
     sites = rows.groupBy(*place).agg(F.expr("count(1)"), F.expr(f"min({quote(key)})"))
     sites = materialize(sites.toDF(*p, "weight", "first_key"))
-    steps = [partial(_label_sites, sites, space, eps, min_samples) for eps in radii]
+    label = partial(_label_sites, sites, space)
+    if len(features) > GRID_AXES:
+        points = sites.selectExpr(f"{array(p)} AS x", "weight", "first_key")
+        label = partial(_label_indexed_sites, BoxIndex.build(points, len(features)))
+    steps = [partial(label, eps, min_samples) for eps in radii]
     labels = union_all(concurrently(df.sparkSession, *steps))
     labelled = lookup_join(rows, labels.toDF(*place, "cluster_id", "point_kind", "eps"), place)
     return labelled.selectExpr(*quote_all(df.columns), "eps", "cluster_id", "point_kind")
 
 
+def _label_indexed_sites(index: BoxIndex, eps: float, min_samples: int) -> DataFrame:
+    """The same as ``_label_sites``, for any number of features."""
+    labels = box_dbscan.label_sites(index, eps, min_samples).selectExpr(
+        *[f"x[{i}] AS p{i}" for i in range(index.dimensions)],
+        f"coalesce(cluster_id, {NOISE}) AS cluster_id",
+        "IF(is_core, 'core', nvl2(cluster_id, 'border', 'noise')) AS point_kind",
+    )
+    return materialize(labels.withColumn("eps", F.lit(eps)))
+
+
 def _label_sites(sites: DataFrame, space: Space, eps: float, min_samples: int) -> DataFrame:
     """Each site's coordinates with ``cluster_id``, ``point_kind`` and ``eps``."""
     p, q = space.names("p"), space.names("q")

@@ -4,6 +4,8 @@ Equal queries are searched once, and of equal points only the ``k`` that can win
 search then looks within a radius by a grid join. A query that finds ``k`` points there is
 settled, since nothing outside can be closer; the others try again with a wider radius. Each
 radius is the widest that keeps the number of pairs proportional to the number of rows.
+
+A grid spans three features at most. With more, a ``BoxIndex`` is searched, which prunes on all.
 """
 
 import math
@@ -12,12 +14,14 @@ from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tabsift.functions.geometry import axes, coordinates
 from tabsift.functions.sqltext import array, double, quote
+from tabsift.operators.box_index import BoxIndex
 from tabsift.operators.joins import lookup_join, union_all
 from tabsift.operators.ordering import number_rows
-from tabsift.operators.proximity import CellJoin, Space, closest, first_per_group
+from tabsift.operators.proximity import GRID_AXES, CellJoin, Space, closest, first_per_group
 from tabsift.workspace import concurrently, materialize, reusable
 
 # One attempt may compare about this many pairs per row, wanted neighbour and probed cell, and
@@ -39,10 +43,15 @@ def nearest_neighbors(df: DataFrame, key: str, features: Sequence[str], k: int)
     Rank 1 is the row itself, and equal distances go by lower key. The key must be unique. Rows
     that lack a feature are left out.
     """
+    if k < 1:
+        raise ValueError(f"k must be at least 1, got {k}")
     rows = df.selectExpr(f"{quote(key)} AS _key", *coordinates(features, "q")).dropna()
     q = axes("q", len(features))
     points = rows.toDF("neighbor_id", *axes("p", len(features)))
-    found = nearest_points(rows.drop("_key"), points, len(features), k, ["neighbor_id"])
+    if len(features) > GRID_AXES:
+        found = _nearest_in_index(points, len(features), k)
+    else:
+        found = nearest_points(rows.drop("_key"), points, len(features), k, ["neighbor_id"])
     itself = "array(struct(0D AS squared_distance, _key AS neighbor_id))"
     others = f"slice(filter(neighbors, n -> n.neighbor_id != _key), 1, {k - 1})"
     ranks = f"posexplode(concat({itself}, {others}))"
@@ -61,11 +70,44 @@ def k_distance_curve(df: DataFrame, key: str, features: Sequence[str], k: int =
     The bend of this curve suggests a radius for density clustering.
     """
     neighbors = nearest_neighbors(df, key, features, k + 1)
-    distances = neighbors.where(f"neighbor_rank = {k + 1}").select("distance", quote(key))
+    return sorted_distances(neighbors.where(f"neighbor_rank = {k + 1}"), key)
+
+
+def sorted_distances(neighbors: DataFrame, key: str) -> DataFrame:
+    """Each row's ``distance`` with its ``curve_position`` from 0 in ascending order."""
+    distances = neighbors.select("distance", quote(key))
     numbered = number_rows(distances, ["distance", quote(key)], "curve_position", start=0)
     return numbered.select("curve_position", "distance")
 
 
+def elbow_distance(curve: DataFrame) -> float | None:
+    """The distance furthest below the line between the curve's ends; the earliest on a tie."""
+    n_points, first, last = curve.selectExpr("count(1)", "min(distance)", "max(distance)").first()
+    if n_points < 2:
+        return first
+    line = f"{double(last - first)} * (curve_position / {n_points - 1})"
+    return curve.selectExpr(f"min(struct(distance - {double(first)} - {line}, distance))").first()[0][1]
+
+
+def _nearest_in_index(points: DataFrame, dimensions: int, k: int) -> DataFrame:
+    """Each distinct place ``q0, q1, ...`` of the points with its ``k`` nearest as ``neighbors``."""
+    p = axes("p", dimensions)
+    opens = f"row_number() OVER (PARTITION BY {', '.join(p)} ORDER BY neighbor_id) = 1 AS asks"
+    kept = first_per_group(points, p, ["neighbor_id"], k)
+    kept = kept.selectExpr("neighbor_id", f"{array(p)} AS x", opens)
+    if isinstance(points.schema["neighbor_id"].dataType, IntegralType):
+        ranked = materialize(kept.selectExpr("*", "bigint(neighbor_id) AS id"))
+    else:
+        ranked = number_rows(kept, ["neighbor_id"], "id")
+    index = BoxIndex.build(ranked, dimensions)
+    queries = index.points.where("asks").selectExpr("id AS query", "x", "block")
+    listed = "sort_array(collect_list(struct(distance AS squared_distance, neighbor_id)))"
+    found = index.nearest(queries, k, ["neighbor_id"]).groupBy("query")
+    answered = queries.join(found.agg(F.expr(f"{listed} AS neighbors")), "query")
+    places = [f"x[{i}] AS q{i}" for i in range(dimensions)]
+    return materialize(answered.selectExpr(*places, "neighbors"))
+
+
 def nearest_points(
     queries: DataFrame,
     points: DataFrame,

@@ -1,17 +1,31 @@
 """Parcels on the map. Distances are Euclidean, in the stored millionths of a degree."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tabsift.operators import neighbors
-from tabsift.operators.dbscan import dbscan
+from tabsift.operators.dbscan import dbscan, dbscan_sweep
 from tabsift.operators.kmeans import DEFAULT_SEED, ScaledKMeans
+from tabsift.operators.missing import drop_null_rows
+from tabsift.operators.scaling import MinMaxScaler
 from tabsift.sources.outputs import JobOutput
 from tabsift.sources.tables import PARCELS, read_table
+from tabsift.workspace import materialize
 
 COORDINATES = ("latitude", "longitude")
 SCALED_NAMES = {
     "latitude": "latitude_scaled", "longitude": "longitude_scaled", "yearbuilt": "year_scaled"
 }
+HOME_FEATURES = (
+    *COORDINATES,
+    "yearbuilt",
+    "calculatedfinishedsquarefeet",
+    "lotsizesquarefeet",
+    "bathroomcnt",
+    "bedroomcnt",
+    "taxvaluedollarcnt",
+)
 
 
 def fit_parcel_clusters(parcels: DataFrame, k: int = 5, seed: int = DEFAULT_SEED) -> ScaledKMeans:
@@ -63,3 +77,39 @@ def k_distance_curve(spark: SparkSession, data_dir: str, k: int = 1) -> DataFram
     return neighbors.k_distance_curve(
         read_table(spark, data_dir, PARCELS), "parcelid", COORDINATES, k
     )
+
+
+def parcels_density_study(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    eps: float | None = None,
+    min_samples: int = 2 * len(HOME_FEATURES),
+) -> DataFrame:
+    """Group similar homes by density over place, age, size and value, and mark unusual ones as noise.
+
+    The eight features are scaled to the range from 0 to 1, and parcels that lack one are left out.
+    Each home is listed with its nearest other one, and those distances are written in ascending
+    order as ``k_distance_curve``. Unless ``eps`` is given, the radius is the next thousandth above
+    that curve's elbow. Also saves the ``scaler`` and the ``radius``.
+    """
+    output = JobOutput.open(spark, "parcels_density_study", out_dir)
+    parcels = read_table(spark, data_dir, PARCELS).select("parcelid", *HOME_FEATURES)
+    homes = drop_null_rows(parcels, HOME_FEATURES)
+    scaler = MinMaxScaler.fit(homes, HOME_FEATURES)
+    output.model("scaler", scaler)
+    points = materialize(scaler.transform(homes))
+
+    nearest = neighbors.nearest_neighbors(points, "parcelid", HOME_FEATURES, k=2)
+    nearest = materialize(nearest.where("neighbor_rank = 2").drop("neighbor_rank"))
+    curve = output.table("k_distance_curve", neighbors.sorted_distances(nearest, "parcelid"))
+    elbow = neighbors.elbow_distance(curve)
+    radius = _next_thousandth(elbow or 0.0) if eps is None else float(eps)
+    output.report("radius", elbow=elbow, eps=radius)
+
+    labelled = dbscan_sweep(points, "parcelid", HOME_FEATURES, [radius], min_samples)
+    return nearest.join(labelled.drop(*HOME_FEATURES), "parcelid")
+
+
+def _next_thousandth(value: float) -> float:
+    return next(n / 1000 for n in count(int(value * 1000)) if n / 1000 > value)
