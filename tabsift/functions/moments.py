@@ -23,6 +23,14 @@ def pooled_sql(samples: str) -> str:
     return f"aggregate({samples}, {NO_SAMPLE}, (a, b) -> IF(b.n = 0, a, IF(a.n = 0, b, {both})))"
 
 
+def pooled_alike_sql(sample: str) -> str:
+    """An aggregate that pools any number of samples of one size, without listing them."""
+    mean = f"{sample}.mean"
+    between = f"IF(min({mean}) < max({mean}), var_pop({mean}) * sum({sample}.n), 0D)"
+    squares = f"sum({sample}.squares) + {between}"
+    return f"struct(sum({sample}.n) AS n, avg({mean}) AS mean, {squares} AS squares)"
+
+
 def variance_sql(sample: str) -> str:
     """The sample variance; null under two values."""
     return f"IF({sample}.n > 1, {sample}.squares / ({sample}.n - 1), NULL)"

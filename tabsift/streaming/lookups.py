@@ -1,43 +1,74 @@
-"""Joining each batch of a stream to a large table that stands still."""
+"""Joining each batch of a stream to a large table that stands still, which is never shuffled."""
 
 import math
+import uuid
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabsift.operators.joins import lookup_join
-from tabsift.sources.cache import cached_table
-from tabsift.workspace import size_in_bytes
+from tabsift.functions.sqltext import as_column, quote, text
+from tabsift.sources import filesystem
+from tabsift.sources.cache import cached_path
+from tabsift.workspace import fits_broadcast, size_in_bytes
 
-BUCKET_BYTES = 64 * 2**20
-_MAX_BUCKETS = 16_384
+BUCKET_BYTES = 256 * 2**20
+# The keys of a batch with no more than this many also become a filter on the table.
+FEW_KEYS = 1_000
+_MAX_BUCKETS = 100_000
 
 
-class BucketedLookup:
-    """The needed rows and columns of a table, stored once in a folder per hash bucket of its key.
+class BucketedLookup(AbstractContextManager):
+    """The needed rows and columns of a table, stored once in Spark's buckets of its key.
 
-    A batch reads only the buckets that its keys fall in. The copy serves later runs as well, until
-    the files in ``sources`` change. A table that would make a single bucket is read as it is.
+    A batch is shuffled to the buckets, and each task streams its bucket past the batch's rows. A
+    batch of few keys reads only their buckets. The copy serves later runs as well, until the files
+    in ``sources`` change, and is in the catalog only within the ``with`` block. A table that is small
+    enough is broadcast instead.
     """
 
     def __init__(self, table: DataFrame, key: str, folder: str, sources: Sequence[str]) -> None:
-        self._key, self._table = key, table
+        self._spark, self._key, self._table = table.sparkSession, key, table
         self._n_buckets = min(math.ceil(size_in_bytes(table) / BUCKET_BYTES), _MAX_BUCKETS)
-        self._bucket = F.pmod(F.hash(key), F.lit(self._n_buckets))
-        if self._n_buckets > 1:
-            self._table = cached_table(
-                table.sparkSession,
-                f"{folder}/{self._n_buckets}_buckets",
-                lambda: table.withColumn("bucket", self._bucket).repartition("bucket"),
-                sources,
-                partition_by="bucket",
-            )
+        self._name = None if fits_broadcast(table) else f"tabsift_lookup_{uuid.uuid4().hex}"
+        if self._name:
+            copies = filesystem.full_uri(self._spark, f"{folder}/clustered_into_{self._n_buckets}")
+            self._register(cached_path(self._spark, copies, self._store, sources))
+            self._table = self._spark.table(self._name)
 
     def join(self, batch: DataFrame, how: str = "inner") -> DataFrame:
-        """The batch with the table's columns for each of its keys."""
-        needed = self._table
-        if self._n_buckets > 1:
-            touched = batch.agg(F.collect_set(self._bucket)).first()[0]
-            needed = needed.where(F.col("bucket").isin(touched)).drop("bucket")
-        return lookup_join(batch, needed, [self._key], how)
+        """The batch with the table's columns for each of its keys.
+
+        A key's rows all go to its bucket's task, so reduce the batch to few rows per key first.
+        """
+        if not self._name:
+            return batch.join(F.broadcast(self._table), self._key, how)
+        key, table = as_column(self._key), self._table
+        # Keys of another type would hash to other buckets.
+        batch = batch.withColumn(self._key, key.cast(table.schema[self._key].dataType))
+        some = [row[0] for row in batch.select(key).distinct().take(FEW_KEYS + 1)]
+        if len(some) <= FEW_KEYS:
+            table = table.where(key.isin(some))
+        aligned = batch.repartition(self._n_buckets, key)
+        return aligned.hint("shuffle_hash").join(table, self._key, how)
+
+    def __exit__(self, *_) -> None:
+        """Take the copy out of the catalog. As an external table it keeps its files."""
+        if self._name:
+            self._spark.sql(f"DROP TABLE IF EXISTS {self._name}")
+
+    def _store(self, path: str) -> None:
+        # With one task per bucket, each bucket is a single sorted file.
+        rows = self._table.repartition(self._n_buckets, as_column(self._key))
+        with self:
+            writer = rows.write.bucketBy(self._n_buckets, self._key).sortBy(self._key)
+            writer.saveAsTable(self._name, "parquet", path=path)
+
+    def _register(self, path: str) -> None:
+        key = quote(self._key)
+        self._spark.sql(
+            f"CREATE TABLE {self._name} ({self._table.schema.toNullable().toDDL()}) USING parquet "
+            f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self._n_buckets} BUCKETS "
+            f"LOCATION {text(path)}"
+        )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsift.functions.codes import look_up
-from tabsift.functions.moments import moments_sql, pooled_sql, variance_sql
+from tabsift.functions.moments import moments_sql, pooled_alike_sql, pooled_sql, variance_sql
 from tabsift.operators.joins import last_per_key
 from tabsift.plans.homes.extract import (
     COUNTIES,
@@ -45,15 +45,15 @@ def stream_home_sales_upsert(
         "parcelid", "fips", "taxvaluedollarcnt"
     )
     sources = [table_path(data_dir, name) for name in (PARCELS, LAND_USES)]
-    lookup = BucketedLookup(homes, "parcelid", output.path("homes"), sources)
     table = _latest_sales_table(spark, output.folder)
-
-    def take_in(sales: DataFrame, batch_id: int) -> None:
-        table.upsert(lookup.join(_last_per_parcel(sales)), batch_id)
-
     sales = dated_sales(read_stream(spark, data_dir, SALES, files_per_batch))
     sales = sales.selectExpr("parcelid", "transactiondate AS transaction_date", "logerror")
-    run_streams(output, interval, latest_sales=sales.writeStream.foreachBatch(take_in))
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(lookup.join(_last_per_parcel(batch)), batch_id)
+
+    with BucketedLookup(homes, "parcelid", output.path("homes"), sources) as lookup:
+        run_streams(output, interval, latest_sales=sales.writeStream.foreachBatch(take_in))
     return read_latest_sales(spark, output.folder)
 
 
@@ -72,24 +72,27 @@ def stream_monthly_county_error(
 ) -> DataFrame:
     """Track the number of sales and the estimation error per county and month as sales arrive.
 
-    Each batch is reduced to its moments, which are pooled with those in ``monthly_errors``.
+    A batch is reduced to moments per parcel and month before it meets the tax roll, so a much-sold
+    parcel weighs no more than another. They are then pooled with those in ``monthly_errors``.
     """
     output = JobOutput.open(spark, "stream_monthly_county_error", out_dir, resume=True)
     counties = read_table(spark, data_dir, PARCELS).select("parcelid", "fips")
     sources = [table_path(data_dir, PARCELS)]
-    lookup = BucketedLookup(counties, "parcelid", output.path("counties"), sources)
-    county = F.coalesce(look_up("fips", COUNTIES), F.lit("other")).alias("county")
+    county = F.coalesce(look_up("fips", COUNTIES), F.lit("other"))
     table = _monthly_errors_table(spark, output.folder)
+    sales = dated_sales(read_stream(spark, data_dir, SALES, files_per_batch))
 
-    def take_in(sales: DataFrame, batch_id: int) -> None:
-        months = lookup.join(sales, "left").groupBy(
-            county, F.expr("trunc(transactiondate, 'month') AS sale_month")
-        )
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        month = F.expr("trunc(transactiondate, 'month') AS sale_month")
         figures = F.expr("count(1) AS n_sales"), F.expr(f"{moments_sql('logerror')} AS errors")
-        table.upsert(months.agg(*figures), batch_id)
+        parcels = lookup.join(batch.groupBy("parcelid", month).agg(*figures), "left")
+        alike = parcels.groupBy(county.alias("county"), "sale_month", "errors.n").agg(
+            F.expr("sum(n_sales) AS n_sales"), F.expr(f"{pooled_alike_sql('errors')} AS errors")
+        )
+        table.upsert(_pool_months(alike), batch_id)
 
-    sales = dated_sales(read_stream(spark, data_dir, SALES, files_per_batch))
-    run_streams(output, interval, monthly_errors=sales.writeStream.foreachBatch(take_in))
+    with BucketedLookup(counties, "parcelid", output.path("counties"), sources) as lookup:
+        run_streams(output, interval, monthly_errors=sales.writeStream.foreachBatch(take_in))
     return read_monthly_errors(spark, output.folder)
 
 
@@ -113,7 +116,7 @@ def _last_per_parcel(sales: DataFrame) -> DataFrame:
 
 
 def _pool_months(months: DataFrame) -> DataFrame:
-    """One row per county and month, from at most one per stored part."""
+    """One row per county and month, from a few: one per stored part, or per size of sample."""
     return months.groupBy("county", "sale_month").agg(
         F.expr("sum(n_sales) AS n_sales"),
         F.expr(f"{pooled_sql('sort_array(collect_list(errors))')} AS errors"),

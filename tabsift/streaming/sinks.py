@@ -91,8 +91,12 @@ class CurrentTable:
         parts = self._parts()
         return self._merge(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
 
+    def last_batch(self) -> int | None:
+        """The id of the last complete batch, if there is one."""
+        return max((part.last for part in self._parts()), default=None)
+
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Merge in a batch's changes, which have one row per key."""
+        """Merge in a batch's changes, which among themselves need no merging."""
         parts = self._parts()
         if parts and batch_id <= parts[0].last:
             return

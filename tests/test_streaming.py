@@ -1,5 +1,6 @@
 import datetime
 import os
+import re
 import time
 from pathlib import Path
 
@@ -140,17 +141,45 @@ def test_many_short_runs_leave_few_parts_to_read(spark, frame, tmp_path):
     assert read | superseded == {path.name for path in tmp_path.iterdir()}
 
 
-def test_a_batch_reads_its_buckets_of_a_lookup_stored_once(spark, frame, tmp_path, monkeypatch):
-    monkeypatch.setattr(lookups, "BUCKET_BYTES", 2_000)
+def test_a_small_batch_reads_its_buckets_of_a_lookup_stored_once(
+    spark, frame, tmp_path, monkeypatch, as_if_large
+):
+    monkeypatch.setattr(lookups, "BUCKET_BYTES", 1_000)
     source = str(tmp_path / "source")
     spark.range(1_000).selectExpr("id", "-id AS value").write.parquet(source)
     for _ in range(2):
         table = spark.read.parquet(source)
-        lookup = lookups.BucketedLookup(table, "id", f"{tmp_path}/copy", [source])
-    joined = lookup.join(frame("id bigint", [7, 7, 5_000, None]), "left")
-    assert_rows(joined, [(7, -7), (7, -7), (5_000, None), (None, None)])
-    assert "PartitionFilters: [bucket" in plan_of(joined)
-    assert len(list(tmp_path.glob("copy/*/*"))) == 1 < len(list(tmp_path.glob("copy/*/*/bucket=*")))
+        with lookups.BucketedLookup(table, "id", f"{tmp_path}/a copy", [source]) as lookup:
+            joined = lookup.join(frame("id int", [7, 7, 5_000, None]), "left")
+            assert_rows(joined, [(7, -7), (7, -7), (5_000, None), (None, None)])
+            assert re.search(r"SelectedBucketsCount: [123] out of \d\d", plan_of(joined))
+    assert len(list(tmp_path.glob("a copy/*/*"))) == 1 and not spark.catalog.listTables()
+
+
+@pytest.mark.parametrize("name", ["stream_home_sales_upsert", "stream_monthly_county_error"])
+def test_no_batch_shuffles_the_parcels(spark, data_dir, monkeypatch, as_if_large, name):
+    plans, upsert = [], CurrentTable.upsert
+
+    def watched(table, changes, batch_id):
+        plans.append(changes._jdf.queryExecution().executedPlan().initialPlan())
+        upsert(table, changes, batch_id)
+
+    def reaches_buckets(step):
+        """Whether a step's rows come from the bucketed table with no join on the way."""
+        inputs = [step.children().apply(i) for i in range(step.children().size())]
+        if not inputs:
+            return "tabsift_lookup" in step.nodeName()
+        found = any([reaches_buckets(child) for child in inputs])
+        assert not (found and re.search("Exchange|Sort", step.nodeName()))
+        return found and "Join" not in step.nodeName()
+
+    monkeypatch.setattr(CurrentTable, "upsert", watched)
+    monkeypatch.setattr(lookups, "BUCKET_BYTES", 1_500)
+    monkeypatch.setattr(lookups, "FEW_KEYS", 10)
+    assert_matches_sql(jobs()[name](spark, data_dir), data_dir, duckdb_sql(name))
+    assert plans
+    for plan in plans:
+        assert "Bucketed: true" in plan.toString() and not reaches_buckets(plan)
 
 
 def test_one_stream_fills_the_clean_and_the_quarantine_table(spark, data_dir, tmp_path):
