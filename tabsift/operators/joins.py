@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from tabsift.functions.sqltext import quote, quote_all
 from tabsift.operators.columns import free_name, select_columns, with_sql
-from tabsift.workspace import fits_broadcast, is_small, shuffle_partitions, size_in_bytes
+from tabsift.workspace import (
+    fits_broadcast,
+    is_small,
+    materialize,
+    shuffle_partitions,
+    size_in_bytes,
+)
 
 # A key with more rows than this, and than an average task gets, is spread over several tasks.
 HOT_KEY_ROWS = 250_000
@@ -122,6 +128,17 @@ def latest_per_key(df: DataFrame, key: Sequence[str], time: str) -> DataFrame:
     return select_columns(lookup_join(df, latest, [*key, time], "left_semi"), df.columns)
 
 
+def without_superseded(df: DataFrame, key: Sequence[str], time: str) -> DataFrame:
+    """``latest_per_key`` for wide rows of which few are out of date, and none has a null time.
+
+    Only the keys with several times are joined back. While those are few, no row is shuffled.
+    """
+    latest, at = free_name("_latest", df), quote(time)
+    times = df.groupBy(*quote_all(key)).agg(F.expr(f"nullif(max({at}), min({at})) AS {latest}"))
+    marked = lookup_join(df, materialize(times.where(f"{latest} IS NOT NULL")), key, "left")
+    return select_columns(marked.where(f"{latest} IS NULL OR {at} = {latest}"), df.columns)
+
+
 def last_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Exactly one row per key: the greatest by ``order``, then by its other columns; nulls lose.
 

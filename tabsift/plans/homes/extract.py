@@ -60,9 +60,15 @@ def extract_home_sales(
 ) -> DataFrame:
     """``home_sales_extract`` for tables from any source, such as a database."""
     latest = latest_per_key(dated_sales(sales), ["parcelid"], "transactiondate")
-    latest = reusable(latest.where(F.col("transactiondate") <= LAST_SALE_DAY))
+    return with_homes(latest.where(F.col("transactiondate") <= LAST_SALE_DAY), parcels, code_tables)
+
+
+def with_homes(
+    sales: DataFrame, parcels: DataFrame, code_tables: Mapping[str, DataFrame]
+) -> DataFrame:
+    """The sales of located single-family homes, each after the home's attributes."""
     homes = located_single_family_homes(parcels, code_tables[LAND_USES])
-    sold = lookup_join(latest, homes, ["parcelid"])
+    sold = lookup_join(reusable(sales), homes, ["parcelid"])
     return describe_codes(
         sold.selectExpr(*parcels.columns, "logerror", "transactiondate"), code_tables.values()
     )
