@@ -21,6 +21,10 @@ from tabsift.workspace import materialize
 
 SMALLEST_DENSITY = 1e-12
 
+# Binning changes a kernel's height at z bandwidths by at most (z**2 - 1) / (8 * knots**2) of it.
+KNOTS_PER_BANDWIDTH = 64
+_KERNEL_REACH = 12
+
 
 def box_stats(df: DataFrame, by: Sequence[str], column: str, k: float = INNER_FENCE) -> DataFrame:
     """Per group: exact quartiles, whiskers, and the numbers of values beyond the whiskers.
@@ -44,28 +48,68 @@ def density_curve(
     """Per group, the Gaussian kernel density at ``n_points`` evenly spaced values.
 
     The bandwidth follows Scott's rule, and the curve reaches ``overhang`` bandwidths beyond the
-    extremes. A group without spread has no curve. Equal values are weighted, not repeated.
+    extremes. A group without spread has no curve. Equal values are weighted, not repeated; where
+    most values differ, use ``binned_density_curve``.
     """
     groups, values = quote_all(by), present_values(df, by, column)
-    shapes = values.groupBy(*groups).agg(
+    counts = values.groupBy(*groups, "value").agg(F.expr("count(1) AS weight"))
+    kernels = lookup_join(counts, _density_grids(values, by, n_points, overhang), by)
+    curve = _sum_kernels(with_sql(kernels, {"first": "0", "last": f"{n_points - 1}"}), by)
+    density = f"IF(density < {SMALLEST_DENSITY}, 0D, density)"
+    return with_sql(curve, {"density": density}).drop("n_values")
+
+
+def binned_density_curve(
+    df: DataFrame, by: Sequence[str], column: str, n_points: int = 100, overhang: float = 2.0
+) -> DataFrame:
+    """``density_curve`` with ``n_values``, for continuous columns, by linear binning (Wand 1994).
+
+    Each value is shared between the two nearest knots of a fine lattice, in an aggregate that repeats
+    no row. The occupied knots are then convolved with the kernel at the grid points near them. A
+    density is within 0.5% of the exact one, plus less than 1e-30 of one kernel's peak.
+    """
+    values = present_values(df, by, column)
+    grids = _density_grids(values, by, n_points, overhang)
+    at = f"(value - start) / bandwidth * {KNOTS_PER_BANDWIDTH}"
+    bins = (
+        with_sql(lookup_join(values, grids, by), {"at": at})
+        .groupBy(*quote_all(grids.columns), F.expr("floor(at) AS bin"))
+        .agg(F.expr("count(1) AS n"), F.expr("sum(at - floor(at)) AS upper"))
+    )
+    knots = bins.selectExpr("*", "stack(2, bin, n - upper, bin + 1, upper) AS (knot, weight)")
+    value = f"start + knot * bandwidth / {KNOTS_PER_BANDWIDTH}"
+    first, last = (f"(value {sign} {_KERNEL_REACH} * bandwidth - start) / step" for sign in "-+")
+    reach = {"first": f"greatest(ceil({first}), 0)", "last": f"least(floor({last}), {n_points - 1})"}
+    near = with_sql(with_sql(knots, {"value": value}), reach).where("first <= last")
+    # A weightless kernel gives the grid points that no value comes near their row.
+    weightless = {"value": "start", "weight": "0D", "first": "0", "last": f"{n_points - 1}"}
+    return _sum_kernels(near.unionByName(with_sql(grids, weightless), allowMissingColumns=True), by)
+
+
+def _density_grids(values: DataFrame, by: Sequence[str], n_points: int, overhang: float) -> DataFrame:
+    """For each group with a spread, its ``bandwidth`` and the ``start`` and ``step`` of its grid."""
+    shapes = values.groupBy(*quote_all(by)).agg(
         F.expr("count(1) AS n_values"),
         F.expr("min(value) AS low"),
         F.expr("max(value) AS high"),
         F.expr("stddev_samp(value) * pow(count(1), -0.2D) AS bandwidth"),
     )
-    counts = values.groupBy(*groups, "value").agg(F.expr("count(1) AS weight"))
     margin = f"{double(overhang)} * bandwidth"
-    step = f"(high - low + 2 * {margin}) / {n_points - 1}"
-    kernels = (
-        lookup_join(counts, materialize(shapes.where("low < high")), by)
-        .selectExpr("*", f"explode(sequence(0, {n_points - 1})) AS grid_index")
-        .selectExpr("*", f"low - {margin} + grid_index * ({step}) AS grid_value")
+    grid = f"low - {margin} AS start", f"(high - low + 2 * {margin}) / {n_points - 1} AS step"
+    return materialize(
+        shapes.where("low < high").selectExpr(*quote_all(by), "n_values", "bandwidth", *grid)
     )
+
+
+def _sum_kernels(kernels: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add up kernels of a ``weight`` at a ``value``, each at the grid points ``first`` to ``last``."""
+    points = kernels.selectExpr("*", "explode(sequence(int(first), int(last))) AS grid_index")
     height = "exp(-pow((grid_value - value) / bandwidth, 2) / 2) / (bandwidth * sqrt(2 * pi()))"
-    curve = kernels.groupBy(*groups, "grid_index", "grid_value", "bandwidth").agg(
-        F.expr(f"sum(weight / n_values * {height}) AS density")
+    return (
+        with_sql(points, {"grid_value": "start + grid_index * step"})
+        .groupBy(*quote_all(by), "grid_index", "n_values", "grid_value", "bandwidth")
+        .agg(F.expr(f"sum(weight / n_values * {height}) AS density"))
     )
-    return with_sql(curve, {"density": f"IF(density < {SMALLEST_DENSITY}, 0D, density)"})
 
 
 def mean_interval(

@@ -8,6 +8,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabsift.operators.bootstrap import bootstrap_means
+from tabsift.operators.charts import binned_density_curve
 from tabsift.operators.columns import rename_columns
 from tabsift.operators.histograms import auto_histogram
 from tabsift.operators.hypothesis import (
@@ -57,6 +59,26 @@ def county_pair_t_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return rename_columns(tests, {"group_a": "fips_a", "group_b": "fips_b"})
 
 
+def county_error_bootstrap(
+    spark: SparkSession,
+    data_dir: str,
+    n_resamples: int = 1_000,
+    confidence: float = 0.95,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Each county's mean error with a bootstrap interval, as the errors are far from normal."""
+    errors = _county_errors(spark, data_dir)
+    means = bootstrap_means(errors, ["fips"], "logerror", n_resamples, confidence, seed)
+    return rename_columns(means, {"n_values": "n_sales", "mean": "mean_error"})
+
+
+def county_error_density(spark: SparkSession, data_dir: str, n_points: int = 100) -> DataFrame:
+    """Each county's smooth density of the error, outliers included, to within half a percent."""
+    errors = materialize(_county_errors(spark, data_dir))
+    curves = binned_density_curve(errors, ["fips"], "logerror", n_points)
+    return curves.withColumnRenamed("n_values", "n_sales")
+
+
 def zip_error_t_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the zip areas whose mean error is significantly above or below the overall mean."""
     zips = read_table(spark, data_dir, PARCELS).where("regionidzip IS NOT NULL")
