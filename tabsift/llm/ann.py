@@ -9,6 +9,7 @@ Large partitions and crowds of queries are both cut into blocks, so a task's wor
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -19,7 +20,14 @@ from pyspark.sql import functions as F
 from tabsift.llm.partition_router import Router
 from tabsift.llm.rows import first_by_hash
 from tabsift.llm.tasks import Batches, map_arrays, map_batches, slices
-from tabsift.llm.vectors import as_matrix, comparable_vectors, directions, paired_products
+from tabsift.llm.vectors import (
+    as_matrix,
+    comparable_vectors,
+    directions,
+    of_length,
+    paired_products,
+)
+from tabsift.operators.joins import union_all
 from tabsift.workspace import materialize, shuffle_partitions
 
 BLOCK_ROWS = 8_192
@@ -36,11 +44,9 @@ class Probing(NamedTuple):
 
 @dataclass(frozen=True)
 class PartitionIndex:
-    """The router, all indexed ``rows`` as ``id``, ``vector`` and ``part``, and each part's size."""
+    """An index of its own for each length of vector, as only equally long ones can be compared."""
 
-    router: Router
-    rows: DataFrame
-    sizes: np.ndarray
+    by_length: dict[int, "_Partitions"]
 
     @classmethod
     def build(
@@ -51,13 +57,65 @@ class PartitionIndex:
         sample_size: int = 16_384,
         seed: int = 0,
     ) -> Self:
-        """Fit the router on at most ``sample_size`` rows, and index all rows.
+        """Fit a router on at most ``sample_size`` rows of each length, and index all rows.
 
         There are half the root of the row count as many partitions, but at most one per 32 sampled
-        rows. Rows with a null key or a vector that cannot be compared take no part.
+        rows. Rows with a null key or a null, zero or non-finite vector take no part. An empty table
+        gives an index that finds nothing, and other columns are not read.
         """
-        usable, n_rows, _ = comparable_vectors(rows, key, vector)
+        usable, lengths = comparable_vectors(rows, key, vector)
         usable = usable.where("id IS NOT NULL").withColumn("id", F.col("id").cast("long"))
+        build = partial(_Partitions.build, sample_size=sample_size, seed=seed)
+        return cls({size: build(of_length(usable, size), n) for size, n in lengths.items()})
+
+    @property
+    def rows(self) -> DataFrame:
+        """All indexed rows as ``id``, ``vector`` and ``part``."""
+        return union_all(own.rows for own in self.by_length.values())
+
+    @property
+    def sizes(self) -> np.ndarray:
+        """The number of rows in each partition."""
+        return np.concatenate([own.sizes for own in self.by_length.values()])
+
+    def tune(
+        self, queries: DataFrame, k: int, recall: float = 0.95, sample_size: int = 512
+    ) -> Probing:
+        """The fewest probes that reach the recall for a sample of the queries, against all rows.
+
+        The recall reported is that of a second sample, if there are queries enough for one.
+        """
+        tuned = [
+            own.tune(of_length(queries, length), k, recall, sample_size)
+            for length, own in self.by_length.items()
+        ]
+        return Probing(max(it.probes for it in tuned), min(it.recall for it in tuned))
+
+    def search(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
+        """``query_id``, ``rank``, ``id`` and ``score`` of each query's ``k`` best rows found.
+
+        Queries have an ``id`` and a ``vector``, like ``rows``; of several with one id, the least
+        vector is taken. Rows with a query's own id are passed over, ties go to the smaller id, and a
+        repeated row takes a rank each time. A query visits further partitions if its first
+        ``probes`` hold too few rows.
+        """
+        distinct = queries.groupBy(F.col("id").cast("long")).agg(F.min("vector").alias("vector"))
+        return union_all(
+            own.search(of_length(distinct, length), k, probes)
+            for length, own in self.by_length.items()
+        )
+
+
+@dataclass(frozen=True)
+class _Partitions:
+    """For vectors of one length: the router, the ``rows`` with their ``part``, and each part's size."""
+
+    router: Router
+    rows: DataFrame
+    sizes: np.ndarray
+
+    @classmethod
+    def build(cls, usable: DataFrame, n_rows: int, sample_size: int, seed: int) -> Self:
         sample = _sample(usable, sample_size, seed)["vector"]
         units = directions(as_matrix(sample)) if len(sample) else np.ones((1, 1))
         router = Router.fit(units, max(min(math.isqrt(n_rows) // 2, len(units) // 32), 1), seed)
@@ -69,11 +127,8 @@ class PartitionIndex:
         placed = materialize(placed)
         return cls(router, placed, _count_by_part(placed, router.n_parts))
 
-    def tune(
-        self, queries: DataFrame, k: int, recall: float = 0.95, sample_size: int = 512
-    ) -> Probing:
-        """The fewest probes that reach the recall for a sample of the queries, against all rows."""
-        sample = _sample(queries.select("id", "vector"), sample_size)
+    def tune(self, queries: DataFrame, k: int, recall: float, sample_size: int) -> Probing:
+        sample = _sample(queries.select("id", "vector"), 2 * sample_size)
         if not sample.num_rows:
             return Probing(1, 1.0)
 
@@ -90,18 +145,14 @@ class PartitionIndex:
             return Probing(1, 1.0)
         turns = np.argsort(self.router.ranking(directions(as_matrix(sample["vector"]))), axis=1)
         row_of = {query: row for row, query in enumerate(sample["id"].to_pylist())}
-        needed = turns[[row_of[query] for query in truth["query_id"].to_pylist()], truth["part"]]
-        recalls = np.cumsum(np.bincount(needed)) / len(needed)
-        enough = int(np.argmax(recalls >= recall))
-        return Probing(enough + 1, float(recalls[enough]))
+        asker = np.array([row_of[query] for query in truth["query_id"].to_pylist()])
+        needed, is_spare = turns[asker, truth["part"]], asker >= sample_size
+        chosen_on = needed if is_spare.all() else needed[~is_spare]
+        probes = int(np.argmax(np.cumsum(np.bincount(chosen_on)) / len(chosen_on) >= recall)) + 1
+        measured_on = needed[is_spare] if is_spare.any() else needed
+        return Probing(probes, float(np.mean(measured_on < probes)))
 
     def search(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
-        """``query_id``, ``rank``, ``id`` and ``score`` of each query's ``k`` best rows found.
-
-        Queries have an ``id`` and a ``vector``, like ``rows``; of several with one id, the least
-        vector is taken. Rows with a query's own id are passed over, and ties go to the smaller id.
-        A query visits further partitions if its first ``probes`` hold too few rows.
-        """
         router, sizes = self.router, self.sizes
 
         def route(vectors: pa.Array) -> pa.Array:
@@ -112,9 +163,8 @@ class PartitionIndex:
             offsets = np.r_[0, visited.sum(axis=1).cumsum()].astype(np.int32)
             return pa.ListArray.from_arrays(offsets, ranking[visited].astype(np.int32))
 
-        distinct = queries.groupBy(F.col("id").cast("long")).agg(F.min("vector").alias("vector"))
         parts = map_arrays(F.col("vector"), lambda: route, "array<int>")
-        routed = materialize(distinct.withColumn("parts", parts))
+        routed = materialize(queries.withColumn("parts", parts))
         visits = routed.select("id", "vector", F.explode("parts").alias("part"))
         blocks = {
             "row_block": _blocks_of_part(sizes),

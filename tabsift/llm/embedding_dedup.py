@@ -21,12 +21,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsift.functions.sqltext import as_column
-from tabsift.llm.groups import local_roots, smallest_reachable_ids
+from tabsift.llm.groups import smallest_reachable_ids
 from tabsift.llm.lattice import LatticeHash
 from tabsift.llm.rows import look_up, row_key
 from tabsift.llm.tasks import Batches, as_lists, map_arrays, map_batches, sorted_groups
-from tabsift.llm.vectors import as_matrix, comparable_vectors, directions, paired_products
-from tabsift.operators.joins import lookup_join
+from tabsift.llm.vectors import (
+    as_matrix,
+    comparable_vectors,
+    directions,
+    of_length,
+    paired_products,
+)
+from tabsift.operators.box_tree import local_roots
+from tabsift.operators.joins import lookup_join, union_all
 from tabsift.workspace import materialize, shuffle_partitions
 
 SLICE_ROWS = 512
@@ -50,21 +57,26 @@ def near_duplicate_vectors(
     """One row per row: the key, ``n_links``, the least key reachable and whether that is its own.
 
     No pair below ``min_cosine`` is linked. One just at it is found with the probability ``recall``,
-    and closer ones almost surely. Vectors that cannot be compared link with nothing. Repeated rows
-    link with each other. A null key names no component, and its row is not ``kept``.
+    and closer ones almost surely. Vectors link only with those of their own length, and null, zero
+    and non-finite ones with nothing. Repeated rows link with each other. A null key names no
+    component, and its row is not ``kept``. An empty table gives no rows; other columns are not read.
     """
     if not (0 < min_cosine < 1 and 0 < recall < 1):
         raise ValueError("min_cosine and recall must lie between 0 and 1")
-    usable, n_rows, dimension = comparable_vectors(rows, key, vector)
+    usable, lengths = comparable_vectors(rows, key, vector)
     nodes = materialize(
         usable.groupBy("vector")
         .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
         .withColumn("key", row_key("vector", F.size("vector")))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    hashing = LatticeHash.tuned(n_rows, min_cosine, recall, seed)
-    found = materialize(_Linker(hashing, hashing.projection(dimension), min_cosine).links(nodes))
 
+    def links_among(length: int) -> DataFrame:
+        hashing = LatticeHash.tuned(lengths[length], min_cosine, recall, seed)
+        linker = _Linker(hashing, hashing.projection(length), min_cosine)
+        return materialize(linker.links(of_length(nodes, length)))
+
+    found = union_all(map(links_among, lengths))
     links = found.selectExpr("node AS a", "root AS b").where("a != b")
     counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     per_vector = (

@@ -1,6 +1,5 @@
 """From links between rows to groups of near duplicates."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,21 +8,6 @@ from tabsift.operators.joins import lookup_join
 from tabsift.workspace import materialize
 
 
-def local_roots(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each node, the lowest one that the links ``(a[i], b[i])`` connect it to.
-
-    A task passes on one link per node, to this root, in place of all the pairs that it found.
-    """
-    root = np.arange(n_nodes)
-    while len(a):
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while (root[root] != root).any():
-            root = root[root]
-        a, b = root[a], root[b]
-        a, b = a[a != b], b[a != b]
-    return root
-
-
 def smallest_reachable_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Each linked ``node`` with the least ``first_id`` in its component, as ``component_id``."""
     linked = materialize(connected_components(links).join(nodes.select("node", "first_id"), "node"))

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tabsift.functions.sqltext import as_column
-from tabsift.llm.groups import local_roots, smallest_reachable_ids
+from tabsift.llm.groups import smallest_reachable_ids
 from tabsift.llm.rows import look_up, row_key, text_of, unused_name
 from tabsift.llm.tasks import Batches, map_batches, map_values
+from tabsift.operators.box_tree import local_roots
 from tabsift.operators.joins import lookup_join, union_all
 from tabsift.workspace import materialize
 

@@ -11,16 +11,19 @@ _USABLE = """exists(vector, x -> x != 0)
     AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
 
 
-def comparable_vectors(rows: DataFrame, key: str, vector: str) -> tuple[DataFrame, int, int]:
-    """The rows that can be compared as ``id`` and ``vector``, their number and their dimension.
+def comparable_vectors(rows: DataFrame, key: str, vector: str) -> tuple[DataFrame, dict[int, int]]:
+    """The rows that can be compared as ``id`` and ``vector``, and how many have each length.
 
-    Left out are vectors that are null or zero, that hold a null or non-finite component, or whose
-    length is not the most common one.
+    Left out are vectors that are null or zero, or that hold a null or non-finite component. A vector
+    can be compared only with those of its own length. A table without any has 0 rows of length 1.
     """
     usable = rows.select(as_column(key), as_column(vector)).toDF("id", "vector").where(_USABLE)
-    lengths = usable.groupBy(F.size("vector").alias("dimension")).count()
-    dimension, n_rows = lengths.orderBy(F.desc("count"), F.desc("dimension")).first() or (1, 0)
-    return usable.where(F.size("vector") == dimension), n_rows, dimension
+    return usable, dict(sorted(usable.groupBy(F.size("vector")).count().collect())) or {1: 0}
+
+
+def of_length(rows: DataFrame, length: int) -> DataFrame:
+    """The rows whose ``vector`` has that many components."""
+    return rows.where(F.size("vector") == length)
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -72,6 +72,14 @@ def test_odd_rows_and_ties(frame):
     assert_rows(found, [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -1.0)])
 
 
+def test_each_length_of_vector_is_searched_on_its_own(frame):
+    rows = [(20, [1.0, 2.0]), (21, [1.0, 2.0]), *[(i, [1.0, 0.0, i]) for i in range(3)]]
+    index = PartitionIndex.build(frame(VECTORS, rows))
+    queries = index.rows.where("id % 20 = 0")
+    found = index.search(queries, 20, index.tune(queries, 20).probes)
+    assert_rows(found, [(0, 1, 1, 1.0), (0, 2, 2, 1.0), (20, 1, 21, 5.0)])
+
+
 def test_a_query_among_its_copies_gets_the_smallest_ids(frame, clustered):
     vectors = np.vstack([clustered[:400], np.tile(2 * clustered[0], (200, 1))])
     index = PartitionIndex.build(frame(VECTORS, list(enumerate(vectors.tolist()))))

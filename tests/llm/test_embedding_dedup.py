@@ -83,6 +83,13 @@ def test_odd_rows(frame):
     assert near_duplicate_vectors(df.limit(0)).isEmpty()
 
 
+def test_vectors_of_a_rarer_length_link_with_each_other(frame):
+    vectors = [[1.0, 2.0], [1.0, 2.0], [1.0, 2.1], *np.eye(4).tolist()]
+    expected = [(0, 2, 0, True), (1, 2, 0, False), (2, 2, 0, False)]
+    expected += [(key, 0, key, True) for key in range(3, 7)]
+    assert_rows(near_duplicate_vectors(frame(VECTORS, list(enumerate(vectors)))), expected)
+
+
 def test_the_sample_equals_brute_force(spark, data_dir):
     vectors = np.stack(read_pandas(data_dir, "embeddings").sort_values("vec_id").embedding)
     assert_rows(embedding_groups(spark, data_dir), by_brute_force(vectors.astype(float)))
