@@ -6,7 +6,8 @@ way to reach a cut is the cheapest cut at most one length back: a sliding minimu
 monotone queue yields in constant time.
 
 Spark deals the documents out in ranges of keys that hold equally much text, and each task tokenises
-and packs its range in runs of bounded size.
+its range and plans a bounded stretch of it at a time. A plan's last sequences stay open, and are
+planned again with what follows.
 """
 
 from collections import deque
@@ -16,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +33,9 @@ _FULL_WIDTH_STOPS = tuple(mark.encode() for mark in "。！？")
 _CLOSERS = b"\"')]"
 _SEQUENCES_PER_TASK = 2**32
 
+PLANNED_SEQUENCES = 1_024
+_OPEN_SEQUENCES = 8
+
 
 @dataclass(frozen=True)
 class Packer:
@@ -55,19 +60,17 @@ class Packer:
         ``start``, ``length`` and ``doc_tokens`` place a piece in its document, and ``sequence_id``
         and ``offset`` in its sequence. Sequence ids rise with the keys, with gaps between tasks.
         Every row is packed, repeated ones too; null keys come first, and a null or empty text is
-        just the end id. Every run gives the same pieces, and unless whole rows repeat, it does so
-        however the documents are ordered and partitioned.
+        just the end id. Texts of any length are packed whole, an empty table gives no pieces, and
+        other columns are not read. Every run gives the same pieces, whatever the size of Arrow's
+        batches and, unless whole rows repeat, however the documents are ordered and partitioned.
         """
 
         def pack_range(batches: Batches) -> Iterator[dict]:
             vocabulary = tokenizer.vocabulary()
-            sentences = _sentences(vocabulary)
-            next_id = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
-            for run in (run for batch in batches for run in slices(batch, BATCH_BYTES)):
-                encoded = vocabulary.encode(run["text"])
-                pieces = self._pieces(run["key"], encoded, sentences, next_id)
-                next_id = pieces["sequence_id"][-1] + 1
-                yield pieces
+            runs = (run for batch in batches for run in slices(batch, BATCH_BYTES))
+            encoded = ({"key": run["key"], "ids": vocabulary.encode(run["text"])} for run in runs)
+            first_id = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
+            return self._plan(map(pa.table, encoded), _sentences(vocabulary), first_id)
 
         rows = docs.select(
             as_column(key).alias("key"),
@@ -93,21 +96,42 @@ class Packer:
         fits = F.bit_count("n_tokens") == 1
         return whole.withColumn("ids", F.when(fits, F.col("ids")).otherwise(padded))
 
-    def _pieces(
-        self, keys: pa.Array, encoded: pa.ListArray, sentences: "_Sentences", first_id: int
-    ) -> dict:
-        ids, text_ends = encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:]
+    def _plan(self, runs: Iterator[pa.Table], sentences: "_Sentences", next_id: int) -> Iterator[dict]:
+        """Where a stretch ends follows from the documents alone, not from the runs they come in."""
+        held, n_packed = None, 0
+        for run in runs:
+            held = run if held is None else pa.concat_tables([held, run])
+            while True:
+                ends = np.cumsum(pc.list_value_length(held["ids"])) - n_packed
+                n_docs = np.searchsorted(ends, PLANNED_SEQUENCES * self.length) + 1
+                if n_docs >= len(held):
+                    break
+                pieces = self._pieces(held[:n_docs], n_packed, sentences, next_id)
+                next_id = pieces["sequence_id"][-1] + 1 - _OPEN_SEQUENCES
+                n_final = np.searchsorted(pieces["sequence_id"], next_id)
+                yield {name: values[:n_final] for name, values in pieces.items()}
+                held, n_packed = held[pieces["row"][n_final] :], pieces["start"][n_final]
+        if held is not None:
+            yield self._pieces(held, n_packed, sentences, next_id)
+
+    def _pieces(self, docs: pa.Table, n_packed: int, sentences: "_Sentences", first_id: int) -> dict:
+        """The pieces of some documents, but for the first one's first ``n_packed`` ids."""
+        keys, encoded = (column.combine_chunks() for column in docs.columns)
+        ids, text_ends = encoded.flatten().to_numpy(), np.cumsum(encoded.value_lengths())
         sentence_ends = sentences.ends(ids)
         sentence_ends += np.searchsorted(text_ends, sentence_ends, "right")
         ids = np.insert(ids.view("<u4"), text_ends, self.end_id)
         bounds = np.r_[0, text_ends + np.arange(1, len(keys) + 1)]
 
         places, penalties = self._possible_cuts(bounds, sentence_ends)
+        ahead = places > n_packed
+        places, penalties = np.r_[n_packed, places[ahead]], np.r_[0, penalties[ahead]]
         cuts = np.array(cheapest_cuts(places.tolist(), penalties.tolist(), self.length))
-        edges = np.union1d(bounds, cuts)
+        edges = np.union1d(bounds[1:], cuts)
         doc, sequence = (np.searchsorted(at, edges[:-1], "right") - 1 for at in (bounds, cuts))
         buffers = [None, pa.py_buffer((4 * edges).astype(np.int32)), pa.py_buffer(ids)]
         return {
+            "row": doc,
             "key": keys.take(doc),
             "start": edges[:-1] - bounds[doc],
             "length": np.diff(edges),

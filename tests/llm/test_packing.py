@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from tabsift.llm import packing
 from tabsift.llm.jobs import load_tokenizer, packed_pieces
 from tabsift.llm.packing import Packer, cheapest_cuts
 
@@ -67,6 +68,23 @@ def test_the_pieces_do_not_depend_on_the_partitioning(numbered, tokenizer):
     assert (first.sequence_id.diff() > 1).sum() == len(" ".join(texts)) // packer.range_bytes
 
 
+def test_the_pieces_do_not_depend_on_the_batch_size(spark, numbered, tokenizer, library):
+    texts = [f"Sentence number {n} ends here. " * (n % 23) for n in range(1_500)]
+    setting, results = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+    for rows in ("7", "10000"):
+        spark.conf.set(setting, rows)
+        try:
+            results.append(in_order(Packer(length=32).pack(numbered(texts), tokenizer), 32))
+        finally:
+            spark.conf.unset(setting)
+    small, large = results
+    assert small.values.tolist() == large.values.tolist()
+    assert small.sequence_id.nunique() > 3 * packing.PLANNED_SEQUENCES
+    expected = [token for text in texts for token in [*library.encode(text).ids, 0]]
+    assert np.frombuffer(b"".join(small.ids), "<u4").tolist() == expected
+    assert (small.groupby("doc_id").length.cumsum() == small.start + small.length).all()
+
+
 def test_cuts_fall_between_sentences(numbered, tokenizer, library):
     texts = [f"It costs 3.5 of {n} coins. Is it so? " * n + "Yes." for n in range(30)]
     pieces = in_order(Packer(length=128).pack(numbered(texts), tokenizer), 128)
