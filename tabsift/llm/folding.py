@@ -2,7 +2,8 @@
 
 Two disguises are ambiguous: a stroke may be an i or an l, and an accent may be a decoration or make
 another word. Folding keeps both. They are levelled in a text's skeleton, which is what is searched,
-and a hit there is checked against the folded text.
+and a hit there is checked against the folded text. A sign such as ``@`` may be a letter or part two
+words, so a text that has one is searched under both readings.
 """
 
 import re
@@ -39,9 +40,13 @@ LOOK_ALIKES = {
 
 _STROKE = "1"
 _LETTER_OF = {twin: letter for letter, twins in LOOK_ALIKES.items() for twin in twins}
-# These signs are letters inside a word and punctuation anywhere else.
+# These signs may be letters or punctuation.
 _INNER_SIGNS = {"@": "a", "!": _STROKE, "|": _STROKE}
 _INNER_SIGN = re.compile(r"[@!|](?<=\w.)(?=\w)")
+_AS_LETTERS, _AS_SPACES = str.maketrans(_INNER_SIGNS), str.maketrans(dict.fromkeys(_INNER_SIGNS, " "))
+_MERE_SEPARATOR = re.compile(r"[.@|](?:(?<=\.)(?=\w)|(?<![\w$€].)(?<!\.)(?![\w$€]))")
+_SENTENCE_END = re.compile(r"[.!?。](?:(?<=。)|(?![\w$€]))")
+WORD_EDGES = " " + "".join(_INNER_SIGNS)
 _LOOSE_ACCENTS, _VARIATION_SELECTORS = range(0x300, 0x370), range(0xFE00, 0xFE10)
 
 
@@ -52,6 +57,19 @@ def folded_words(text: str) -> list[str]:
     return unicodedata.normalize("NFKC", text).translate(_FOLDED).split()
 
 
+def searchable(text: str) -> str:
+    """The folded words between single spaces, with their signs, and a ``.`` after each sentence."""
+    text = _MERE_SEPARATOR.sub(" ", unicodedata.normalize("NFKC", text))
+    return f" {' '.join(_SENTENCE_END.sub(' . ', text).translate(_SEARCHABLE).split())} "
+
+
+def readings(text: str) -> list[str]:
+    """A searchable text with its signs as letters and as spaces, or just itself if it has none."""
+    if any(sign in text for sign in _INNER_SIGNS):
+        return [text.translate(_AS_LETTERS), text.translate(_AS_SPACES)]
+    return [text]
+
+
 def skeleton(folded: str) -> str:
     """The folded text, letter for letter, without accents and with a stroke for each i and l."""
     return folded.translate(_SKELETON)
@@ -93,4 +111,5 @@ def _unaccented(character: str) -> str:
 
 
 _FOLDED = _Translation(_fold)
+_SEARCHABLE = _Translation(lambda it: it if it in f".{WORD_EDGES}" else _fold(it))
 _SKELETON = _Translation(lambda character: re.sub("[il]", _STROKE, _unaccented(character)))

@@ -5,9 +5,9 @@ divided by its length. Scoring needs no shuffle. The lexicon can be written by h
 from labelled documents in any language.
 """
 
-import heapq
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from typing import Self
 
@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsift.functions.sqltext import as_column
-from tabsift.llm.folding import folded_words, skeleton, spells
+from tabsift.llm.folding import WORD_EDGES, folded_words, readings, searchable, skeleton, spells
 from tabsift.llm.rows import first_by_hash, text_of
+from tabsift.llm.simhash import near_duplicate_groups
 from tabsift.llm.tasks import map_values
 from tabsift.sources.models import Storable
 from tabsift.workspace import materialize
@@ -38,6 +39,7 @@ ENGLISH_EXCEPTIONS = [
 # Every text counts as this much longer, so that a very short one is not all one word.
 _EXTRA_WORDS = 20
 _STEM_LENGTHS = (5, 8)
+_NEAR_COPY_BITS = 6
 # How many times likelier in toxic text a term must be to be learned, and to get the weight 1.
 _LEAST_RATIO, _FULL_RATIO = 20.0, 400.0
 
@@ -53,13 +55,17 @@ class Lexicon(Storable):
     def assess(self, text: Column | str) -> Column:
         """A struct of the whole text's ``score`` in [0, 1), its ``density`` and ``n_matches``.
 
-        A null or empty text scores 0. Of terms that begin at the same word, the heaviest counts.
+        A null or empty text scores 0. Of terms that begin at the same word, the heaviest counts. No
+        term or exception reaches across the end of a sentence.
         """
         returns = "struct<score: double, density: double, n_matches: int>"
         return map_values(text_of(text), lambda: _Matcher(self).assess, returns)
 
     def drop_toxic(self, docs: DataFrame, text: str = "text", limit: float = 0.5) -> DataFrame:
-        """The rows that score below the limit, repeated ones included, with their columns as is."""
+        """The rows that score below the limit, repeated ones included; none of an empty table.
+
+        All columns stay as they are, whatever their names.
+        """
         return docs.where(self.assess(text)["score"] < limit)
 
     def fit(
@@ -70,20 +76,19 @@ class Lexicon(Storable):
         text: str = "text",
         label: str = "toxic",
         examples_per_class: int = 20_000,
-        max_terms: int = 20_000,
     ) -> Self:
         """This lexicon plus the words and stems that mark label 1, with a fitted midpoint.
 
         It learns from at most ``examples_per_class`` documents of each label, chosen by a hash of
-        the key. Null keys and labels are ignored, repeated rows count once, and a key with both
-        labels is toxic. Without examples of both labels the lexicon comes back unchanged.
+        the key. Null keys and labels are ignored, copies and near copies count once, and a key with
+        both labels is toxic. Without examples of both labels the lexicon comes back unchanged.
         """
         examples = _examples(
             docs.select(as_column(key).alias("key"), text_of(text).alias("text")),
             labels.select(as_column(key).alias("key"), as_column(label).alias("label")),
             examples_per_class,
         )
-        learned = _telling_terms(examples, max_terms)
+        learned = _telling_terms(examples)
         if learned is None:
             return self
         lexicon = replace(self, terms=self.terms | learned)
@@ -92,61 +97,65 @@ class Lexicon(Storable):
 
 
 class _Matcher:
-    """One automaton over all terms and exceptions. A space before and after marks word ends."""
+    """One automaton over all terms and exceptions, the latter with the weight None."""
 
     def __init__(self, lexicon: Lexicon) -> None:
         entries = defaultdict(list)
         for phrase, weight in [*lexicon.terms.items(), *dict.fromkeys(lexicon.exceptions).items()]:
-            if words := folded_words(phrase):
-                spelled = " " + " ".join(words) + ("" if phrase.endswith("*") else " ")
-                entries[skeleton(spelled)].append((spelled, weight))
+            if spelled := " ".join(folded_words(phrase)):
+                entries[skeleton(spelled)].append((spelled, phrase.endswith("*"), weight))
         self._automaton, self._midpoint = ahocorasick.Automaton(), lexicon.midpoint
         for pattern, spellings in entries.items():
             self._automaton.add_word(pattern, spellings)
         self._automaton.make_automaton()
 
     def assess(self, text: str) -> tuple[float, float, int]:
-        words = folded_words(text)
-        weights = self._weights(f" {' '.join(words)} ") if len(self._automaton) else []
-        density = sum(weights) / (len(words) + _EXTRA_WORDS)
+        folded = searchable(text)
+        weights = self._weights(folded) if len(self._automaton) else []
+        n_words = len(folded.split()) - folded.count(".")
+        density = sum(weights) / (n_words + _EXTRA_WORDS)
         return density**2 / (density**2 + self._midpoint**2), density, len(weights)
 
     def _weights(self, folded: str) -> list[float]:
         matches, excused = [], bytearray(len(folded))
-        for last, spellings in self._automaton.iter(skeleton(folded)):
-            for spelled, weight in spellings:
-                span = slice(last + 1 - len(spelled), last + 1)
-                if not spells(folded[span], spelled):
-                    continue
-                if weight is None:
-                    excused[span] = b"\1" * len(spelled)
-                else:
-                    matches.append((span, weight))
+        for start, end, weight in self._matches(folded):
+            if weight is None:
+                excused[start:end] = b"\1" * (end - start)
+            else:
+                matches.append((start, end, weight))
         heaviest = defaultdict(float)
-        for span, weight in matches:
-            if not all(excused[span]):
-                heaviest[span.start] = max(heaviest[span.start], weight)
+        for start, end, weight in matches:
+            if not all(excused[start:end]):
+                heaviest[start] = max(heaviest[start], weight)
         return list(heaviest.values())
 
+    def _matches(self, folded: str) -> Iterator[tuple[int, int, float | None]]:
+        for reading in readings(folded):
+            for last, spellings in self._automaton.iter(skeleton(reading)):
+                for spelled, is_stem, weight in spellings:
+                    start, end = last + 1 - len(spelled), last + 1
+                    begins, ends = folded[start - 1] in WORD_EDGES, folded[end] in WORD_EDGES
+                    if begins and (ends or is_stem) and spells(reading[start:end], spelled):
+                        yield start, end, weight
 
-def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
-    """The sample's folded texts. Near copies, which share their longest words, count once."""
-
-    def fold(text: str) -> tuple[str, str]:
-        words = folded_words(text)
-        return " ".join(heapq.nlargest(3, dict.fromkeys(words), key=len)), " ".join(words)
 
+def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
+    """The sample's folded texts, with one per label for each group of near copies."""
     known = materialize(labels.dropna().groupBy("key").agg(F.expr("max(int(label)) = 1 AS toxic")))
     toxic, clean = (
         first_by_hash(known.where(wanted), F.xxhash64("key"), per_class)
         for wanted in ("toxic", "NOT toxic")
     )
-    folded = map_values(F.col("text"), lambda: fold, "struct<family: string, text: string>")
-    sample = docs.join(F.broadcast(toxic.union(clean)), "key").select("toxic", folded.alias("it"))
-    return materialize(sample.groupBy("toxic", "it.family").agg(F.max("it.text").alias("text")))
+    sample = docs.join(F.broadcast(toxic.union(clean)), "key").select("toxic", "text").distinct()
+    folded = map_values(F.col("text"), lambda: lambda text: " ".join(folded_words(text)), "string")
+    numbered = sample.withColumn("id", F.xxhash64("toxic", "text"))
+    sample = materialize(numbered.withColumn("text", folded))
+    groups = near_duplicate_groups(sample, "id", max_distance=_NEAR_COPY_BITS)
+    firsts = groups.join(sample, "id").groupBy("toxic", "component_id").agg(F.min("id").alias("id"))
+    return sample.join(F.broadcast(materialize(firsts.select("id"))), "id")
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float] | None:
+def _telling_terms(examples: DataFrame) -> dict[str, float] | None:
     """Words and stems far likelier in toxic texts, beyond what chance gives among so many words."""
     words = materialize(
         examples.selectExpr("toxic", "explode(array_distinct(split(text, ' '))) AS term")
@@ -172,12 +181,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float] | No
         for count, total in ((in_toxic, n_toxic), (in_clean, n_clean))
     )
     ratio = in_toxic / n_toxic / ((in_clean + 0.5) / n_clean)
-    telling = (
-        words.union(stems)
-        .where((ratio >= _LEAST_RATIO) & (evidence >= math.log(n_words)))
-        .orderBy(evidence.desc(), "term")
-        .limit(max_terms)
-    )
+    telling = words.union(stems).where((ratio >= _LEAST_RATIO) & (evidence >= math.log(n_words)))
     return dict(telling.select("term", F.least(F.log(_FULL_RATIO, ratio), F.lit(1))).collect())
 
 
