@@ -6,6 +6,9 @@ The text model is naive Bayes over hashed byte trigrams. The other two factors a
 whole corpus, from what the text model says of each row: how often each language is declared as
 each other, and which languages each host, domain and address suffix holds. Each level's counts are
 smoothed towards the level above, and a row is left out of the counts that judge it.
+
+One more class stands for all languages that the model has not seen. Its trigrams are half those of the
+known languages together and half anything at all, and unknown declarations and suffixes support it.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,12 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsift.functions.sqltext import as_column
-from tabsift.llm.rows import look_up, row_key, sample_rows, text_of
+from tabsift.llm.rows import look_up, row_key, text_of
 from tabsift.llm.tasks import Batches, map_batches, map_values, slices
 from tabsift.llm.urls import host_of
 from tabsift.operators.joins import lookup_join
 from tabsift.sources.models import Storable
-from tabsift.workspace import materialize
+from tabsift.workspace import literal_frame, materialize
 
 UNDETERMINED = "und"
 
@@ -40,20 +43,31 @@ _TRIGRAMS_AT_ONCE = 2**16
 # The level above counts as this many rows when a level's shares are smoothed.
 _PRIOR_ROWS = 5.0
 _USUAL_LANGUAGE_SHARE = 0.8
+# The share of a known language's text that may be names, quotations and other foreign matter.
+_FOREIGN_SHARE = 0.1
 
 
 @dataclass(frozen=True)
 class LanguageModel(Storable):
-    """For each language, the log probability of every bucket of byte trigrams."""
+    """For each language, and last for any other, the log probability of every bucket of trigrams."""
 
     languages: list[str]
     log_probabilities: list[list[float]]
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, text: str = "text", label: str = "lang", sample_size: int = 50_000
+        cls,
+        docs: DataFrame,
+        text: str = "text",
+        label: str = "lang",
+        sample_size: int = 50_000,
+        max_languages: int = 500,
     ) -> Self:
-        """Count trigrams in about ``sample_size`` of the rows with a label; copies count once."""
+        """Count trigrams in about ``sample_size`` of the rows with a label; copies count once.
+
+        Each language has an equal part of the sample, so a rare one is learned from all its rows.
+        More than ``max_languages`` labels are an error, as they suggest the wrong column.
+        """
 
         def count(batches: Batches) -> Iterator[dict]:
             counts = {}
@@ -66,14 +80,26 @@ class LanguageModel(Storable):
                 yield {"language": [language] * len(buckets), "bucket": buckets, "n": seen[buckets]}
 
         labelled = docs.select(as_column(label).alias("language"), text_of(text).alias("text"))
-        sample = sample_rows(labelled.where("language IS NOT NULL"), F.col("text"), sample_size)
+        labelled = labelled.where(F.col("language") != UNDETERMINED)
+        sizes = labelled.groupBy("language").count().take(max_languages + 1)
+        if len(sizes) > max_languages:
+            raise ValueError(f"{label} has more than {max_languages} languages")
+        n_rows = literal_frame(docs.sparkSession, sizes, "language string, n_rows long")
+        drawn = F.pmod(F.xxhash64("text"), "n_rows") < sample_size / max(len(sizes), 1)
+        sample = labelled.join(F.broadcast(n_rows), "language").where(drawn).drop("n_rows")
         counted = map_batches(sample.distinct(), count, "language string, bucket int, n long")
         totals = counted.groupBy("language", "bucket").agg(F.sum("n").alias("n")).toArrow()
         languages, row = np.unique(totals["language"].to_pylist(), return_inverse=True)
         counts = np.zeros((len(languages), 2**_BUCKET_BITS))
         counts[row, totals["bucket"].to_numpy()] = totals["n"].to_numpy()
         shares = counts / counts.sum(axis=1, keepdims=True)
-        return cls(languages.tolist(), np.log(0.99 * shares + 0.01 / 2**_BUCKET_BITS).tolist())
+        other = (shares.sum(axis=0) / max(len(shares), 1) + 2.0**-_BUCKET_BITS) / 2
+        known = (1 - _FOREIGN_SHARE) * shares + _FOREIGN_SHARE * other
+        return cls(languages.tolist(), np.log([*known, other]).tolist())
+
+    @property
+    def _classes(self) -> list[str]:
+        return [*self.languages, UNDETERMINED]
 
     def identify(
         self,
@@ -87,9 +113,10 @@ class LanguageModel(Storable):
         """One row per row: ``keep``, the ``language``, its ``probability`` and ``text_language``.
 
         ``declared`` is a tag such as ``en-GB`` and ``address`` a URL or host; where they are null
-        they say nothing. The language is ``und`` if none reaches ``min_probability``, and also,
-        with probability 0, if the text is null, has no letters, or consists mostly of trigrams
-        that no known language has. Ties go to the first language in the alphabet.
+        they say nothing. The language is ``und`` if an unknown one is likeliest or none reaches
+        ``min_probability``, and also, with probability 0, if the text is null, has no letters, or
+        consists mostly of trigrams that no known language has. Ties go to the first language in the
+        alphabet. Texts are read whole, repeated rows each count, and an empty table gives no rows.
         """
         declared, address = (text_of(F.lit("") if c is None else c) for c in (declared, address))
         inputs = rows.select(
@@ -121,7 +148,8 @@ class LanguageModel(Storable):
     ) -> DataFrame:
         """Drop the rows of undetermined language, and correct the ``label`` column of the rest.
 
-        Only verdicts that change something are joined back. Null and repeated keys do no harm.
+        Only verdicts that change something are joined back. Null and repeated keys do no harm,
+        and other columns stay as they are, whatever their names.
         """
         identity = [key, text, address, label]
         keep = [row_key(*identity).alias("key"), as_column(label).alias("label")]
@@ -140,15 +168,13 @@ class LanguageModel(Storable):
             np.array(self.log_probabilities, np.float32).T.copy()
         )
         vote = map_values(F.col("text"), lambda: _TextScorer(table.value).vote, "array<double>")
-        return inputs.select(
-            "kept",
-            "host",
-            F.array_position(F.lit(self.languages), F.col("declared")).cast("int").alias("claim"),
-            vote.alias("vote"),
-        )
+        known = F.nullif(F.array_position(F.lit(self.languages), F.col("declared")), F.lit(0))
+        is_tag = F.length("declared").between(2, 3) & (F.col("declared") != UNDETERMINED)
+        claim = F.coalesce(known, F.when(is_tag, len(self._classes)).otherwise(0))
+        return inputs.select("kept", "host", claim.cast("int").alias("claim"), vote.alias("vote"))
 
     def _with_posterior(self, evidence: DataFrame) -> DataFrame:
-        n = len(self.languages)
+        n = len(self._classes)
         votes_by_claim = np.zeros((n + 1, n))
         for claim, votes in self._sum_votes(evidence, "claim").collect():
             votes_by_claim[claim] = votes
@@ -189,20 +215,20 @@ class LanguageModel(Storable):
         return materialize(levels)
 
     def _sum_votes(self, rows: DataFrame, by: str) -> DataFrame:
-        sums = ", ".join(f"sum(vote[{i}])" for i in range(len(self.languages)))
+        sums = ", ".join(f"sum(vote[{i}])" for i in range(len(self._classes)))
         return rows.where("vote IS NOT NULL").groupBy(by).agg(F.expr(f"array({sums}) AS vote"))
 
     def _suffix_prior(self, overall: Column) -> Column:
-        usual = F.array(
-            *[F.col("suffix").isin(SUFFIXES.get(name, "").split()) for name in self.languages]
-        )
+        others = " ".join(own for name, own in SUFFIXES.items() if name not in self.languages)
+        suffixes = [*(SUFFIXES.get(name, "") for name in self.languages), others]
+        usual = F.array(*[F.col("suffix").isin(own.split()) for own in suffixes])
         share = _USUAL_LANGUAGE_SHARE
         leaning = F.zip_with(usual, overall, lambda it, p: share * it.cast("int") + (1 - share) * p)
         return F.when(F.array_contains(usual, True), leaning).otherwise(overall)
 
     def _likeliest(self, shares: Column) -> Column:
         best = F.array_position(shares, F.array_max(shares)).cast("int")
-        return F.coalesce(F.get(F.lit(self.languages), best - 1), F.lit(UNDETERMINED))
+        return F.coalesce(F.get(F.lit(self._classes), best - 1), F.lit(UNDETERMINED))
 
 
 def declared_language(html: Column | str) -> Column:
@@ -220,7 +246,7 @@ def visible_text(html: Column | str) -> Column:
 
 class _TextScorer:
     def __init__(self, table: np.ndarray) -> None:
-        self._table, self._known = table, table.max(axis=1) > table.min()
+        self._table, self._known = table, table[:, -1] > table[:, -1].min()
 
     def vote(self, text: str) -> np.ndarray | None:
         buckets = _trigrams(text)

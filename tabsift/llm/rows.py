@@ -49,12 +49,6 @@ def look_up(
     return lookup_join(rows.withColumn(key, row_key(*by)), packed, [key], "left"), F.col(finding)
 
 
-def sample_rows(rows: DataFrame, by: Column, size: int) -> DataFrame:
-    """A repeatable sample of about ``size`` rows, chosen by a hash; all if there are fewer."""
-    n_rows = rows.count()
-    return rows if n_rows <= size else rows.where(F.pmod(F.xxhash64(by), F.lit(n_rows)) < size)
-
-
 def first_by_hash(rows: DataFrame, digest: Column, size: int) -> DataFrame:
     """A repeatable sample of at most ``size`` rows: those with the least 64-bit ``digest``.
 

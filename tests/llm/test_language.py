@@ -1,12 +1,14 @@
+import numpy as np
 import pytest
 
+from tabsift.llm import language
 from tabsift.llm.jobs import HELD_OUT, corpus_languages
 from tabsift.llm.language import LanguageModel, declared_language, visible_text
 from tests.support import assert_rows, read_pandas
 
 PAGES = "id int, text string, declared string, url string"
 # Made up for the test: two languages with one word each, and one that they share.
-GERMAN, FRENCH, SHARED = "aaaa", "bbbb", "cccc"
+GERMAN, FRENCH, SHARED = "a" * 40, "b" * 40, "c" * 40
 
 
 @pytest.fixture(scope="module")
@@ -27,6 +29,8 @@ def test_markup_suffix_domain_and_host_settle_what_the_text_cannot(frame, model,
         ("de", SHARED, "de", None),
         ("fr", SHARED, None, "https://unseen.fr/"),
         ("de", SHARED, "xx", "https://unseen.at/"),
+        ("de", "cc", "de", "https://unseen.at/"),
+        ("und", "cc", "it", "https://unseen.it/"),
         ("de", SHARED, None, "http://new.berlin.com/"),
         ("fr", SHARED, None, "http://new.paris.com/"),
         ("fr", SHARED, None, "http://french.berlin.com/"),
@@ -39,12 +43,55 @@ def test_markup_suffix_domain_and_host_settle_what_the_text_cannot(frame, model,
     assert all(2 / 3 < row.probability <= 1 for row in verdicts)
 
 
+def test_posteriors_equal_a_plain_computation(frame, model):
+    rng, table = np.random.default_rng(7), np.array(model.log_probabilities)
+    texts = [" ".join(rng.choice(["aa", "bb", "cc"], 3)) for _ in range(80)]
+    claims = rng.choice(["", "de", "fr", "it"], 80)
+    hosts = [rng.choice(labels, 80) for labels in (["x", "y"], ["one", "two"], ["com", "fr", "it"])]
+    votes = np.exp([table[:, language._trigrams(text)].sum(axis=1) / 3 for text in texts])
+    votes /= votes.sum(axis=1, keepdims=True)
+    overall = (votes.sum(axis=0) + 1) / (len(votes) + 3)
+    claimed = np.array([votes[claims == tag].sum(axis=0) for tag in ("de", "fr", "it")])
+    claimed += 5 * (0.9 * np.eye(3) + 0.1 / 3)
+    likelihoods = dict(zip(["de", "fr", "it"], claimed / claimed.sum(axis=0))) | {"": 1}
+
+    rows = zip(range(80), texts, claims.tolist(), map(".".join, zip(*hosts)))
+    found = model.identify(frame(PAGES, rows), ["id"], "text", "declared", "url", min_probability=0)
+    for at, name, probability, _ in found.collect():
+        usual = {"fr": np.eye(3)[1], "it": np.eye(3)[2]}.get(hosts[2][at], overall)
+        prior, peers = 0.8 * usual + 0.2 * overall, np.arange(80) != at
+        for labels in reversed(hosts):
+            peers &= labels == labels[at]
+            prior = (votes[peers].sum(axis=0) + 5 * prior) / (peers.sum() + 5)
+        joint = prior * likelihoods[claims[at]] * votes[at]
+        assert name == ["de", "fr", "und"][joint.argmax()]
+        assert probability == pytest.approx(joint.max() / joint.sum(), abs=1e-4)
+
+
+def test_a_language_left_out_of_training_is_not_relabelled(documents):
+    model = LanguageModel.fit(documents.where(f"NOT {HELD_OUT} AND lang != 'es'"))
+    found = model.identify(documents, ["lang"], address="source").toPandas()
+    unknown, known = found[found.lang == "es"], found[found.lang != "es"]
+    assert (unknown.language == "und").mean() > 0.98
+    assert unknown[(unknown.language != "und") & (unknown.probability > 0.9)].empty
+    assert (known.language == known.lang).mean() > 0.99
+
+
+def test_a_rare_language_stays_in_a_small_sample(frame):
+    rows = frame("lang string, text string", [("de", f"Wort {i}") for i in range(999)] + [("fr", "mot")])
+    assert LanguageModel.fit(rows, sample_size=20).languages == ["de", "fr"]
+    with pytest.raises(ValueError, match="more than 1 languages"):
+        LanguageModel.fit(rows, max_languages=1)
+
+
 def test_odd_rows_and_ties(frame, model):
     texts = [None, "", "123 !?", "совсем другой язык", SHARED, f"{FRENCH} " * 300_000]
     rows = frame("id int, text string", list(enumerate(texts))).selectExpr("*", "0 AS language")
-    found = model.identify(rows, ["id", "language"]).select("id", "language", "probability")
+    rounded = "id", "language", "round(probability, 3)", "text_language"
+    found = model.identify(rows, ["id", "language"]).selectExpr(*rounded[:3])
     assert_rows(found, [*[(i, "und", 0.0) for i in range(4)], (4, "fr", 5 / 8), (5, "fr", 1.0)])
-    assert_rows(model.identify(rows.where("id = 4"), ["id"]), [(4, "de", 0.5, "de")])
+    tie = model.identify(rows.where("id = 4"), ["id"]).selectExpr(*rounded)
+    assert_rows(tie, [(4, "und", 0.5, "de")])
     assert model.identify(rows.limit(0), ["id"]).isEmpty()
     untrained = LanguageModel.fit(frame("lang string, text string", []))
     assert {row.language for row in untrained.identify(rows, ["id"]).collect()} == {"und"}
