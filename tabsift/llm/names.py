@@ -8,6 +8,8 @@ GIVEN_NAMES = {
         Alice Amanda Anna Barbara Carmen Catherine Chloé Claudia Elena Elizabeth Emily Emma Fatima
         Hannah Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucía Maria Marie Mary
         María Monika Nathalie Olivia Patricia Sabine Sarah Sofia Sophie Susan Ursula
+        Aisha Amy Angela Ashley Christine Deborah Donna Francesca Giulia Helen Ingrid Kimberly
+        Margaret Melissa Michelle Nancy Nicole Olga Priya Rachel Rebecca Sandra Stephanie Yuki
         Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна
         Άννα Ελένη Κατερίνα Μαρία Σοφία
     """.split(),
@@ -15,11 +17,25 @@ GIVEN_NAMES = {
         Ahmed Andreas Andrew Antonio Carlos Charles Daniel David François George Hans Jacques James
         Javier John José Joseph Juan Jürgen Klaus Louis Luis Matthew Michael Michel Miguel Nicolas
         Paul Pedro Peter Pierre Richard Robert Stefan Steven Thomas William Wolfgang
+        Alexander Amit Anthony Benjamin Brian Christopher Edward Eric Giovanni Hiroshi Ivan Jacob
+        Jason Jonathan Joshua Kenneth Kevin Marco Mohammed Omar Patrick Rahul Ryan Samuel Timothy
         Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей
         Γιάννης Γιώργος Δημήτρης Κώστας Νίκος
     """.split(),
 }
 
+# Common surnames that are not also everyday words.
+SURNAMES = """
+    Ali Anderson Chen Davis Dubois Fernández Garcia García Gonzalez González Gupta Harris Hernandez
+    Jackson Johnson Jones Khan Kim Kowalski Kumar Lee Lewis Li Liu Lopez López Martinez Martínez
+    Meyer Miller Moore Moreau Müller Nguyen Okafor Patel Pérez Robinson Rodriguez Rodríguez Rossi
+    Santos Sato Schmidt Sharma Silva Singh Smith Suzuki Tanaka Taylor Thompson Wang Williams Wilson
+    Zhang
+""".split()
+
+# The small words with which a surname may begin.
+PARTICLES = ["van der", "van den", "van", "von", "de la", "de", "del", "da", "di", "du", "bin"]
+
 # Titles after which capitalised words are a name.
 TITLES = {
     FEMALE: "Frau Madame Miss Mlle Mme Mrs Ms Señora Sra Srta".split(),
@@ -34,6 +50,17 @@ LETTERS = {
     "Greek": ("βγδθκλμνπρστφ", "αειου", "αβγδεζηθικλμνξοπρστυφχψω"),
 }
 
+# Further scripts, each by the first and last of a run of its letters.
+_LETTER_RUNS = {
+    "Arabic": "تغ", "Armenian": "աֆ", "Bengali": "কন", "Devanagari": "कन", "Georgian": "აჰ",
+    "Han": "一仿", "Hangul": "가곿", "Hebrew": "את", "Hiragana": "かぢ", "Katakana": "カヂ",
+    "Thai": "กฮ",
+}
+ALPHABETS = {script: whole for script, (*_, whole) in LETTERS.items()} | {
+    script: "".join(map(chr, range(ord(first), ord(last) + 1)))
+    for script, (first, last) in _LETTER_RUNS.items()
+}
+
 # Per script and gender: the endings of new given names and of new surnames.
 ENDINGS = {
     ("Latin", FEMALE): ("ina ella issa", "son ley ford man"),

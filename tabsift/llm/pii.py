@@ -2,32 +2,38 @@
 
 One pattern finds the mentions in a text. Mentions with the same canonical value are one entity
 throughout the corpus and get one surrogate, which is poured back into each mention's own layout.
-Once a text has introduced a person, each further use of either name in that text is a mention too.
+Once a text has introduced a person, each further use of either name in that text is a mention too:
+its capitalised words are joined to its names, so the work is linear however many there are.
 """
 
 import hashlib
+import logging
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsift.functions.sqltext import as_column
-from tabsift.llm.names import EITHER, FEMALE, GIVEN_NAMES, MALE, TITLES
+from tabsift.llm.names import EITHER, FEMALE, GIVEN_NAMES, MALE, PARTICLES, SURNAMES, TITLES
 from tabsift.llm.rows import look_up, row_key
-from tabsift.llm.surrogates import assign_surrogates, script_of
+from tabsift.llm.surrogates import assign_surrogates, script_of, with_luhn_digit
 from tabsift.operators.joins import lookup_join
-from tabsift.workspace import materialize
+from tabsift.workspace import literal_frame, materialize
+
+log = logging.getLogger(__name__)
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"[0-9a-fA-F]{1,4}"
 _SECRET_NAME = r"(?i:pass(?:word|wd)|pwd|secret|token|(?:api|access|secret)[_-]?key)"
+# Without quotes, these tell a secret from prose and from code.
+_HAS_DIGIT, _NO_CALL = r"(?=[^\s\d]{0,40}\d)", r"(?![\w.]{1,200}+[(\[])"
 
 # Each kind as a lead, which is kept, and the value that is replaced. The first that fits applies.
 FORMATS = {
     "email": ("", r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}"),
     "secret": (
-        rf"""{_SECRET_NAME}["']? ?(?:= ?["']?|: ?["']|: ?(?=[^\s\d]{{0,40}}\d))"""
+        rf"""{_SECRET_NAME}["']? ?(?:[=:] ?["']|(?:(?<! )=|[=:] ?{_HAS_DIGIT}){_NO_CALL})"""
         r"|(?:AKIA|ASIA)(?=[A-Z\d]{16}\b)|(?:gh[opsu]_|xox[abp]-|sk-|sk_live_)(?=[\w-]{20})",
         r"""[^\s"',;]{5,}[\p{L}\d]""",
     ),
@@ -37,15 +43,20 @@ FORMATS = {
     "ipv4": ("", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
     "ipv6": ("", rf"{_HEXTET}(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{1,5}}:(?::{_HEXTET}){{1,5}})"),
     "phone": (
-        r"(?:\+(?:[17]|\d\d(?:\d(?=[ .-]))?)[ .-]?)?",
+        r"(?:\+(?:[17]|\d\d(?:\d(?=[ .-]))?)[ .-]?|0(?=[1-9]))?",
         r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-        r"|(?<=\+\d{1,3}[ .-]?)(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){6,11}",
+        r"|(?<=\+\d{1,3}[ .-]?)(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){6,11}"
+        r"|(?<=\b0)(?:\d{2,3} \d{3,4} \d{4}|\d{4} \d{6}|\d(?:[ .]\d\d){4})",
     ),
 }
 
 _START, _END = r"(?<![\p{L}\d])", r"(?![\p{L}\d])"
 _FORMATTED = "|".join(f"(?:{lead})(?:{value})" for lead, value in FORMATS.values())
 _NAME = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
+_SHOUTED_NAME = r"(?:O')?\p{Lu}{2,30}+(?:-\p{Lu}{2,30}+)?"
+_ANY_NAME = f"(?:{_NAME}|{_SHOUTED_NAME})"
+_PARTICLE = f"(?:{'|'.join(PARTICLES)}) "
+_LINKS = rf"(?:\p{{Lu}}\. ?|{_PARTICLE}){{0,3}}"
 _TITLE = "(?:{})\\.? ".format("|".join(title for titles in TITLES.values() for title in titles))
 _NUMBERS = ("iban", "card", "national_id", "phone")
 _NAMES = ("given_name", "surname")
@@ -64,81 +75,98 @@ def replace_personal_data(
     Equal entities get equal surrogates, different ones different surrogates, and none gets a value
     that occurs in the corpus. Where a format has no free value left, the surrogate grows longer.
     The same secret gives the same surrogates on other corpora too, but for collisions. Without a
-    secret, a digest of all entities found serves as one, which protects a large corpus only.
+    secret, a digest of all entities found serves as one, with a warning.
 
-    Null texts and texts without mentions stay as they are. Keys may be null or repeated.
+    Null and empty texts and those without mentions stay as they are, and texts of any length are
+    read whole. Keys may be null, and rows may repeat. An empty table gives no rows, and other
+    columns are left alone whatever their names.
     """
-    mentions = materialize(_mentions(docs, key, text, given_names))
+    candidates = materialize(_candidates(docs, key, text, given_names))
+    mentions = candidates.where("kind IS NOT NULL")
     entities = materialize(mentions.groupBy("kind", "value").agg(F.max("gender").alias("gender")))
-    if secret is None:
-        digests = entities.select(row_key("kind", "value").alias("it"))
-        secret = str(tuple(digests.agg(F.bit_xor("it.high"), F.bit_xor("it.low")).first()))
-    # Plans are logged, so only a key derived from the secret goes into them.
-    derived = hashlib.sha256(secret.encode()).hexdigest()
-    surrogates = assign_surrogates(entities, derived, given_names)
+    surrogates = assign_surrogates(entities, given_names, _keys(entities, secret))
 
     replaced = lookup_join(mentions, surrogates, ["kind", "value"], "left")
-    in_order = F.sort_array(F.collect_set(F.struct("position", _in_layout().alias("text"))))
-    edits = replaced.groupBy("key").agg(
-        in_order["text"].alias("texts"), F.max("names").alias("names")
+    pieces = replaced.withColumn("match", _in_layout()).drop("surrogate")
+    pieces = pieces.unionByName(candidates.where("kind IS NULL"))
+    in_order = F.sort_array(F.collect_set(F.struct("position", "match", "kind"))).alias("it")
+    edits = pieces.groupBy("key", "has_persons").agg(in_order).selectExpr(
+        "key", "has_persons", "it.match AS texts", "size(array_compact(it.kind)) AS n_mentions"
     )
-    joined, edit = look_up(docs, [key, text], materialize(edits))
+    joined, edit = look_up(docs, [key, text], materialize(edits.where("n_mentions > 0")))
 
-    gaps = F.split(as_column(text), _mention_pattern(edit["names"]))
+    gaps = _at_candidates(lambda pattern: F.split(as_column(text), pattern), edit["has_persons"])
     parts = F.zip_with(gaps, edit["texts"], lambda gap, new: F.concat_ws("", gap, new))
     changes = {text: F.when(edit.isNull(), as_column(text)).otherwise(F.concat_ws("", parts))}
     if count_as:
-        changes[count_as] = F.coalesce(F.array_size(edit["texts"]), F.lit(0))
+        changes[count_as] = F.coalesce(edit["n_mentions"], F.lit(0))
     return joined.withColumns(changes).drop(*set(joined.columns).difference(docs.columns))
 
 
-def _mentions(
+def _keys(entities: DataFrame, secret: str | None) -> DataFrame:
+    if secret is None:
+        log.warning("without a secret, surrogates change with the corpus and protect only a large one")
+        digests = entities.select(row_key("kind", "value").alias("it"))
+        secret = str(tuple(digests.agg(F.bit_xor("it.high"), F.bit_xor("it.low")).first()))
+    derived = hashlib.sha256(secret.encode()).hexdigest()
+    rows = [(kind, derived) for kind in (*FORMATS, *_NAMES)]
+    return literal_frame(entities.sparkSession, rows, "kind string, secret string")
+
+
+def _candidates(
     docs: DataFrame, key: str, text: str, given_names: Mapping[str, Sequence[str]]
 ) -> DataFrame:
-    """One row per mention: its row's ``key``, its ``position`` among the others, and its entity."""
-    listed = "|".join(re.escape(name) for names in given_names.values() for name in names)
-    person = rf"(?=\p{{Lu}})(?:(?:{_TITLE}){{1,3}}|({listed}) (?!\1\b)){_NAME}(?: {_NAME})?"
-    anything = f"{_START}(?:{_FORMATTED}|{person}){_END}"
-
+    """Each ``match`` with its row's ``key`` and its ``position``; only a mention has a ``kind``."""
+    anything = f"{_START}(?:{_FORMATTED}|({_person_pattern(given_names)})){_END}"
     rows = docs.select(row_key(key, text).alias("key"), as_column(text).alias("text"))
-    matches = F.regexp_extract_all("text", F.lit(anything), 0)
-    persons = F.array_distinct(F.filter(matches, lambda match: match.rlike(f"^{person}$")))
-    roles = F.flatten(F.transform(persons, lambda match: _roles(match, given_names)))
-    rows = rows.where(F.col("text").rlike(anything)).withColumn("roles", F.array_distinct(roles))
-    longest_first = F.sort_array(F.array_distinct("roles.name"), asc=False)
-    rows = rows.withColumn("names", F.array_join(longest_first, "|"))
-
-    found = F.regexp_extract_all("text", _mention_pattern(F.col("names")), 0)
-    with_roles = F.transform(
-        found,
-        lambda match, at: F.struct(
-            at.alias("position"),
-            match.alias("match"),
-            F.get("roles", F.array_position("roles.name", match).cast("int") - 1).alias("role"),
-            F.when(at == 0, F.col("names")).alias("names"),
-        ),
+    persons = F.array_remove(F.regexp_extract_all("text", F.lit(anything), 1), "")
+    rows = rows.where(F.col("text").rlike(anything)).withColumn("persons", persons)
+    has_persons = (F.size("persons") > 0).alias("has_persons")
+    matches = _at_candidates(lambda it: F.regexp_extract_all("text", F.lit(it), 0), has_persons)
+    found = materialize(rows.select("key", "persons", has_persons, matches.alias("matches")))
+
+    named = found.selectExpr("key", "posexplode(persons) AS (at, person)")
+    words = named.select("key", "at", F.inline(_roles(F.col("person"), given_names)))
+    roles = words.groupBy("key", F.lower("name").alias("word")).agg(
+        F.min(F.struct("at", "kind", "gender")).alias("role")
     )
-    return _as_entities(rows.select("key", F.inline(with_roles)))
+    each = found.selectExpr("key", "has_persons", "posexplode(matches) AS (position, match)")
+    each = each.withColumn("word", F.lower("match"))
+    return _as_entities(lookup_join(each, materialize(roles), ["key", "word"], "left"))
+
+
+def _person_pattern(given_names: Mapping[str, Sequence[str]]) -> str:
+    """A name after a title or a known given name or, within a sentence, before a known surname."""
+    listed = "|".join(re.escape(name) for names in given_names.values() for name in names)
+    goes_on = rf"(?=\p{{Lu}}[\p{{L}}'-]{{0,64}}+\.? (?:{_PARTICLE})?\p{{Lu}})"
+    introduced = rf"(?:(?:{_TITLE}){{1,3}}|(?<given>{listed}) (?!\k<given>\b))"
+    forms = [
+        f"{introduced}{_LINKS}{_ANY_NAME}(?: {_LINKS}{_NAME})?",
+        f"(?:{listed.upper()}) {_LINKS}{_SHOUTED_NAME}",
+        rf"(?<=[\p{{Ll}},] ){_NAME} {_LINKS}(?:{'|'.join(SURNAMES)})",
+    ]
+    return f"{goes_on}(?:{'|'.join(forms)})"
 
 
-def _mention_pattern(names: Column) -> Column:
-    """The pattern for one text, given the names of the persons in it."""
-    choices = F.concat_ws("|", F.lit(_FORMATTED), F.nullif(names, F.lit("")))
-    return F.concat(F.lit(f"{_START}(?:"), choices, F.lit(f"){_END}"))
+def _at_candidates(apply: Callable[[str], Column], has_persons: Column) -> Column:
+    """Apply the pattern of all that may be a mention: in a text with persons, any capitalised word."""
+    with_words, without = (f"{_START}(?:{_FORMATTED}{more}){_END}" for more in (f"|{_ANY_NAME}", ""))
+    return F.when(has_persons, apply(with_words)).otherwise(apply(without))
 
 
 def _roles(person: Column, given_names: Mapping[str, Sequence[str]]) -> Column:
     """The words of a person's name, each with its kind and the gender that title or name shows."""
-    words = F.split(F.regexp_replace(person, f"^(?:{_TITLE})+", ""), " ")
+    words = F.regexp_extract_all(F.regexp_replace(person, f"^(?:{_TITLE})+", ""), F.lit(_ANY_NAME), 0)
     gender = F.lit(EITHER)
     for shown in (FEMALE, MALE):
         cues = F.lit([*TITLES[shown], *given_names.get(shown, [])])
-        gender = F.when(F.arrays_overlap(F.split(person, "[. ]+"), cues), shown).otherwise(gender)
+        is_cued = F.arrays_overlap(F.split(F.initcap(person), "[. ]+"), cues)
+        gender = F.when(is_cued, shown).otherwise(gender)
 
     def role(word: Column, at: Column) -> Column:
         own_gender = gender
         for shown, names in given_names.items():
-            own_gender = F.when(word.isin(*names), shown).otherwise(own_gender)
+            own_gender = F.when(F.initcap(word).isin(*names), shown).otherwise(own_gender)
         kind = F.when(at == F.size(words) - 1, "surname").otherwise("given_name")
         return F.struct(word.alias("name"), kind.alias("kind"), own_gender.alias("gender"))
 
@@ -159,13 +187,16 @@ def _as_entities(mentions: DataFrame) -> DataFrame:
     )
     # Latin surnames do not show a gender, and a family's members must share their surrogate.
     genderless = F.expr(f"kind = 'surname' AND {script_of('written')} = 'Latin'")
+    formatted = F.when(~match.rlike(f"^{_ANY_NAME}$"), F.coalesce(*kinds, F.lit("secret")))
+    checked = with_luhn_digit("left(value, length(value) - 1)")
     return (
-        mentions.withColumn("kind", F.coalesce("role.kind", *kinds, F.lit("secret")))
+        mentions.withColumn("kind", F.coalesce("role.kind", formatted))
         .withColumn("lead", F.coalesce(*leads, F.lit("")))
         .withColumn("written", F.expr("substr(match, length(lead) + 1)"))
         .withColumn("value", value)
         .withColumn("gender", F.when(genderless, EITHER).otherwise(F.col("role.gender")))
-        .drop("match", "role")
+        .withColumn("kind", F.expr(f"IF(kind = 'card', IF(value = {checked}, kind, NULL), kind)"))
+        .drop("word", "role")
     )
 
 
@@ -183,6 +214,7 @@ def _in_layout() -> Column:
     )
     shaped = (
         F.when(kind.isin(*_NUMBERS), F.concat_ws("", separated))
+        .when(kind.isin(*_NAMES) & (written == F.upper(written)), F.upper(surrogate))
         .when(kind.isin(*_NAMES), F.initcap(surrogate))
         .otherwise(F.concat_ws("", cased))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsift.functions.sqltext import array, text
-from tabsift.llm.names import ENDINGS, LETTERS
+from tabsift.llm.names import ALPHABETS, ENDINGS, LETTERS
 from tabsift.operators.joins import lookup_join, union_all
 from tabsift.workspace import materialize
 
@@ -21,15 +21,16 @@ _ATTEMPTS_IN_FORMAT = 6
 _ATTEMPTS_AT_LISTED_NAMES = 2
 
 
-def assign_surrogates(
-    entities: DataFrame, secret: str, given_names: Mapping[str, Sequence[str]]
-) -> DataFrame:
-    """``kind``, ``value`` and a ``surrogate`` that no other entity of the kind has or is."""
+def assign_surrogates(entities: DataFrame, given_names: Mapping[str, Sequence[str]], keys: DataFrame) -> DataFrame:
+    """``kind``, ``value`` and a ``surrogate`` that no other entity of the kind has or is.
+
+    ``keys`` holds the ``secret`` of each ``kind``. As data it shows in no plan, and it is not stored.
+    """
     slot = ["kind", "surrogate"]
     originals = entities.selectExpr("kind", "value", "value AS surrogate")
     pending, rounds = entities, []
     for attempt in count():
-        proposals = _propose(pending, secret, attempt, given_names)
+        proposals = _propose(pending.join(F.broadcast(keys), "kind"), attempt, given_names)
         taken = union_all([originals, *rounds]).select(*slot)
         free = lookup_join(proposals, taken, slot, "left_anti")
         winners = materialize(free.groupBy(*slot).agg(F.min("value").alias("value")))
@@ -50,11 +51,12 @@ def _by_script(value: str, choices: Mapping[str, str]) -> str:
         for script, choice in choices.items()
         if script != "Latin"
     ]
-    return f"CASE {' '.join(cases)} ELSE {text(choices['Latin'])} END"
+    latin, is_ascii = text(choices["Latin"]), f"octet_length({value}) = length({value})"
+    return f"CASE WHEN {is_ascii} THEN {latin} {' '.join(cases)} ELSE {latin} END"
 
 
 def _propose(
-    entities: DataFrame, secret: str, attempt: int, given_names: Mapping[str, Sequence[str]]
+    entities: DataFrame, attempt: int, given_names: Mapping[str, Sequence[str]]
 ) -> DataFrame:
     extra = max(0, attempt + 1 - _ATTEMPTS_IN_FORMAT)
     digits, letters = f"repeat('0', {extra})", f"repeat('a', {extra})"
@@ -66,7 +68,7 @@ def _propose(
     by_kind = {
         "email": f"{_scrambled(mailbox)} || {top_level}",
         "phone": f"(2 + {_draw(-1, 8)}) || {_scrambled(f'substr({widened}, 2)')}",
-        "card": _with_luhn_digit("left(value, 1) || " + _scrambled(f"substr({widened}, 3)")),
+        "card": with_luhn_digit("left(value, 1) || " + _scrambled(f"substr({widened}, 3)")),
         "iban": _iban("left(value, 2)", _scrambled(f"substr({widened}, 5)")),
         "ipv4": f"{_ipv4(same_widths=not extra)} || {_scrambled(f'substr({digits}, 9)')}",
         "given_name": given,
@@ -76,7 +78,7 @@ def _propose(
     surrogate = f"CASE kind {cases} ELSE {_scrambled(widened)} END AS surrogate"
     seeded = entities.withColumns(
         {
-            "seed": _keyed_hash(secret, F.concat_ws(":", "kind", F.lit(attempt), "value")),
+            "seed": _keyed_hash(F.concat_ws(":", "kind", F.lit(attempt), "value")),
             "script": F.expr(script_of("value")),
             "is_hex": F.expr("kind IN ('secret', 'ipv6') AND value RLIKE '^[0-9a-fA-F:-]+$'"),
         }
@@ -84,10 +86,10 @@ def _propose(
     return seeded.selectExpr("kind", "value", surrogate)
 
 
-def _keyed_hash(secret: str, message: Column) -> Column:
-    """SHA-256 nested as in HMAC, with the key before both the message and its digest."""
-    inner = F.sha2(F.concat(F.lit(f"inner:{secret}:"), message), 256)
-    return F.sha2(F.concat(F.lit(f"outer:{secret}:"), inner), 256)
+def _keyed_hash(message: Column) -> Column:
+    """SHA-256 nested as in HMAC, with the row's ``secret`` before both the message and its digest."""
+    inner = F.sha2(F.concat_ws(":", F.lit("inner"), "secret", message), 256)
+    return F.sha2(F.concat_ws(":", F.lit("outer"), "secret", inner), 256)
 
 
 def _draw(place: int | str, choices: int | str) -> str:
@@ -114,7 +116,7 @@ def _let(name: str, value: str, body: str) -> str:
 
 def _scrambled(value: str) -> str:
     """Each digit and letter replaced by one of its own class, case and script."""
-    letters = _by_script("c", {script: whole for script, (*_, whole) in LETTERS.items()})
+    letters = _by_script("c", ALPHABETS)
     digit, letter = text(r"\p{N}"), text(r"\p{L}")
     alphabet = f"""CASE WHEN c RLIKE {digit} THEN '0123456789' WHEN c NOT RLIKE {letter} THEN c
         WHEN is_hex THEN 'abcdef' ELSE {letters} END"""
@@ -123,7 +125,8 @@ def _scrambled(value: str) -> str:
     return f"concat_ws('', transform({characters}, (c, i) -> {_let('alphabet', alphabet, drawn)}))"
 
 
-def _with_luhn_digit(digits: str) -> str:
+def with_luhn_digit(digits: str) -> str:
+    """SQL for the digits followed by their check digit, as on a payment card."""
     doubled = "IF(at % 2 = 0, 2 * int(d) - 9 * int(d > '4'), int(d))"
     terms = f"transform(split(reverse(body), ''), (d, at) -> {doubled})"
     return _let("body", digits, f"body || pmod(-aggregate({terms}, 0, (s, t) -> s + t), 10)")
