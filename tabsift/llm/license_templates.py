@@ -3,11 +3,20 @@
 from typing import NamedTuple
 
 
+# In place of a licence: the one that the expression after the wording names.
+AS_TAGGED = "*"
+
+
 class Template(NamedTuple):
-    """One wording of a licence or of a notice that refers to it."""
+    """One wording of a licence or of a notice that refers to it.
+
+    Words in ``{braces}`` may be replaced, as by a name, and ``{}`` may hold a clause's number. A
+    ``text`` that lacks its ``rest`` is still recognised, as a modified one.
+    """
 
     license: str
     text: str
+    rest: str = ""
 
 
 # What one-line notices call each licence.
@@ -33,24 +42,51 @@ _CONDITIONS = {
     "SA": "ShareAlike",
 }
 
-# The granting paragraphs and standard file headers, as their publishers word them.
+# The licence texts and standard file headers, as their publishers word them.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
 restriction, including without limitation the rights to use, copy, modify, merge, publish,
 distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
 Software is furnished to do so, subject to the following conditions: The above copyright notice and
 this permission notice shall be included in all copies or substantial portions of the Software."""
+_MIT_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR
+PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL {THE AUTHORS OR COPYRIGHT HOLDERS} BE LIABLE FOR ANY
+CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING
+FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 _ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or
 without fee is hereby granted, provided that the above copyright notice and this permission notice
 appear in all copies."""
+_ISC_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS" AND {THE AUTHOR} DISCLAIMS ALL WARRANTIES WITH
+REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT
+SHALL {THE AUTHOR} BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY
+DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
+THIS SOFTWARE."""
 _BSD = """Redistribution and use in source and binary forms, with or without modification, are
-permitted provided that the following conditions are met: Redistributions of source code must retain
-the above copyright notice, this list of conditions and the following disclaimer. Redistributions in
-binary form must reproduce the above copyright notice, this list of conditions and the following
-disclaimer in the documentation and/or other materials provided with the distribution."""
-_BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors
-may be used to endorse or promote products derived from this software without specific prior written
-permission."""
+permitted provided that the following conditions are met: {} Redistributions of source code must
+retain the above copyright notice, this list of conditions and the following disclaimer. {}
+Redistributions in binary form must reproduce the above copyright notice, this list of conditions
+and the following disclaimer in the documentation and/or other materials provided with the
+distribution."""
+_BSD_ADVERTISING = """{} All advertising materials mentioning features or use of this software must
+display the following acknowledgement: This product includes software developed by {the
+organization}."""
+_BSD_NAMES = [
+    "{} Neither the name of {the copyright holder} nor the names of {its} contributors may",
+    "{} The name of {the author} may not",
+]
+_BSD_ENDORSEMENT = """be used to endorse or promote products derived from this software without
+specific prior written permission."""
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY {THE COPYRIGHT HOLDERS AND CONTRIBUTORS} "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL {THE
+COPYRIGHT HOLDER OR CONTRIBUTORS} BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS
+OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY
+THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR
+OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF
+SUCH DAMAGE."""
 _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
 file except in compliance with the License. You may obtain a copy of the License at"""
 _MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
@@ -62,24 +98,28 @@ _UNLICENSE = "This is free and unencumbered software released into the public do
 
 
 def standard_templates() -> list[Template]:
-    """Notices, SPDX tags and granting paragraphs of widespread licences, and a reservation."""
+    """Texts and notices of widespread licences, the SPDX tag, and a reservation of rights."""
     titles = dict(_TITLES)
     for code in _CREATIVE_COMMONS:
         spelled = "-".join(_CONDITIONS[condition] for condition in code.split("-"))
         titles[f"CC-{code}-4.0"] = [f"CC {code} 4.0", f"a Creative Commons {spelled} 4.0"]
     templates = [
-        Template("MIT", _MIT),
-        Template("ISC", _ISC),
-        Template("BSD-2-Clause", _BSD),
-        Template("BSD-3-Clause", f"{_BSD} {_BSD_THIRD_CLAUSE}"),
+        Template("MIT", _MIT, _MIT_DISCLAIMER),
+        Template("ISC", _ISC, _ISC_DISCLAIMER),
+        Template("BSD-2-Clause", _BSD, _BSD_DISCLAIMER),
+        *[
+            Template(name, f"{_BSD} {clause} {whose} {_BSD_ENDORSEMENT}", _BSD_DISCLAIMER)
+            for name, clause in (("BSD-3-Clause", ""), ("BSD-4-Clause", _BSD_ADVERTISING))
+            for whose in _BSD_NAMES
+        ],
         Template("Apache-2.0", _APACHE),
         Template("MPL-2.0", _MOZILLA),
         Template("Unlicense", _UNLICENSE),
         Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+        Template(AS_TAGGED, "SPDX-License-Identifier:"),
     ]
     for identifier, names in titles.items():
-        wordings = [f"{verb} under {name}" for verb in ("licensed", "released") for name in names]
-        wordings.append(f"SPDX-License-Identifier: {identifier}")
+        wordings = [f"licensed under {of}{name}" for of in ("", "the terms of ") for name in names]
         if "GPL" in identifier:
             name, version = names[0].split(", ")
             wordings.append(_GNU.format(name=name, version=version))

@@ -2,33 +2,44 @@
 
 The passages around words such as "license" or "rights" are the candidate blocks. A block is
 compressed once with each template as a raw zstandard dictionary, and the templates are ranked by
-what they save, as a share of what they save on their own text. The best few are aligned with the
-block word by word. One is confirmed if it is nearly complete and no difference changes its meaning.
+what they save, as a share of what they save on their own text. From the top down they are aligned with
+the block word by word, until one is confirmed: it is nearly complete, and no difference negates it or
+changes its version. Its look-alikes then get their turn. Any difference that remains outside the
+template's variable parts marks the notice as modified, so only an exact one passes for the licence.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
-from typing import NamedTuple
+from itertools import pairwise
+from typing import NamedTuple, Self
 
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsift.functions.sqltext import as_column
-from tabsift.llm.license_templates import Template, standard_templates
+from tabsift.llm.license_templates import AS_TAGGED, Template, standard_templates
 from tabsift.llm.rows import text_of
 from tabsift.llm.tasks import map_values
 
-CUES = ("licen", "rights", "permission", "redistribut", "public domain")
+CUES = ("licen", "rights", "permission", "redistribut", "public domain", "cc by", "cc-by", "cc0", "commons")
 # Adding, dropping or changing one of these words makes it another licence, or none.
 NEGATIONS = set("neither never no nor not".split())
 QUALIFIERS = set("affero lesser library nc nd noderivatives noncommercial sa sharealike".split())
 
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
-_DENIAL = re.compile(r"\b(?:never|no longer|nor|not)\s+\Z", re.IGNORECASE)
+# Before "under", these verbs all say the same.
+_LICENSED = set("available distributed provided published released".split())
+_DENIAL = re.compile(r"(?:\b(?:cannot|never|no longer|nor|not)|n['’]t)\s+(?:\w+ +){0,2}\Z", re.I)
+_PROVISO = re.compile(r"[ ,;(]*((?:\w+ ){0,4}(?:but|except|only|unless|non-?commercial)\b[^.\n]{0,80})")
+_IDENTIFIER = r"\(*[A-Za-z\d](?:[\w.:-]*\w)?\+?\)*"
+_EXPRESSION = re.compile(rf":?[ \t]*({_IDENTIFIER}(?: +(?:AND|OR|WITH) +{_IDENTIFIER})*)")
+# A name may be this many words longer than the template's.
+_NAME_SLACK = 8
 _FINDING = """license: string, start: int, end: int, bytes_saved: int, similarity: double,
-    differences: array<struct<expected: string, found: string>>"""
+    differences: array<struct<expected: string, found: string>>, modified: boolean"""
 
 
 def scan_licenses(
@@ -37,32 +48,26 @@ def scan_licenses(
     text: str = "text",
     templates: Sequence[Template] | None = None,
     min_similarity: float = 0.9,
-    finalists: int = 8,
 ) -> DataFrame:
-    """One row per notice found, in one pass without a shuffle.
+    """One row per notice found in the whole text, in one pass without a shuffle.
 
-    ``start`` and ``end`` are character offsets from 0, ``bytes_saved`` is what the template saved,
-    and ``differences`` lists where the wording departs from it. A row without a notice, as with a
-    null or empty text, yields one row of nulls beside its key. Repeated rows are each scanned. If
-    templates tie, the earlier one wins.
+    ``start`` and ``end`` are character offsets from 0, and ``bytes_saved`` is what the template
+    saved. A notice is ``modified`` if there are ``differences`` in wording; it then only resembles
+    its ``license``. For an SPDX tag the ``license`` is the whole expression.
+
+    A row without a notice, as with a null or empty text, yields one row of nulls beside its key.
+    Repeated rows are each scanned, and if templates tie, the earlier one wins. An empty table gives
+    no rows, and no other column is read.
     """
-    notices = find_notices(text, templates, min_similarity, finalists)
-    return docs.select(as_column(key), F.inline_outer(notices))
+    return docs.select(as_column(key), F.inline_outer(find_notices(text, templates, min_similarity)))
 
 
 def find_notices(
-    text: Column | str,
-    templates: Sequence[Template] | None = None,
-    min_similarity: float = 0.9,
-    finalists: int = 8,
+    text: Column | str, templates: Sequence[Template] | None = None, min_similarity: float = 0.9
 ) -> Column:
     """The notices of ``scan_licenses`` as an array per text, in their order there."""
-    templates = list(templates or standard_templates())
-    return map_values(
-        text_of(text),
-        lambda: _Scanner(templates, min_similarity, finalists).scan,
-        f"array<struct<{_FINDING}>>",
-    )
+    templates, returns = list(templates or standard_templates()), f"array<struct<{_FINDING}>>"
+    return map_values(text_of(text), lambda: _Scanner(templates, min_similarity).scan, returns)
 
 
 class _Match(NamedTuple):
@@ -74,14 +79,54 @@ class _Match(NamedTuple):
     bytes_saved: int
     similarity: float
     differences: list[tuple[str, str]]
+    modified: bool = False
+
+    @property
+    def merit(self) -> float:
+        return (self.end - self.start) * (2 * self.similarity - 1)
+
+
+class _Wording(NamedTuple):
+    """A template's words, the spans of its variable parts, and what it leaves out of its licence."""
+
+    license: str
+    words: list[str]
+    slots: list[tuple[int, int]]
+    fixed: Counter
+    omitted: list[tuple[str, str]]
+
+    @classmethod
+    def of(cls, license: str, text: str, omitted: str = "") -> Self:
+        words, slots, fixed = [], [], Counter()
+        for at, part in enumerate(_plain(_WORD.findall(it)) for it in re.split("[{}]", text)):
+            if at % 2:
+                slots.append((len(words), len(words) + len(part)))
+            else:
+                fixed.update(part)
+            words += part
+        left_out = " ".join(_plain(_WORD.findall(omitted)))
+        return cls(license, words, slots, fixed, [(left_out, "")] if left_out else [])
+
+    def allows(self, start: int, end: int, found: list[str]) -> bool:
+        """Whether ``found`` in place of these words merely fills a variable part."""
+        is_number = len(found) == 1 and len(found[0]) <= 3
+        return NEGATIONS.isdisjoint(found) and any(
+            first <= start and end <= last and (first < last or is_number)
+            for first, last in self.slots
+            if len(found) <= end - start + _NAME_SLACK
+        )
+
+    def share_among(self, words: Counter) -> float:
+        """The share of the fixed words that are among these, which no similarity can exceed."""
+        return (self.fixed & words).total() / max(self.fixed.total(), 1)
 
 
 class _Scanner:
-    def __init__(self, templates: list[Template], min_similarity: float, finalists: int) -> None:
-        self._min_similarity, self._finalists = min_similarity, finalists
-        self._licenses = [template.license for template in templates]
-        self._wordings = [[_plain(word) for word in _WORD.findall(t.text)] for t in templates]
-        spelled = [" ".join(words) for words in self._wordings]
+    def __init__(self, templates: list[Template], min_similarity: float) -> None:
+        self._min_similarity = min_similarity
+        self._wordings = [_Wording.of(it.license, f"{it.text} {it.rest}") for it in templates]
+        self._wordings += [_Wording.of(*it) for it in templates if it.rest]
+        spelled = [" ".join(wording.words) for wording in self._wordings]
         # Each size is compared with that under a blank dictionary, so that the settings are equal.
         self._blank, *self._compressors = map(_compressor, ["\0" * 8, *spelled])
         self._most_saved = [max(self._savings(text)) for text in spelled]
@@ -93,15 +138,14 @@ class _Scanner:
         found = []
         for first, last in self._blocks(text):
             words = list(_WORD.finditer(text, first, last))
-            for match in self._notices([_plain(word[0]) for word in words]):
+            for match in self._notices(_plain([word[0] for word in words])):
                 start, end = words[match.start].start(), words[match.end - 1].end()
-                if not _DENIAL.search(text, max(start - 16, 0), start):
-                    found.append(match._replace(start=start, end=end))
+                found.append(_in_context(text, match._replace(start=start, end=end)))
         # Blocks overlap, so a notice may be found twice, or once whole and once in part.
         notices = []
-        for match in sorted(found, key=lambda match: (match.start, -match.end)):
+        for match in sorted(filter(None, found), key=lambda match: (match.start, -match.end)):
             if not notices or match.start >= notices[-1].end:
-                notices.append(match)
+                notices.append(match._replace(modified=bool(match.differences)))
         return notices
 
     def _blocks(self, text: str) -> Iterator[tuple[int, int]]:
@@ -129,14 +173,17 @@ class _Scanner:
         block = " ".join(words)
         if not any(cue in block for cue in self._cues):
             return None
-        saved = self._savings(block)
+        saved, present = self._savings(block), Counter(words)
         ranked = sorted(range(len(saved)), key=lambda t: -saved[t] / max(self._most_saved[t], 1))
-        confirmed = (self._confirm(t, words, saved[t]) for t in ranked[: self._finalists])
-        return max(
-            filter(None, confirmed),
-            key=lambda match: (match.end - match.start) * (2 * match.similarity - 1),
-            default=None,
-        )
+        best, best_words = None, None
+        for wording, bytes_saved in ((self._wordings[t], saved[t]) for t in ranked):
+            if best and not _look_alike(wording.fixed, best_words):
+                continue
+            if wording.share_among(present) >= self._min_similarity:
+                match = self._confirm(wording, words, bytes_saved)
+                if match and (not best or match.merit > best.merit):
+                    best, best_words = match, wording.fixed
+        return best
 
     def _savings(self, block: str) -> list[int]:
         """How many bytes smaller each template makes the compressed block."""
@@ -144,27 +191,45 @@ class _Scanner:
         alone = len(self._blank.compress(content))
         return [alone - len(compressor.compress(content)) for compressor in self._compressors]
 
-    def _confirm(self, template: int, words: list[str], bytes_saved: int) -> _Match | None:
-        wording = self._wordings[template]
-        anchor = SequenceMatcher(None, wording, words, autojunk=False).find_longest_match()
-        slack = 2 + len(wording) // 5
+    def _confirm(self, wording: _Wording, words: list[str], bytes_saved: int) -> _Match | None:
+        expected = wording.words
+        anchor = SequenceMatcher(None, expected, words, autojunk=False).find_longest_match()
+        slack = 2 + len(expected) // 5
         first = max(anchor.b - anchor.a - slack, 0)
-        nearby = words[first : anchor.b - anchor.a + len(wording) + slack]
-        runs = SequenceMatcher(None, wording, nearby, autojunk=False).get_matching_blocks()[:-1]
+        nearby = words[first : anchor.b - anchor.a + len(expected) + slack]
+        runs = SequenceMatcher(None, expected, nearby, autojunk=False).get_matching_blocks()[:-1]
         if not runs:
             return None
         start, end = runs[0].b, runs[-1].b + runs[-1].size
         gaps, (a, b) = [], (0, start)
-        for run_a, run_b, size in [*runs, (len(wording), end, 0)]:
-            if (a, b) != (run_a, run_b):
-                gaps.append((wording[a:run_a], nearby[b:run_b]))
+        for run_a, run_b, size in [*runs, (len(expected), end, 0)]:
+            if (a, b) != (run_a, run_b) and not wording.allows(a, run_a, nearby[b:run_b]):
+                gaps.append((expected[a:run_a], nearby[b:run_b]))
             a, b = run_a + size, run_b + size
-        similarity = sum(run.size for run in runs) / max(len(wording), end - start)
+        n_lost, n_added = (sum(len(gap[side]) for gap in gaps) for side in (0, 1))
+        n_fixed = wording.fixed.total()
+        similarity = (n_fixed - n_lost) / max(n_fixed, n_fixed - n_lost + n_added, 1)
         if similarity < self._min_similarity or any(_changes_meaning(*gap) for gap in gaps):
             return None
-        differences = [(" ".join(expected), " ".join(found)) for expected, found in gaps]
-        span = first + start, first + end
-        return _Match(self._licenses[template], *span, bytes_saved, similarity, differences)
+        differences = [(" ".join(lost), " ".join(added)) for lost, added in gaps] + wording.omitted
+        return _Match(wording.license, first + start, first + end, bytes_saved, similarity, differences)
+
+
+def _in_context(text: str, match: _Match) -> _Match | None:
+    """The notice as the words around it leave it: denied, completed by an expression or restricted."""
+    if match.license == AS_TAGGED:
+        tagged = _EXPRESSION.match(text, match.end)
+        return tagged and match._replace(license=tagged[1], end=tagged.end())
+    if _DENIAL.search(text, max(match.start - 48, 0), match.start):
+        return None
+    if proviso := _PROVISO.match(text, match.end):
+        return match._replace(differences=[*match.differences, ("", proviso[1])])
+    return match
+
+
+def _look_alike(a: Counter, b: Counter) -> bool:
+    shorter, longer = sorted((a, b), key=len)
+    return 2 * (shorter & longer).total() >= shorter.total()
 
 
 def _changes_meaning(expected: list[str], found: list[str]) -> bool:
@@ -172,8 +237,15 @@ def _changes_meaning(expected: list[str], found: list[str]) -> bool:
     return version_lost or not (NEGATIONS | QUALIFIERS).isdisjoint(expected + found)
 
 
-def _plain(word: str) -> str:
-    return word.lower().replace("licence", "license")
+def _plain(words: list[str]) -> list[str]:
+    """The words in lower case, and in one spelling where several say the same."""
+    plain = [word.lower().replace("licence", "license").removesuffix(".0") for word in words]
+    for at, (word, following) in enumerate(pairwise(plain)):
+        if following == "under" and word in _LICENSED:
+            plain[at] = "licensed"
+        elif word == "v":
+            plain[at] = "version"
+    return plain
 
 
 def _compressor(wording: str) -> zstandard.ZstdCompressor:

@@ -1,13 +1,21 @@
+import random
 import textwrap
 
 import pytest
 
 from tabsift.llm.jobs import license_notices
-from tabsift.llm.license_templates import Template, standard_templates
+from tabsift.llm.license_templates import AS_TAGGED, Template, standard_templates
 from tabsift.llm.licenses import find_notices, scan_licenses
 from tests.support import assert_rows, plan_of
 
-MIT = standard_templates()[0].text
+TEMPLATES = [template for template in standard_templates() if template.license != AS_TAGGED]
+
+
+def written_out(template):
+    return f"{template.text} {template.rest}".replace("{", "").replace("}", "")
+
+
+MIT = written_out(TEMPLATES[0])
 
 
 @pytest.fixture
@@ -20,15 +28,49 @@ def notices(numbered):
 
 
 def test_every_template_is_found_alone_and_within_prose(notices, texts):
-    templates, prose = standard_templates(), [t for t in texts.values() if "icens" not in t]
+    templates, prose = TEMPLATES, [t for t in texts.values() if "icens" not in t]
     prose = [text for text in prose if "rights" not in text]
-    alone = [template.text for template in templates]
+    alone = list(map(written_out, templates))
     embedded = [
         f"{prose[i]}\n{textwrap.indent(text.upper(), ' * ')}\n{prose[-i]}"
         for i, text in enumerate(alone)
     ]
-    found = [[notice.license for notice in result] for result in notices(alone + embedded)]
-    assert found == [[template.license] for template in templates] * 2
+    found = [[(it.license, it.modified) for it in result] for result in notices(alone + embedded)]
+    assert found == [[(template.license, False)] for template in templates] * 2
+
+
+def test_every_notice_of_a_crowded_block_is_found(notices):
+    rng = random.Random(6)
+    lines = {written_out(template): template.license for template in TEMPLATES}
+    lines |= {f"SPDX-License-Identifier: {name}": name for name in lines.values()}
+    chosen = [rng.sample(sorted(lines), rng.randint(2, 14)) for _ in range(150)]
+    found = notices([".\n".join(own) for own in chosen])
+    assert [[it.license for it in own] for own in found] == [list(map(lines.get, own)) for own in chosen]
+
+
+def test_only_an_exact_wording_passes_for_its_licence(notices):
+    # Made up for the test: notices in other words, and licences with names filled in or altered.
+    bsd = {it.license: f"{it.text} {it.rest}".replace("{}", "7.") for it in reversed(TEMPLATES)}
+    by_author = "3. The name of Ada Quill may not be used to endorse or promote products derived "
+    by_author += "from this software without specific prior written permission. THIS SOFTWARE IS"
+    expected = {
+        MIT.replace("hereby granted", "hereby denied"): [("MIT", True)],
+        MIT.replace("restriction,", "restriction for non-commercial use only,"): [("MIT", True)],
+        MIT.replace("THE AUTHORS OR COPYRIGHT HOLDERS", "QUILL AND SONS LTD"): [("MIT", False)],
+        TEMPLATES[0].text: [("MIT", True)],
+        "Licensed under the MIT License for non-commercial use only.": [("MIT", True)],
+        "This file isn't licensed under the MIT License": [],
+        "It may not be distributed under the MIT License": [],
+        "SPDX-License-Identifier: MIT-0": [("MIT-0", False)],
+        "/* SPDX-License-Identifier: MIT AND GPL-3.0-only */": [("MIT AND GPL-3.0-only", False)],
+        bsd["BSD-4-Clause"].replace("the copyright holder", "Quill Ltd"): [("BSD-4-Clause", False)],
+        bsd["BSD-2-Clause"].replace("THIS SOFTWARE IS", by_author): [("BSD-3-Clause", False)],
+        "Distributed under the MIT License": [("MIT", False)],
+        "It is licensed under the terms of the MIT license.": [("MIT", False)],
+        "Licensed under the GNU General Public License v3.0": [("GPL-3.0", False)],
+    }
+    found = [[(it.license, it.modified) for it in result] for result in notices(list(expected))]
+    assert found == list(expected.values())
 
 
 def test_changed_wording_is_reported_and_changed_meaning_refused(notices):
@@ -43,7 +85,7 @@ def test_changed_wording_is_reported_and_changed_meaning_refused(notices):
         ]
     )
     assert reworded.differences == [("any person", "every reader")]
-    assert reworded.license == "MIT" and 0.9 < reworded.similarity < 1
+    assert reworded.license == "MIT" and reworded.modified and 0.9 < reworded.similarity < 1
     assert reworded.bytes_saved > 100
     assert refused == [[]] * 4
 
