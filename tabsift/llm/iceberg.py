@@ -2,7 +2,7 @@
 
 A term is in no more documents than any of its prefixes. So documents are first counted for short
 prefixes, and only those that reach the threshold are extended, to twice the length. What begins
-with a discarded prefix, the long tail of identifiers and junk, is not counted further. A prefix
+with a discarded prefix, the long tail of identifiers and junk, is never added up. A prefix
 that is shorter than its level allows is a whole term.
 
 The texts are read once. A task counts the documents of every prefix within a slice of bounded size;
@@ -26,6 +26,8 @@ from tabsift.workspace import materialize
 
 SLICE_BYTES = 12 * 2**20
 _FIRST_WIDTH = 4
+# The uses of a term in more documents than this are added up by several tasks.
+DOCUMENTS_PER_TASK = 1_000_000
 
 # ASCII letters in lower case and all bytes of other scripts stay; the rest separates terms.
 _TERM_BYTES = bytes(b if b > 0x7F or chr(b).isalpha() else 0x20 for b in range(256)).lower()
@@ -55,7 +57,17 @@ def frequent_terms(
     """
     rows = docs.select(text_of(corpus), text_of(group), text_of(text).cast("binary"))
     counted = map_batches(rows.toDF("corpus", "group", "text"), _count_prefixes, _PARTIAL_COUNTS)
-    partial_counts, found, open_prefixes = materialize(counted), [], None
+    partial_counts = materialize(counted.withColumn("task", F.spark_partition_id()))
+    terms = _refine(partial_counts, min_documents)
+    return FrequentTerms(
+        terms.selectExpr("corpus", "string(prefix) AS term", "n AS n_documents"),
+        _add_up_uses(partial_counts, terms),
+    )
+
+
+def _refine(partial_counts: DataFrame, min_documents: int) -> DataFrame:
+    """Each ``prefix`` that survives as a whole term, with its ``n`` documents."""
+    found, open_prefixes = [], None
     for level in count():
         width = _FIRST_WIDTH << level
         prefixes = partial_counts.where(F.col("level") == level).selectExpr(
@@ -69,21 +81,23 @@ def frequent_terms(
         open_prefixes = survivors.where(F.length("prefix") == width)
         open_prefixes = open_prefixes.selectExpr("corpus", "prefix AS parent")
         if open_prefixes.isEmpty():
-            break
-
-    terms, whole = union_all(found), partial_counts.where("groups IS NOT NULL")
-    # Shuffled before they are exploded, the uses of a term in a slice travel as one row.
-    kept = lookup_join(whole, terms.drop("n"), ["corpus", "prefix"], "left_semi")
-    uses = (
-        kept.repartition("corpus", "prefix")
-        .selectExpr("corpus", "prefix", "inline(arrays_zip(groups, counts)) AS (group, count)")
-        .groupBy("corpus", "prefix", "group")
-        .agg(F.sum("count").alias("count"))
-    )
-    return FrequentTerms(
-        terms.selectExpr("corpus", "string(prefix) AS term", "n AS n_documents"),
-        materialize(uses.selectExpr("corpus", "string(prefix) AS term", "group", "count")),
+            return union_all(found)
+
+
+def _add_up_uses(partial_counts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Shuffled before they are exploded, the uses of a term in a slice travel as one row."""
+    kept = lookup_join(partial_counts.where("groups IS NOT NULL"), terms, ["corpus", "prefix"])
+    piece = f"IF(n > {DOCUMENTS_PER_TASK}, task % ceil(n / {DOCUMENTS_PER_TASK}), NULL) AS piece"
+    key, total = ["corpus", "term", "piece"], F.sum("count").alias("count")
+    sums = materialize(
+        kept.selectExpr("corpus", "string(prefix) AS term", piece, "groups", "counts")
+        .repartition(*key)
+        .selectExpr(*key, "inline(arrays_zip(groups, counts)) AS (group, count)")
+        .groupBy(*key, "group")
+        .agg(total)
     )
+    in_pieces = sums.where("piece IS NOT NULL").groupBy("corpus", "term", "group").agg(total)
+    return sums.where("piece IS NULL").drop("piece").union(materialize(in_pieces))
 
 
 def _count_prefixes(batches: Batches) -> Iterator[dict]:

@@ -30,6 +30,7 @@ def generated():
 
 def test_refinement_finds_exactly_the_frequent_terms(frame, generated, any_size, monkeypatch):
     monkeypatch.setattr(iceberg, "SLICE_BYTES", 2_000)
+    monkeypatch.setattr(iceberg, "DOCUMENTS_PER_TASK", 8)
     terms, uses = frequent_terms(frame(DOCUMENTS, generated), "lang", "source", min_documents=5)
     n_documents = Counter((lang, t) for text, lang, _ in generated for t in set(text.split()))
     counts = Counter((lang, t, source) for text, lang, source in generated for t in text.split())
