@@ -95,8 +95,8 @@ class PartitionIndex:
         """``query_id``, ``rank``, ``id`` and ``score`` of each query's ``k`` best rows found.
 
         Queries have an ``id`` and a ``vector``, like ``rows``; of several with one id, the least
-        vector is taken. Rows with a query's own id are passed over, ties go to the smaller id, and a
-        repeated row takes a rank each time. A query visits further partitions if its first
+        vector is taken. Rows with a query's own id are passed over, ties go to the smaller id, and
+        a repeated row takes a rank each time. A query visits further partitions if its first
         ``probes`` hold too few rows.
         """
         distinct = queries.groupBy(F.col("id").cast("long")).agg(F.min("vector").alias("vector"))
@@ -108,7 +108,7 @@ class PartitionIndex:
 
 @dataclass(frozen=True)
 class _Partitions:
-    """For vectors of one length: the router, the ``rows`` with their ``part``, and each part's size."""
+    """For one length of vector: the router, the ``rows`` with their ``part``, and the sizes."""
 
     router: Router
     rows: DataFrame

@@ -1,9 +1,10 @@
 """Finding words one edit apart with a bit-sliced position index, 64 words to an instruction.
 
-For each position and letter a bitset says which words have that letter there. A query is read letter
-by letter while three sets are kept: the words that have matched so far, those that have matched but
-for one replaced letter, and those that have matched but for one inserted letter, which from then on
-are looked up one position further right. A deletion is an insertion seen from the other word.
+For each position and letter a bitset says which words have that letter there. A query is read
+letter by letter while three sets are kept: the words that have matched so far, those that have
+matched but for one replaced letter, and those that have matched but for one inserted letter, which
+from then on are looked up one position further right. A deletion is an insertion seen from the
+other word.
 """
 
 from collections.abc import Iterator

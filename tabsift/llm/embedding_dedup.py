@@ -59,7 +59,8 @@ def near_duplicate_vectors(
     No pair below ``min_cosine`` is linked. One just at it is found with the probability ``recall``,
     and closer ones almost surely. Vectors link only with those of their own length, and null, zero
     and non-finite ones with nothing. Repeated rows link with each other. A null key names no
-    component, and its row is not ``kept``. An empty table gives no rows; other columns are not read.
+    component, and its row is not ``kept``. An empty table gives no rows; other columns are not
+    read.
     """
     if not (0 < min_cosine < 1 and 0 < recall < 1):
         raise ValueError("min_cosine and recall must lie between 0 and 1")

@@ -43,7 +43,8 @@ _LETTER_OF = {twin: letter for letter, twins in LOOK_ALIKES.items() for twin in
 # These signs may be letters or punctuation.
 _INNER_SIGNS = {"@": "a", "!": _STROKE, "|": _STROKE}
 _INNER_SIGN = re.compile(r"[@!|](?<=\w.)(?=\w)")
-_AS_LETTERS, _AS_SPACES = str.maketrans(_INNER_SIGNS), str.maketrans(dict.fromkeys(_INNER_SIGNS, " "))
+_AS_LETTERS = str.maketrans(_INNER_SIGNS)
+_AS_SPACES = str.maketrans(dict.fromkeys(_INNER_SIGNS, " "))
 _MERE_SEPARATOR = re.compile(r"[.@|](?:(?<=\.)(?=\w)|(?<![\w$€].)(?<!\.)(?![\w$€]))")
 _SENTENCE_END = re.compile(r"[.!?。](?:(?<=。)|(?![\w$€]))")
 WORD_EDGES = " " + "".join(_INNER_SIGNS)

@@ -218,7 +218,7 @@ def recurring_line_report(spark: SparkSession, data_dir: str, min_documents: int
 def spelling_variants(
     spark: SparkSession, data_dir: str, min_length: int = 5, min_count: int = 3
 ) -> DataFrame:
-    """List the documents' words, each with the much more frequent spelling that it may stand for."""
+    """List the documents' words, each with the far commoner spelling that it may stand for."""
     words = read_corpus(spark, data_dir).select(F.explode(words_of("text")).alias("word"))
     return group_variants(words, min_length=min_length, min_count=min_count)
 

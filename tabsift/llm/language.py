@@ -7,8 +7,9 @@ whole corpus, from what the text model says of each row: how often each language
 each other, and which languages each host, domain and address suffix holds. Each level's counts are
 smoothed towards the level above, and a row is left out of the counts that judge it.
 
-One more class stands for all languages that the model has not seen. Its trigrams are half those of the
-known languages together and half anything at all, and unknown declarations and suffixes support it.
+One more class stands for all languages that the model has not seen. Its trigrams are half those of
+the known languages together and half anything at all, and unknown declarations and suffixes support
+it.
 """
 
 from collections.abc import Iterator, Sequence
@@ -49,7 +50,7 @@ _FOREIGN_SHARE = 0.1
 
 @dataclass(frozen=True)
 class LanguageModel(Storable):
-    """For each language, and last for any other, the log probability of every bucket of trigrams."""
+    """For each language, and last for any other, the log probability of each trigram bucket."""
 
     languages: list[str]
     log_probabilities: list[list[float]]

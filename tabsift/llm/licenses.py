@@ -2,10 +2,11 @@
 
 The passages around words such as "license" or "rights" are the candidate blocks. A block is
 compressed once with each template as a raw zstandard dictionary, and the templates are ranked by
-what they save, as a share of what they save on their own text. From the top down they are aligned with
-the block word by word, until one is confirmed: it is nearly complete, and no difference negates it or
-changes its version. Its look-alikes then get their turn. Any difference that remains outside the
-template's variable parts marks the notice as modified, so only an exact one passes for the licence.
+what they save, as a share of what they save on their own text. From the top down they are aligned
+with the block word by word, until one is confirmed: it is nearly complete, and no difference
+negates it or changes its version. Its look-alikes then get their turn. Any difference that remains
+outside the template's variable parts marks the notice as modified, so only an exact one passes for
+the licence.
 """
 
 import re
@@ -24,7 +25,10 @@ from tabsift.llm.license_templates import AS_TAGGED, Template, standard_template
 from tabsift.llm.rows import text_of
 from tabsift.llm.tasks import map_values
 
-CUES = ("licen", "rights", "permission", "redistribut", "public domain", "cc by", "cc-by", "cc0", "commons")
+CUES = (
+    "licen", "rights", "permission", "redistribut", "public domain",
+    "cc by", "cc-by", "cc0", "commons",
+)
 # Adding, dropping or changing one of these words makes it another licence, or none.
 NEGATIONS = set("neither never no nor not".split())
 QUALIFIERS = set("affero lesser library nc nd noderivatives noncommercial sa sharealike".split())
@@ -33,7 +37,8 @@ _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 # Before "under", these verbs all say the same.
 _LICENSED = set("available distributed provided published released".split())
 _DENIAL = re.compile(r"(?:\b(?:cannot|never|no longer|nor|not)|n['’]t)\s+(?:\w+ +){0,2}\Z", re.I)
-_PROVISO = re.compile(r"[ ,;(]*((?:\w+ ){0,4}(?:but|except|only|unless|non-?commercial)\b[^.\n]{0,80})")
+_RESTRICTION = "but|except|only|unless|non-?commercial"
+_PROVISO = re.compile(rf"[ ,;(]*((?:\w+ ){{0,4}}(?:{_RESTRICTION})\b[^.\n]{{0,80}})")
 _IDENTIFIER = r"\(*[A-Za-z\d](?:[\w.:-]*\w)?\+?\)*"
 _EXPRESSION = re.compile(rf":?[ \t]*({_IDENTIFIER}(?: +(?:AND|OR|WITH) +{_IDENTIFIER})*)")
 # A name may be this many words longer than the template's.
@@ -59,7 +64,8 @@ def scan_licenses(
     Repeated rows are each scanned, and if templates tie, the earlier one wins. An empty table gives
     no rows, and no other column is read.
     """
-    return docs.select(as_column(key), F.inline_outer(find_notices(text, templates, min_similarity)))
+    notices = find_notices(text, templates, min_similarity)
+    return docs.select(as_column(key), F.inline_outer(notices))
 
 
 def find_notices(
@@ -87,7 +93,7 @@ class _Match(NamedTuple):
 
 
 class _Wording(NamedTuple):
-    """A template's words, the spans of its variable parts, and what it leaves out of its licence."""
+    """A template's words, the spans of its variable parts, and what it omits of its licence."""
 
     license: str
     words: list[str]
@@ -212,11 +218,12 @@ class _Scanner:
         if similarity < self._min_similarity or any(_changes_meaning(*gap) for gap in gaps):
             return None
         differences = [(" ".join(lost), " ".join(added)) for lost, added in gaps] + wording.omitted
-        return _Match(wording.license, first + start, first + end, bytes_saved, similarity, differences)
+        span = first + start, first + end
+        return _Match(wording.license, *span, bytes_saved, similarity, differences)
 
 
 def _in_context(text: str, match: _Match) -> _Match | None:
-    """The notice as the words around it leave it: denied, completed by an expression or restricted."""
+    """The notice as the words around it leave it: completed, denied or restricted."""
     if match.license == AS_TAGGED:
         tagged = _EXPRESSION.match(text, match.end)
         return tagged and match._replace(license=tagged[1], end=tagged.end())

@@ -96,7 +96,9 @@ class Packer:
         fits = F.bit_count("n_tokens") == 1
         return whole.withColumn("ids", F.when(fits, F.col("ids")).otherwise(padded))
 
-    def _plan(self, runs: Iterator[pa.Table], sentences: "_Sentences", next_id: int) -> Iterator[dict]:
+    def _plan(
+        self, runs: Iterator[pa.Table], sentences: "_Sentences", next_id: int
+    ) -> Iterator[dict]:
         """Where a stretch ends follows from the documents alone, not from the runs they come in."""
         held, n_packed = None, 0
         for run in runs:
@@ -114,7 +116,9 @@ class Packer:
         if held is not None:
             yield self._pieces(held, n_packed, sentences, next_id)
 
-    def _pieces(self, docs: pa.Table, n_packed: int, sentences: "_Sentences", first_id: int) -> dict:
+    def _pieces(
+        self, docs: pa.Table, n_packed: int, sentences: "_Sentences", first_id: int
+    ) -> dict:
         """The pieces of some documents, but for the first one's first ``n_packed`` ids."""
         keys, encoded = (column.combine_chunks() for column in docs.columns)
         ids, text_ends = encoded.flatten().to_numpy(), np.cumsum(encoded.value_lengths())

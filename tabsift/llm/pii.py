@@ -105,7 +105,7 @@ def replace_personal_data(
 
 def _keys(entities: DataFrame, secret: str | None) -> DataFrame:
     if secret is None:
-        log.warning("without a secret, surrogates change with the corpus and protect only a large one")
+        log.warning("no secret is set, so the surrogates' key is a digest of the data they replace")
         digests = entities.select(row_key("kind", "value").alias("it"))
         secret = str(tuple(digests.agg(F.bit_xor("it.high"), F.bit_xor("it.low")).first()))
     derived = hashlib.sha256(secret.encode()).hexdigest()
@@ -149,14 +149,16 @@ def _person_pattern(given_names: Mapping[str, Sequence[str]]) -> str:
 
 
 def _at_candidates(apply: Callable[[str], Column], has_persons: Column) -> Column:
-    """Apply the pattern of all that may be a mention: in a text with persons, any capitalised word."""
-    with_words, without = (f"{_START}(?:{_FORMATTED}{more}){_END}" for more in (f"|{_ANY_NAME}", ""))
+    """Apply the pattern of possible mentions, which among persons has every capitalised word."""
+    with_words = f"{_START}(?:{_FORMATTED}|{_ANY_NAME}){_END}"
+    without = f"{_START}(?:{_FORMATTED}){_END}"
     return F.when(has_persons, apply(with_words)).otherwise(apply(without))
 
 
 def _roles(person: Column, given_names: Mapping[str, Sequence[str]]) -> Column:
     """The words of a person's name, each with its kind and the gender that title or name shows."""
-    words = F.regexp_extract_all(F.regexp_replace(person, f"^(?:{_TITLE})+", ""), F.lit(_ANY_NAME), 0)
+    untitled = F.regexp_replace(person, f"^(?:{_TITLE})+", "")
+    words = F.regexp_extract_all(untitled, F.lit(_ANY_NAME), 0)
     gender = F.lit(EITHER)
     for shown in (FEMALE, MALE):
         cues = F.lit([*TITLES[shown], *given_names.get(shown, [])])

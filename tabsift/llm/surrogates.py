@@ -21,10 +21,13 @@ _ATTEMPTS_IN_FORMAT = 6
 _ATTEMPTS_AT_LISTED_NAMES = 2
 
 
-def assign_surrogates(entities: DataFrame, given_names: Mapping[str, Sequence[str]], keys: DataFrame) -> DataFrame:
+def assign_surrogates(
+    entities: DataFrame, given_names: Mapping[str, Sequence[str]], keys: DataFrame
+) -> DataFrame:
     """``kind``, ``value`` and a ``surrogate`` that no other entity of the kind has or is.
 
-    ``keys`` holds the ``secret`` of each ``kind``. As data it shows in no plan, and it is not stored.
+    ``keys`` holds the ``secret`` of each ``kind``. As data it shows in no plan, and it is not
+    stored.
     """
     slot = ["kind", "surrogate"]
     originals = entities.selectExpr("kind", "value", "value AS surrogate")
@@ -87,7 +90,7 @@ def _propose(
 
 
 def _keyed_hash(message: Column) -> Column:
-    """SHA-256 nested as in HMAC, with the row's ``secret`` before both the message and its digest."""
+    """SHA-256 nested as in HMAC, with the row's ``secret`` before the message and its digest."""
     inner = F.sha2(F.concat_ws(":", F.lit("inner"), "secret", message), 256)
     return F.sha2(F.concat_ws(":", F.lit("outer"), "secret", inner), 256)
 

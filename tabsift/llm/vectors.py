@@ -14,8 +14,9 @@ _USABLE = """exists(vector, x -> x != 0)
 def comparable_vectors(rows: DataFrame, key: str, vector: str) -> tuple[DataFrame, dict[int, int]]:
     """The rows that can be compared as ``id`` and ``vector``, and how many have each length.
 
-    Left out are vectors that are null or zero, or that hold a null or non-finite component. A vector
-    can be compared only with those of its own length. A table without any has 0 rows of length 1.
+    Left out are vectors that are null or zero, or that hold a null or non-finite component. A
+    vector can be compared only with those of its own length. A table without any has 0 rows of
+    length 1.
     """
     usable = rows.select(as_column(key), as_column(vector)).toDF("id", "vector").where(_USABLE)
     return usable, dict(sorted(usable.groupBy(F.size("vector")).count().collect())) or {1: 0}

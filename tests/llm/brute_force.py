@@ -49,7 +49,7 @@ def variant_groups(words, min_length=5, min_count=3) -> list[tuple]:
     def root(word):
         return root(forms[word]) if forms[word] else word
 
-    return [(w, forms[w], root(w), n, len(near[w]), counts.get(forms[w])) for w, n in counts.items()]
+    return [(w, f, root(w), counts[w], len(near[w]), counts.get(f)) for w, f in forms.items()]
 
 
 def source_divergence(rows, min_documents, top_terms=10) -> list[tuple]:

@@ -78,7 +78,8 @@ def test_a_language_left_out_of_training_is_not_relabelled(documents):
 
 
 def test_a_rare_language_stays_in_a_small_sample(frame):
-    rows = frame("lang string, text string", [("de", f"Wort {i}") for i in range(999)] + [("fr", "mot")])
+    texts = [("de", f"Wort {i}") for i in range(999)] + [("fr", "mot")]
+    rows = frame("lang string, text string", texts)
     assert LanguageModel.fit(rows, sample_size=20).languages == ["de", "fr"]
     with pytest.raises(ValueError, match="more than 1 languages"):
         LanguageModel.fit(rows, max_languages=1)

@@ -45,7 +45,8 @@ def test_every_notice_of_a_crowded_block_is_found(notices):
     lines |= {f"SPDX-License-Identifier: {name}": name for name in lines.values()}
     chosen = [rng.sample(sorted(lines), rng.randint(2, 14)) for _ in range(150)]
     found = notices([".\n".join(own) for own in chosen])
-    assert [[it.license for it in own] for own in found] == [list(map(lines.get, own)) for own in chosen]
+    for own, result in zip(chosen, found):
+        assert [notice.license for notice in result] == list(map(lines.get, own))
 
 
 def test_only_an_exact_wording_passes_for_its_licence(notices):

@@ -14,13 +14,14 @@ from tests.support import assert_matches_sql, assert_rows, plan_of
 @pytest.mark.parametrize("min_documents, keep_first", [(1, True), (4, True), (4, False)])
 def test_the_lines_kept_equal_brute_force(numbered, any_size, min_documents, keep_first):
     rng = random.Random(1)
-    common = ["Menu", " menu\r", "MENU\t\v", "", " ", "É", "é", "menu "]
+    common = ["Menu", " menu\r", "MENU\t\v", "", " ", "É", "é", "menu\u00a0"]
 
     def line():
         return rng.choice(common) if rng.random() < 0.5 else f"line {rng.randrange(200)}"
 
     texts = ["\n".join(line() for _ in range(rng.randrange(9))) for _ in range(300)]
-    cleaned = LineDeduplicator(min_documents, keep_first).deduplicate(numbered(texts).repartition(5))
+    docs = numbered(texts).repartition(5)
+    cleaned = LineDeduplicator(min_documents, keep_first).deduplicate(docs)
     expected = brute_force.without_recurring_lines(texts, min_documents, keep_first)
     assert_rows(cleaned, list(enumerate(expected)))
 
@@ -31,7 +32,8 @@ def test_bitmaps_are_runs_and_apply_only_to_their_own_text(numbered):
     found = {row.id: (row.n_dropped, list(map(tuple, row.keep))) for row in bitmaps.collect()}
     assert found == {1: (3, [(0, 2), (4, 1)]), 2: (1, [])}
     edited = numbered(["a\nb", "c\nd\nA\nb\ne\nc", "now another text"])
-    assert_rows(apply_bitmaps(edited, bitmaps), [(0, "a\nb"), (1, "c\nd\ne"), (2, "now another text")])
+    expected = [(0, "a\nb"), (1, "c\nd\ne"), (2, "now another text")]
+    assert_rows(apply_bitmaps(edited, bitmaps), expected)
 
 
 def test_a_line_counts_once_per_document(numbered):

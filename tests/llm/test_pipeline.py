@@ -43,7 +43,9 @@ def test_each_stage_takes_odd_rows_and_empty_tables(spark, frame, data_dir, stag
     assert stage(spark, docs.limit(0), data_dir).isEmpty()
 
 
-@pytest.mark.parametrize("stage, n_rows", list(zip(dict(corpus_pipeline.STAGES).values(), [61, 61, 2, 61])))
+@pytest.mark.parametrize(
+    "stage, n_rows", list(zip(dict(corpus_pipeline.STAGES).values(), [61, 61, 2, 61]))
+)
 def test_stages_take_long_texts_and_helper_names_on_a_hot_key(
     spark, frame, data_dir, as_if_large, stage, n_rows
 ):
@@ -53,4 +55,5 @@ def test_stages_take_long_texts_and_helper_names_on_a_hot_key(
     docs = docs.selectExpr("*", "'mine' AS _salt", "'mine' AS _key_hash")
     result = stage(spark, docs, data_dir).toPandas()
     assert list(result.columns) == docs.columns and len(result) == n_rows
-    assert {*result._salt, *result._key_hash} == {"mine"} and result.text.str.len().max() == 1_100_000
+    assert {*result._salt, *result._key_hash} == {"mine"}
+    assert result.text.str.len().max() == 1_100_000

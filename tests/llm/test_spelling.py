@@ -28,14 +28,16 @@ def test_the_index_finds_each_near_pair_of_a_block_once(entries):
         return any(words[j][:at] + words[j][at + 1 :] == words[i] for at in range(4))
 
     pairs = product(np.flatnonzero(~is_longer), range(len(words)))
-    assert sorted(zip(a, b)) == [(i, j) for i, j in pairs if blocks[i] == blocks[j] and is_near(i, j)]
+    expected = [(i, j) for i, j in pairs if blocks[i] == blocks[j] and is_near(i, j)]
+    assert sorted(zip(a, b)) == expected
 
 
 @pytest.mark.parametrize("block_words", [4_096, 6])
 def test_groups_equal_brute_force(frame, any_size, monkeypatch, block_words):
     monkeypatch.setattr(spelling, "BLOCK_WORDS", block_words)
     rng = random.Random(2)
-    distinct = ["".join(rng.choices("abé𝒳", [5, 3, 1, 1], k=rng.randint(1, 9))) for _ in range(3_000)]
+    lengths = rng.choices(range(1, 10), k=3_000)
+    distinct = ["".join(rng.choices("abé𝒳", [5, 3, 1, 1], k=length)) for length in lengths]
     words = [word for word in distinct for _ in range(rng.choice([1, 1, 2, 5]))]
     groups = group_variants(frame("word string", words), min_length=1, min_count=2)
     assert_rows(groups, brute_force.variant_groups(words, 1, 2))

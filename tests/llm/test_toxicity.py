@@ -37,17 +37,17 @@ def test_other_words_and_exceptions_do_not_count(assess):
 
 
 def test_a_sign_may_be_a_letter_or_a_gap_and_a_stop_ends_an_exception(assess):
-    texts = ["stupid!stupid!stupid", "hey@moron", "what a moron|home", "@sshole", "!diot", "hey@id!ot"]
-    texts += ["go|to|hell", "you idiot. Proof is here", "an idiot... proof", "you moron!"]
+    texts = ["stupid!stupid!stupid", "hey@moron", "what a moron|home", "@sshole", "!diot"]
+    texts += ["hey@id!ot", "go|to|hell", "you idiot. Proof is here", "idiot... proof", "you moron!"]
     assert [it.n_matches for it in assess(texts, Lexicon())] == [3] + [1] * 9
 
 
 def test_scores_equal_a_plain_search_of_the_undisguised_text(assess):
     rng = random.Random(5)
-    words = "idiot idiots proof loser closer losers go to hell hello . fine".split() + ["go to hell"]
+    words = ["go to hell", *"idiot idiots proof loser closer losers go to hell hello .".split()]
     texts = [" ".join(rng.choices(words, k=rng.randrange(40))) for _ in range(200)]
     twins = {"i": "i1іI", "o": "o0оO", "e": "e3еE", "l": "l1L", "s": "s5$"}
-    disguised = ["".join(rng.choice(twins.get(letter, letter)) for letter in text) for text in texts]
+    disguised = ["".join(rng.choice(twins.get(it, it)) for it in text) for text in texts]
     weights = {r"\bidiot(?! proof\b)": 1, r"\bloser\b": 2, r"\bgo to hell\b": 3}
     for text, found in zip(texts, assess(disguised)):
         total = sum(weight * len(re.findall(term, text)) for term, weight in weights.items())
@@ -96,8 +96,9 @@ def test_held_out_documents_are_judged_well(spark, tmp_path):
 def test_a_shared_footer_does_not_make_documents_copies(spark):
     folder = sample_dir("sf0.1")
     labels = read_corpus(spark, folder, "labels")
-    footer = F.lit("\nDatenschutzgrundverordnungshinweis Haftungsausschlusserklaerungstext " + "x" * 40)
-    docs = read_corpus(spark, folder).join(labels, "doc_id").withColumn("text", F.concat("text", footer))
+    footer = F.lit("".join(f" {letter * 40}" for letter in "xyz"))
+    docs = read_corpus(spark, folder).join(labels, "doc_id")
+    docs = docs.withColumn("text", F.concat("text", footer))
     lexicon = Lexicon().fit(docs, labels.where(f"NOT {HELD_OUT}"))
     toxic = docs.where(f"{HELD_OUT} AND toxic = 1")
     assert lexicon.drop_toxic(toxic).count() < 0.1 * toxic.count()
