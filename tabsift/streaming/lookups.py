@@ -1,6 +1,5 @@
 """Joining each batch of a stream to a large table that stands still, which is never shuffled."""
 
-import math
 import uuid
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
@@ -13,9 +12,11 @@ from tabsift.sources import filesystem
 from tabsift.sources.cache import cached_path
 from tabsift.workspace import fits_broadcast, size_in_bytes
 
-BUCKET_BYTES = 256 * 2**20
+BUCKET_BYTES = 64 * 2**20
 # The keys of a batch with no more than this many also become a filter on the table.
 FEW_KEYS = 1_000
+# Up to this much of a batch per bucket is held in memory; more is sorted, which can spill.
+SMALL_BATCH_BYTES = 8 * 2**20
 _MAX_BUCKETS = 100_000
 
 
@@ -24,13 +25,13 @@ class BucketedLookup(AbstractContextManager):
 
     A batch is shuffled to the buckets, and each task streams its bucket past the batch's rows. A
     batch of few keys reads only their buckets. The copy serves later runs as well, until the files
-    in ``sources`` change, and is in the catalog only within the ``with`` block. A table that is small
-    enough is broadcast instead.
+    in ``sources`` change, and is in the catalog only within the ``with`` block. A table that is
+    small enough is broadcast instead.
     """
 
     def __init__(self, table: DataFrame, key: str, folder: str, sources: Sequence[str]) -> None:
         self._spark, self._key, self._table = table.sparkSession, key, table
-        self._n_buckets = min(math.ceil(size_in_bytes(table) / BUCKET_BYTES), _MAX_BUCKETS)
+        self._n_buckets = min(size_in_bytes(table) // BUCKET_BYTES + 1, _MAX_BUCKETS)
         self._name = None if fits_broadcast(table) else f"tabsift_lookup_{uuid.uuid4().hex}"
         if self._name:
             copies = filesystem.full_uri(self._spark, f"{folder}/clustered_into_{self._n_buckets}")
@@ -47,11 +48,12 @@ class BucketedLookup(AbstractContextManager):
         key, table = as_column(self._key), self._table
         # Keys of another type would hash to other buckets.
         batch = batch.withColumn(self._key, key.cast(table.schema[self._key].dataType))
-        some = [row[0] for row in batch.select(key).distinct().take(FEW_KEYS + 1)]
-        if len(some) <= FEW_KEYS:
-            table = table.where(key.isin(some))
-        aligned = batch.repartition(self._n_buckets, key)
-        return aligned.hint("shuffle_hash").join(table, self._key, how)
+        size = size_in_bytes(batch)
+        if size <= SMALL_BATCH_BYTES:
+            some = [row[0] for row in batch.select(key).distinct().take(FEW_KEYS + 1)]
+            table = table.where(key.isin(some)) if len(some) <= FEW_KEYS else table
+        strategy = "shuffle_hash" if size <= SMALL_BATCH_BYTES * self._n_buckets else "merge"
+        return batch.repartition(self._n_buckets, key).hint(strategy).join(table, self._key, how)
 
     def __exit__(self, *_) -> None:
         """Take the copy out of the catalog. As an external table it keeps its files."""

@@ -157,8 +157,10 @@ def test_a_small_batch_reads_its_buckets_of_a_lookup_stored_once(
 
 
 @pytest.mark.parametrize("name", ["stream_home_sales_upsert", "stream_monthly_county_error"])
-def test_no_batch_shuffles_the_parcels(spark, data_dir, monkeypatch, as_if_large, name):
+@pytest.mark.parametrize("small", [0, 2**20])
+def test_no_batch_shuffles_the_parcels(spark, data_dir, monkeypatch, as_if_large, name, small):
     plans, upsert = [], CurrentTable.upsert
+    forbidden = "Exchange|^Sort$" if small else "Exchange"
 
     def watched(table, changes, batch_id):
         plans.append(changes._jdf.queryExecution().executedPlan().initialPlan())
@@ -170,11 +172,12 @@ def test_no_batch_shuffles_the_parcels(spark, data_dir, monkeypatch, as_if_large
         if not inputs:
             return "tabsift_lookup" in step.nodeName()
         found = any([reaches_buckets(child) for child in inputs])
-        assert not (found and re.search("Exchange|Sort", step.nodeName()))
+        assert not (found and re.search(forbidden, step.nodeName()))
         return found and "Join" not in step.nodeName()
 
     monkeypatch.setattr(CurrentTable, "upsert", watched)
     monkeypatch.setattr(lookups, "BUCKET_BYTES", 1_500)
+    monkeypatch.setattr(lookups, "SMALL_BATCH_BYTES", small)
     monkeypatch.setattr(lookups, "FEW_KEYS", 10)
     assert_matches_sql(jobs()[name](spark, data_dir), data_dir, duckdb_sql(name))
     assert plans
