@@ -1,12 +1,14 @@
 """Bootstrap intervals for the means of groups of any size (Efron 1979).
 
 A resample is as many draws with replacement as the group has values. The distinct values are dealt
-into shards of bounded size, laid end to end. How many draws fall into a shard follows from halving the
-group again and again, with a binomial count at each halving whose seed is the place of the cut. So
-every shard works out its own share, all shares add up to the group's size, and no resample is stored.
+into shards of bounded size, laid end to end. How many draws fall into a shard follows from halving
+the group again and again, with a binomial count at each halving whose seed is the place of the cut.
+So every shard works out its own share, all shares add up to the group's size, and no resample is
+stored.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +37,9 @@ def bootstrap_means(
 ) -> DataFrame:
     """Per group: ``n_values``, the ``mean``, its interval, and the ascending ``resample_means``.
 
-    ``ci_low`` and ``ci_high`` are interpolated quantiles of the latter. Rows with a missing group or
-    value are left out, and equal rows are drawn independently. The same seed gives the same figures
-    to the last bit, whatever the order and partitioning of the rows.
+    ``ci_low`` and ``ci_high`` are interpolated quantiles of the latter. Rows with a missing group
+    or value are left out, and equal rows are drawn independently. The same seed gives the same
+    figures to the last bit, whatever the order and partitioning of the rows.
     """
     if n_resamples < 2 or not 0 < confidence < 1:
         raise ValueError("it takes two or more resamples, and a confidence between 0 and 1")
@@ -83,7 +85,8 @@ def _shards(values: DataFrame) -> DataFrame:
         max(value) AS high, nvl(nullif(max(abs(value)), 0), 1) AS scale) AS shape"""
     shapes = materialize(counts.groupBy("group").agg(F.expr(shape)))
     shard = f"pmod(xxhash64(value), ceil(shape.n_distinct / {SHARD_VALUES}))"
-    dealt, key = with_sql(lookup_join(counts, shapes, ["group"]), {"shard": shard}), ["group", "shard"]
+    dealt = with_sql(lookup_join(counts, shapes, ["group"]), {"shard": shard})
+    key = ["group", "shard"]
     sizes = dealt.groupBy(*key).agg(F.sum("copies").alias("size"))
     ends = running_total(sizes, ["group"], ["shard"], F.col("size"), "end")
     packed = (
@@ -95,17 +98,18 @@ def _shards(values: DataFrame) -> DataFrame:
 
 
 def _shares_of_means(shard: pa.RecordBatch, n_resamples: int) -> np.ndarray:
-    """What a shard adds to the mean of its group and of each resample, in units of the ``scale``."""
+    """What a shard adds to the mean of its group and of each resample, in units of ``scale``."""
     shape, end, seed = (shard[name][0].as_py() for name in ("shape", "end", "seed"))
     values, copies = (column.to_numpy() for column in shard["values"].flatten().flatten())
     values, size = values / shape["scale"], int(copies.sum())
-    before, upto = (_draws_before(at, shape["n_values"], n_resamples, seed) for at in (end - size, end))
+    draws_before = partial(_draws_before, n_values=shape["n_values"], n_resamples=n_resamples)
+    draws = draws_before(end, seed=seed) - draws_before(end - size, seed=seed)
     rng = np.random.default_rng([seed, 0, end])
     if size <= _FEW_COPIES * len(values):
         rows = np.repeat(values, copies)
-        sums = [rows[rng.integers(size, size=n_draws)].sum() for n_draws in upto - before]
+        sums = [rows[rng.integers(size, size=n_draws)].sum() for n_draws in draws]
     else:
-        sums = [(rng.multinomial(n_draws, copies / size) * values).sum() for n_draws in upto - before]
+        sums = [(rng.multinomial(n_draws, copies / size) * values).sum() for n_draws in draws]
     return np.array([(copies * values).sum(), *sums]) / shape["n_values"]
 
 

@@ -1,9 +1,9 @@
 """Exact density clustering in more dimensions than a grid can span, over a ``BoxIndex``.
 
-Each step first works within the blocks, and only what that leaves open travels. A site stops counting
-neighbours once it is known to be core. Core sites carry the label of what they are known to be
-connected to, and pass over every box that has their own. After one visit each to the nearest other
-block a dense area has one label, so that its close pairs are never listed.
+Each step first works within the blocks, and only what that leaves open travels. A site stops
+counting neighbours once it is known to be core. Core sites carry the label of what they are known
+to be connected to, and pass over every box that has their own. After one visit each to the nearest
+other block a dense area has one label, so that its close pairs are never listed.
 """
 
 from functools import partial
@@ -35,11 +35,12 @@ def label_sites(index: BoxIndex, eps: float, min_samples: int) -> DataFrame:
     firsts = core.points.groupBy("label").agg(F.min("first_key").alias("first_key"))
     clusters = number_rows(firsts, ["first_key", "label"], "cluster_id", start=0).drop("first_key")
     nearby = core.visit(core.route(fringe), _labels_in_reach, "query long, label long")
-    lowest = lookup_join(materialize(nearby), clusters, ["label"]).groupBy("query").min("cluster_id")
+    offers = lookup_join(materialize(nearby), clusters, ["label"])
+    lowest = offers.groupBy("query").agg(F.min("cluster_id").alias("cluster_id"))
     return (
         lookup_join(core.points, clusters, ["label"])
         .selectExpr("x", "true AS is_core", "cluster_id")
-        .union(fringe.join(lowest, "query", "left").selectExpr("x", "false", "`min(cluster_id)`"))
+        .union(fringe.join(lowest, "query", "left").selectExpr("x", "false", "cluster_id"))
     )
 
 
@@ -95,4 +96,5 @@ def _labels_in_reach(asked: pa.Table, stored: pa.Table) -> pa.Table:
     """A site that is not core has few neighbours, so these pairs are few."""
     tree = BoxTree(stored)
     rows, entries = tree.within(Probes(asked))
-    return pa.table({"query": asked["query"].take(rows), "label": tree.entries["label"].take(entries)})
+    labels = tree.entries["label"].take(entries)
+    return pa.table({"query": asked["query"].take(rows), "label": labels})

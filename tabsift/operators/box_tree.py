@@ -1,7 +1,7 @@
 """Searching one block of a ``BoxIndex`` inside a task, for many queries at once.
 
-A block's entries are boxes, and a point is a box without extent. Those with the same features form a
-k-d tree. All queries descend it together, and each leaves a branch whose box is out of its reach.
+A block's entries are boxes, and a point is a box without extent. Those with the same features form
+a k-d tree. All queries descend it together, and each leaves a branch whose box is out of its reach.
 Boxes and points are measured by the same sum, so rounding cannot hide a point.
 """
 
@@ -154,7 +154,8 @@ class BoxTree:
                 if not node.children:
                     corners = self._low[:, node.entries], self._high[:, node.entries]
                     distances = _squared_gap(x[..., None], *corners) / divisors[rows, None]
-                    reached = probes.reach(rows[:, None], distances, self._ids[node.entries], labels)
+                    ids = self._ids[node.entries]
+                    reached = probes.reach(rows[:, None], distances, ids, labels)
                     yield _Leaf(rows, node.entries, distances, reached)
                 elif greedy:
                     left, right = (_squared_gap(x, it.low, it.high) for it in node.children)
@@ -198,4 +199,6 @@ def _by_feature(points: pa.ChunkedArray) -> np.ndarray:
 
 
 def _column(table: pa.Table, name: str, default: float) -> np.ndarray:
-    return table[name].to_numpy().copy() if name in table.column_names else np.full(len(table), default)
+    if name not in table.column_names:
+        return np.full(len(table), default)
+    return table[name].to_numpy().copy()

@@ -64,9 +64,9 @@ def binned_density_curve(
 ) -> DataFrame:
     """``density_curve`` with ``n_values``, for continuous columns, by linear binning (Wand 1994).
 
-    Each value is shared between the two nearest knots of a fine lattice, in an aggregate that repeats
-    no row. The occupied knots are then convolved with the kernel at the grid points near them. A
-    density is within 0.5% of the exact one, plus less than 1e-30 of one kernel's peak.
+    Each value is shared between the two nearest knots of a fine lattice, in an aggregate that
+    repeats no row. The occupied knots are then convolved with the kernel at the grid points near
+    them. A density is within 0.5% of the exact one, plus less than 1e-30 of one kernel's peak.
     """
     values = present_values(df, by, column)
     grids = _density_grids(values, by, n_points, overhang)
@@ -79,15 +79,18 @@ def binned_density_curve(
     knots = bins.selectExpr("*", "stack(2, bin, n - upper, bin + 1, upper) AS (knot, weight)")
     value = f"start + knot * bandwidth / {KNOTS_PER_BANDWIDTH}"
     first, last = (f"(value {sign} {_KERNEL_REACH} * bandwidth - start) / step" for sign in "-+")
-    reach = {"first": f"greatest(ceil({first}), 0)", "last": f"least(floor({last}), {n_points - 1})"}
+    first, last = f"ceil(greatest({first}, 0))", f"floor(least({last}, {n_points - 1}))"
+    reach = {"first": first, "last": last}
     near = with_sql(with_sql(knots, {"value": value}), reach).where("first <= last")
     # A weightless kernel gives the grid points that no value comes near their row.
     weightless = {"value": "start", "weight": "0D", "first": "0", "last": f"{n_points - 1}"}
     return _sum_kernels(near.unionByName(with_sql(grids, weightless), allowMissingColumns=True), by)
 
 
-def _density_grids(values: DataFrame, by: Sequence[str], n_points: int, overhang: float) -> DataFrame:
-    """For each group with a spread, its ``bandwidth`` and the ``start`` and ``step`` of its grid."""
+def _density_grids(
+    values: DataFrame, by: Sequence[str], n_points: int, overhang: float
+) -> DataFrame:
+    """For each group with a spread, its ``bandwidth`` and its grid's ``start`` and ``step``."""
     shapes = values.groupBy(*quote_all(by)).agg(
         F.expr("count(1) AS n_values"),
         F.expr("min(value) AS low"),
@@ -102,7 +105,7 @@ def _density_grids(values: DataFrame, by: Sequence[str], n_points: int, overhang
 
 
 def _sum_kernels(kernels: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add up kernels of a ``weight`` at a ``value``, each at the grid points ``first`` to ``last``."""
+    """Add up kernels of a ``weight`` at a ``value``, from grid point ``first`` to ``last``."""
     points = kernels.selectExpr("*", "explode(sequence(int(first), int(last))) AS grid_index")
     height = "exp(-pow((grid_value - value) / bandwidth, 2) / 2) / (bandwidth * sqrt(2 * pi()))"
     return (

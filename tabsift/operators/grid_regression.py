@@ -29,7 +29,8 @@ PRIOR_ROWS = (math.inf, 300.0, 100.0, 30.0, 10.0)
 class GridRegression(Storable):
     """The finest grid's edges per feature, and an estimate for each of its cells.
 
-    Bins are closed on the right. Values that are missing or outside the edges share one further bin.
+    Bins are closed on the right. Values that are missing or outside the edges share one further
+    bin.
     """
 
     edges: dict[str, list[float]]
@@ -40,8 +41,8 @@ class GridRegression(Storable):
     def fit(cls, train: DataFrame, validate: DataFrame, target: str, grids: Sequence[Grid]) -> Self:
         """Learn from ``train``, and choose by ``validate`` how far to trust the finer grids.
 
-        Each grid adds its edges to those before it. The first one's means are taken as they are, and
-        its empty cells get the overall mean, which without any target is 0.
+        Each grid adds its edges to those before it. The first one's means are taken as they are,
+        and its empty cells get the overall mean, which without any target is 0.
         """
         edges = _all_edges(grids)
         shape = [len(own) for own in edges.values()]

@@ -86,7 +86,8 @@ def elbow_distance(curve: DataFrame) -> float | None:
     if n_points < 2:
         return first
     line = f"{double(last - first)} * (curve_position / {n_points - 1})"
-    return curve.selectExpr(f"min(struct(distance - {double(first)} - {line}, distance))").first()[0][1]
+    height = f"distance - {double(first)} - {line}"
+    return curve.selectExpr(f"min(struct({height}, distance)).distance").first()[0]
 
 
 def _nearest_in_index(points: DataFrame, dimensions: int, k: int) -> DataFrame:
@@ -109,25 +110,18 @@ def _nearest_in_index(points: DataFrame, dimensions: int, k: int) -> DataFrame:
 
 
 def nearest_points(
-    queries: DataFrame,
-    points: DataFrame,
-    dimensions: int,
-    k: int,
-    carry: Sequence[str],
-    by: Sequence[str] = (),
+    queries: DataFrame, points: DataFrame, dimensions: int, k: int, carry: Sequence[str]
 ) -> DataFrame:
-    """Each distinct query with ``neighbors``, its ``k`` nearest points among those with its ``by``.
+    """Each distinct query with ``neighbors``, its ``k`` nearest points, found on a grid.
 
-    Queries consist of ``by`` and ``q0, q1, ...``; points have ``by``, ``p0, p1, ...`` and the
-    ``carry`` columns, which are returned with each neighbour and break ties.
+    Queries consist of ``q0, q1, ...``; points have ``p0, p1, ...`` and the ``carry`` columns,
+    which are returned with each neighbour and break ties.
     """
-    if k < 1:
-        raise ValueError(f"k must be at least 1, got {k}")
     q, p = axes("q", dimensions), axes("p", dimensions)
     pending, points = concurrently(
         queries.sparkSession,
         lambda: materialize(queries.distinct()),
-        lambda: materialize(first_per_group(points, [*by, *p], carry, k)),
+        lambda: materialize(first_per_group(points, p, carry, k)),
     )
     both = pending.selectExpr(*q, "true AS asks").union(points.selectExpr(*p, "false"))
     spans = array(f"coalesce(max({x}) - min({x}), 0)" for x in q)
@@ -145,8 +139,8 @@ def nearest_points(
         radius, n_pairs = everywhere, n_pending * n_points
         if n_pairs > CROWDED * budget:
             samples = _sample(pending, n_pending, seed=1), _sample(points, n_points, seed=2)
-            radius, n_pairs = _widest_radius(*samples, by, space, radii, budget)
-        join = CellJoin.on_grid(pending, points, space, radius, by)
+            radius, n_pairs = _widest_radius(*samples, space, radii, budget)
+        join = CellJoin.on_grid(pending, points, space, radius)
         if n_pairs > CROWDED * budget:
             join = join.narrowed(radius, k)
         pairs = join.within(radius).unionByName(pending, allowMissingColumns=True)
@@ -167,18 +161,13 @@ def _sample(df: DataFrame, n_rows: int, seed: int) -> DataFrame:
 
 
 def _widest_radius(
-    queries: DataFrame,
-    points: DataFrame,
-    by: Sequence[str],
-    space: Space,
-    radii: Sequence[float],
-    budget: int,
+    queries: DataFrame, points: DataFrame, space: Space, radii: Sequence[float], budget: int
 ) -> tuple[float, float]:
     """The widest radius within the budget, or else the narrowest, with its estimated pairs.
 
     The samples only steer the cost of the search; what is found does not depend on them.
     """
-    cell = ["radius", *by, *space.cell]
+    cell = ["radius", *space.cell]
     for tried in batched(radii, _RADII_PER_SCAN):
         each_radius = f"explode({array(map(double, tried))}) AS radius"
         probes = space.probe(queries.selectExpr("*", each_radius), "q", "radius")

@@ -1,7 +1,7 @@
 """One-hot encoding for columns with more categories than a table could have columns.
 
-The categories stay in tables and are numbered by a distributed sort. A row is encoded as the numbers
-of its indicators that are 1, which is what a sparse vector holds.
+The categories stay in tables and are numbered by a distributed sort. A row is encoded as the
+numbers of its indicators that are 1, which is what a sparse vector holds.
 """
 
 import json
@@ -24,10 +24,10 @@ from tabsift.workspace import concurrently
 
 @dataclass(frozen=True)
 class SparseEncoder:
-    """For each column a table of its categories, as ``value`` and ``rank`` from 0, and their number.
+    """For each column, a table of categories with ``value`` and ``rank`` from 0, and its size.
 
-    Indicators are numbered from 0 by column and then by ascending value. Values are compared as they
-    are, in their own type. A missing value, or one not seen when fitting, has no indicator.
+    Indicators are numbered from 0 by column and then by ascending value. Values are compared as
+    they are, in their own type. A missing value, or one not seen when fitting, has no indicator.
     """
 
     categories: dict[str, DataFrame]
@@ -60,7 +60,9 @@ class SparseEncoder:
             for (name, table), first in zip(self.categories.items(), self._firsts(dropped=0))
         )
 
-    def transform(self, df: DataFrame, hot: str = "hot_indices", reduced: str | None = None) -> DataFrame:
+    def transform(
+        self, df: DataFrame, hot: str = "hot_indices", reduced: str | None = None
+    ) -> DataFrame:
         """Add the ascending numbers of each row's indicators as ``hot``.
 
         ``reduced`` names a column for the same without each first category, which the others imply.
@@ -78,7 +80,8 @@ class SparseEncoder:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the encoder to a new folder."""
         tables = enumerate(self.categories.values())
-        concurrently(spark, *[partial(it.write.parquet, f"{folder}/column={i}") for i, it in tables])
+        writes = [partial(table.write.parquet, f"{folder}/column={i}") for i, table in tables]
+        concurrently(spark, *writes)
         filesystem.write_text(spark, f"{folder}/sizes.json", json.dumps(self.sizes, indent=1))
 
     @classmethod

@@ -36,7 +36,8 @@ def customers_spending_model(
     ``spending_model`` with which ``estimate_spending`` scores new customers.
     """
     output = JobOutput.open(spark, "customers_spending_model", out_dir)
-    customers = with_is_male(read_table(spark, data_dir, CUSTOMERS)).select(KEY, *FEATURES, "is_male")
+    customers = with_is_male(read_table(spark, data_dir, CUSTOMERS))
+    customers = customers.select(KEY, *FEATURES, "is_male")
     scored = split_customers(customers.where("spending_score IS NOT NULL"), seed)
     unscored = customers.where("spending_score IS NULL").withColumn(SPLIT, F.lit("unscored"))
     train, validate = the_set(scored, "train"), the_set(scored, "validate")

@@ -39,7 +39,8 @@ def home_sales_current(
     _require_same_tables(spark, data_dir, output.path("tables.stamp"))
     parcels = read_table(spark, data_dir, PARCELS)
     code_tables = {name: read_table(spark, data_dir, name) for name in CODE_TABLES}
-    arrivals = DeliveryLog(spark, output.path("deliveries"), sales_dir or table_path(data_dir, SALES))
+    landing = sales_dir or table_path(data_dir, SALES)
+    arrivals = DeliveryLog(spark, output.path("deliveries"), landing)
     extract = _saved_extract(spark, output.folder)
     for delivery in arrivals.after(extract.last_batch(), files_per_delivery):
         sales = dated_sales(delivery.read(spark, SCHEMAS[SALES]))
@@ -59,7 +60,8 @@ def _saved_extract(spark: SparkSession, out_dir: str) -> CurrentTable:
 
 
 def _require_same_tables(spark: SparkSession, data_dir: str, path: str) -> None:
-    stamp = filesystem.stamp(spark, [table_path(data_dir, name) for name in (PARCELS, *CODE_TABLES)])
+    sources = [table_path(data_dir, name) for name in (PARCELS, *CODE_TABLES)]
+    stamp = filesystem.stamp(spark, sources)
     if not filesystem.exists(spark, path):
         filesystem.write_text(spark, path, stamp)
     elif filesystem.read_text(spark, path) != stamp:

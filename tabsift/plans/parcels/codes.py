@@ -16,11 +16,13 @@ ENCODED_CODES = (
 )
 
 
-def parcel_codes_sparse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One-hot encode six codes, whose categories are too many for a column each, as lists of numbers.
+def parcel_codes_sparse(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """One-hot encode six codes as lists of numbers, as they have too many categories for columns.
 
-    ``reduced_indices`` does without each code's first category, as a regression needs it. Writes what
-    each number stands for as ``indicators``, and saves the ``encoder``.
+    ``reduced_indices`` does without each code's first category, as a regression needs it. Writes
+    what each number stands for as ``indicators``, and saves the ``encoder``.
     """
     output = JobOutput.open(spark, "parcel_codes_sparse", out_dir)
     parcels = read_table(spark, data_dir, PARCELS).select("parcelid", *ENCODED_CODES)

@@ -86,7 +86,7 @@ def parcels_density_study(
     eps: float | None = None,
     min_samples: int = 2 * len(HOME_FEATURES),
 ) -> DataFrame:
-    """Group similar homes by density over place, age, size and value, and mark unusual ones as noise.
+    """Group homes by density over place, age, size and value, and mark unusual ones as noise.
 
     The eight features are scaled to the range from 0 to 1, and parcels that lack one are left out.
     Each home is listed with its nearest other one, and those distances are written in ascending

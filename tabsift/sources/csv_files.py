@@ -99,7 +99,9 @@ def infer_csv(
 
 def _cut(files: CsvFiles | None, even_if_small: bool, range_bytes: int | None) -> DataFrame | None:
     """The records of the files, or None if they are to be read whole."""
-    if not files or not (even_if_small or files.largest_bytes > task_bytes(files.files.sparkSession)):
+    if not files:
+        return None
+    if not even_if_small and files.largest_bytes <= task_bytes(files.files.sparkSession):
         return None
     records = files.records(range_bytes)
     if records is None:

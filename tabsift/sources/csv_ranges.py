@@ -5,7 +5,8 @@ range cannot know that number, so it surveys the range for both cases (Ge et al.
 over the ranges' quote counts then picks the true case, which gives every range the exact bytes and
 positions of the records that end in it. Only these few numbers per range are ever shuffled.
 
-Quotes and line breaks are single bytes that no UTF-8 character contains, so a cut may fall anywhere.
+Quotes and line breaks are single bytes that no UTF-8 character contains, so a cut may fall
+anywhere.
 """
 
 import codecs
@@ -33,8 +34,9 @@ RANGE_BYTES = 32 * 2**20
 
 _QUOTE, _COMMA, _RETURN, _FEED = b'",\r\n'
 _COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+_URI = re.compile(r"([^:]+):(?://([^/]*))?(.*)", re.DOTALL)
 # Spark's parser of single records takes this character for the end of a line.
-_RESERVED = "￿".encode()
+_RESERVED = "\uffff".encode()
 
 
 @dataclass(frozen=True)
@@ -123,8 +125,9 @@ def _survey(file: str, start: int, end: int) -> dict:
 
 
 def _resolve(surveys: DataFrame) -> DataFrame:
-    """For each range, the ``n_records`` that end in it and their bytes from ``start`` to ``end``."""
-    earlier = "OVER (PARTITION BY file ORDER BY at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    """For each range, the ``n_records`` that end in it, which lie from ``start`` to ``end``."""
+    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = f"OVER (PARTITION BY file ORDER BY at {frame})"
     chosen = surveys.selectExpr("*", f"int(coalesce(sum(n_quotes) {earlier}, 0) % 2) AS inside")
     return chosen.selectExpr(
         "file",
@@ -175,7 +178,7 @@ def _read(file: str, start: int, end: int) -> np.ndarray:
 
 def _open(file: str) -> pa.NativeFile:
     """A file by its URI in Hadoop's spelling, which escapes nothing."""
-    scheme, authority, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", file, re.DOTALL).groups("")
+    scheme, authority, path = _URI.fullmatch(file).groups("")
     system, root = fs.FileSystem.from_uri(f"{re.sub('^s3[an]$', 's3', scheme)}://{authority}/")
     return system.open_input_file(root.rstrip("/") + path)
 

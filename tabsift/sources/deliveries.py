@@ -37,9 +37,10 @@ class Delivery(NamedTuple):
 class DeliveryLog:
     """A manifest in ``folder`` for each delivery of the files that arrive under ``landing``.
 
-    A manifest is written before its files are read. A run that was interrupted is therefore repeated
-    with the same files under the same number, whatever has arrived since. A file is known by its
-    path: once taken in, it may be removed, and a change to it is only warned of.
+    A manifest is written before its files are read. A run that was interrupted is therefore
+    repeated with the same files under the same number, whatever has arrived since. A file is known
+    by its path: once taken in, it may be removed, and a change to it is only warned of. A log has
+    one writer at a time.
     """
 
     spark: SparkSession
@@ -69,7 +70,7 @@ class DeliveryLog:
             .take(max_files)
         )
         if changed := [row.path for row in news if row.old_length is not None]:
-            log.warning("%d files changed after they were taken in, such as %s", len(changed), changed[0])
+            log.warning("ignoring changes to %d earlier files, as to %s", len(changed), changed[0])
         arrived = [row[:3] for row in news if row.old_length is None]
         if arrived:
             manifest = literal_frame(self.spark, arrived, _ENTRY).coalesce(1)

@@ -35,7 +35,7 @@ def test_a_tree_answers_like_brute_force(seed, n_points, width, spread):
     assert (BoxTree(block).weigh(Probes(ranged), 5) == near.sum(axis=1).clip(max=5)).all()
     labelled = ranged.append_column("label", ranged["id"])
     _, roots = BoxTree(labelled).link(Probes(labelled))
-    clusters = [cluster for _, cluster, _ in plain.dbscan(range(n_points), points, (limit + 0.5) ** 0.5, 1)]
+    clusters = [row[1] for row in plain.dbscan(range(n_points), points, (limit + 0.5) ** 0.5, 1)]
     assert np.unique(roots, return_inverse=True)[1].tolist() == clusters
 
 
@@ -90,7 +90,8 @@ def test_the_elbow_is_the_earliest_point_furthest_below_the_chord(frame, distanc
 def test_the_density_study_equals_brute_force(spark, data_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(box_index, "BLOCK_ROWS", 256)
     homes = read_pandas(data_dir, PARCELS).set_index("parcelid")[list(HOME_FEATURES)].dropna()
-    keys, points = homes.index.tolist(), ((homes - homes.min()) / (homes.max() - homes.min())).values
+    keys = homes.index.tolist()
+    points = ((homes - homes.min()) / (homes.max() - homes.min())).to_numpy()
     nearest = plain.nearest_neighbors(keys, points, 2)[1::2]
     curve = np.sort([distance for *_, distance in nearest])
     elbow = curve[np.argmax(np.linspace(curve[0], curve[-1], len(curve)) - curve)]

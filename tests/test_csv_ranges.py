@@ -28,7 +28,7 @@ def sheet(line_end="\n"):
     [
         (sheet(), 1),
         (sheet().removesuffix("\n"), 7),
-        ("﻿" + sheet("\r\n"), 2),
+        ("\ufeff" + sheet("\r\n"), 2),
         ("\n\n" + sheet("\n\n"), 64),
         (sheet(), None),
     ],

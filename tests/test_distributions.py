@@ -54,7 +54,8 @@ def test_resamples_follow_the_ideal_bootstrap_and_repeat_exactly(frame, monkeypa
     rows = bootstrap_means(df, ["g"], "x").orderBy("g").collect()
     assert [row.g for row in rows] == sorted(samples)
     for row in rows:
-        assert (row.n_values, row.mean) == (len(samples[row.g]), pytest.approx(np.mean(samples[row.g])))
+        assert row.n_values == len(samples[row.g])
+        assert row.mean == pytest.approx(np.mean(samples[row.g]))
         assert_like_plain_bootstrap(row, samples[row.g])
     assert bootstrap_means(df.repartition(5), ["g"], "x").orderBy("g").collect() == rows
 
@@ -78,7 +79,7 @@ def test_the_counties_get_their_intervals(spark, odd_dir):
 
 def test_binned_densities_are_within_their_error_also_in_the_tails(frame):
     rng = np.random.default_rng(2)
-    samples = {"tails": rng.standard_cauchy(5_000), "far": 1e9 + rng.normal(size=300), "two": [1, 2]}
+    samples = {"tails": rng.standard_cauchy(5_000), "far": rng.normal(1e9, 1, 300), "two": [1, 2]}
     df = grouped(frame, samples | {"flat": [3, 3], "single": [1, math.nan], None: [1, 2]})
     curves = dict(list(binned_density_curve(df, ["g"], "x").toPandas().groupby("g")))
     assert curves.keys() == samples.keys()
@@ -89,4 +90,5 @@ def test_binned_densities_are_within_their_error_also_in_the_tails(frame):
 def test_the_counties_get_their_densities(spark, odd_dir):
     curves = county_error_density(spark, odd_dir).toPandas()
     for fips, errors in county_errors(odd_dir).items():
-        assert_like_exact_density(curves[(curves.fips == fips) & (curves.n_sales == len(errors))], errors)
+        own = curves[(curves.fips == fips) & (curves.n_sales == len(errors))]
+        assert_like_exact_density(own, errors)

@@ -8,7 +8,7 @@ SCHEMA = "`a.b` string, none string, value bigint, rank double"
 
 
 def test_the_sparse_form_equals_the_dense_one(frame, any_size):
-    texts = ["b", "B", "", "?", "é", "é", "🙂", "￮", None]
+    texts = ["b", "B", "", "?", "é", "é", "🙂", "\uffee", None]
     rows = [(texts[i % 9], None, 7 if i % 2 else i, i % 4 / 2) for i in range(60)]
     df = frame(SCHEMA, [*rows, (None,) * 4])
     dense = OneHotEncoder.fit(df, df.columns)
@@ -23,10 +23,12 @@ def test_the_sparse_form_equals_the_dense_one(frame, any_size):
 
 
 def test_a_saved_encoder_keeps_large_numbers_apart_and_skips_new_values(spark, frame, tmp_path):
-    df = frame(SCHEMA, [("x", None, 2**62 + 1, math.nan), (None, None, 2**62, 10.0), ("x", None, None, 9.0)])
+    rows = [("x", None, 2**62 + 1, math.nan), (None, None, 2**62, 10.0), ("x", None, None, 9.0)]
+    df = frame(SCHEMA, rows)
     SparseEncoder.fit(df, df.columns).save(spark, f"{tmp_path}/encoder")
     encoder = SparseEncoder.load(spark, f"{tmp_path}/encoder")
-    names = [("a.b", "x"), ("value", str(2**62)), ("value", str(2**62 + 1)), ("rank", "9.0"), ("rank", "10.0")]
+    names = [("a.b", "x"), ("value", str(2**62)), ("value", str(2**62 + 1))]
+    names += [("rank", "9.0"), ("rank", "10.0")]
     assert_rows(encoder.indicators(), [(*name, at) for at, name in enumerate(names)])
     encoded = encoder.transform(frame(SCHEMA, [("new", "new", 2**62 + 1, 10.0)]))
     assert (encoder.n_indicators, encoded.first().hot_indices) == (5, [2, 4])

@@ -25,9 +25,8 @@ def test_the_model_matches_band_means_and_ignores_test_scores(spark, tmp_path):
     result = customers_spending_model(spark, data_dir, f"{tmp_path}/out")
     rows = result.toPandas()
     assert ((rows.split_name == "unscored") == rows.spending_score.isna()).all()
-    rows["band"] = (
-        pd.cut(rows.age, AGE_BANDS).cat.codes * 9 + pd.cut(rows.annual_income, INCOME_BINS).cat.codes
-    )
+    age, income = pd.cut(rows.age, AGE_BANDS), pd.cut(rows.annual_income, INCOME_BINS)
+    rows["band"] = age.cat.codes * 9 + income.cat.codes
     train, test = (rows[rows.split_name == name] for name in ("train", "test"))
     by_band = test.band.map(train.groupby("band").spending_score.mean()).fillna(test.baseline_score)
     model, bands, baseline = (
