@@ -10,6 +10,9 @@
 ``packing``                     documents packed into training sequences
 ``embedding_dedup``, ``lattice``  near-duplicate vectors
 ``language``                    the language of texts and pages
+``line_dedup``                  lines that recur across documents
+``spelling``, ``bit_slices``    spelling variants grouped under their common forms
+``divergence``, ``iceberg``     how sources differ in their frequent terms
 ``jobs``                        all of them, applied to the corpus tables
 
 The rest of tabsift does not depend on this package.

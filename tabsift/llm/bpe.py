@@ -44,7 +44,12 @@ _PUNCTUATION = ".,!?"
 
 
 class Tokenizer:
-    """Column functions that give the ids and texts that the ``tokenizers`` library gives."""
+    """Column functions that give the ids and texts that the ``tokenizers`` library gives.
+
+    Of equally ranked pairs the leftmost is merged first. Each row is encoded by itself and no
+    helper column is added, so repeated rows, empty tables and other columns of any name need no
+    care.
+    """
 
     def __init__(self, definition: Broadcast) -> None:
         self._definition = definition

@@ -58,7 +58,8 @@ def near_duplicate_groups(
     """One row per row: the key, its ``fingerprint`` and the least key reachable by links.
 
     Repeated rows stay repeated. A row with a null key links like any other but names no group, so
-    ``component_id`` is null only where all of a group's keys are.
+    ``component_id`` is null only where all of a group's keys are. An empty table gives no rows, and
+    no other column is read.
     """
     prints = docs.select(as_column(key).alias("id"), fingerprint(text, shingle_words).alias("node"))
     grouped = _with_component_ids(materialize(prints), max_distance)
@@ -74,7 +75,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group, with all its columns: that with the least key, nulls last.
 
-    Between equal keys a digest of the text decides, and of rows equal in both any one stays.
+    Between equal keys a digest of the text decides, and of rows equal in both any one stays. An
+    empty table gives no rows, and other columns stay as they are, whatever their names.
     """
     identity = row_key(key, text)
     rank = F.struct(as_column(key).isNull().alias("is_null"), as_column(key).alias("id"))

@@ -56,7 +56,9 @@ class Archive:
 
         Of rows with equal payloads of at least ``min_shared_bytes``, those with the largest key are
         responses and the others revisit one of them; a null key is the smallest. A null page is an
-        empty payload, and spaces and control characters in a URL are percent-encoded.
+        empty payload, and spaces and control characters in a URL are percent-encoded. Pages of any
+        length are written whole, an empty table gives an empty archive, and no other column is
+        read.
         """
         spark, when = pages.sparkSession, (captured_at or datetime.now(UTC)).astimezone(UTC)
         if filesystem.list_names(spark, folder):
