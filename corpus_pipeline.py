@@ -3,6 +3,9 @@
 Toxic documents go, then those in no known language, then all but one of each group of near
 duplicates. In the rest, personal data is replaced, and the texts are packed into sequences.
 Each stage's result is written as Parquet, and the next stage reads it from there.
+
+Every stage reads texts of any length whole, takes null and repeated ids, and makes an empty table
+of an empty one. All but packing pass other columns on untouched, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
