@@ -6,8 +6,6 @@ to be connected to, and pass over every box that has their own. After one visit
 other block a dense area has one label, so that its close pairs are never listed.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -63,15 +61,15 @@ def _not_core(index: BoxIndex, sites: DataFrame, min_samples: int) -> DataFrame:
 
 def _connected(core: DataFrame, index: BoxIndex) -> BoxIndex:
     """An index of the core sites, each with a ``label`` that names its cluster."""
-    indexed = partial(BoxIndex.over, dimensions=index.dimensions)
-    index = indexed(materialize(_within_blocks(core.withColumn("label", F.col("id")), _relabel)))
+    labelled = _within_blocks(core.withColumn("label", F.col("id")), _relabel)
+    index = index.with_points(materialize(labelled))
     for nearest_with in () if index.is_one_block else (1, None):
         queries = index.points.selectExpr("id AS query", "x", "limit", "label", "block AS home")
         links = index.visit(index.route(queries, nearest_with), _links, "a long, b long")
         merged = connected_components(links.distinct()).toDF("label", "merged")
         relabelled = lookup_join(index.points, merged, ["label"], "left")
         relabelled = with_sql(relabelled, {"label": "coalesce(merged, label)"}).drop("merged")
-        index = indexed(materialize(relabelled))
+        index = index.with_points(materialize(relabelled))
     return index
 
 

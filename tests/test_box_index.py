@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tabsift.operators import box_index
+from tabsift.operators import box_index, knn_imputer
 from tabsift.operators.box_index import BoxIndex
 from tabsift.operators.box_tree import BoxTree, Probes
 from tabsift.operators.knn_imputer import KnnImputer
@@ -55,23 +55,41 @@ def test_few_blocks_are_visited_when_the_first_three_features_say_nothing(spark,
     assert index.directories and 40_000 <= visits.count() < 4 * 40_000
 
 
-@pytest.mark.parametrize("width", [7, 12])
-def test_donor_copies_are_bounded_however_many_patterns_of_gaps(frame, monkeypatch, width):
-    copies, tiles = [], box_index.tiles
+@pytest.fixture
+def shuffled(monkeypatch):
+    """For each search of the points, the numbers of visits and of copies of points."""
+    counts, tiles = [], box_index.tiles
 
     def counting(visits, entries):
-        asked, stored = tiles(visits, entries)
-        copies.append(stored.count())
-        return asked, stored
+        sides = tiles(visits, entries)
+        if "child" not in entries.columns:
+            counts.append([side.count() for side in sides])
+        return sides
 
     monkeypatch.setattr(box_index, "tiles", counting)
+    return counts
+
+
+@pytest.mark.parametrize("width", [7, 12])
+def test_donor_copies_are_bounded_whatever_the_gaps(frame, monkeypatch, shuffled, width):
     monkeypatch.setattr(box_index, "BLOCK_ROWS", 1_024)
     rng = np.random.default_rng(width)
     rows = with_gaps(rng.integers(50, size=(2_000, width)) * 3.0 ** np.arange(width), 0.05, rng)
     df = numbered(frame, rows)
     filled = KnnImputer.fit(df, df.columns[1:], tie_break=["id"]).transform(df)
     assert np.allclose(as_matrix(filled), plain.knn_impute(rows, rows, 3))
-    assert len(copies) == 2 and sum(copies) <= 4 * len(rows)
+    assert len(shuffled) == 2 and np.sum(shuffled, axis=0)[1] <= 4 * len(rows)
+
+
+def test_gaps_in_a_wide_feature_do_not_visit_all_blocks_along_it(frame, monkeypatch, shuffled):
+    monkeypatch.setattr(box_index, "BLOCK_ROWS", 512)
+    monkeypatch.setattr(knn_imputer, "FEW_DONORS", 0)
+    rows = np.random.default_rng(2).integers(10**6, size=(50_000, 2)).astype(float)
+    rows[:10_000, 1] = np.nan
+    df = numbered(frame, rows)
+    filled = KnnImputer.fit(df, df.columns[1:], tie_break=["id"]).transform(df)
+    assert np.allclose(as_matrix(filled.where("id < 100")), plain.knn_impute(rows[:100], rows, 3))
+    assert np.sum(shuffled, axis=0)[0] < 1.5 * 10_000
 
 
 def test_text_keys_break_ties_among_many_features(frame):
