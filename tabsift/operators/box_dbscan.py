@@ -92,7 +92,5 @@ def _links(asked: pa.Table, stored: pa.Table) -> pa.Table:
 
 def _labels_in_reach(asked: pa.Table, stored: pa.Table) -> pa.Table:
     """A site that is not core has few neighbours, so these pairs are few."""
-    tree = BoxTree(stored)
-    rows, entries = tree.within(Probes(asked))
-    labels = tree.entries["label"].take(entries)
+    rows, labels = BoxTree(stored).within(Probes(asked), "label")
     return pa.table({"query": asked["query"].take(rows), "label": labels})

@@ -95,10 +95,14 @@ class BoxTree:
         found = np.nonzero(best != none)
         return *found, best[found], distances[found]
 
-    def within(self, probes: Probes) -> np.ndarray:
-        """Each query with each entry that it reaches, as two rows."""
-        pairs = [np.empty((2, 0), np.intp), *map(_pairs, self._leaves(probes))]
-        return np.concatenate(pairs, axis=1)
+    def within(self, probes: Probes, column: str) -> tuple[np.ndarray, np.ndarray]:
+        """Each query with each distinct value of a column among the entries that it reaches."""
+        values, codes = np.unique(self.entries[column], return_inverse=True)
+        pairs = [np.empty(0, np.intp)]
+        for rows, entries in map(_pairs, self._leaves(probes)):
+            pairs.append(np.unique_counts(rows * len(values) + codes[entries]).values)
+        rows, found = np.divmod(np.unique_counts(np.concatenate(pairs)).values, len(values))
+        return rows, values[found]
 
     def weigh(self, probes: Probes, enough: int) -> np.ndarray:
         """The ``weight`` of the entries that each query reaches, counted only up to ``enough``."""

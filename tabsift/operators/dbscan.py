@@ -77,7 +77,7 @@ def dbscan_sweep(
 def _label_indexed_sites(index: BoxIndex, eps: float, min_samples: int) -> DataFrame:
     """The same as ``_label_sites``, for any number of features."""
     labels = box_dbscan.label_sites(index, eps, min_samples).selectExpr(
-        *[f"x[{i}] AS p{i}" for i in range(index.dimensions)],
+        *[f"x[{i}] AS p{i}" for i in range(len(index.spanned))],
         f"coalesce(cluster_id, {NOISE}) AS cluster_id",
         "IF(is_core, 'core', nvl2(cluster_id, 'border', 'noise')) AS point_kind",
     )

@@ -31,7 +31,7 @@ def test_a_tree_answers_like_brute_force(seed, n_points, width, spread):
 
     _, _, entries, _ = BoxTree(block).nearest(Probes(block), 3)
     assert entries.tolist() == distances.argsort(kind="stable")[:, :3].ravel().tolist()
-    assert sorted(BoxTree(block).within(Probes(ranged)).T.tolist()) == np.argwhere(near).tolist()
+    assert np.array_equal(BoxTree(block).within(Probes(ranged), "id"), np.nonzero(near))
     assert (BoxTree(block).weigh(Probes(ranged), 5) == near.sum(axis=1).clip(max=5)).all()
     labelled = ranged.append_column("label", ranged["id"])
     _, roots = BoxTree(labelled).link(Probes(labelled))
