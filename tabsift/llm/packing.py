@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabsift.functions.sqltext import as_column
-from tabsift.llm.bpe import BATCH_BYTES, Tokenizer, Vocabulary
+from tabsift.llm.bpe import Tokenizer, Vocabulary
 from tabsift.llm.ranges import sort_into_ranges
 from tabsift.llm.rows import text_of
 from tabsift.llm.tasks import Batches, map_batches, slices
@@ -33,7 +33,9 @@ _FULL_WIDTH_STOPS = tuple(mark.encode() for mark in "。！？")
 _CLOSERS = b"\"')]"
 _SEQUENCES_PER_TASK = 2**32
 
-PLANNED_SEQUENCES = 1_024
+# How much text is encoded, and how many sequences are planned, at a time.
+_ENCODED_BYTES = 3 * 2**20
+PLANNED_SEQUENCES = 256
 _OPEN_SEQUENCES = 8
 
 
@@ -67,7 +69,7 @@ class Packer:
 
         def pack_range(batches: Batches) -> Iterator[dict]:
             vocabulary = tokenizer.vocabulary()
-            runs = (run for batch in batches for run in slices(batch, BATCH_BYTES))
+            runs = (run for batch in batches for run in slices(batch, _ENCODED_BYTES))
             encoded = ({"key": run["key"], "ids": vocabulary.encode(run["text"])} for run in runs)
             first_id = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
             return self._plan(map(pa.table, encoded), _sentences(vocabulary), first_id)
