@@ -33,7 +33,7 @@ _HAS_DIGIT, _NO_CALL = r"(?=[^\s\d]{0,40}\d)", r"(?![\w.]{1,200}+[(\[])"
 FORMATS = {
     "email": ("", r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}"),
     "secret": (
-        rf"""{_SECRET_NAME}["']? ?(?:[=:] ?["']|(?:(?<! )=|[=:] ?{_HAS_DIGIT}){_NO_CALL})"""
+        rf"""{_SECRET_NAME}["']? ?(?:[=:] ?["']|(?:= ?|: ?{_HAS_DIGIT}){_NO_CALL})"""
         r"|(?:AKIA|ASIA)(?=[A-Z\d]{16}\b)|(?:gh[opsu]_|xox[abp]-|sk-|sk_live_)(?=[\w-]{20})",
         r"""[^\s"',;]{5,}[\p{L}\d]""",
     ),
