@@ -7,6 +7,7 @@ Large partitions and crowds of queries are both cut into blocks, so a task's wor
 """
 
 import math
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabsift.llm.partition_router import Router
+from tabsift.llm.partition_router import Router, RouterTree
 from tabsift.llm.rows import first_by_hash
 from tabsift.llm.tasks import Batches, map_arrays, map_batches, slices
 from tabsift.llm.vectors import (
@@ -32,6 +33,7 @@ from tabsift.workspace import materialize, shuffle_partitions
 
 BLOCK_ROWS = 8_192
 _SCORES_AT_ONCE = 2**20
+_SAMPLED_PER_PART = 32
 _FOUND = "query_id long, id long, score double, part int"
 
 
@@ -59,9 +61,10 @@ class PartitionIndex:
     ) -> Self:
         """Fit a router on at most ``sample_size`` rows of each length, and index all rows.
 
-        There are half the root of the row count as many partitions, but at most one per 32 sampled
-        rows. Rows with a null key or a null, zero or non-finite vector take no part. An empty table
-        gives an index that finds nothing, and other columns are not read.
+        There are half the root of the row count as many partitions, while that leaves 32 sampled
+        rows for each. Beyond that, partitions keep their size: each is divided by a router fitted
+        on a sample of its own. Rows with a null key or a null, zero or non-finite vector take no
+        part. An empty table gives an index that finds nothing, and other columns are not read.
         """
         usable, lengths = comparable_vectors(rows, key, vector)
         usable = usable.where("id IS NOT NULL").withColumn("id", F.col("id").cast("long"))
@@ -110,7 +113,7 @@ class PartitionIndex:
 class _Partitions:
     """For one length of vector: the router, the ``rows`` with their ``part``, and the sizes."""
 
-    router: Router
+    router: Router | RouterTree
     rows: DataFrame
     sizes: np.ndarray
 
@@ -118,8 +121,33 @@ class _Partitions:
     def build(cls, usable: DataFrame, n_rows: int, sample_size: int, seed: int) -> Self:
         sample = _sample(usable, sample_size, seed)["vector"]
         units = directions(as_matrix(sample)) if len(sample) else np.ones((1, 1))
-        router = Router.fit(units, max(min(math.isqrt(n_rows) // 2, len(units) // 32), 1), seed)
+        wanted, most = math.isqrt(n_rows) // 2, max(len(units) // _SAMPLED_PER_PART, 1)
+        index = cls._placed(usable, Router.fit(units, max(min(wanted, most), 1), seed))
+        if wanted <= most or len(units) < sample_size:
+            return index
+        inner = index._inner_routers(4 * most, sample_size, seed)
+        return cls._placed(usable, RouterTree(index.router, inner))
+
+    def _inner_routers(self, part_rows: int, sample_size: int, seed: int) -> list[Router]:
+        """For each part, a router to parts of about ``part_rows``, fitted in a task."""
+        sizes = self.sizes
+        n_sampled = np.minimum(sizes * min(_SAMPLED_PER_PART / part_rows, 1), sample_size)
+
+        def fit(sample: pa.Table) -> pa.Table:
+            units = directions(as_matrix(sample.sort_by("draw")["vector"]))
+            router = Router.fit(units, max(len(units) // _SAMPLED_PER_PART, 1), seed)
+            return sample.select(["part"])[:1].append_column("router", [[pickle.dumps(router)]])
+
+        drawn = self.rows.withColumn("draw", F.xxhash64(F.lit(seed), "id", "vector"))
+        samples = drawn.where(F.pmod("draw", _of_part(sizes)) < _of_part(n_sampled)).distinct()
+        spread = samples.repartition(len(sizes), "part").groupBy("part")
+        fitted = dict(spread.applyInArrow(fit, "part int, router binary").collect())
+        n_inputs = len(self.router.hidden)
+        undivided = Router(np.zeros((n_inputs, 0)), np.zeros((n_inputs, 1)))
+        return [pickle.loads(fitted[at]) if at in fitted else undivided for at in range(len(sizes))]
 
+    @classmethod
+    def _placed(cls, usable: DataFrame, router: Router | RouterTree) -> Self:
         def home(vectors: pa.Array) -> pa.Array:
             return pa.array(router.home(directions(as_matrix(vectors))))
 
@@ -143,10 +171,11 @@ class _Partitions:
         truth = _ranked(map_batches(self.rows, score_all, _FOUND), k).toArrow()
         if not truth.num_rows:
             return Probing(1, 1.0)
-        turns = np.argsort(self.router.ranking(directions(as_matrix(sample["vector"]))), axis=1)
         row_of = {query: row for row, query in enumerate(sample["id"].to_pylist())}
         asker = np.array([row_of[query] for query in truth["query_id"].to_pylist()])
-        needed, is_spare = turns[asker, truth["part"]], asker >= sample_size
+        needed, is_spare = truth["part"].to_numpy().copy(), asker >= sample_size
+        for row, ranking in enumerate(_rankings(self.router, sample["vector"])):
+            needed[asker == row] = np.argsort(ranking)[needed[asker == row]]
         chosen_on = needed if is_spare.all() else needed[~is_spare]
         probes = int(np.argmax(np.cumsum(np.bincount(chosen_on)) / len(chosen_on) >= recall)) + 1
         measured_on = needed[is_spare] if is_spare.any() else needed
@@ -155,13 +184,13 @@ class _Partitions:
     def search(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
         router, sizes = self.router, self.sizes
 
-        def route(vectors: pa.Array) -> pa.Array:
-            ranking = router.ranking(directions(as_matrix(vectors)))
+        def visited(ranking: np.ndarray) -> np.ndarray:
             held = sizes[ranking]
-            visited = (np.arange(len(sizes)) < probes) | (held.cumsum(axis=1) - held <= k)
-            visited &= held > 0
-            offsets = np.r_[0, visited.sum(axis=1).cumsum()].astype(np.int32)
-            return pa.ListArray.from_arrays(offsets, ranking[visited].astype(np.int32))
+            wanted = (np.arange(len(sizes)) < probes) | (held.cumsum() - held <= k)
+            return ranking[wanted & (held > 0)].astype(np.int32)
+
+        def route(vectors: pa.Array) -> pa.Array:
+            return pa.array(map(visited, _rankings(router, vectors)), pa.list_(pa.int32()))
 
         parts = map_arrays(F.col("vector"), lambda: route, "array<int>")
         routed = materialize(queries.withColumn("parts", parts))
@@ -196,8 +225,18 @@ def _count_by_part(rows: DataFrame, n_parts: int) -> np.ndarray:
 
 
 def _blocks_of_part(counts: np.ndarray) -> Column:
-    blocks = ", ".join(f"{max(math.ceil(count / BLOCK_ROWS), 1)}L" for count in counts)
-    return F.expr(f"array({blocks})[part]")
+    return _of_part(np.maximum(np.ceil(counts / BLOCK_ROWS), 1))
+
+
+def _of_part(numbers: np.ndarray) -> Column:
+    return F.from_json(F.lit(str(numbers.astype(int).tolist())), "array<long>")[F.col("part")]
+
+
+def _rankings(router: Router | RouterTree, vectors: pa.Array) -> Iterator[np.ndarray]:
+    """All parts for each vector in turn, the likeliest first."""
+    units, step = directions(as_matrix(vectors)), max(_SCORES_AT_ONCE // router.n_parts, 1)
+    for start in range(0, len(units), step):
+        yield from router.ranking(units[start : start + step])
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:

@@ -3,6 +3,7 @@
 The sample's neighbour graph is cut into parts of equal size with few edges between them. A small
 network then learns to predict, from a vector, the parts that its neighbours lie in. That extends
 the cut to all of space: rows go to their likeliest part, and queries to their likeliest several.
+Where one sample cannot yield enough parts, each part is divided again by a router of its own.
 """
 
 from dataclasses import dataclass
@@ -57,6 +58,12 @@ class Router:
         """All parts for each vector, the likeliest first."""
         return np.argsort(-(self._features(units) @ self.output), axis=1, kind="stable")
 
+    def log_probabilities(self, units: np.ndarray) -> np.ndarray:
+        """Of each part for each vector."""
+        logits = self._features(units) @ self.output
+        logits -= logits.max(axis=1, keepdims=True)
+        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+
     def _features(self, units: np.ndarray) -> np.ndarray:
         inputs = np.pad(units * units.shape[1] ** 0.5, ((0, 0), (0, 1)), constant_values=1)
         return np.hstack([inputs, np.maximum(inputs @ self.hidden, 0)])
@@ -71,6 +78,33 @@ class Router:
         return [features[:, :n_inputs].T @ hidden_errors, features.T @ errors]
 
 
+@dataclass(frozen=True)
+class RouterTree:
+    """Acts as one router over the parts of all ``inner`` ones, of which ``outer`` chooses."""
+
+    outer: Router
+    inner: list[Router]
+
+    @property
+    def n_parts(self) -> int:
+        """The number of parts."""
+        return sum(router.n_parts for router in self.inner)
+
+    def home(self, units: np.ndarray) -> np.ndarray:
+        """Each vector's likeliest part within its likeliest outer one."""
+        outer = self.outer.home(units)
+        homes = np.cumsum([0, *(router.n_parts for router in self.inner)], dtype=np.int32)[outer]
+        for part in np.unique(outer):
+            homes[outer == part] += self.inner[part].home(units[outer == part])
+        return homes
+
+    def ranking(self, units: np.ndarray) -> np.ndarray:
+        """All parts for each vector, the likeliest first."""
+        outer = self.outer.log_probabilities(units).T
+        joint = [own[:, None] + it.log_probabilities(units) for own, it in zip(outer, self.inner)]
+        return np.argsort(-np.hstack(joint), axis=1, kind="stable")
+
+
 def neighbour_graph(units: np.ndarray) -> np.ndarray:
     """For each vector the numbers of those nearest in direction, itself or a copy among them."""
     units, degree = units.astype(np.float32), min(_GRAPH_DEGREE + 1, len(units))

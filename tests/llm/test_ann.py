@@ -52,6 +52,17 @@ def test_clustered_vectors_need_few_probes_in_any_blocks(frame, clustered, monke
     assert len(found) == 3_000 and recall_of(found, clustered, 10) > 0.9
 
 
+def test_a_second_level_keeps_the_rows_scored_per_query_few(frame):
+    rng = np.random.default_rng(5)
+    points = directions(rng.normal(rng.normal(size=(200, 8))[rng.integers(200, size=8_000)], 0.1))
+    index = PartitionIndex.build(frame(VECTORS, list(enumerate(points.tolist()))), sample_size=512)
+    probing = index.tune(index.rows.where("id % 20 = 0"), 10)
+    assert index.sizes.sum() == len(points) and index.sizes.mean() == pytest.approx(64, rel=0.2)
+    assert probing.probes * index.sizes.mean() < 200
+    found = index.search(index.rows.where("id % 20 = 1"), 10, probing.probes).toPandas()
+    assert recall_of(found, points, 10) > 0.9
+
+
 def test_recall_on_the_sample(spark, tmp_path):
     folder = sample_dir("sf0.1")
     table = read_pandas(folder, "embeddings").sort_values("vec_id")
