@@ -112,7 +112,7 @@ class _Matcher:
     def assess(self, text: str) -> tuple[float, float, int]:
         folded = searchable(text)
         weights = self._weights(folded) if len(self._automaton) else []
-        n_words = len(folded.split()) - folded.count(".")
+        n_words = folded.count(" ") - 1 - folded.count(".")
         density = sum(weights) / (n_words + _EXTRA_WORDS)
         return density**2 / (density**2 + self._midpoint**2), density, len(weights)
 
