@@ -5,12 +5,16 @@ crowded cell is cut into tiles of bounded size, so that no task holds a whole gr
 A tile hands on a count and one link per node, never pairs. A pair that shares several cells is
 counted in the one with the least name.
 
+A vector has many cells and, as a rule, no near copy in any. So at first only a sketch of 256 signs
+travels, whatever the dimension, and the vector follows to those tiles where its sketch found a
+match.
+
 The largest groups are not even compared. Vectors within half the threshold's angle of a crowded
 cell's centre are a clique by the triangle inequality, so their links are simply counted.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,6 +46,9 @@ SLICE_ROWS = 512
 _CLIQUE_CENTRES = 512
 _NO_CLIQUE = -1
 _ROUNDING = 1e-9
+_SKETCH_BITS = 256
+_TILE = ("cell", "low", "high")
+_SUSPECT = (*_TILE, "slice", "node")
 _FOUND = ("node", "root", "n_links")
 _ROWS_PER_BATCH = 2**14
 
@@ -109,10 +116,13 @@ class _Linker:
     def links(self, nodes: DataFrame) -> DataFrame:
         """``node``, a ``root`` that it is connected to, and a share of its number of links."""
         nodes = nodes.select("node", "copies", "vector", self._clique(nodes).alias("clique"))
-        tiles = _in_tiles(self._in_cells(nodes))
-        compared = map_batches(tiles, self._compare, "node long, root long, n_links long")
+        nodes = materialize(nodes)
+        sketched = self._in_cells(nodes.withColumn("sketch", self._sketch()))
+        tiles = _in_tiles(sketched.select("node", "clique", "sketch", "cell"))
+        suspects = _per_tile(tiles, self._suspects, _SUSPECT)
+        compared = _per_tile(suspects.join(nodes.hint("merge"), "node"), self._compare, _FOUND)
 
-        members = materialize(nodes.drop("vector")).where(F.col("clique") != _NO_CLIQUE)
+        members = nodes.drop("vector").where(F.col("clique") != _NO_CLIQUE)
         cliques = members.groupBy("clique").agg(
             F.min("node").alias("root"), F.sum("copies").alias("size")
         )
@@ -151,16 +161,31 @@ class _Linker:
         in_order = sorted(cells.collect(), key=lambda row: (-row["count"], row.cell))
         return directions(np.stack([row.mean.toArray() for row in in_order]))
 
-    def _compare(self, batches: Batches) -> Iterator[dict]:
-        results, held = [np.empty((3, 0), np.int64)], 0
-        for tile in sorted_groups(batches, ["cell", "low", "high"], min_rows=2):
-            results.append(self._compare_tile(tile))
-            if (held := held + 1 + results[-1].shape[1]) >= _ROWS_PER_BATCH:
-                yield dict(zip(_FOUND, np.hstack(results)))
-                results, held = results[:1], 0
-        yield dict(zip(_FOUND, np.hstack(results)))
+    def _sketch(self) -> Column:
+        """The side of each of some random planes that the vector lies on (Charikar 2002)."""
+        rng = np.random.default_rng([self.hashing.seed, _SKETCH_BITS, 0])
+        normals = rng.normal(size=(len(self.projection) - 1, _SKETCH_BITS))
+
+        def signs(vectors: pa.Array) -> pa.Array:
+            sides = directions(as_matrix(vectors)) @ normals > 0
+            return as_lists(np.packbits(sides, axis=1).view(np.int64))
 
-    def _compare_tile(self, tile: dict[str, np.ndarray]) -> np.ndarray:
+        return map_arrays(F.col("vector"), lambda: signs, "array<long>")
+
+    def _suspects(self, tile: dict[str, np.ndarray]) -> np.ndarray:
+        """The tile's rows with a sketch near another. One close pair in a million is missed."""
+        differ = math.acos(self.min_cosine) / math.pi
+        most = _SKETCH_BITS * differ + 5 * math.sqrt(_SKETCH_BITS * differ * (1 - differ)) + 2
+        left, right = (np.flatnonzero(tile["slice"] == tile[end]) for end in ("low", "high"))
+        apart = np.zeros((len(left), len(right)), np.uint16)
+        for bits in tile["sketch"].view(np.uint64).T:
+            apart += np.bitwise_count(bits[left, None] ^ bits[right])
+        kin = np.where(tile["clique"] == _NO_CLIQUE, ~tile["node"], tile["clique"])
+        near = (apart <= most) & (kin[left, None] != kin[right])
+        rows = np.union1d(left[near.any(axis=1)], right[near.any(axis=0)])
+        return np.array([tile[name][rows] for name in _SUSPECT])
+
+    def _compare(self, tile: dict[str, np.ndarray]) -> np.ndarray:
         """Compare a slice of a cell with another or itself: rows of nodes, roots and counts."""
         a, b = self._linked_pairs(tile)
         if not len(a):
@@ -171,7 +196,7 @@ class _Linker:
 
     def _linked_pairs(self, tile: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """The tile's close pairs of rows, but for those that a clique or another cell counts."""
-        cell, low, high = (tile[name][0] for name in ("cell", "low", "high"))
+        cell, low, high = (tile[name][0] for name in _TILE)
         units, cliques = directions(tile["vector"].astype(np.float64)), tile["clique"]
         left, right = np.flatnonzero(tile["slice"] == low), np.flatnonzero(tile["slice"] == high)
         cosines = units[left] @ units[right].T
@@ -219,11 +244,28 @@ def _in_tiles(placed: DataFrame) -> DataFrame:
         .withColumn("other", F.expr("explode(sequence(0, met - 1))"))
         .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
         .select(*placed.columns, "slice", "low", "high")
-        .repartition(shuffle_partitions(placed.sparkSession), "cell", "low", "high")
-        .sortWithinPartitions("cell", "low", "high")
     )
 
 
+def _per_tile(
+    rows: DataFrame, work: Callable[[dict[str, np.ndarray]], np.ndarray], columns: Sequence[str]
+) -> DataFrame:
+    """The whole-number ``columns`` that ``work`` returns for each tile of several rows."""
+
+    def run(batches: Batches) -> Iterator[dict]:
+        results, held = [np.empty((len(columns), 0), np.int64)], 0
+        for tile in sorted_groups(batches, _TILE, min_rows=2):
+            results.append(work(tile))
+            if (held := held + 1 + results[-1].shape[1]) >= _ROWS_PER_BATCH:
+                yield dict(zip(columns, np.hstack(results)))
+                results, held = results[:1], 0
+        yield dict(zip(columns, np.hstack(results)))
+
+    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *_TILE)
+    schema = ", ".join(f"{name} long" for name in columns)
+    return map_batches(dealt.sortWithinPartitions(*_TILE), run, schema)
+
+
 def _share_earlier_cell(cells: np.ndarray, a: np.ndarray, b: np.ndarray, cell: int) -> np.ndarray:
     """For each pair of rows of ``cells``, whether they share a name less than ``cell``."""
     names, counts = np.unique(cells[cells < cell], return_counts=True)

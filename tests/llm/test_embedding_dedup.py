@@ -70,10 +70,20 @@ def test_a_huge_tight_group_is_counted_without_being_compared(spark):
     with mock.patch.object(embedding_dedup, "map_batches", wraps=map_batches) as spy:
         found = near_duplicate_vectors(rows).where("vec_id % 3 = 0")
     assert found.where("n_links < 9999 OR component_id != 0").isEmpty()
-    hashing, tiles = LatticeHash.tuned(30_000, 0.9, 0.95), spy.call_args.args[0]
+    hashing, tiles = LatticeHash.tuned(30_000, 0.9, 0.95), spy.call_args_list[0].args[0]
     assert tiles.count() < 1.5 * 30_000 * hashing.tables * (hashing.probes + 1)
 
 
+def test_only_vectors_with_a_likely_partner_travel_to_their_cells(frame):
+    vectors = np.random.default_rng(4).normal(size=(3_000, 64))
+    vectors[:50] = vectors[50:100] + 0.1
+    with mock.patch.object(embedding_dedup, "map_batches", wraps=map_batches) as spy:
+        found = near_duplicate_vectors(frame(VECTORS, list(enumerate(vectors.tolist()))))
+    assert_rows(found, by_brute_force(vectors))
+    sketches, whole = (call.args[0] for call in spy.call_args_list)
+    assert "vector" not in sketches.columns and whole.count() < len(vectors)
+
+
 def test_odd_rows(frame):
     unusable = [None, [0.0, 0.0]] * 2 + [[1.0, None, 2.0], [math.nan, 1.0], [math.inf, 1.0], []]
     rows = [(21, [1.0, 2.0]), (21, [1.0, 2.0]), (None, [1e300, 2e300]), (None, [-1.0, 0.0])]
