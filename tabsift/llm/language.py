@@ -14,6 +14,7 @@ it.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import Self
 
 import numpy as np
@@ -26,7 +27,7 @@ from tabsift.llm.tasks import Batches, map_batches, map_values, slices
 from tabsift.llm.urls import host_of
 from tabsift.operators.joins import lookup_join
 from tabsift.sources.models import Storable
-from tabsift.workspace import literal_frame, materialize
+from tabsift.workspace import materialize
 
 UNDETERMINED = "und"
 
@@ -85,9 +86,9 @@ class LanguageModel(Storable):
         sizes = labelled.groupBy("language").count().take(max_languages + 1)
         if len(sizes) > max_languages:
             raise ValueError(f"{label} has more than {max_languages} languages")
-        n_rows = literal_frame(docs.sparkSession, sizes, "language string, n_rows long")
-        drawn = F.pmod(F.xxhash64("text"), "n_rows") < sample_size / max(len(sizes), 1)
-        sample = labelled.join(F.broadcast(n_rows), "language").where(drawn).drop("n_rows")
+        n_rows = F.create_map(*map(F.lit, chain((UNDETERMINED, 1), *sizes)))[F.col("language")]
+        quota = sample_size / max(len(sizes), 1)
+        sample = labelled.where(F.pmod(F.xxhash64("text"), n_rows) < quota)
         counted = map_batches(sample.distinct(), count, "language string, bucket int, n long")
         totals = counted.groupBy("language", "bucket").agg(F.sum("n").alias("n")).toArrow()
         languages, row = np.unique(totals["language"].to_pylist(), return_inverse=True)

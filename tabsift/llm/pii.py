@@ -19,7 +19,7 @@ from tabsift.llm.names import EITHER, FEMALE, GIVEN_NAMES, MALE, PARTICLES, SURN
 from tabsift.llm.rows import look_up, row_key
 from tabsift.llm.surrogates import assign_surrogates, script_of, with_luhn_digit
 from tabsift.operators.joins import lookup_join
-from tabsift.workspace import literal_frame, materialize
+from tabsift.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -84,7 +84,7 @@ def replace_personal_data(
     candidates = materialize(_candidates(docs, key, text, given_names))
     mentions = candidates.where("kind IS NOT NULL")
     entities = materialize(mentions.groupBy("kind", "value").agg(F.max("gender").alias("gender")))
-    surrogates = assign_surrogates(entities, given_names, _keys(entities, secret))
+    surrogates = assign_surrogates(entities, _working_key(entities, secret), given_names)
 
     replaced = lookup_join(mentions, surrogates, ["kind", "value"], "left")
     pieces = replaced.withColumn("match", _in_layout()).drop("surrogate")
@@ -103,14 +103,12 @@ def replace_personal_data(
     return joined.withColumns(changes).drop(*set(joined.columns).difference(docs.columns))
 
 
-def _keys(entities: DataFrame, secret: str | None) -> DataFrame:
+def _working_key(entities: DataFrame, secret: str | None) -> str:
     if secret is None:
         log.warning("no secret is set, so the surrogates' key is a digest of the data they replace")
         digests = entities.select(row_key("kind", "value").alias("it"))
         secret = str(tuple(digests.agg(F.bit_xor("it.high"), F.bit_xor("it.low")).first()))
-    derived = hashlib.sha256(secret.encode()).hexdigest()
-    rows = [(kind, derived) for kind in (*FORMATS, *_NAMES)]
-    return literal_frame(entities.sparkSession, rows, "kind string, secret string")
+    return hashlib.sha256(secret.encode()).hexdigest()
 
 
 def _candidates(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tabsift.functions.sqltext import array, text
 from tabsift.llm.names import ALPHABETS, ENDINGS, LETTERS
 from tabsift.operators.joins import lookup_join, union_all
-from tabsift.workspace import materialize
+from tabsift.workspace import literal_frame, materialize
 
 # After this many attempts a format is taken to be used up, and each further one is a place longer.
 _ATTEMPTS_IN_FORMAT = 6
@@ -22,18 +22,16 @@ _ATTEMPTS_AT_LISTED_NAMES = 2
 
 
 def assign_surrogates(
-    entities: DataFrame, given_names: Mapping[str, Sequence[str]], keys: DataFrame
+    entities: DataFrame, secret: str, given_names: Mapping[str, Sequence[str]]
 ) -> DataFrame:
-    """``kind``, ``value`` and a ``surrogate`` that no other entity of the kind has or is.
-
-    ``keys`` holds the ``secret`` of each ``kind``. As data it shows in no plan, and it is not
-    stored.
-    """
+    """``kind``, ``value`` and a ``surrogate`` that no other entity of the kind has or is."""
+    # A literal would be logged with every plan. The value of a subquery is not.
+    key = literal_frame(entities.sparkSession, [(secret,)], "secret string").scalar()
     slot = ["kind", "surrogate"]
     originals = entities.selectExpr("kind", "value", "value AS surrogate")
     pending, rounds = entities, []
     for attempt in count():
-        proposals = _propose(pending.join(F.broadcast(keys), "kind"), attempt, given_names)
+        proposals = _propose(pending, key, attempt, given_names)
         taken = union_all([originals, *rounds]).select(*slot)
         free = lookup_join(proposals, taken, slot, "left_anti")
         winners = materialize(free.groupBy(*slot).agg(F.min("value").alias("value")))
@@ -59,7 +57,7 @@ def _by_script(value: str, choices: Mapping[str, str]) -> str:
 
 
 def _propose(
-    entities: DataFrame, attempt: int, given_names: Mapping[str, Sequence[str]]
+    entities: DataFrame, key: Column, attempt: int, given_names: Mapping[str, Sequence[str]]
 ) -> DataFrame:
     extra = max(0, attempt + 1 - _ATTEMPTS_IN_FORMAT)
     digits, letters = f"repeat('0', {extra})", f"repeat('a', {extra})"
@@ -81,7 +79,7 @@ def _propose(
     surrogate = f"CASE kind {cases} ELSE {_scrambled(widened)} END AS surrogate"
     seeded = entities.withColumns(
         {
-            "seed": _keyed_hash(F.concat_ws(":", "kind", F.lit(attempt), "value")),
+            "seed": _keyed_hash(key, F.concat_ws(":", "kind", F.lit(attempt), "value")),
             "script": F.expr(script_of("value")),
             "is_hex": F.expr("kind IN ('secret', 'ipv6') AND value RLIKE '^[0-9a-fA-F:-]+$'"),
         }
@@ -89,10 +87,10 @@ def _propose(
     return seeded.selectExpr("kind", "value", surrogate)
 
 
-def _keyed_hash(message: Column) -> Column:
-    """SHA-256 nested as in HMAC, with the row's ``secret`` before the message and its digest."""
-    inner = F.sha2(F.concat_ws(":", F.lit("inner"), "secret", message), 256)
-    return F.sha2(F.concat_ws(":", F.lit("outer"), "secret", inner), 256)
+def _keyed_hash(key: Column, message: Column) -> Column:
+    """SHA-256 nested as in HMAC, with the key before both the message and its digest."""
+    inner = F.sha2(F.concat_ws(":", F.lit("inner"), key, message), 256)
+    return F.sha2(F.concat_ws(":", F.lit("outer"), key, inner), 256)
 
 
 def _draw(place: int | str, choices: int | str) -> str:
