@@ -1,8 +1,8 @@
 """CSV files with a header and standard quoting, whatever their text holds.
 
 Values may span lines, so Spark by itself gives each file to one task. A file that is too large for
-that is cut into byte ranges (see ``csv_ranges``), and its records go through the same parser. Only
-what cannot be cut, such as a compressed file, is still read whole.
+that is cut into byte ranges (see ``csv_ranges``), and its records go through the same parser. One
+that tasks cannot open by range is put together from its lines instead (see ``csv_lines``).
 """
 
 import logging
@@ -23,6 +23,7 @@ from tabsift.operators.columns import (
 )
 from tabsift.operators.missing import placeholder_to_null
 from tabsift.operators.ordering import number_rows
+from tabsift.sources.csv_lines import CutFiles, join_lines
 from tabsift.sources.csv_ranges import CsvFiles
 from tabsift.workspace import size_in_bytes, task_bytes
 
@@ -66,10 +67,9 @@ def read_csv(
     wants_cuts = bool(row_index or range_bytes)
     may_be_large = size_in_bytes(rows) > task_bytes(spark)
     files = CsvFiles.at(spark, path) if wants_cuts or may_be_large else None
-    records = _cut(files, wants_cuts, range_bytes)
-    if records is not None:
-        _require_header(files, rows.columns)
-        return _tidy(_parse(records, rows.schema, row_index))
+    if cut := files and _cut(files, path, wants_cuts, range_bytes):
+        _require_header(cut.headers, rows.columns)
+        return _tidy(_parse(cut.records, rows.schema, row_index))
     return _tidy(_number_whole_files(rows, row_index) if row_index else rows)
 
 
@@ -83,30 +83,37 @@ def infer_csv(
     differ are an error.
     """
     files = CsvFiles.at(spark, path)
-    header = _only_header(files.headers() if files else _scan_for_headers(spark, path), path)
+    cut = files and _cut(files, path, bool(range_bytes), range_bytes)
+    header = _only_header(cut.headers if cut else _find_headers(spark, path, files), path)
     unnamed = [key if key and i == 0 else f"unnamed_{i}" for i in range(len(header))]
     names = [normalize_name(name) if name else blank for name, blank in zip(header, unnamed)]
-    records = _cut(files, bool(range_bytes), range_bytes)
-    if records is None:
+    if cut is None:
         df = spark.read.csv(str(path), header=True, inferSchema=True, **_READING)
     else:
-        df = _parse(records, _infer_schema(records, len(names)))
+        df = _parse(cut.records, _infer_schema(cut.records, len(names)))
     df = with_names(df, names)
     return _tidy(
         with_sql(df, {c: f"bigint({quote(c)})" for c in columns_of_type(df, IntegralType)})
     )
 
 
-def _cut(files: CsvFiles | None, even_if_small: bool, range_bytes: int | None) -> DataFrame | None:
-    """The records of the files, or None if they are to be read whole."""
-    if not files:
+def _cut(
+    files: CsvFiles, path: str, even_if_small: bool, range_bytes: int | None
+) -> CutFiles | None:
+    """The headers and records of the files, or None if they are to be read whole."""
+    spark = files.files.sparkSession
+    # Joining lines takes a shuffle, which pays only if whole files would leave cores idle.
+    share = 0 if files.seekable else files.total_bytes // spark.sparkContext.defaultParallelism
+    if not even_if_small and files.largest_bytes <= max(task_bytes(spark), share):
         return None
-    if not even_if_small and files.largest_bytes <= task_bytes(files.files.sparkSession):
-        return None
-    records = files.records(range_bytes)
-    if records is None:
+    if files.seekable:
+        records = files.records(range_bytes)
+        cut = None if records is None else CutFiles(files.headers(), records)
+    else:
+        cut = join_lines(spark, path)
+    if cut is None:
         log.warning("a CSV file departs from RFC 4180, so each file is read by a single task")
-    return records
+    return cut
 
 
 def _parse(records: DataFrame, schema: StructType, row_index: str | None = None) -> DataFrame:
@@ -135,10 +142,10 @@ def _number_whole_files(rows: DataFrame, row_index: str) -> DataFrame:
     return select_columns(number_rows(placed, [place], row_index, 0), [row_index, *rows.columns])
 
 
-def _require_header(files: CsvFiles, names: list[str]) -> None:
+def _require_header(headers: DataFrame, names: list[str]) -> None:
     """Like Spark's own check, this ignores case."""
     found, wanted = F.transform("header", F.lower), F.lit([name.lower() for name in names])
-    for file, header in files.headers().where(found != wanted).take(1):
+    for file, header in headers.where(found != wanted).take(1):
         raise ValueError(f"the header of {file} is {header}, but the schema has {names}")
 
 
@@ -151,8 +158,10 @@ def _only_header(headers: DataFrame, path: str) -> list[str | None]:
     return found[0]
 
 
-def _scan_for_headers(spark: SparkSession, path: str) -> DataFrame:
-    """For files that only Spark can open. It would rename blank and repeated names on its own."""
+def _find_headers(spark: SparkSession, path: str, files: CsvFiles | None) -> DataFrame:
+    """For files that are read whole. Spark would rename blank and repeated names on its own."""
+    if files and files.seekable:
+        return files.headers()
     lines = spark.read.csv(str(path), header=False, **_READING).selectExpr(
         "input_file_name() AS file", "array(*) AS line", "monotonically_increasing_id() AS at"
     )

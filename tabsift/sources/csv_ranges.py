@@ -36,24 +36,25 @@ _QUOTE, _COMMA, _RETURN, _FEED = b'",\r\n'
 _COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 _URI = re.compile(r"([^:]+):(?://([^/]*))?(.*)", re.DOTALL)
 # Spark's parser of single records takes this character for the end of a line.
-_RESERVED = "\uffff".encode()
+RESERVED = "\uffff"
 
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """Each ``file`` at a path with its ``size``, and the sizes of all and of the largest."""
+    """Each ``file`` at a path with its ``size``, and the sizes of all and of the largest.
+
+    Tasks can read them by range if they are ``seekable``: uncompressed, and on a file system that
+    PyArrow reaches.
+    """
 
     files: DataFrame
     total_bytes: int
     largest_bytes: int
+    seekable: bool
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> Self | None:
-        """None unless tasks can read the files by range.
-
-        For that they must be uncompressed, on a file system that PyArrow reaches, and have no
-        columns in the names of their folders.
-        """
+        """None if there is no file, or if the names of the folders hold columns."""
         listed = spark.read.load(str(path), "binaryFile").drop("content", "modificationTime")
         if listed.columns != ["path", "length"]:
             return None
@@ -61,7 +62,7 @@ class CsvFiles:
         total, largest, one, compressed = files.agg(
             F.sum("size"), F.max("size"), F.min("file"), F.max(F.col("file").rlike(_COMPRESSED))
         ).first()
-        return cls(files, total, largest) if one and not compressed and _reachable(one) else None
+        return cls(files, total, largest, not compressed and _reachable(one)) if one else None
 
     def headers(self) -> DataFrame:
         """Each ``file`` with the names in its ``header``. The rest of a file is not read."""
@@ -110,7 +111,7 @@ def _survey(file: str, start: int, end: int) -> dict:
     )
     may_open = np.isin(content[quotes - 1], [_QUOTE, _COMMA, _FEED])
     may_close = np.isin(content[quotes + 1], [_QUOTE, _COMMA, _RETURN, _FEED])
-    reserved = _RESERVED in content.tobytes()
+    reserved = RESERVED.encode() in content.tobytes()
 
     ends = [feeds[feed_parity == inside] + start - 1 for inside in (0, 1)]
     regular = [may_open[inside::2].all() and may_close[1 - inside :: 2].all() for inside in (0, 1)]

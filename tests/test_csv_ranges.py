@@ -67,7 +67,7 @@ def test_files_are_numbered_in_the_order_of_their_names(spark, tmp_path):
     ],
     ids=["stray quotes", "compressed"],
 )
-def test_what_cannot_be_cut_is_read_whole(spark, tmp_path, name, content):
+def test_what_has_no_byte_ranges_is_read_all_the_same(spark, tmp_path, name, content):
     (tmp_path / name).write_bytes(content)
     expected = [(0, 1, '5" disk'), (1, 2, "two\nlines"), (2, 3, '3" disk')]
     assert_rows(read_csv(spark, tmp_path, "a int, b string", "at", 4), expected)
