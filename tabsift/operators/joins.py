@@ -22,6 +22,9 @@ from tabsift.workspace import (
 HOT_KEY_ROWS = 250_000
 _HOT_KEYS_SOUGHT = 256
 _KEYS_TRACKED = 16_384
+# A filter of keys has at most this many words of 64 bits. With more keys to a word, most rows pass.
+FILTER_WORDS = 2_000_000
+_MOST_KEYS_PER_WORD = 32
 _UNHASHABLE = re.compile(r"\b(map<|variant\b)")
 
 
@@ -49,6 +52,33 @@ def lookup_join(
     return rows.join(shuffled, [*keys, *salt], how).drop(*salt)
 
 
+def sparse_left_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left ``lookup_join`` for wide rows of which most have no partner.
+
+    Where the lookup is too large to broadcast, a Bloom filter of its keys still may not be. Only
+    the rows that pass it are shuffled, and the others are read again where they lie. Both sides are
+    read several times, so they should be stored tables.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), "left")
+    n_keys = lookup.count()
+    if n_keys > FILTER_WORDS * _MOST_KEYS_PER_WORD or 2 * n_keys > rows.count():
+        return lookup_join(rows, lookup, keys, "left")
+    digest, word, bits = (free_name(name, rows, lookup) for name in ("_digest", "_word", "_bits"))
+    # All three bits of a key lie in one word, so that a single join tests them.
+    mask = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (0, 6, 12))
+    place = f"pmod(shiftright({digest}, 18), {min(n_keys // 4 + 1, FILTER_WORDS)})"
+    placed, listed = (
+        with_sql(with_sql(side, {digest: _key_hash(rows, keys)}), {word: place})
+        for side in (rows, lookup)
+    )
+    words = materialize(listed.groupBy(word).agg(F.expr(f"bit_or({mask}) AS {bits}")))
+    tested = placed.join(F.broadcast(words), word, "left")
+    passes = F.expr(f"(~nvl({bits}, 0) & ({mask})) = 0")
+    likely, others = (tested.where(it).drop(digest, word, bits) for it in (passes, ~passes))
+    return lookup_join(likely, lookup, keys, "left").unionByName(others, allowMissingColumns=True)
+
+
 def spread_hot_keys(
     crowded: DataFrame, partner: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame, list[str]]:
@@ -60,9 +90,7 @@ def spread_hot_keys(
     of one partition spread, identical rows of different ones do too, and a retried task deals its
     rows out the same way in whatever order it gets them.
     """
-    key_hash = "xxhash64({})".format(
-        ", ".join(f"CAST({quote(k)} AS {crowded.schema[k].dataType.simpleString()})" for k in keys)
-    )
+    key_hash = _key_hash(crowded, keys)
     hot = _pieces_of_hot_keys(crowded, key_hash)
     if not hot:
         return crowded, partner, []
@@ -83,6 +111,12 @@ def spread_hot_keys(
     )
 
 
+def _key_hash(typed: DataFrame, keys: Sequence[str]) -> str:
+    """SQL that hashes the keys of either side of a join as the types that ``typed`` gives them."""
+    casts = (f"CAST({quote(k)} AS {typed.schema[k].dataType.simpleString()})" for k in keys)
+    return f"xxhash64({', '.join(casts)})"
+
+
 def _pieces_of_hot_keys(df: DataFrame, key_hash: str) -> dict[int, int]:
     """Find the heaviest keys with a fixed-size sketch, in one pass that shuffles no rows.
 
@@ -131,11 +165,12 @@ def latest_per_key(df: DataFrame, key: Sequence[str], time: str) -> DataFrame:
 def without_superseded(df: DataFrame, key: Sequence[str], time: str) -> DataFrame:
     """``latest_per_key`` for wide rows of which few are out of date, and none has a null time.
 
-    Only the keys with several times are joined back. While those are few, no row is shuffled.
+    Only the keys with several times are joined back. While those are few, no row is shuffled, and
+    up to tens of millions of them mostly their own rows are.
     """
     latest, at = free_name("_latest", df), quote(time)
     times = df.groupBy(*quote_all(key)).agg(F.expr(f"nullif(max({at}), min({at})) AS {latest}"))
-    marked = lookup_join(df, materialize(times.where(f"{latest} IS NOT NULL")), key, "left")
+    marked = sparse_left_join(df, materialize(times.where(f"{latest} IS NOT NULL")), key)
     return select_columns(marked.where(f"{latest} IS NULL OR {at} = {latest}"), df.columns)
 
 
