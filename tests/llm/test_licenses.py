@@ -5,7 +5,7 @@ import pytest
 
 from tabsift.llm.jobs import license_notices
 from tabsift.llm.license_templates import AS_TAGGED, Template, standard_templates
-from tabsift.llm.licenses import find_notices, scan_licenses
+from tabsift.llm.licenses import _Scanner, find_notices, scan_licenses
 from tests.support import assert_rows, plan_of
 
 TEMPLATES = [template for template in standard_templates() if template.license != AS_TAGGED]
@@ -49,6 +49,39 @@ def test_every_notice_of_a_crowded_block_is_found(notices):
         assert [notice.license for notice in result] == list(map(lines.get, own))
 
 
+class EveryTemplate(_Scanner):
+    """Aligns all templates with the whole text: no cues, blocks, ranking or pruning."""
+
+    def _blocks(self, text):
+        yield 0, len(text)
+
+    def _best_notice(self, words):
+        confirmed = filter(None, (self._confirm(wording, words, 0) for wording in self._wordings))
+        return max(confirmed, key=lambda match: match.merit, default=None)
+
+
+def test_the_ranking_finds_what_aligning_every_template_finds():
+    # Made up for the test: notices in which one word in fifty is replaced or lost.
+    rng = random.Random(7)
+
+    def worn(template):
+        words = written_out(template).split()
+        return " ".join(it if rng.random() > 0.02 else rng.choice(["", "plum"]) for it in words)
+
+    def found(scanner, text):
+        return [match._replace(bytes_saved=0) for match in scanner.scan(text)]
+
+    ranked, plain = (kind(standard_templates(), 0.9) for kind in (_Scanner, EveryTemplate))
+    modified = set()
+    for _ in range(40):
+        between = ".\n" + "Some words lie between. " * rng.choice([0, 2, 200])
+        text = between.join(map(worn, rng.sample(TEMPLATES, rng.randint(1, 4))))
+        expected = found(plain, text)
+        assert found(ranked, text) == expected
+        modified |= {match.modified for match in expected}
+    assert modified == {False, True}
+
+
 def test_only_an_exact_wording_passes_for_its_licence(notices):
     # Made up for the test: notices in other words, and licences with names filled in or altered.
     bsd = {it.license: f"{it.text} {it.rest}".replace("{}", "7.") for it in reversed(TEMPLATES)}
