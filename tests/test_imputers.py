@@ -3,11 +3,13 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from tabsift.catalog import duckdb_sql
 from tabsift.operators import box_index, iterative_imputer
 from tabsift.operators.iterative_imputer import IterativeImputer
 from tabsift.operators.knn_imputer import KnnImputer
+from tabsift.plans.parcels.gaps import impute_knn_parcels
 from tests import plain
-from tests.support import assert_rows
+from tests.support import assert_matches_sql, assert_rows
 
 
 def numbered(frame, matrix):
@@ -39,6 +41,25 @@ def test_knn_fills_equal_brute_force_for_every_pattern_of_gaps(frame, any_size):
     )
 
 
+def test_saved_donors_fill_new_rows_without_being_sorted_again(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(box_index, "BLOCK_ROWS", 64)
+    rng = np.random.default_rng(14)
+    donors, others = (with_gaps(rng.integers(12, size=(n, 3)), 0.3, rng) for n in (200, 30))
+    train, folder = numbered(frame, donors), f"{tmp_path}/imputer"
+    KnnImputer.fit(train, train.columns[1:], tie_break=["id"], k=2).save(spark, folder)
+    monkeypatch.delattr(box_index, "_in_blocks")
+    loaded = KnnImputer.load(spark, folder)
+    assert not loaded.donors.is_one_block
+    filled = loaded.transform(numbered(frame, others))
+    assert np.allclose(as_matrix(filled), plain.knn_impute(others, donors, 2))
+
+
+def test_the_parcel_job_uses_the_imputer_of_an_earlier_run(spark, data_dir, tmp_path):
+    impute_knn_parcels(spark, data_dir, out_dir=str(tmp_path))
+    filled = impute_knn_parcels(spark, data_dir, k=1, model_path=f"{tmp_path}/imputer")
+    assert_matches_sql(filled, data_dir, duckdb_sql("impute_knn_parcels"))
+
+
 def test_knn_takes_many_features(frame):
     rng = np.random.default_rng(12)
     rows = with_gaps(rng.integers(1_000, size=(80, 12)), 0.03, rng)
