@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsift.functions.sqltext import as_column
-from tabsift.operators.joins import lookup_join
+from tabsift.operators.joins import sparse_left_join
 
 
 def text_of(column: Column | str) -> Column:
@@ -41,12 +41,13 @@ def look_up(
     """Join ``findings``, one per ``key``, to the rows whose ``row_key(*by)`` that is.
 
     Returns all rows and the column that holds a row's finding as a struct, null if it has none.
+    Rows without a finding are spared the shuffle as far as ``sparse_left_join`` can tell them.
     """
     key, finding = unused_name(), unused_name()
     packed = findings.select(
         F.col("key").alias(key), F.struct(*findings.drop("key").columns).alias(finding)
     )
-    return lookup_join(rows.withColumn(key, row_key(*by)), packed, [key], "left"), F.col(finding)
+    return sparse_left_join(rows.withColumn(key, row_key(*by)), packed, [key]), F.col(finding)
 
 
 def first_by_hash(rows: DataFrame, digest: Column, size: int) -> DataFrame:

@@ -3,6 +3,7 @@ import pandas as pd
 import pytest
 
 import corpus_pipeline
+from tabsift.operators import joins
 from tests.support import read_pandas
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -57,3 +58,22 @@ def test_stages_take_long_texts_and_helper_names_on_a_hot_key(
     assert list(result.columns) == docs.columns and len(result) == n_rows
     assert {*result._salt, *result._key_hash} == {"mine"}
     assert result.text.str.len().max() == 1_100_000
+
+
+@pytest.mark.parametrize("name", ["language_id", "simhash_dedup", "pii"])
+def test_without_broadcasts_most_texts_still_stay_where_they_are(
+    spark, documents, corpus_dir, request, monkeypatch, name
+):
+    stage, join, n_shuffled = dict(corpus_pipeline.STAGES)[name], joins.lookup_join, []
+    expected = sorted(stage(spark, documents, corpus_dir).collect())
+
+    def counting(rows, *arguments):
+        n_shuffled.append(rows.count())
+        return join(rows, *arguments)
+
+    request.getfixturevalue("as_if_large")
+    monkeypatch.setattr(joins, "lookup_join", counting)
+    assert sorted(stage(spark, documents, corpus_dir).collect()) == expected
+    originals = set(documents.collect())
+    n_changed = len(originals.difference(expected))
+    assert len(n_shuffled) == 1 and n_changed <= n_shuffled[0] <= n_changed + 0.03 * len(originals)
