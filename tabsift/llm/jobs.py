@@ -162,10 +162,12 @@ def packed_pieces(
     length: int = 1024,
     vocabulary: str = "byte_bpe_50k.json",
     tokenizer_dir: str | None = None,
+    short_sequences: bool = False,
 ) -> DataFrame:
     """Pack all documents into training sequences, and list the pieces with a checksum of each."""
     tokenizer = load_tokenizer(spark, vocabulary, tokenizer_dir)
-    return with_checksums(Packer(length).pack(read_corpus(spark, data_dir), tokenizer)).drop("ids")
+    packer = Packer(length, short_sequences=short_sequences)
+    return with_checksums(packer.pack(read_corpus(spark, data_dir), tokenizer)).drop("ids")
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Packing documents, in order, into training sequences of a fixed length.
 
 A sequence may end where a document or a sentence ends. Dynamic programming picks the cuts with the
-least padding plus penalties. Each sequence costs its full length whatever it holds, so the best
+least padding plus penalties. A padded sequence costs its full length whatever it holds, so the best
 way to reach a cut is the cheapest cut at most one length back: a sliding minimum, which a
-monotone queue yields in constant time.
+monotone queue yields in constant time. Where short sequences are welcome, the few cuts that lie a
+power of two back are tried as well, as a sequence of such a length is not padded.
 
 Spark deals the documents out in ranges of keys that hold equally much text, and each task tokenises
 its range and plans a bounded stretch of it at a time. A plan's last sequences stay open, and are
@@ -46,6 +47,9 @@ class Packer:
     A cut between documents is free. A sentence may also be cut within, if it is so long that this
     can save more padding than the ``truncation_penalty``, or if it would not fit otherwise. A task
     packs about ``range_bytes`` of text.
+
+    With ``short_sequences`` the plan counts no padding for a length that is a power of two. That
+    gives the least padding, but more sequences, some of only a few tokens.
     """
 
     length: int = 1024
@@ -53,6 +57,7 @@ class Packer:
     sentence_penalty: int = 8
     truncation_penalty: int = 64
     range_bytes: int = 16 * 2**20
+    short_sequences: bool = False
 
     def pack(
         self, docs: DataFrame, tokenizer: Tokenizer, key: str = "doc_id", text: str = "text"
@@ -132,7 +137,8 @@ class Packer:
         places, penalties = self._possible_cuts(bounds, sentence_ends)
         ahead = places > n_packed
         places, penalties = np.r_[n_packed, places[ahead]], np.r_[0, penalties[ahead]]
-        cuts = np.array(cheapest_cuts(places.tolist(), penalties.tolist(), self.length))
+        short = 2 ** np.arange((self.length - 1).bit_length()) if self.short_sequences else ()
+        cuts = np.array(cheapest_cuts(places.tolist(), penalties.tolist(), self.length, short))
         edges = np.union1d(bounds[1:], cuts)
         doc, sequence = (np.searchsorted(at, edges[:-1], "right") - 1 for at in (bounds, cuts))
         buffers = [None, pa.py_buffer((4 * edges).astype(np.int32)), pa.py_buffer(ids)]
@@ -161,17 +167,27 @@ class Packer:
         return places, penalty_of[kind[places]]
 
 
-def cheapest_cuts(places: Sequence[int], penalties: Sequence[int], length: int) -> list[int]:
+def cheapest_cuts(
+    places: Sequence[int], penalties: Sequence[int], length: int, short: Sequence[int] = ()
+) -> list[int]:
     """The places to cut at, first and last included, for the least padding plus penalties.
 
-    Neighbouring places must be at most ``length`` apart. Of equally good cuts the later one wins.
+    A sequence is padded to ``length`` unless it has one of the ``short`` lengths, which is chosen
+    only where it is cheaper. Neighbouring places must be at most ``length`` apart. Of equally good
+    cuts the later one wins.
     """
     cost, previous, queue = [0] * len(places), [0] * len(places), deque([0])
+    unpadded = _spans(np.array(places), short) if len(short) else iter(())
+    start, end = next(unpadded, (0, 0))
     for at in range(1, len(places)):
         while places[at] - places[queue[0]] > length:
             queue.popleft()
-        previous[at] = queue[0]
-        cost[at] = cost[queue[0]] + length + penalties[at]
+        previous[at], least = queue[0], cost[queue[0]] + length
+        while end == at:
+            if (exact := cost[start] + places[at] - places[start]) < least:
+                previous[at], least = start, exact
+            start, end = next(unpadded, (0, 0))
+        cost[at] = least + penalties[at]
         while cost[queue[-1]] >= cost[at]:
             queue.pop()
         queue.append(at)
@@ -181,6 +197,16 @@ def cheapest_cuts(places: Sequence[int], penalties: Sequence[int], length: int)
     return [places[at] for at in reversed(chosen)]
 
 
+def _spans(places: np.ndarray, lengths: Sequence[int]) -> Iterator[tuple[int, int]]:
+    """The positions of every two places one of the lengths apart, by the later, longest first."""
+    sizes = np.sort(lengths)[::-1]
+    position = np.full(places[-1] + sizes[0] + 1, -1, np.int32)
+    position[places] = np.arange(len(places))
+    # A span that would begin before the first id wraps round into the unused end of the table.
+    starts = position[places[:, None] - sizes]
+    return zip(starts[starts >= 0].tolist(), np.nonzero(starts >= 0)[0].tolist())
+
+
 class _Sentences:
     """Finds where sentences end among token ids: at a line feed, or at a stop before a space."""
 

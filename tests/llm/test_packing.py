@@ -30,18 +30,19 @@ def in_order(pieces, length):
     return pieces
 
 
+@pytest.mark.parametrize("short", [(), (1, 2, 4, 8)])
 @pytest.mark.parametrize("seed", range(20))
-def test_the_cuts_are_the_cheapest_of_all(seed):
+def test_the_cuts_are_the_cheapest_of_all(seed, short):
     rng = np.random.default_rng(seed)
     places = [0, *rng.integers(1, 9, 10).cumsum().tolist()]
     penalty = dict(zip(places, [0, *rng.choice([0, 3, 20], 9).tolist(), 0]))
 
     def cost(cuts):
-        padding = 12 - np.diff(cuts)
+        padding = np.where(np.isin(np.diff(cuts), short), 0, 12 - np.diff(cuts))
         return padding.sum() + sum(map(penalty.get, cuts)) if padding.min() >= 0 else np.inf
 
     every = ([0, *inner, places[-1]] for n in range(10) for inner in combinations(places[1:-1], n))
-    chosen = cheapest_cuts(places, list(penalty.values()), 12)
+    chosen = cheapest_cuts(places, list(penalty.values()), 12, short)
     assert (chosen[0], chosen[-1], cost(chosen)) == (0, places[-1], min(map(cost, every)))
 
 
@@ -56,6 +57,17 @@ def test_the_sample_is_packed_whole_in_order_and_tightly(spark, corpus_dir, text
     assert pieces.length.sum() > 0.97 * 1024 * pieces.sequence_id.nunique()
 
 
+def test_short_sequences_save_padding_and_lose_no_id(numbered, tokenizer, texts, library):
+    texts = list(texts.values())
+    expected, padding = [token for text in texts for token in [*library.encode(text).ids, 0]], {}
+    for short in (False, True):
+        pieces = in_order(Packer(short_sequences=short).pack(numbered(texts), tokenizer), 1024)
+        assert np.frombuffer(b"".join(pieces.ids), "<u4").tolist() == expected
+        sizes = pieces.groupby("sequence_id").length.sum()
+        padding[short] = sum(1024 - size for size in sizes if size.bit_count() > 1)
+    assert padding[True] < padding[False]
+
+
 def test_the_pieces_do_not_depend_on_the_partitioning(numbered, tokenizer):
     texts = [f"Sentence number {n} ends here. " * (n % 23) for n in range(300)]
     docs, packer = numbered(texts), Packer(length=128, range_bytes=20_000)
