@@ -22,6 +22,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tabsift.functions.sqltext import as_column
+from tabsift.llm import recent_unicode
 from tabsift.llm.pair_merging import MergeTable
 from tabsift.llm.rows import text_of
 from tabsift.llm.tasks import map_arrays, slices
@@ -95,8 +96,7 @@ class Vocabulary:
         self._merges = MergeTable([(ids[a], ids[b], ids[a + b]) for a, b in pairs])
         self._inner_ids = np.array([ids[letter] for letter in alphabet], np.int32)
         self._final_ids = np.array([ids[letter + suffix] for letter in alphabet], np.int32)
-        self._normalizers = list(_normalizers(definition["normalizer"]))
-        self._find_words = regex.compile(_word_pattern(definition["pre_tokenizer"])).findall
+        self._steps = {recent: _steps_to_words(definition, recent) for recent in (False, True)}
 
         special = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = sorted(special, key=len, reverse=True)
@@ -175,9 +175,9 @@ class Vocabulary:
         return lists.values, lists.offsets.to_numpy()
 
     def _words(self, texts: list[str]) -> Iterator[list[str]]:
-        for normalize in self._normalizers:
-            texts = map(normalize, texts)
-        return map(self._find_words, texts)
+        for step in self._steps[recent_unicode.occurs_in("".join(texts))]:
+            texts = map(step, texts)
+        return texts
 
     def _words_and_specials(self, text: str) -> list[str | bytes]:
         parts = self._specials.split(text)
@@ -246,20 +246,29 @@ def _byte_alphabet() -> list[str]:
     return [chr(byte if byte in _PRINTABLE_BYTES else next(stand_ins)) for byte in range(0x100)]
 
 
-def _normalizers(step: dict | None) -> Iterator[Callable[[str], str]]:
+def _steps_to_words(definition: dict, recent: bool) -> list[Callable]:
+    """The normalisers and then the word finder, for texts with or without recent characters."""
+    compile_pattern = recent_unicode.compile_pattern if recent else regex.compile
+    find_words = compile_pattern(_word_pattern(definition["pre_tokenizer"])).findall
+    return [*_normalizers(definition["normalizer"], recent), find_words]
+
+
+def _normalizers(step: dict | None, recent: bool) -> Iterator[Callable[[str], str]]:
     match step:
         case None:
             return
         case {"type": "Sequence", "normalizers": steps}:
-            yield from chain.from_iterable(map(_normalizers, steps))
+            yield from chain.from_iterable(_normalizers(inner, recent) for inner in steps)
         case {"type": "NFC" | "NFD" as form}:
-            yield partial(unicodedata.normalize, form)
+            yield partial(recent_unicode.normalize if recent else unicodedata.normalize, form)
         case {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}:
             # Python's own \s also takes in four separators that Unicode does not call white space.
             yield partial(re.compile(r"[^\S\x1c-\x1f]+").sub, " ")
         case {"type": "Lowercase"}:
             # Letters are lowered one by one, so a sigma at the end of a word is not made final.
             yield lambda text: text.replace("Σ", "σ").lower()
+            if recent:
+                yield recent_unicode.lower_capitals
         case _:
             raise ValueError(f"this normalizer is not supported: {step}")
 

@@ -1,5 +1,6 @@
 import hashlib
 import json
+import unicodedata
 from itertools import pairwise
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tabsift.llm import recent_unicode
 from tabsift.llm.bpe import Vocabulary
 from tabsift.llm.jobs import load_tokenizer, token_digests
 from tabsift.llm.pair_merging import MergeTable
@@ -54,6 +56,18 @@ def test_merges_take_the_leftmost_pair_of_lowest_rank(n_words):
     assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == [plainly(w.tolist()) for w in words]
 
 
+def test_recent_characters_match_the_library(pair):
+    tokenizer, library = pair
+    signs = [
+        sign
+        for sign in map(chr, range(0x34000))
+        if unicodedata.combining(sign) or recent_unicode.occurs_in(sign)
+    ]
+    texts = [f"a{sign}\u0301\u0334 B{sign}1{sign}!" for sign in signs] + ["\U00011935\U00011930"]
+    found = tokenizer.vocabulary().encode(pa.array(texts)).to_pylist()
+    assert found == [by_library(library, text)[0] for text in texts]
+
+
 @settings(deadline=None, max_examples=300, derandomize=True, database=None)
 @given(st.lists(TEXTS))
 def test_any_texts_match_the_library(pair, texts):
