@@ -14,8 +14,9 @@ from tabsift.llm import jobs
 from tabsift.llm.language import LanguageModel
 from tabsift.llm.packing import Packer
 from tabsift.llm.simhash import drop_near_duplicates
+from tabsift.sources.filesystem import OwnFolders
 from tabsift.sources.outputs import JobOutput
-from tabsift.workspace import materialize
+from tabsift.workspace import scratch_folder, write_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,11 +56,17 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir`` and return the packed pieces.
 
-    With ``out_dir`` each stage's table stays there; without, it lasts as long as the application.
+    With ``out_dir`` each stage's table stays there. Without, it is removed as soon as the next is
+    written, and the last one lasts as long as the application.
     """
     output = out_dir and JobOutput.open(spark, "corpus_pipeline", out_dir)
-    docs = jobs.read_corpus(spark, sf_dir)
+    docs, scratch = jobs.read_corpus(spark, sf_dir), OwnFolders(spark)
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
-        docs = output.table(name, result) if output else materialize(result)
+        if output:
+            docs = output.table(name, result)
+        else:
+            path = scratch.new(f"{scratch_folder(spark)}/{name}")
+            docs = write_table(result, path)
+            scratch.remove_all_but([path])
     return docs
