@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from tabsift.operators import joins
+from tabsift.sources import filesystem
 from tests.support import read_pandas
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -31,6 +32,16 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, corpus_dir, tmp_path,
     assert texts == dict(zip(private.doc_id, private.text))
 
 
+def test_without_an_output_folder_only_the_last_table_stays(spark, data_dir, written, monkeypatch):
+    def shift(spark, docs, folder):
+        return docs.withColumn("doc_id", docs.doc_id + 1)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("shift", shift)] * 3)
+    result = corpus_pipeline.run(spark, data_dir)
+    assert [filesystem.exists(spark, path) for path in written] == [False, False, True]
+    assert sorted(result.toPandas().doc_id) == sorted(read_pandas(data_dir, "documents").doc_id + 3)
+
+
 @pytest.mark.parametrize(
     "stage, n_rows", list(zip(dict(corpus_pipeline.STAGES).values(), [5, 3, 3, 5, 5]))
 )
