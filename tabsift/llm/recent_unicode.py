@@ -40,8 +40,9 @@ def _character_class(ranges: str) -> str:
 
 
 _MARK = re.compile(f"({_character_class(_MARKS)})")
-_CAPITALS = " ".join(map(hex, _SMALL_LETTERS))
-_ANY = re.compile(_character_class(_MARKS + _LETTERS_AND_NUMBERS + _CAPITALS))
+_ALL = _character_class(_MARKS + _LETTERS_AND_NUMBERS + " ".join(map(hex, _SMALL_LETTERS)))
+# A class of many ranges is slow, so Latin, Greek and Cyrillic are passed over before it is tried.
+_ANY = re.compile(rf"[^\0-\u052f](?<={_ALL})")
 
 
 def occurs_in(text: str) -> bool:
