@@ -1,10 +1,14 @@
 """Cutting CSV files into byte ranges, although their values may hold line breaks.
 
-A line break ends a record if an even number of quotes precedes it in the file. A task that sees one
-range cannot know that number, so it surveys the range for both cases (Ge et al. 2019). A prefix sum
-over the ranges' quote counts then picks the true case, which gives every range the exact bytes and
+A line break ends a record unless it lies inside a quoted value. A task that sees one range cannot
+know whether that range begins inside one, so it surveys the range for both cases (Ge et al. 2019).
+A prefix sum over the surveys then picks the true case, which gives every range the exact bytes and
 positions of the records that end in it. Only these few numbers per range are ever shuffled.
 
+Counting quotes is not enough, since a quote within an unquoted value (5" disk) is plain text. What
+counts are runs of quotes. An even run changes nothing. An odd run after a comma or line feed opens
+a value, or closes the open one. After any other odd run no value is open, whatever came before.
+
 Quotes and line breaks are single bytes that no UTF-8 character contains, so a cut may fall
 anywhere.
 """
@@ -32,6 +36,7 @@ from tabsift.workspace import materialize, ship_package, task_bytes
 # A task holds one range in memory at a time.
 RANGE_BYTES = 32 * 2**20
 
+_PEEK_BYTES = 4096
 _QUOTE, _COMMA, _RETURN, _FEED = b'",\r\n'
 _COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 _URI = re.compile(r"([^:]+):(?://([^/]*))?(.*)", re.DOTALL)
@@ -72,8 +77,8 @@ class CsvFiles:
     def records(self, range_bytes: int | None = None) -> DataFrame | None:
         """Every ``record`` as text, with its ``position`` from 0 in the order of the files' names.
 
-        Headers and blank lines are no records. None if a file's quoting is not the standard one, as
-        with a quote inside an unquoted value, for then counting quotes would mislead.
+        Headers and blank lines are no records. A quote within an unquoted value is text. None if a
+        file has no single reading, as when a quoted value is never closed or text follows its end.
         """
         spark = self.files.sparkSession
         n_tasks = max(spark.sparkContext.defaultParallelism, self.total_bytes // task_bytes(spark))
@@ -95,55 +100,90 @@ class CsvFiles:
         return records.selectExpr("position", "string(record) AS record")
 
 
+class _QuoteRuns:
+    """The runs of quotes in some bytes, from ``first`` on. No quote may be the last byte."""
+
+    def __init__(self, content: np.ndarray, first: int):
+        edges = np.flatnonzero(np.diff(content[first:] == _QUOTE, prepend=False)) + first
+        self._starts, ends = edges[::2], edges[1::2]
+        self._odd = (ends - self._starts) % 2 == 1
+        self._may_open = np.isin(content[self._starts - 1], [_COMMA, _FEED])
+        self._may_close = np.isin(content[ends], [_COMMA, _RETURN, _FEED])
+
+    def states(self, begins_inside: bool) -> np.ndarray:
+        """Whether a value is open at the beginning, and after each run."""
+        flips = np.cumsum(np.r_[begins_inside, self._odd & self._may_open])
+        closed = np.r_[False, self._odd & ~self._may_open]
+        return (flips - np.maximum.accumulate(flips * closed)) % 2 == 1
+
+    def outside(self, states: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Those of the places at which no value is open."""
+        return places[~states[np.searchsorted(self._starts, places)]]
+
+    def close_properly(self, states: np.ndarray) -> bool:
+        """Whether a comma or line end follows every closing quote."""
+        closing = (states[:-1] | self._may_open) & ~states[1:]
+        return bool(self._may_close[closing].all())
+
+
 # The arrays say what holds if the range begins outside quotes, and what if inside.
-_SURVEY = """file string, at long, n_quotes long,
+_SURVEY = """file string, at long, ends_inside array<boolean>,
     n_records array<long>, last_end array<long>, irregular array<boolean>"""
 
 
 def _survey(file: str, start: int, end: int) -> dict:
-    content = _read(file, start - 2, end + 1)
-    quotes, feeds, returns = (
-        np.flatnonzero(content[2:-1] == byte) + 2 for byte in (_QUOTE, _FEED, _RETURN)
-    )
+    first = _past_quotes(file, start) if start else 0
+    content = _read(file, first - 2, _past_quotes(file, end) + 1)
+    feeds, returns = (np.flatnonzero(content[2:-1] == byte) + 2 for byte in (_FEED, _RETURN))
     feeds = feeds[content[_without_return(content, feeds) - 1] != _FEED]
-    feed_parity, lone_return_parity = (
-        np.searchsorted(quotes, at) % 2 for at in (feeds, returns[content[returns + 1] != _FEED])
-    )
-    may_open = np.isin(content[quotes - 1], [_QUOTE, _COMMA, _FEED])
-    may_close = np.isin(content[quotes + 1], [_QUOTE, _COMMA, _RETURN, _FEED])
+    lone_returns = returns[content[returns + 1] != _FEED]
     reserved = RESERVED.encode() in content.tobytes()
 
-    ends = [feeds[feed_parity == inside] + start - 1 for inside in (0, 1)]
-    regular = [may_open[inside::2].all() and may_close[1 - inside :: 2].all() for inside in (0, 1)]
+    runs = _QuoteRuns(content, 2)
+    cases = [runs.states(begins_inside) for begins_inside in (False, True)]
+    ends = [runs.outside(states, feeds) + first - 1 for states in cases]
+    regular = [runs.close_properly(it) and not runs.outside(it, lone_returns).size for it in cases]
     return {
         "file": [file],
         "at": [start],
-        "n_quotes": [len(quotes)],
+        "ends_inside": [[bool(states[-1]) for states in cases]],
         "n_records": [[len(found) for found in ends]],
         "last_end": [[found.max(initial=0) for found in ends]],
-        "irregular": [[reserved or not regular[it] or it in lone_return_parity for it in (0, 1)]],
+        "irregular": [[reserved or not it for it in regular]],
     }
 
 
+def _past_quotes(file: str, cut: int) -> int:
+    """The first place from ``cut`` on that holds no quote. A cut there divides no run."""
+    while (quotes := _read(file, cut, cut + _PEEK_BYTES) == _QUOTE).all():
+        cut += _PEEK_BYTES
+    return cut + int(quotes.argmin())
+
+
 def _resolve(surveys: DataFrame) -> DataFrame:
     """For each range, the ``n_records`` that end in it, which lie from ``start`` to ``end``."""
-    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    earlier = f"OVER (PARTITION BY file ORDER BY at {frame})"
-    chosen = surveys.selectExpr("*", f"int(coalesce(sum(n_quotes) {earlier}, 0) % 2) AS inside")
+    in_file = "PARTITION BY file ORDER BY at"
+    earlier = f"OVER ({in_file} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    summed = surveys.selectExpr("*", f"coalesce(sum(int(ends_inside[0])) {earlier}, 0) AS flips")
+    # A range that ends alike in both cases makes the flips before it void.
+    void = f"coalesce(max(if(ends_inside[0] = ends_inside[1], flips, 0)) {earlier}, 0)"
+    chosen = summed.selectExpr(
+        "*", f"int((flips - {void}) % 2) AS inside", f"lead(at) OVER ({in_file}) IS NULL AS is_last"
+    )
     return chosen.selectExpr(
         "file",
         f"coalesce(max(last_end[inside]) {earlier}, 0) AS start",
         "last_end[inside] AS end",
         "n_records[inside] AS n_records",
         f"coalesce(sum(n_records[inside]) {earlier}, 0) = 0 AS has_header",
-        "irregular[inside] OR sum(n_quotes) OVER (PARTITION BY file) % 2 = 1 AS irregular",
+        "irregular[inside] OR is_last AND ends_inside[inside] AS irregular",
     )
 
 
 def _records(file: str, start: int, end: int, has_header: bool, n_rows: int, so_far: int) -> dict:
     content = _read(file, start - 1, end)
-    feeds = np.flatnonzero(content == _FEED)
-    feeds = feeds[np.searchsorted(np.flatnonzero(content == _QUOTE), feeds) % 2 == 0]
+    runs = _QuoteRuns(content, 1)
+    feeds = runs.outside(runs.states(False), np.flatnonzero(content == _FEED))
     starts, ends = feeds[:-1] + 1, _without_return(content, feeds[1:])
     wanted = np.flatnonzero(starts < ends)[int(has_header) :]
     if len(wanted) != n_rows:

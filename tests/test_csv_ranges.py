@@ -3,6 +3,7 @@
 import csv
 import gzip
 import io
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -67,12 +68,50 @@ def test_files_are_numbered_in_the_order_of_their_names(spark, tmp_path):
     ],
     ids=["stray quotes", "compressed"],
 )
-def test_what_has_no_byte_ranges_is_read_all_the_same(spark, tmp_path, name, content):
+def test_stray_quotes_and_compression_change_no_value(spark, tmp_path, name, content):
     (tmp_path / name).write_bytes(content)
     expected = [(0, 1, '5" disk'), (1, 2, "two\nlines"), (2, 3, '3" disk')]
     assert_rows(read_csv(spark, tmp_path, "a int, b string", "at", 4), expected)
 
 
+@pytest.mark.parametrize("range_bytes", [1, 5, 97, None])
+def test_quotes_in_unquoted_values_are_read_by_many_tasks(spark, tmp_path, range_bytes):
+    unquoted = ['5"', '5" disk', 'a""', 'a"""b', ' "x', '木"🙂"', "plain", ""]
+    quoted = ['""', '""""', '","', '"\n"', '"a,""\n"",b"', '"""\n5"" disk\n"""', '"1,x\n2,y"']
+    pick = random.Random(range_bytes or 0).choice
+    lines = [f"{pick(unquoted + quoted)},{i},{pick(unquoted + quoted)}" for i in range(150)]
+    content = "\n".join(['"note",id,last', *lines])
+    (tmp_path / "sheet.csv").write_bytes(content.encode())
+
+    numbered = read_csv(spark, tmp_path, SCHEMA, "at", range_bytes)
+    found = sorted(map(tuple, numbered.withColumn("task", F.spark_partition_id()).collect()))
+    _, *records = csv.reader(io.StringIO(content))
+    expected = [(int(i), note or None, int(i), last or None) for note, i, last in records]
+    assert [row[:-1] for row in found] == expected
+    assert "Scan csv" not in plan_of(numbered) and len({row[-1] for row in found}) > 1
+    assert "MapInArrow" in plan_of(numbered)
+    assert rows_of(numbered.drop("at")) == rows_of(read_csv(spark, tmp_path, SCHEMA))
+
+
+def test_a_run_of_quotes_may_span_many_ranges(spark, tmp_path):
+    run = '"' * 5001
+    (tmp_path / "sheet.csv").write_text(f'a\nx{run}\n{run}\n{run}\nend"')
+    half = run[:2500]
+    expected = [(0, f"x{run}"), (1, f"{half}\n{half}"), (2, 'end"')]
+    assert_rows(read_csv(spark, tmp_path, "a string", "at", 700), expected)
+
+
+@pytest.mark.parametrize("value", ['"never closed', '"a"b', '""b', "lone\rreturn"])
+def test_a_file_without_a_single_reading_is_not_cut(spark, tmp_path, value):
+    (tmp_path / "sheet.csv").write_bytes(f'a\n5" disk\n{value}\nlast\n'.encode())
+    assert csv_ranges.CsvFiles.at(spark, tmp_path).records(3) is None
+
+
+def test_a_file_that_is_not_cut_is_numbered_all_the_same(spark, tmp_path):
+    (tmp_path / "sheet.csv").write_text('a,b\n7,"x"y\n8,z\n')
+    assert_rows(read_csv(spark, tmp_path, "a int, b string", "at", 3).drop("b"), [(0, 7), (1, 8)])
+
+
 def test_a_wrong_header_or_value_fails(spark, tmp_path):
     (tmp_path / "sheet.csv").write_text("a,B\n1,2\n3,many\n")
     with pytest.raises(ValueError, match="header of .*sheet.csv"):
