@@ -92,6 +92,19 @@ def test_gaps_in_a_wide_feature_do_not_visit_all_blocks_along_it(frame, monkeypa
     assert np.sum(shuffled, axis=0)[0] < 1.5 * 10_000
 
 
+def test_gaps_that_the_earliest_donors_match_exactly_visit_no_block(frame, monkeypatch, shuffled):
+    monkeypatch.setattr(box_index, "BLOCK_ROWS", 512)
+    monkeypatch.setattr(knn_imputer, "EARLIEST_CELLS", 900)
+    rng = np.random.default_rng(3)
+    rows = rng.integers([4, 4, 10**6], size=(3_000, 3)).astype(float)
+    rows[::50, 0] = rng.uniform(5, 99, size=60)
+    rows[::3, 2] = rows[7] = np.nan
+    df = numbered(frame, rows)
+    filled = KnnImputer.fit(df, df.columns[1:], tie_break=["id"]).transform(df)
+    assert np.allclose(as_matrix(filled), plain.knn_impute(rows, rows, 3))
+    assert shuffled[0][0] <= len(rows[::150])
+
+
 def test_text_keys_break_ties_among_many_features(frame):
     rows = [(name, x, 0, 0, 0) for name, x in zip("dcba", (0, 1, 1, 1))]
     found = nearest_neighbors(frame("k string, w int, x int, y int, z int", rows), "k", "wxyz", 2)
