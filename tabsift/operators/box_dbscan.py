@@ -2,8 +2,9 @@
 
 Each step first works within the blocks, and only what that leaves open travels. A site stops
 counting neighbours once it is known to be core. Core sites carry the label of what they are known
-to be connected to, and pass over every box that has their own. After one visit each to the nearest
-other block a dense area has one label, so that its close pairs are never listed.
+to be connected to, and pass over every box that has their own. After a few scouts from each block
+have visited the others a dense area has one label, so that the rest of its sites stay where they
+are and its close pairs are never listed.
 """
 
 import numpy as np
@@ -12,13 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabsift.functions.sqltext import double
-from tabsift.operators.box_index import BoxIndex, Work
+from tabsift.operators.box_index import BoxIndex, Work, per_block
 from tabsift.operators.box_tree import BoxTree, Probes
 from tabsift.operators.columns import with_sql
 from tabsift.operators.components import connected_components
 from tabsift.operators.joins import lookup_join
 from tabsift.operators.ordering import number_rows
-from tabsift.workspace import materialize, shuffle_partitions
+from tabsift.workspace import materialize
+
+# Scouts only save work: after them, every site searches all that it is not yet connected to.
+_SITES_PER_SCOUT = 64
 
 
 def label_sites(index: BoxIndex, eps: float, min_samples: int) -> DataFrame:
@@ -63,9 +67,11 @@ def _connected(core: DataFrame, index: BoxIndex) -> BoxIndex:
     """An index of the core sites, each with a ``label`` that names its cluster."""
     labelled = _within_blocks(core.withColumn("label", F.col("id")), _relabel)
     index = index.with_points(materialize(labelled))
-    for nearest_with in () if index.is_one_block else (1, None):
-        queries = index.points.selectExpr("id AS query", "x", "limit", "label", "block AS home")
-        links = index.visit(index.route(queries, nearest_with), _links, "a long, b long")
+    scouts = f"id = label OR pmod(xxhash64(id), {_SITES_PER_SCOUT}) = 0"
+    for asking in () if index.is_one_block else (scouts, "true"):
+        sites = index.points.where(asking)
+        queries = sites.selectExpr("id AS query", "x", "limit", "label", "block AS home")
+        links = index.visit(index.route(queries), _links, "a long, b long")
         merged = connected_components(links.distinct()).toDF("label", "merged")
         relabelled = lookup_join(index.points, merged, ["label"], "left")
         relabelled = with_sql(relabelled, {"label": "coalesce(merged, label)"}).drop("merged")
@@ -75,8 +81,7 @@ def _connected(core: DataFrame, index: BoxIndex) -> BoxIndex:
 
 def _within_blocks(sites: DataFrame, work: Work) -> DataFrame:
     """The sites as ``work`` leaves them, given those of a block both as queries and as points."""
-    blocks = sites.repartition(shuffle_partitions(sites.sparkSession), "block").groupBy("block")
-    return blocks.applyInArrow(lambda block: work(block, block), sites.schema)
+    return per_block(sites, lambda block: work(block, block), sites.schema)
 
 
 def _relabel(asked: pa.Table, stored: pa.Table) -> pa.Table:

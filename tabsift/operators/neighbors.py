@@ -100,13 +100,10 @@ def _nearest_in_index(points: DataFrame, dimensions: int, k: int) -> DataFrame:
         ranked = materialize(kept.selectExpr("*", "bigint(neighbor_id) AS id"))
     else:
         ranked = number_rows(kept, ["neighbor_id"], "id")
-    index = BoxIndex.build(ranked, dimensions)
-    queries = index.points.where("asks").selectExpr("id AS query", "x", "block")
-    listed = "sort_array(collect_list(struct(distance AS squared_distance, neighbor_id)))"
-    found = index.nearest(queries, k, ["neighbor_id"]).groupBy("query")
-    answered = queries.join(found.agg(F.expr(f"{listed} AS neighbors")), "query")
+    answered = BoxIndex.build(ranked, dimensions).neighbors(k, "neighbor_id").where("asks")
+    listed = "transform(neighbors, n -> struct(n.distance AS squared_distance, n.neighbor_id))"
     places = [f"x[{i}] AS q{i}" for i in range(dimensions)]
-    return materialize(answered.selectExpr(*places, "neighbors"))
+    return materialize(answered.selectExpr(*places, f"{listed} AS neighbors"))
 
 
 def nearest_points(

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from tabsift.operators import box_index, knn_imputer
 from tabsift.operators.box_index import BoxIndex
 from tabsift.operators.box_tree import BoxTree, Probes
+from tabsift.operators.dbscan import dbscan
 from tabsift.operators.knn_imputer import KnnImputer
 from tabsift.operators.neighbors import elbow_distance, nearest_neighbors
 from tabsift.plans.parcels.places import HOME_FEATURES, parcels_density_study
@@ -105,6 +106,25 @@ def test_gaps_that_the_earliest_donors_match_exactly_visit_no_block(frame, monke
     assert shuffled[0][0] <= len(rows[::150])
 
 
+def test_few_sites_of_dense_layers_leave_their_block(spark, monkeypatch, shuffled):
+    monkeypatch.setattr(box_index, "BLOCK_ROWS", 2_048)
+    features = ["rand(1) AS w", "rand(100) AS x", "id % 2 * 0.11D AS y", "0D AS z"]
+    layers = spark.range(20_000, numPartitions=4).selectExpr("id", *features)
+    labels = dbscan(layers, "id", "wxyz", eps=0.1).selectExpr("id % 2", "cluster_id", "point_kind")
+    assert_rows(labels.distinct(), [(0, 0, "core"), (1, 1, "core")])
+    assert nearest_neighbors(layers, "id", "wxyz", 2).count() == 2 * 20_000
+    assert np.sum(shuffled, axis=0)[0] < 20_000 / 2
+
+
+def test_neighbors_are_exact_below_a_stored_directory(frame, monkeypatch):
+    for name, value in {"BLOCK_ROWS": 64, "BOX_ROWS": 8, "TOP_BLOCKS": 1}.items():
+        monkeypatch.setattr(box_index, name, value)
+    points = np.random.default_rng(4).integers(6, size=(1_000, 4)).astype(float)
+    df = numbered(frame, points)
+    found = nearest_neighbors(df, "id", df.columns[1:], 3)
+    assert_rows(found, plain.nearest_neighbors(list(range(len(points))), points, 3))
+
+
 def test_text_keys_break_ties_among_many_features(frame):
     rows = [(name, x, 0, 0, 0) for name, x in zip("dcba", (0, 1, 1, 1))]
     found = nearest_neighbors(frame("k string, w int, x int, y int, z int", rows), "k", "wxyz", 2)
