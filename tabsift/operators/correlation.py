@@ -1,6 +1,7 @@
 """Linear and rank correlation between numeric columns."""
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tabsift.functions.missing import number_sql
 from tabsift.functions.probability import f_upper_tail
-from tabsift.functions.sqltext import array, text
-from tabsift.operators.joins import lookup_join
-from tabsift.operators.ordering import running_total
-from tabsift.workspace import literal_frame, materialize
+from tabsift.functions.sqltext import array
+from tabsift.operators.joins import lookup_join, union_all
+from tabsift.operators.ordering import running_total, running_totals
+from tabsift.workspace import concurrently, literal_frame, materialize
 
 
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -32,16 +33,23 @@ def pair_correlations(
         for i, (a, b) in enumerate(pairs)
     )
     points = df.selectExpr(f"inline({per_pair})").dropna()
-    ranks = materialize(_average_ranks(points.unpivot("pair", ["x", "y"], "axis", "value")))
-    for axis in "xy":
-        of_axis = ranks.where(f"axis = {text(axis)}")
-        lookup = of_axis.selectExpr("pair", f"value AS {axis}", f"rank AS rank_{axis}")
-        points = lookup_join(points, lookup, ["pair", axis])
-    measured = points.groupBy("pair").agg(
-        F.expr("count(1) AS n_rows"),
-        F.expr(f"{_pearson('x', 'y', min_rows)} AS pearson"),
-        F.expr(f"{_pearson('rank_x', 'rank_y', min_rows)} AS spearman"),
+    linear = points.groupBy("pair").agg(
+        F.expr("count(1) AS n_rows"), F.expr(f"{_pearson('x', 'y', min_rows)} AS pearson")
     )
+    linear = materialize(linear)
+    n_rows = dict(linear.select("pair", "n_rows").collect())
+    partners = {}
+    for i, (a, b) in enumerate(pairs):
+        partners.setdefault(b, {})[i] = a
+    steps = [partial(_rank_sums, df, firsts, b, n_rows) for b, firsts in partners.items()]
+    sums = union_all(concurrently(df.sparkSession, *steps))
+    totals = running_total(sums, ["pair"], ["x"], F.col("n"), "through")
+    rank = _centred_rank("through", "n", "n_rows")
+    spread = f"sum(n * {rank} * {rank}) * sum(squares)"
+    ratio = f"greatest(-1D, least(1D, sum({rank} * ranks) / sqrt({spread})))"
+    spearman = f"IF(n_rows >= {min_rows} AND {spread} > 0, {ratio}, NULL) AS spearman"
+    ranked = totals.join(F.broadcast(linear), "pair")
+    measured = ranked.groupBy("pair", "n_rows", "pearson").agg(F.expr(spearman))
     names = literal_frame(
         df.sparkSession,
         [(i, *pair) for i, pair in enumerate(pairs)],
@@ -55,11 +63,30 @@ def pair_correlations(
     return report.withColumn("p_value", f_upper_tail(t_squared, "1", "n_rows - 2"))
 
 
-def _average_ranks(values: DataFrame) -> DataFrame:
-    """Rank the distinct values only, so that a much-repeated value is sorted as a single row."""
-    counts = values.groupBy("pair", "axis", "value").agg(F.expr("count(1) AS n"))
-    totals = running_total(counts, ["pair", "axis"], ["value"], F.col("n"), "through")
-    return totals.selectExpr("pair", "axis", "value", "through - (n - 1) / 2 AS rank")
+def _rank_sums(
+    df: DataFrame, firsts: dict[int, str], second: str, n_rows: dict[int, int]
+) -> DataFrame:
+    """Per ``pair`` and value ``x`` of its first column: ``n`` rows, and sums of the second's ranks.
+
+    The pairs share the second column, which is sorted and joined back once for all of them. Only
+    its distinct values are ranked, so that a much-repeated value is sorted as a single row.
+    """
+    values = [f"{number_sql(name)} AS x{i}" for i, name in firsts.items()]
+    rows = df.selectExpr(f"{number_sql(second)} AS y", *values).where("y IS NOT NULL")
+    counts = rows.groupBy("y").agg(*[F.expr(f"count(x{i}) AS n{i}") for i in firsts])
+    weights = {f"through{i}": F.col(f"n{i}") for i in firsts}
+    totals = running_totals(counts.withColumn("all", F.lit(0)), ["all"], ["y"], weights)
+    ranks = [_centred_rank(f"through{i}", f"n{i}", f"{n_rows.get(i, 0)}L") for i in firsts]
+    lookup = totals.selectExpr("y", *ranks).toDF("y", *[f"rank{i}" for i in firsts])
+    per_pair = array(f"struct({i} AS pair, x{i} AS x, rank{i} AS rank)" for i in firsts)
+    points = lookup_join(rows, lookup, ["y"]).selectExpr(f"inline({per_pair})")
+    figures = "count(1) AS n", "sum(rank) AS ranks", "sum(rank * rank) AS squares"
+    return points.where("x IS NOT NULL").groupBy("pair", "x").agg(*map(F.expr, figures))
+
+
+def _centred_rank(through: str, n: str, n_rows: str) -> str:
+    """The average rank of ``n`` equal values that end at ``through``, less that of all rows."""
+    return f"({through} - ({n} + {n_rows}) / 2)"
 
 
 def _pearson(x: str, y: str, min_rows: int) -> str:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabsift.operators import hypothesis
-from tabsift.operators.correlation import correlations
+from tabsift.operators.correlation import correlations, pair_correlations
 from tests.support import assert_rows
 
 SAMPLES = [("a", float(x)) for x in (1, 2, 3, 4, 5, "nan")] + [
@@ -81,6 +81,19 @@ def test_correlations_match_pandas_with_ties_and_gaps(frame, any_size):
     assert_rows(correlations(df, df.columns).drop("p_value"), expected)
 
 
+def test_a_column_that_pairs_share_is_ranked_once_for_all(frame, written):
+    rng = np.random.default_rng(5)
+    table = pd.DataFrame(rng.integers(5, size=(500, 6)).astype(float), columns=list("abcdef"))
+    table["y"] = (table["a"] + rng.normal(size=len(table))).round(2)
+    table = table.mask(rng.uniform(size=table.shape) < 0.1).assign(f=np.nan)
+    schema = ", ".join(f"{name} double" for name in table)
+    df = frame(schema, list(table.itertuples(index=False, name=None)))
+    found = pair_correlations(df, [(name, "y") for name in "abcdef"])
+    expected = [(a, len(table[[a, "y"]].dropna()), table.corr("spearman")[a]["y"]) for a in "abcde"]
+    assert_rows(found.select("feature_a", "n_rows", "spearman"), [*expected, ("f", 0, None)])
+    assert sum(df.sparkSession.read.parquet(path).count() for path in written) < len(table)
+
+
 def test_perfect_and_undefined_correlations(frame):
     df = frame("x int, cube int, flat int", [(x, -(x**3), 1) for x in range(3)])
     found = correlations(df, df.columns).select("feature_b", "spearman", "p_value")
