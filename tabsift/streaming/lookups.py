@@ -12,7 +12,9 @@ from tabsift.sources import filesystem
 from tabsift.sources.cache import cached_path
 from tabsift.workspace import fits_broadcast, size_in_bytes
 
+# What a bucket's rows may take in memory, where each needs some room besides its cells.
 BUCKET_BYTES = 64 * 2**20
+_ROW_BYTES, _CELL_BYTES = 64, 8
 # The keys of a batch with no more than this many also become a filter on the table.
 FEW_KEYS = 1_000
 # Up to this much of a batch per bucket is held in memory; more is sorted, which can spill.
@@ -31,9 +33,9 @@ class BucketedLookup(AbstractContextManager):
 
     def __init__(self, table: DataFrame, key: str, folder: str, sources: Sequence[str]) -> None:
         self._spark, self._key, self._table = table.sparkSession, key, table
-        self._n_buckets = min(size_in_bytes(table) // BUCKET_BYTES + 1, _MAX_BUCKETS)
         self._name = None if fits_broadcast(table) else f"tabsift_lookup_{uuid.uuid4().hex}"
         if self._name:
+            self._n_buckets = _bucket_count(table)
             copies = filesystem.full_uri(self._spark, f"{folder}/clustered_into_{self._n_buckets}")
             self._register(cached_path(self._spark, copies, self._store, sources))
             self._table = self._spark.table(self._name)
@@ -74,3 +76,13 @@ class BucketedLookup(AbstractContextManager):
             f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self._n_buckets} BUCKETS "
             f"LOCATION {text(path)}"
         )
+
+
+def _bucket_count(table: DataFrame) -> int:
+    """Enough buckets that each has a bounded number of keys, and so a bounded part of a batch.
+
+    The rows are counted, since Spark's estimate for a few columns of a wide, compressed table can
+    be as low as two bytes a row.
+    """
+    in_memory = table.count() * (_ROW_BYTES + _CELL_BYTES * len(table.columns))
+    return min(max(in_memory, size_in_bytes(table)) // BUCKET_BYTES + 1, _MAX_BUCKETS)

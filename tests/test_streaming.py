@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tabsift.catalog import duckdb_sql, jobs
 from tabsift.plans.customers.segments import customers_segment
@@ -156,6 +157,18 @@ def test_a_small_batch_reads_its_buckets_of_a_lookup_stored_once(
     assert len(list(tmp_path.glob("a copy/*/*"))) == 1 and not spark.catalog.listTables()
 
 
+def test_a_well_compressed_lookup_does_not_draw_a_batch_into_one_task(
+    spark, tmp_path, monkeypatch, as_if_large
+):
+    monkeypatch.setattr(lookups, "BUCKET_BYTES", 200_000)
+    source = str(tmp_path / "source")
+    spark.range(20_000).selectExpr("id", *[f"0D AS c{i}" for i in range(30)]).write.parquet(source)
+    table = spark.read.parquet(source).select("id", "c0")
+    with lookups.BucketedLookup(table, "id", f"{tmp_path}/copy", [source]) as lookup:
+        sizes = lookup.join(spark.range(20_000)).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(size for _, size in sizes) == 20_000 and max(size for _, size in sizes) < 3_000
+
+
 @pytest.mark.parametrize("name", ["stream_home_sales_upsert", "stream_monthly_county_error"])
 @pytest.mark.parametrize("small", [0, 2**20])
 def test_no_batch_shuffles_the_parcels(spark, data_dir, monkeypatch, as_if_large, name, small):
