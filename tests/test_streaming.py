@@ -198,6 +198,16 @@ def test_no_batch_shuffles_the_parcels(spark, data_dir, monkeypatch, as_if_large
         assert "Bucketed: true" in plan.toString() and not reaches_buckets(plan)
 
 
+def test_the_upsert_keeps_a_bounded_number_of_homes_per_bucket(
+    spark, data_dir, tmp_path, monkeypatch, as_if_large
+):
+    monkeypatch.setattr(lookups, "BUCKET_BYTES", 20_000)
+    latest = stream_home_sales_upsert(spark, data_dir, str(tmp_path))
+    assert_matches_sql(latest, data_dir, duckdb_sql("stream_home_sales_upsert"))
+    sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("homes/**/*.parquet")]
+    assert len(sizes) > 1 and max(sizes) < 300
+
+
 def test_one_stream_fills_the_clean_and_the_quarantine_table(spark, data_dir, tmp_path):
     landing = Landing(data_dir, tmp_path, SURVEY)
     typed = ["07", "Less than 1 year", "about 10", None]
