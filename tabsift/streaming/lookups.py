@@ -1,4 +1,4 @@
-"""Joining each batch of a stream to a large table that stands still, which is never shuffled."""
+"""Joining each batch of a stream to a large table that stands still, in bounded memory."""
 
 import uuid
 from collections.abc import Sequence
@@ -17,7 +17,7 @@ BUCKET_BYTES = 64 * 2**20
 _ROW_BYTES, _CELL_BYTES = 64, 8
 # The keys of a batch with no more than this many also become a filter on the table.
 FEW_KEYS = 1_000
-# Up to this much of a batch per bucket is held in memory; more is sorted, which can spill.
+# Up to this much of a batch per bucket is held in memory; with more, the bucket is held instead.
 SMALL_BATCH_BYTES = 8 * 2**20
 _MAX_BUCKETS = 100_000
 
@@ -25,10 +25,12 @@ _MAX_BUCKETS = 100_000
 class BucketedLookup(AbstractContextManager):
     """The needed rows and columns of a table, stored once in Spark's buckets of its key.
 
-    A batch is shuffled to the buckets, and each task streams its bucket past the batch's rows. A
-    batch of few keys reads only their buckets. The copy serves later runs as well, until the files
-    in ``sources`` change, and is in the catalog only within the ``with`` block. A table that is
-    small enough is broadcast instead.
+    A batch is shuffled to the buckets. Each task holds either a small share of it or its bucket,
+    and streams the other past, so the table should have few rows per key. A batch of few keys reads
+    only their buckets, and only one that outweighs the table has the table shuffled to it.
+
+    The copy serves later runs as well, until the files in ``sources`` change, and is in the catalog
+    only within the ``with`` block. A table that is small enough is broadcast instead.
     """
 
     def __init__(self, table: DataFrame, key: str, folder: str, sources: Sequence[str]) -> None:
@@ -43,7 +45,7 @@ class BucketedLookup(AbstractContextManager):
     def join(self, batch: DataFrame, how: str = "inner") -> DataFrame:
         """The batch with the table's columns for each of its keys.
 
-        A key's rows all go to its bucket's task, so reduce the batch to few rows per key first.
+        A key's rows all go to the same task, so reduce the batch to few rows per key first.
         """
         if not self._name:
             return batch.join(F.broadcast(self._table), self._key, how)
@@ -51,11 +53,16 @@ class BucketedLookup(AbstractContextManager):
         # Keys of another type would hash to other buckets.
         batch = batch.withColumn(self._key, key.cast(table.schema[self._key].dataType))
         size = size_in_bytes(batch)
+        if size > BUCKET_BYTES * self._n_buckets:
+            # The buckets are too few to share this batch, however many of its keys the table lacks.
+            return batch.join(table.repartition(key).hint("merge"), self._key, how)
         if size <= SMALL_BATCH_BYTES:
             some = [row[0] for row in batch.select(key).distinct().take(FEW_KEYS + 1)]
             table = table.where(key.isin(some)) if len(some) <= FEW_KEYS else table
-        strategy = "shuffle_hash" if size <= SMALL_BATCH_BYTES * self._n_buckets else "merge"
-        return batch.repartition(self._n_buckets, key).hint(strategy).join(table, self._key, how)
+        batch = batch.repartition(self._n_buckets, key)
+        if size <= SMALL_BATCH_BYTES * self._n_buckets:
+            return batch.hint("shuffle_hash").join(table, self._key, how)
+        return batch.join(table.hint("shuffle_hash"), self._key, how)
 
     def __exit__(self, *_) -> None:
         """Take the copy out of the catalog. As an external table it keeps its files."""
@@ -79,7 +86,7 @@ class BucketedLookup(AbstractContextManager):
 
 
 def _bucket_count(table: DataFrame) -> int:
-    """Enough buckets that each has a bounded number of keys, and so a bounded part of a batch.
+    """Enough buckets that each has a bounded number of rows, which a task can hold in memory.
 
     The rows are counted, since Spark's estimate for a few columns of a wide, compressed table can
     be as low as two bytes a row.

@@ -11,11 +11,20 @@ from pyspark.sql import functions as F
 
 from tabsift.catalog import duckdb_sql, jobs
 from tabsift.plans.customers.segments import customers_segment
-from tabsift.sources.tables import CUSTOMERS, LAND_USES, PARCELS, SALES, SURVEY, table_path
+from tabsift.sources.tables import (
+    CODE_TABLES,
+    CUSTOMERS,
+    LAND_USES,
+    PARCELS,
+    SALES,
+    SURVEY,
+    table_path,
+)
 from tabsift.streaming import lookups
 from tabsift.streaming.sales import stream_home_sales_upsert
 from tabsift.streaming.segments import stream_segment_customers
 from tabsift.streaming.sinks import CurrentTable
+from tabsift.workspace import shuffle_partitions
 from tests.support import assert_matches_sql, assert_rows, plan_of, rows_of
 
 
@@ -208,6 +217,46 @@ def test_the_upsert_keeps_a_bounded_number_of_homes_per_bucket(
     assert len(sizes) > 1 and max(sizes) < 300
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_large_batch_is_streamed_past_the_buckets(spark, tmp_path, monkeypatch, as_if_large, how):
+    monkeypatch.setattr(lookups, "BUCKET_BYTES", 30_000)
+    monkeypatch.setattr(lookups, "SMALL_BATCH_BYTES", 100)
+    source = str(tmp_path / "source")
+    spark.range(1_000).selectExpr("nullif(id % 900, 5) AS id", "id AS value").write.parquet(source)
+    table, batch = spark.read.parquet(source), spark.range(3_000).selectExpr("nullif(id, 7) AS id")
+    with lookups.BucketedLookup(table, "id", f"{tmp_path}/copy", [source]) as lookup:
+        joined = lookup.join(batch, how)
+        assert_rows(joined, rows_of(batch.join(table, "id", how)))
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert re.search("ShuffledHashJoin .* BuildRight", plan) and "Bucketed: true" in plan
+    assert "Sort" not in plan
+
+
+@pytest.mark.parametrize("name", ["stream_home_sales_upsert", "stream_monthly_county_error"])
+def test_a_backlog_that_outweighs_the_parcels_is_not_confined_to_their_buckets(
+    spark, data_dir, tmp_path, monkeypatch, as_if_large, name
+):
+    n_tasks, join = [], lookups.BucketedLookup.join
+
+    def watched(lookup, *arguments):
+        joined = join(lookup, *arguments)
+        n_tasks.append(joined.select(F.spark_partition_id()).distinct().count())
+        return joined
+
+    monkeypatch.setattr(lookups.BucketedLookup, "join", watched)
+    monkeypatch.setattr(lookups, "BUCKET_BYTES", 100_000)
+    for table in (PARCELS, *CODE_TABLES):
+        pq.write_table(pq.read_table(table_path(data_dir, table)), table_path(tmp_path, table))
+    sales = pq.read_table(table_path(data_dir, SALES))
+    unlisted = [
+        {"parcelid": -i, "logerror": i / 7, "transactiondate": "2017-05-01"} for i in range(50_000)
+    ]
+    backlog = pa.concat_tables([sales, pa.Table.from_pylist(unlisted, sales.schema)])
+    pq.write_table(backlog, table_path(tmp_path, SALES))
+    assert_matches_sql(jobs()[name](spark, str(tmp_path)), str(tmp_path), duckdb_sql(name))
+    assert n_tasks == [shuffle_partitions(spark)]
+
+
 def test_one_stream_fills_the_clean_and_the_quarantine_table(spark, data_dir, tmp_path):
     landing = Landing(data_dir, tmp_path, SURVEY)
     typed = ["07", "Less than 1 year", "about 10", None]
